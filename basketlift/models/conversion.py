@@ -17,6 +17,7 @@ from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, at_purchase_time
+from basketlift.stages.purchases import customer_totals
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +60,8 @@ def score_clicks(
     The model is stored, and so is its test AUC beside that of the eight-week basket count alone.
     With nothing to train on, every score is one half.
     """
-    timed = materialize(at_click_time(clicks))
-    clickers = timed.select("crn").distinct()
-    bought = materialize(at_purchase_time(baskets).select("crn", "at").join(materialize(clickers), "crn"))
+    timed = at_click_time(clicks)
+    bought = materialize(at_purchase_time(baskets).select("crn", "at"))
     labelled = with_reached(timed, bought, ["crn"], band.reverse, converted=F.lit(True))
     rows = materialize(with_shopping_history(labelled, bought))
 
@@ -90,4 +90,6 @@ def click_conversion_scores(
 ) -> DataFrame:
     """Each resolved click with its predicted chance of a purchase, and whether one followed."""
     study, output = SearchAdStudy.open(spark, data_dir), Dataset.at(spark, dataset)
-    return score_clicks(study.resolved_clicks, study.baskets, study.band, test_from, output)
+    clickers = study.holders.join(study.resolved_clicks.select("crn").distinct(), "crn")
+    baskets = customer_totals(study.lines, clickers, "start_txn_time")
+    return score_clicks(study.resolved_clicks, baskets, study.band, test_from, output)

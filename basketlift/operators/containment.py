@@ -37,5 +37,6 @@ def join_on_containment(texts: DataFrame, patterns: DataFrame, key: str) -> Data
         .where("start + size - 1 <= length(text)")
         .selectExpr(key, "text", "substr(text, start, size) AS pattern")
         .join(patterns, [key, "pattern"], "left_semi")
+        .select(key, "text", "pattern")
         .distinct()
     )

@@ -22,6 +22,7 @@ def cut_into_pieces(
     Both sides gain the column `piece`; joining or grouping on it as well as on `keys` brings
     every row together with all its partners exactly once. Small keys stay in piece 0.
     """
+    keys = list(keys)
     # The ticket separates even identical rows. It is stored, so a retried task reads the same one.
     rows = materialize(rows.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id())))
     large = materialize(
@@ -29,15 +30,14 @@ def cut_into_pieces(
         .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
         .where("_pieces > 1")
     )
-
-    def with_piece(side: DataFrame, number: str) -> DataFrame:
-        sized = side.join(large, list(keys), "left")
-        return sized.withColumn(piece, F.expr(number)).drop("_pieces", "_ticket")
-
-    return (
-        with_piece(rows, "pmod(_ticket, coalesce(_pieces, 1))"),
-        with_piece(partners, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
-    )
+    if large.isEmpty():
+        return rows.drop("_ticket").withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
+    number = F.expr("pmod(_ticket, coalesce(_pieces, 1))")
+    cut = rows.join(large, keys, "left").withColumn(piece, number)
+    # Chance can leave a piece empty, and a partner copied there would seem to have no match.
+    filled = cut.where("_pieces > 1").select(*keys, piece).distinct()
+    copied = partners.join(filled, keys, "left").fillna({piece: 0})
+    return cut.drop("_pieces", "_ticket"), copied
 
 
 def across_all_partitions(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -50,8 +50,8 @@ def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, piece_rows: int = 512
 ) -> DataFrame:
     """An inner or left equi-join in which no task meets more than a piece of each side of a key."""
-    left, right = cut_into_pieces(left, right, keys, "_row", piece_rows)
-    right, left = cut_into_pieces(right, left, [*keys, "_row"], "_column", piece_rows)
+    right, left = cut_into_pieces(right, left, keys, "_column", piece_rows)
+    left, right = cut_into_pieces(left, right, [*keys, "_column"], "_row", piece_rows)
     cell = [*keys, "_row", "_column"]
     joined = across_all_partitions(left, *cell).join(right, cell, how)
     return joined.drop("_row", "_column")

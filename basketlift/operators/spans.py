@@ -11,32 +11,40 @@ from basketlift.functions.timeline import slot_start
 from basketlift.sources.scratch import materialize
 
 FEW_SPANS = 64
+FEW_POINTS = 100_000
 
 
-def join_spans(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], *, few_spans: int = FEW_SPANS
-) -> DataFrame:
+def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join each point to the spans of its key with `opens <= at <= closes` (instants).
 
     The result has the points' columns and the spans' other columns, their *label*. A point in
     several spans with the same label may come out once or several times.
 
-    A point is compared with every span of its key only if those are few. Crowded keys are
-    searched through a time index, so their cost follows the number of matches.
+    A point is compared with every span of its key only if both are few. Crowded keys are taken out
+    of that join and searched through a time index, so their cost follows the number of matches.
     """
+    keys = list(keys)
     spans = spans.where("opens <= closes")
     label = [name for name in spans.columns if name not in (*keys, "opens", "closes")]
     output = [*points.columns, *label]
 
-    def scan(some_spans: DataFrame) -> DataFrame:
-        return points.join(some_spans, list(keys)).where("at BETWEEN opens AND closes").select(*output)
+    def scan(some_points: DataFrame, some_spans: DataFrame) -> DataFrame:
+        joined = some_points.join(some_spans, keys)
+        return joined.where("at BETWEEN opens AND closes").select(*output)
 
-    crowded = spans.groupBy(*keys).count().where(F.col("count") > few_spans).select(*keys)
+    crowded = (
+        spans.selectExpr(*keys, "true AS is_span")
+        .union(points.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(F.expr("count_if(is_span) AS spans"), F.expr("count_if(NOT is_span) AS points"))
+        .where(f"spans > {FEW_SPANS} OR points > {FEW_POINTS}")
+    )
     if crowded.isEmpty():
-        return scan(spans)
+        return scan(points, spans)
     crowded = materialize(crowded)
-    indexed = _join_by_slot(points, spans.join(crowded, list(keys), "left_semi"), keys, label)
-    return scan(spans.join(crowded, list(keys), "left_anti")).union(indexed.select(*output))
+    ordinary = [side.join(crowded, keys, "left_anti") for side in (points, spans)]
+    hot = [materialize(side.join(crowded, keys, "left_semi")) for side in (points, spans)]
+    return scan(*ordinary).union(_join_by_slot(*hot, keys, label).select(*output))
 
 
 def _join_by_slot(

@@ -20,7 +20,7 @@ from basketlift.functions.money import as_doubles
 from basketlift.operators.bands import Band
 from basketlift.sources.scratch import materialize
 from basketlift.sources.tables import Sources
-from basketlift.stages.attribution import classify_responders
+from basketlift.stages.attribution import at_click_time, classify_responders, in_reach_of
 from basketlift.stages.catalog import expand_groups, listing_paths, parse_groups
 from basketlift.stages.clicks import click_details, flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import (
@@ -116,10 +116,6 @@ class Study(ABC):
     def baskets(self) -> DataFrame:
         return customer_totals(self.lines, self.holders, "start_txn_time")
 
-    @cached_property
-    def basket_articles(self) -> DataFrame:
-        return customer_totals(self.lines, self.holders, "start_txn_time", "article_nbr")
-
     @cached_property
     def spend_history(self) -> DataFrame:
         """Daily spend in the study's weeks and in the look-back before them."""
@@ -221,7 +217,7 @@ class SearchAdStudy(Study):
 
     @cached_property
     def group_articles(self) -> DataFrame:
-        return self.group_products.select("group_id", "product_id").distinct()
+        return self.group_products.selectExpr("group_id", "product_id AS article_nbr")
 
     @cached_property
     def group_ids(self) -> DataFrame:
@@ -234,7 +230,20 @@ class SearchAdStudy(Study):
 
     @cached_property
     def resolved_clicks(self) -> DataFrame:
-        return resolve_clicks(self.click_feed, self.sources["identity_map"])
+        return materialize(resolve_clicks(self.click_feed, self.sources["identity_map"]))
+
+    @cached_property
+    def ad_period_lines(self) -> DataFrame:
+        """`lines`, without those from before the first click or long after the last."""
+        return in_reach_of(self.lines, at_click_time(self.resolved_clicks), self.band)
+
+    @cached_property
+    def ad_period_baskets(self) -> DataFrame:
+        return customer_totals(self.ad_period_lines, self.holders, "start_txn_time")
+
+    @cached_property
+    def ad_period_articles(self) -> DataFrame:
+        return customer_totals(self.ad_period_lines, self.holders, "start_txn_time", "article_nbr")
 
     @cached_property
     def clicks(self) -> DataFrame:
@@ -259,7 +268,7 @@ class SearchAdStudy(Study):
     @cached_property
     def treated(self) -> DataFrame:
         responders = classify_responders(
-            self.clicks, self.lines, self.holders, self.group_articles, self.band
+            self.clicks, self.ad_period_lines, self.holders, self.group_articles, self.band
         )
         return materialize(responders.where(self.weeks.selects()))
 

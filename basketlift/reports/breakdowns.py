@@ -84,5 +84,5 @@ def lift_by_ad_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly lift credited to the product groups and keywords that brought each customer in."""
     study = SearchAdStudy.open(spark, data_dir)
     lift = study.lift
-    led_baskets = with_last_click(study.baskets, study.clicks, study.band)
+    led_baskets = with_last_click(study.ad_period_baskets, study.clicks, study.band)
     return credit_ad_segments(lift, led_baskets, study.group_ids)

@@ -13,13 +13,8 @@ from basketlift.operators.bands import Band, while_in_band
 from basketlift.operators.running import state_at
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.scratch import materialize
-from basketlift.stages.attribution import at_click_time, at_purchase_time
-from basketlift.stages.journeys import (
-    direct_purchases,
-    led_purchases,
-    with_last_click,
-    with_next_basket,
-)
+from basketlift.stages.attribution import at_click_time, at_purchase_time, direct_purchases
+from basketlift.stages.journeys import led_purchases, with_last_click, with_next_basket
 
 WINDOW_HOURS = (1, 24, 72, 192, 336)
 
@@ -30,7 +25,7 @@ _SHARE = "decimal(34,18)"
 def last_click_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket that followed an ad click, attributed to the last such click."""
     study = SearchAdStudy.open(spark, data_dir)
-    return as_doubles(with_last_click(study.baskets, materialize(study.resolved_clicks), study.band))
+    return as_doubles(with_last_click(study.ad_period_baskets, study.resolved_clicks, study.band))
 
 
 def share_credit(led_baskets: DataFrame, clicks: DataFrame, band: Band) -> DataFrame:
@@ -61,8 +56,8 @@ def share_credit(led_baskets: DataFrame, clicks: DataFrame, band: Band) -> DataF
 def multi_touch_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets and spend per week and ad segment, shared equally among all leading clicks."""
     study = SearchAdStudy.open(spark, data_dir)
-    clicks = materialize(study.resolved_clicks)
-    return share_credit(with_last_click(study.baskets, clicks, study.band), clicks, study.band)
+    led_baskets = with_last_click(study.ad_period_baskets, study.resolved_clicks, study.band)
+    return share_credit(led_baskets, study.resolved_clicks, study.band)
 
 
 def purchase_lags(clicks: DataFrame, baskets: DataFrame, band: Band) -> DataFrame:
@@ -84,7 +79,7 @@ def purchase_lags(clicks: DataFrame, baskets: DataFrame, band: Band) -> DataFram
 def click_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers take to buy after product and generic clicks."""
     study = SearchAdStudy.open(spark, data_dir)
-    return purchase_lags(study.clicks, study.baskets, study.band)
+    return purchase_lags(study.clicks, study.ad_period_baskets, study.band)
 
 
 def responders_by_window(
@@ -137,4 +132,4 @@ def responders_by_window(
 def attribution_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How responder counts depend on the time allowed between click and purchase."""
     study = SearchAdStudy.open(spark, data_dir)
-    return responders_by_window(study.clicks, study.basket_articles, study.group_articles)
+    return responders_by_window(study.clicks, study.ad_period_articles, study.group_articles)

@@ -14,8 +14,9 @@ from basketlift.operators.running import running
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.schemas import PLATFORMS, UNKNOWN
 from basketlift.sources.scratch import materialize
-from basketlift.stages.attribution import at_click_time
+from basketlift.stages.attribution import at_click_time, in_reach_of
 from basketlift.stages.journeys import with_next_basket
+from basketlift.stages.purchases import customer_totals
 
 START, BOUGHT, LOST = "start", "bought", "lost"
 
@@ -37,7 +38,7 @@ def count_steps(touches: DataFrame, baskets: DataFrame, band: Band) -> Counter[t
     A path is the touches that share their next basket, or a customer's touches without one. Paths
     are never assembled; each touch only looks up the one before it.
     """
-    placed = materialize(with_next_basket(materialize(touches), baskets, band))
+    placed = materialize(with_next_basket(touches, baskets, band))
     linked = running(
         placed.withColumn("touch", F.struct("at", "channel")),
         ["crn", "basket_at"],
@@ -80,8 +81,10 @@ def removal_effects(steps: Counter[tuple[str, str]]) -> dict[str, float | None]:
 def markov_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit product ads, generic ads, site and app by how far conversion falls without each."""
     study = SearchAdStudy.open(spark, data_dir)
-    touches = channel_touches(study.clicks, study.sources["digital_session"])
-    effects = removal_effects(count_steps(touches, study.baskets, study.band))
+    touches = materialize(channel_touches(study.clicks, study.sources["digital_session"]))
+    lines = in_reach_of(study.lines, touches, study.band)
+    baskets = customer_totals(lines, study.holders, "start_txn_time")
+    effects = removal_effects(count_steps(touches, baskets, study.band))
     total = sum(filter(None, effects.values()))
     return spark.createDataFrame(
         [(name, effect, effect / total if total else None) for name, effect in effects.items()],

@@ -10,8 +10,8 @@ from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, with_reached
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.scratch import materialize
-from basketlift.stages.attribution import at_click_time
-from basketlift.stages.journeys import direct_purchases, led_purchases, with_last_click
+from basketlift.stages.attribution import at_click_time, direct_purchases
+from basketlift.stages.journeys import led_purchases, with_last_click
 
 NEW_BUYER_WEEKS = 26
 
@@ -37,63 +37,77 @@ def group_conversion(
 def product_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly clicks, customers and conversion of every clicked ad product group."""
     study = SearchAdStudy.open(spark, data_dir)
-    return group_conversion(study.clicks, study.basket_articles, study.group_articles, study.band)
+    return group_conversion(study.clicks, study.ad_period_articles, study.group_articles, study.band)
 
 
-def best_sellers(
-    clicks: DataFrame, basket_articles: DataFrame, group_articles: DataFrame, band: Band, top: int
+def direct_buyers(
+    clicks: DataFrame, basket_articles: DataFrame, group_articles: DataFrame, band: Band
 ) -> DataFrame:
-    """Each week's `top` articles by spend that followed their own ads, with their new buyers."""
-    led = materialize(led_purchases(basket_articles, at_click_time(clicks.where("is_product")), band))
-    buyers = materialize(
+    """Each customer's weekly `spend` on an article that followed a click on an ad covering it."""
+    product_clicks = at_click_time(clicks.where("is_product"))
+    led = materialize(led_purchases(basket_articles, product_clicks, band))
+    return (
         direct_purchases(led, clicks, group_articles, band)
         .drop("group_id")
         .distinct()
         .groupBy(utc_week("start_txn_time").alias("ref_dt"), "article_nbr", "crn")
         .agg(F.sum("spend").alias("spend"))
     )
-    articles = buyers.groupBy("ref_dt", "article_nbr").agg(
+
+
+def best_sellers(buyers: DataFrame, lines: DataFrame, holders: DataFrame, top: int) -> DataFrame:
+    """Each week's `top` articles by direct spend, with the buyers who had not bought them lately."""
+    entry = ["ref_dt", "article_nbr"]
+    buyers = materialize(buyers)
+    articles = buyers.groupBy(*entry).agg(
         F.expr("coalesce(sum(spend), 0) AS direct_spend"), F.expr("count(*) AS buyers")
     )
+    order = F.desc("direct_spend"), F.asc("article_nbr")
     # At most `top` rows per week, so both broadcasts are bounded.
-    leaders = materialize(_leading(articles, "ref_dt", top, F.desc("direct_spend"), F.asc("article_nbr")))
+    leaders = materialize(_leading(articles, "ref_dt", top, *order))
     earlier = (
-        basket_articles.join(F.broadcast(leaders.select("article_nbr")), "article_nbr", "left_semi")
-        .select("crn", "article_nbr", utc_week("start_txn_time"))
+        lines.join(F.broadcast(leaders), "article_nbr", "left_semi")
+        .select("lylty_card_nbr", "article_nbr", utc_week("start_txn_time").alias("bought_in"))
+        .distinct()
+        .join(holders, "lylty_card_nbr")
+        .selectExpr("crn AS buyer", "article_nbr AS bought", "bought_in")
         .distinct()
-        .toDF("buyer", "bought", "bought_in")
     )
     bought_before = F.expr(
         "crn = buyer AND article_nbr = bought "
         f"AND datediff(ref_dt, bought_in) BETWEEN 1 AND {7 * NEW_BUYER_WEEKS}"
     )
     newcomers = (
-        buyers.join(F.broadcast(leaders), ["ref_dt", "article_nbr"], "left_semi")
+        buyers.join(F.broadcast(leaders), entry, "left_semi")
         .join(earlier, bought_before, "left_anti")
-        .groupBy("ref_dt", "article_nbr")
+        .groupBy(*entry)
         .agg(F.count("*").alias("new_buyers"))
     )
-    ranked = as_doubles(leaders).join(newcomers, ["ref_dt", "article_nbr"], "left").fillna(0)
-    return ranked.select("ref_dt", "position", "article_nbr", "direct_spend", "buyers", "new_buyers")
+    return (
+        as_doubles(leaders)
+        .join(newcomers, entry, "left")
+        .fillna(0)
+        .select("ref_dt", "position", "article_nbr", "direct_spend", "buyers", "new_buyers")
+    )
 
 
 def top_direct_articles(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Each week's articles ranked by spend that directly followed their ads, with new buyers."""
     study = SearchAdStudy.open(spark, data_dir)
-    return best_sellers(study.clicks, study.basket_articles, study.group_articles, study.band, top)
+    buyers = direct_buyers(study.clicks, study.ad_period_articles, study.group_articles, study.band)
+    return best_sellers(buyers, study.lines, study.holders, top)
 
 
 def halo(
     group_baskets: DataFrame, basket_articles: DataFrame, group_articles: DataFrame, top: int
 ) -> DataFrame:
     """Per `group_id`, the `top` articles outside the group in the baskets attributed to it."""
-    covered = group_articles.withColumnRenamed("product_id", "article_nbr")
     articles = (
         group_baskets.select("crn", "start_txn_time", "group_id")
         .join(basket_articles, ["crn", "start_txn_time"])
         .groupBy("group_id", "article_nbr")
         .agg(F.expr("count(*) AS baskets"), F.expr("coalesce(sum(spend), 0) AS halo_spend"))
-        .join(covered, ["group_id", "article_nbr"], "left_anti")
+        .join(group_articles, ["group_id", "article_nbr"], "left_anti")
     )
     order = F.desc("baskets"), F.desc("halo_spend"), F.asc("article_nbr")
     ranked = as_doubles(_leading(articles, "group_id", top, *order))
@@ -104,7 +118,7 @@ def halo_articles(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
     """The other articles that customers buy after clicking each product group."""
     study = SearchAdStudy.open(spark, data_dir)
     product_clicks = at_click_time(study.clicks.where("is_product"))
-    articles = materialize(led_purchases(study.basket_articles, product_clicks, study.band))
+    articles = materialize(led_purchases(study.ad_period_articles, product_clicks, study.band))
     baskets = articles.groupBy("crn", "start_txn_time").agg(F.sum("spend").alias("spend"))
     won = with_last_click(baskets, study.clicks, study.band).withColumnRenamed("segment", "group_id")
     return halo(won.join(study.group_ids, "group_id"), articles, study.group_articles, top)

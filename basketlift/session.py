@@ -15,6 +15,8 @@ RECOMMENDED = {
     # Intermediate results are dropped from the checkpoint folder once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A run generates more classes than the default cache holds, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,6 +17,8 @@ RAW_TEXT = "raw_text"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the NUL character an escape in any value that holds a quote.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX",
     "ignoreLeadingWhiteSpace": False,

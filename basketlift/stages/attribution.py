@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, reach, reached
+from basketlift.sources.scratch import materialize
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
 
@@ -19,6 +22,10 @@ TOUCHPOINTS = {
     "catalogue": "activity",
 }
 
+FEW_GROUPS = 32
+
+_ENDS = ("first_at", "last_at")
+
 
 def classify_responders(
     clicks: DataFrame, lines: DataFrame, holders: DataFrame, group_articles: DataFrame, band: Band
@@ -31,15 +38,21 @@ def classify_responders(
     exposure = reach(
         at_click_time(clicks), ["crn"], band, click=F.lit(True), product=F.col("is_product")
     )
-    led = _meet(lines, exposure, holders, band, "article_nbr").where(_any_reached("click"))
-    graded = with_group_reach(led, clicks, group_articles, band, _any_reached("product"))
+    led = materialize(
+        _meet(lines, exposure, holders, band, "article_nbr")
+        .where(_any_reached("click"))
+        .select("crn", "slot", "article_nbr", *_ENDS, _any_reached("product").alias("by_product"))
+    )
+    covered = direct_purchases(led.where("by_product"), clicks, group_articles, band, _ENDS)
     direct, indirect, generic = RESPONDER_CLASSES
     responder_class = (
-        F.when(F.max(_any_reached("group")), direct)
-        .when(F.max(_any_reached("product")), indirect)
-        .otherwise(generic)
+        F.when(F.count("group_id") > 0, direct).when(F.max("by_product"), indirect).otherwise(generic)
+    )
+    return (
+        led.unionByName(covered, allowMissingColumns=True)
+        .groupBy(_week_of_slot(), "crn")
+        .agg(responder_class.alias("responder_class"))
     )
-    return graded.groupBy(_week_of_slot(), "crn").agg(responder_class.alias("responder_class"))
 
 
 def find_store_visitors(
@@ -49,31 +62,58 @@ def find_store_visitors(
     kinds = {name: F.col(column) == name for name, column in TOUCHPOINTS.items()}
     timed = sessions.withColumn("at", F.unix_micros("start_time"))
     exposure = reach(timed, ["crn"], band, session=F.lit(True), **kinds)
+    in_store = in_reach_of(lines, timed, band).where("checkout_type = 'instore'")
     return (
-        _meet(lines.where("checkout_type = 'instore'"), exposure, holders, band)
+        _meet(in_store, exposure, holders, band)
         .where(_any_reached("session"))
         .groupBy(_week_of_slot(), "crn")
         .agg(*[F.max(_any_reached(name)).alias(f"by_{name}") for name in TOUCHPOINTS])
     )
 
 
-def with_group_reach(
-    purchases: DataFrame, clicks: DataFrame, group_articles: DataFrame, band: Band, eligible: Column
+def direct_purchases(
+    purchases: DataFrame,
+    clicks: DataFrame,
+    group_articles: DataFrame,
+    band: Band,
+    instants: Sequence[str] = ("at",),
 ) -> DataFrame:
-    """Repeat each eligible purchase per group that covers its article, with the `group` reach.
+    """Each purchase of an `article_nbr` with every clicked `group_id` that covers and leads to it.
 
-    The join goes from the article to its few groups. Going from each click to its group's articles
-    would multiply the clicks on a top-level category by that category's whole range.
+    This closes a triangle of customer, group and article, and either way round can explode: a
+    script clicks thousands of groups, and a staple lies in thousands of groups. Most customers'
+    purchases are tried against the few groups they clicked. Those of busy clickers are tried against
+    the groups of the article, which the catalog bounds. `purchases` is read twice, and a group with
+    several texts may repeat a row.
     """
-    by_group = reach(
-        at_click_time(clicks.where("is_product")).withColumnRenamed("segment", "group_id"),
-        ["crn", "group_id"],
-        band,
-        group=F.lit(True),
+    clicker = ["crn", "slot"]
+    product_clicks = at_click_time(clicks.where("is_product")).withColumnRenamed("segment", "group_id")
+    clicked = materialize(reach(product_clicks, ["crn", "group_id"], band, group=F.lit(True)))
+    busy = clicked.groupBy(*clicker).count().where(F.col("count") > FEW_GROUPS)
+    slotted = purchases.withColumn("slot", band.slot(F.col(instants[0])))
+    in_band, output = reached("group", *instants), [*purchases.columns, "group_id"]
+    from_clicks = (
+        slotted.join(clicked.join(busy, clicker, "left_anti"), clicker)
+        .where(in_band)
+        .join(group_articles, ["group_id", "article_nbr"], "left_semi")
+    )
+    from_articles = (
+        slotted.join(busy, clicker, "left_semi")
+        .join(group_articles, "article_nbr")
+        .join(clicked, [*clicker, "group_id"])
+        .where(in_band)
     )
-    covering = (F.col("article_nbr") == F.col("product_id")) & eligible
-    return purchases.join(group_articles, covering, "left").join(
-        by_group, ["crn", "group_id", "slot"], "left"
+    return from_clicks.select(*output).union(from_articles.select(*output))
+
+
+def in_reach_of(lines: DataFrame, touches: DataFrame, band: Band) -> DataFrame:
+    """The lines between the first touch and the close of the last one's band, as a scan filter."""
+    first, last = touches.agg(F.min("at"), F.max("at")).first()
+    if first is None:
+        return lines.limit(0)
+    return lines.where(
+        f"start_txn_time >= timestamp_micros({first + band.opens}) "
+        f"AND start_txn_time < timestamp_micros({last + band.closes})"
     )
 
 
@@ -103,7 +143,7 @@ def _meet(
 
 
 def _any_reached(kind: str) -> Column:
-    return reached(kind, "first_at", "last_at")
+    return reached(kind, *_ENDS)
 
 
 def _week_of_slot() -> Column:

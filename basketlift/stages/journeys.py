@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.operators.bands import Band, reached, while_in_band, with_reached
+from basketlift.operators.bands import Band, while_in_band, with_reached
 from basketlift.operators.running import state_at
 from basketlift.sources.scratch import materialize
-from basketlift.stages.attribution import at_click_time, at_purchase_time, with_group_reach
+from basketlift.stages.attribution import at_click_time, at_purchase_time
 
 
 def led_purchases(purchases: DataFrame, touches: DataFrame, band: Band) -> DataFrame:
@@ -20,15 +20,6 @@ def led_purchases(purchases: DataFrame, touches: DataFrame, band: Band) -> DataF
     return flagged.where("led").drop("led")
 
 
-def direct_purchases(
-    articles: DataFrame, clicks: DataFrame, group_articles: DataFrame, band: Band
-) -> DataFrame:
-    """Each purchase of an `article_nbr` at `at`, once per clicked `group_id` that leads to it."""
-    slotted = articles.withColumn("slot", band.slot(F.col("at")))
-    covered = with_group_reach(slotted, clicks, group_articles, band, F.lit(True))
-    return covered.where(reached("group")).select(*articles.columns, "group_id")
-
-
 def with_last_click(baskets: DataFrame, clicks: DataFrame, band: Band) -> DataFrame:
     """The baskets that clicks lead to, with the number of `leading_clicks` and the latest of them.
 
