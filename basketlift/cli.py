@@ -76,7 +76,7 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     job = search_ad_job(spark, args.sources, ALL_WEEKS, args.dataset, args.settings)
-    log.info("restated %d weeks", len(restate(job, args.known_on)))
+    log.info("restated %d weeks", len(restate(job, args.known_on, publish=True)))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -62,6 +62,7 @@ class Settings:
     advertiser: str
     table_prefix: str
     attribution_hours: int
+    uniform_features: bool
     matching: MatchSettings
 
 
@@ -85,6 +86,7 @@ def load_settings(
         sources=config["sources"],
         tables=config["tables"],
         attribution_hours=config["attribution_hours"],
+        uniform_features=config["uniform_features"],
         matching=MatchSettings(**_choose(config["matching"], matching, "matching profile")),
         **_choose(config["banners"], banner, "banner"),
     )

@@ -66,7 +66,7 @@ def score_clicks(
     rows = materialize(with_shopping_history(labelled, bought))
 
     outcome_known = utc_date(F.timestamp_micros(F.col("at") + band.closes)) < test_from
-    model = fit_logistic(rows.where(outcome_known), _INPUTS, "converted", PENALTY)
+    model = fit_logistic(rows.where(outcome_known), _INPUTS, "converted", PENALTY).to_places(3)
     model.save(dataset, MODEL)
     scored = rows.withColumns(
         {

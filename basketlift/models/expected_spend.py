@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlift.config import load_settings
 from basketlift.functions.segments import TIER_COLUMNS, segment_tiers
 from basketlift.models.linear import fit_least_squares
 from basketlift.operators.ranks import percentile_ranks
@@ -16,7 +19,7 @@ from basketlift.stages.cohorts import with_earlier_spend
 from basketlift.stages.spend import SPEND_FEATURES, with_outcome
 
 BASELINE_MODEL = "expected_spend_model"
-UPLIFT_MODELS = {"spend_with_ads": "was_treated", "spend_without_ads": "NOT was_treated"}
+UPLIFT_MODELS = {"spend_with_ads": "is_target", "spend_without_ads": "NOT is_target"}
 PENALTY = 0.001
 
 _UPLIFT_INPUTS = [*SPEND_FEATURES, *TIER_COLUMNS, "has_tiers"]
@@ -52,7 +55,7 @@ def regression_adjusted_lift(
 def score_uplift(examples: DataFrame, customers: DataFrame, dataset: Dataset) -> DataFrame:
     """Fit and store one spend model per cohort; a customer's `uplift` is the gap between the two.
 
-    `examples` carry `was_treated` and `outcome`. `decile` 1 holds the tenth with most to gain.
+    `examples` carry `is_target` and `outcome`. `decile` 1 holds the tenth with most to gain.
     """
     examples, predictions = materialize(_with_tiers(examples)), {}
     for name, cohort in UPLIFT_MODELS.items():
@@ -77,7 +80,7 @@ def upcoming_customers(study: Study) -> DataFrame:
         .where(~F.col("crn").isin(*PLACEHOLDERS))
         .groupBy("crn")
         .agg(F.max("score").cvm.alias("cvm"))
-        .withColumns({"ref_dt": next_week, "is_target": F.lit(False)})
+        .withColumn("ref_dt", next_week)
     )
     return with_earlier_spend(known, study.spend_history)
 
@@ -86,12 +89,10 @@ def customer_uplift_scores(
     spark: SparkSession, data_dir: str, dataset: str | None = None
 ) -> DataFrame:
     """Every customer's expected gain from responding to search ads next week, for targeting."""
-    study = SearchAdStudy.open(spark, data_dir)
-    # Both cohorts are described by the controls' rule, or the models would learn the rules' gap.
-    members = study.cohorts.selectExpr(
-        "ref_dt", "crn", "cvm", "is_target AS was_treated", "false AS is_target"
-    )
-    examples = with_outcome(with_earlier_spend(members, study.spend_history), study.week_spend)
+    # Both cohorts are described by one rule, or the models would learn the gap between the rules.
+    settings = replace(load_settings(), uniform_features=True)
+    study = SearchAdStudy.open(spark, data_dir, settings=settings)
+    examples = with_outcome(study.cohorts, study.week_spend)
     return score_uplift(examples, upcoming_customers(study), Dataset.at(spark, dataset))
 
 

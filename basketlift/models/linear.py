@@ -30,6 +30,11 @@ class LinearModel:
         """The logistic function of the prediction."""
         return 1 / (1 + F.exp(-self.prediction()))
 
+    def to_places(self, places: int) -> LinearModel:
+        """The model without the last digits, which vary with the order in which tasks finish."""
+        slopes = {name: round(slope, places) for name, slope in self.slopes.items()}
+        return LinearModel(self.intercept and round(self.intercept, places), slopes)
+
     def save(self, dataset: Dataset, name: str) -> None:
         """Replace a one-row table with this model, so that later weeks can be scored."""
         row = dataset.spark.range(1, numPartitions=1).select(

@@ -46,7 +46,7 @@ def predict_value_tiers(
         .withColumn("is_test", F.col("ref_dt") >= test_from)
     )
     training = rows.where("cvm_value IS NOT NULL AND NOT is_test")
-    model = fit_least_squares(training, _INPUTS, "cvm_value", PENALTY)
+    model = fit_least_squares(training, _INPUTS, "cvm_value", PENALTY).to_places(6)
     model.save(dataset, MODEL)
     baseline = fit_least_squares(training, ["spend_26wk"], "cvm_value")
 

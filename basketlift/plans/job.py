@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import utc_week
 from basketlift.plans.study import Study
+from basketlift.session import map_concurrently
 from basketlift.sources.csv_files import csv_columns, read_csv
 from basketlift.sources.dataset import Dataset, MissingTableError
 from basketlift.sources.scratch import materialize
@@ -121,9 +122,15 @@ class LiftJob:
 
     def store_treated(self) -> DataFrame:
         """Stage 1: replace the table of treated customers, and the working tables behind it."""
-        for role, rows in self.study.working_tables().items():
-            self.dataset.replace(self.table(role), rows)
-        return self._replace("attribution", self.study.treated)
+
+        def store(name: str) -> DataFrame:
+            if name == "treated":
+                return self.study.treated
+            return self.dataset.replace(self.table(name), getattr(self.study, name))
+
+        names = ["treated", *self.study.working_tables]
+        treated, *_ = map_concurrently(self.dataset.spark, store, names)
+        return self._replace("attribution", treated)
 
     def store_targets(self) -> DataFrame:
         """Stage 2: replace and export the target cohort."""

@@ -6,6 +6,6 @@ SELECT p.ref_dt, p.crn, p.crn_0,
        k.offline_spend AS crn0_offline_spend,
        who.* EXCLUDE (ref_dt, crn)
 FROM match_controls p
-JOIN treated who USING (ref_dt, crn)
+LEFT JOIN treated who USING (ref_dt, crn)
 LEFT JOIN week_channel_spend t USING (ref_dt, crn)
 LEFT JOIN week_channel_spend k ON (k.ref_dt, k.crn) = (p.ref_dt, p.crn_0)

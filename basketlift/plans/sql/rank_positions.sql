@@ -6,9 +6,9 @@ SELECT ref_dt, crn, is_target, cvm,
        if(cvm_sow IS NULL, 0, rank() OVER by_sow + count(*) OVER by_sow)::HUGEINT AS d,
        2 * count(*) OVER (PARTITION BY ref_dt) AS n,
        greatest(2 * count(cvm_value) OVER (PARTITION BY ref_dt), 1) AS m
-FROM cohorts
+FROM pooled
 JOIN (SELECT ref_dt, bool_or(cvm = 'INACTIVE') AS has_inactive, bool_or(cvm = 'LAPSED') AS has_lapsed
-      FROM target_cohort GROUP BY ALL) USING (ref_dt)
+      FROM pooled WHERE is_target GROUP BY ALL) USING (ref_dt)
 LEFT JOIN segment_tiers USING (cvm)
 WHERE is_target OR ((has_inactive OR cvm NOT IN ('INACTIVE', 'NA'))
                     AND (has_lapsed OR cvm NOT IN ('LAPSED', 'NA')))

@@ -11,6 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
 from basketlift.operators.bands import Band
+from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize
 from basketlift.sources.tables import Sources
 from basketlift.stages.attribution import at_click_time, classify_responders, in_reach_of
@@ -27,10 +29,11 @@ from basketlift.stages.cohorts import (
     LONGEST_LOOKBACK_DAYS,
     campaign_weeks,
     control_members,
-    describe_members,
     held_out_weeks,
     target_members,
     week_segments,
+    with_earlier_spend,
+    with_segment,
 )
 from basketlift.stages.lift import lift_per_customer, paired_spend, reported_rates, weekly_report
 from basketlift.stages.matching import match_nearest, rank_columns, rank_pool
@@ -45,11 +48,22 @@ from basketlift.stages.spend import spend_by_day, spend_by_week
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 
+class step(cached_property):
+    """A cached property that threads can share: one builds it while the others wait."""
+
+    def __get__(self, study, owner=None):
+        if study is None:
+            return self
+        with vars(study).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(study, owner)
+
+
 @dataclass
 class Study(ABC):
     """The comparison of treated customers with matched controls.
 
-    A subclass says who is `treated`, and how their lift is totalled in a `report`.
+    A subclass says who is `treated`, how their lift is totalled in a `report`, which sources those
+    two read, and which of its steps are stored as `working_tables` for analysts to look into.
     """
 
     sources: Sources
@@ -59,6 +73,7 @@ class Study(ABC):
     name: ClassVar[str]
     treatment_sources: ClassVar[tuple[str, ...]]
     report_sources: ClassVar[tuple[str, ...]] = ("campaign_sales",)
+    working_tables: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     def open(
@@ -88,9 +103,9 @@ class Study(ABC):
     def report(self) -> DataFrame:
         """The figures to publish, by `ref_dt`."""
 
-    def working_tables(self) -> dict[str, DataFrame]:
-        """Tables that explain who was treated, stored with them for analysts to look into."""
-        return {}
+    def together(self, *steps: str) -> list[DataFrame]:
+        """The named steps, built side by side."""
+        return map_concurrently(self.sources.spark, lambda name: getattr(self, name), steps)
 
     @property
     def band(self) -> Band:
@@ -102,21 +117,21 @@ class Study(ABC):
         """How many days before a week a click or a session can still matter to it."""
         return math.ceil(self.settings.attribution_hours / 24)
 
-    @cached_property
+    @step
     def holders(self) -> DataFrame:
         return active_holders(self.sources["card_detail"])
 
-    @cached_property
+    @step
     def lines(self) -> DataFrame:
         sales = self.sources["article_sales"].where(self.weeks.spans_time("start_txn_time"))
         articles = self.sources["article_master"]
         return purchase_lines(sales, articles, self.settings.divisions)
 
-    @cached_property
+    @step
     def baskets(self) -> DataFrame:
         return customer_totals(self.lines, self.holders, "start_txn_time")
 
-    @cached_property
+    @step
     def spend_history(self) -> DataFrame:
         """Daily spend in the study's weeks and in the look-back before them."""
         return materialize(self.daily_spend(LONGEST_LOOKBACK_DAYS))
@@ -129,63 +144,66 @@ class Study(ABC):
         sales = self.sources["article_sales"].where(in_reach)
         return spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
 
-    @cached_property
+    @step
     def week_spend(self) -> DataFrame:
         return materialize(spend_by_week(self.daily_spend()))
 
-    @cached_property
+    @step
     def segments(self) -> DataFrame:
         scores = self.sources["customer_value"].where(self.weeks.spans_date("pw_end_date"))
         return week_segments(scores)
 
-    @cached_property
+    @step
     def campaigns(self) -> DataFrame:
         credited = self.sources["campaign_sales"].where(self.weeks.spans_date("fw_start_date"))
         return campaign_weeks(credited)
 
-    @cached_property
+    @step
     def held_out(self) -> DataFrame:
         days = self.spend_history.where(self.weeks.selects())
         return held_out_weeks(days, self.sources["control_group"])
 
-    @cached_property
+    @step
     def targets(self) -> DataFrame:
-        return self._describe(target_members(self.treated)).drop("is_target")
+        treated, _ = self.together("treated", "spend_history")
+        return self._describe(target_members(treated)).drop("is_target")
 
-    @cached_property
+    @step
     def controls(self) -> DataFrame:
-        members = control_members(self.held_out, self.targets, self.campaigns)
+        members = control_members(*self.together("held_out", "targets"), self.campaigns)
         return self._describe(members).drop("is_target")
 
-    @cached_property
+    @step
     def cohorts(self) -> DataFrame:
         """`targets` and `controls` with `is_target`, built together in one pass over the spend."""
-        untreated = control_members(self.held_out, self.treated, self.campaigns)
-        return materialize(self._describe(target_members(self.treated).union(untreated)))
+        held_out, treated = self.together("held_out", "treated")
+        members = target_members(treated).union(control_members(held_out, treated, self.campaigns))
+        return materialize(self._describe(members))
 
-    @cached_property
+    @step
     def pool(self) -> DataFrame:
         return materialize(rank_pool(self.cohorts, self.settings.matching.features))
 
-    @cached_property
+    @step
     def ranks(self) -> DataFrame:
         ranks = rank_columns(self.settings.matching.features)
         return self.pool.select("ref_dt", "crn", "is_target", "cvm", *ranks)
 
-    @cached_property
+    @step
     def pairs(self) -> DataFrame:
         return materialize(match_nearest(self.pool, self.settings.matching))
 
-    @cached_property
+    @step
     def history(self) -> DataFrame:
         return paired_spend(self.pairs, self.week_spend, self.treated)
 
-    @cached_property
+    @step
     def lift(self) -> DataFrame:
         return lift_per_customer(self.history, self.campaigns)
 
     def _describe(self, members: DataFrame) -> DataFrame:
-        return describe_members(members, self.segments, self.spend_history)
+        wide_rule = "false" if self.settings.uniform_features else "is_target"
+        return with_earlier_spend(with_segment(members, self.segments), self.spend_history, wide_rule)
 
 
 class SearchAdStudy(Study):
@@ -202,55 +220,62 @@ class SearchAdStudy(Study):
         "product_advertised",
     )
     report_sources = ("campaign_sales", "advertiser_match_rate")
+    working_tables = (
+        "group_paths",
+        "advertised_paths",
+        "group_products",
+        "click_products",
+        "product_spend",
+    )
 
-    @cached_property
+    @step
     def group_paths(self) -> DataFrame:
         return materialize(parse_groups(self.sources["ad_product_group"]))
 
-    @cached_property
+    @step
     def advertised_paths(self) -> DataFrame:
         return listing_paths(self.sources["product_advertised"])
 
-    @cached_property
+    @step
     def group_products(self) -> DataFrame:
         return materialize(expand_groups(self.group_paths, self.advertised_paths))
 
-    @cached_property
+    @step
     def group_articles(self) -> DataFrame:
         return self.group_products.selectExpr("group_id", "product_id AS article_nbr")
 
-    @cached_property
+    @step
     def group_ids(self) -> DataFrame:
         # Joined straight from its aggregation, this would keep Spark from splitting a hot segment.
         return materialize(self.group_products.select("group_id").distinct())
 
-    @cached_property
+    @step
     def click_feed(self) -> DataFrame:
         return self.sources["ad_click"].where(self.weeks.spans_time("event_time", self.lead_days))
 
-    @cached_property
+    @step
     def resolved_clicks(self) -> DataFrame:
         return materialize(resolve_clicks(self.click_feed, self.sources["identity_map"]))
 
-    @cached_property
+    @step
     def ad_period_lines(self) -> DataFrame:
         """`lines`, without those from before the first click or long after the last."""
         return in_reach_of(self.lines, at_click_time(self.resolved_clicks), self.band)
 
-    @cached_property
+    @step
     def ad_period_baskets(self) -> DataFrame:
         return customer_totals(self.ad_period_lines, self.holders, "start_txn_time")
 
-    @cached_property
+    @step
     def ad_period_articles(self) -> DataFrame:
         return customer_totals(self.ad_period_lines, self.holders, "start_txn_time", "article_nbr")
 
-    @cached_property
+    @step
     def clicks(self) -> DataFrame:
         """`resolved_clicks` with `is_product`."""
-        return materialize(flag_product_clicks(self.resolved_clicks, self.group_ids))
+        return materialize(flag_product_clicks(*self.together("resolved_clicks", "group_ids")))
 
-    @cached_property
+    @step
     def click_products(self) -> DataFrame:
         return click_details(
             self.click_feed,
@@ -260,31 +285,22 @@ class SearchAdStudy(Study):
             self.settings.divisions,
         )
 
-    @cached_property
+    @step
     def product_spend(self) -> DataFrame:
         clicked = click_weeks(self.clicks.where("is_product"), self.lead_days)
         return as_doubles(clicker_spend(self.lines, self.holders, clicked))
 
-    @cached_property
+    @step
     def treated(self) -> DataFrame:
         responders = classify_responders(
             self.clicks, self.ad_period_lines, self.holders, self.group_articles, self.band
         )
         return materialize(responders.where(self.weeks.selects()))
 
-    @cached_property
+    @step
     def match_rates(self) -> DataFrame:
         return reported_rates(self.sources["advertiser_match_rate"], self.settings.advertiser)
 
-    @cached_property
+    @step
     def report(self) -> DataFrame:
         return weekly_report(self.lift, self.match_rates)
-
-    def working_tables(self) -> dict[str, DataFrame]:
-        return {
-            "group_paths": self.group_paths,
-            "advertised_paths": self.advertised_paths,
-            "group_products": self.group_products,
-            "click_products": self.click_products,
-            "product_spend": self.product_spend,
-        }

@@ -1,9 +1,11 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and keeping it busy with independent jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -30,3 +32,10 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """
     options = {**RECOMMENDED, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply an action that runs Spark jobs to all items at once, and wait for every one of them."""
+    with ThreadPoolExecutor() as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

@@ -93,6 +93,9 @@ class Dataset:
         nothing.
         """
         emptied = set(weeks)
+        # A single week always gets a file, so that even a table without rows shows its columns.
+        if len(emptied) > 1:
+            emptied &= set(self.weeks(name))
         if emptied:
             rows = materialize(rows)
             emptied -= set(weeks_in(rows))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlift.config import Settings, load_settings
+from basketlift.session import map_concurrently
 from basketlift.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -46,7 +48,7 @@ class Sources:
         Reading with a declared schema turns a missing column into nulls, so jobs that write
         anything call this first.
         """
-        faults = [fault for name in names for fault in self._faults(name)]
+        faults = list(chain(*map_concurrently(self.spark, self._faults, names)))
         if faults:
             raise SchemaError("; ".join(faults))
 

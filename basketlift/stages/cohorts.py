@@ -14,10 +14,10 @@ from basketlift.stages.spend import SPEND_FEATURES
 
 CUSTOMER_WEEK = ["ref_dt", "crn"]
 
-# The published figures have always looked one day further back for targets than for controls,
-# and have counted their voided lines. `spend_panel` offers the features under a single rule.
-TARGET_LOOKBACK_DAYS = {"spend_8wk": 57, "spend_26wk": 183}
-LONGEST_LOOKBACK_DAYS = max(TARGET_LOOKBACK_DAYS.values())
+# Unless `uniform_features` is set, targets are described by a wider rule than controls: their
+# voided lines count, and the long feature looks one day further back.
+WIDE_LOOKBACK_DAYS = {"spend_8wk": 57, "spend_26wk": 183}
+LONGEST_LOOKBACK_DAYS = max(WIDE_LOOKBACK_DAYS.values())
 
 
 def week_segments(scores: DataFrame) -> DataFrame:
@@ -66,25 +66,25 @@ def control_members(held_out: DataFrame, treated: DataFrame, campaigns: DataFram
     return untouched.selectExpr(*CUSTOMER_WEEK, "false AS is_target")
 
 
-def describe_members(members: DataFrame, segments: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the week's segment and the spend features; unscored customers drop out."""
-    scored = members.join(segments.select(*CUSTOMER_WEEK, "cvm"), CUSTOMER_WEEK)
-    return with_earlier_spend(scored, daily)
+def with_segment(members: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add the week's segment `cvm`. Customers without one drop out."""
+    return members.join(segments.select(*CUSTOMER_WEEK, "cvm"), CUSTOMER_WEEK)
 
 
-def with_earlier_spend(members: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add average weekly spend before `ref_dt`, by the rule of each row's cohort (`is_target`)."""
-    earlier = F.expr(
-        f"crn = buyer AND datediff(ref_dt, day) BETWEEN 1 AND {LONGEST_LOOKBACK_DAYS} "
-        "AND (sold OR is_target)"
-    )
+def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "false") -> DataFrame:
+    """Add the `SPEND_FEATURES`: average weekly spend before `ref_dt`, 0 without any.
+
+    Rows that satisfy the condition `wide_rule` count voided lines and use `WIDE_LOOKBACK_DAYS`.
+    """
+    age = "datediff(ref_dt, day)"
+    earlier = f"crn = buyer AND {age} BETWEEN 1 AND {LONGEST_LOOKBACK_DAYS} AND (sold OR {wide_rule})"
     features = []
     for name, (days, weeks) in SPEND_FEATURES.items():
-        in_reach = f"datediff(ref_dt, day) <= if(is_target, {TARGET_LOOKBACK_DAYS[name]}, {days})"
-        total = f"coalesce(sum(net) FILTER (WHERE {in_reach}), 0)"
+        lookback = f"if({wide_rule}, {WIDE_LOOKBACK_DAYS[name]}, {days})"
+        total = f"coalesce(sum(net) FILTER (WHERE {age} <= {lookback}), 0)"
         features.append(F.expr(f"double({total}) / {weeks} AS {name}"))
     days_spent = daily.selectExpr("crn AS buyer", "day", "sold", "net")
-    return members.join(days_spent, earlier, "left").groupBy(*members.columns).agg(*features)
+    return members.join(days_spent, F.expr(earlier), "left").groupBy(*members.columns).agg(*features)
 
 
 def memberships(**groups: DataFrame) -> DataFrame:

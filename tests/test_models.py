@@ -95,9 +95,9 @@ def test_uplift_recovers_a_planted_effect_on_unseen_customers(spark, dataset):
         "element_at(array('LOW', 'HVHIGH', 'STAFF', NULL), int(id % 4) + 1) AS cvm",
         "double(pmod(hash(id, 1), 100)) AS spend_8wk",
         "double(pmod(hash(id, 2), 100)) AS spend_26wk",
-        "pmod(hash(id, 3), 100) < spend_26wk AS was_treated",
+        "pmod(hash(id, 3), 100) < spend_26wk AS is_target",
         "20 - spend_8wk / 4 AS effect",
-        "spend_26wk + if(was_treated, effect, 0) + hash(id, 4) % 10 AS outcome",
+        "spend_26wk + if(is_target, effect, 0) + hash(id, 4) % 10 AS outcome",
     )
     unseen = customers.where("length(crn) < 4")
 

@@ -95,7 +95,8 @@ def test_look_back_days_differ_between_the_cohorts():
     daily = daily_spend([*sales, sale("a", moment(days=-2), "128", void="Y")])
     members = [(MONDAY, "a", True), (MONDAY, "a", False), (MONDAY, "new", True)]
 
-    result = with_earlier_spend(frame(members, "ref_dt date, crn string, is_target boolean"), daily)
+    table = frame(members, "ref_dt date, crn string, is_target boolean")
+    result = with_earlier_spend(table, daily, wide_rule="is_target")
 
     features = [(134 / 8, 190 / 26), (6 / 8, 30 / 26), (0, 0)]
     assert_rows(result, [member + values for member, values in zip(members, features)])
