@@ -72,10 +72,11 @@ def score_clicks(
         {
             "is_test": utc_date("time_utc") >= test_from,
             "score": F.coalesce(model.probability(), F.lit(0.5)),
+            "log_odds": model.prediction(),
         }
     )
     rankings = scored.where("is_test").selectExpr(
-        "converted", f"stack(2, 'model', score, 'baseline', {_BASELINE}) AS (ranking, score)"
+        "converted", f"stack(2, 'model', log_odds, 'baseline', {_BASELINE}) AS (ranking, score)"
     )
     quality = areas_under_roc(rankings, ["ranking"], "score", "converted")
     log.info("click conversion AUC: %s", dict(dataset.replace(QUALITY, quality).collect()))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.sources.scratch import materialize
+from basketlift.operators.salting import broadcast_if_small
 
 # A range narrower than this is one value; a value this many bin widths below an edge is on it.
 _NO_RANGE = 1e-12
@@ -21,7 +21,7 @@ def histograms(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> D
     gets a range of width 1 around it. `rows` is read twice.
     """
     padding = F.when(F.max(value) - F.min(value) <= _NO_RANGE, 0.5).otherwise(0.0)
-    ranges = materialize(
+    ranges = broadcast_if_small(
         rows.groupBy(*keys).agg(
             (F.min(value) - padding).alias("range_low"), (F.max(value) + padding).alias("range_high")
         )

@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_QUERIES_PER_STEP = 128
+# Few enough for a step's distances to stay in the processor's cache.
+_QUERIES_PER_STEP = 16
 
 
 def nearest_in_tile(tile: pa.Table, weights: Sequence[Fraction], k: int) -> pa.Table:
@@ -36,12 +37,15 @@ def nearest_in_tile(tile: pa.Table, weights: Sequence[Fraction], k: int) -> pa.T
     order = np.lexsort((found, np.unique(squares, return_inverse=True)[1], asked))
     place = _positions_in_runs(asked[order])
     kept = order[place < k]
+    distance = np.sqrt((squares[kept] / denominator**2).astype(float))
+    kth = np.repeat(distance[k - 1 :: k], k) if len(points) >= k else np.full(len(kept), np.inf)
     return pa.table(
         {
             **dict(zip(queries.column_names, queries.take(asked[kept]).columns)),
             "neighbour": candidates["id"].take(found[kept]),
             "place": pa.array(place[place < k], pa.int32()),
-            "distance": np.sqrt((squares[kept] / denominator**2).astype(float)),
+            "distance": distance,
+            "kth_distance": kth,
             "exact": pa.array([_ordered_bytes(square) for square in squares[kept]], pa.binary()),
         }
     )
@@ -61,14 +65,16 @@ def _shortlist(
     near, far = (queries - points[0]) * units, (points[useful] - points[0]) * units
     far_norms = (far**2).sum(axis=1)
     tolerance = 1e-13 * ((near**2).sum(axis=1) + far_norms.max())
+    # One product gives |far|^2 - 2 near.far, the squared distance but for a constant per query.
+    left, right = np.c_[near, np.ones(len(near))], np.ascontiguousarray(np.c_[-2 * far, far_norms].T)
     last = min(k, len(useful)) - 1
     asked, found = [], []
     for start in range(0, len(near), _QUERIES_PER_STEP):
         step = slice(start, start + _QUERIES_PER_STEP)
-        scores = (-2 * near[step]) @ far.T
-        scores += far_norms
+        scores = left[step] @ right
         cutoff = np.partition(scores, last)[:, last] if last else scores.min(axis=1)
-        rows, columns = np.nonzero(scores <= (cutoff + tolerance[step])[:, None])
+        close = np.flatnonzero(scores <= (cutoff + tolerance[step])[:, None])
+        rows, columns = np.divmod(close, len(useful))
         asked.append(rows + start)
         found.append(useful[columns])
     return np.concatenate(asked), np.concatenate(found)

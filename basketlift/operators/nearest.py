@@ -7,23 +7,26 @@ Most queries need no second tile, so the work grows with the number of rows and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlift.operators.kernels import nearest_in_tile
 from basketlift.operators.salting import across_all_partitions, cut_into_pieces
-from basketlift.operators.tiles import WHOLE_BLOCK, Tiling, cut_into_tiles
+from basketlift.operators.tiles import Tiling, cut_into_tiles
 from basketlift.sources.scratch import materialize
 
 TILE_ROWS = 8192
 
-_FOUND = "neighbour string, place int, distance double, exact binary"
+_ROW = ("id", "point", "scale")
+_FOUND = "neighbour string, place int, distance double, kth_distance double, exact binary"
 _FLOAT_MARGIN = 1e-12
+# A task takes this many tiles' worth of queries against one tile of candidates.
+_QUERY_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,10 @@ class NearestJoin:
 
     def __call__(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """The block, `id`, `place` (from 0), `neighbour` and `distance`. Inputs are read twice."""
-        columns = [*self.block, "id", "point", "scale"]
-        queries = queries.select(*columns, F.lit(True).alias("is_query"))
-        candidates = candidates.select(*columns, F.lit(False).alias("is_query"))
+        queries = queries.select(*self.block, *_ROW, F.lit(True).alias("is_query"))
+        candidates = candidates.select(*self.block, *_ROW, F.lit(False).alias("is_query"))
         sizes = queries.union(candidates).groupBy(*self.block, "is_query").count()
-        if sizes.where(F.col("count") > self.tile_rows).isEmpty():
+        if sizes.where(f"count > if(is_query, {_QUERY_TILES}, 1) * {self.tile_rows}").isEmpty():
             found = self._search(queries, candidates, self.block)
         else:
             found = self._search_tiles(queries, candidates)
@@ -56,43 +58,35 @@ class NearestJoin:
 
     def _search_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         # Spark applies this limit before the shuffle, so a very common point costs nothing.
-        same_point = Window.partitionBy(*self.block, "point").orderBy("id")
-        useful = candidates.withColumn("_n", F.row_number().over(same_point)).where(f"_n <= {self.k}")
+        turn = F.row_number().over(Window.partitionBy(*self.block, "point").orderBy("id"))
+        useful = candidates.withColumn("turn", turn).where(F.col("turn") <= self.k).drop("turn")
         tiling = cut_into_tiles(
-            self._located(useful.drop("_n")), self.block, len(self.weights), self.tile_rows
+            self._located(useful), self.block, len(self.weights), self.tile_rows, self.k
         )
-        home = self._visit(queries, tiling, self._closest_part)
+        home = self._visit(tiling.home_tiles(self._located(queries)), tiling)
         if not tiling.levels:
             return home
 
         home = materialize(home)
-        farthest = F.when(F.count("*") == self.k, F.max("distance"))
-        unsure = home.groupBy(*queries.columns, F.col("tile").alias("home")).agg(
-            farthest.alias("radius")
+        radius = F.col("kth_distance") / (1 + self.slack)
+        unsure = home.where("place = 0").select(
+            *queries.columns, F.col("tile").alias("home"), radius.alias("radius")
         )
-        away = self._visit(unsure, tiling, self._parts_in_reach, F.col("tile") != F.col("home"))
+        margin = _FLOAT_MARGIN * float(max(self.weights))
+        others = tiling.tiles_in_reach(self._located(unsure), margin).where("tile != home")
         closest_first = Window.partitionBy(*self.block, "id").orderBy("exact", "neighbour")
-        merged = home.unionByName(away).withColumn("place", F.row_number().over(closest_first))
-        return merged.where(F.col("place") <= self.k).withColumn("place", F.col("place") - 1)
-
-    def _visit(
-        self,
-        queries: DataFrame,
-        tiling: Tiling,
-        choose: Callable[[Column], Column],
-        wanted: Column | str = "true",
-    ) -> DataFrame:
-        """Send queries down through the cuts, into the parts that `choose` names, and search."""
+        return (
+            home.unionByName(self._visit(others, tiling))
+            .withColumn("place", F.row_number().over(closest_first))
+            .where(F.col("place") <= self.k)
+            .withColumn("place", F.col("place") - 1)
+        )
+
+    def _visit(self, routed: DataFrame, tiling: Tiling) -> DataFrame:
+        """Search each query's `tile`. A tile that many queries visit is copied to several tasks."""
         keys = [*self.block, "tile"]
-        routed = self._located(queries).withColumn("tile", F.lit(WHOLE_BLOCK))
-        for level in tiling.levels:
-            parts = F.col("parts")
-            onward = F.when(parts.isNull(), F.array("tile")).otherwise(choose(parts))
-            routed = routed.join(level, keys, "left").withColumn("tile", F.explode(onward))
-            routed = routed.drop("parts")
-        candidates = tiling.points.drop("position")
-        routed = routed.where(wanted).select(*candidates.columns)
-        pieces = cut_into_pieces(routed, candidates, keys, "piece", self.tile_rows)
+        sides = [rows.select(*keys, *_ROW, "is_query") for rows in (routed, tiling.points)]
+        pieces = cut_into_pieces(*sides, keys, "piece", _QUERY_TILES * self.tile_rows)
         return self._search(*pieces, [*keys, "piece"])
 
     def _search(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,37 +98,5 @@ class NearestJoin:
         )
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        axes = [F.expr(f"point[{i}] / scale[{i}]") * float(w) for i, w in enumerate(self.weights)]
-        return rows.withColumn("position", F.array(*axes))
-
-    def _closest_part(self, parts: Column) -> Column:
-        """The closest part, preferring those large enough to give a full answer."""
-        ranked = F.transform(
-            parts, lambda part: F.struct(part.size < self.k, self._gap(part), part.tile.alias("tile"))
-        )
-        return F.array(F.array_min(ranked).tile)
-
-    def _parts_in_reach(self, parts: Column) -> Column:
-        """The parts that may hold a better neighbour than both the home tile and their siblings."""
-        assured = F.transform(parts, lambda part: F.when(part.size >= self.k, self._span(part)))
-        bound = F.least(F.col("radius") / (1 + self.slack), F.array_min(assured), F.lit(float("inf")))
-        margin = _FLOAT_MARGIN * float(max(self.weights))
-
-        def within(limit: Column) -> Column:
-            return F.filter(parts, lambda part: self._gap(part) <= limit).tile
-
-        # Passing the bound through a one-element array has it evaluated once and not per part.
-        return F.flatten(F.transform(F.array(bound + margin), within))
-
-    def _gap(self, box: Column) -> Column:
-        """The distance from the row's position to the nearest spot in a box."""
-        return self._norm(box, lambda at, low, high: F.greatest(low - at, at - high, F.lit(0.0)))
-
-    def _span(self, box: Column) -> Column:
-        """The distance from the row's position to the farthest corner of a box."""
-        return self._norm(box, lambda at, low, high: F.greatest(at - low, high - at))
-
-    def _norm(self, box: Column, along: Callable[[Column, Column, Column], Column]) -> Column:
-        position = F.col("position")
-        legs = [along(position[i], box.low[i], box.high[i]) for i in range(len(self.weights))]
-        return F.sqrt(sum(F.pow(leg, 2) for leg in legs))
+        weights = enumerate(map(float, self.weights))
+        return rows.selectExpr("*", *[f"point[{i}] / scale[{i}] * {w}D AS x{i}" for i, w in weights])

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from basketlift.operators.kernels import pair_in_tile
 from basketlift.operators.nearest import NearestJoin
 from basketlift.operators.running import running, running_by_value
-from basketlift.operators.salting import across_all_partitions
+from basketlift.operators.salting import across_all_partitions, broadcast_if_small
 from basketlift.operators.tiles import WHOLE_BLOCK, bounding_boxes, cut_into_tiles
 from basketlift.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ class OneToOneJoin:
                 .where("lefts BETWEEN 1 AND size - 1")
             )
             large = sizes.where(F.col("size") > self.tile_rows)
-            remaining = large.agg(F.sum("size")).first()[0]
+            remaining = large.agg(F.expr("sum(least(lefts, size - lefts))")).first()[0]
             small = self._among(waiting, sizes.where(F.col("size") <= self.tile_rows))
             whole = {"tile": F.lit(WHOLE_BLOCK), "horizon": F.lit(_NO_HORIZON)}
             found.append(self._pair(small.withColumns(whole)))
@@ -79,7 +79,7 @@ class OneToOneJoin:
         return [*self.block, "is_left", "point"]
 
     def _among(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
-        return rows.join(blocks, list(self.block), "left_semi")
+        return rows.join(broadcast_if_small(blocks), list(self.block), "left_semi")
 
     def _queued(self, rows: DataFrame) -> DataFrame:
         """Number the rows at each point by id, the `turn` in which they will be paired."""
@@ -108,9 +108,9 @@ class OneToOneJoin:
     def _regional_pairs(self, rows: DataFrame) -> DataFrame:
         """All regions at once; a point sees as far as the edge of its tile."""
         keys = [*self.block, "tile"]
-        located = rows.withColumn("position", F.col("point"))
+        located = rows.selectExpr("*", *[f"point[{i}] AS x{i}" for i in range(self.dimensions)])
         tiled = cut_into_tiles(located, self.block, self.dimensions, self.tile_rows).points
-        margins = [f"point[{i}] - low[{i}], high[{i}] - point[{i}]" for i in range(self.dimensions)]
+        margins = [f"x{i} - low{i}, high{i} - x{i}" for i in range(self.dimensions)]
         outside = F.expr(f"least({', '.join(margins)}) + 1")
         boxed = tiled.join(bounding_boxes(tiled, keys, self.dimensions), keys)
         return self._pair(boxed.withColumn("horizon", F.least("horizon", outside * outside)))
@@ -130,7 +130,7 @@ class OneToOneJoin:
             .agg(F.min("square").alias("cutoff"))
         )
         tile = (
-            favourites.join(cutoffs, block, "left")
+            favourites.join(broadcast_if_small(cutoffs), block, "left")
             .where("cutoff IS NULL OR square < cutoff")
             .withColumns({"tile": F.lit(WHOLE_BLOCK), "horizon": F.least("horizon", "cutoff")})
         )

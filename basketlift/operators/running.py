@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import HOUR, slot_start
 from basketlift.sources.scratch import materialize
 
-_BUCKETS_PER_E_FOLD = 128
+_BUCKETS_PER_E_FOLD = 1000
 
 
 def running(
@@ -65,7 +65,7 @@ def running_by_value(
     """The distribution of a number within each key: one row per distinct value.
 
     Each weight `w` is summed at the value (`w`), below it (`w_before`) and overall (`w_total`).
-    Ties collapse before the shuffle, and the buckets are under 1% wide on a log scale, so neither
+    Ties collapse before the shuffle, and the buckets are 0.1% wide on a log scale, so neither
     a common value nor a long tail makes a large group. Null sorts first.
     """
     counted = rows.groupBy(*keys, value).agg(*[F.sum(w).alias(name) for name, w in weights.items()])

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from basketlift.sources.scratch import materialize
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Materialize a join side, and have it broadcast if its count allows; otherwise it is shuffled.
+
+    A broadcast spares the other side its shuffle, and with it any hot partition.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
 def cut_into_pieces(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], piece: str, piece_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +42,10 @@ def cut_into_pieces(
     if large.isEmpty():
         return rows.drop("_ticket").withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
     number = F.expr("pmod(_ticket, coalesce(_pieces, 1))")
-    cut = rows.join(large, keys, "left").withColumn(piece, number)
+    cut = rows.join(broadcast_if_small(large), keys, "left").withColumn(piece, number)
     # Chance can leave a piece empty, and a partner copied there would seem to have no match.
     filled = cut.where("_pieces > 1").select(*keys, piece).distinct()
-    copied = partners.join(filled, keys, "left").fillna({piece: 0})
+    copied = partners.join(broadcast_if_small(filled), keys, "left").fillna({piece: 0})
     return cut.drop("_pieces", "_ticket"), copied
 
 

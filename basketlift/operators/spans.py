@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import slot_start
-from basketlift.sources.scratch import materialize
+from basketlift.operators.salting import broadcast_if_small, cut_into_pieces
 
 FEW_SPANS = 64
-FEW_POINTS = 100_000
+FEW_POINTS = 50_000
+
+# The largest power of four that is no longer than the span.
+_SLOT_WIDTH = "shiftleft(1L, int((length(bin(closes - opens + 1)) - 1) div 2) * 2)"
 
 
 def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,48 +35,50 @@ def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Data
         joined = some_points.join(some_spans, keys)
         return joined.where("at BETWEEN opens AND closes").select(*output)
 
+    sized = spans.withColumn("_width", F.expr(_SLOT_WIDTH))
     crowded = (
-        spans.selectExpr(*keys, "true AS is_span")
-        .union(points.selectExpr(*keys, "false"))
+        sized.select(*keys, "_width")
+        .union(points.selectExpr(*keys, "NULL"))
         .groupBy(*keys)
-        .agg(F.expr("count_if(is_span) AS spans"), F.expr("count_if(NOT is_span) AS points"))
-        .where(f"spans > {FEW_SPANS} OR points > {FEW_POINTS}")
+        .agg(
+            F.expr("bit_or(_width) AS _widths"),
+            F.expr(f"count(_width) > {FEW_SPANS} OR count(*) > {FEW_POINTS} AS _crowded"),
+        )
+        .where("_crowded AND _widths > 0")
     )
     if crowded.isEmpty():
         return scan(points, spans)
-    crowded = materialize(crowded)
-    ordinary = [side.join(crowded, keys, "left_anti") for side in (points, spans)]
-    hot = [materialize(side.join(crowded, keys, "left_semi")) for side in (points, spans)]
-    return scan(*ordinary).union(_join_by_slot(*hot, keys, label).select(*output))
+    crowded = broadcast_if_small(crowded)
+    ordinary = scan(*[side.join(crowded, keys, "left_anti") for side in (points, spans)])
+    indexed = _join_by_slot(points.join(crowded, keys), sized.join(crowded, keys), keys, label)
+    return ordinary.union(indexed.select(*output))
 
 
 def _join_by_slot(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], label: Sequence[str]
 ) -> DataFrame:
-    """File each span under the two to five slots it touches on a grid that suits its length.
+    """File each span under the at most five slots it touches on the grid of its `_width`.
 
-    Grid widths are powers of four, none longer than its spans, so a span covers the head or the
-    tail of each slot and the spans of one label fold into one row. A point looks up one slot on
-    each grid that its key uses.
+    No slot is longer than its spans, so a span covers the head or the tail of each, and the spans
+    of one label fold into one row. A point looks up one slot per bit of its key's `_widths`.
     """
-    bits = "length(bin(closes - opens + 1)) - 1"
-    spans = spans.withColumn("_width", F.expr(f"shiftleft(1L, int(({bits}) div 2) * 2)"))
-    width = F.col("_width")
-    slots = F.sequence(slot_start(F.col("opens"), width), slot_start(F.col("closes"), width), width)
-    index = materialize(
-        spans.withColumn("_slot", F.explode(slots))
-        .groupBy(*keys, "_width", "_slot", *label)
+    cell, width = [*keys, "_width", "_slot"], F.col("_width")
+    first, last = (slot_start(F.col(end), width) for end in ("opens", "closes"))
+    index = (
+        spans.withColumn("_slot", F.explode(F.sequence(first, last, width)))
+        .groupBy(*cell, *label)
         .agg(
             F.expr("max(if(opens < _slot, closes, NULL)) AS _until"),
             F.expr("min(if(opens >= _slot, opens, NULL)) AS _from"),
         )
     )
-    return (
-        points.join(index.select(*keys, "_width").distinct(), list(keys))
+    probes = (
+        points.withColumn("_width", F.explode(F.lit([4**power for power in range(32)])))
+        .where("(_width & _widths) > 0")
         .withColumn("_slot", slot_start(F.col("at"), width))
-        .join(index, [*keys, "_width", "_slot"])
-        .where("at <= _until OR at >= _from")
     )
+    probes, index = cut_into_pieces(probes, index, cell, "_piece", FEW_POINTS)
+    return probes.join(index, [*cell, "_piece"]).where("at <= _until OR at >= _from")
 
 
 def label_periods(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

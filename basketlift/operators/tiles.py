@@ -1,35 +1,83 @@
-"""Cutting clouds of points into tiles of bounded size, with aggregations and joins alone."""
+"""Cutting clouds of points into tiles of bounded size, and finding the tiles near other points.
+
+Everything is done with aggregations and joins. A point is the numeric columns `x0`, `x1`...
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.operators.salting import broadcast_if_small
 from basketlift.sources.scratch import materialize
 
 WHOLE_BLOCK = ""
+
 _PARTS_PER_CUT = 64
+# A cut takes up to some 20 kB with its parts and routes.
+_BROADCAST_CUTS = 2000
+# More levels in one stage generate a method too long for the JVM to compile.
+_LEVELS_PER_STAGE = 3
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The points with their `tile`, and for each level of cutting the tiles that were cut.
+    """The points with their `tile`, and for each level of cutting one row per tile that was cut.
 
-    A row of a level holds the block, the `tile`, and its `parts`: a short array of structs with
-    each part's `tile`, `size` and bounding box from `low` to `high`. Boxes never overlap.
+    Such a row holds the tile's grid, its `parts` (each with its `tile`, `size` and bounding box
+    from `low` to `high`) and its `routes`: for each cell of the grid, the nearest part that holds
+    at least `wanted` points, if any does. The boxes of different tiles never overlap.
     """
 
     points: DataFrame
     levels: Sequence[DataFrame]
+    block: Sequence[str]
+    dimensions: int
+    wanted: int
+
+    def home_tiles(self, queries: DataFrame) -> DataFrame:
+        """Give each query the `tile` that it falls in, or one close by."""
+        return self._descend(queries, lambda rows: rows.withColumnRenamed("near", "part"))
+
+    def tiles_in_reach(self, queries: DataFrame, margin: float) -> DataFrame:
+        """Repeat each query for every `tile` within its `radius` that can hold its nearest points.
+
+        On the way down the radius shrinks to the far corner of the nearest part that is large
+        enough, so a query that starts with a wide radius still ends in a handful of tiles.
+        """
+        far_corner = _norm(self.dimensions, "greatest(x# - near.low#, near.high# - x#)")
+        radius = f"least(radius, if(near.size >= {self.wanted}, {far_corner} + {margin}D, NULL))"
+        stays_inside = "(cells# = 1 OR least(x# - near.low#, near.high# - x#) >= radius)"
+        parts = f"if({' AND '.join(_each_axis(self.dimensions, stays_inside))}, array(near), parts)"
+
+        def branch(rows: DataFrame) -> DataFrame:
+            return (
+                rows.withColumn("radius", F.expr(radius))
+                .withColumn("part", F.explode_outer(F.expr(parts)))
+                .where(f"part IS NULL OR {_gap(self.dimensions, 'x#')} <= radius")
+            )
+
+        return self._descend(queries.withColumn("radius", F.col("radius") + margin), branch)
+
+    def _descend(self, queries: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Go down the levels. `choose` sees the cut and its `near` part, and names the `part`."""
+        routed = queries.withColumn("tile", F.lit(WHOLE_BLOCK))
+        near = F.expr(f"routes[{_cell(self.dimensions)}]")
+        for depth, cuts in enumerate(self.levels, start=1):
+            chosen = choose(routed.join(cuts, [*self.block, "tile"], "left").withColumn("near", near))
+            routed = chosen.selectExpr(*queries.columns, "coalesce(part.tile, tile) AS tile")
+            if depth % _LEVELS_PER_STAGE == 0 and depth < len(self.levels):
+                routed = materialize(routed)
+        return routed
 
 
 def cut_into_tiles(
-    points: DataFrame, block: Sequence[str], dimensions: int, tile_rows: int
+    points: DataFrame, block: Sequence[str], dimensions: int, tile_rows: int, wanted: int = 1
 ) -> Tiling:
-    """Cut each block's points, given by an array `position`, until no tile is above `tile_rows`.
+    """Cut each block's points until no tile has more than `tile_rows`.
 
     Each cut lays a grid over a tile's own bounding box, so dense regions are cut more finely than
     sparse ones. Identical points cannot be separated; thin them out first.
@@ -38,40 +86,70 @@ def cut_into_tiles(
     points = materialize(points.withColumn("tile", F.lit(WHOLE_BLOCK)))
     boxes = materialize(bounding_boxes(points, keys, dimensions))
     levels = []
-    while not (large := boxes.where(f"size > {tile_rows} AND low != high")).isEmpty():
-        was_cut = F.col("size").isNotNull()
+    is_spread = " OR ".join(_each_axis(dimensions, "low# < high#"))
+    while not (large := boxes.where(f"size > {tile_rows} AND ({is_spread})")).isEmpty():
+        grids = broadcast_if_small(_grids(large, keys, dimensions, tile_rows), _BROADCAST_CUTS)
         moved = materialize(
-            points.join(large.select(*keys, "size", "low", "high"), keys, "left")
-            .withColumn("parent", F.when(was_cut, F.col("tile")))
-            .withColumn("tile", F.when(was_cut, _part_name(dimensions)).otherwise(F.col("tile")))
-            .drop("size", "low", "high")
+            points.join(grids, keys, "left")
+            .withColumn("cell", F.expr(f"if(side IS NULL, NULL, {_cell(dimensions)})"))
+            .withColumns({"parent": F.col("tile"), "tile": F.concat_ws(".", "tile", "cell")})
+            .select(*points.columns, "parent", "cell")
         )
-        cut_points = moved.where("parent IS NOT NULL")
-        boxes = materialize(bounding_boxes(cut_points, [*keys, "parent"], dimensions))
-        parts = F.collect_list(F.struct("tile", "size", "low", "high")).alias("parts")
-        levels.append(materialize(boxes.groupBy(*block, F.col("parent").alias("tile")).agg(parts)))
-        points = moved.drop("parent")
-    return Tiling(points, levels)
+        cut_points = moved.where("cell IS NOT NULL")
+        boxes = materialize(bounding_boxes(cut_points, [*keys, "parent", "cell"], dimensions))
+        parts = boxes.groupBy(*block, F.col("parent").alias("tile")).agg(
+            F.collect_list(F.struct(*boxes.drop(*block, "parent").columns)).alias("parts")
+        )
+        cuts = parts.join(grids, keys).withColumn("routes", F.expr(_routes(dimensions, wanted)))
+        levels.append(broadcast_if_small(cuts, _BROADCAST_CUTS))
+        points = moved.drop("parent", "cell")
+    return Tiling(points, levels, block, dimensions, wanted)
 
 
 def bounding_boxes(points: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
-    """Each key's number of points (`size`) and the corners `low` and `high` of their box."""
-    axes = [f"position[{axis}]" for axis in range(dimensions)]
-    return points.groupBy(*keys).agg(
-        F.count("*").alias("size"),
-        F.array(*[F.expr(f"min({axis})") for axis in axes]).alias("low"),
-        F.array(*[F.expr(f"max({axis})") for axis in axes]).alias("high"),
-    )
-
-
-def _part_name(dimensions: int) -> Column:
-    """The tile's name, extended by the point's cell in a grid of cubes over the tile's box."""
-    extents = [F.expr(f"high[{axis}] - low[{axis}]") for axis in range(dimensions)]
-    widest = F.array_max(F.array(*extents))
-    spread_axes = sum((extent > 0).cast("int") for extent in extents)
-    cuts = F.greatest(F.floor(F.pow(_PARTS_PER_CUT + 0.5, 1 / spread_axes)), F.lit(2))
-    cells = [
-        F.least(F.floor(F.expr(f"position[{axis}] - low[{axis}]") / widest * cuts), cuts - 1)
-        for axis in range(dimensions)
-    ]
-    return F.concat_ws(".", "tile", *cells)
+    """Each key's number of points (`size`) and the ends `low0`, `high0`... of their box."""
+    ends = _each_axis(dimensions, "min(x#) AS low#", "max(x#) AS high#")
+    return points.groupBy(*keys).agg(F.count("*").alias("size"), *map(F.expr, ends))
+
+
+def _grids(boxes: DataFrame, keys: Sequence[str], dimensions: int, tile_rows: int) -> DataFrame:
+    """Cubes of one `side` from the box's origin, about a third full each, numbered by strides."""
+    extents = ", ".join(_each_axis(dimensions, "high# - low#"))
+    strides = [f"stride{axis} * cells{axis} AS stride{axis + 1}" for axis in range(dimensions)]
+    return boxes.selectExpr(
+        *keys,
+        f"least(3 * size / {tile_rows}, {_PARTS_PER_CUT}) + 0.5 AS parts",
+        f"size(filter(array({extents}), extent -> extent > 0)) AS spread_axes",
+        "greatest(int(pow(parts, 1 / spread_axes)), 2) AS most",
+        f"array_max(array({extents})) / most AS side",
+        *_each_axis(dimensions, "low# AS origin#"),
+        *_each_axis(dimensions, "least(int((high# - low#) / side) + 1, most) AS cells#"),
+        "1 AS stride0",
+        *strides,
+    ).drop("parts", "spread_axes", "most")
+
+
+def _cell(dimensions: int) -> str:
+    """The number of the grid cell that holds a point, or is closest to one outside the grid."""
+    index = "floor(least(greatest((x# - origin#) / side, 0), cells# - 1))"
+    return f"int({' + '.join(_each_axis(dimensions, f'{index} * stride#'))})"
+
+
+def _routes(dimensions: int, wanted: int) -> str:
+    gap = _gap(dimensions, "(origin# + side * (n div stride# % cells# + 0.5D))")
+    ranked = f"transform(parts, part -> struct(part.size < {wanted}, part.cell != n, {gap}, part))"
+    return f"transform(sequence(0, stride{dimensions} - 1), n -> array_min({ranked}).part)"
+
+
+def _gap(dimensions: int, spot: str) -> str:
+    """The distance from a spot to the box `part`."""
+    return _norm(dimensions, f"greatest(part.low# - {spot}, {spot} - part.high#, 0D)")
+
+
+def _norm(dimensions: int, leg: str) -> str:
+    return f"sqrt({' + '.join(_each_axis(dimensions, f'pow({leg}, 2)'))})"
+
+
+def _each_axis(dimensions: int, *expressions: str) -> list[str]:
+    """SQL expressions written out for each axis, whose number replaces `#`."""
+    return [sql.replace("#", str(axis)) for axis in range(dimensions) for sql in expressions]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.operators.kernels import rake_cells
+from basketlift.operators.salting import broadcast_if_small
 from basketlift.plans.study import SearchAdStudy
-from basketlift.sources.scratch import materialize
 from basketlift.stages.matching import pair_members, rank_quartile
 from basketlift.stages.spend import with_outcome
 
@@ -97,7 +97,7 @@ def rake(customers: DataFrame, groupings: Sequence[str], sweeps: int = 20) -> Da
         lambda cells: rake_cells(cells, groupings, sweeps), f"{counts.schema.toDDL()}, weight double"
     )
     controls = customers.where("NOT is_target")
-    return controls.join(materialize(weights), cell).select("ref_dt", "crn", "weight")
+    return controls.join(broadcast_if_small(weights), cell).select("ref_dt", "crn", "weight")
 
 
 def raked_control_weights(spark: SparkSession, data_dir: str) -> DataFrame:

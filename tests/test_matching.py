@@ -88,9 +88,9 @@ def test_a_difference_too_small_for_doubles_still_decides():
 
 
 def test_tiles_stay_bounded_however_uneven_the_density():
-    points = [("x", [0.9**n, 0.5]) for n in range(120)]
+    points = [("x", 0.9**n, 0.5) for n in range(120)]
 
-    tiled = cut_into_tiles(frame(points, "block string, position array<double>"), ["block"], 2, 20)
+    tiled = cut_into_tiles(frame(points, "block string, x0 double, x1 double"), ["block"], 2, 20)
 
     sizes = [size for _, size in rows_of(tiled.points.groupBy("tile").count())]
     assert sum(sizes) == 120 and max(sizes) <= 20

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from decimal import Decimal
 
 from basketlift.operators.bands import Band
 from basketlift.stages.attribution import FEW_GROUPS, classify_responders
