@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -90,7 +91,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     dataset, name = Dataset.at(spark, args.dataset), args.report.__name__
-    stored = dataset.replace(name, args.report(spark, args.sources))
+    stores_tables = "dataset" in inspect.signature(args.report).parameters
+    options = {"dataset": args.dataset} if stores_tables else {}
+    stored = dataset.replace(name, args.report(spark, args.sources, **options))
     log.info("stored %d rows in %s", stored.count(), dataset.path(name))
 
 

@@ -24,7 +24,6 @@ from basketlift.weeks import ALL_WEEKS, Weeks
 log = logging.getLogger(__name__)
 
 _SPEND_SOURCES = ("article_sales", "card_detail")
-_WEEK_MARK = "_WEEK_"
 
 
 @dataclass(frozen=True)
@@ -106,12 +105,8 @@ class LiftJob:
         """The study's weeks in a stage's table; fails if an earlier run did not leave them there."""
         name = self.table(stage)
         problem = f"stage '{stage}' has not stored these weeks in {self.dataset.path(name)}"
-        entries = self.dataset.entries(name)
-        marks = [entry.removeprefix(_WEEK_MARK) for entry in entries if entry.startswith(_WEEK_MARK)]
-        if not marks:
-            raise MissingTableError(problem)
-        covered = ALL_WEEKS if "all" in marks else Weeks.of(map(date.fromisoformat, marks))
-        if not covered.includes(self.study.weeks):
+        covered = set(self.dataset.marks(name, "COVERS"))
+        if not any(covered.issuperset(weeks.labels) for weeks in (ALL_WEEKS, self.study.weeks)):
             raise MissingTableError(problem)
         try:
             table = self.dataset.read(name)
@@ -149,7 +144,8 @@ class LiftJob:
     def store_pairs(self) -> DataFrame:
         """Stage 4: replace the table of pairs and export its configured columns."""
         unknown = count_unknown_segments(self.study.pool)
-        log.info("%d segment codes could not be encoded", unknown)
+        level = logging.WARNING if unknown else logging.INFO
+        log.log(level, "%d segment codes could not be encoded", unknown)
         pairs = self._replace("match", self.study.pairs)
         columns = self.study.settings.matching.export_columns or pairs.columns
         self.dataset.export_csv(self.table("match"), pairs.select(*columns))
@@ -180,9 +176,9 @@ class LiftJob:
     def _replace_weeks(self, stage: str, rows: DataFrame, weeks: Weeks) -> DataFrame:
         name = self.table(stage)
         stamped = rows.withColumn("last_updated", F.current_timestamp())
-        table = self.dataset.replace_weeks(name, stamped, weeks.mondays or self._weeks_sold(name))
+        self.dataset.replace_weeks(name, stamped, weeks.mondays or self._weeks_sold(name))
         self._mark(stage, weeks)
-        return table
+        return self.dataset.read(name, stamped.schema)
 
     def _weeks_sold(self, name: str) -> list[date]:
         """A table's weeks that the sales still span. A run over all weeks keeps older ones."""
@@ -194,8 +190,8 @@ class LiftJob:
         return [week for week in stored if first and first <= week <= last]
 
     def _mark(self, stage: str, weeks: Weeks) -> None:
-        for week in weeks.mondays or ["all"]:
-            self.dataset.mark(self.table(stage), f"{_WEEK_MARK}{week}")
+        for label in weeks.labels:
+            self.dataset.mark(self.table(stage), "COVERS", label)
 
     def _hand_over(self, stage: str, table: DataFrame) -> None:
         setattr(self.study, STAGES[stage].result, table)

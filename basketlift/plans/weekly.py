@@ -17,6 +17,7 @@ from basketlift.plans.job import STAGES, LiftJob
 from basketlift.plans.loads import publish_through_csv
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.dataset import Dataset
+from basketlift.sources.schemas import SUMMARY_SCHEMA
 from basketlift.sources.scratch import materialize
 from basketlift.stages.lift import summarise_report
 from basketlift.weeks import ALL_WEEKS, Weeks
@@ -132,10 +133,13 @@ def resume_weekly_run(
     return reduce(DataFrame.union, outcomes)
 
 
-def lift_summary_load(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def lift_summary_load(
+    spark: SparkSession, data_dir: str, weeks: Weeks = ALL_WEEKS, dataset: str | None = None
+) -> DataFrame:
     """Deliver the short form of the weekly report as CSV, load it, and return the summary table."""
-    job = search_ad_job(spark, data_dir, ALL_WEEKS, dataset)
-    return publish_through_csv(job.dataset, job.table("summary"), summarise_report(job.study.report))
+    job = search_ad_job(spark, data_dir, weeks, dataset)
+    summary = summarise_report(job.study.report)
+    return publish_through_csv(job.dataset, job.table("summary"), summary, SUMMARY_SCHEMA, weeks.mondays)
 
 
 def second_banner_lift(

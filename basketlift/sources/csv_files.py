@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 RAW_TEXT = "raw_text"
@@ -26,9 +26,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder `path` with UTF-8 CSV files, each with a header."""
-    rows.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(path)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of UTF-8 CSV files, each with a header."""
+    return rows.write.format("csv").options(**_DIALECT, lineSep="\n")
 
 
 def read_csv(

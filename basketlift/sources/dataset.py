@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlift.sources.csv_files import read_csv, write_csv
+from basketlift.sources.csv_files import csv_writer, read_csv
 from basketlift.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,11 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Named tables below `root`. Every write returns the table as read back."""
+    """Named tables below `root`.
+
+    The dataset records the tables that it creates in `<root>/_tables` and refuses to replace any
+    other folder, so a mistaken root or table name cannot destroy someone else's data.
+    """
 
     spark: SparkSession
     root: str
@@ -45,23 +49,19 @@ class Dataset:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        file_system, folder = self._locate(self.path(name))
-        return file_system.exists(folder)
+        return self._exists(self.path(name))
 
-    def entries(self, name: str) -> list[str]:
-        """The names directly inside a table's folder, apart from its data files."""
-        file_system, pattern = self._locate(f"{self.path(name)}/{{_*,*=*}}")
-        return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern) or [])
+    def mark(self, name: str, kind: str, value: object) -> None:
+        """Attach a short note to a table, as an empty hidden file that goes when it is replaced."""
+        self._touch(f"{self.path(name)}/_{kind}_{value}")
 
-    def mark(self, name: str, label: str) -> None:
-        """Leave an empty file in a table until it is replaced. Start `label` with '_' to hide it."""
-        file_system, marker = self._locate(f"{self.path(name)}/{label}")
-        file_system.create(marker).close()
+    def marks(self, name: str, kind: str) -> list[str]:
+        """The values of a table's notes of one kind."""
+        return self._suffixes(name, f"_{kind}_")
 
     def weeks(self, name: str) -> list[date]:
         """The weeks ever written to a weekly table, including those emptied since."""
-        folders = [entry for entry in self.entries(name) if entry.startswith(_WEEK_FOLDER)]
-        return [date.fromisoformat(folder.removeprefix(_WEEK_FOLDER)) for folder in folders]
+        return [date.fromisoformat(week) for week in self._suffixes(name, _WEEK_FOLDER)]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. A weekly table that has never held a row needs its `schema`."""
@@ -71,9 +71,19 @@ class Dataset:
             return self.spark.read.parquet(self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def read_weeks(self, name: str, schema: StructType, weeks: Iterable[date]) -> DataFrame:
+        """Some weeks of a weekly table, without listing the others; empty if it has none of them."""
+        stored = sorted(set(weeks) & set(self.weeks(name)))
+        if not stored:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        folders = [f"{self.path(name)}/{_WEEK_FOLDER}{week}" for week in stored]
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*folders).select(*schema.names)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace a whole table, and return it as read back."""
+        rows.write.mode("overwrite").parquet(self._own(name))
         return self.read(name, rows.schema)
 
     def replace_screened(self, name: str, rows: DataFrame, accepted: Column) -> DataFrame:
@@ -82,16 +92,21 @@ class Dataset:
         Returns the rows of both, with their `status`.
         """
         screened = rows.withColumn("status", F.when(accepted, "accepted").otherwise("quarantined"))
-        screened.write.mode("overwrite").partitionBy("status").parquet(self.path(name))
+        screened.write.mode("overwrite").partitionBy("status").parquet(self._own(name))
         return self.read(name, screened.schema)
 
-    def replace_weeks(self, name: str, rows: DataFrame, weeks: Iterable[date] = ()) -> DataFrame:
-        """Replace the weeks found in `rows`, creating the table if need be, and keep the others.
+    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Replace the partitions found in `rows`, creating the table if need be, and keep the others.
 
-        Any of `weeks` that has no row ends up empty. New files are written aside and swapped in
-        when the job commits, so a failed job leaves the earlier rows and a repeated one doubles
-        nothing.
+        New files are written aside and swapped in when the job commits, so a failed job leaves the
+        earlier rows and a repeated one doubles nothing.
         """
+        # Rebalancing gathers a small partition in one file and splits a large one among many tasks.
+        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._own(name))
+
+    def replace_weeks(self, name: str, rows: DataFrame, weeks: Iterable[date] = ()) -> None:
+        """Replace the weeks found in `rows`, and empty those of `weeks` that have no row."""
         emptied = set(weeks)
         # A single week always gets a file, so that even a table without rows shows its columns.
         if len(emptied) > 1:
@@ -99,22 +114,19 @@ class Dataset:
         if emptied:
             rows = materialize(rows)
             emptied -= set(weeks_in(rows))
-        # Rebalancing gathers a small week in one file and splits a large one among many tasks.
-        writer = rows.hint("rebalance", "ref_dt").write.partitionBy("ref_dt").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        self.replace_partitions(name, rows, ["ref_dt"])
         for week in emptied:
-            folder = f"{self.path(name)}/{_WEEK_FOLDER}{week}"
+            folder = f"{self._own(name)}/{_WEEK_FOLDER}{week}"
             rows.drop("ref_dt").limit(0).write.mode("overwrite").parquet(folder)
-        return self.read(name, rows.schema)
 
     def export_csv(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> str:
         """Replace the folder `<name>_csv` and return its path. File names follow `order_by`."""
-        path = self.path(f"{name}_csv")
-        write_csv(rows.orderBy(*order_by) if order_by else rows, path)
+        path = self._own(f"{name}_csv")
+        csv_writer(rows.orderBy(*order_by) if order_by else rows).mode("overwrite").save(path)
         return path
 
     def load_csv(self, name: str, path: str, schema: StructType | str) -> DataFrame:
-        """Replace a table with the content of CSV files and log its row count.
+        """Replace a table with the content of CSV files, log its row count and return it.
 
         All files are parsed before the table is touched, so a malformed row leaves it as it was.
         """
@@ -122,6 +134,28 @@ class Dataset:
         log.info("loaded %d rows into %s", table.count(), name)
         return table
 
+    def _own(self, name: str) -> str:
+        """The path of a table that may be written: a new one, or one that this dataset created."""
+        path, record = self.path(name), f"{self.root}/_tables/{name}"
+        if not self._exists(record):
+            if self._exists(path):
+                raise FileExistsError(f"{path} was not written by this library and is left alone")
+            self._touch(record)
+        return path
+
+    def _exists(self, location: str) -> bool:
+        file_system, path = self._locate(location)
+        return file_system.exists(path)
+
+    def _touch(self, location: str) -> None:
+        file_system, path = self._locate(location)
+        file_system.create(path).close()
+
+    def _suffixes(self, name: str, prefix: str) -> list[str]:
+        file_system, pattern = self._locate(f"{self.path(name)}/{prefix}*")
+        entries = file_system.globStatus(pattern) or []
+        return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
+
     def _locate(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

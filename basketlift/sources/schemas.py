@@ -1,4 +1,4 @@
-"""Declared schemas of the source tables, and the codes with a special meaning in them."""
+"""Declared schemas of the source tables and CSV deliveries, and codes with a special meaning."""
 
 SOURCE_SCHEMAS = {
     "ad_click": "user_id string, event_time timestamp, segment_value_1 string, load_date date",
@@ -26,6 +26,20 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+SUMMARY_SCHEMA = (
+    "ref_dt date, tot_sale double, off_sales double, onl_sales double, inc_sale double, "
+    "btl_inc_sale double, net_inc_sale double, match_rate double"
+)
+CHANNEL_LIFT_SCHEMA = (
+    "ref_dt date, tot_sale double, sales_cap double, sales_factor double, net_inc_sale double, "
+    "web_sessions double, app_sessions double, web_app_ratio double, web_inc_sales double, "
+    "app_inc_sales double, total_web_app_inc_sales double"
+)
+COMBINED_LIFT_SCHEMA = (
+    "ref_dt date, total_sales double, base_inc_sales double, web_inc_sales_sum double, "
+    "app_inc_sales_sum double, web_app_inc_sales_sum double, final_sum double"
+)
+
 # Stand-ins for a missing card, customer or device.
 UNKNOWN = "0"
 UNASSIGNED = "-1"

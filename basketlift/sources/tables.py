@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlift.config import Settings, load_settings
 from basketlift.session import map_concurrently
 from basketlift.sources.schemas import SOURCE_SCHEMAS
 
+_CATALOG = "table:"
+
 
 class SchemaError(ValueError):
     """A table lacks columns that a job needs, or holds them with other types."""
@@ -21,7 +24,7 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Sources:
-    """Parquet tables below one folder; `locations` names each table's file or sub-folder."""
+    """Tables by name. A location is a Parquet path, relative to `root` or not, or `table:<name>`."""
 
     spark: SparkSession
     root: str
@@ -34,12 +37,10 @@ class Sources:
         return cls(spark, root, (settings or load_settings()).sources)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.frames:
-            return self.frames[name]
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._path(name))
+        return self._read(name, self.spark.read.schema(SOURCE_SCHEMAS[name]))
 
     def using(self, **frames: DataFrame) -> Sources:
-        """The same sources with some tables given as DataFrames, such as catalog tables."""
+        """The same sources with some tables given as DataFrames."""
         return replace(self, frames={**self.frames, **frames})
 
     def check(self, names: Iterable[str]) -> None:
@@ -54,7 +55,7 @@ class Sources:
 
     def _faults(self, name: str) -> list[str]:
         try:
-            table = self[name] if name in self.frames else self.spark.read.parquet(self._path(name))
+            table = self._read(name, self.spark.read)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         found = dict(table.dtypes)
@@ -67,8 +68,13 @@ class Sources:
                 faults.append(f"{name}.{column.name} is {found[column.name]}, not {declared}")
         return faults
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{self.locations[name]}"
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        location = self.locations[name]
+        if location.startswith(_CATALOG):
+            return self.spark.table(location.removeprefix(_CATALOG))
+        return reader.parquet(location if "://" in location else posixpath.join(self.root, location))
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> None:

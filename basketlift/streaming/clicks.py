@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.functions.timeline import utc_date, utc_week
+from basketlift.functions.timeline import utc_date, utc_week, week_of
 from basketlift.sources.schemas import UNKNOWN
 from basketlift.stages.clicks import (
     CLICK_KEY,
@@ -39,7 +39,8 @@ class ClickIngest(StreamJob):
         return self.feed("ad_click").withColumn("reason", click_fault())
 
     def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        tables.append(self.quarantine, batch.where("reason IS NOT NULL"))
+        rejected = batch.where("reason IS NOT NULL")
+        tables.append(self.quarantine, rejected.withColumn("ref_dt", week_of("load_date")))
         tables.append_new(self.table, accepted_clicks(batch))
 
 
@@ -57,7 +58,7 @@ class CustomerClicks(StreamJob):
         return accepted_clicks(self.feed("ad_click"))
 
     def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        fresh = tables.append_new(f"{self.table}_seen", batch)
+        fresh = tables.append_new(f"{self.table}_clicks", batch)
         resolved = resolve_clicks(fresh, self.study.sources["identity_map"])
         days = flag_product_clicks(resolved, self.study.group_ids).select(
             utc_week("time_utc").alias("ref_dt"),

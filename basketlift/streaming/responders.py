@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
@@ -15,7 +17,6 @@ from basketlift.stages.journeys import led_purchases
 from basketlift.stages.purchases import click_weeks, purchase_lines
 from basketlift.streaming.job import StreamJob
 from basketlift.streaming.tables import BatchWriter
-from basketlift.weeks import Weeks
 
 
 class ResponderClasses(StreamJob):
@@ -34,36 +35,31 @@ class ResponderClasses(StreamJob):
 
     def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
         study, click_store, line_store = self.study, f"{self.table}_clicks", f"{self.table}_lines"
-        # Each side's filters drop the other side's rows. Repeats across batches change no class.
-        resolved = resolve_clicks(batch, study.sources["identity_map"])
-        new_clicks = tables.append(
-            click_store,
-            flag_product_clicks(resolved, study.group_ids).withColumn("ref_dt", utc_week("time_utc")),
-        )
-        new_lines = tables.append(
-            line_store,
-            purchase_lines(batch, study.sources["article_master"], study.settings.divisions)
-            .select("lylty_card_nbr", "start_txn_time", "article_nbr")
-            .withColumn("ref_dt", utc_week("start_txn_time")),
-        )
+        new_clicks, new_lines = self._clicks(batch), self._lines(batch)
+        tables.append(click_store, new_clicks)
+        tables.append(line_store, new_lines)
 
-        buyers = new_lines.select("ref_dt", "lylty_card_nbr").distinct().join(study.holders, "lylty_card_nbr")
-        touched = materialize(
-            buyers.select(*CUSTOMER_WEEK).union(click_weeks(new_clicks, study.lead_days)).distinct()
-        )
+        cards = new_lines.select("ref_dt", "lylty_card_nbr").distinct()
+        buyers = cards.join(study.holders, "lylty_card_nbr").select(*CUSTOMER_WEEK)
+        touched = materialize(buyers.union(click_weeks(new_clicks, study.lead_days)).distinct())
         weeks = weeks_in(touched)
-        # A week of clicks can start up to six days before the earliest click that matters.
-        in_reach = Weeks.of(weeks).spans_date("ref_dt", study.lead_days + 6) if weeks else "false"
-        clicks = tables.read(click_store, new_clicks).where(in_reach)
-        clicks = materialize(clicks.join(touched, "crn", "left_semi").drop("ref_dt"))
-        lines = tables.read(line_store, new_lines, weeks).drop("ref_dt")
-        tables.upsert(
-            self.table,
-            self._classify(clicks, lines),
-            CUSTOMER_WEEK,
-            responder_class=lambda name: F.min_by(name, F.array_position(F.lit(list(RESPONDER_CLASSES)), F.col(name))),
-            first_purchase=F.min,
-        )
+        lead_in = [week - timedelta(days) for week in weeks for days in range(0, study.lead_days + 7, 7)]
+        clicks = self.dataset.read_weeks(click_store, new_clicks.schema, lead_in).drop("ref_dt")
+        lines = self.dataset.read_weeks(line_store, new_lines.schema, weeks).drop("ref_dt")
+        responders = self._classify(materialize(clicks.join(touched, "crn", "left_semi")), lines)
+        tables.upsert(self.table, responders, CUSTOMER_WEEK, responder_class=_highest, first_purchase=F.min)
+
+    def _clicks(self, batch: DataFrame) -> DataFrame:
+        """The batch's resolved clicks. Its sales rows have no device, and drop out."""
+        resolved = resolve_clicks(batch, self.study.sources["identity_map"])
+        flagged = flag_product_clicks(resolved, self.study.group_ids)
+        return materialize(flagged.withColumn("ref_dt", utc_week("time_utc")))
+
+    def _lines(self, batch: DataFrame) -> DataFrame:
+        """The batch's purchase lines. Its click rows have no division, and drop out."""
+        lines = purchase_lines(batch, self.study.sources["article_master"], self.study.settings.divisions)
+        week = utc_week("start_txn_time").alias("ref_dt")
+        return materialize(lines.select("lylty_card_nbr", "start_txn_time", "article_nbr", week))
 
     def _classify(self, clicks: DataFrame, lines: DataFrame) -> DataFrame:
         study = self.study
@@ -82,3 +78,8 @@ def stream_responder_classes(
 ) -> DataFrame:
     """Stream the stored clicks and sales, and return each week's responders with their class."""
     return ResponderClasses.replay(spark, data_dir, dataset)
+
+
+def _highest(responder_class: str) -> Column:
+    precedence = F.array_position(F.lit(list(RESPONDER_CLASSES)), F.col(responder_class))
+    return F.min_by(responder_class, precedence)

@@ -31,7 +31,7 @@ class SalesJob(StreamJob):
 class WeekChannelSpend(SalesJob):
     """Adds each batch to the customers' weekly totals. A late line updates its own week."""
 
-    table = "week_channel_spend"
+    table = "live_week_spend"
     schema = (
         "ref_dt date, crn string, online_spend decimal(28,2), offline_spend decimal(28,2), "
         "total_spend decimal(28,2), lines bigint"
@@ -61,9 +61,8 @@ class RunningLift(SalesJob):
         added = (
             counted_days(self.daily_spend(batch))
             .join(self.members, CUSTOMER_WEEK)
-            .selectExpr("day AS txn_date", "is_target", "bigint(net * 100) * uses AS cents")
-            .groupBy("txn_date", "is_target")
-            .agg(F.sum("cents").alias("cents"))
+            .groupBy("ref_dt", F.col("day").alias("txn_date"), "is_target")
+            .agg(F.expr("sum(bigint(net * 100) * uses) AS cents"))
         )
         ledger = f"{self.table}_ledger"
         tables.append(ledger, added)
@@ -77,7 +76,7 @@ class RunningLift(SalesJob):
             for side in ("is_target", "NOT is_target")
         )
         totals = (
-            days.join(tables.read(ledger, added), "txn_date", "left")
+            days.join(self.dataset.read(ledger, added.schema), ["ref_dt", "txn_date"], "left")
             .groupBy("ref_dt", "txn_date")
             .agg(
                 (target / 100).alias("target_spend"),

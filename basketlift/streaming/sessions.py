@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketlift.functions.timeline import MINUTE, utc_week
 from basketlift.operators.spans import label_periods
@@ -49,44 +50,40 @@ class ClickSessions(StreamJob):
         return accepted_clicks(self.feed("ad_click"))
 
     def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        seen = f"{self.table}_seen"
-        fresh = tables.append_new(seen, batch)
-        silence = F.expr(f"INTERVAL {SILENCE_MINUTES} MINUTES")
-        nearby = materialize(
-            fresh.groupBy("user_id").agg(
-                (F.min("event_time") - silence).alias("since"),
-                (F.max("event_time") + silence).alias("until"),
-            )
-        )
-        sessions = tables.read(self.table, sessions_of(fresh))
+        click_store = f"{self.table}_clicks"
+        fresh = tables.append_new(click_store, batch)
+        session_schema = sessions_of(fresh).schema
+
+        silence = f"INTERVAL {SILENCE_MINUTES} MINUTES"
+        nearby = _stretches(fresh.selectExpr("user_id", f"event_time - {silence}", f"event_time + {silence}"))
         superseded = materialize(
-            _from_first_week(sessions, nearby)
-            .join(nearby, "user_id")
+            self._beside(nearby, self.table, session_schema)
             .where("session_end >= since AND session_start <= until")
+            .select("user_id", "session_start", "session_end", "ref_dt")
         )
-        stretches = materialize(
-            nearby.union(superseded.select("user_id", "session_start", "session_end"))
-            .groupBy("user_id")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        clicks = _from_first_week(tables.read(seen, fresh), stretches).join(stretches, "user_id")
-        rebuilt = materialize(sessions_of(clicks.where("event_time BETWEEN since AND until")))
+        redone = _stretches(nearby.union(superseded.drop("ref_dt")))
+        clicks = self._beside(redone, click_store, fresh.schema).where("event_time BETWEEN since AND until")
+        rebuilt = materialize(sessions_of(clicks))
 
         weeks = weeks_in(rebuilt.select("ref_dt").union(superseded.select("ref_dt")))
-        kept = tables.read(self.table, rebuilt, weeks).join(
-            superseded, ["user_id", "session_start"], "left_anti"
-        )
+        stored = self.dataset.read_weeks(self.table, session_schema, weeks)
+        kept = stored.join(superseded, ["user_id", "session_start"], "left_anti")
         tables.rewrite_weeks(self.table, kept.unionByName(rebuilt), weeks)
 
+    def _beside(self, stretches: DataFrame, table: str, schema: StructType) -> DataFrame:
+        """A table's rows with their device's stretch, without the weeks that precede all stretches."""
+        first_week = stretches.agg(utc_week(F.min("since"))).first()[0]
+        weeks = [week for week in self.dataset.weeks(table) if first_week and week >= first_week]
+        return self.dataset.read_weeks(table, schema, weeks).join(stretches, "user_id")
+
 
-def stream_click_sessions(
-    spark: SparkSession, data_dir: str, dataset: str | None = None
-) -> DataFrame:
+def stream_click_sessions(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Stream the stored click feed, and return each device's search sessions."""
     return ClickSessions.replay(spark, data_dir, dataset)
 
 
-def _from_first_week(table: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Skip the weekly partitions that end before any stretch begins."""
-    first_week = stretches.agg(utc_week(F.min("since"))).first()[0]
-    return table.where(F.col("ref_dt") >= F.lit(first_week))
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Per device, the time `since` the first and `until` the last of its (device, start, end) rows."""
+    named = spans.toDF("user_id", "since", "until")
+    ends = F.min("since").alias("since"), F.max("until").alias("until")
+    return materialize(named.groupBy("user_id").agg(*ends))

@@ -2,8 +2,8 @@
 
 No row may be dropped for being late, so no watermark could ever free streaming state. The jobs
 therefore keep their memory in these tables, where a batch reads only the weeks it touches and
-older weeks cost nothing. Spark repeats a batch that failed, under the same id, and both kinds of
-write use that id to make the repeat harmless.
+older weeks cost nothing. Spark repeats a batch that failed, under the same id, and every kind of
+write uses that id to make the repeat harmless.
 """
 
 from __future__ import annotations
@@ -19,46 +19,35 @@ from pyspark.sql.types import LongType, StructField, StructType
 from basketlift.sources.dataset import Dataset, weeks_in
 from basketlift.sources.scratch import materialize
 
-_EMPTIES = "_EMPTIES_"
-
 
 @dataclass(frozen=True)
 class BatchWriter:
-    """The tables of a dataset as one micro-batch sees them."""
+    """Writes one micro-batch's rows, which carry their week in `ref_dt`, to a dataset."""
 
     dataset: Dataset
     batch_id: int
 
-    def read(self, name: str, like: DataFrame, weeks: Sequence[date] | None = None) -> DataFrame:
-        """Some weeks of a table with the columns of `like`; no rows if it does not exist yet."""
-        if not self.dataset.exists(name):
-            return like.limit(0)
-        table = self.dataset.read(name, like.schema)
-        return table if weeks is None else table.where(F.col("ref_dt").isin(*weeks))
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the rows to this batch's own folder of a table, and return them as stored."""
-        folder = f"{self.dataset.path(name)}/batch_id={self.batch_id}"
-        weekly = ["ref_dt"] if "ref_dt" in rows.columns else []
-        rows.hint("rebalance", *weekly).write.partitionBy(*weekly).mode("overwrite").parquet(folder)
-        return self.dataset.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, in this batch's own folder within each week."""
+        stamped = rows.withColumn("batch_id", F.lit(self.batch_id))
+        self.dataset.replace_partitions(name, stamped, ["ref_dt", "batch_id"])
 
     def append_new(self, name: str, rows: DataFrame) -> DataFrame:
         """Append and return the distinct rows that no earlier batch stored. Rows hold no nulls."""
-        fresh = rows.distinct()
-        if self.dataset.exists(name):
-            schema = StructType([*rows.schema, StructField("batch_id", LongType())])
-            earlier = (F.col("batch_id") < self.batch_id) & F.col("ref_dt").isin(*weeks_in(rows))
-            stored = self.dataset.read(name, schema).where(earlier)
-            # A left join keeps the distinct ahead of the shuffle; an anti-join would be moved below.
-            fresh = fresh.join(stored, rows.columns, "left").where("batch_id IS NULL")
-        return self.append(name, fresh.select(*rows.columns))
+        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
+        stored = self.dataset.read_weeks(name, schema, weeks_in(rows))
+        earlier = stored.where(F.col("batch_id") < self.batch_id)
+        fresh = materialize(rows.distinct().join(earlier, rows.columns, "left_anti"))
+        self.append(name, fresh)
+        return fresh
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **merges: Callable) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]
+    ) -> None:
         """Merge rows into a table by `keys`; `merges` gives each other column's aggregate."""
         rows = materialize(rows)
-        merged: list[Column] = [merge(column).alias(column) for column, merge in merges.items()]
-        current = self.read(name, rows, weeks_in(rows))
+        merged = [merge(column).alias(column) for column, merge in merges.items()]
+        current = self.dataset.read_weeks(name, rows.schema, weeks_in(rows))
         self.rewrite_weeks(name, current.union(rows).groupBy(*keys).agg(*merged))
 
     def rewrite_weeks(self, name: str, rows: DataFrame, weeks: Sequence[date] = ()) -> None:
@@ -67,12 +56,11 @@ class BatchWriter:
         The rows are staged first. If the batch is repeated after the table was changed, wholly or
         in part, the staged rows are applied again and not derived again.
         """
-        staging, staged = f"{name}_staging", f"_BATCH_{self.batch_id}"
-        if staged not in self.dataset.entries(staging):
-            stored = self.dataset.replace(staging, rows)
-            for week in set(weeks) - set(weeks_in(stored) if weeks else ()):
-                self.dataset.mark(staging, f"{_EMPTIES}{week}")
-            self.dataset.mark(staging, staged)
-        marks = [entry for entry in self.dataset.entries(staging) if entry.startswith(_EMPTIES)]
-        emptied = [date.fromisoformat(mark.removeprefix(_EMPTIES)) for mark in marks]
-        self.dataset.replace_weeks(name, self.dataset.read(staging, rows.schema), emptied)
+        dataset, staging = self.dataset, f"{name}_staging"
+        if str(self.batch_id) not in dataset.marks(staging, "BATCH"):
+            staged = dataset.replace(staging, rows)
+            for week in set(weeks) - set(weeks_in(staged) if weeks else ()):
+                dataset.mark(staging, "EMPTIES", week)
+            dataset.mark(staging, "BATCH", self.batch_id)
+        emptied = map(date.fromisoformat, dataset.marks(staging, "EMPTIES"))
+        dataset.replace_weeks(name, dataset.read(staging, rows.schema), emptied)

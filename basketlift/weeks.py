@@ -40,11 +40,10 @@ class Weeks:
     def __contains__(self, monday: date) -> bool:
         return self.mondays is None or monday in self.mondays
 
-    def includes(self, other: Weeks) -> bool:
-        """Whether every week of `other` is one of these."""
-        if other.mondays is None:
-            return self.mondays is None
-        return all(monday in self for monday in other.mondays)
+    @property
+    def labels(self) -> list[str]:
+        """The Mondays as text, or just 'all'."""
+        return ["all"] if self.mondays is None else [str(monday) for monday in self.mondays]
 
     def selects(self, column: str = "ref_dt") -> Column:
         """Filter on a column of Mondays."""

@@ -32,8 +32,8 @@ def test_only_a_monday_and_its_sunday_make_a_week(start, end):
 def test_inclusion_of_weeks():
     one, two = Weeks.parse("2025-01-13", "2025-01-19"), Weeks.of([day(14), day(0)])
 
-    assert ALL_WEEKS.includes(two) and two.includes(one)
-    assert not one.includes(two) and not two.includes(ALL_WEEKS) and day(7) not in two
+    assert day(0) in one and day(14) in two and day(7) in ALL_WEEKS
+    assert day(14) not in one and day(7) not in two
 
 
 @pytest.mark.parametrize("choice", ["environment", "banner", "matching"])

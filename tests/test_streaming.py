@@ -43,6 +43,7 @@ def send_with_a_crash(job: StreamJob, **deliveries: list[tuple]) -> None:
     """Fail once the batch has changed the tables but before it is committed, then restart."""
 
     def apply_and_fail(batch, tables):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         type(job).apply(job, batch, tables)
         raise RuntimeError("crash made up for the test")
 
