@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from basketlift.operators.salting import broadcast_if_small
+
 _ANCHOR_LENGTH = 4
 
 
@@ -33,7 +35,7 @@ def join_on_containment(texts: DataFrame, patterns: DataFrame, key: str) -> Data
         )
     )
     return (
-        anchors.join(lengths, [key, "anchor"])
+        anchors.join(broadcast_if_small(lengths), [key, "anchor"])
         .where("start + size - 1 <= length(text)")
         .selectExpr(key, "text", "substr(text, start, size) AS pattern")
         .join(patterns, [key, "pattern"], "left_semi")

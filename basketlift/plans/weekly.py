@@ -94,10 +94,9 @@ def publish_weekly_results(
     data_dir: str,
     republish: date = date(2025, 1, 6),
     withdraw: date = date(2025, 1, 27),
-    dataset: str | None = None,
 ) -> DataFrame:
-    """Stage 7: backfill the results table, then publish one week again and withdraw another."""
-    job = search_ad_job(spark, data_dir, ALL_WEEKS, dataset)
+    """Stage 7 on a new results table: backfill it, publish one week again and withdraw another."""
+    job = search_ad_job(spark, data_dir)
     again, withdrawn = Weeks.of([republish]), Weeks.of([withdraw])
     report = materialize(job.study.report)
     job.publish(report)

@@ -163,4 +163,5 @@ class Dataset:
 
 def weeks_in(rows: DataFrame) -> list[date]:
     """The distinct `ref_dt` of some rows: a list that the calendar keeps short."""
-    return sorted(row.ref_dt for row in rows.select("ref_dt").dropna().distinct().collect())
+    weeks = rows.select("ref_dt").where(f"ref_dt BETWEEN '{date.min}' AND '{date.max}'")
+    return sorted(row.ref_dt for row in weeks.distinct().collect())

@@ -31,3 +31,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut its lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_in_loop(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table, for a result that a loop keeps joining with its own offspring.
+
+    A checkpoint inherits its plan's size estimate, which such joins raise to a power on every pass
+    until the arithmetic alone stalls planning. A table is measured afresh.
+    """
+    path = scratch_path(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import utc_week
 from basketlift.sources.dataset import weeks_in
 from basketlift.sources.scratch import materialize
-from basketlift.stages.attribution import RESPONDER_CLASSES, at_click_time, classify_responders
+from basketlift.stages.attribution import RESPONDER_CLASSES, at_click_time, classify_responders, in_reach_of
 from basketlift.stages.clicks import flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.journeys import led_purchases
@@ -45,7 +45,7 @@ class ResponderClasses(StreamJob):
         weeks = weeks_in(touched)
         lead_in = [week - timedelta(days) for week in weeks for days in range(0, study.lead_days + 7, 7)]
         clicks = self.dataset.read_weeks(click_store, new_clicks.schema, lead_in).drop("ref_dt")
-        lines = self.dataset.read_weeks(line_store, new_lines.schema, weeks).drop("ref_dt")
+        lines = self.dataset.read_weeks(line_store, new_lines.schema, weeks)
         responders = self._classify(materialize(clicks.join(touched, "crn", "left_semi")), lines)
         tables.upsert(self.table, responders, CUSTOMER_WEEK, responder_class=_highest, first_purchase=F.min)
 
@@ -59,14 +59,15 @@ class ResponderClasses(StreamJob):
         """The batch's purchase lines. Its click rows have no division, and drop out."""
         lines = purchase_lines(batch, self.study.sources["article_master"], self.study.settings.divisions)
         week = utc_week("start_txn_time").alias("ref_dt")
-        return materialize(lines.select("lylty_card_nbr", "start_txn_time", "article_nbr", week))
+        return lines.select("lylty_card_nbr", "start_txn_time", "article_nbr", week)
 
     def _classify(self, clicks: DataFrame, lines: DataFrame) -> DataFrame:
-        study = self.study
+        study, timed = self.study, at_click_time(clicks)
+        lines = in_reach_of(lines, timed, study.band)
         baskets = lines.drop("article_nbr").distinct().join(study.holders, "lylty_card_nbr")
         firsts = (
-            led_purchases(baskets, at_click_time(clicks), study.band)
-            .groupBy(utc_week("start_txn_time").alias("ref_dt"), "crn")
+            led_purchases(baskets, timed, study.band)
+            .groupBy(*CUSTOMER_WEEK)
             .agg(F.min("start_txn_time").alias("first_purchase"))
         )
         classes = classify_responders(clicks, lines, study.holders, study.group_articles, study.band)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketlift.functions.timeline import DAY
+
 
 @dataclass(frozen=True)
 class Weeks:
@@ -51,20 +53,17 @@ class Weeks:
 
     def spans_date(self, column: str, lead_days: int = 0) -> Column:
         """Filter on a date column: from `lead_days` before the first week to the end of the last."""
-        if self.mondays is None:
-            return F.col(column).isNotNull()
-        first, after = self._bounds(lead_days)
-        return (F.col(column) >= first) & (F.col(column) < after)
+        return self._spans(column, lead_days, lambda day: F.date_from_unix_date(F.lit(day)))
 
     def spans_time(self, column: str, lead_days: int = 0) -> Column:
         """The same for a timestamp column, compared as it is so that the scan can skip files."""
+        return self._spans(column, lead_days, lambda day: F.timestamp_micros(F.lit(day * DAY)))
+
+    def _spans(self, column: str, lead_days: int, start_of: Callable[[int], Column]) -> Column:
         if self.mondays is None:
             return F.col(column).isNotNull()
-        first, after = (datetime.combine(day, time(), UTC) for day in self._bounds(lead_days))
-        return (F.col(column) >= first) & (F.col(column) < after)
-
-    def _bounds(self, lead_days: int) -> tuple[date, date]:
-        return self.mondays[0] - timedelta(days=lead_days), self.mondays[-1] + timedelta(days=7)
+        first, last = ((self.mondays[end] - date(1970, 1, 1)).days for end in (0, -1))
+        return (F.col(column) >= start_of(first - lead_days)) & (F.col(column) < start_of(last + 7))
 
 
 ALL_WEEKS = Weeks()

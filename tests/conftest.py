@@ -61,27 +61,25 @@ def dataset(spark, tmp_path) -> Dataset:
 
 
 @pytest.fixture(scope="session")
-def matched_study(spark):
-    """Gives a folder's default study with its pairs computed, once per test session."""
+def open_shared():
+    """`SearchAdStudy.open`, but a folder's default study is matched only once per test session."""
     open_study = SearchAdStudy.open
 
     @cache
-    def compute(data_dir: str) -> SearchAdStudy:
+    def matched(spark, data_dir):
         study = open_study(spark, data_dir)
         assert not study.history.isEmpty()
         return study
 
-    return lambda data_dir: copy.copy(compute(data_dir))
-
-
-@pytest.fixture
-def shared_stages(matched_study, monkeypatch):
-    """Has entry points start from `matched_study`, so that each test does not match afresh."""
-    open_study = SearchAdStudy.open
-
-    def open_shared(spark, data_dir, weeks=ALL_WEEKS, settings=None):
+    def open_or_copy(spark, data_dir, weeks=ALL_WEEKS, settings=None):
         if weeks == ALL_WEEKS and settings in (None, load_settings()):
-            return matched_study(data_dir)
+            return copy.copy(matched(spark, data_dir))
         return open_study(spark, data_dir, weeks, settings)
 
+    return open_or_copy
+
+
+@pytest.fixture
+def shared_stages(open_shared, monkeypatch):
+    """Has the entry points of a test open their study with `open_shared`."""
     monkeypatch.setattr(SearchAdStudy, "open", open_shared)

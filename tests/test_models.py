@@ -36,13 +36,13 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
-def test_propensity_is_the_penalised_optimum_and_is_stored(spark, data_dir, dataset, matched_study):
+def test_propensity_is_the_penalised_optimum_and_is_stored(spark, data_dir, dataset, open_shared):
     scores = propensity.response_propensity(spark, data_dir, dataset.root)
 
     fitted = scores.toPandas().set_index(KEY).sort_index()
     np.testing.assert_allclose(fitted.propensity, exact_propensity(data_dir).exact, atol=1e-5)
     again = LinearModel.load(dataset, propensity.MODEL).probability().alias("propensity")
-    assert_same(matched_study(data_dir).ranks.select(*KEY, "is_target", again), scores)
+    assert_same(open_shared(spark, data_dir).ranks.select(*KEY, "is_target", again), scores)
 
 
 def test_propensity_match_takes_the_closest_score(spark, awkward_dir):
@@ -132,8 +132,8 @@ def test_value_tiers_beat_a_line_on_held_out_weeks(spark, sample_dir, dataset):
     assert dataset.read(value_tiers.QUALITY).first() == pytest.approx((len(test), *errors))
 
 
-def test_value_tiers_never_see_the_test_labels(awkward_dir, dataset, matched_study):
-    study = matched_study(awkward_dir)
+def test_value_tiers_never_see_the_test_labels(spark, awkward_dir, dataset, open_shared):
+    study = open_shared(spark, awkward_dir)
     blind = study.segments.where(F.col("ref_dt") < MONDAY)
 
     predictions = [

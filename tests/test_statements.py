@@ -5,17 +5,19 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 import basketlift
+from basketlift.plans.study import SearchAdStudy
 from basketlift.statements import statement_names
 from tests.support import assert_same, stated
 
-PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
-
-def stated_entry_points():
+def stated_entry_points() -> Iterator[Callable]:
     """The library's functions of (spark, data_dir) that share their name with a statement."""
     for found in pkgutil.walk_packages(basketlift.__path__, "basketlift."):
         module = importlib.import_module(found.name)
@@ -25,32 +27,41 @@ def stated_entry_points():
                 yield function
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+ENTRY_POINTS = list(stated_entry_points())
+
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, open_shared):
+    """The pending result of each entry point, and the plans behind them.
 
-@pytest.fixture
-def checkpointed_plans(spark, monkeypatch) -> list[str]:
-    """The plans of the intermediate results that a test materializes."""
+    They run side by side, because a single one on tables this small leaves most cores idle.
+    """
     plans, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
 
-    def recording(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
 
-    monkeypatch.setattr(frame_type, "checkpoint", recording)
-    return plans
+    def run(entry_point):
+        return planned(entry_point(spark, data_dir)).toArrow()
 
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as threads:
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(planned(rows)))
+        patch.setattr(SearchAdStudy, "open", open_shared)
+        open_shared(spark, data_dir)
+        results = {entry_point: threads.submit(run, entry_point) for entry_point in ENTRY_POINTS}
+    return SimpleNamespace(results=results, plans=plans)
 
-@pytest.mark.usefixtures("shared_stages")
-@pytest.mark.parametrize("entry_point", list(stated_entry_points()))
-def test_result_equals_statement(spark, data_dir, entry_point, checkpointed_plans):
+
+@pytest.mark.parametrize("entry_point", ENTRY_POINTS)
+def test_result_equals_statement(runs, data_dir, entry_point):
     expected = stated(data_dir, entry_point.__name__)
+
     assert expected.num_rows > 0
+    assert_same(runs.results[entry_point].result(), expected)
 
-    result = entry_point(spark, data_dir)
 
-    assert_same(result, expected)
-    for plan in [*checkpointed_plans, physical_plan(result)]:
-        assert not any(join in plan for join in PAIRWISE_JOINS)
+@pytest.mark.parametrize("operator", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(runs, operator):
+    assert not [plan for plan in runs.plans if operator in plan]

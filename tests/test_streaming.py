@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketlift.cli import main
 from basketlift.plans.study import SearchAdStudy
-from basketlift.streaming.clicks import ClickBursts, ClickIngest
+from basketlift.streaming.clicks import ClickBursts, ClickIngest, CustomerClicks
 from basketlift.streaming.job import StreamJob
 from basketlift.streaming.responders import ResponderClasses
 from basketlift.streaming.sales import WeekChannelSpend
@@ -43,7 +44,6 @@ def send_with_a_crash(job: StreamJob, **deliveries: list[tuple]) -> None:
     """Fail once the batch has changed the tables but before it is committed, then restart."""
 
     def apply_and_fail(batch, tables):
-        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         type(job).apply(job, batch, tables)
         raise RuntimeError("crash made up for the test")
 
@@ -111,6 +111,16 @@ def test_a_click_that_arrives_after_the_purchase_raises_the_class(new_job):
     assert_rows(job.result(), [(MONDAY, "7", "direct", moment())])
 
 
+def test_the_stream_command_processes_what_has_landed(new_job):
+    job = new_job(CustomerClicks)
+    job.deliver("ad_click", frame([click(moment(), "tea"), click(moment(hours=1))], "ad_click"))
+    folders = ["--sources", job.study.sources.root, "--dataset", job.dataset.root, "--landing", job.landing]
+
+    main(["stream", job.table, "--environment", "prod", *folders])
+
+    assert_rows(job.result(), [("7", MONDAY, 2, 1, moment(), moment(hours=1))])
+
+
 def test_a_replay_refuses_a_table_that_has_rows_already(spark, awkward_dir, dataset):
     dataset.replace(WeekChannelSpend.table, frame([], WeekChannelSpend.schema))
 

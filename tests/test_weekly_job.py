@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 import pytest
 
 from basketlift.cli import main
+from basketlift.plans.digital import DigitalShopperStudy, combined_digital_lift
 from basketlift.plans.job import STAGES, LiftJob
 from basketlift.plans.offers import measure_offers
-from basketlift.plans.restatement import affected_weeks
+from basketlift.plans.restatement import affected_weeks, as_known_on
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import (
     paired_spend_history,
@@ -194,6 +195,44 @@ def test_late_rows_affect_their_band_and_their_look_back(spark, tmp_path):
     assert weeks == [day(7 * n) for n in (-11, -10, -9, *range(-1, 27))]
 
 
+def test_restating_equals_a_run_over_everything_however_often_it_is_done(spark, awkward_dir, dataset):
+    job = search_ad_job(spark, awkward_dir, dataset=dataset.root)
+    early = LiftJob(as_known_on(job.study, day(8)), dataset)
+    first_version = early.store_history().toArrow()
+    early.publish(early.study.report)
+    folders = ["--sources", awkward_dir, "--dataset", dataset.root]
+
+    for _ in range(2):
+        main(["restate", *folders, "--environment", "dev", "--known-on", str(day(8))])
+        for stage in ("history", "publish"):
+            assert_same(job.stored(stage).drop("last_updated"), stated(awkward_dir, STAGE_STATEMENTS[stage]))
+
+    out_of_reach = pc.field("ref_dt") < day(-7)
+    assert_same(job.stored("history").toArrow().filter(out_of_reach), first_version.filter(out_of_reach))
+
+
+def test_the_report_command_stores_any_entry_point(awkward_dir, dataset):
+    folders = ["--sources", awkward_dir, "--dataset", dataset.root]
+
+    main(["report", "quality.sales.validate_sales_lines", *folders])
+
+    expected = stated(awkward_dir, "validate_sales_lines")
+    assert_same(dataset.read("validate_sales_lines"), expected)
+    usable = dataset.read("sales_lines").where("status = 'accepted'")
+    assert usable.count() == pc.sum(expected.filter(pc.field("verdict") == "ok")["lines"]).as_py()
+
+
+def test_the_combined_lift_can_start_from_digital_shoppers(spark, awkward_dir):
+    base, channels = (
+        stated(awkward_dir, name).filter(pc.field("ref_dt") == MONDAY).to_pylist()[0]
+        for name in ("digital_shopper_lift", "web_app_lift_split")
+    )
+
+    (combined,) = combined_digital_lift(spark, awkward_dir, WEEK, base=DigitalShopperStudy).collect()
+
+    assert combined.final_sum == pytest.approx(base["base_inc_sales"] + channels["net_inc_sale"])
+
+
 def test_offer_users_are_compared_with_their_twins(spark, tmp_path, dataset):
     earlier_and_now = {"user": ("80", "50"), "twin": ("80", "20"), "unlike": ("900", "49")}
     tables = {
