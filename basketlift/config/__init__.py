@@ -63,6 +63,7 @@ class Settings:
     table_prefix: str
     attribution_hours: int
     uniform_features: bool
+    store_working_tables: bool
     matching: MatchSettings
 
 
@@ -87,6 +88,7 @@ def load_settings(
         tables=config["tables"],
         attribution_hours=config["attribution_hours"],
         uniform_features=config["uniform_features"],
+        store_working_tables=config["store_working_tables"],
         matching=MatchSettings(**_choose(config["matching"], matching, "matching profile")),
         **_choose(config["banners"], banner, "banner"),
     )

@@ -1,7 +1,7 @@
-"""Salting for many-to-many joins, whose output can dwarf their input.
+"""Checked broadcasts and salting, for the hot keys that adaptive execution cannot split.
 
-Adaptive execution splits a join partition by the bytes that go in, so it cannot see a hot key
-whose cost lies in what comes out.
+It splits a join partition by the bytes that go in, so it misses a key whose cost lies in what comes
+out of a many-to-many join, and it never splits a group.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from basketlift.sources.scratch import materialize
 
+BROADCAST_BYTES = 32 * 2**20
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """Materialize a join side, and have it broadcast if its count allows; otherwise it is shuffled.
+
+def broadcast_if_small(rows: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side, and have it broadcast if its size as JSON allows; else it is shuffled.
 
     A broadcast spares the other side its shuffle, and with it any hot partition.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(rows) if size <= most_bytes else rows
 
 
 def cut_into_pieces(

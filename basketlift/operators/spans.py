@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import slot_start
-from basketlift.operators.salting import broadcast_if_small, cut_into_pieces
+from basketlift.operators.salting import broadcast_if_small, fan_out_join
 
 FEW_SPANS = 64
 FEW_POINTS = 50_000
 
+_PIECE_ROWS = 2048
 # The largest power of four that is no longer than the span.
 _SLOT_WIDTH = "shiftleft(1L, int((length(bin(closes - opens + 1)) - 1) div 2) * 2)"
 
@@ -77,8 +78,8 @@ def _join_by_slot(
         .where("(_width & _widths) > 0")
         .withColumn("_slot", slot_start(F.col("at"), width))
     )
-    probes, index = cut_into_pieces(probes, index, cell, "_piece", FEW_POINTS)
-    return probes.join(index, [*cell, "_piece"]).where("at <= _until OR at >= _from")
+    matches = fan_out_join(probes, index, cell, "inner", piece_rows=_PIECE_ROWS)
+    return matches.where("at <= _until OR at >= _from")
 
 
 def label_periods(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

@@ -17,8 +17,6 @@ from basketlift.sources.scratch import materialize, materialize_in_loop
 WHOLE_BLOCK = ""
 
 _PARTS_PER_CUT = 64
-# A cut takes up to some 20 kB with its parts and routes.
-_BROADCAST_CUTS = 2000
 # More levels in one stage generate a method too long for the JVM to compile.
 _LEVELS_PER_STAGE = 3
 
@@ -88,7 +86,7 @@ def cut_into_tiles(
     levels = []
     is_spread = " OR ".join(_each_axis(dimensions, "low# < high#"))
     while not (large := boxes.where(f"size > {tile_rows} AND ({is_spread})")).isEmpty():
-        grids = broadcast_if_small(_grids(large, keys, dimensions, tile_rows), _BROADCAST_CUTS)
+        grids = broadcast_if_small(_grids(large, keys, dimensions, tile_rows))
         moved = materialize_in_loop(
             points.join(grids, keys, "left")
             .withColumn("cell", F.expr(f"if(side IS NULL, NULL, {_cell(dimensions)})"))
@@ -101,7 +99,7 @@ def cut_into_tiles(
             F.collect_list(F.struct(*boxes.drop(*block, "parent").columns)).alias("parts")
         )
         cuts = parts.join(grids, keys).withColumn("routes", F.expr(_routes(dimensions, wanted)))
-        levels.append(broadcast_if_small(cuts, _BROADCAST_CUTS))
+        levels.append(broadcast_if_small(cuts))
         points = moved.drop("parent", "cell")
     return Tiling(points, levels, block, dimensions, wanted)
 

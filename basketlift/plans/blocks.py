@@ -8,7 +8,7 @@ from basketlift.functions.money import as_doubles
 from basketlift.plans.study import SearchAdStudy
 from basketlift.stages.catalog import expand_groups, parse_groups
 from basketlift.stages.cohorts import held_out_weeks
-from basketlift.stages.spend import spend_by_week, spend_panel
+from basketlift.stages.spend import merge_cards, spend_by_week, spend_panel
 
 
 def product_group_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def week_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, the customers who bought while in the marketing hold-out, with line counts."""
     study = SearchAdStudy.open(spark, data_dir)
-    return held_out_weeks(study.daily_spend(), study.sources["control_group"])
+    return held_out_weeks(merge_cards(study.daily_spend()), study.sources["control_group"])
 
 
 def customer_week_segments(spark: SparkSession, data_dir: str) -> DataFrame:

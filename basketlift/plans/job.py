@@ -123,8 +123,8 @@ class LiftJob:
                 return self.study.treated
             return self.dataset.replace(self.table(name), getattr(self.study, name))
 
-        names = ["treated", *self.study.working_tables]
-        treated, *_ = map_concurrently(self.dataset.spark, store, names)
+        working_tables = self.study.working_tables if self.study.settings.store_working_tables else ()
+        treated, *_ = map_concurrently(self.dataset.spark, store, ["treated", *working_tables])
         return self._replace("attribution", treated)
 
     def store_targets(self) -> DataFrame:

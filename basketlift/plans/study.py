@@ -44,7 +44,7 @@ from basketlift.stages.purchases import (
     customer_totals,
     purchase_lines,
 )
-from basketlift.stages.spend import spend_by_day, spend_by_week
+from basketlift.stages.spend import merge_cards, spend_by_day, spend_by_week
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 
@@ -88,7 +88,7 @@ class Study(ABC):
         return cls(Sources.open(spark, data_dir, settings), settings, weeks)
 
     def sibling(self, kind: type[Study]) -> Study:
-        """Another kind of study of the same sources and weeks, sharing this one's pass over spend."""
+        """Another study of the same sources and weeks, sharing this one's pass over spend."""
         other = kind(self.sources, self.settings, self.weeks)
         other.spend_history, other.week_spend = self.spend_history, self.week_spend
         return other
@@ -119,22 +119,25 @@ class Study(ABC):
 
     @step
     def holders(self) -> DataFrame:
+        """Who holds each active card."""
         return active_holders(self.sources["card_detail"])
 
     @step
     def lines(self) -> DataFrame:
+        """The purchase lines made in the study's weeks."""
         sales = self.sources["article_sales"].where(self.weeks.spans_time("start_txn_time"))
         articles = self.sources["article_master"]
         return purchase_lines(sales, articles, self.settings.divisions)
 
     @step
     def baskets(self) -> DataFrame:
+        """`lines` per customer and time of purchase."""
         return customer_totals(self.lines, self.holders, "start_txn_time")
 
     @step
     def spend_history(self) -> DataFrame:
         """Daily spend in the study's weeks and in the look-back before them."""
-        return materialize(self.daily_spend(LONGEST_LOOKBACK_DAYS))
+        return materialize(merge_cards(self.daily_spend(LONGEST_LOOKBACK_DAYS)))
 
     def daily_spend(self, lead_days: int = 0) -> DataFrame:
         """Daily spend from `lead_days` before the weeks, out of `spend_history` if that is built."""
@@ -146,30 +149,36 @@ class Study(ABC):
 
     @step
     def week_spend(self) -> DataFrame:
+        """Every customer's spend per week and channel."""
         return materialize(spend_by_week(self.daily_spend()))
 
     @step
     def segments(self) -> DataFrame:
+        """Every scored customer's value segment per week."""
         scores = self.sources["customer_value"].where(self.weeks.spans_date("pw_end_date"))
         return week_segments(scores)
 
     @step
     def campaigns(self) -> DataFrame:
+        """The customers whom other campaigns reached, with the sales those claim."""
         credited = self.sources["campaign_sales"].where(self.weeks.spans_date("fw_start_date"))
         return campaign_weeks(credited)
 
     @step
     def held_out(self) -> DataFrame:
+        """The customers who bought while held out of marketing."""
         days = self.spend_history.where(self.weeks.selects())
         return held_out_weeks(days, self.sources["control_group"])
 
     @step
     def targets(self) -> DataFrame:
+        """The treated customers with their segment and earlier spend."""
         treated, _ = self.together("treated", "spend_history")
         return self._describe(target_members(treated)).drop("is_target")
 
     @step
     def controls(self) -> DataFrame:
+        """The untouched held-out buyers, described like the targets."""
         members = control_members(*self.together("held_out", "targets"), self.campaigns)
         return self._describe(members).drop("is_target")
 
@@ -182,23 +191,28 @@ class Study(ABC):
 
     @step
     def pool(self) -> DataFrame:
+        """The cohorts as matching sees them: aligned, with exact feature ranks."""
         return materialize(rank_pool(self.cohorts, self.settings.matching.features))
 
     @step
     def ranks(self) -> DataFrame:
+        """`pool` with its ranks as named numbers."""
         ranks = rank_columns(self.settings.matching.features)
         return self.pool.select("ref_dt", "crn", "is_target", "cvm", *ranks)
 
     @step
     def pairs(self) -> DataFrame:
+        """Each target with its nearest control."""
         return materialize(match_nearest(self.pool, self.settings.matching))
 
     @step
     def history(self) -> DataFrame:
+        """What both customers of each pair spent."""
         return paired_spend(self.pairs, self.week_spend, self.treated)
 
     @step
     def lift(self) -> DataFrame:
+        """Each treated customer's spend beyond their control's."""
         return lift_per_customer(self.history, self.campaigns)
 
     def _describe(self, members: DataFrame) -> DataFrame:
@@ -230,31 +244,37 @@ class SearchAdStudy(Study):
 
     @step
     def group_paths(self) -> DataFrame:
+        """The ad product groups with their parsed conditions."""
         return materialize(parse_groups(self.sources["ad_product_group"]))
 
     @step
     def advertised_paths(self) -> DataFrame:
+        """The advertised products with their paths."""
         return listing_paths(self.sources["product_advertised"])
 
     @step
     def group_products(self) -> DataFrame:
+        """The products that each text of a group covers."""
         return materialize(expand_groups(self.group_paths, self.advertised_paths))
 
     @step
     def group_articles(self) -> DataFrame:
+        """`group_products` under the names that purchases use."""
         return self.group_products.selectExpr("group_id", "product_id AS article_nbr")
 
     @step
     def group_ids(self) -> DataFrame:
-        # Joined straight from its aggregation, this would keep Spark from splitting a hot segment.
+        """The groups that cover anything. Materialized, or Spark could not split a hot join on them."""
         return materialize(self.group_products.select("group_id").distinct())
 
     @step
     def click_feed(self) -> DataFrame:
+        """The delivered clicks that can matter to the study's weeks."""
         return self.sources["ad_click"].where(self.weeks.spans_time("event_time", self.lead_days))
 
     @step
     def resolved_clicks(self) -> DataFrame:
+        """The distinct clicks with their customers."""
         return materialize(resolve_clicks(self.click_feed, self.sources["identity_map"]))
 
     @step
@@ -264,10 +284,12 @@ class SearchAdStudy(Study):
 
     @step
     def ad_period_baskets(self) -> DataFrame:
+        """`ad_period_lines` per customer and time of purchase."""
         return customer_totals(self.ad_period_lines, self.holders, "start_txn_time")
 
     @step
     def ad_period_articles(self) -> DataFrame:
+        """`ad_period_baskets`, article by article."""
         return customer_totals(self.ad_period_lines, self.holders, "start_txn_time", "article_nbr")
 
     @step
@@ -277,6 +299,7 @@ class SearchAdStudy(Study):
 
     @step
     def click_products(self) -> DataFrame:
+        """Each click with every product that its group covers."""
         return click_details(
             self.click_feed,
             self.sources["identity_map"],
@@ -287,18 +310,19 @@ class SearchAdStudy(Study):
 
     @step
     def product_spend(self) -> DataFrame:
+        """What customers spent in the weeks around their product clicks."""
         clicked = click_weeks(self.clicks.where("is_product"), self.lead_days)
         return as_doubles(clicker_spend(self.lines, self.holders, clicked))
 
     @step
     def treated(self) -> DataFrame:
-        responders = classify_responders(
-            self.clicks, self.ad_period_lines, self.holders, self.group_articles, self.band
-        )
+        clicks, lines = self.together("clicks", "ad_period_lines")
+        responders = classify_responders(clicks, lines, self.holders, self.group_articles, self.band)
         return materialize(responders.where(self.weeks.selects()))
 
     @step
     def match_rates(self) -> DataFrame:
+        """The share of the audience that the ad platform identified, per week."""
         return reported_rates(self.sources["advertiser_match_rate"], self.settings.advertiser)
 
     @step

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from basketlift.plans.digital import StoreVisitStudy
 from basketlift.plans.study import SearchAdStudy, Study
 from basketlift.quality.households import find_households
 from basketlift.reports.uncertainty import standard_errors
+from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.purchases import click_weeks
@@ -108,4 +110,4 @@ def overlap(ad_lift: DataFrame, visit_lift: DataFrame) -> DataFrame:
 def treatment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lift the combined figure counts twice, once for search ads and once for visits."""
     ads = SearchAdStudy.open(spark, data_dir)
-    return overlap(ads.lift, ads.sibling(StoreVisitStudy).lift)
+    return overlap(*map_concurrently(spark, attrgetter("lift"), [ads, ads.sibling(StoreVisitStudy)]))

@@ -80,7 +80,7 @@ def direct_purchases(
 ) -> DataFrame:
     """Each purchase of an `article_nbr` with every clicked `group_id` that covers and leads to it.
 
-    This closes a triangle of customer, group and article, and either way round can explode: a
+    This closes a triangle of customer, group and article, and either order of joins can explode: a
     script clicks thousands of groups, and a staple lies in thousands of groups. Most customers'
     purchases are tried against the few groups they clicked. Those of busy clickers are tried against
     the groups of the article, which the catalog bounds. `purchases` is read twice, and a group with

@@ -1,7 +1,7 @@
 """Net spend as the lift figures see it: by trading day, on cards of any status.
 
-One pass over the sales gives `spend_by_day`; outcomes, hold-out buyers and matching features all
-derive from that much smaller table, in which the calendar bounds every customer's rows.
+One pass over the sales gives `spend_by_day`. Outcomes, hold-out buyers and matching features all
+derive from that much smaller table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ SPEND_FEATURES = {"spend_8wk": (57, 8), "spend_26wk": (182, 26)}
 
 
 def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
-    """`lines` and `net` sales per `crn`, trading `day` (with its `ref_dt`) and kind of line.
+    """`lines` and `net` sales per card of a `crn`, trading `day` (with its `ref_dt`) and kind of line.
 
     The kind is three flags: `sold` (not voided), `online` (null for an unknown checkout) and
     `assigned` (neither the card nor its holder is the '-1' placeholder).
@@ -38,14 +38,17 @@ def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
         .agg(F.count("*").alias("lines"), F.sum("tot_net_excld_gst").alias("net"))
     )
     assigned = F.expr(f"lylty_card_nbr != '{UNASSIGNED}' AND crn != '{UNASSIGNED}' AS assigned")
-    return (
-        per_card.join(holders, "lylty_card_nbr")
-        .groupBy("crn", "day", "sold", "online", assigned)
-        .agg(F.sum("lines").alias("lines"), exact(F.sum("net")).alias("net"))
-        .withColumn("ref_dt", week_of("day"))
+    return per_card.join(holders, "lylty_card_nbr").select(
+        "crn", week_of("day").alias("ref_dt"), "day", "sold", "online", assigned, "lines", "net"
     )
 
 
+def merge_cards(daily: DataFrame) -> DataFrame:
+    """Add up each customer's cards, so that the calendar bounds their rows in a join on `crn`."""
+    totals = F.sum("lines").alias("lines"), exact(F.sum("net")).alias("net")
+    return daily.groupBy(*daily.drop("lines", "net").columns).agg(*totals)
+
+
 def counted_days(daily: DataFrame) -> DataFrame:
     """The part of `spend_by_day` that counts as a customer's spend."""
     return daily.where("sold AND assigned")

@@ -11,7 +11,7 @@ from basketlift.functions.timeline import DAY, HOUR, SECOND
 from basketlift.operators.bands import Band, with_reached
 from basketlift.operators.components import connected_components
 from basketlift.operators.containment import join_on_containment
-from basketlift.operators.salting import cut_into_pieces, fan_out_join
+from basketlift.operators.salting import broadcast_if_small, cut_into_pieces, fan_out_join
 from basketlift.operators.spans import FEW_SPANS, join_spans, label_periods
 from tests.support import assert_rows, frame, rows_of
 
@@ -113,6 +113,13 @@ def test_pieces_split_even_identical_rows(spark):
     assert partners.count() == 10
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
+def test_broadcasts_depend_on_bytes_and_not_on_rows(spark, length, is_broadcast):
+    side = broadcast_if_small(spark.range(3).selectExpr(f"repeat('x', {length})"), most_bytes=1000)
+
+    assert ("strategy=broadcast" in side._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
 def test_components_of_a_chain_a_hub_and_a_cycle_spread_over_batches():
     rng = random.Random(4)
     chain = [f"c{n}" for n in rng.sample(range(300), 300)]
