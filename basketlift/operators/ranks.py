@@ -34,6 +34,7 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
         picks = [f"max(if(_axis = {axis}, {column}, 0))" for axis in range(len(features))]
         return f"array({', '.join(picks)})"
 
+    # Both sides come straight from a shuffle, so Spark can split the partition of a common value.
     return (
         cells.select("*", value_key)
         .join(ranks, "_key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,11 +95,10 @@ class StreamJob(ABC):
 
 
 def _by_arrival(feed: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """A stored feed, cut into equally long ranges of `load_date`."""
-    day = F.unix_date("load_date")
-    first, last = feed.agg(F.coalesce(F.min(day), F.lit(0)), F.coalesce(F.max(day), F.lit(0))).first()
-    edges = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-    for start, end in zip(edges, edges[1:]):
-        yield feed.where(
-            f"load_date >= date_from_unix_date({start}) AND load_date < date_from_unix_date({end})"
-        )
+    """A stored feed, cut by `load_date` into parts of about equal size."""
+    shares = [part / parts for part in range(parts)]
+    starts = feed.agg(F.percentile_approx("load_date", shares)).first()[0] or [date.max] * parts
+    for start in starts[1:]:
+        yield feed.where(F.col("load_date") < start)
+        feed = feed.where(F.col("load_date") >= start)
+    yield feed
