@@ -10,7 +10,7 @@ from basketlift.sources.scratch import materialize, materialize_in_loop
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the text edges (`a`, `b`) a `root` shared by exactly its component.
+    """Give each `node` of the edges (`a`, `b`) a `root` shared by exactly its component.
 
     Each pass ranks the nodes by a fresh hash and merges every node into the lowest-ranked one it
     reaches within a batch of edges. That removes a constant share of the nodes on average, so the
@@ -18,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
+    node_type = dict(edges.dtypes)["a"]
     while not merges or not edges.isEmpty():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(len(merges)), end) for end in ("a", "b")}
         merged = materialize(
             edges.withColumns(ranks)
-            .mapInArrow(link_in_batches, "node string, root string, rank bigint")
+            .mapInArrow(link_in_batches, f"node {node_type}, root {node_type}, rank bigint")
             .groupBy("node")
             .agg(F.min(F.struct("rank", "root")).root.alias("root"))
         )

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from basketlift.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+LOOKUP_PIECE_ROWS = 100_000
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def broadcast_if_small(rows: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -22,8 +32,36 @@ def broadcast_if_small(rows: DataFrame, most_bytes: int = BROADCAST_BYTES) -> Da
     A broadcast spares the other side its shuffle, and with it any hot partition.
     """
     rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= most_bytes else rows
+    return F.broadcast(rows) if _json_bytes(rows) <= most_bytes else rows
+
+
+def _json_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """An inner, left, semi or anti join to a table with few rows per key, however skewed `rows` are.
+
+    A table that measures small is broadcast. Otherwise the rows of each hot key are dealt into pieces
+    by the hash of `spread_by`, which should vary within a key, and the table's rows are copied to each.
+    """
+    keys = list(keys)
+    table = materialize(table)
+    if _json_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    pieces, piece = (unused_name(stem, rows, table) for stem in ("pieces", "piece"))
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_PIECE_ROWS).alias(pieces))
+    hot = broadcast_if_small(counted.where(F.col(pieces) > 1))
+    ticket, count = F.xxhash64(*spread_by), F.coalesce(pieces, F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    dealt = F.when(keyless, ticket).otherwise(F.pmod(ticket, count))
+    every = F.explode(F.sequence(F.lit(0), count - 1))
+    cut = rows.join(hot, keys, "left").withColumn(piece, dealt).drop(pieces)
+    copied = table.join(hot, keys, "left").withColumn(piece, every).drop(pieces)
+    return cut.join(copied, [*keys, piece], how).drop(piece)
 
 
 def cut_into_pieces(
