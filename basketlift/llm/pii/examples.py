@@ -127,13 +127,16 @@ def made_up_examples(spark: SparkSession, texts: int = TRAINING_TEXTS, seed: int
 
     def extend(example: Column, slot: Column) -> Column:
         group = choice(catalogue, slot, 0)
+        is_adjacent = F.array_contains(group["leads"], "") & (draw(F.lit(3), slot, 5) == 0)
 
         def character(symbol: Column, index: Column) -> Column:
             options = F.coalesce(F.try_element_at(alphabets, symbol), symbol)
             return F.substr(options, draw(F.length(options), slot, 4, index) + 1, F.lit(1))
 
         def append(value: Column) -> Column:
-            lead_up = F.concat(example["text"], choice(prose, slot, 1), choice(group["leads"], slot, 2))
+            # A third of the values come right after the one before, where patterns run into each other.
+            between = F.concat(choice(prose, slot, 1), choice(group["leads"], slot, 2))
+            lead_up = F.concat(example["text"], F.when(is_adjacent, " ").otherwise(between))
             start, end = F.length(lead_up), F.length(lead_up) + F.length(value)
             span = F.struct(group["kind"].alias("kind"), start.alias("start"), end.alias("end"))
             spans = F.filter(F.array_append(example["spans"], span), lambda each: each["kind"].isNotNull())

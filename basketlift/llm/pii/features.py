@@ -22,6 +22,8 @@ _CUES = {
 _HARMLESS_CUES = r"order|invoice|isbn|version|build|commit|sha\d*|md5|checksum|tracking|sku|item|total|id"
 _NEARBY = r"(?iu)(?<!\p{{L}})(?:{})(?!\p{{L}})[^\n0-9]{{0,12}}$"
 
+# How many digits the numeric kinds can have.
+_DIGITS = {"card": (13, 19), "phone": (7, 15), "iban": (10, 32), "national_id": (9, 9)}
 _COUNTED = ("[0-9]", "[a-z]", "[A-Z]", " ", r"\.", "-", ":", "/", "_", "[0-9]+")
 _FORMATS = (
     r"^[+(]",
@@ -47,9 +49,11 @@ def features(candidate: Column) -> Column:
     """A fixed-length array of numbers that describes one of the `candidates`."""
     kind, value, before = candidate["kind"], candidate["value"], candidate["before"]
     cued = [F.when(kind == name, before.rlike(_NEARBY.format(cue))) for name, cue in _CUES.items()]
+    sized = [F.when(kind == name, count_of("[0-9]", value).between(*ends)) for name, ends in _DIGITS.items()]
     described = [
         *[kind == name for name in KINDS],
         F.length(value),
+        F.coalesce(*sized, F.lit(True)),
         *[count_of(pattern, value) for pattern in _COUNTED],
         F.size(F.array_distinct(F.split(value, ""))),
         *[value.rlike(pattern) for pattern in _FORMATS],

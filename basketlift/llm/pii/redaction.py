@@ -29,8 +29,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     text, found = text_or_empty(text_column), unused_name("candidates", docs)
     described = F.transform(candidates(text), lambda each: each.withField("f", features(each)))
     scored = F.expr(
-        f"transform({found}, c -> named_struct('kind', c.kind, 'start', c.start, 'end', c.end, 'base', c.base,"
-        f" 'probability', if(c.base, 1D, transform(array(c.f), f -> {model.probability_sql})[0])))"
+        f"transform({found}, c -> struct(c.kind AS kind, c.start AS start, c.end AS end, c.base AS base,"
+        f" if(c.base, 1D, transform(array(c.f), f -> {model.probability_sql})[0]) AS probability))"
     )
     thresholds = F.map_from_arrays(F.lit(list(model.thresholds)), F.lit(list(model.thresholds.values())))
     accepted = F.filter(scored, lambda span: span["probability"] >= thresholds[span["kind"]])
