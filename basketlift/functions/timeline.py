@@ -33,6 +33,11 @@ def utc_week(timestamp: Column | str) -> Column:
     return week_of(utc_date(timestamp))
 
 
+def shifted(timestamp: Column | str, duration: int) -> Column:
+    """A timestamp moved on by a duration."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + duration)
+
+
 def slot_start(instant: Column, width: Column | int) -> Column:
     """The start of an instant's slot, on a grid of equal slots laid from a Monday midnight."""
     return instant - F.pmod(instant - _FIRST_MONDAY, width)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.kernels import link_in_batches
-from basketlift.sources.scratch import materialize, materialize_in_loop
+from basketlift.sources.scratch import materialize, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(merged.toDF(end, f"{end}_root"), end)
         contracted = edges.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
-        edges = materialize_in_loop(contracted.where("a != b").distinct())
+        edges = materialize_table(contracted.where("a != b").distinct())
 
     roots = merges.pop()
     for merged in reversed(merges):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.salting import broadcast_if_small
-from basketlift.sources.scratch import materialize, materialize_in_loop
+from basketlift.sources.scratch import materialize, materialize_table
 
 WHOLE_BLOCK = ""
 
@@ -87,7 +87,7 @@ def cut_into_tiles(
     is_spread = " OR ".join(_each_axis(dimensions, "low# < high#"))
     while not (large := boxes.where(f"size > {tile_rows} AND ({is_spread})")).isEmpty():
         grids = broadcast_if_small(_grids(large, keys, dimensions, tile_rows))
-        moved = materialize_in_loop(
+        moved = materialize_table(
             points.join(grids, keys, "left")
             .withColumn("cell", F.expr(f"if(side IS NULL, NULL, {_cell(dimensions)})"))
             .withColumns({"parent": F.col("tile"), "tile": F.concat_ws(".", "tile", "cell")})

@@ -7,53 +7,51 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlift.sources.dataset import Dataset
+from basketlift.sources.dataset import Dataset, weeks_in
 from basketlift.sources.scratch import materialize
 from basketlift.sources.tables import Sources
-from basketlift.stages.cohorts import week_segments
+from basketlift.stages.cohorts import CUSTOMER_WEEK, week_segments
 
 TABLE = "segment_history"
+WEEKLY_TABLE = "segment_weeks"
 
 
-def merge_scores(history: DataFrame | None, segments: DataFrame) -> DataFrame:
-    """The history after adding weekly segments, which extend or close each customer's open period.
-
-    A period remembers its `last_scored` week. Weeks up to a customer's latest are taken as merged
-    already, so a repeated delivery changes nothing; to correct such a week, rebuild the table.
-    """
-    pieces = segments.selectExpr(
-        "crn", "ref_dt AS valid_from", "cvm", "1L AS scored_weeks", "ref_dt AS last_scored"
-    )
-    if history is not None:
-        merged_to = history.where("valid_to IS NULL").selectExpr("crn", "last_scored AS merged_to")
-        new = pieces.join(merged_to, "crn", "left").where("(valid_from <= merged_to) IS NOT TRUE")
-        pieces = history.select(*pieces.columns).union(new.select(*pieces.columns))
-
-    # A customer has at most one piece per week, so the calendar bounds these windows.
-    in_order = Window.partitionBy("crn").orderBy("valid_from")
-    opens_period = ~F.lag("cvm").over(in_order).eqNullSafe(F.col("cvm"))
-    periods = (
-        pieces.withColumn("opened", F.when(opens_period, F.col("valid_from")))
-        .withColumn("valid_from", F.max("opened").over(in_order))
+def segment_periods(segments: DataFrame) -> DataFrame:
+    """Each customer's runs of weeks with one `cvm`. A missing week ends no run, and the last is open."""
+    # A customer has at most one row per week, so the calendar bounds these windows.
+    by_week, by_period = (Window.partitionBy("crn").orderBy(day) for day in ("ref_dt", "valid_from"))
+    opens_period = ~F.lag("cvm").over(by_week).eqNullSafe(F.col("cvm"))
+    return (
+        segments.withColumn("opened", F.when(opens_period, F.col("ref_dt")))
+        .withColumn("valid_from", F.max("opened").over(by_week))
         .groupBy("crn", "valid_from", "cvm")
-        .agg(F.sum("scored_weeks").alias("scored_weeks"), F.max("last_scored").alias("last_scored"))
-    )
-    return periods.select(
-        "crn",
-        "valid_from",
-        F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
-        "cvm",
-        F.lag("cvm").over(in_order).alias("previous_cvm"),
-        "scored_weeks",
-        "last_scored",
+        .count()
+        .select(
+            "crn",
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(by_period), 1).alias("valid_to"),
+            "cvm",
+            F.lag("cvm").over(by_period).alias("previous_cvm"),
+            F.col("count").alias("scored_weeks"),
+        )
     )
 
 
 def update_segment_history(dataset: Dataset, segments: DataFrame) -> DataFrame:
-    """Merge weekly segments into the stored history, creating it on first use."""
+    """Merge weekly segments into the stored history, in any order and as often as they come.
+
+    The weekly rows are kept too, because a late week can split a period. Only the periods of the
+    customers in a delivery are rebuilt. Of two codes for one week the smaller counts, as in one load.
+    """
+    delivered = materialize(segments.select(*CUSTOMER_WEEK, "cvm"))
+    known = dataset.read_weeks(WEEKLY_TABLE, delivered.schema, weeks_in(delivered))
+    merged = known.union(delivered).groupBy(*CUSTOMER_WEEK).agg(F.min("cvm").alias("cvm"))
+    dataset.replace_weeks(WEEKLY_TABLE, merged)
+    weekly = dataset.read(WEEKLY_TABLE)
     if not dataset.exists(TABLE):
-        return dataset.replace(TABLE, merge_scores(None, segments))
-    return dataset.replace(TABLE, materialize(merge_scores(dataset.read(TABLE), segments)))
+        return dataset.replace(TABLE, segment_periods(weekly))
+    kept = dataset.read(TABLE).join(delivered, "crn", "left_anti")
+    return dataset.replace(TABLE, kept.union(segment_periods(weekly.join(delivered, "crn", "left_semi"))))
 
 
 def segment_history_merge(
@@ -66,4 +64,4 @@ def segment_history_merge(
     segments = week_segments(Sources.open(spark, data_dir)["customer_value"])
     output, is_later = Dataset.at(spark, dataset), F.col("ref_dt") >= merge_from
     update_segment_history(output, segments.where(~is_later))
-    return update_segment_history(output, segments.where(is_later)).drop("last_scored")
+    return update_segment_history(output, segments.where(is_later))

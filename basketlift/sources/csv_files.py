@@ -26,9 +26,9 @@ _DIALECT = {
 }
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of UTF-8 CSV files, each with a header."""
-    return rows.write.format("csv").options(**_DIALECT, lineSep="\n")
+def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
+    """A writer of UTF-8 CSV files, by default each with a header."""
+    return rows.write.format("csv").options(**_DIALECT, lineSep="\n").option("header", header)
 
 
 def read_csv(
@@ -39,14 +39,15 @@ def read_csv(
 
 
 def read_csv_leniently(
-    spark: SparkSession, path: str, schema: str, *, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: str, *, line_end: str = "\n", multi_line: bool = False
 ) -> DataFrame:
     """Read CSV files, giving a malformed row its text in `raw_text` and the fields that parse.
 
-    Spark checks only the fields that a query uses, so store the result before filtering it.
+    Spark checks only the fields that a query uses, so store the result before filtering it. Values
+    may hold line breaks only with `multi_line`, under which a file cannot be split among tasks.
     """
     fields = [*StructType.fromDDL(schema), StructField(RAW_TEXT, StringType())]
-    reader = _reader(spark, line_end).schema(StructType(fields))
+    reader = _reader(spark, line_end).option("multiLine", multi_line).schema(StructType(fields))
     return reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT).csv(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Iterable, Sequence
@@ -12,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketlift.sources import files
 from basketlift.sources.csv_files import csv_writer, read_csv
-from basketlift.sources.scratch import materialize, scratch_path
+from basketlift.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-_WEEK_FOLDER = "ref_dt="
-
 
 class MissingTableError(LookupError):
     """A job needs a stored table that is not there."""
@@ -28,8 +28,8 @@ class MissingTableError(LookupError):
 class Dataset:
     """Named tables below `root`.
 
-    The dataset records the tables that it creates in `<root>/_tables` and refuses to replace any
-    other folder, so a mistaken root or table name cannot destroy someone else's data.
+    The dataset records the tables that it creates, with their columns, in `<root>/_tables`. It refuses
+    to replace any other folder, so a mistaken root or table name cannot destroy someone else's data.
     """
 
     spark: SparkSession
@@ -49,41 +49,54 @@ class Dataset:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self._exists(self.path(name))
+        """Whether a table has been written."""
+        is_there = files.exists(self.spark, self.path(name))
+        return is_there and bool(files.read_text(self.spark, self._record(name)))
 
     def mark(self, name: str, kind: str, value: object) -> None:
-        """Attach a short note to a table, as an empty hidden file that goes when it is replaced."""
-        self._touch(f"{self.path(name)}/_{kind}_{value}")
+        """Add a value to a table's marks of one kind, as an empty hidden file."""
+        files.write_text(self.spark, f"{self._own(name)}/_{kind}_{value}")
 
     def marks(self, name: str, kind: str) -> list[str]:
-        """The values of a table's notes of one kind."""
+        """The values of a table's marks of one kind."""
         return self._suffixes(name, f"_{kind}_")
 
+    def set_note(self, name: str, kind: str, text: str) -> None:
+        """Replace a table's one note of a kind, which is a small hidden file."""
+        files.write_text(self.spark, f"{self._own(name)}/_{kind}", text)
+
+    def note(self, name: str, kind: str) -> str | None:
+        """A table's note of a kind, if it has one."""
+        return files.read_text(self.spark, f"{self.path(name)}/_{kind}")
+
     def weeks(self, name: str) -> list[date]:
         """The weeks ever written to a weekly table, including those emptied since."""
-        return [date.fromisoformat(week) for week in self._suffixes(name, _WEEK_FOLDER)]
+        return [date.fromisoformat(week) for week in self.week_folders(name)]
+
+    def week_folders(self, name: str) -> dict[str, str]:
+        """The folders of a weekly table, by their Monday as text."""
+        return {week: f"{self.path(name)}/ref_dt={week}" for week in self._suffixes(name, "ref_dt=")}
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A stored table. A weekly table that has never held a row needs its `schema`."""
+        """A stored table, by default with the columns that it was last written with."""
         if not self.exists(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
+        schema = schema or StructType.fromJson(json.loads(files.read_text(self.spark, self._record(name))))
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def read_weeks(self, name: str, schema: StructType, weeks: Iterable[date]) -> DataFrame:
+    def read_weeks(self, name: str, schema: StructType, weeks: Iterable[date | str]) -> DataFrame:
         """Some weeks of a weekly table, without listing the others; empty if it has none of them."""
-        stored = sorted(set(weeks) & set(self.weeks(name)))
-        if not stored:
+        wanted = set(map(str, weeks))
+        folders = [folder for week, folder in self.week_folders(name).items() if week in wanted]
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        folders = [f"{self.path(name)}/{_WEEK_FOLDER}{week}" for week in stored]
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table, and return it as read back."""
-        rows.write.mode("overwrite").parquet(self._own(name))
+        """Replace a whole table, and return it as read back. Its files lie in one partition folder."""
+        self._swap_in(name, rows.schema, rows.withColumn("table_part", F.lit("all")), "table_part", ["all"])
         return self.read(name, rows.schema)
 
     def replace_screened(self, name: str, rows: DataFrame, accepted: Column) -> DataFrame:
@@ -92,76 +105,87 @@ class Dataset:
         Returns the rows of both, with their `status`.
         """
         screened = rows.withColumn("status", F.when(accepted, "accepted").otherwise("quarantined"))
-        screened.write.mode("overwrite").partitionBy("status").parquet(self._own(name))
+        self._swap_in(name, screened.schema, screened, "status", ["accepted", "quarantined"])
         return self.read(name, screened.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
-        """Replace the partitions found in `rows`, creating the table if need be, and keep the others.
-
-        New files are written aside and swapped in when the job commits, so a failed job leaves the
-        earlier rows and a repeated one doubles nothing.
-        """
-        # Rebalancing gathers a small partition in one file and splits a large one among many tasks.
-        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._own(name))
-
-    def replace_weeks(self, name: str, rows: DataFrame, weeks: Iterable[date] = ()) -> None:
-        """Replace the weeks found in `rows`, and empty those of `weeks` that have no row."""
-        emptied = set(weeks)
-        # A single week always gets a file, so that even a table without rows shows its columns.
-        if len(emptied) > 1:
-            emptied &= set(self.weeks(name))
+    def replace_weeks(
+        self, name: str, rows: DataFrame, weeks: Iterable[date | str] = (), order_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the weeks found in `rows`, empty those of `weeks` that have no row, and keep the rest."""
+        emptied = set(map(str, weeks))
         if emptied:
-            rows = materialize(rows)
-            emptied -= set(weeks_in(rows))
-        self.replace_partitions(name, rows, ["ref_dt"])
-        for week in emptied:
-            folder = f"{self._own(name)}/{_WEEK_FOLDER}{week}"
-            rows.drop("ref_dt").limit(0).write.mode("overwrite").parquet(folder)
-
-    def export_csv(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> str:
+            emptied &= set(self.week_folders(name))
+        self._swap_in(name, rows.schema, _by_week(rows, order_by), "ref_dt", emptied)
+
+    def append_to_weeks(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Add rows to a weekly table, creating it if need be."""
+        _by_week(rows, order_by).write.partitionBy("ref_dt").mode("append").parquet(self._own(name))
+        self._declare(name, rows.schema)
+
+    def export_csv(
+        self, name: str, rows: DataFrame, order_by: Sequence[str] = (), header: bool = True
+    ) -> str:
         """Replace the folder `<name>_csv` and return its path. File names follow `order_by`."""
         path = self._own(f"{name}_csv")
-        csv_writer(rows.orderBy(*order_by) if order_by else rows).mode("overwrite").save(path)
+        csv_writer(rows.orderBy(*order_by) if order_by else rows, header).mode("overwrite").save(path)
         return path
 
     def load_csv(self, name: str, path: str, schema: StructType | str) -> DataFrame:
         """Replace a table with the content of CSV files, log its row count and return it.
 
-        All files are parsed before the table is touched, so a malformed row leaves it as it was.
+        A malformed row fails the load and leaves the table as it was.
         """
-        table = self.replace(name, materialize(read_csv(self.spark, path, schema)))
+        table = self.replace(name, read_csv(self.spark, path, schema))
         log.info("loaded %d rows into %s", table.count(), name)
         return table
 
+    def _swap_in(
+        self, name: str, schema: StructType, rows: DataFrame, column: str, emptied: Iterable[str]
+    ) -> None:
+        """Replace the partitions found in `rows`, and empty those of `emptied` that are not among them.
+
+        Spark writes the new files aside and swaps them in when the job commits, so a failed job leaves
+        the earlier rows and a repeated one doubles nothing. New files have new names, which shows
+        the partitions that got no row.
+        """
+        path = self._own(name)
+        folders = [f"{path}/{column}={value}" for value in emptied]
+        before = [files.names_matching(self.spark, f"{folder}/part-*", most=1) for folder in folders]
+        writer = rows.write.partitionBy(column).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        for folder, earlier in zip(folders, before):
+            if files.names_matching(self.spark, f"{folder}/part-*", most=1) == earlier:
+                rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+        self._declare(name, schema)
+
     def _own(self, name: str) -> str:
         """The path of a table that may be written: a new one, or one that this dataset created."""
-        path, record = self.path(name), f"{self.root}/_tables/{name}"
-        if not self._exists(record):
-            if self._exists(path):
+        path = self.path(name)
+        if not files.exists(self.spark, self._record(name)):
+            if files.exists(self.spark, path):
                 raise FileExistsError(f"{path} was not written by this library and is left alone")
-            self._touch(record)
+            files.write_text(self.spark, self._record(name))
         return path
 
-    def _exists(self, location: str) -> bool:
-        file_system, path = self._locate(location)
-        return file_system.exists(path)
+    def _declare(self, name: str, schema: StructType) -> None:
+        columns = schema.toNullable().json()
+        if files.read_text(self.spark, self._record(name)) != columns:
+            files.write_text(self.spark, self._record(name), columns)
 
-    def _touch(self, location: str) -> None:
-        file_system, path = self._locate(location)
-        file_system.create(path).close()
+    def _record(self, name: str) -> str:
+        return f"{self.root}/_tables/{name}"
 
     def _suffixes(self, name: str, prefix: str) -> list[str]:
-        file_system, pattern = self._locate(f"{self.path(name)}/{prefix}*")
-        entries = file_system.globStatus(pattern) or []
-        return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
-
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        found = files.names_matching(self.spark, f"{self.path(name)}/{prefix}*")
+        return [entry.removeprefix(prefix) for entry in found]
 
 
 def weeks_in(rows: DataFrame) -> list[date]:
-    """The distinct `ref_dt` of some rows: a list that the calendar keeps short."""
-    weeks = rows.select("ref_dt").where(f"ref_dt BETWEEN '{date.min}' AND '{date.max}'")
-    return sorted(row.ref_dt for row in weeks.distinct().collect())
+    """The distinct `ref_dt` of some rows, which the calendar keeps few; fails outside years 1 to 9999."""
+    weeks = rows.selectExpr("string(ref_dt)").dropna().distinct().collect()
+    return sorted(date.fromisoformat(week) for (week,) in weeks)
+
+
+def _by_week(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    # Rebalancing gathers a small week in one file and splits a large one among many tasks.
+    return rows.hint("rebalance", "ref_dt").sortWithinPartitions("ref_dt", *order_by)

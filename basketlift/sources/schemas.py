@@ -18,7 +18,7 @@ SOURCE_SCHEMAS = {
         "session_id bigint, crn string, start_time timestamp, platform string, activity string"
     ),
     "identity_map": "user_id string, crn string, effective_time timestamp, expiry_time timestamp",
-    "offer_use": "crn string, use_date date, article_nbr string",
+    "offer_use": "offer_nbr bigint, crn string, use_date date, article_nbr string",
     "product_advertised": (
         "product_id string, product_category_level1 string, product_category_level2 string, "
         "product_category_level3 string, product_category_level4 string, "
@@ -35,9 +35,14 @@ CHANNEL_LIFT_SCHEMA = (
     "web_sessions double, app_sessions double, web_app_ratio double, web_inc_sales double, "
     "app_inc_sales double, total_web_app_inc_sales double"
 )
-COMBINED_LIFT_SCHEMA = (
-    "ref_dt date, total_sales double, base_inc_sales double, web_inc_sales_sum double, "
-    "app_inc_sales_sum double, web_app_inc_sales_sum double, final_sum double"
+_CHANNEL_SUMS = (
+    "web_inc_sales_sum double, app_inc_sales_sum double, web_app_inc_sales_sum double, final_sum double"
+)
+COMBINED_LIFT_SCHEMA = f"ref_dt date, total_sales double, base_inc_sales double, {_CHANNEL_SUMS}"
+DIGITAL_RESULTS_SCHEMA = (
+    "ref_dt date, total_sales double, offline_sales double, online_sales double, "
+    "online_sales_btl_inc_sales double, online_sales_net_inc_sales double, total_inc_sales double, "
+    f"btl_inc_sales double, net_inc_sales double, base_inc_sales double, {_CHANNEL_SUMS}"
 )
 
 # Stand-ins for a missing card, customer or device.

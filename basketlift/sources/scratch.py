@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlift.sources.files import locate
+
+_MATERIALIZED: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -27,18 +32,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    location = scratch_path(spark, label)
+    file_system, path = locate(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut its lineage, for a result that is read more than once."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _MATERIALIZED:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _MATERIALIZED.add(rows)
+    return rows
 
 
-def materialize_in_loop(rows: DataFrame) -> DataFrame:
-    """`materialize` as a Parquet table, for a result that a loop keeps joining with its own offspring.
+def materialize_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`materialize` as a Parquet table, which readers can prune and whose true size the planner sees.
 
-    A checkpoint inherits its plan's size estimate, which such joins raise to a power on every pass
-    until the arithmetic alone stalls planning. A table is measured afresh.
+    A checkpoint inherits its plan's size estimate. A loop that keeps joining one with its own offspring
+    raises that to a power on every pass, until the arithmetic alone stalls planning.
     """
-    path = scratch_path(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if rows not in _MATERIALIZED:
+        path = temporary_path(rows.sparkSession, "table")
+        rows.write.partitionBy(*partition_by).mode("append").parquet(path)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        _MATERIALIZED.add(rows)
+    return rows
+
+
+materialize_in_loop = materialize_table

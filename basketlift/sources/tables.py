@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlift.config import Settings, load_settings
@@ -24,12 +24,16 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Sources:
-    """Tables by name. A location is a Parquet path, relative to `root` or not, or `table:<name>`."""
+    """Tables by name. A location is a Parquet path, relative to `root` or not, or `table:<name>`.
+
+    A table is checked against its declared columns and types when it is first asked for.
+    """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str]
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    _checked: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: Settings | None = None) -> Sources:
@@ -37,44 +41,45 @@ class Sources:
         return cls(spark, root, (settings or load_settings()).sources)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.spark.read.schema(SOURCE_SCHEMAS[name]))
+        if faults := self._faults(name):
+            raise SchemaError("; ".join(faults))
+        return self._checked[name]
 
     def using(self, **frames: DataFrame) -> Sources:
         """The same sources with some tables given as DataFrames."""
         return replace(self, frames={**self.frames, **frames})
 
     def check(self, names: Iterable[str]) -> None:
-        """Fail, naming every fault, unless the tables have their declared columns and types.
-
-        Reading with a declared schema turns a missing column into nulls, so jobs that write
-        anything call this first.
-        """
-        faults = list(chain(*map_concurrently(self.spark, self._faults, names)))
-        if faults:
+        """Check several tables at once and name every fault. Jobs do so before they write anything."""
+        if faults := list(chain(*map_concurrently(self.spark, self._faults, names))):
             raise SchemaError("; ".join(faults))
 
     def _faults(self, name: str) -> list[str]:
+        if name in self._checked:
+            return []
         try:
-            table = self._read(name, self.spark.read)
+            table = self._read(name)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
-        found = dict(table.dtypes)
+        found, schema = dict(table.dtypes), StructType.fromDDL(SOURCE_SCHEMAS[name])
         faults = []
-        for column in StructType.fromDDL(SOURCE_SCHEMAS[name]):
+        for column in schema:
             declared = column.dataType.simpleString()
             if column.name not in found:
                 faults.append(f"{name} lacks column {column.name}")
             elif found[column.name] != declared:
                 faults.append(f"{name}.{column.name} is {found[column.name]}, not {declared}")
+        if not faults:
+            self._checked[name] = table.selectExpr(*schema.names)
         return faults
 
-    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
         location = self.locations[name]
         if location.startswith(_CATALOG):
             return self.spark.table(location.removeprefix(_CATALOG))
-        return reader.parquet(location if "://" in location else posixpath.join(self.root, location))
+        return self.spark.read.parquet(location if "://" in location else posixpath.join(self.root, location))
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> None:
