@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.running import running_by_value
+from basketlift.operators.salting import lookup_join
+from basketlift.sources.scratch import materialize_table
 
 
 def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -15,32 +17,30 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
 
     Equal values share the average of their positions and null ranks 0. Both arrays hold integers
     (twice the position and twice the number of values), so that later comparisons can be exact.
-    The rows must be distinct, and are read twice.
+    Each feature's ranks are looked up on their own, so one with few values costs no shuffle and a
+    common value, such as no spend, is split. `rows` is read more than once.
     """
-    values = F.array(*[F.col(name).cast("double") for name in features])
-    cells = rows.select("*", F.posexplode(values).alias("_axis", "_value"))
+    values = [F.col(name).cast("double").alias("_value") for name in features]
+    cells = rows.select(*keys, F.posexplode(F.array(*values)).alias("_axis", "_value"))
     counted = running_by_value(
         cells, [*keys, "_axis"], "_value", tied=F.col("_value").isNotNull().cast("long")
     )
     # A struct matches on null fields, where plain join keys would not.
-    value_key = F.struct(*keys, "_axis", "_value").alias("_key")
-    ranks = counted.select(
-        value_key,
-        F.expr("if(tied = 0, 0, 2 * tied_before + tied + 1) AS _point"),
-        F.expr("greatest(2 * tied_total, 1) AS _scale"),
-    )
-
-    def by_axis(column: str) -> str:
-        picks = [f"max(if(_axis = {axis}, {column}, 0))" for axis in range(len(features))]
-        return f"array({', '.join(picks)})"
-
-    # Both sides come straight from a shuffle, so Spark can split the partition of a common value.
-    return (
-        cells.select("*", value_key)
-        .join(ranks, "_key")
-        .groupBy(*rows.columns)
-        .agg(F.expr(by_axis("_point")).alias("point"), F.expr(by_axis("_scale")).alias("scale"))
+    ranks = materialize_table(
+        counted.select(
+            "_axis",
+            F.struct(*keys, "_value").alias("_key"),
+            F.expr("if(tied = 0, 0, 2 * tied_before + tied + 1) AS _point"),
+            F.expr("greatest(2 * tied_total, 1) AS _scale"),
+        )
     )
+    ranked, axes = rows, range(len(features))
+    for axis in axes:
+        of_axis = ranks.where(f"_axis = {axis}").drop("_axis").toDF("_key", f"_point{axis}", f"_scale{axis}")
+        keyed = ranked.withColumn("_key", F.struct(*keys, values[axis]))
+        ranked = lookup_join(keyed, of_axis, ["_key"], "inner", spread_by=rows.columns)
+    arrays = [F.array(*[f"_{name}{axis}" for axis in axes]).alias(name) for name in ("point", "scale")]
+    return ranked.select(*rows.columns, *arrays)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

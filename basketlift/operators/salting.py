@@ -15,6 +15,7 @@ from basketlift.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 LOOKUP_PIECE_ROWS = 100_000
+FAN_OUT_PIECE_ROWS = 512
 
 
 def unused_name(stem: str, *tables: DataFrame) -> str:
@@ -26,19 +27,39 @@ def unused_name(stem: str, *tables: DataFrame) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, most_bytes: int | None = None) -> DataFrame:
     """Materialize a join side, and have it broadcast if its size as JSON allows; else it is shuffled.
 
     A broadcast spares the other side its shuffle, and with it any hot partition.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if _json_bytes(rows) <= most_bytes else rows
+    return F.broadcast(rows) if _json_bytes(rows) <= (most_bytes or BROADCAST_BYTES) else rows
 
 
 def _json_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
 
+def _is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether the sizes of its files put a side within the session's own limit, with no need to measure."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """A join side, materialized if it had to be measured, and whether it may be broadcast."""
+    if _is_broadcast_by_spark(table):
+        return table, True
+    table = materialize(table)
+    return table, _json_bytes(table) <= BROADCAST_BYTES
+
+
+def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not `wanted` ahead of a later join, if that takes no shuffle."""
+    wanted, is_small = _sized(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small else rows
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -48,8 +69,8 @@ def lookup_join(
     by the hash of `spread_by`, which should vary within a key, and the table's rows are copied to each.
     """
     keys = list(keys)
-    table = materialize(table)
-    if _json_bytes(table) <= BROADCAST_BYTES:
+    table, is_small = _sized(table)
+    if is_small:
         return rows.join(F.broadcast(table), keys, how)
     pieces, piece = (unused_name(stem, rows, table) for stem in ("pieces", "piece"))
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_PIECE_ROWS).alias(pieces))
@@ -71,17 +92,18 @@ def cut_into_pieces(
 
     Both sides gain the column `piece`; joining or grouping on it as well as on `keys` brings
     every row together with all its partners exactly once. Small keys stay in piece 0.
+    `rows` is read twice.
     """
     keys = list(keys)
-    # The ticket separates even identical rows. It is stored, so a retried task reads the same one.
-    rows = materialize(rows.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id())))
     large = materialize(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
         .where("_pieces > 1")
     )
     if large.isEmpty():
-        return rows.drop("_ticket").withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
+        return rows.withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
+    # The ticket separates even identical rows. It is stored, so a retried task reads the same one.
+    rows = materialize(rows.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id())))
     number = F.expr("pmod(_ticket, coalesce(_pieces, 1))")
     cut = rows.join(broadcast_if_small(large), keys, "left").withColumn(piece, number)
     # Chance can leave a piece empty, and a partner copied there would seem to have no match.
@@ -91,15 +113,26 @@ def cut_into_pieces(
 
 
 def across_all_partitions(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by `keys` without letting Spark merge partitions that are small but costly."""
+    """Partition by `keys`, or evenly, without letting Spark merge partitions that are small but costly."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, piece_rows: int = 512
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, piece_rows: int | None = None
 ) -> DataFrame:
-    """An inner or left equi-join in which no task meets more than a piece of each side of a key."""
+    """An inner or left equi-join whose output is spread over all tasks, however many rows a key gives.
+
+    A small right side is broadcast to evenly dealt left rows. Otherwise both sides are counted, and if
+    a key would give more than `piece_rows` squared rows, they are cut into pieces that meet in a grid.
+    """
+    keys, piece_rows = list(keys), piece_rows or FAN_OUT_PIECE_ROWS
+    if _is_broadcast_by_spark(right):
+        return across_all_partitions(left).join(F.broadcast(right), keys, how)
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    output = F.expr("double(count_if(_is_left)) * greatest(count_if(NOT _is_left), 1) AS _output")
+    if sides.groupBy(*keys).agg(output).where(F.col("_output") > piece_rows**2).isEmpty():
+        return across_all_partitions(left, *keys).join(right, keys, how)
     right, left = cut_into_pieces(right, left, keys, "_column", piece_rows)
     left, right = cut_into_pieces(left, right, [*keys, "_column"], "_row", piece_rows)
     cell = [*keys, "_row", "_column"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, reach, reached
+from basketlift.operators.salting import fan_out_join, lookup_join
 from basketlift.sources.scratch import materialize
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
@@ -98,8 +99,7 @@ def direct_purchases(
         .join(group_articles, ["group_id", "article_nbr"], "left_semi")
     )
     from_articles = (
-        slotted.join(busy, clicker, "left_semi")
-        .join(group_articles, "article_nbr")
+        fan_out_join(slotted.join(busy, clicker, "left_semi"), group_articles, ["article_nbr"], "inner")
         .join(clicked, [*clicker, "group_id"])
         .where(in_band)
     )
@@ -139,7 +139,8 @@ def _meet(
         .groupBy("lylty_card_nbr", band.slot(F.col("at")).alias("slot"), *by)
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
     )
-    return bought.join(exposure.join(holders, "crn"), ["lylty_card_nbr", "slot"])
+    exposed = exposure.join(holders, "crn")
+    return lookup_join(bought, exposed, ["lylty_card_nbr", "slot"], "inner", spread_by=[*by, "first_at"])
 
 
 def _any_reached(kind: str) -> Column:

@@ -13,6 +13,7 @@ from basketlift.functions.conditions import (
     path_of,
 )
 from basketlift.operators.containment import join_on_containment
+from basketlift.operators.salting import fan_out_join
 
 # Where the 17-digit id that clicks carry sits in the feed's product_group_id.
 _ID_START, _ID_LENGTH = 7, 17
@@ -56,10 +57,8 @@ def expand_groups(groups: DataFrame, listings: DataFrame) -> DataFrame:
     both_paths = "stack(2, 'category', pc, 'type', pt)"
     patterns = groups.where("product_id = ''").selectExpr(*identity, f"{both_paths} AS (tree, pattern)")
     texts = listings.selectExpr("product_id", f"{both_paths} AS (tree, text)")
-    by_path = (
-        join_on_containment(texts, patterns, "tree")
-        .join(patterns, ["tree", "pattern"])
-        .join(texts, ["tree", "text"])
-    )
+    contained = join_on_containment(texts, patterns, "tree")
+    group_paths = fan_out_join(contained, patterns, ["tree", "pattern"], "inner")
+    by_path = fan_out_join(group_paths, texts, ["tree", "text"], "inner")
     by_id = groups.where("product_id != ''").select(*identity, "product_id")
     return by_id.union(by_path.select(*by_id.columns)).distinct()

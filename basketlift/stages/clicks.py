@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_date
-from basketlift.operators.salting import fan_out_join
+from basketlift.operators.salting import fan_out_join, lookup_join
 from basketlift.operators.spans import join_spans
 from basketlift.sources.schemas import UNKNOWN
 
@@ -45,7 +45,7 @@ def resolve_clicks(feed: DataFrame, identities: DataFrame) -> DataFrame:
 def flag_product_clicks(clicks: DataFrame, group_ids: DataFrame) -> DataFrame:
     """Add `is_product`: whether the clicked `segment` is one of the distinct `group_id`."""
     groups = group_ids.selectExpr("group_id AS segment", "true AS is_product")
-    flagged = clicks.join(groups, "segment", "left")
+    flagged = lookup_join(clicks, groups, ["segment"], "left", spread_by=clicks.columns)
     return flagged.selectExpr(*clicks.columns, "is_product IS NOT NULL AS is_product")
 
 

@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import mondays_between, utc_date, utc_week
+from basketlift.operators.salting import lookup_join
 from basketlift.sources.schemas import ACTIVE_CARD, ONLINE_CHECKOUT, UNKNOWN, VOIDED
 
+BASKET = ("lylty_card_nbr", "start_txn_time")
+
 
 def purchase_lines(sales: DataFrame, articles: DataFrame, divisions: Sequence[int]) -> DataFrame:
     """The unvoided, timed lines of listed products, with the `spend` paid after rewards."""
     in_banner = F.col("division_nbr").isin(*divisions)
-    return (
-        sales.where(in_banner)
-        .where(f"void_flag != '{VOIDED}' AND start_txn_time IS NOT NULL")
-        .join(articles.where(in_banner), ["prod_nbr", "division_nbr"], "left_semi")
-        .selectExpr(
-            "lylty_card_nbr",
-            "start_txn_time",
-            "substring_index(prod_nbr, '-', 1) AS article_nbr",
-            f"if(checkout_nbr = {ONLINE_CHECKOUT}, 'online', 'instore') AS checkout_type",
-            "tot_amt_incld_gst - tot_reward_incld_gst AS spend",
-        )
+    unvoided = sales.where(in_banner).where(f"void_flag != '{VOIDED}' AND start_txn_time IS NOT NULL")
+    listed = articles.where(in_banner).select("prod_nbr", "division_nbr").distinct()
+    return lookup_join(unvoided, listed, listed.columns, "left_semi", spread_by=BASKET).selectExpr(
+        *BASKET,
+        "substring_index(prod_nbr, '-', 1) AS article_nbr",
+        f"if(checkout_nbr = {ONLINE_CHECKOUT}, 'online', 'instore') AS checkout_type",
+        "tot_amt_incld_gst - tot_reward_incld_gst AS spend",
     )
 
 
@@ -45,7 +44,7 @@ def customer_totals(lines: DataFrame, holders: DataFrame, *by: str) -> DataFrame
     )
     shared = [name for name in holders.columns if name in per_card.columns]
     return (
-        per_card.join(holders, shared)
+        lookup_join(per_card, holders, shared, "inner", spread_by=by)
         .groupBy("crn", *by)
         .agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
     )

@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 
 from basketlift.config import load_settings
+from basketlift.operators import salting
 from basketlift.plans.study import SearchAdStudy
 from basketlift.session import start_session
 from basketlift.sources.dataset import Dataset
@@ -60,6 +61,17 @@ def dataset(spark, tmp_path) -> Dataset:
     return Dataset(spark, str(tmp_path / "dataset"))
 
 
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    """Makes small tables take the paths of large ones: no side is broadcast, and few rows are hot."""
+    monkeypatch.setattr(salting, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(salting, "LOOKUP_PIECE_ROWS", 20)
+    monkeypatch.setattr(salting, "FAN_OUT_PIECE_ROWS", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def open_shared():
     """`SearchAdStudy.open`, but a folder's default study is matched only once per test session."""
@@ -68,7 +80,7 @@ def open_shared():
     @cache
     def matched(spark, data_dir):
         study = open_study(spark, data_dir)
-        assert not study.history.isEmpty()
+        study.together("history")
         return study
 
     def open_or_copy(spark, data_dir, weeks=ALL_WEEKS, settings=None):

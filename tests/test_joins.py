@@ -94,6 +94,7 @@ def test_containment_is_literal_at_any_length_and_position():
     assert_rows(result, {(k, t, p) for k, t in texts for key, p in patterns if k == key and p and p in t})
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(how):
     left = frame([("hot", n % 2) for n in range(40)] + [("lone", 1), (None, 2)], "key string, a int")
