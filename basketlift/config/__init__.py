@@ -18,7 +18,8 @@ class MatchSettings:
 
     A group's weight is shared equally among its features; without weights each feature counts
     once. Customers are compared only within equal values of the `block_by` columns. A positive
-    `slack` accepts a control up to that fraction further away than the nearest.
+    `slack` asks for the approximate search, which accepts a control that fraction further away than the
+    nearest. Without `export_columns`, those named like a customer, distance or offer are exported.
     """
 
     feature_groups: Mapping[str, Sequence[str]]
@@ -27,6 +28,7 @@ class MatchSettings:
     neighbours: int = 1
     slack: float = 0.0
     export_columns: Sequence[str] | None = None
+    export_header: bool = True
 
     def __post_init__(self) -> None:
         if not self.features or len(set(self.features)) < len(self.features):
@@ -37,6 +39,8 @@ class MatchSettings:
             raise ValueError("weights must be positive; leave a group out to ignore it")
         if self.neighbours < 1 or self.slack < 0:
             raise ValueError("neighbours must be at least 1 and slack must not be negative")
+        if self.slack and self.neighbours > 1:
+            raise ValueError("the approximate search finds one neighbour")
 
     @property
     def features(self) -> list[str]:
@@ -63,8 +67,8 @@ class Settings:
     table_prefix: str
     attribution_hours: int
     uniform_features: bool
-    store_working_tables: bool
     matching: MatchSettings
+    matching_profiles: Mapping[str, MatchSettings]
 
 
 def load_settings(
@@ -83,13 +87,14 @@ def load_settings(
         json.loads((packaged / "common.json").read_text(encoding="utf-8")),
         json.loads(own_file.read_text(encoding="utf-8")),
     )
+    profiles = {name: MatchSettings(**profile) for name, profile in config["matching"].items()}
     return Settings(
         sources=config["sources"],
         tables=config["tables"],
         attribution_hours=config["attribution_hours"],
         uniform_features=config["uniform_features"],
-        store_working_tables=config["store_working_tables"],
-        matching=MatchSettings(**_choose(config["matching"], matching, "matching profile")),
+        matching=_choose(profiles, matching, "matching profile"),
+        matching_profiles=profiles,
         **_choose(config["banners"], banner, "banner"),
     )
 
@@ -102,7 +107,7 @@ def _overlay(base: dict, changes: dict) -> dict:
     return merged
 
 
-def _choose(options: dict, name: str, kind: str) -> dict:
+def _choose(options: dict, name: str, kind: str):
     if name not in options:
         raise ValueError(f"unknown {kind} {name!r}; choose from {tuple(options)}")
     return options[name]

@@ -35,14 +35,12 @@ class NearestJoin:
 
     Rows have a text `id`, unique in the block, and integer arrays `point` and `scale`. Axis `i`
     lies at `weights[i] * point[i] / scale[i]`, with one `scale` per block and no point beyond it.
-    Distance is Euclidean, and mathematically equal distances go to the smallest id. With a positive
-    `slack`, tiles are skipped unless they could improve a distance by more than that fraction.
+    Distance is Euclidean, and mathematically equal distances go to the smallest id.
     """
 
     block: Sequence[str]
     weights: Sequence[Fraction]
     k: int = 1
-    slack: float = 0.0
     tile_rows: int = TILE_ROWS
 
     def __call__(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ class NearestJoin:
         candidates = candidates.select(*self.block, *_ROW, F.lit(False).alias("is_query"))
         sizes = queries.union(candidates).groupBy(*self.block, "is_query").count()
         if sizes.where(f"count > if(is_query, {_QUERY_TILES}, 1) * {self.tile_rows}").isEmpty():
-            found = self._search(queries, candidates, self.block)
+            found = self.search_groups(queries, candidates, self.block)
         else:
             found = self._search_tiles(queries, candidates)
         return found.select(*self.block, "id", "place", "neighbour", "distance")
@@ -68,10 +66,8 @@ class NearestJoin:
             return home
 
         home = materialize(home)
-        radius = F.col("kth_distance") / (1 + self.slack)
-        unsure = home.where("place = 0").select(
-            *queries.columns, F.col("tile").alias("home"), radius.alias("radius")
-        )
+        once = home.where("place = 0")
+        unsure = once.selectExpr(*queries.columns, "tile AS home", "kth_distance AS radius")
         margin = _FLOAT_MARGIN * float(max(self.weights))
         others = tiling.tiles_in_reach(self._located(unsure), margin).where("tile != home")
         closest_first = Window.partitionBy(*self.block, "id").orderBy("exact", "neighbour")
@@ -85,11 +81,12 @@ class NearestJoin:
     def _visit(self, routed: DataFrame, tiling: Tiling) -> DataFrame:
         """Search each query's `tile`. A tile that many queries visit is copied to several tasks."""
         keys = [*self.block, "tile"]
-        sides = [rows.select(*keys, *_ROW, "is_query") for rows in (routed, tiling.points)]
-        pieces = cut_into_pieces(*sides, keys, "piece", _QUERY_TILES * self.tile_rows)
-        return self._search(*pieces, [*keys, "piece"])
+        queries, points = (rows.select(*keys, *_ROW, "is_query") for rows in (routed, tiling.points))
+        pieces = cut_into_pieces(materialize(queries), points, keys, "piece", _QUERY_TILES * self.tile_rows)
+        return self.search_groups(*pieces, [*keys, "piece"])
 
-    def _search(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def search_groups(self, queries: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Search within groups of bounded size. Both sides have the same columns, `is_query` among them."""
         rows = across_all_partitions(queries.unionByName(candidates), *keys)
         weights, k = list(self.weights), self.k
         return rows.groupBy(*keys).applyInArrow(

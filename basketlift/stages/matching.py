@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from basketlift.config import MatchSettings
 from basketlift.functions.segments import TIER_COLUMNS, is_known_segment, segment_tiers
+from basketlift.operators.grid import GridJoin
 from basketlift.operators.nearest import NearestJoin
 from basketlift.operators.one_to_one import OneToOneJoin
 from basketlift.operators.ranks import percentile_ranks
+from basketlift.operators.salting import lookup_join
 from basketlift.sources.scratch import materialize
-from basketlift.sources.tables import require_columns
+from basketlift.sources.tables import SchemaError, require_columns
 
 # Dormant segments, each with the control segments dropped from a week whose targets lack it.
 DORMANT_SEGMENTS = {"INACTIVE": ("INACTIVE", "NA"), "LAPSED": ("LAPSED", "NA")}
@@ -26,18 +28,36 @@ RANK_COLUMNS = {
     "cvm_sow": "rank_sow",
 }
 
+_WORKING_COLUMNS = frozenset(["is_target", "id", "point", "scale", "scope", "used_fallback"])
+
+
+def uses_segments(settings: MatchSettings) -> bool:
+    """Whether a way of matching looks at the value segment `cvm`, as a block or through its tiers."""
+    return not {"cvm", *TIER_COLUMNS}.isdisjoint([*settings.block_by, *settings.features])
+
 
 def combine_cohorts(targets: DataFrame, controls: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Both cohorts in one table with `is_target`; fails if either lacks a configured column."""
-    wanted = dict.fromkeys(["ref_dt", "crn", "cvm", *settings.block_by, *settings.features])
-    columns = [name for name in wanted if name not in TIER_COLUMNS]
+    """Both cohorts in one table with `is_target`; fails if either lacks a configured column.
+
+    The targets keep any further columns. A customer may appear once in each block.
+    """
+    columns = _matched_on(settings)
     require_columns(targets, columns, "the target cohort")
     require_columns(controls, columns, "the control cohort")
-    return targets.selectExpr(*columns, "true AS is_target").union(
-        controls.selectExpr(*columns, "false")
+    if taken := sorted(_WORKING_COLUMNS.intersection(targets.columns)):
+        raise SchemaError(f"the target cohort has columns that matching needs for itself: {', '.join(taken)}")
+    return targets.withColumn("is_target", F.lit(True)).unionByName(
+        controls.selectExpr(*columns, "false AS is_target"), allowMissingColumns=True
     )
 
 
+def export_columns(pairs: DataFrame, settings: MatchSettings) -> list[str]:
+    """The configured columns of the pairs' export, or else those that name customers, distances or offers."""
+    named = [name for name in pairs.columns if any(part in name for part in ("crn", "dist", "offer_nbr"))]
+    require_columns(pairs, settings.export_columns or (), "the table of pairs")
+    return list(settings.export_columns or named)
+
+
 def count_unknown_segments(cohorts: DataFrame) -> int:
     """How many customers have a segment code without tiers; their tier ranks are 0."""
     return cohorts.where(~is_known_segment()).count()
@@ -56,10 +76,11 @@ def align_segments(cohorts: DataFrame) -> DataFrame:
     return aligned.where("is_target OR NOT array_contains(unwanted, cvm)").drop("unwanted")
 
 
-def rank_pool(cohorts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The aligned cohorts with their features' joint weekly percentile ranks, `point / scale`."""
-    encoded = align_segments(cohorts).withColumns(segment_tiers())
-    return percentile_ranks(encoded, ["ref_dt"], features)
+def rank_pool(cohorts: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The cohorts, aligned if segments matter, with their joint weekly feature ranks, `point / scale`."""
+    if uses_segments(settings):
+        cohorts = align_segments(cohorts).withColumns(segment_tiers())
+    return percentile_ranks(cohorts, ["ref_dt"], settings.features)
 
 
 def rank_columns(features: Sequence[str]) -> list[Column]:
@@ -81,32 +102,35 @@ def match_nearest(pool: DataFrame, settings: MatchSettings) -> DataFrame:
 
     Controls may be reused. Distances are divided by the square root of the number of features,
     which puts unweighted ones between 0 and 1. With `block_by`, a target whose block has no
-    control searches the whole week, and `used_fallback` says so.
+    control searches the whole week, and `used_fallback` says so. The target's block columns, any
+    that matching does not use and any that the export names are carried through.
     """
-    pool = pool.withColumnRenamed("crn", "id")
+    used = {*_matched_on(settings), *TIER_COLUMNS, *_WORKING_COLUMNS}
+    wanted = {"ref_dt", "crn", *settings.block_by, *(settings.export_columns or ())}
+    carried = [name for name in pool.columns if name in wanted or name not in used]
+    pool = pool.withColumn("id", F.col("crn"))
     targets, controls = pool.where("is_target"), pool.where("NOT is_target")
     if not settings.block_by:
-        return _search(targets, controls, ["ref_dt"], settings)
+        found = _search(targets, controls, ["ref_dt"], settings).withColumnRenamed("id", "crn")
+        return found if len(carried) == 2 else targets.select(carried).join(found, ["ref_dt", "crn"])
 
     # A scope is a block or, as empty text, the whole week: one search serves both kinds of target.
-    own_block = F.to_json(F.struct(*settings.block_by))
+    own_block = F.to_json(F.struct(*[F.col(name).cast("string").alias(name) for name in settings.block_by]))
     keys = ["ref_dt", "scope"]
-    controls = controls.withColumn("scope", own_block)
+    controls = controls.select("ref_dt", own_block.alias("scope"), "id", "point", "scale")
     served = controls.selectExpr(*keys, "false AS used_fallback").distinct()
+    # One customer may be a target in several blocks.
+    targets = targets.withColumns({"scope": own_block, "id": F.concat(own_block, "crn")})
     targets = materialize(
-        targets.withColumn("scope", own_block)
-        .join(served, keys, "left")
+        lookup_join(targets, served, keys, "left", spread_by=["crn"])
         .fillna({"used_fallback": True})
         .withColumn("scope", F.expr("if(used_fallback, '', scope)"))
     )
     # One row per week, so the calendar bounds the broadcast.
     open_weeks = F.broadcast(targets.where("used_fallback").select(*keys).distinct())
-    spare = controls.drop("scope").join(open_weeks, "ref_dt")
-    pairs = _search(targets, controls.unionByName(spare), keys, settings)
-    labels = targets.selectExpr("ref_dt", "id AS crn", *settings.block_by, "used_fallback")
-    return pairs.join(labels, ["ref_dt", "crn"]).select(
-        "ref_dt", "crn", *settings.block_by, *pairs.columns[2:], "used_fallback"
-    )
+    spare = controls.drop("scope").join(open_weeks, "ref_dt").distinct()
+    found = _search(targets, controls.unionByName(spare), keys, settings)
+    return targets.join(found, ["ref_dt", "id"]).select(*carried, *found.columns[2:], "used_fallback")
 
 
 def match_one_to_one(pool: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -139,15 +163,23 @@ def pair_members(pairs: DataFrame) -> DataFrame:
     return sides.groupBy(*sides.columns).agg(F.count("*").alias("uses"))
 
 
+def _matched_on(settings: MatchSettings) -> list[str]:
+    segment = ["cvm"] if uses_segments(settings) else []
+    named = dict.fromkeys(["ref_dt", "crn", *segment, *settings.block_by, *settings.features])
+    return [name for name in named if name not in TIER_COLUMNS]
+
+
 def _search(
     targets: DataFrame, controls: DataFrame, block: Sequence[str], settings: MatchSettings
 ) -> DataFrame:
-    nearest = NearestJoin(block, settings.feature_weights, settings.neighbours, settings.slack)
-    found = nearest(targets, controls).withColumnRenamed("id", "crn")
+    if settings.slack:
+        found = GridJoin(block, settings.feature_weights, settings.slack)(targets, controls)
+    else:
+        found = NearestJoin(block, settings.feature_weights, settings.neighbours)(targets, controls)
     distance = F.col("distance") / math.sqrt(len(settings.features))
     if settings.neighbours == 1:
-        return found.select("ref_dt", "crn", F.expr("neighbour AS crn_0"), distance.alias("dist_0"))
-    return found.groupBy("ref_dt", "crn").agg(
+        return found.select("ref_dt", "id", F.expr("neighbour AS crn_0"), distance.alias("dist_0"))
+    return found.groupBy("ref_dt", "id").agg(
         *[
             F.max(F.when(F.col("place") == place, value)).alias(f"{name}_{place}")
             for name, value in (("crn", F.col("neighbour")), ("dist", distance))
