@@ -5,75 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.functions.money import as_doubles
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.stages.catalog import expand_groups, parse_groups
 from basketlift.stages.cohorts import held_out_weeks
 from basketlift.stages.spend import merge_cards, spend_by_week, spend_panel
 
 
-def product_group_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_group_paths(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each ad product group's condition text as a category path, a type path and a product id."""
-    return parse_groups(SearchAdStudy.open(spark, data_dir).sources["ad_product_group"])
+    return parse_groups(scope.study(spark, data_dir).sources["ad_product_group"])
 
 
-def advertised_product_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertised_product_paths(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The advertised products' category and type paths, in the form that groups are compared with."""
-    return SearchAdStudy.open(spark, data_dir).advertised_paths
+    return scope.study(spark, data_dir).advertised_paths
 
 
-def product_group_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_group_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every product that each ad product group covers, by id, category path or type path."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return expand_groups(study.group_paths, study.advertised_paths)
 
 
-def resolved_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_clicks(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each distinct ad click with the customers who had the device at that moment."""
-    return SearchAdStudy.open(spark, data_dir).resolved_clicks
+    return scope.study(spark, data_dir).resolved_clicks
 
 
-def click_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The click detail table: each identified click with every product its ad group covers."""
-    return SearchAdStudy.open(spark, data_dir).click_products
+    return scope.study(spark, data_dir).click_products
 
 
-def basket_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each customer's baskets, with their number of lines and the amount paid after rewards."""
-    return as_doubles(SearchAdStudy.open(spark, data_dir).baskets)
+    return as_doubles(scope.study(spark, data_dir).baskets)
 
 
-def product_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """What customers spent around their product-ad clicks, by basket, article and channel."""
-    return SearchAdStudy.open(spark, data_dir).product_spend
+    return scope.study(spark, data_dir).product_spend
 
 
-def week_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_channel_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every customer's net spend per week: online, offline and in total."""
-    daily = SearchAdStudy.open(spark, data_dir).daily_spend()
+    daily = scope.study(spark, data_dir).daily_spend()
     return as_doubles(spend_by_week(daily).drop("lines"))
 
 
-def holdout_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_buyers(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per week, the customers who bought while in the marketing hold-out, with line counts."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return held_out_weeks(merge_cards(study.daily_spend()), study.sources["control_group"])
 
 
-def customer_week_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_week_segments(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One value segment per customer and week, with its value and share-of-wallet tiers."""
-    return SearchAdStudy.open(spark, data_dir).segments
+    return scope.study(spark, data_dir).segments
 
 
-def trailing_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_spend_panel(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Earlier spend, activity and recency for every buying customer and week, under one rule."""
-    return spend_panel(SearchAdStudy.open(spark, data_dir).daily_spend())
+    return spend_panel(scope.study(spark, data_dir).daily_spend())
 
 
-def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_features(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Both cohorts with aligned segments, and their features as joint weekly percentile ranks."""
-    return SearchAdStudy.open(spark, data_dir).ranks
+    return scope.study(spark, data_dir).ranks
 
 
-def customer_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lift(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each treated customer's spend beyond their control's, beside what other campaigns claim."""
-    return as_doubles(SearchAdStudy.open(spark, data_dir).lift)
+    return as_doubles(scope.study(spark, data_dir).lift)

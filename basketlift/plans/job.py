@@ -1,24 +1,23 @@
-"""The weekly job: a study's seven stages, each stored as a table that the next one reads."""
+"""The weekly job: a study's seven stages, each stored by week in a table that the next one reads."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.config import MatchSettings
 from basketlift.functions.money import as_doubles
-from basketlift.functions.timeline import utc_week
 from basketlift.plans.study import Study
 from basketlift.session import map_concurrently
 from basketlift.sources.csv_files import csv_columns, read_csv
 from basketlift.sources.dataset import Dataset, MissingTableError
 from basketlift.sources.scratch import materialize
-from basketlift.stages.matching import combine_cohorts, count_unknown_segments
+from basketlift.stages.matching import combine_cohorts, count_unknown_segments, export_columns
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
@@ -52,10 +51,10 @@ STAGES = {
 
 @dataclass(frozen=True)
 class LiftJob:
-    """Stores a study in a dataset.
+    """Stores a study in a dataset. Every stage replaces the study's weeks in its table and keeps others.
 
     `run` executes stages in order from stored tables. The `store_*` methods execute one stage and
-    compute whatever it needs that the study does not hold yet.
+    compute whatever it needs that the study does not hold yet. All check their sources first.
     """
 
     study: Study
@@ -67,14 +66,15 @@ class LiftJob:
         Stage names, source columns and the tables of skipped stages are checked before anything is
         written. A stage that fails ends the run, and leaves the earlier tables to resume from.
         """
-        if unknown := sorted(set(skip) - set(STAGES)):
-            raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
-        todo = [stage for stage in STAGES if stage not in skip]
-        self.check_sources(todo)
+        todo = stages_to_run(STAGES, skip)
         for stage in dict.fromkeys(need for name in todo for need in STAGES[name].needs):
             if stage in skip:
                 self._hand_over(stage, self.stored(stage))
+        return self.store(todo)
 
+    def store(self, stages: Collection[str]) -> dict[str, DataFrame]:
+        """Store some stages in order, computing those between them that the study does not hold."""
+        self.check_sources(*stages)
         actions = {
             "attribution": self.store_treated,
             "target": self.store_targets,
@@ -85,114 +85,148 @@ class LiftJob:
             "publish": lambda: self.publish(self.study.report),
         }
         tables = {}
-        for stage in todo:
+        for stage in (stage for stage in STAGES if stage in stages):
             log.info("running stage %s", stage)
+            if stage == "target" and "control" in stages:
+                self.study.describe_cohorts_together()
             tables[stage] = actions[stage]()
         return tables
 
-    def check_sources(self, stages: Collection[str] = tuple(STAGES)) -> None:
-        """Fail unless the sources that these stages read have their declared columns."""
-        own = {"attribution": self.study.treatment_sources, "report": self.study.report_sources}
-        names = {name for stage in stages for name in own.get(stage, STAGES[stage].sources)}
-        self.study.sources.check(sorted(names))
+    def restore(self) -> Study:
+        """The study, with the table of every stage that is stored for its weeks in place of that step."""
+        stored = {stage: self.stored(stage) for stage in STAGES if stage != "publish" and self.covers(stage)}
+        for stage, table in stored.items():
+            self._hand_over(stage, table)
+        if {"target", "control"} <= set(stored):
+            self.study.cohorts = combine_cohorts(stored["target"], stored["control"], self._matching)
+        return self.study
+
+    def check_sources(self, *stages: str) -> None:
+        """Fail unless the sources that these stages would read have their declared columns."""
+        self.study.sources.check(sorted({name for stage in stages for name in self._sources_of(stage)}))
 
     def table(self, role: str) -> str:
         """The name of a stage's or a working table, kept apart by banner and kind of study."""
         settings = self.study.settings
         return f"{settings.table_prefix}_{self.study.name}_{settings.tables.get(role, role)}"
 
-    def stored(self, stage: str) -> DataFrame:
+    def covered(self, role: str) -> Weeks | None:
+        """The weeks that runs have stored in a table, with rows or without; None if there are none."""
+        labels = self.dataset.marks(self.table(role), "COVERS")
+        if set(ALL_WEEKS.labels) <= set(labels):
+            return ALL_WEEKS
+        return Weeks.of(map(date.fromisoformat, labels)) if labels else None
+
+    def covers(self, role: str) -> bool:
+        """Whether runs have stored all the study's weeks in a table."""
+        covered = self.covered(role)
+        return covered == ALL_WEEKS or bool(covered and set(self.study.weeks.labels) <= set(covered.labels))
+
+    def stored(self, role: str) -> DataFrame:
         """The study's weeks in a stage's table; fails if an earlier run did not leave them there."""
-        name = self.table(stage)
-        problem = f"stage '{stage}' has not stored these weeks in {self.dataset.path(name)}"
-        covered = set(self.dataset.marks(name, "COVERS"))
-        if not any(covered.issuperset(weeks.labels) for weeks in (ALL_WEEKS, self.study.weeks)):
-            raise MissingTableError(problem)
-        try:
-            table = self.dataset.read(name)
-        except AnalysisException as error:
-            raise MissingTableError(problem) from error
-        others = [column for column in table.columns if column != "ref_dt"]
-        return table.where(self.study.weeks.selects()).select("ref_dt", *others)
+        name = self.table(role)
+        if not self.covers(role):
+            raise MissingTableError(f"stage '{role}' has not stored these weeks in {self.dataset.path(name)}")
+        return self.dataset.read(name).where(self.study.weeks.selects())
 
     def store_treated(self) -> DataFrame:
-        """Stage 1: replace the table of treated customers, and the working tables behind it."""
+        """Stage 1: store the treated customers, and the working tables behind them."""
+        self.check_sources("attribution")
+        for name in self.study.shared_steps:
+            self.study.share(name)
 
-        def store(name: str) -> DataFrame:
-            if name == "treated":
+        def store(role: str) -> DataFrame:
+            if role == "attribution":
                 return self.study.treated
-            return self.dataset.replace(self.table(name), getattr(self.study, name))
+            rows = getattr(self.study, self.study.working_tables[role])
+            if "ref_dt" in rows.columns:
+                return self.replace_weeks(role, rows)
+            return self.dataset.replace(self.table(role), rows)
 
-        working_tables = self.study.working_tables if self.study.settings.store_working_tables else ()
-        treated, *_ = map_concurrently(self.dataset.spark, store, ["treated", *working_tables])
-        return self._replace("attribution", treated)
+        treated, *_ = map_concurrently(self.dataset.spark, store, ["attribution", *self.study.working_tables])
+        return self._store("attribution", treated)
 
     def store_targets(self) -> DataFrame:
-        """Stage 2: replace and export the target cohort."""
-        return self._export("target", self._replace("target", self.study.targets))
+        """Stage 2: store and export the target cohort."""
+        self.check_sources("target")
+        return self._export("target", self._store("target", self.study.targets))
 
     def store_controls(self) -> DataFrame:
-        """Stage 3: replace and export the control cohort."""
-        return self._export("control", self._replace("control", self.study.controls))
+        """Stage 3: store and export the control cohort."""
+        self.check_sources("control")
+        return self._export("control", self._store("control", self.study.controls))
 
-    def match(self, targets: DataFrame | str, controls: DataFrame | str) -> DataFrame:
+    def match(self, targets: DataFrame | str, controls: DataFrame | str, role: str = "match") -> DataFrame:
         """Stage 4 for the given cohorts, each a table or the path of a CSV export."""
         given = [self._cohort(cohort) for cohort in (targets, controls)]
-        self.study.cohorts = combine_cohorts(*given, self.study.settings.matching)
-        return self.store_pairs()
-
-    def store_pairs(self) -> DataFrame:
-        """Stage 4: replace the table of pairs and export its configured columns."""
-        unknown = count_unknown_segments(self.study.pool)
-        level = logging.WARNING if unknown else logging.INFO
-        log.log(level, "%d segment codes could not be encoded", unknown)
-        pairs = self._replace("match", self.study.pairs)
-        columns = self.study.settings.matching.export_columns or pairs.columns
-        self.dataset.export_csv(self.table("match"), pairs.select(*columns))
+        self.study.cohorts = combine_cohorts(*given, self._matching)
+        return self.store_pairs(role)
+
+    def store_pairs(self, role: str = "match") -> DataFrame:
+        """Stage 4: store the pairs and export their configured columns."""
+        self.check_sources("match")
+        if "cvm" in self.study.pool.columns:
+            unknown = count_unknown_segments(self.study.pool)
+            level = logging.WARNING if unknown else logging.INFO
+            log.log(level, "%d segment codes could not be encoded", unknown)
+        columns = export_columns(self.study.pairs, self._matching)
+        pairs = self.replace_weeks(role, self.study.pairs).where(self.study.weeks.selects())
+        self._hand_over("match", pairs)
+        self.dataset.export_csv(self.table(role), pairs.select(columns), header=self._matching.export_header)
         log.info("stored %d pairs", pairs.count())
         return pairs
 
     def store_history(self) -> DataFrame:
-        """Stage 5: replace the study's weeks in the history table, and return the whole table."""
-        history = self._replace_weeks("history", as_doubles(self.study.history), self.study.weeks)
+        """Stage 5: store what the pairs spent, and return the whole history table."""
+        self.check_sources("history")
+        history = self.replace_weeks("history", _stamped(as_doubles(self.study.history)))
         self._hand_over("history", history.where(self.study.weeks.selects()))
         return history
 
     def store_report(self) -> DataFrame:
-        """Stage 6: replace and export the report."""
-        return self._export("report", self._replace("report", self.study.report))
+        """Stage 6: store and export the report."""
+        self.check_sources("report")
+        return self._export("report", self._store("report", self.study.report))
 
     def publish(self, report: DataFrame, weeks: Weeks | None = None) -> DataFrame:
         """Stage 7: replace `weeks` (by default the study's) in the results table, and return it."""
         weeks = weeks or self.study.weeks
-        return self._replace_weeks("publish", report.where(weeks.selects()), weeks)
+        return self.replace_weeks("publish", _stamped(report.where(weeks.selects())), weeks)
+
+    def replace_weeks(self, role: str, rows: DataFrame, weeks: Weeks | None = None) -> DataFrame:
+        """Replace `weeks` (by default the study's) in one of the job's tables, and return all of it."""
+        name, weeks = self.table(role), weeks or self.study.weeks
+        self.dataset.replace_weeks(name, rows, weeks.mondays or self._weeks_sold(name))
+        for label in weeks.labels:
+            self.dataset.mark(name, "COVERS", label)
+        return self.dataset.read(name, rows.schema)
+
+    @property
+    def _matching(self) -> MatchSettings:
+        return self.study.settings.matching
+
+    def _sources_of(self, stage: str) -> Iterator[str]:
+        """What a stage reads, itself and through the earlier stages that it has to compute."""
+        if self.study.holds(STAGES[stage].result) or (stage == "match" and self.study.holds("cohorts")):
+            return
+        own = {"attribution": self.study.treatment_sources, "report": self.study.report_sources}
+        yield from own.get(stage, STAGES[stage].sources)
+        for need in STAGES[stage].needs:
+            yield from self._sources_of(need)
 
-    def _replace(self, stage: str, rows: DataFrame) -> DataFrame:
-        table = self.dataset.replace(self.table(stage), rows)
-        self._mark(stage, self.study.weeks)
+    def _store(self, stage: str, rows: DataFrame) -> DataFrame:
+        table = self.replace_weeks(stage, rows).where(self.study.weeks.selects())
         self._hand_over(stage, table)
         return table
 
-    def _replace_weeks(self, stage: str, rows: DataFrame, weeks: Weeks) -> DataFrame:
-        name = self.table(stage)
-        stamped = rows.withColumn("last_updated", F.current_timestamp())
-        self.dataset.replace_weeks(name, stamped, weeks.mondays or self._weeks_sold(name))
-        self._mark(stage, weeks)
-        return self.dataset.read(name, stamped.schema)
-
     def _weeks_sold(self, name: str) -> list[date]:
         """A table's weeks that the sales still span. A run over all weeks keeps older ones."""
         stored = self.dataset.weeks(name)
         if not stored:
             return []
-        ends = [utc_week(end("start_txn_time")) for end in (F.min, F.max)]
-        first, last = self.study.sources["article_sales"].agg(*ends).first()
+        first, last = self.study.sales_period
         return [week for week in stored if first and first <= week <= last]
 
-    def _mark(self, stage: str, weeks: Weeks) -> None:
-        for label in weeks.labels:
-            self.dataset.mark(self.table(stage), "COVERS", label)
-
     def _hand_over(self, stage: str, table: DataFrame) -> None:
         setattr(self.study, STAGES[stage].result, table)
 
@@ -204,7 +238,18 @@ class LiftJob:
     def _cohort(self, cohort: DataFrame | str) -> DataFrame:
         if isinstance(cohort, str):
             spark = self.dataset.spark
-            types = dict.fromkeys(self.study.settings.matching.features, "double") | {"ref_dt": "date"}
+            types = dict.fromkeys(self._matching.features, "double") | {"ref_dt": "date"}
             fields = [f"`{name}` {types.get(name, 'string')}" for name in csv_columns(spark, cohort)]
             cohort = materialize(read_csv(spark, cohort, ", ".join(fields)))
         return cohort.where(self.study.weeks.selects())
+
+
+def stages_to_run(stages: Collection[str], skip: Collection[str]) -> list[str]:
+    """The stages that are not in `skip`; fails if that names an unknown one."""
+    if unknown := sorted(set(skip) - set(stages)):
+        raise ValueError(f"unknown stages {unknown}; choose from {list(stages)}")
+    return [stage for stage in stages if stage not in skip]
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("last_updated", F.current_timestamp())

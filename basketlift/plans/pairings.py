@@ -6,42 +6,47 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlift.config import load_settings
-from basketlift.plans.study import SearchAdStudy
-from basketlift.stages.matching import match_nearest, match_one_to_one
+from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.study import Study
+from basketlift.sources.scratch import materialize
+from basketlift.stages.matching import match_nearest, match_one_to_one, rank_pool
 
 
-def weighted_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_match(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Nearest controls when recent spend and long-run traits carry their configured weights."""
-    return _nearest(spark, data_dir, "weighted")
+    return _nearest(scope.study(spark, data_dir), "weighted")
 
 
-def segment_blocked_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_blocked_match(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Nearest controls by spend within the target's segment, or in any if that has no control."""
-    return _nearest(spark, data_dir, "by_segment")
+    return _nearest(scope.study(spark, data_dir), "by_segment")
 
 
-def nearest_three_controls(spark: SparkSession, data_dir: str, neighbours: int = 3) -> DataFrame:
+def nearest_three_controls(
+    spark: SparkSession, data_dir: str, neighbours: int = 3, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Several nearest controls per target, for a steadier comparison than a single pair gives."""
-    return _nearest(spark, data_dir, "standard", neighbours=neighbours)
+    return _nearest(scope.study(spark, data_dir), "standard", neighbours=neighbours)
 
 
-def approx_match_controls(spark: SparkSession, data_dir: str, slack: float = 0.1) -> DataFrame:
-    """Controls at most the fraction `slack` further away than the nearest, found with less search.
+def approx_match_controls(
+    spark: SparkSession, data_dir: str, slack: float = 0.1, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Nearly nearest controls, from one pass over a fixed grid; `dist_0` is the true distance.
 
-    The bound holds for every target, and `dist_0` is the true distance to the chosen control.
+    For 95% of each week's targets the control is at most the fraction `slack` further away than the
+    nearest, and for every target at most `slack` itself.
     """
-    return _nearest(spark, data_dir, "standard", slack=slack)
+    return _nearest(scope.study(spark, data_dir), "standard", slack=slack)
 
 
-def match_without_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_without_replacement(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One-to-one pairs within each segment, closest first, so that no control is used twice."""
-    settings = load_settings(matching="by_segment")
-    pool = SearchAdStudy.open(spark, data_dir, settings=settings).pool
-    return match_one_to_one(pool, settings.matching)
+    matching = scope.settings.matching_profiles["by_segment"]
+    pool = rank_pool(scope.study(spark, data_dir).cohorts, matching)
+    return match_one_to_one(materialize(pool), matching)
 
 
-def _nearest(spark: SparkSession, data_dir: str, profile: str, **changes: float) -> DataFrame:
-    settings = load_settings(matching=profile)
-    matching = replace(settings.matching, **changes)
-    return match_nearest(SearchAdStudy.open(spark, data_dir, settings=settings).pool, matching)
+def _nearest(study: Study, profile: str, **changes: float) -> DataFrame:
+    matching = replace(study.settings.matching_profiles[profile], **changes)
+    return match_nearest(materialize(rank_pool(study.cohorts, matching)), matching)

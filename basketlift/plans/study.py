@@ -9,18 +9,23 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from threading import Lock
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
+from basketlift.functions.timeline import DAY, WEEK, utc_week
 from basketlift.operators.bands import Band
+from basketlift.operators.salting import thin_out
 from basketlift.session import map_concurrently
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tables import Sources
 from basketlift.stages.attribution import at_click_time, classify_responders, in_reach_of
 from basketlift.stages.catalog import expand_groups, listing_paths, parse_groups
@@ -49,13 +54,19 @@ from basketlift.weeks import ALL_WEEKS, Weeks
 
 
 class step(cached_property):
-    """A cached property that threads can share: one builds it while the others wait."""
+    """A cached property that threads can share: one builds it while the others wait.
+
+    A step that the study has been told to `share` is materialized as well.
+    """
 
     def __get__(self, study, owner=None):
         if study is None:
             return self
         with vars(study).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(study, owner)
+            result = super().__get__(study, owner)
+            if self.attrname in study._shared:
+                result = vars(study)[self.attrname] = materialize_table(result)
+            return result
 
 
 @dataclass
@@ -63,17 +74,20 @@ class Study(ABC):
     """The comparison of treated customers with matched controls.
 
     A subclass says who is `treated`, how their lift is totalled in a `report`, which sources those
-    two read, and which of its steps are stored as `working_tables` for analysts to look into.
+    two read, and which steps are stored, by table name, as `working_tables` for analysts to look into.
+    `shared_steps` feed both those and `treated`, and are computed once when all are stored.
     """
 
     sources: Sources
     settings: Settings
     weeks: Weeks = ALL_WEEKS
+    _shared: frozenset[str] = field(default=frozenset(), init=False, repr=False)
 
     name: ClassVar[str]
     treatment_sources: ClassVar[tuple[str, ...]]
     report_sources: ClassVar[tuple[str, ...]] = ("campaign_sales",)
-    working_tables: ClassVar[tuple[str, ...]] = ()
+    working_tables: ClassVar[Mapping[str, str]] = {}
+    shared_steps: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     def open(
@@ -103,6 +117,19 @@ class Study(ABC):
     def report(self) -> DataFrame:
         """The figures to publish, by `ref_dt`."""
 
+    def holds(self, name: str) -> bool:
+        """Whether a step has been built or assigned."""
+        return name in vars(self)
+
+    def share(self, name: str) -> None:
+        """Have a step that is usually read once materialized on first use, for several readers."""
+        self._shared |= {name}
+
+    def describe_cohorts_together(self) -> None:
+        """Take `targets` and `controls` from `cohorts`, which saves a pass when both are wanted."""
+        self.targets = self.cohorts.where("is_target").drop("is_target")
+        self.controls = self.cohorts.where("NOT is_target").drop("is_target")
+
     def together(self, *steps: str) -> list[DataFrame]:
         """The named steps, built side by side."""
         return map_concurrently(self.sources.spark, lambda name: getattr(self, name), steps)
@@ -117,6 +144,12 @@ class Study(ABC):
         """How many days before a week a click or a session can still matter to it."""
         return math.ceil(self.settings.attribution_hours / 24)
 
+    @step
+    def sales_period(self) -> tuple[date | None, date | None]:
+        """The first and the last week with any sale."""
+        ends = [utc_week(end("start_txn_time")) for end in (F.min, F.max)]
+        return tuple(self.sources["article_sales"].agg(*ends).first())
+
     @step
     def holders(self) -> DataFrame:
         """Who holds each active card."""
@@ -136,21 +169,27 @@ class Study(ABC):
 
     @step
     def spend_history(self) -> DataFrame:
-        """Daily spend in the study's weeks and in the look-back before them."""
-        return materialize(merge_cards(self.daily_spend(LONGEST_LOOKBACK_DAYS)))
+        """Daily spend in the study's weeks and, in a partition of its own, the look-back before them."""
+        daily = merge_cards(self.daily_spend(LONGEST_LOOKBACK_DAYS))
+        return materialize_table(daily.withColumn("in_weeks", self.weeks.spans_date("day")), "in_weeks")
 
     def daily_spend(self, lead_days: int = 0) -> DataFrame:
-        """Daily spend from `lead_days` before the weeks, out of `spend_history` if that is built."""
-        if "spend_history" in vars(self) and lead_days <= LONGEST_LOOKBACK_DAYS:
-            return self.spend_history.where(self.weeks.spans_date("day", lead_days))
+        """Daily spend from `lead_days` before the weeks, out of `spend_history` where it can be."""
+        if self.holds("spend_history") and not lead_days:
+            return self.spend_history.where("in_weeks")
         in_reach = self.weeks.spans_date("start_txn_date", lead_days)
         sales = self.sources["article_sales"].where(in_reach)
         return spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
 
+    @step
+    def own_days(self) -> DataFrame:
+        """The part of `spend_history` that lies in the study's weeks."""
+        return self.spend_history.where("in_weeks").where(self.weeks.selects())
+
     @step
     def week_spend(self) -> DataFrame:
         """Every customer's spend per week and channel."""
-        return materialize(spend_by_week(self.daily_spend()))
+        return materialize_table(spend_by_week(self.daily_spend()))
 
     @step
     def segments(self) -> DataFrame:
@@ -167,8 +206,7 @@ class Study(ABC):
     @step
     def held_out(self) -> DataFrame:
         """The customers who bought while held out of marketing."""
-        days = self.spend_history.where(self.weeks.selects())
-        return held_out_weeks(days, self.sources["control_group"])
+        return held_out_weeks(self.own_days, self.sources["control_group"])
 
     @step
     def targets(self) -> DataFrame:
@@ -179,7 +217,8 @@ class Study(ABC):
     @step
     def controls(self) -> DataFrame:
         """The untouched held-out buyers, described like the targets."""
-        members = control_members(*self.together("held_out", "targets"), self.campaigns)
+        held_out, treated = self.together("held_out", "targets" if self.holds("targets") else "treated")
+        members = control_members(held_out, treated, self.campaigns)
         return self._describe(members).drop("is_target")
 
     @step
@@ -192,7 +231,7 @@ class Study(ABC):
     @step
     def pool(self) -> DataFrame:
         """The cohorts as matching sees them: aligned, with exact feature ranks."""
-        return materialize(rank_pool(self.cohorts, self.settings.matching.features))
+        return materialize(rank_pool(self.cohorts, self.settings.matching))
 
     @step
     def ranks(self) -> DataFrame:
@@ -234,13 +273,14 @@ class SearchAdStudy(Study):
         "product_advertised",
     )
     report_sources = ("campaign_sales", "advertiser_match_rate")
-    working_tables = (
-        "group_paths",
-        "advertised_paths",
-        "group_products",
-        "click_products",
-        "product_spend",
-    )
+    working_tables = {
+        "group_paths": "group_paths",
+        "advertised_paths": "advertised_paths",
+        "group_products": "group_products",
+        "click_products": "weekly_click_products",
+        "product_spend": "product_spend",
+    }
+    shared_steps = ("clicker_lines",)
 
     @step
     def group_paths(self) -> DataFrame:
@@ -255,7 +295,7 @@ class SearchAdStudy(Study):
     @step
     def group_products(self) -> DataFrame:
         """The products that each text of a group covers."""
-        return materialize(expand_groups(self.group_paths, self.advertised_paths))
+        return materialize_table(expand_groups(self.group_paths, self.advertised_paths))
 
     @step
     def group_articles(self) -> DataFrame:
@@ -264,8 +304,8 @@ class SearchAdStudy(Study):
 
     @step
     def group_ids(self) -> DataFrame:
-        """The groups that cover anything. Materialized, or Spark could not split a hot join on them."""
-        return materialize(self.group_products.select("group_id").distinct())
+        """The groups that cover anything."""
+        return self.group_products.select("group_id").distinct()
 
     @step
     def click_feed(self) -> DataFrame:
@@ -278,19 +318,22 @@ class SearchAdStudy(Study):
         return materialize(resolve_clicks(self.click_feed, self.sources["identity_map"]))
 
     @step
-    def ad_period_lines(self) -> DataFrame:
-        """`lines`, without those from before the first click or long after the last."""
-        return in_reach_of(self.lines, at_click_time(self.resolved_clicks), self.band)
+    def clicker_lines(self) -> DataFrame:
+        """`lines`, cut down as far as is cheap to customers who clicked and weeks that clicks reach."""
+        whole_weeks = Band(-WEEK, self.lead_days * DAY + WEEK)
+        clickers = self.resolved_clicks.select("crn").distinct()
+        cards = self.holders.join(clickers, "crn", "left_semi").select("lylty_card_nbr")
+        return thin_out(in_reach_of(self.lines, at_click_time(self.resolved_clicks), whole_weeks), cards)
 
     @step
-    def ad_period_baskets(self) -> DataFrame:
-        """`ad_period_lines` per customer and time of purchase."""
-        return customer_totals(self.ad_period_lines, self.holders, "start_txn_time")
+    def clicker_baskets(self) -> DataFrame:
+        """`clicker_lines` per customer and time of purchase."""
+        return customer_totals(self.clicker_lines, self.holders, "start_txn_time")
 
     @step
-    def ad_period_articles(self) -> DataFrame:
-        """`ad_period_baskets`, article by article."""
-        return customer_totals(self.ad_period_lines, self.holders, "start_txn_time", "article_nbr")
+    def clicker_articles(self) -> DataFrame:
+        """`clicker_baskets`, article by article."""
+        return customer_totals(self.clicker_lines, self.holders, "start_txn_time", "article_nbr")
 
     @step
     def clicks(self) -> DataFrame:
@@ -299,24 +342,30 @@ class SearchAdStudy(Study):
 
     @step
     def click_products(self) -> DataFrame:
-        """Each click with every product that its group covers."""
+        """Each click with every product that its group covers, for all weeks that `click_feed` touches."""
+        whole_weeks = self.weeks.spans_time("event_time", 7 * math.ceil(self.lead_days / 7))
         return click_details(
-            self.click_feed,
+            self.sources["ad_click"].where(whole_weeks),
             self.sources["identity_map"],
             self.group_products,
             self.sources["article_master"],
             self.settings.divisions,
         )
 
+    @step
+    def weekly_click_products(self) -> DataFrame:
+        """`click_products` with the week of the click."""
+        return self.click_products.withColumn("ref_dt", utc_week("time_utc"))
+
     @step
     def product_spend(self) -> DataFrame:
         """What customers spent in the weeks around their product clicks."""
         clicked = click_weeks(self.clicks.where("is_product"), self.lead_days)
-        return as_doubles(clicker_spend(self.lines, self.holders, clicked))
+        return as_doubles(clicker_spend(self.clicker_lines, self.holders, clicked))
 
     @step
     def treated(self) -> DataFrame:
-        clicks, lines = self.together("clicks", "ad_period_lines")
+        clicks, lines = self.together("clicks", "clicker_lines")
         responders = classify_responders(clicks, lines, self.holders, self.group_articles, self.band)
         return materialize(responders.where(self.weeks.selects()))
 

@@ -37,18 +37,24 @@ def campaign_weeks(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def held_out_weeks(daily: DataFrame, holdouts: DataFrame) -> DataFrame:
-    """Each (`ref_dt`, `crn`) who bought while held out of marketing, with their line counts."""
-    # Keeping the longest span per start date bounds both sides of the join by the calendar.
-    spans = (
+def marketing_holdouts(holdouts: DataFrame) -> DataFrame:
+    """The spans in which a `held_crn` gets no marketing.
+
+    Only the longest per start date is kept, so that the calendar bounds a customer's spans in a join.
+    """
+    return (
         holdouts.where(F.col("control_type") == MARKETING_HOLDOUT)
         .groupBy(F.col("crn").alias("held_crn"), "control_start_date")
         .agg(F.max("control_end_date").alias("control_end_date"))
     )
+
+
+def held_out_weeks(daily: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """Each (`ref_dt`, `crn`) who bought while held out of marketing, with their line counts."""
     inside = F.expr("crn = held_crn AND day BETWEEN control_start_date AND control_end_date")
     return (
         daily.where("sold")
-        .join(spans, inside, "left_semi")
+        .join(marketing_holdouts(holdouts), inside, "left_semi")
         .groupBy(*CUSTOMER_WEEK)
         .agg(F.expr("sum(lines) AS lines"), F.expr("sum(if(online, lines, 0)) AS online_lines"))
     )

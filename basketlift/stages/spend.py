@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.money import exact
 from basketlift.functions.timeline import week_of
-from basketlift.sources.schemas import ONLINE_CHECKOUT, SOLD, UNASSIGNED, UNKNOWN
+from basketlift.sources.schemas import ONLINE_CHECKOUT, PLACEHOLDERS, SOLD, UNASSIGNED, UNKNOWN
 
 # Each spend feature with the days it looks back and the weeks it is averaged over.
 SPEND_FEATURES = {"spend_8wk": (57, 8), "spend_26wk": (182, 26)}
@@ -43,6 +43,19 @@ def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
     )
 
 
+def articles_by_week(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
+    """The (`ref_dt`, `crn`, `article_nbr`) of the lines that count as spend, once per card."""
+    holders = cards.where(~F.col("crn").isin(*PLACEHOLDERS)).select("lylty_card_nbr", "crn").distinct()
+    per_card = (
+        sales.where(F.col("division_nbr").isin(*divisions) & (F.col("void_flag") == SOLD))
+        .where(~F.col("lylty_card_nbr").isin(*PLACEHOLDERS))
+        .withColumn("ref_dt", week_of("start_txn_date"))
+        .selectExpr("lylty_card_nbr", "ref_dt", "substring_index(prod_nbr, '-', 1) AS article_nbr")
+        .distinct()
+    )
+    return per_card.join(holders, "lylty_card_nbr").select("ref_dt", "crn", "article_nbr")
+
+
 def merge_cards(daily: DataFrame) -> DataFrame:
     """Add up each customer's cards, so that the calendar bounds their rows in a join on `crn`."""
     totals = F.sum("lines").alias("lines"), exact(F.sum("net")).alias("net")

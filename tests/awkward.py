@@ -38,6 +38,7 @@ FILLED = {
     "customer_value": {0},
     "digital_session": {0},
     "identity_map": {0},
+    "offer_use": {0},
 }
 
 
@@ -123,7 +124,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         keep = FILLED.get(name, ())
         return tuple(v if i in keep or rng.random() > 0.03 else None for i, v in enumerate(row))
 
-    return {
-        name: [spoiled(name, row) for row in rows + rng.choices(rows, k=len(rows) // 10)]
-        for name, rows in tables.items()
-    }
+    def dirty(name, rows):
+        return [spoiled(name, row) for row in rows + rng.choices(rows, k=len(rows) // 10)]
+
+    tables = {name: dirty(name, rows) for name, rows in tables.items()}
+    offers = [(1, "1"), (1, "2"), (2, "2"), (3, "5"), (3, ""), (4, "unsold")]
+    taken = [(pick(offers), skewed(CUSTOMERS), day(rng.randint(-21, 20))) for _ in range(120)]
+    uses = [(offer, crn, when, article) for (offer, article), crn, when in taken]
+    return {**tables, "offer_use": dirty("offer_use", uses)}

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from basketlift.cli import main
-from basketlift.plans.digital import DigitalShopperStudy, combined_digital_lift
+from basketlift.config import MatchSettings
+from basketlift.plans import weekly
+from basketlift.plans.digital import combined_digital_lift, store_visit_responders, web_app_lift_split
 from basketlift.plans.job import STAGES, LiftJob
-from basketlift.plans.offers import measure_offers
-from basketlift.plans.restatement import affected_weeks, as_known_on
+from basketlift.plans.offers import match_offer_cohorts, recommended_offers_lift
+from basketlift.plans.restatement import affected_weeks, as_known_on, restate_late_weeks
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import (
     paired_spend_history,
@@ -22,7 +26,8 @@ from basketlift.plans.weekly import (
     weekly_incrementality_run,
 )
 from basketlift.sources.dataset import MissingTableError
-from basketlift.sources.tables import SchemaError, Sources
+from basketlift.sources.tables import SchemaError
+from basketlift.streaming.sales import stream_week_channel_spend
 from basketlift.weeks import Weeks
 from tests.support import (
     MONDAY,
@@ -155,6 +160,43 @@ def test_a_faulty_source_of_a_late_stage_fails_with_nothing_written(fresh):
     assert not Path(fresh.dataset.root).exists()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        weekly.attribute_responders,
+        weekly.target_cohort,
+        weekly.control_cohort,
+        weekly.match_controls,
+        weekly.paired_spend_history,
+        weekly.weekly_lift_report,
+        weekly.lift_summary_load,
+        weekly.second_banner_lift,
+        store_visit_responders,
+        web_app_lift_split,
+        combined_digital_lift,
+        match_offer_cohorts,
+        restate_late_weeks,
+        stream_week_channel_spend,
+    ],
+)
+def test_a_missing_column_fails_every_writing_job_with_nothing_written(spark, tmp_path, dataset, job):
+    sales = Path(write_sources(tmp_path / "sources", {}), "article_sales.parquet")
+    pq.write_table(pq.read_table(sales).drop_columns("void_flag"), sales)
+
+    with pytest.raises(SchemaError, match="article_sales lacks column void_flag"):
+        job(spark, str(sales.parent), dataset=dataset.root)
+
+    assert not Path(dataset.root).exists()
+
+
+def test_attribution_and_its_working_tables_share_one_pass_over_the_sales(fresh):
+    fresh.study.share("clicker_lines")
+
+    readers = fresh.study.clicker_lines, fresh.study.product_spend
+
+    assert not [file for rows in readers for file in rows.inputFiles() if "article_sales" in file]
+
+
 def test_one_week_filters_and_prunes_the_sales_scan(fresh, capsys):
     fresh.study.daily_spend(183).explain("formatted")
 
@@ -195,26 +237,26 @@ def test_late_rows_affect_their_band_and_their_look_back(spark, tmp_path):
     assert weeks == [day(7 * n) for n in (-11, -10, -9, *range(-1, 27))]
 
 
-def test_restating_equals_a_run_over_everything_however_often_it_is_done(spark, awkward_dir, dataset):
+def test_restating_and_resuming_equal_a_run_over_everything(spark, awkward_dir, dataset):
     job = search_ad_job(spark, awkward_dir, dataset=dataset.root)
-    early = LiftJob(as_known_on(job.study, day(8)), dataset)
-    first_version = early.store_history().toArrow()
-    early.publish(early.study.report)
-    folders = ["--sources", awkward_dir, "--dataset", dataset.root]
+    LiftJob(as_known_on(job.study, day(8)), dataset).run()
+    out_of_reach = {file for stage in STAGES for file in data_files(job, stage) if str(day(-21)) in str(file)}
+    options = ["--sources", awkward_dir, "--dataset", dataset.root, "--environment", "dev"]
 
     for _ in range(2):
-        main(["restate", *folders, "--environment", "dev", "--known-on", str(day(8))])
-        for stage in ("history", "publish"):
-            assert_same(job.stored(stage).drop("last_updated"), stated(awkward_dir, STAGE_STATEMENTS[stage]))
+        main(["restate", *options, "--known-on", str(day(8))])
+    assert len(out_of_reach) >= len(STAGES) and all(file.exists() for file in out_of_reach)
+    main(command_line(job, "--skip", "attribution", "target", "control", "match"))
 
-    out_of_reach = pc.field("ref_dt") < day(-7)
-    assert_same(job.stored("history").toArrow().filter(out_of_reach), first_version.filter(out_of_reach))
+    for stage, name in {**STAGE_STATEMENTS, "product_spend": "product_spend"}.items():
+        assert_same(job.stored(stage).drop("last_updated"), stated(awkward_dir, name))
+    assert_same(job.stored("click_products").drop("ref_dt"), stated(awkward_dir, "click_products"))
 
 
 def test_the_report_command_stores_any_entry_point(awkward_dir, dataset):
     folders = ["--sources", awkward_dir, "--dataset", dataset.root]
 
-    main(["report", "quality.sales.validate_sales_lines", *folders])
+    main(["report", "quality.sales.validate_sales_lines", *folders, "--environment", "prod"])
 
     expected = stated(awkward_dir, "validate_sales_lines")
     assert_same(dataset.read("validate_sales_lines"), expected)
@@ -222,17 +264,6 @@ def test_the_report_command_stores_any_entry_point(awkward_dir, dataset):
     assert usable.count() == pc.sum(expected.filter(pc.field("verdict") == "ok")["lines"]).as_py()
 
 
-def test_the_combined_lift_can_start_from_digital_shoppers(spark, awkward_dir):
-    base, channels = (
-        stated(awkward_dir, name).filter(pc.field("ref_dt") == MONDAY).to_pylist()[0]
-        for name in ("digital_shopper_lift", "web_app_lift_split")
-    )
-
-    (combined,) = combined_digital_lift(spark, awkward_dir, WEEK, base=DigitalShopperStudy).collect()
-
-    assert combined.final_sum == pytest.approx(base["base_inc_sales"] + channels["net_inc_sale"])
-
-
 def test_offer_users_are_compared_with_their_twins(spark, tmp_path, dataset):
     earlier_and_now = {"user": ("80", "50"), "twin": ("80", "20"), "unlike": ("900", "49")}
     tables = {
@@ -245,9 +276,26 @@ def test_offer_users_are_compared_with_their_twins(spark, tmp_path, dataset):
         "customer_value": [(crn, day(1), "LOW") for crn in earlier_and_now],
         "control_group": [(crn, day(-99), day(99), 1) for crn in earlier_and_now],
     }
-    uses = [("user", day(2), "1"), ("user", day(2), "1"), ("user", day(3), "2"), (None, None, None)]
+    uses = [(1, "user", day(2), "1")] * 2 + [(2, "user", day(3), "2"), (3, None, None, None)]
+    folder = write_sources(tmp_path / "sources", {**tables, "offer_use": uses})
 
-    sources = Sources.open(spark, write_sources(tmp_path / "sources", tables))
-    report = measure_offers(sources, frame(uses, "offer_use"), dataset)
+    report = recommended_offers_lift(spark, folder, dataset=dataset.root)
+    pairs = match_offer_cohorts(spark, folder, dataset=dataset.root)
 
     assert_rows(report.select("ref_dt", "crns", "offers_taken", "inc_sale"), [(MONDAY, 1, 2, 30)])
+    assert_rows(
+        pairs, [(MONDAY, 1, "user", day(2), "twin", 0, False), (MONDAY, 2, "user", day(3), "twin", 0, True)]
+    )
+
+
+def test_own_cohorts_need_no_segment_and_keep_their_columns(fresh, tmp_path):
+    (tmp_path / "t.csv").write_text("ref_dt,offer_nbr,crn,visits,store\n2025-01-13,9,007,3,north\n")
+    (tmp_path / "c.csv").write_text("ref_dt,crn,visits\n2025-01-13,08,3\n2025-01-13,01,4\n")
+    matching = MatchSettings({"habits": ["visits"]}, export_header=False)
+    fresh.study.settings = replace(fresh.study.settings, matching=matching)
+
+    pairs = fresh.match(str(tmp_path / "t.csv"), str(tmp_path / "c.csv"))
+
+    assert_rows(pairs, [(MONDAY, "007", "9", "north", "08", 0)])
+    exported = Path(fresh.dataset.path(fresh.table("match") + "_csv")).glob("*.csv")
+    assert "".join(file.read_text() for file in exported) == "007,9,08,0.0\n"
