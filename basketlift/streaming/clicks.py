@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.functions.timeline import utc_date, utc_week, week_of
-from basketlift.sources.schemas import UNKNOWN
+from basketlift.functions.timeline import MINUTE, shifted, slot_start, utc_date, week_of
+from basketlift.operators.salting import thin_out
+from basketlift.sources.schemas import SOURCE_SCHEMAS, UNKNOWN
+from basketlift.sources.scratch import materialize
 from basketlift.stages.clicks import (
     CLICK_KEY,
     click_fault,
@@ -17,14 +19,14 @@ from basketlift.stages.clicks import (
     usable_clicks,
 )
 from basketlift.streaming.job import StreamJob
-from basketlift.streaming.tables import BatchWriter
+from basketlift.streaming.tables import Ledger
+
+CLEAN_CLICKS = "user_id string, event_time timestamp, segment_value_1 string, click_date date"
 
 
 def accepted_clicks(feed: DataFrame) -> DataFrame:
-    """The usable clicks with their `click_date` and week, and nothing that a redelivery changes."""
-    return usable_clicks(feed).select(
-        *CLICK_KEY, utc_date("event_time").alias("click_date"), utc_week("event_time").alias("ref_dt")
-    )
+    """The usable clicks with their `click_date`, and nothing that a redelivery changes."""
+    return usable_clicks(feed).select(*CLICK_KEY, utc_date("event_time").alias("click_date"))
 
 
 class ClickIngest(StreamJob):
@@ -32,16 +34,24 @@ class ClickIngest(StreamJob):
 
     table = "clean_clicks"
     quarantine = "rejected_clicks"
-    schema = "user_id string, event_time timestamp, segment_value_1 string, click_date date"
+    schema = CLEAN_CLICKS
     feeds = ("ad_click",)
 
+    @property
+    def ledgers(self) -> list[Ledger]:
+        rejected = f"{SOURCE_SCHEMAS['ad_click']}, reason string, ref_dt date"
+        return [
+            Ledger(self.dataset, self.table, self.schema, "event_time"),
+            Ledger(self.dataset, self.quarantine, rejected),
+        ]
+
     def stream(self) -> DataFrame:
         return self.feed("ad_click").withColumn("reason", click_fault())
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        rejected = batch.where("reason IS NOT NULL")
-        tables.append(self.quarantine, rejected.withColumn("ref_dt", week_of("load_date")))
-        tables.append_new(self.table, accepted_clicks(batch))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        clean, quarantine = self.ledgers
+        quarantine.add(batch.where("reason IS NOT NULL").withColumn("ref_dt", week_of("load_date")), batch_id)
+        clean.add_new(accepted_clicks(batch), batch_id)
 
 
 class CustomerClicks(StreamJob):
@@ -53,65 +63,79 @@ class CustomerClicks(StreamJob):
         "first_click timestamp, last_click timestamp"
     )
     feeds = ("ad_click",)
+    lookups = ("ad_product_group", "identity_map", "product_advertised")
+
+    @property
+    def ledgers(self) -> list[Ledger]:
+        merges = {"click_count": F.sum, "product_clicks": F.sum, "first_click": F.min, "last_click": F.max}
+        return [
+            Ledger(self.dataset, self.table, self.schema, "first_click", merges),
+            Ledger(self.dataset, f"{self.table}_clicks", CLEAN_CLICKS, "event_time"),
+        ]
 
     def stream(self) -> DataFrame:
         return accepted_clicks(self.feed("ad_click"))
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        fresh = tables.append_new(f"{self.table}_clicks", batch)
-        resolved = resolve_clicks(fresh, self.study.sources["identity_map"])
-        days = flag_product_clicks(resolved, self.study.group_ids).select(
-            utc_week("time_utc").alias("ref_dt"),
-            "crn",
-            utc_date("time_utc").alias("click_date"),
-            F.expr("1L AS click_count"),
-            F.expr("bigint(is_product) AS product_clicks"),
-            F.expr("time_utc AS first_click"),
-            F.expr("time_utc AS last_click"),
-        )
-        tables.upsert(
-            self.table,
-            days,
-            ["ref_dt", "crn", "click_date"],
-            click_count=F.sum,
-            product_clicks=F.sum,
-            first_click=F.min,
-            last_click=F.max,
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days, clicks = self.ledgers
+        resolved = resolve_clicks(clicks.add_new(batch, batch_id), self.study.sources["identity_map"])
+        added = (
+            flag_product_clicks(resolved, self.study.group_ids)
+            .groupBy("crn", utc_date("time_utc").alias("click_date"))
+            .agg(
+                F.count("*").alias("click_count"),
+                F.count_if("is_product").alias("product_clicks"),
+                F.min("time_utc").alias("first_click"),
+                F.max("time_utc").alias("last_click"),
+            )
         )
+        days.add(added, batch_id)
 
 
 @dataclass
 class ClickBursts(StreamJob):
-    """Keeps an alert for each device and sliding window with at least `threshold` clicks.
+    """Keeps an alert for each device and window of `minutes` with at least `threshold` clicks.
 
-    The counts are Spark's streaming state, so use the RocksDB state store on a large feed. They are
-    kept for ever unless `lateness`, such as "30 days", says how late a click may still count.
+    Windows start every minute. The clicks per device and minute lie in a table, from which a batch
+    counts again just the windows that it touches, so the stream itself holds no state.
     """
 
     threshold: int = 15
-    length: str = "5 minutes"
-    step: str = "1 minute"
-    lateness: str | None = None
+    minutes: int = 5
 
     table = "click_bursts"
     schema = "user_id string, window_start timestamp, window_end timestamp, click_count bigint"
     feeds = ("ad_click",)
 
+    @property
+    def ledgers(self) -> list[Ledger]:
+        per_minute = "user_id string, minute timestamp, clicks bigint"
+        return [
+            Ledger(self.dataset, self.table, self.schema, "window_start", {"click_count": F.max}),
+            Ledger(self.dataset, f"{self.table}_minutes", per_minute, "minute", {"clicks": F.sum}),
+        ]
+
     def stream(self) -> DataFrame:
-        clicks = self.feed("ad_click").where(F.col("user_id") != UNKNOWN)
-        if self.lateness:
-            clicks = clicks.withWatermark("event_time", self.lateness)
-        return (
-            clicks.groupBy("user_id", F.window("event_time", self.length, self.step))
-            .agg(F.count("*").alias("click_count"))
+        return self.feed("ad_click").where((F.col("user_id") != UNKNOWN) & F.col("event_time").isNotNull())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        alerts, counts = self.ledgers
+        minute = F.timestamp_micros(slot_start(F.unix_micros("event_time"), MINUTE)).alias("minute")
+        added = materialize(batch.groupBy("user_id", minute).agg(F.count("*").alias("clicks")))
+        counts.add(added, batch_id)
+
+        length, window = self.minutes * MINUTE, ["user_id", "window_start"]
+        nearby = counts.around(added.select(shifted("minute", -length), shifted("minute", length)))
+        starts = F.explode(F.array(*[shifted("minute", -back * MINUTE) for back in range(self.minutes)]))
+        bursts = (
+            thin_out(nearby, added.select("user_id").distinct())
+            .withColumn("window_start", starts)
+            .groupBy(*window)
+            .agg(F.sum("clicks").alias("click_count"))
             .where(F.col("click_count") >= self.threshold)
-            .selectExpr("user_id", "window.start AS window_start", "window.end AS window_end", "click_count")
+            .join(added.withColumn("window_start", starts), window, "left_semi")
         )
-
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        alerts = batch.withColumn("ref_dt", utc_week("window_start"))
-        keys = ["ref_dt", "user_id", "window_start", "window_end"]
-        tables.upsert(self.table, alerts, keys, click_count=F.max)
+        alerts.add(bursts.withColumn("window_end", shifted("window_start", length)), batch_id)
 
 
 def stream_click_ingest(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:

@@ -11,20 +11,21 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.dataset import Dataset
+from basketlift.sources.files import names_matching
 from basketlift.sources.schemas import SOURCE_SCHEMAS
-from basketlift.sources.scratch import scratch_path
-from basketlift.streaming.tables import BatchWriter
+from basketlift.sources.scratch import temporary_path
+from basketlift.sources.tables import Sources
+from basketlift.streaming.tables import Ledger
 
 
 @dataclass
 class StreamJob(ABC):
     """Keeps one table of `dataset` current from Parquet files that land in `<landing>/<feed>`.
 
-    The study supplies the settings and the static tables. The checkpoint lies in the dataset, so
+    The study supplies the settings and the static `lookups`. The checkpoint lies in the dataset, so
     a job started on the same dataset carries on where the last one stopped.
     """
 
@@ -36,14 +37,20 @@ class StreamJob(ABC):
     table: ClassVar[str]
     schema: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
+    lookups: ClassVar[tuple[str, ...]] = ()
+
+    @property
+    @abstractmethod
+    def ledgers(self) -> list[Ledger]:
+        """The tables that batches add to, that of the result first."""
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming rows that `apply` receives."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        """Bring the tables up to date with one micro-batch."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the ledgers up to date with one micro-batch."""
 
     def feed(self, name: str) -> DataFrame:
         """A feed as a stream with its declared schema."""
@@ -52,11 +59,15 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger` if any."""
+        self.study.sources.check(self.lookups)
+        spark = self.dataset.spark
+        landed = [name for name in self.feeds if names_matching(spark, f"{self._folder(name)}/[^_.]*", 1)]
+        Sources(spark, self.landing, {name: name for name in landed}).check(landed)
         writer = (
             self.stream()
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.dataset.path(f"{self.table}_checkpoint"))
-            .foreachBatch(lambda batch, number: self.apply(batch, BatchWriter(self.dataset, number)))
+            .foreachBatch(self._process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -70,7 +81,7 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The job's table as it stands."""
-        return self.dataset.read(self.table, StructType.fromDDL(self.schema))
+        return self.ledgers[0].read()
 
     @classmethod
     def replay(
@@ -81,7 +92,7 @@ class StreamJob(ABC):
         The job stops after each delivery and resumes from its checkpoint for the next.
         """
         study = SearchAdStudy.open(spark, data_dir)
-        job = cls(study, scratch_path(spark, "landing"), Dataset.at(spark, dataset))
+        job = cls(study, temporary_path(spark, "landing"), Dataset.at(spark, dataset))
         if job.dataset.exists(cls.table):
             raise ValueError(f"{cls.table} exists already, and a replay would count its rows again")
         for parts in zip(*[_by_arrival(study.sources[name], deliveries) for name in cls.feeds]):
@@ -90,6 +101,11 @@ class StreamJob(ABC):
             job.catch_up()
         return job.result()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        for ledger in self.ledgers:
+            ledger.begin(batch_id)
+        self.apply(batch, batch_id)
+
     def _folder(self, name: str) -> str:
         return f"{self.landing}/{name}"
 

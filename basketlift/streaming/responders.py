@@ -2,64 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.functions.timeline import utc_week
-from basketlift.sources.dataset import weeks_in
+from basketlift.functions.timeline import shifted, utc_week
+from basketlift.operators.salting import thin_out
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import RESPONDER_CLASSES, at_click_time, classify_responders, in_reach_of
 from basketlift.stages.clicks import flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.journeys import led_purchases
-from basketlift.stages.purchases import click_weeks, purchase_lines
+from basketlift.stages.purchases import BASKET, purchase_lines
 from basketlift.streaming.job import StreamJob
-from basketlift.streaming.tables import BatchWriter
+from basketlift.streaming.tables import Ledger
 
 
 class ResponderClasses(StreamJob):
     """Links clicks and purchases whichever comes first, and however far apart they arrive.
 
-    Both are stored by week. A batch classes the customers and weeks that it touches again, with the
-    weekly job's own rule; a stream-to-stream join would pair every click with every purchase.
+    Both are stored by time. A batch fetches the purchases that its clicks can reach and the clicks that
+    can reach its purchases, for its own customers, and classes them with the weekly job's rule. A
+    stream-to-stream join would pair every click with every purchase.
     """
 
     table = "live_responders"
     schema = "ref_dt date, crn string, responder_class string, first_purchase timestamp"
     feeds = ("ad_click", "article_sales")
+    lookups = ("ad_product_group", "article_master", "card_detail", "identity_map", "product_advertised")
+
+    @property
+    def ledgers(self) -> list[Ledger]:
+        merges = {"responder_class": _highest, "first_purchase": F.min}
+        click = "crn string, user_id string, time_utc timestamp, segment string, is_product boolean"
+        line = "lylty_card_nbr string, start_txn_time timestamp, article_nbr string"
+        return [
+            Ledger(self.dataset, self.table, self.schema, merges=merges),
+            Ledger(self.dataset, f"{self.table}_clicks", click, "time_utc"),
+            Ledger(self.dataset, f"{self.table}_lines", line, "start_txn_time"),
+        ]
 
     def stream(self) -> DataFrame:
         return self.feed("ad_click").unionByName(self.feed("article_sales"), allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        study, click_store, line_store = self.study, f"{self.table}_clicks", f"{self.table}_lines"
-        new_clicks, new_lines = self._clicks(batch), self._lines(batch)
-        tables.append(click_store, new_clicks)
-        tables.append(line_store, new_lines)
-
-        cards = new_lines.select("ref_dt", "lylty_card_nbr").distinct()
-        buyers = cards.join(study.holders, "lylty_card_nbr").select(*CUSTOMER_WEEK)
-        touched = materialize(buyers.union(click_weeks(new_clicks, study.lead_days)).distinct())
-        weeks = weeks_in(touched)
-        lead_in = [week - timedelta(days) for week in weeks for days in range(0, study.lead_days + 7, 7)]
-        clicks = self.dataset.read_weeks(click_store, new_clicks.schema, lead_in).drop("ref_dt")
-        lines = self.dataset.read_weeks(line_store, new_lines.schema, weeks)
-        responders = self._classify(materialize(clicks.join(touched, "crn", "left_semi")), lines)
-        tables.upsert(self.table, responders, CUSTOMER_WEEK, responder_class=_highest, first_purchase=F.min)
-
-    def _clicks(self, batch: DataFrame) -> DataFrame:
-        """The batch's resolved clicks. Its sales rows have no device, and drop out."""
-        resolved = resolve_clicks(batch, self.study.sources["identity_map"])
-        flagged = flag_product_clicks(resolved, self.study.group_ids)
-        return materialize(flagged.withColumn("ref_dt", utc_week("time_utc")))
-
-    def _lines(self, batch: DataFrame) -> DataFrame:
-        """The batch's purchase lines. Its click rows have no division, and drop out."""
-        lines = purchase_lines(batch, self.study.sources["article_master"], self.study.settings.divisions)
-        week = utc_week("start_txn_time").alias("ref_dt")
-        return lines.select("lylty_card_nbr", "start_txn_time", "article_nbr", week)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        (responders, clicks, lines), study = self.ledgers, self.study
+        # The batch's sales rows have no device and its click rows no division, so each drops out.
+        resolved = resolve_clicks(batch, study.sources["identity_map"])
+        new_clicks = materialize(flag_product_clicks(resolved, study.group_ids))
+        bought = purchase_lines(batch, study.sources["article_master"], study.settings.divisions)
+        new_lines = materialize(bought.select(*BASKET, "article_nbr"))
+
+        reach = study.band.closes
+        leading = clicks.around(new_lines.select(shifted("start_txn_time", -reach), "start_txn_time"))
+        reached = lines.around(new_clicks.select("time_utc", shifted("time_utc", reach)))
+        buyers = study.holders.join(new_lines.select("lylty_card_nbr").distinct(), "lylty_card_nbr", "semi")
+        clickers = study.holders.join(new_clicks.select("crn").distinct(), "crn", "semi")
+        found = self._classify(
+            materialize(thin_out(leading, buyers.select("crn")).unionByName(new_clicks)),
+            thin_out(reached, clickers.select("lylty_card_nbr")).unionByName(new_lines),
+        )
+        for ledger, rows in ((responders, found), (clicks, new_clicks), (lines, new_lines)):
+            ledger.add(rows, batch_id)
 
     def _classify(self, clicks: DataFrame, lines: DataFrame) -> DataFrame:
         study, timed = self.study, at_click_time(clicks)
@@ -67,7 +70,7 @@ class ResponderClasses(StreamJob):
         baskets = lines.drop("article_nbr").distinct().join(study.holders, "lylty_card_nbr")
         firsts = (
             led_purchases(baskets, timed, study.band)
-            .groupBy(*CUSTOMER_WEEK)
+            .groupBy(utc_week("start_txn_time").alias("ref_dt"), "crn")
             .agg(F.min("start_txn_time").alias("first_purchase"))
         )
         classes = classify_responders(clicks, lines, study.holders, study.group_articles, study.band)

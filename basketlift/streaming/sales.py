@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.money import as_doubles, exact
+from basketlift.sources.dataset import weeks_in
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.matching import pair_members
 from basketlift.stages.spend import counted_days, spend_by_day, spend_by_week
 from basketlift.streaming.job import StreamJob
-from basketlift.streaming.tables import BatchWriter
+from basketlift.streaming.tables import Ledger
 
 
 class SalesJob(StreamJob):
     """A job that adds up the banner's sales lines."""
 
     feeds = ("article_sales",)
+    lookups = ("card_detail",)
 
     def stream(self) -> DataFrame:
         return self.feed("article_sales").drop("start_txn_time", "prod_nbr", "load_date")
@@ -37,12 +39,15 @@ class WeekChannelSpend(SalesJob):
         "total_spend decimal(28,2), lines bigint"
     )
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
+    @property
+    def ledgers(self) -> list[Ledger]:
         amounts = dict.fromkeys(
             ["online_spend", "offline_spend", "total_spend"], lambda column: exact(F.sum(column))
         )
-        added = spend_by_week(self.daily_spend(batch))
-        tables.upsert(self.table, added, CUSTOMER_WEEK, **amounts, lines=F.sum)
+        return [Ledger(self.dataset, self.table, self.schema, merges={**amounts, "lines": F.sum})]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.ledgers[0].add(spend_by_week(self.daily_spend(batch)), batch_id)
 
 
 class RunningLift(SalesJob):
@@ -53,21 +58,34 @@ class RunningLift(SalesJob):
         "ref_dt date, txn_date date, target_spend double, control_spend double, running_gap double"
     )
 
+    @property
+    def ledgers(self) -> list[Ledger]:
+        per_day = "ref_dt date, txn_date date, is_target boolean, cents bigint"
+        return [Ledger(self.dataset, f"{self.table}_days", per_day, merges={"cents": F.sum})]
+
     @cached_property
     def members(self) -> DataFrame:
+        """Both sides of the pairs."""
         return materialize(pair_members(self.study.pairs))
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        added = (
+    def stream(self) -> DataFrame:
+        # Matching now lets a faulty source stop the job before its first batch.
+        self._paired_weeks = set(weeks_in(self.members))
+        return super().stream()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        (spent,) = self.ledgers
+        added = materialize(
             counted_days(self.daily_spend(batch))
             .join(self.members, CUSTOMER_WEEK)
             .groupBy("ref_dt", F.col("day").alias("txn_date"), "is_target")
             .agg(F.expr("sum(bigint(net * 100) * uses) AS cents"))
         )
-        ledger = f"{self.table}_ledger"
-        tables.append(ledger, added)
+        spent.add(added, batch_id)
 
-        days = self.members.select("ref_dt").distinct().selectExpr(
+        changed = set(weeks_in(added)) | (self._paired_weeks - set(self.dataset.weeks(self.table)))
+        mondays = self.dataset.spark.range(1).select(F.explode(F.lit(sorted(changed)).cast("array<date>")))
+        days = mondays.toDF("ref_dt").selectExpr(
             "ref_dt", "explode(transform(sequence(0, 6), n -> date_add(ref_dt, n))) AS txn_date"
         )
         week_to_date = Window.partitionBy("ref_dt").orderBy("txn_date")
@@ -76,7 +94,7 @@ class RunningLift(SalesJob):
             for side in ("is_target", "NOT is_target")
         )
         totals = (
-            days.join(self.dataset.read(ledger, added.schema), ["ref_dt", "txn_date"], "left")
+            days.join(spent.read(), ["ref_dt", "txn_date"], "left")
             .groupBy("ref_dt", "txn_date")
             .agg(
                 (target / 100).alias("target_spend"),
@@ -86,6 +104,9 @@ class RunningLift(SalesJob):
         )
         self.dataset.replace_weeks(self.table, totals)
 
+    def result(self) -> DataFrame:
+        return self.dataset.read(self.table)
+
 
 def stream_week_channel_spend(
     spark: SparkSession, data_dir: str, dataset: str | None = None

@@ -4,39 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from basketlift.functions.timeline import MINUTE, utc_week
-from basketlift.operators.spans import label_periods
-from basketlift.sources.dataset import weeks_in
+from basketlift.functions.timeline import MINUTE, mondays_between, shifted, utc_date, utc_week
+from basketlift.operators.salting import thin_out
+from basketlift.operators.spans import join_spans, label_periods
 from basketlift.sources.scratch import materialize
-from basketlift.streaming.clicks import accepted_clicks
+from basketlift.streaming.clicks import CLEAN_CLICKS, accepted_clicks
 from basketlift.streaming.job import StreamJob
-from basketlift.streaming.tables import BatchWriter
+from basketlift.streaming.tables import Ledger
 
-SILENCE_MINUTES = 30
+SILENCE = 30 * MINUTE
+
+_SESSION = ["user_id", "session_start", "session_end", "click_count", "segments"]
 
 
 def sessions_of(clicks: DataFrame) -> DataFrame:
-    """The sessions of distinct clicks, each filed under the week `ref_dt` in which it ends."""
+    """The sessions of distinct clicks."""
     spans = clicks.selectExpr("*", "unix_micros(event_time) AS opens", "opens AS closes")
     return (
-        label_periods(spans, ["user_id"], SILENCE_MINUTES * MINUTE)
+        label_periods(spans, ["user_id"], SILENCE)
         .groupBy(
             "user_id",
             F.timestamp_micros("period_opens").alias("session_start"),
             F.timestamp_micros("period_closes").alias("session_end"),
         )
         .agg(F.count("*").alias("click_count"), F.count_distinct("segment_value_1").alias("segments"))
-        .withColumn("ref_dt", utc_week("session_end"))
     )
 
 
 class ClickSessions(StreamJob):
     """Keeps the sessions table current. A late click can extend a session or join two into one.
 
-    For each device in a batch, the sessions near its new clicks are dropped and rebuilt from the
-    stored clicks of that stretch of time.
+    The sessions near a batch's new clicks are withdrawn, by rows of weight -1, and rebuilt from their
+    stored clicks. A session is filed under every week that it touches, so that a click finds it there.
     """
 
     table = "click_sessions"
@@ -46,35 +46,34 @@ class ClickSessions(StreamJob):
     )
     feeds = ("ad_click",)
 
+    @property
+    def ledgers(self) -> list[Ledger]:
+        filed = f"{self.schema}, weight bigint, ref_dt date"
+        return [
+            Ledger(self.dataset, self.table, filed, merges={"weight": F.sum}, keep="weight > 0"),
+            Ledger(self.dataset, f"{self.table}_clicks", CLEAN_CLICKS, "event_time"),
+        ]
+
     def stream(self) -> DataFrame:
         return accepted_clicks(self.feed("ad_click"))
 
-    def apply(self, batch: DataFrame, tables: BatchWriter) -> None:
-        click_store = f"{self.table}_clicks"
-        fresh = tables.append_new(click_store, batch)
-        session_schema = sessions_of(fresh).schema
-
-        silence = f"INTERVAL {SILENCE_MINUTES} MINUTES"
-        nearby = _stretches(fresh.selectExpr("user_id", f"event_time - {silence}", f"event_time + {silence}"))
-        superseded = materialize(
-            self._beside(nearby, self.table, session_schema)
-            .where("session_end >= since AND session_start <= until")
-            .select("user_id", "session_start", "session_end", "ref_dt")
-        )
-        redone = _stretches(nearby.union(superseded.drop("ref_dt")))
-        clicks = self._beside(redone, click_store, fresh.schema).where("event_time BETWEEN since AND until")
-        rebuilt = materialize(sessions_of(clicks))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sessions, clicks = self.ledgers
+        fresh = clicks.add_new(batch, batch_id)
+        devices = fresh.select("user_id").distinct()
+
+        near = sessions.around(fresh.select(shifted("event_time", -SILENCE), shifted("event_time", SILENCE)))
+        superseded = materialize(_meet(fresh, thin_out(near, devices), SILENCE).select(_SESSION).distinct())
+        stored = thin_out(clicks.around(superseded.select("session_start", "session_end")), devices)
+        members = materialize(_meet(stored, superseded, 0).select(fresh.columns).union(fresh).distinct())
 
-        weeks = weeks_in(rebuilt.select("ref_dt").union(superseded.select("ref_dt")))
-        stored = self.dataset.read_weeks(self.table, session_schema, weeks)
-        kept = stored.join(superseded, ["user_id", "session_start"], "left_anti")
-        tables.rewrite_weeks(self.table, kept.unionByName(rebuilt), weeks)
+        rebuilt = sessions_of(members).selectExpr("*", "1L AS weight")
+        changes = rebuilt.union(superseded.selectExpr("*", "-1L"))
+        weeks = mondays_between(utc_date("session_start"), utc_date("session_end"))
+        sessions.add(changes.withColumn("ref_dt", F.explode(weeks)), batch_id)
 
-    def _beside(self, stretches: DataFrame, table: str, schema: StructType) -> DataFrame:
-        """A table's rows with their device's stretch, without the weeks that precede all stretches."""
-        first_week = stretches.agg(utc_week(F.min("since"))).first()[0]
-        weeks = [week for week in self.dataset.weeks(table) if first_week and week >= first_week]
-        return self.dataset.read_weeks(table, schema, weeks).join(stretches, "user_id")
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("ref_dt") == utc_week("session_start")).select(_SESSION)
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -82,8 +81,8 @@ def stream_click_sessions(spark: SparkSession, data_dir: str, dataset: str | Non
     return ClickSessions.replay(spark, data_dir, dataset)
 
 
-def _stretches(spans: DataFrame) -> DataFrame:
-    """Per device, the time `since` the first and `until` the last of its (device, start, end) rows."""
-    named = spans.toDF("user_id", "since", "until")
-    ends = F.min("since").alias("since"), F.max("until").alias("until")
-    return materialize(named.groupBy("user_id").agg(*ends))
+def _meet(clicks: DataFrame, sessions: DataFrame, margin: int) -> DataFrame:
+    """Each click with the sessions of its device that it lies in, or within `margin` of."""
+    ends = f"unix_micros(session_start) - {margin} AS opens", f"unix_micros(session_end) + {margin} AS closes"
+    timed = clicks.withColumn("at", F.unix_micros("event_time"))
+    return join_spans(timed, sessions.selectExpr(*_SESSION, *ends), ["user_id"])

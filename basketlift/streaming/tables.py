@@ -1,66 +1,134 @@
-"""Exactly-once writes from micro-batches to Parquet tables that are partitioned by week.
+"""Parquet tables that micro-batches add to exactly once.
 
-No row may be dropped for being late, so no watermark could ever free streaming state. The jobs
-therefore keep their memory in these tables, where a batch reads only the weeks it touches and
-older weeks cost nothing. Spark repeats a batch that failed, under the same id, and every kind of
-write uses that id to make the repeat harmless.
+No row may be dropped for being late, so no watermark could ever free streaming state. The jobs keep
+their memory in these tables instead. A batch appends only what it brings and reads only the stretches
+of time that it touches, and rows with the same key are merged when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from basketlift.sources.dataset import Dataset, weeks_in
+from basketlift.functions.timeline import mondays_between, utc_date, utc_week
+from basketlift.sources.dataset import Dataset
+from basketlift.sources.files import files_and_bytes
 from basketlift.sources.scratch import materialize
 
+COMPACT_EVERY = 64
+
+# A week is compacted once it has this many files more than its size calls for.
+_SPARE_FILES = 32
+_FILE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
-class BatchWriter:
-    """Writes one micro-batch's rows, which carry their week in `ref_dt`, to a dataset."""
+class Ledger:
+    """A table with the columns of `schema`, partitioned by week.
+
+    A row is filed under the week of its timestamp `time` or, without one, under its own `ref_dt`.
+    `merges` has the aggregate of each column that is not part of the key, and merged rows count only if
+    they satisfy `keep`. Without `merges` every row stands for itself.
+    """
 
     dataset: Dataset
-    batch_id: int
+    name: str
+    schema: str
+    time: str | None = None
+    merges: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    keep: str = "true"
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, in this batch's own folder within each week."""
-        stamped = rows.withColumn("batch_id", F.lit(self.batch_id))
-        self.dataset.replace_partitions(name, stamped, ["ref_dt", "batch_id"])
+    def begin(self, batch_id: int) -> None:
+        """Prepare for a batch: take back what a failed attempt at it added, and now and then compact."""
+        self._finish_rewrite()
+        folders, weeks = self.dataset.week_folders(self.name), set()
+        latest = int(self.dataset.note(self.name, "BATCH") or batch_id)
+        if latest > batch_id:
+            raise ValueError(f"{self.name} holds batches that the stream's checkpoint does not know")
+        if folders and latest == batch_id:
+            attempted = self._stored(folders).where(F.col("batch_id") >= batch_id)
+            weeks.update(week for (week,) in attempted.selectExpr("string(ref_dt)").distinct().collect())
+        if batch_id % COMPACT_EVERY == 0:
+            weeks.update(week for week, folder in folders.items() if self._is_fragmented(folder))
+        if weeks:
+            earlier = self._merged(self._stored(weeks).where(F.col("batch_id") < batch_id))
+            self.dataset.replace(self._staging, self._filed(earlier, batch_id - 1))
+            self.dataset.set_note(self._staging, "PENDING", " ".join(weeks))
+            self._finish_rewrite()
+        self.dataset.set_note(self.name, "BATCH", str(batch_id))
 
-    def append_new(self, name: str, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows."""
+        self.dataset.append_to_weeks(self.name, self._filed(rows, batch_id), self._order)
+
+    def add_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Append and return the distinct rows that no earlier batch stored. Rows hold no nulls."""
-        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
-        stored = self.dataset.read_weeks(name, schema, weeks_in(rows))
-        earlier = stored.where(F.col("batch_id") < self.batch_id)
-        fresh = materialize(rows.distinct().join(earlier, rows.columns, "left_anti"))
-        self.append(name, fresh)
+        earlier = self.around(rows.select(self.time, self.time))
+        fresh = materialize(rows.select(self._columns).distinct().join(earlier, self._columns, "left_anti"))
+        self.add(fresh, batch_id)
         return fresh
 
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]
-    ) -> None:
-        """Merge rows into a table by `keys`; `merges` gives each other column's aggregate."""
-        rows = materialize(rows)
-        merged = [merge(column).alias(column) for column, merge in merges.items()]
-        current = self.dataset.read_weeks(name, rows.schema, weeks_in(rows))
-        self.rewrite_weeks(name, current.union(rows).groupBy(*keys).agg(*merged))
+    def read(self) -> DataFrame:
+        """The whole table as it stands."""
+        return self._merged(self._stored(self.dataset.week_folders(self.name)))
 
-    def rewrite_weeks(self, name: str, rows: DataFrame, weeks: Sequence[date] = ()) -> None:
-        """`Dataset.replace_weeks` for rows that derive from the very weeks that they replace.
+    def around(self, stretches: DataFrame) -> DataFrame:
+        """At least the rows that lie within some (first, last) timestamps; other weeks are not listed.
 
-        The rows are staged first. If the batch is repeated after the table was changed, wholly or
-        in part, the staged rows are applied again and not derived again.
+        Stretches that begin on the same day are joined into one, so the calendar bounds the filter.
         """
-        dataset, staging = self.dataset, f"{name}_staging"
-        if str(self.batch_id) not in dataset.marks(staging, "BATCH"):
-            staged = dataset.replace(staging, rows)
-            for week in set(weeks) - set(weeks_in(staged) if weeks else ()):
-                dataset.mark(staging, "EMPTIES", week)
-            dataset.mark(staging, "BATCH", self.batch_id)
-        emptied = map(date.fromisoformat, dataset.marks(staging, "EMPTIES"))
-        dataset.replace_weeks(name, dataset.read(staging, rows.schema), emptied)
+        weeks = F.explode(mondays_between(utc_date("since"), utc_date("until")))
+        by_day = (
+            stretches.toDF("since", "until")
+            .withColumn("week", weeks)
+            .groupBy(F.col("week").cast("string").alias("week"), F.unix_date(utc_date("since")))
+            .agg(F.unix_micros(F.min("since")).alias("since"), F.unix_micros(F.max("until")).alias("until"))
+            .collect()
+        )
+        rows = self._stored({day.week for day in by_day})
+        if self.time and by_day:
+            within = "{0} >= timestamp_micros({1}L) AND {0} <= timestamp_micros({2}L)"
+            rows = rows.where(" OR ".join(within.format(self.time, day.since, day.until) for day in by_day))
+        return self._merged(rows)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def _order(self) -> list[str]:
+        return [self.time] if self.time else []
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.name}_staging"
+
+    def _stored(self, weeks: Iterable[str]) -> DataFrame:
+        filing = "batch_id bigint, ref_dt date" if self.time else "batch_id bigint"
+        return self.dataset.read_weeks(self.name, StructType.fromDDL(f"{self.schema}, {filing}"), weeks)
+
+    def _filed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
+        return stamped.withColumn("ref_dt", utc_week(self.time)) if self.time else stamped
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self.merges:
+            keys = [column for column in self._columns if column not in self.merges]
+            rows = rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
+        return rows.where(self.keep).select(*self._columns)
+
+    def _is_fragmented(self, folder: str) -> bool:
+        count, size = files_and_bytes(self.dataset.spark, folder)
+        return count > _SPARE_FILES + size // _FILE_BYTES
+
+    def _finish_rewrite(self) -> None:
+        """Put staged weeks in place. They stay pending until that is done, so a crash loses nothing."""
+        if weeks := self.dataset.note(self._staging, "PENDING"):
+            staged = self.dataset.read(self._staging)
+            self.dataset.replace_weeks(self.name, staged, weeks.split(), self._order)
+            self.dataset.set_note(self._staging, "PENDING", "")

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from basketlift.cli import main
 from basketlift.plans.study import SearchAdStudy
+from basketlift.sources.dataset import Dataset
+from basketlift.sources.tables import SchemaError
+from basketlift.streaming import tables
 from basketlift.streaming.clicks import ClickBursts, ClickIngest, CustomerClicks
 from basketlift.streaming.job import StreamJob
 from basketlift.streaming.responders import ResponderClasses
-from basketlift.streaming.sales import WeekChannelSpend
+from basketlift.streaming.sales import RunningLift, WeekChannelSpend
 from basketlift.streaming.sessions import ClickSessions
 from tests.support import MICROSECOND, MONDAY, assert_rows, day, frame, moment, sale, write_sources
 
@@ -43,8 +49,8 @@ def send(job: StreamJob, **deliveries: list[tuple]) -> None:
 def send_with_a_crash(job: StreamJob, **deliveries: list[tuple]) -> None:
     """Fail once the batch has changed the tables but before it is committed, then restart."""
 
-    def apply_and_fail(batch, tables):
-        type(job).apply(job, batch, tables)
+    def apply_and_fail(batch, batch_id):
+        type(job).apply(job, batch, batch_id)
         raise RuntimeError("crash made up for the test")
 
     job.apply = apply_and_fail
@@ -93,7 +99,8 @@ def test_late_clicks_raise_and_update_burst_alerts(new_job):
     job = new_job(ClickBursts, threshold=3)
     send(job, ad_click=[click(moment())] * 2 + [click(moment(minutes=4)), click(moment(days=300))])
 
-    send(job, ad_click=[click(moment(minutes=3)), click(moment(minutes=5), device="0"), click(None)])
+    late = [click(moment(minutes=3)), click(moment(minutes=5), device="0"), click(None)]
+    send_with_a_crash(job, ad_click=late)
 
     assert_rows(
         job.result().select("window_start", "click_count"), [(moment(minutes=-1), 3), (moment(), 4)]
@@ -106,11 +113,79 @@ def test_a_click_that_arrives_after_the_purchase_raises_the_class(new_job):
     send(job, article_sales=purchases, ad_click=[click(moment(days=1))])
     assert_rows(job.result(), [(MONDAY, "7", "generic", moment(days=3))])
 
-    send(job, ad_click=[click(moment(days=-8, microseconds=1), "tea")])
+    send_with_a_crash(job, ad_click=[click(moment(days=-8, microseconds=1), "tea")])
 
     assert_rows(job.result(), [(MONDAY, "7", "direct", moment())])
 
 
+def test_a_repeated_batch_counts_a_customers_clicks_once(new_job):
+    job = new_job(CustomerClicks)
+    send(job, ad_click=[click(moment(hours=2))])
+
+    send_with_a_crash(job, ad_click=[click(moment(), "tea"), click(moment(hours=2), loaded=day(9))])
+
+    assert_rows(job.result(), [("7", MONDAY, 2, 1, moment(), moment(hours=2))])
+
+
+def test_a_repeated_batch_moves_the_running_lift_once(new_job):
+    job = new_job(RunningLift)
+    job.study.pairs = frame([(MONDAY, "7", "8"), (day(7), "7", "8")], "ref_dt date, crn string, crn_0 string")
+    send(job, article_sales=[sale("card", moment(days=5))])
+
+    send_with_a_crash(job, article_sales=[sale("card", moment(days=4), "1")])
+
+    gaps = [0, 0, 0, 0, 1, 11, 11] + [0] * 7
+    assert_rows(job.result().select("txn_date", "running_gap"), [(day(n), gap) for n, gap in enumerate(gaps)])
+
+
+@pytest.mark.parametrize(
+    "kind", [ClickIngest, CustomerClicks, ClickSessions, ClickBursts, WeekChannelSpend, ResponderClasses]
+)
+def test_one_more_row_writes_a_few_and_leaves_a_large_store_alone(new_job, dataset, kind):
+    job, times = new_job(kind), [moment(minutes=40 * n) for n in range(600)]
+    send(job, ad_click=list(map(click, times)), article_sales=[sale("card", when) for when in times])
+    before = set(Path(dataset.root).rglob("*.parquet"))
+
+    send(job, ad_click=[click(moment(minutes=1))], article_sales=[sale("card", moment(minutes=2))])
+
+    after = set(Path(dataset.root).rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 4
+    assert not Path(dataset.path(f"{job.table}_checkpoint"), "state").exists()
+
+
+def test_compaction_keeps_the_totals_even_if_it_is_interrupted(dataset, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(tables, "_SPARE_FILES", 1)
+    ledger = tables.Ledger(dataset, "totals", "ref_dt date, n bigint", merges={"n": F.sum})
+    for batch_id in range(3):
+        ledger.begin(batch_id)
+        ledger.add(frame([(MONDAY, 1)], ledger.schema), batch_id)
+
+    def empty_and_fail(self, name, rows, *details):
+        replace_weeks(self, name, rows.limit(0), *details)
+        raise RuntimeError("crash made up for the test")
+
+    replace_weeks = Dataset.replace_weeks
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Dataset, "replace_weeks", empty_and_fail)
+        ledger.begin(3)
+    ledger.begin(3)
+
+    assert_rows(dataset.read("totals").select("ref_dt", "n"), [(MONDAY, 3)])
+    with pytest.raises(ValueError, match="checkpoint does not know"):
+        ledger.begin(0)
+
+
+def test_a_feed_without_a_column_stops_the_job_before_it_writes(new_job, dataset):
+    job = new_job(WeekChannelSpend)
+    job.deliver("article_sales", frame([sale("card", moment())], "article_sales").drop("void_flag"))
+
+    with pytest.raises(SchemaError, match="lacks column void_flag"):
+        job.catch_up()
+
+    assert not Path(dataset.root).exists()
+
+
 def test_the_stream_command_processes_what_has_landed(new_job):
     job = new_job(CustomerClicks)
     job.deliver("ad_click", frame([click(moment(), "tea"), click(moment(hours=1))], "ad_click"))
