@@ -6,18 +6,21 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from basketlift.config import ENVIRONMENTS, load_settings
-from basketlift.plans.digital import DigitalShopperStudy, StoreVisitStudy
+from basketlift.models.scoring import score_weeks, train_models
+from basketlift.plans.digital import DIGITAL_STAGES, DigitalJob, DigitalShopperStudy, StoreVisitStudy
 from basketlift.plans.job import STAGES, LiftJob
 from basketlift.plans.offers import OfferStudy
 from basketlift.plans.restatement import restate
+from basketlift.plans.scope import Scope
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
+from basketlift.reports.diagnostics import diagnose
 from basketlift.session import start_session
 from basketlift.sources.dataset import Dataset
 from basketlift.streaming.clicks import ClickBursts, ClickIngest, CustomerClicks
@@ -50,15 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        if "environment" in args:
-            args.settings = load_settings(
-                args.environment,
-                banner=args.banner,
-                matching=args.matching,
-                config_dir=args.config_dir,
-            )
-        if "week" in args:
-            args.weeks = Weeks.parse(*args.week) if args.week else ALL_WEEKS
+        args.settings = load_settings(
+            args.environment, banner=args.banner, matching=args.matching, config_dir=args.config_dir
+        )
+        args.weeks = Weeks.parse(*args.week) if getattr(args, "week", None) else ALL_WEEKS
     except (ValueError, OSError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -77,7 +75,28 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     job = search_ad_job(spark, args.sources, ALL_WEEKS, args.dataset, args.settings)
-    log.info("restated %d weeks", len(restate(job, args.known_on, publish=True)))
+    log.info("restated %d weeks", len(restate(job, args.known_on)))
+
+
+def _digital(spark: SparkSession, args: argparse.Namespace) -> None:
+    dataset = Dataset.at(spark, args.dataset)
+    job = DigitalJob.open(spark, args.sources, dataset, args.weeks, args.settings, args.sales_cap)
+    job.run(skip=set(DIGITAL_STAGES) - {args.only} if args.only else args.skip)
+
+
+def _diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = search_ad_job(spark, args.dataset, args.weeks, args.dataset, args.settings)
+    if args.all_weeks:
+        job.study.weeks = job.covered("match") or ALL_WEEKS
+    log.info("stored %s", ", ".join(map(job.table, diagnose(job))))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    train_models(_scope(args).study(spark, args.sources), args.before, Dataset.at(spark, args.dataset))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    score_weeks(_scope(args).study(spark, args.sources), Dataset.at(spark, args.dataset), args.since)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,59 +112,91 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     dataset, name = Dataset.at(spark, args.dataset), args.report.__name__
     stores_tables = "dataset" in inspect.signature(args.report).parameters
     options = {"dataset": args.dataset} if stores_tables else {}
-    stored = dataset.replace(name, args.report(spark, args.sources, **options))
+    stored = dataset.replace(name, args.report(spark, args.sources, scope=_scope(args), **options))
     log.info("stored %d rows in %s", stored.count(), dataset.path(name))
 
 
+def _scope(args: argparse.Namespace) -> Scope:
+    return Scope(args.weeks, args.settings, args.stored_in)
+
+
 def _report_function(name: str) -> Callable:
     try:
         function = pkgutil.resolve_name(f"{__package__}.{name}")
     except (ImportError, AttributeError):
         function = None
-    if not callable(function):
-        raise argparse.ArgumentTypeError(f"{__package__} has no function {name}")
+    if not callable(function) or "scope" not in inspect.signature(function).parameters:
+        raise argparse.ArgumentTypeError(f"{__package__} has no report {name}")
     return function
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--sources", required=True, help="folder of the source tables")
-    folders.add_argument("--dataset", required=True, help="folder of the output tables")
-    configured = argparse.ArgumentParser(add_help=False, parents=[folders])
-    configured.add_argument("--environment", required=True, choices=ENVIRONMENTS)
-    configured.add_argument("--config-dir", help="folder with your own <environment>.json")
-    configured.add_argument("--banner", default="supermarket", help="a banner of the configuration")
-    configured.add_argument("--matching", default="standard", help="a configured matching profile")
-
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    measure = commands.add_parser("measure", parents=[configured], help="run the weekly job")
-    measure.set_defaults(command=_measure)
+    def command(name: str, action: Callable, purpose: str, sources: bool = True) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose)
+        options.set_defaults(command=action)
+        if sources:
+            options.add_argument("--sources", required=True, help="folder of the source tables")
+        options.add_argument("--dataset", required=True, help="folder of the output tables")
+        options.add_argument("--environment", required=True, choices=ENVIRONMENTS)
+        options.add_argument("--config-dir", help="folder with your own <environment>.json")
+        options.add_argument("--banner", default="supermarket", help="a banner of the configuration")
+        options.add_argument("--matching", default="standard", help="a configured matching profile")
+        return options
+
+    measure = command("measure", _measure, "run the weekly job")
     measure.add_argument("--study", choices=STUDIES, default=SearchAdStudy.name)
-    period = measure.add_mutually_exclusive_group(required=True)
-    period.add_argument("--week", nargs=2, metavar=("MONDAY", "SUNDAY"), help="as YYYY-MM-DD")
-    period.add_argument("--all-weeks", action="store_true", help="backfill every week at once")
-    stages = measure.add_mutually_exclusive_group()
-    stages.add_argument("--skip", nargs="+", choices=STAGES, default=(), help="reuse their tables")
-    stages.add_argument("--only", choices=STAGES, help="run one stage from stored tables")
-    stages.add_argument(
+    _add_period(measure)
+    _add_stages(measure, STAGES).add_argument(
         "--match-csv", nargs=2, metavar=("TARGETS", "CONTROLS"), help="only match two CSV cohorts"
     )
 
-    late = commands.add_parser("restate", parents=[configured], help="redo weeks with late rows")
-    late.set_defaults(command=_restate)
-    late.add_argument(
-        "--known-on", required=True, type=date.fromisoformat, help="last load date already counted"
-    )
+    digital = command("digital", _digital, "split site and app lift, and add that of digital shoppers")
+    digital.add_argument("--sales-cap", type=float, default=0.0, help="scale weeks with lower sales up to it")
+    _add_period(digital)
+    _add_stages(digital, DIGITAL_STAGES)
 
-    stream = commands.add_parser("stream", parents=[configured], help="keep a live table current")
-    stream.set_defaults(command=_stream)
+    late = command("restate", _restate, "redo stored weeks that late rows affect")
+    late.add_argument("--known-on", required=True, type=date.fromisoformat, help="last load date counted")
+
+    stream = command("stream", _stream, "keep a live table current")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder with one sub-folder per feed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    report = commands.add_parser("report", parents=[folders], help="store a report or an audit")
-    report.set_defaults(command=_report)
+    _add_period(command("diagnose", _diagnose, "profile the stored cohorts and pairs", sources=False))
+
+    report = command("report", _report, "store a report, an audit or a model's output")
     report.add_argument("report", type=_report_function, help="like reports.breakdowns.lift_trend")
+    _add_week(report)
+
+    train = command("train", _train, "fit and store the scoring models")
+    train.add_argument("--before", required=True, type=date.fromisoformat, help="first day left out")
+
+    score = command("score", _score, "score weeks from the stored models")
+    period = score.add_mutually_exclusive_group(required=True)
+    _add_week(period)
+    period.add_argument("--since", type=date.fromisoformat, default=date.min, help="all weeks from this day")
+
+    for options in (report, train, score):
+        options.add_argument("--stored-in", metavar="DATASET", help="read the stages of finished runs there")
     return parser
+
+
+def _add_week(options) -> None:
+    options.add_argument("--week", nargs=2, metavar=("MONDAY", "SUNDAY"), help="as YYYY-MM-DD")
+
+
+def _add_period(options: argparse.ArgumentParser) -> None:
+    period = options.add_mutually_exclusive_group(required=True)
+    _add_week(period)
+    period.add_argument("--all-weeks", action="store_true", help="every week at once")
+
+
+def _add_stages(options: argparse.ArgumentParser, stages: Collection[str]):
+    choice = options.add_mutually_exclusive_group()
+    choice.add_argument("--skip", nargs="+", choices=stages, default=(), help="reuse their tables")
+    choice.add_argument("--only", choices=stages, help="run one stage from stored tables")
+    return choice

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.config import load_settings
 from basketlift.functions.segments import TIER_COLUMNS, segment_tiers
-from basketlift.models.linear import fit_least_squares
+from basketlift.models.linear import LinearModel, fit_least_squares
 from basketlift.operators.ranks import percentile_ranks
-from basketlift.plans.study import SearchAdStudy, Study
+from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.study import Study
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.schemas import PLACEHOLDERS
 from basketlift.sources.scratch import materialize
@@ -20,17 +20,24 @@ from basketlift.stages.spend import SPEND_FEATURES, with_outcome
 
 BASELINE_MODEL = "expected_spend_model"
 UPLIFT_MODELS = {"spend_with_ads": "is_target", "spend_without_ads": "NOT is_target"}
+UPLIFT_QUALITY = "uplift_model_quality"
 PENALTY = 0.001
 
+_HELD_OUT_EVERY = 5
 _UPLIFT_INPUTS = [*SPEND_FEATURES, *TIER_COLUMNS, "has_tiers"]
 
 
+def train_expected_spend(outcomes: DataFrame, dataset: Dataset) -> LinearModel:
+    """Fit and store a model of the controls' `outcome` from their earlier spend."""
+    model = fit_least_squares(outcomes.where("NOT is_target"), list(SPEND_FEATURES), "outcome", PENALTY)
+    model.save(dataset, BASELINE_MODEL)
+    return model
+
+
 def lift_over_expectation(cohorts: DataFrame, week_spend: DataFrame, dataset: Dataset) -> DataFrame:
     """Fit and store a model of the controls' spend, and compare each target with its prediction."""
     outcomes = materialize(with_outcome(cohorts, week_spend))
-    controls = outcomes.where("NOT is_target")
-    model = fit_least_squares(controls, list(SPEND_FEATURES), "outcome", PENALTY)
-    model.save(dataset, BASELINE_MODEL)
+    model = train_expected_spend(outcomes, dataset)
     return (
         outcomes.where("is_target")
         .withColumn("expected_spend", model.prediction())
@@ -45,23 +52,34 @@ def lift_over_expectation(cohorts: DataFrame, week_spend: DataFrame, dataset: Da
 
 
 def regression_adjusted_lift(
-    spark: SparkSession, data_dir: str, dataset: str | None = None
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each treated customer's spend against what controls with the same history would spend."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return lift_over_expectation(study.cohorts, study.week_spend, Dataset.at(spark, dataset))
 
 
 def score_uplift(examples: DataFrame, customers: DataFrame, dataset: Dataset) -> DataFrame:
     """Fit and store one spend model per cohort; a customer's `uplift` is the gap between the two.
 
-    `examples` carry `is_target` and `outcome`. `decile` 1 holds the tenth with most to gain.
+    `examples` carry `is_target` and `outcome`. `decile` 1 holds the tenth with most to gain. A fifth of
+    the customers are held out, and each model's error on them is stored beside the spread of their spend.
     """
-    examples, predictions = materialize(_with_tiers(examples)), {}
+    examples, predictions, errors = materialize(_with_tiers(examples)), {}, []
+    is_held_out = F.pmod(F.xxhash64("crn"), F.lit(_HELD_OUT_EVERY)) == 0
     for name, cohort in UPLIFT_MODELS.items():
-        model = fit_least_squares(examples.where(cohort), _UPLIFT_INPUTS, "outcome", PENALTY)
+        members = examples.where(cohort)
+        model = fit_least_squares(members.where(~is_held_out), _UPLIFT_INPUTS, "outcome", PENALTY)
         model.save(dataset, f"{name}_model")
         predictions[name] = model.prediction()
+        error = members.where(is_held_out).agg(
+            F.lit(name).alias("model"),
+            F.count("*").alias("test_rows"),
+            F.sqrt(F.avg((model.prediction() - F.col("outcome")) ** 2)).alias("rmse"),
+            F.stddev_pop("outcome").alias("baseline_rmse"),
+        )
+        errors.append(error)
+    dataset.replace(UPLIFT_QUALITY, reduce(DataFrame.union, errors))
     scored = materialize(
         _with_tiers(customers)
         .withColumns(predictions)
@@ -86,12 +104,11 @@ def upcoming_customers(study: Study) -> DataFrame:
 
 
 def customer_uplift_scores(
-    spark: SparkSession, data_dir: str, dataset: str | None = None
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Every customer's expected gain from responding to search ads next week, for targeting."""
     # Both cohorts are described by one rule, or the models would learn the gap between the rules.
-    settings = replace(load_settings(), uniform_features=True)
-    study = SearchAdStudy.open(spark, data_dir, settings=settings)
+    study = scope.with_settings(uniform_features=True).study(spark, data_dir)
     examples = with_outcome(study.cohorts, study.week_spend)
     return score_uplift(examples, upcoming_customers(study), Dataset.at(spark, dataset))
 

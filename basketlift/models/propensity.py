@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.models.linear import fit_logistic
+from basketlift.models.linear import LinearModel, fit_logistic
 from basketlift.operators.nearest import NearestJoin
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.matching import RANK_COLUMNS
 from basketlift.stages.spend import with_outcome
@@ -21,16 +21,24 @@ PENALTY = 0.0005
 _SCORE_STEPS = 2**52
 
 
-def score_propensity(ranks: DataFrame, dataset: Dataset) -> DataFrame:
-    """Fit one model to all weeks' ranked features, store it, and score every row."""
+def train_propensity(ranks: DataFrame, dataset: Dataset) -> LinearModel:
+    """Fit one model to all the weeks' ranked features, and store it."""
     model = fit_logistic(ranks, list(RANK_COLUMNS.values()), "is_target", PENALTY)
     model.save(dataset, MODEL)
+    return model
+
+
+def score_propensity(ranks: DataFrame, dataset: Dataset) -> DataFrame:
+    """Train on every row, and score every row."""
+    model = train_propensity(ranks, dataset)
     return ranks.select("ref_dt", "crn", "is_target", model.probability().alias("propensity"))
 
 
-def response_propensity(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def response_propensity(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """How likely each customer is to be a responder and not a control, from spend and segment."""
-    return score_propensity(SearchAdStudy.open(spark, data_dir).ranks, Dataset.at(spark, dataset))
+    return score_propensity(scope.study(spark, data_dir).ranks, Dataset.at(spark, dataset))
 
 
 def match_on_score(scores: DataFrame) -> DataFrame:
@@ -52,7 +60,9 @@ def match_on_score(scores: DataFrame) -> DataFrame:
     )
 
 
-def propensity_match(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def propensity_match(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Each treated customer paired with the control whose learned propensity is closest."""
     return match_on_score(response_propensity(spark, data_dir, dataset))
 
@@ -76,8 +86,8 @@ def weight_by_odds(scores: DataFrame, week_spend: DataFrame) -> DataFrame:
 
 
 def propensity_weighted_lift(
-    spark: SparkSession, data_dir: str, dataset: str | None = None
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Weekly lift against all controls, each weighted by its learned odds of being a responder."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return weight_by_odds(score_propensity(study.ranks, Dataset.at(spark, dataset)), study.week_spend)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.segments import SEGMENT_TIERS
 from basketlift.models.linear import fit_least_squares
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
@@ -67,8 +67,9 @@ def impute_value_segments(
     data_dir: str,
     test_from: date = date(2025, 1, 13),
     dataset: str | None = None,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """A predicted value tier for every buyer and week, so unscored buyers need not be dropped."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     panel = spend_panel(study.daily_spend())
     return predict_value_tiers(panel, study.segments, test_from, Dataset.at(spark, dataset))

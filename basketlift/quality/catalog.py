@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.conditions import LEVEL_KEYS, WILDCARD, condition_value
-from basketlift.plans.study import SearchAdStudy
+from basketlift.operators.salting import fan_out_join
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.stages.catalog import distinct_listings, expand_groups
 
 
@@ -27,12 +28,13 @@ def expand_level_by_level(groups: DataFrame, feed: DataFrame) -> DataFrame:
         .selectExpr("product_id", "path", "explode(sets) AS constrained")
         .selectExpr("product_id", "zip_with(path, constrained, (v, keep) -> if(keep, v, NULL)) AS levels")
     )
-    return wanted.drop("product_id").join(offered, "levels").select("group_id", "group_text", "product_id")
+    matched = fan_out_join(wanted.drop("product_id"), offered, ["levels"], "inner")
+    return matched.select("group_id", "group_text", "product_id")
 
 
-def strict_group_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_group_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The products of each path-based group, flagged as strict hits, loose hits or both."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     groups = study.group_paths.where("product_id = ''")
     strict = expand_level_by_level(groups, study.sources["product_advertised"])
     loose = expand_groups(groups, study.advertised_paths)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
-from basketlift.sources.tables import Sources
+from basketlift.plans.scope import EVERYTHING, Scope
 
 EVENT_TIMES = {"article_sales": "start_txn_time", "ad_click": "event_time"}
 KEY_KINDS = {
@@ -33,9 +33,9 @@ def arrival_curve(feed: DataFrame, event_time: str) -> DataFrame:
     return counts.withColumn("complete_share", arrived / F.sum("row_count").over(week))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How late sales and clicks arrive, to decide when a week is complete enough to run."""
-    sources = Sources.open(spark, data_dir)
+    sources = scope.sources(spark, data_dir)
     curves = [
         arrival_curve(sources[name], event_time).select(F.lit(name).alias("source"), "*")
         for name, event_time in EVENT_TIMES.items()
@@ -63,9 +63,11 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_heavy_keys(
+    spark: SparkSession, data_dir: str, share: float = 0.002, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Cards, products, devices and ad segments with an outsized share of rows, like store cards."""
-    sources = Sources.open(spark, data_dir)
+    sources = scope.sources(spark, data_dir)
     kinds = [
         heavy_values(sources[table], column, share).select(F.lit(kind).alias("key_kind"), "*")
         for kind, (table, column) in KEY_KINDS.items()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.spans import label_periods
-from basketlift.sources.tables import Sources
+from basketlift.plans.scope import EVERYTHING, Scope
 
 
 def holdout_periods(holdouts: DataFrame) -> DataFrame:
@@ -31,6 +31,6 @@ def holdout_periods(holdouts: DataFrame) -> DataFrame:
     )
 
 
-def merge_holdout_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_holdout_spans(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Overlapping and adjacent hold-out spans merged into each customer's continuous periods."""
-    return holdout_periods(Sources.open(spark, data_dir)["control_group"])
+    return holdout_periods(scope.sources(spark, data_dir)["control_group"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.components import connected_components
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.schemas import PLACEHOLDERS, UNKNOWN
 from basketlift.sources.scratch import materialize
-from basketlift.sources.tables import Sources
 
 
 def find_households(identities: DataFrame, cards: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def find_households(identities: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_households(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every customer's household, linked through shared devices and cards."""
-    sources = Sources.open(spark, data_dir)
+    sources = scope.sources(spark, data_dir)
     return find_households(sources["identity_map"], sources["card_detail"])

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.running import state_at
 from basketlift.operators.spans import join_spans
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
-from basketlift.sources.tables import Sources
 from basketlift.stages.clicks import CLICK_KEY, click_fault, ownership_spans, usable_clicks
 
 
@@ -37,9 +36,9 @@ def resolution_funnel(feed: DataFrame, resolved: DataFrame, rates: DataFrame) ->
     )
 
 
-def identity_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_resolution_rate(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The share of each week's clicks that resolves to a customer, beside the reported match rate."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return resolution_funnel(study.click_feed, study.resolved_clicks, study.match_rates)
 
 
@@ -78,9 +77,9 @@ def count_clicks_in(periods: DataFrame, feed: DataFrame) -> DataFrame:
     return counted.groupBy(*periods.columns).agg(F.expr("sum(sign * clicks) AS click_count"))
 
 
-def identity_span_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_span_conflicts(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The periods in which one device belongs to two customers, and the clicks credited to both."""
-    sources = Sources.open(spark, data_dir)
+    sources = scope.sources(spark, data_dir)
     return count_clicks_in(shared_periods(sources["identity_map"]), sources["ad_click"]).selectExpr(
         "user_id",
         "crn_a",

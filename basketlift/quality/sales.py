@@ -7,22 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.config import load_settings
 from basketlift.functions.timeline import week_of
+from basketlift.operators.salting import lookup_join
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.schemas import PLACEHOLDERS, SOLD
-from basketlift.sources.scratch import materialize
-from basketlift.sources.tables import Sources
 
 USABLE = "ok"
 
 
 def with_verdict(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
     """Give each line the first reason why the lift figures leave it out, or 'ok'."""
-    listed = materialize(
-        cards.groupBy("lylty_card_nbr").agg(
-            (F.count_if(~F.col("crn").isin(*PLACEHOLDERS)) > 0).alias("registered")
-        )
+    listed = cards.groupBy("lylty_card_nbr").agg(
+        (F.count_if(~F.col("crn").isin(*PLACEHOLDERS)) > 0).alias("registered")
     )
     requirements = {
         "no_date": F.col("start_txn_date").isNotNull(),
@@ -35,15 +32,17 @@ def with_verdict(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
     }
     faults = [F.when(~met.eqNullSafe(True), verdict) for verdict, met in requirements.items()]
     verdict = F.coalesce(*faults, F.lit(USABLE)).alias("verdict")
-    return sales.join(listed, "lylty_card_nbr", "left").select(*sales.columns, verdict)
+    looked_up = lookup_join(sales, listed, ["lylty_card_nbr"], "left", spread_by=sales.columns)
+    return looked_up.select(*sales.columns, verdict)
 
 
-def validate_sales_lines(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def validate_sales_lines(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Store usable and quarantined sales lines, and account for all lines and dollars by verdict."""
-    settings = load_settings()
-    sources = Sources.open(spark, data_dir, settings)
+    sources = scope.sources(spark, data_dir)
     sources.check(["article_sales", "card_detail"])
-    judged = with_verdict(sources["article_sales"], sources["card_detail"], settings.divisions)
+    judged = with_verdict(sources["article_sales"], sources["card_detail"], scope.settings.divisions)
     output = Dataset.at(spark, dataset)
     stored = output.replace_screened("sales_lines", judged, F.col("verdict") == USABLE)
     return stored.groupBy(week_of("start_txn_date").alias("ref_dt"), "verdict").agg(
@@ -74,9 +73,9 @@ def audit_keys(master: DataFrame, sales: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
-def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_key_audit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Card and product keys that are repeated, conflicting or missing, with the sales affected."""
-    sources = Sources.open(spark, data_dir)
+    sources = scope.sources(spark, data_dir)
     sales, findings = sources["article_sales"], ["problem", "master_rows", "sales_lines"]
     cards = audit_keys(sources["card_detail"], sales, ["lylty_card_nbr"]).selectExpr(
         "'card' AS source", "lylty_card_nbr AS key_value", "0 AS division_nbr", *findings

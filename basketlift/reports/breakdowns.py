@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.ranks import medians
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
 from basketlift.stages.clicks import flag_product_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
@@ -34,9 +34,9 @@ def roll_up(lift: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return as_doubles(totals.join(middle, "cell", "left").select("cell.*", "*").drop("cell"))
 
 
-def lift_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_rollup(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Lift by week, responder class and value segment, with every subtotal."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     lift = study.lift.join(study.cohorts.where("is_target"), CUSTOMER_WEEK)
     return roll_up(lift, ["ref_dt", "responder_class", "cvm"])
 
@@ -56,9 +56,9 @@ def trend(report: DataFrame) -> DataFrame:
     )
 
 
-def lift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_trend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly lift over time, and grossed up for the audience that could not be identified."""
-    return trend(SearchAdStudy.open(spark, data_dir).report)
+    return trend(scope.study(spark, data_dir).report)
 
 
 def credit_ad_segments(lift: DataFrame, led_baskets: DataFrame, group_ids: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def credit_ad_segments(lift: DataFrame, led_baskets: DataFrame, group_ids: DataF
     )
 
 
-def lift_by_ad_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_by_ad_segment(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly lift credited to the product groups and keywords that brought each customer in."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     lift = study.lift
-    led_baskets = with_last_click(study.ad_period_baskets, study.clicks, study.band)
+    led_baskets = with_last_click(study.clicker_baskets, study.clicks, study.band)
     return credit_ad_segments(lift, led_baskets, study.group_ids)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from basketlift.operators.kernels import rake_cells
 from basketlift.operators.salting import broadcast_if_small
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.sources.schemas import PLACEHOLDERS
+from basketlift.stages.cohorts import CUSTOMER_WEEK, marketing_holdouts
 from basketlift.stages.matching import pair_members, rank_quartile
 from basketlift.stages.spend import with_outcome
 
@@ -52,9 +54,9 @@ def event_study(
     )
 
 
-def lift_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_event_study(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Matched pairs before and after responding, which shows earlier gaps and whether lift lasts."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return event_study(study.pairs, study.week_spend)
 
 
@@ -75,9 +77,9 @@ def compare_within_strata(outcomes: DataFrame, stratum: Sequence[str]) -> DataFr
     )
 
 
-def stratified_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_lift(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Lift without pairs: all targets against all controls of the same segment and spend quartile."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     quartile = rank_quartile(study.settings.matching.features, "spend_26wk")
     outcomes = with_outcome(study.pool.withColumn("quartile", quartile), study.week_spend)
     return compare_within_strata(outcomes, ["cvm", "quartile"])
@@ -100,9 +102,53 @@ def rake(customers: DataFrame, groupings: Sequence[str], sweeps: int = 20) -> Da
     return controls.join(broadcast_if_small(weights), cell).select("ref_dt", "crn", "weight")
 
 
-def raked_control_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def raked_control_weights(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weights that give the controls the treated cohort's mix of segments and spend quartiles."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     features = study.settings.matching.features
     quartiles = {f"{name}_quartile": rank_quartile(features, name) for name in ("spend_8wk", "spend_26wk")}
     return rake(study.pool.withColumns(quartiles), ["cvm", *quartiles])
+
+
+def experiment_arms(segments: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """Every scored (`ref_dt`, `crn`) of a real customer, and whether it `is_held_out` on that Monday."""
+    customers = segments.where(~F.col("crn").isin(*PLACEHOLDERS)).select(*CUSTOMER_WEEK)
+    inside = F.expr("crn = held_crn AND ref_dt BETWEEN control_start_date AND control_end_date")
+    spanned = customers.join(marketing_holdouts(holdouts), inside, "left")
+    return spanned.groupBy(*CUSTOMER_WEEK).agg((F.count("held_crn") > 0).alias("is_held_out"))
+
+
+def reconcile(outcomes: DataFrame, lift: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The weekly gap in `outcome` between the arms, beside what ads and campaigns claim of the marketed."""
+    marketed, held_out = "FILTER (WHERE NOT is_held_out)", "FILTER (WHERE is_held_out)"
+    return (
+        outcomes.join(lift.select(*CUSTOMER_WEEK, "inc_sale"), CUSTOMER_WEEK, "left")
+        .join(campaigns, CUSTOMER_WEEK, "left")
+        .groupBy("ref_dt")
+        .agg(
+            F.expr(f"count(*) {marketed} AS marketed"),
+            F.expr(f"count(*) {held_out} AS held_out"),
+            F.expr(f"array(sum(outcome) {marketed}, sum(outcome) {held_out}) AS spent"),
+            F.expr(f"array(var_samp(outcome) {marketed}, var_samp(outcome) {held_out}) AS variance"),
+            F.expr(f"double(coalesce(sum(inc_sale) {marketed}, 0)) AS ads_claimed"),
+            F.expr(f"double(coalesce(sum(btl_inc_sale) {marketed}, 0)) AS campaigns_claimed"),
+        )
+        .where("marketed > 0 AND held_out > 0")
+        .selectExpr(
+            "ref_dt",
+            "marketed",
+            "held_out",
+            "double(spent[0]) / marketed - double(spent[1]) / held_out AS mean_lift",
+            "sqrt(variance[0] / marketed + variance[1] / held_out) AS standard_error",
+            "mean_lift * marketed AS total_lift",
+            "ads_claimed",
+            "campaigns_claimed",
+        )
+    )
+
+
+def holdout_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The lift of all marketing by the hold-out experiment, non-buyers included, against what is claimed."""
+    study = scope.study(spark, data_dir)
+    lift, arms = study.lift, experiment_arms(study.segments, study.sources["control_group"])
+    return reconcile(with_outcome(arms, study.week_spend), lift, study.campaigns)

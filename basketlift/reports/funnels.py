@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.plans.study import SearchAdStudy
 from basketlift.stages.cohorts import CUSTOMER_WEEK, memberships
 from basketlift.stages.purchases import click_weeks
@@ -28,9 +29,9 @@ def attrition(study: SearchAdStudy) -> DataFrame:
     )
 
 
-def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_attrition(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How many responders are lost at each stage between attribution and the reported lift."""
-    return attrition(SearchAdStudy.open(spark, data_dir))
+    return attrition(scope.study(spark, data_dir))
 
 
 def contamination(study: SearchAdStudy) -> DataFrame:
@@ -46,9 +47,9 @@ def contamination(study: SearchAdStudy) -> DataFrame:
     return customers.where("buyers").groupBy("ref_dt").agg(*counts)
 
 
-def holdout_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_contamination(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How many held-out buyers were reached by ads or campaigns, including those used as controls."""
-    return contamination(SearchAdStudy.open(spark, data_dir))
+    return contamination(scope.study(spark, data_dir))
 
 
 def retention(responders: DataFrame, week_spend: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def retention(responders: DataFrame, week_spend: DataFrame) -> DataFrame:
     return observed.drop("last_week").join(active, [*cohort, "weeks_since"], "left").fillna(0)
 
 
-def responder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def responder_retention(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """After a customer's first ad response: how many keep buying, and how many respond again."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return retention(study.treated, study.week_spend)

@@ -11,7 +11,7 @@ from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import HOUR, mondays_between, utc_date, utc_week
 from basketlift.operators.bands import Band, while_in_band
 from basketlift.operators.running import state_at
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, at_purchase_time, direct_purchases
 from basketlift.stages.journeys import led_purchases, with_last_click, with_next_basket
@@ -22,10 +22,10 @@ WINDOW_HOURS = (1, 24, 72, 192, 336)
 _SHARE = "decimal(34,18)"
 
 
-def last_click_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_click_baskets(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each basket that followed an ad click, attributed to the last such click."""
-    study = SearchAdStudy.open(spark, data_dir)
-    return as_doubles(with_last_click(study.ad_period_baskets, study.resolved_clicks, study.band))
+    study = scope.study(spark, data_dir)
+    return as_doubles(with_last_click(study.clicker_baskets, study.resolved_clicks, study.band))
 
 
 def share_credit(led_baskets: DataFrame, clicks: DataFrame, band: Band) -> DataFrame:
@@ -53,10 +53,10 @@ def share_credit(led_baskets: DataFrame, clicks: DataFrame, band: Band) -> DataF
     return as_doubles(taken.groupBy("ref_dt", "segment").agg(*[F.sum(c).alias(c) for c in credits]))
 
 
-def multi_touch_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_credit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Baskets and spend per week and ad segment, shared equally among all leading clicks."""
-    study = SearchAdStudy.open(spark, data_dir)
-    led_baskets = with_last_click(study.ad_period_baskets, study.resolved_clicks, study.band)
+    study = scope.study(spark, data_dir)
+    led_baskets = with_last_click(study.clicker_baskets, study.resolved_clicks, study.band)
     return share_credit(led_baskets, study.resolved_clicks, study.band)
 
 
@@ -76,10 +76,10 @@ def purchase_lags(clicks: DataFrame, baskets: DataFrame, band: Band) -> DataFram
     return lags.withColumn("cumulative_rate", rate).where("conversions > 0").drop("clicks")
 
 
-def click_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_to_purchase_lag(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How long customers take to buy after product and generic clicks."""
-    study = SearchAdStudy.open(spark, data_dir)
-    return purchase_lags(study.clicks, study.ad_period_baskets, study.band)
+    study = scope.study(spark, data_dir)
+    return purchase_lags(study.clicks, study.clicker_baskets, study.band)
 
 
 def responders_by_window(
@@ -129,7 +129,9 @@ def responders_by_window(
     )
 
 
-def attribution_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_window_sensitivity(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """How responder counts depend on the time allowed between click and purchase."""
-    study = SearchAdStudy.open(spark, data_dir)
-    return responders_by_window(study.clicks, study.ad_period_articles, study.group_articles)
+    study = scope.with_settings(attribution_hours=max(WINDOW_HOURS)).study(spark, data_dir)
+    return responders_by_window(study.clicks, study.clicker_articles, study.group_articles)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from basketlift.functions.segments import is_known_segment
 from basketlift.operators.histogram import histograms
 from basketlift.operators.running import running_by_value
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.matching import align_segments
 from basketlift.stages.spend import SPEND_FEATURES
 
 CALIPERS_PERMILLE = (1, 5, 20, 100, 1000)
+POPULATION_KEY = ["ref_dt", "population", "feature"]
 
 
 def segment_mix(cohorts: DataFrame) -> DataFrame:
@@ -36,25 +37,29 @@ def segment_mix(cohorts: DataFrame) -> DataFrame:
     )
 
 
-def cohort_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_segment_mix(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each week's segment mix, showing unknown codes, dropped controls and unserved segments."""
-    return segment_mix(SearchAdStudy.open(spark, data_dir).cohorts)
+    return segment_mix(scope.study(spark, data_dir).cohorts)
 
 
-def population_histograms(cohorts: DataFrame, pairs: DataFrame, bins: int = 10) -> DataFrame:
-    """Weekly histograms of both cohorts' spend features and of the pairs' distance."""
-    keys = ["ref_dt", "population", "feature"]
-    values = (
+def population_values(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each `value` of both cohorts' spend features and of the pairs' distance, by `POPULATION_KEY`."""
+    return (
         cohorts.withColumn("population", F.expr("if(is_target, 'target', 'control')"))
         .unpivot(["ref_dt", "population"], list(SPEND_FEATURES), "feature", "value")
         .union(pairs.selectExpr("ref_dt", "'matched'", "'dist_0'", "dist_0 AS value"))
     )
-    return histograms(values, keys, "value", bins).withColumnRenamed("count", "customers")
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_histograms(cohorts: DataFrame, pairs: DataFrame, bins: int = 10) -> DataFrame:
+    """Weekly histograms of both cohorts' spend features and of the pairs' distance."""
+    counted = histograms(population_values(cohorts, pairs), POPULATION_KEY, "value", bins)
+    return counted.withColumnRenamed("count", "customers")
+
+
+def feature_histograms(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The distribution of each numeric feature for targets, controls and matched pairs."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return population_histograms(study.cohorts, study.pairs)
 
 
@@ -100,9 +105,9 @@ def balance(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def match_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_balance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Whether matching made the controls resemble the treated customers in earlier spend."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return balance(study.cohorts, study.pairs)
 
 
@@ -120,9 +125,9 @@ def reuse(pool: DataFrame, pairs: DataFrame) -> DataFrame:
     return weekly.where("pairs > 0")
 
 
-def control_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_reuse(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How heavily each week's pairs lean on a few control customers."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return reuse(study.pool, study.pairs)
 
 
@@ -145,7 +150,7 @@ def lift_within_calipers(
     )
 
 
-def caliper_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def caliper_sensitivity(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How weekly lift changes when poorly matched pairs are left out."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return lift_within_calipers(study.lift, study.pairs)

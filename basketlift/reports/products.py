@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, with_reached
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, direct_purchases
 from basketlift.stages.journeys import led_purchases, with_last_click
@@ -34,10 +34,10 @@ def group_conversion(
     )
 
 
-def product_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_group_performance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly clicks, customers and conversion of every clicked ad product group."""
-    study = SearchAdStudy.open(spark, data_dir)
-    return group_conversion(study.clicks, study.ad_period_articles, study.group_articles, study.band)
+    study = scope.study(spark, data_dir)
+    return group_conversion(study.clicks, study.clicker_articles, study.group_articles, study.band)
 
 
 def direct_buyers(
@@ -91,10 +91,12 @@ def best_sellers(buyers: DataFrame, lines: DataFrame, holders: DataFrame, top: i
     )
 
 
-def top_direct_articles(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def top_direct_articles(
+    spark: SparkSession, data_dir: str, top: int = 20, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Each week's articles ranked by spend that directly followed their ads, with new buyers."""
-    study = SearchAdStudy.open(spark, data_dir)
-    buyers = direct_buyers(study.clicks, study.ad_period_articles, study.group_articles, study.band)
+    study = scope.study(spark, data_dir)
+    buyers = direct_buyers(study.clicks, study.clicker_articles, study.group_articles, study.band)
     return best_sellers(buyers, study.lines, study.holders, top)
 
 
@@ -114,11 +116,11 @@ def halo(
     return ranked.select("group_id", "position", "article_nbr", "baskets", "halo_spend")
 
 
-def halo_articles(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def halo_articles(spark: SparkSession, data_dir: str, top: int = 5, scope: Scope = EVERYTHING) -> DataFrame:
     """The other articles that customers buy after clicking each product group."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     product_clicks = at_click_time(study.clicks.where("is_product"))
-    articles = materialize(led_purchases(study.ad_period_articles, product_clicks, study.band))
+    articles = materialize(led_purchases(study.clicker_articles, product_clicks, study.band))
     baskets = articles.groupBy("crn", "start_txn_time").agg(F.sum("spend").alias("spend"))
     won = with_last_click(baskets, study.clicks, study.band).withColumnRenamed("segment", "group_id")
     return halo(won.join(study.group_ids, "group_id"), articles, study.group_articles, top)

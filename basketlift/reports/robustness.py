@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.money import as_doubles
 from basketlift.plans.digital import StoreVisitStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.plans.study import SearchAdStudy, Study
 from basketlift.quality.households import find_households
 from basketlift.reports.uncertainty import standard_errors
@@ -28,9 +30,21 @@ def placebo(study: Study, seed: int = 0) -> DataFrame:
     return standard_errors(sham.lift).withColumn("false_alarm", F.expr("ci_low > 0 OR ci_high < 0"))
 
 
-def placebo_lift(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The weekly lift found where nobody was treated. Frequent false alarms mean a biased method."""
-    return placebo(SearchAdStudy.open(spark, data_dir), seed)
+def placebo_lift(
+    spark: SparkSession, data_dir: str, draws: int = 5, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Per week, how often placebo draws find lift where nobody was treated; well over 5% means bias."""
+    trials = map_concurrently(spark, partial(placebo, scope.study(spark, data_dir)), range(draws))
+    return (
+        reduce(DataFrame.union, trials)
+        .groupBy("ref_dt")
+        .agg(
+            F.expr("count(false_alarm) AS draws"),
+            F.expr("count_if(false_alarm) AS false_alarms"),
+            F.expr("avg(int(false_alarm)) AS false_alarm_rate"),
+            F.expr("avg(mean_lift) AS mean_lift"),
+        )
+    )
 
 
 def spillover(lift: DataFrame, clicked_weeks: DataFrame, households: DataFrame) -> DataFrame:
@@ -59,9 +73,9 @@ def spillover(lift: DataFrame, clicked_weeks: DataFrame, households: DataFrame)
     )
 
 
-def household_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_spillover(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Whether lift shrinks when the control was exposed to ads, themselves or through housemates."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     households = find_households(study.sources["identity_map"], study.sources["card_detail"])
     return spillover(study.lift, click_weeks(study.clicks, study.lead_days), households)
 
@@ -82,9 +96,9 @@ def compare_lift(base: DataFrame, other: DataFrame, name: str) -> DataFrame:
     return as_doubles(weekly)
 
 
-def feature_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_rule_sensitivity(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """What changes if targets' earlier spend is measured by the controls' rule, voids left out."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     uniform = study.sibling(SearchAdStudy)
     uniform.settings, uniform.treated = replace(study.settings, uniform_features=True), study.treated
     return compare_lift(study.lift, uniform.lift, "uniform")
@@ -107,7 +121,7 @@ def overlap(ad_lift: DataFrame, visit_lift: DataFrame) -> DataFrame:
     )
 
 
-def treatment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_overlap(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How much lift the combined figure counts twice, once for search ads and once for visits."""
-    ads = SearchAdStudy.open(spark, data_dir)
+    ads = scope.study(spark, data_dir)
     return overlap(*map_concurrently(spark, attrgetter("lift"), [ads, ads.sibling(StoreVisitStudy)]))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.dataset import Dataset
-from basketlift.sources.tables import Sources
 from basketlift.stages.clicks import usable_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.spend import spend_by_week
@@ -41,9 +40,11 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_ad_reach(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def approx_ad_reach(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Distinct devices per ad segment and week. The stored sketches answer any other period too."""
-    sketches = reach_sketches(Sources.open(spark, data_dir)["ad_click"])
+    sketches = reach_sketches(scope.sources(spark, data_dir)["ad_click"])
     return estimate_reach(Dataset.at(spark, dataset).replace("reach_sketches", sketches))
 
 
@@ -64,7 +65,7 @@ def spend_quantiles(
     )
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Percentiles of weekly spend per value segment, to set bands and spot outliers."""
-    study = SearchAdStudy.open(spark, data_dir)
+    study = scope.study(spark, data_dir)
     return spend_quantiles(spend_by_week(study.daily_spend()), study.segments)

@@ -1,17 +1,13 @@
-WITH observed AS (
-    SELECT ref_dt, if(is_target, 'target', 'control') AS population, feature, x FROM cohort_values
-    UNION ALL
-    SELECT ref_dt, 'matched', 'dist_0', dist_0 FROM match_controls
-), bins AS (
+WITH bins AS (
     SELECT ref_dt, population, feature, unnest(range(1, 11))::INT AS bin,
            min(x) - if(max(x) - min(x) <= 1e-12, 0.5, 0) AS range_low,
            max(x) + if(max(x) - min(x) <= 1e-12, 0.5, 0) AS range_high
-    FROM observed
+    FROM population_values
     GROUP BY ref_dt, population, feature
 )
 SELECT bins.*,
        count(*) FILTER (bin = least(floor(10 * (x - range_low) / (range_high - range_low) + 1e-9), 9) + 1)
            AS customers
 FROM bins
-JOIN observed USING (ref_dt, population, feature)
+JOIN population_values USING (ref_dt, population, feature)
 GROUP BY ALL

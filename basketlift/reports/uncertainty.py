@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.salting import across_all_partitions
-from basketlift.plans.study import SearchAdStudy
+from basketlift.plans.scope import EVERYTHING, Scope
 from basketlift.sources.scratch import materialize
 
 Z_95 = 1.96
@@ -52,9 +52,9 @@ def standard_errors(lift: DataFrame) -> DataFrame:
     )
 
 
-def lift_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_standard_errors(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Error bars on each week's mean lift, allowing for controls that serve several pairs."""
-    return standard_errors(SearchAdStudy.open(spark, data_dir).lift)
+    return standard_errors(scope.study(spark, data_dir).lift)
 
 
 def bootstrap(lift: DataFrame, replicates: int = 1000, seed: int = 0) -> DataFrame:
@@ -99,9 +99,11 @@ def bootstrap(lift: DataFrame, replicates: int = 1000, seed: int = 0) -> DataFra
     return resampled.select(*weekly.columns, "boot_se", "boot_low", "boot_high")
 
 
-def bootstrap_lift_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_lift_interval(
+    spark: SparkSession, data_dir: str, seed: int = 0, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The uncertainty of each week's mean lift by resampling, without assuming a normal error."""
-    return bootstrap(SearchAdStudy.open(spark, data_dir).lift, seed=seed)
+    return bootstrap(scope.study(spark, data_dir).lift, seed=seed)
 
 
 def _per_control(lift: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlift.quality.feeds import KEY_KINDS, approx_heavy_keys, heavy_values
 from basketlift.reports.cross_checks import raked_control_weights
 from basketlift.reports.markov import markov_channel_credit, removal_effects
+from basketlift.reports.robustness import placebo, placebo_lift
 from basketlift.reports.sketches import (
     PERCENTILES,
     approx_ad_reach,
@@ -177,3 +179,15 @@ def test_markov_credit_equals_iterating_the_chain_of_assembled_paths(spark, data
 
 def test_no_purchase_gives_no_removal_effect():
     assert removal_effects(Counter({("start", "web"): 2, ("web", "lost"): 2})) == {"web": None}
+
+
+@pytest.mark.usefixtures("shared_stages")
+def test_placebo_draws_differ_and_their_false_alarms_are_counted(spark, awkward_dir, open_shared):
+    draws = [placebo(open_shared(spark, awkward_dir), seed).toArrow() for seed in range(2)]
+
+    result = placebo_lift(spark, awkward_dir, draws=2).toPandas().set_index("ref_dt")
+
+    assert_same(draws[0], stated(awkward_dir, "placebo_draw"))
+    weekly = pa.concat_tables(draws).to_pandas().astype({"false_alarm": float}).groupby("ref_dt")
+    assert (weekly.mean_lift.nunique() == 2).any()
+    assert result.false_alarm_rate.to_dict() == pytest.approx(weekly.false_alarm.mean().to_dict())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlift.models import conversion, propensity, value_tiers
-from basketlift.models.expected_spend import customer_uplift_scores, score_uplift
+from basketlift.models.expected_spend import UPLIFT_QUALITY, customer_uplift_scores, score_uplift
 from basketlift.models.linear import LinearModel, fit_least_squares, fit_logistic
 from basketlift.stages.matching import RANK_COLUMNS
 from basketlift.stages.spend import spend_panel
@@ -107,6 +107,8 @@ def test_uplift_recovers_a_planted_effect_on_unseen_customers(spark, dataset):
     assert (result.uplift - result.effect).abs().max() < 2
     assert result.groupby("decile").effect.mean().is_monotonic_decreasing
     assert result.decile.value_counts().to_dict() == pytest.approx(dict.fromkeys(range(1, 11), 100), abs=2)
+    quality = dataset.read(UPLIFT_QUALITY).collect()
+    assert len(quality) == 2 and all(row.rmse < 6 < row.baseline_rmse for row in quality)
 
 
 def test_uplift_scores_every_customer_once(spark, data_dir):
