@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlift.llm.columns import text_or_empty
+from basketlift.llm.columns import let, running, text_or_empty
 from basketlift.llm.suffixes import SortedBucket, find_segments, lead_bytes
 from basketlift.llm.tables import attach, limit_arrow_batches
 from basketlift.operators.salting import across_all_partitions, broadcast_if_small, unused_name
@@ -67,24 +67,13 @@ def remove_repeated_substrings(
     digest = F.substring(F.unhex(F.sha2(content, 256)), 1, 12)
     corpus = docs.select(digest.alias("digest"), content.alias("text"))
     covered = _covered_stretches(corpus, window, bucket_rows)
-    by_text = covered.groupBy("digest").agg(F.collect_set(F.array("start", "end")))
-
-    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
-    def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-        edits = zip(texts.to_pylist(), stretches.to_pylist())
-        results = [found and _cut(text, found) for text, found in edits]
-        span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
-
-    edit = unused_name("edit", docs)
-    marked = attach(docs, digest, by_text, edit, F.col(id_column))
-    # Texts without a repeat stay in the JVM.
-    edited = marked.withColumn(edit, cut(F.when(F.col(edit).isNotNull(), content), edit))
-    outcome = {
-        "removed_spans": F.coalesce(F.col(edit)["spans"], F.array()),
-        "kept_bytes": F.coalesce(F.col(edit)["kept"], content),
-    }
-    return edited.withColumns(outcome).drop(edit)
+    stretches = covered.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    runs = stretches.select("digest", let(F.sort_array("stretches"), _maximal_runs))
+
+    found = unused_name("runs", docs)
+    spans = F.coalesce(F.col(found), F.array())
+    outcome = {"removed_spans": spans, "kept_bytes": let(content, lambda whole: _outside(whole, spans))}
+    return attach(docs, digest, runs, found, F.col(id_column)).withColumns(outcome).drop(found)
 
 
 def _covered_stretches(texts: DataFrame, window: int, bucket_rows: int) -> DataFrame:
@@ -219,13 +208,25 @@ def _repeats_in_bucket(bucket: pa.Table, window: int, boundaries: list[Splitter]
     return pa.concat_tables(found).combine_chunks()
 
 
-def _cut(text: bytes, stretches: list[list[int]]) -> tuple[list[tuple[int, int]], bytes]:
-    """The maximal runs that the stretches form, and the bytes outside of them."""
-    runs = []
-    for start, end in sorted(stretches):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], end))
-        else:
-            runs.append((start, end))
-    edges = [0, *(edge for run in runs for edge in run), len(text)]
-    return runs, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+def _maximal_runs(ordered: Column) -> Column:
+    """The runs that stretches, ordered by their start, form where they touch or overlap."""
+
+    def runs(reach: Column) -> Column:
+        def run(first: Column, following: Column) -> Column:
+            start, end = ordered[first]["start"], reach[F.coalesce(following, F.size(ordered))]
+            return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
+
+        places = F.sequence(F.lit(0), F.size(ordered) - 1)
+        firsts = F.filter(places, lambda at: (at == 0) | (ordered[at]["start"] > reach[at]))
+        return let(firsts, lambda found: F.zip_with(found, F.slice(found, 2, F.size(found)), run))
+
+    return let(running(ordered["end"], F.greatest), runs)
+
+
+def _outside(content: Column, runs: Column) -> Column:
+    """The bytes around some runs. Only strings can be joined in one step, and the casts change no byte."""
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.substr(content, start + 1, F.coalesce(end, F.length(content)) - start).cast("string")
+
+    return F.concat_ws("", F.zip_with(F.array_prepend(runs["end"], 0), runs["start"], gap)).cast("binary")
