@@ -105,7 +105,9 @@ def _distinct(texts: DataFrame) -> DataFrame:
 
 def _candidate_places(texts: DataFrame, window: int) -> DataFrame:
     """Per `digest`, the `places` of the suffixes whose leading bytes hash like another suffix's."""
-    leads = texts.mapInArrow(partial(_hash_leads, window=window), "digest binary, place long, lead long")
+    # Sorting gives a task that is run again the same batches, and so sends each row the same way.
+    ordered = texts.sortWithinPartitions("digest")
+    leads = ordered.mapInArrow(partial(_hash_leads, window=window), "digest binary, place long, lead long")
     # A lead that a batch already knows to repeat is null. Its rows need not meet, so none is hot.
     meeting = Window.partitionBy(F.coalesce("lead", F.xxhash64("digest", "place")))
     shared = leads.withColumn("met", F.count("*").over(meeting)).where("met > 1 OR lead IS NULL")
