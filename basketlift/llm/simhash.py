@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketlift.llm.arrays import ranges
 from basketlift.llm.columns import text_or_empty
-from basketlift.llm.tables import attach, document_key, limit_arrow_batches
+from basketlift.llm.tables import document_key, limit_arrow_batches
 from basketlift.operators.components import connected_components
 from basketlift.operators.salting import across_all_partitions, lookup_join, unused_name
 from basketlift.sources.scratch import materialize
@@ -96,14 +96,21 @@ def _members(
         )
     )
     # Copies meet as one fingerprint, however many they are.
-    classes = materialize(printed.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("first")))
+    itself = F.struct("key", "doc_id")
+    classes = materialize(
+        printed.groupBy("fingerprint").agg(F.min(itself).alias("first"), F.count("*").alias("rows"))
+    )
     roots = connected_components(similar_fingerprints(classes, max_distance)).toDF("fingerprint", "root")
     firsts = classes.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("linked_first"))
     linked = lookup_join(roots, firsts, ["root"], "inner", spread_by=["fingerprint"])
-    named = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked_first", "first").alias("first")
+    # Most documents are alone in their component, and need no entry.
+    shared = (
+        classes.where("rows > 1")
+        .join(linked, "fingerprint", "full")
+        .select("fingerprint", F.coalesce("linked_first", "first").alias("first"))
     )
-    return lookup_join(printed, named, ["fingerprint"], "inner", spread_by=["key"])
+    members = lookup_join(printed, shared, ["fingerprint"], "left", spread_by=["key"])
+    return members.withColumn("first", F.coalesce("first", itself))
 
 
 def similar_fingerprints(distinct: DataFrame, max_distance: int, list_rows: int = LIST_ROWS) -> DataFrame:
