@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.tables import attach
 from basketlift.operators.salting import lookup_join, unused_name
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,29 +40,28 @@ def judge_urls(
     subdomains if the URL's path starts with the rule's. The longest rule wins, then the one with the
     longer host, then block over allow. Without a rule the verdict is `default`.
 
-    Each address is expanded into the host suffixes and path prefixes that a rule could have. These
-    meet the rules on the first `prefix_bytes` of their SHA-256, and the whole digest confirms a hit.
+    Each address is expanded into its host suffixes, and each suffix into the path prefixes as long as
+    some rule for it. These meet the rules on the first `prefix_bytes` of their SHA-256, and the whole
+    digest confirms a hit.
 
     A URL that is null or lacks `://` has an empty host and path, and any URL without a host is
     blocked. A rule without a host or a known verdict is ignored, and a null path fits every path.
     Repeated pages are all returned and repeated rules count once; either table may be empty. The id
     only spreads the pages of a hot address, and may be null.
     """
-    listed = materialize(_listed(rules, prefix_bytes))
-    # There are no more distinct lengths than the longest rule has characters.
-    depths, lengths = listed.agg(F.collect_set("depth"), F.collect_set("path_chars")).first()
+    listed = materialize_table(_listed(rules, prefix_bytes))
+    depth, path_chars = (most or 0 for most in listed.agg(F.max("depth"), F.max("path_chars")).first())
 
     url = text_or_empty(url_column)
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": _lower_ascii(host), "path": path})
     # No rule looks beyond this much of a URL, so URLs that agree on it are judged together.
     address = F.struct(
-        F.substring_index("host", ".", -max(depths, default=0)).alias("host"),
-        F.substring("path", 1, max(lengths, default=0)).alias("path"),
+        F.substring_index("host", ".", -depth).alias("host"),
+        F.substring("path", 1, path_chars).alias("path"),
     )
-    expressions = _expressions(located.select(address.alias("address")).distinct(), depths, lengths)
-    probes = expressions.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
-    hits = lookup_join(probes, listed, ["prefix"], "inner", spread_by=["address"])
+    expressions = _expressions(located.select(address.alias("address")).distinct(), listed, prefix_bytes)
+    hits = lookup_join(expressions, listed, ["prefix"], "inner", spread_by=["address"])
     precedence = F.struct(F.length("rule"), "depth", F.col("verdict") == BLOCK)
     decided = (
         hits.where("digest = rule_digest")
@@ -78,7 +77,8 @@ def judge_urls(
 
 def _listed(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    rule = F.concat(_lower_ascii(F.col("host")), text_or_empty("path"))
+    host = _lower_ascii(F.col("host"))
+    rule = F.concat(host, text_or_empty("path"))
     return usable.select(
         rule.alias("rule"),
         "verdict",
@@ -86,21 +86,21 @@ def _listed(rules: DataFrame, prefix_bytes: int) -> DataFrame:
         F.length(text_or_empty("path")).alias("path_chars"),
         _digest(rule).alias("rule_digest"),
         F.substring(_digest(rule), 1, prefix_bytes).alias("prefix"),
+        F.substring(_digest(host), 1, prefix_bytes).alias("host_prefix"),
     ).distinct()
 
 
-def _expressions(addresses: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
-    """The `digest` of every host suffix of one of these depths with every path prefix of these lengths."""
-
-    def suffix(depth: Column) -> Column:
-        return F.call_function("substring_index", F.col("address.host"), F.lit("."), -depth)
-
-    suffixes = F.transform(F.lit(depths).cast("array<int>"), suffix)
-    prefixes = F.transform(F.lit(lengths).cast("array<int>"), lambda chars: F.left("address.path", chars))
-    return (
-        addresses.withColumn("host", F.explode(F.array_distinct(suffixes)))
-        .withColumn("path", F.explode(F.array_distinct(prefixes)))
-        .select("address", _digest(F.concat("host", "path")).alias("digest"))
+def _expressions(addresses: DataFrame, listed: DataFrame, prefix_bytes: int) -> DataFrame:
+    """The `digest` and `prefix` of each host suffix and path prefix of an `address` that could be listed."""
+    labels = F.split("address.host", r"\.")
+    suffixes = F.transform(labels, lambda _, at: F.concat_ws(".", F.slice(labels, at + 1, F.size(labels))))
+    hosts = addresses.withColumn("host", F.explode(suffixes))
+    hashed = hosts.withColumn("host_prefix", F.substring(_digest(F.col("host")), 1, prefix_bytes))
+    # A host has no more distinct lengths than its longest rule has characters.
+    lengths = listed.select("host_prefix", "path_chars").distinct()
+    digest = _digest(F.concat("host", F.left("address.path", "path_chars")))
+    return lookup_join(hashed, lengths, ["host_prefix"], "inner", spread_by=["address"]).select(
+        "address", digest.alias("digest"), F.substring(digest, 1, prefix_bytes).alias("prefix")
     )
 
 
