@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,22 @@ from basketlift.llm.tables import limit_arrow_batches
 # The pre-token pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. They are split like unassigned code
+# points, as tiktoken does, so that a newer `regex` module gives the same ids.
+_RECENT_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES) + "]"
+
+_NONE = -1
+_PIECES_PER_MERGE = 8192
 _MEMO_ENTRIES = 500_000
-_MEMO_CHARS = 32
+_MEMO_BYTES = 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,11 +64,7 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, split = _PackedIds(vocabulary.value).__getitem__, regex.compile(pattern).findall
-        for texts in batches:
-            packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        return map(Encoder(vocabulary.value, pattern).encode, batches)
 
     return docs.withColumn("token_ids", encode(text_or_empty(text_column)))
 
@@ -79,94 +90,133 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
 
 
 class RankQueue:
-    """Positions in one bucket per merge rank, under a tree of 64-bit words that marks the filled ones."""
+    """Positions in one heap per merge rank, under a tree of 64-bit words that marks the filled ones."""
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[int]] = {}
+        self._lowest = 0
         self._levels = []
         while ranks > 1:
             ranks = (ranks + 63) // 64
             self._levels.append([0] * ranks)
 
-    def push(self, rank: int, position: int) -> None:
-        """Queue a position under a rank."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Queue ascending positions under a rank that has none."""
+        self._buckets[rank] = positions
+        self._lowest = min(self._lowest, rank)
         for words in self._levels:
             words[rank >> 6] |= 1 << (rank & 63)
             rank >>= 6
 
-    def pop(self) -> tuple[int, int]:
-        """Take the lowest rank, found by the first set bit of each level, and its leftmost position."""
+    def push(self, rank: int, position: int) -> None:
+        """Queue a position under a rank."""
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
+        else:
+            self.fill(rank, [position])
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take the lowest rank and its leftmost position until none is left; more may come meanwhile."""
+        while self._buckets:
+            rank = self._lowest = self._first_set()
+            bucket = self._buckets[rank]
+            while bucket and rank == self._lowest:
+                yield rank, heappop(bucket)
+            if not bucket:
+                self._clear(rank)
+
+    def _first_set(self) -> int:
         rank = 0
         for words in reversed(self._levels):
             word = words[rank]
             rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bit = rank
-            for words in self._levels:
-                words[bit >> 6] ^= 1 << (bit & 63)
-                bit >>= 6
-                if words[bit]:
-                    break
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is left empty.
-
-    The parts form a linked list by their first byte. A queued position is stale, and skipped, once
-    the pair that starts there no longer has the rank it was queued under.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pair_rank: list[int | None] = [None] * size
-
-    def offer(start: int) -> None:
-        end = following[following[start]]
-        pair_rank[start] = rank = ranks.get(piece[start:end]) if end <= size else None
-        if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start)
-    while queue.buckets:
-        rank, start = queue.pop()
-        if pair_rank[start] != rank:
-            continue
-        absorbed = following[start]
-        pair_rank[absorbed] = None
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        offer(start)
-        if start:
-            offer(preceding[start])
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PackedIds(dict):
-    """The ids of pre-tokens as 32-bit integers, merged on first sight and remembered within a bound."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
+        return rank
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_bytes(piece.encode(), self._ranks, self._queue), np.int32).tobytes()
-        if len(self) == _MEMO_ENTRIES:
-            self.clear()
-        if len(piece) <= _MEMO_CHARS:
-            self[piece] = packed
+    def _clear(self, rank: int) -> None:
+        del self._buckets[rank]
+        for words in self._levels:
+            words[rank >> 6] ^= 1 << (rank & 63)
+            rank >>= 6
+            if words[rank]:
+                break
+
+
+class Encoder:
+    """Encodes batches of texts. A pre-token is merged on first sight, and remembered within a bound."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._queue = RankQueue(max(ranks.values()) + 1)
+        singles = [bytes([value]) for value in range(256)]
+        self._byte_ranks = np.array([ranks[single] for single in singles], np.int32)
+        self._pair_ranks = np.array([[ranks.get(a + b, _NONE) for b in singles] for a in singles], np.int32)
+        self._memo: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
+        split = [pa.array(found, pa.binary()) for found in map(self._split, texts.to_pylist(), has_recent)]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        offsets, values = np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.int32)
+        ids = pa.ListArray.from_arrays(offsets, values).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
+
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+
+    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct pre-tokens, as 32-bit integers."""
+        packed = list(map(self._memo.get, pieces))
+        unseen = [at for at, ids in enumerate(packed) if ids is None]
+        if len(self._memo) > _MEMO_ENTRIES:
+            self._memo.clear()
+        for first in range(0, len(unseen), _PIECES_PER_MERGE):
+            places = unseen[first : first + _PIECES_PER_MERGE]
+            some = [pieces[at] for at in places]
+            for at, piece, ids in zip(places, some, self._merge(some)):
+                packed[at] = np.int32(self._ranks[piece]).tobytes() if piece in self._ranks else ids
+                if len(piece) <= _MEMO_BYTES:
+                    self._memo[piece] = packed[at]
         return packed
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge pre-tokens side by side in one linked list of parts, which are named by their first byte.
+
+        A queued position is stale, and skipped, once the pair that starts there no longer has the rank
+        it was queued under.
+        """
+        data, edges = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+        octets, is_edge = np.frombuffer(data, np.uint8), np.bincount(edges).astype(bool)
+        initial = np.where(is_edge[1:], _NONE, self._pair_ranks[octets, np.roll(octets, -1)])
+        order = np.argsort(initial, kind="stable")
+        queued, starts = np.unique(initial[order], return_index=True)
+        for rank, positions in zip(queued.tolist(), np.split(order, starts[1:])):
+            if rank != _NONE:
+                self._queue.fill(rank, positions.tolist())
+
+        ids, links = self._byte_ranks[octets], np.arange(len(data) + 1, dtype=np.int32)
+        token, pair_rank, following, preceding = map(memoryview, (ids, initial, links + 1, links - 1))
+        opens_piece, rank_of, push = is_edge.tobytes(), self._ranks.get, self._queue.push
+        for rank, start in self._queue.drain():
+            if pair_rank[start] != rank:
+                continue
+            absorbed = following[start]
+            following[start] = end = following[absorbed]
+            preceding[end], token[start] = start, rank
+            token[absorbed] = pair_rank[absorbed] = pair_rank[start] = _NONE
+            if not opens_piece[end] and (rank := rank_of(data[start : following[end]], _NONE)) != _NONE:
+                pair_rank[start] = rank
+                push(rank, start)
+            if not opens_piece[start]:
+                before = preceding[start]
+                pair_rank[before] = rank = rank_of(data[before:end], _NONE)
+                if rank != _NONE:
+                    push(rank, before)
+
+        parts = np.flatnonzero(ids != _NONE)
+        packed, cuts = ids[parts].tobytes(), (4 * np.searchsorted(parts, edges)).tolist()
+        return [packed[start:end] for start, end in pairwise(cuts)]
