@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from basketlift.operators.salting import broadcast_if_small
+from basketlift.operators.salting import lookup_join
 
 _ANCHOR_LENGTH = 4
 
@@ -35,7 +35,7 @@ def join_on_containment(texts: DataFrame, patterns: DataFrame, key: str) -> Data
         )
     )
     return (
-        anchors.join(broadcast_if_small(lengths), [key, "anchor"])
+        lookup_join(anchors, lengths, [key, "anchor"], "inner", spread_by=["text"])
         .where("start + size - 1 <= length(text)")
         .selectExpr(key, "text", "substr(text, start, size) AS pattern")
         .join(patterns, [key, "pattern"], "left_semi")

@@ -42,8 +42,8 @@ def _json_bytes(rows: DataFrame) -> int:
 
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether the sizes of its files put a side within the session's own limit, with no need to measure."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -65,10 +65,13 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with few rows per key, however skewed `rows` are.
 
-    A table that measures small is broadcast. Otherwise the rows of each hot key are dealt into pieces
-    by the hash of `spread_by`, which should vary within a key, and the table's rows are copied to each.
+    A table that measures small is broadcast, and few `rows` need no care. Otherwise the rows of each hot
+    key are dealt into pieces by the hash of `spread_by`, which should vary within a key, and the table's
+    rows are copied to each.
     """
     keys = list(keys)
+    if not _is_broadcast_by_spark(table) and _is_broadcast_by_spark(rows):
+        return rows.join(table, keys, how)
     table, is_small = _sized(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)

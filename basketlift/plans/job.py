@@ -76,7 +76,7 @@ class LiftJob:
         """Store some stages in order, computing those between them that the study does not hold."""
         self.check_sources(*stages)
         actions = {
-            "attribution": self.store_treated,
+            "attribution": lambda: self.store_treated(["spend_history"] if "target" in stages else []),
             "target": self.store_targets,
             "control": self.store_controls,
             "match": lambda: self.match(self.study.targets, self.study.controls),
@@ -129,22 +129,22 @@ class LiftJob:
             raise MissingTableError(f"stage '{role}' has not stored these weeks in {self.dataset.path(name)}")
         return self.dataset.read(name).where(self.study.weeks.selects())
 
-    def store_treated(self) -> DataFrame:
-        """Stage 1: store the treated customers, and the working tables behind them."""
+    def store_treated(self, meanwhile: Sequence[str] = ()) -> DataFrame:
+        """Stage 1: store the treated customers and the working tables, and build other steps `meanwhile`."""
         self.check_sources("attribution")
         for name in self.study.shared_steps:
             self.study.share(name)
 
         def store(role: str) -> DataFrame:
-            if role == "attribution":
-                return self.study.treated
+            if role not in self.study.working_tables:
+                return getattr(self.study, role)
             rows = getattr(self.study, self.study.working_tables[role])
             if "ref_dt" in rows.columns:
                 return self.replace_weeks(role, rows)
             return self.dataset.replace(self.table(role), rows)
 
-        treated, *_ = map_concurrently(self.dataset.spark, store, ["attribution", *self.study.working_tables])
-        return self._store("attribution", treated)
+        map_concurrently(self.dataset.spark, store, ["treated", *self.study.working_tables, *meanwhile])
+        return self._store("attribution", self.study.treated)
 
     def store_targets(self) -> DataFrame:
         """Stage 2: store and export the target cohort."""

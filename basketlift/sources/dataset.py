@@ -113,9 +113,8 @@ class Dataset:
     ) -> None:
         """Replace the weeks found in `rows`, empty those of `weeks` that have no row, and keep the rest."""
         emptied = set(map(str, weeks))
-        if emptied:
-            emptied &= set(self.week_folders(name))
-        self._swap_in(name, rows.schema, _by_week(rows, order_by), "ref_dt", emptied)
+        arranged = rows if len(emptied) == 1 and not order_by else _by_week(rows, order_by)
+        self._swap_in(name, rows.schema, arranged, "ref_dt", emptied & set(self.week_folders(name)))
 
     def append_to_weeks(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Add rows to a weekly table, creating it if need be."""

@@ -11,6 +11,7 @@ from basketlift.functions.timeline import utc_date
 from basketlift.operators.salting import fan_out_join, lookup_join
 from basketlift.operators.spans import join_spans
 from basketlift.sources.schemas import UNKNOWN
+from basketlift.sources.scratch import materialize_table
 
 CLICK_KEY = ["user_id", "event_time", "segment_value_1"]
 
@@ -69,7 +70,7 @@ def click_details(
         .distinct()
     )
     covered = group_products.join(names, "product_id", "left").withColumn("segment", F.col("group_id"))
-    return fan_out_join(owned, covered, ["segment"], "left").select(
+    return fan_out_join(owned, materialize_table(covered), ["segment"], "left").select(
         "crn",
         "user_id",
         "time_utc",

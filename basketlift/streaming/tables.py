@@ -102,7 +102,7 @@ class Ledger:
 
     @property
     def _order(self) -> list[str]:
-        return [self.time] if self.time else []
+        return [self.time or "ref_dt"]
 
     @property
     def _staging(self) -> str:
