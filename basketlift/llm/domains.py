@@ -18,7 +18,7 @@ from basketlift.sources.scratch import materialize
 TRAINING_ROWS = 5000
 
 _FEATURES = 2**14
-_PENALTY = 1e-4
+_PENALTY = 1e-6
 _ITERATIONS = 25
 
 
@@ -29,15 +29,15 @@ class DomainClassifier:
     domains: tuple[str, ...]
     model: LogisticRegressionModel | None
 
-    def classify(self, docs: DataFrame, key: Column, text_column: str) -> DataFrame:
-        """Each row's `key`, its `n_tokens` between white space, and its `posterior` over `domains`."""
-        words = docs.select(key.alias("key"), words_of(text_or_empty(text_column)).alias("words"))
+    def classify(self, docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
+        """Per row, the value `carried`, `n_tokens` between white space and a `posterior` over `domains`."""
+        words = docs.select(carried.alias("carried"), words_of(text_or_empty(text_column)).alias("words"))
         if self.model is None:
             scored = words.withColumn("posterior", F.array_repeat(F.lit(1.0), len(self.domains)))
         else:
             scored = self.model.transform(_with_features(words))
             scored = scored.withColumn("posterior", vector_to_array(F.col("probability")))
-        return scored.select("key", F.size("words").cast("long").alias("n_tokens"), "posterior")
+        return scored.select("carried", F.size("words").cast("long").alias("n_tokens"), "posterior")
 
 
 def fit_domain_classifier(

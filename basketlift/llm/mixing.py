@@ -8,46 +8,74 @@ domain leave the executors: a document's rate is replayed from the short list of
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.domains import DomainClassifier
-from basketlift.llm.tables import attach, document_key, with_fields
-from basketlift.operators.salting import unused_name
-from basketlift.sources.scratch import materialize_in_loop
+from basketlift.sources.scratch import materialize_table
 
-# Slower steps chase a target that is out of reach, by telling documents apart on noise in the posteriors.
-_LEAST_GAIN = 0.01
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Rates:
-    """Rates as a function of the posterior: a uniform start, then steps of momentum and gradient."""
+    """Rates as a function of the posterior: a uniform start, then steps of (momentum, gradient)."""
 
     start: float
     max_rate: float
-    steps: tuple[tuple[float, ...], ...] = ()
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
 
     def of(self, posterior: Column) -> Column:
         """The rate of a document with this posterior."""
-        start = F.lit(float(min(self.start, self.max_rate)))
-        if not self.steps:
-            return start
+        start, max_rate, steps = float(self.start), self.max_rate, self.steps
 
-        def descend(last_two: Column, step: Column) -> Column:
-            ahead = last_two[0] + step[0] * (last_two[0] - last_two[1])
-            slope = sum(posterior[domain] * step[domain + 1] for domain in range(len(self.steps[0]) - 1))
-            return F.array(F.least(F.greatest(ahead - slope, F.lit(0.0)), F.lit(self.max_rate)), last_two[0])
+        @F.arrow_udf("double")
+        def replay(posteriors: pa.Array) -> pa.Array:
+            shares = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
+            rate = earlier = start
+            for momentum, gradient in steps:
+                ahead = rate + momentum * (rate - earlier)
+                rate, earlier = np.clip(ahead - (shares * gradient).sum(axis=1), 0, max_rate), rate
+            return pa.array(rate)
 
-        steps = F.from_json(F.lit(str([list(step) for step in self.steps])), "array<array<double>>")
-        return F.aggregate(steps, F.array(start, start), descend)[0]
+        return replay(posterior) if steps else F.lit(start)
 
 
-def mixing_rates(
+@dataclass(frozen=True)
+class Mix:
+    """A fitted mix. How often a document is used depends on nothing but its own id and text."""
+
+    classifier: DomainClassifier
+    rates: Rates
+    scored: DataFrame
+    luck: Column
+    text_column: str
+
+    def table(self) -> DataFrame:
+        """Per fitted row: `doc_id`, `n_tokens`, `posterior` by domain, `rate` and the drawn `copies`."""
+        domains = F.lit(list(self.classifier.domains)).cast("array<string>")
+        by_domain = F.map_from_arrays(domains, "posterior").alias("posterior")
+        return self._drawn(self.scored).select("carried.doc_id", "n_tokens", by_domain, "rate", "copies")
+
+    def resample(self, docs: DataFrame) -> DataFrame:
+        """Each row as often as its `copies` say. Texts are classified again, which spares them a shuffle."""
+        carried = F.struct(F.struct("*").alias("row"), self.luck.alias("luck"))
+        drawn = self._drawn(self.classifier.classify(docs, carried, self.text_column))
+        repeated = drawn.select("carried.row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        return repeated.select("row.*")
+
+    def _drawn(self, scored: DataFrame) -> DataFrame:
+        rated = scored.withColumn("rate", self.rates.of(F.col("posterior")))
+        return rated.withColumn("copies", F.floor(F.col("rate") + F.col("carried.luck")).cast("int"))
+
+
+def fit_mix(
     docs: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
@@ -59,13 +87,13 @@ def mixing_rates(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-) -> DataFrame:
-    """Add `n_tokens`, the `posterior` by domain, the fitted `rate`, and `copies` drawn with that mean.
+) -> Mix:
+    """Fit a rate to every document, so that the expected tokens per domain follow `weights`.
 
-    The mix aims at `total_tokens`, by default as many as there are, shared out by `weights`. The weight
-    of a domain that the classifier lacks goes to the others. Rates lie from 0 to `max_rate`. The fit
-    ends when every domain is within `tolerance` of the total from its target or, for targets out of
-    reach, when the gaps stop shrinking or after `max_steps`.
+    The mix aims at `total_tokens`, by default as many as there are. The weight of a domain that the
+    classifier lacks goes to the others. Rates lie from 0 to `max_rate`. The fit ends when every domain
+    is within `tolerance` of the total from its target or, for targets out of reach, when the totals
+    stop moving or after `max_steps`.
 
     A null text has no tokens, and so no effect on the fit. Rows with equal id and text each count, and
     get the same result; ids may be null. With no tokens or no weighted domain, every rate is 1. The
@@ -73,29 +101,12 @@ def mixing_rates(
     """
     if min(weights.values(), default=0) < 0:
         raise ValueError("weights cannot be negative")
-    key = document_key(id_column, text_column)
-    scored = materialize_in_loop(classifier.classify(docs, key, text_column))
+    luck = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(2**32)) / 2**32
+    carried = F.struct(F.col(id_column).alias("doc_id"), luck.alias("luck"))
+    scored = materialize_table(classifier.classify(docs, carried, text_column))
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
     rates = _fit_rates(scored, shares, total_tokens, max_rate, tolerance, max_steps)
-
-    luck = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(2**32)) / 2**32
-    domains = F.lit(list(classifier.domains)).cast("array<string>")
-    outcome = F.struct(
-        "n_tokens",
-        F.map_from_arrays(domains, "posterior").alias("posterior"),
-        "rate",
-        F.floor(F.col("rate") + luck).alias("copies"),
-    )
-    rated = scored.dropDuplicates(["key"]).withColumn("rate", rates.of(F.col("posterior")))
-    found = unused_name("mix", docs)
-    annotated = attach(docs, key, rated.select("key", outcome), found, F.col(id_column))
-    return with_fields(annotated, F.col(found)).drop(found)
-
-
-def resample(rated: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of `mixing_rates` as often as its `copies` say."""
-    copy = unused_name("copy", rated)
-    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop(copy)
+    return Mix(classifier, rates, scored, luck, text_column)
 
 
 def _fit_rates(
@@ -120,19 +131,18 @@ def _fit_rates(
     # With gaps measured against supply, no direction is steeper than 1, so a full step is safe.
     scale = np.maximum(supply, tolerance * supply.sum())
 
-    rates = Rates(budget / supply.sum(), max_rate)
-    totals = earlier = supply * min(rates.start, max_rate)
+    rates = Rates(min(budget / supply.sum(), max_rate), max_rate)
+    totals = earlier = supply * rates.start
     streak = 0
     while len(rates.steps) < max_steps and np.abs(totals - targets).max() > tolerance * budget:
         momentum = streak / (streak + 3)
         gradient = (totals + momentum * (totals - earlier) - targets) / scale
-        rates = replace(rates, steps=(*rates.steps, (momentum, *gradient.tolist())))
+        rates = replace(rates, steps=(*rates.steps, (momentum, gradient)))
         totals, earlier = expected_tokens(rates), totals
-        loss, earlier_loss = (((found - targets) ** 2 / scale).sum() for found in (totals, earlier))
-        if loss < earlier_loss * (1 - _LEAST_GAIN):
-            streak += 1
-        elif streak:
-            streak = 0
-        else:
+        # Steps this small chase a target out of reach, by telling documents apart on noise in the posteriors.
+        if np.abs(totals - earlier).max() < tolerance * budget / 4:
             break
+        loss, earlier_loss = (((found - targets) ** 2 / scale).sum() for found in (totals, earlier))
+        streak = streak + 1 if loss < earlier_loss else 0
+    log.info("after %d steps, expected tokens are %s for targets %s", len(rates.steps), totals, targets)
     return rates

@@ -13,7 +13,7 @@ from basketlift.llm.bpe import decode_tokens, encode_texts, read_ranks
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.domains import TRAINING_ROWS, DomainClassifier, fit_domain_classifier
 from basketlift.llm.lines import remove_copied_lines
-from basketlift.llm.mixing import mixing_rates
+from basketlift.llm.mixing import fit_mix
 from basketlift.llm.pii.candidates import BASE_KINDS, KINDS
 from basketlift.llm.pii.examples import made_up_examples
 from basketlift.llm.pii.model import fit_span_model
@@ -71,12 +71,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posterior, and the rate and copies that bring the corpus to its weights."""
     docs = read_table(spark, data_dir, "documents")
-    rated = mixing_rates(docs, corpus_classifier(docs, read_table(spark, data_dir, "labels")), DOMAIN_WEIGHTS)
+    mix = fit_mix(docs, corpus_classifier(docs, read_table(spark, data_dir, "labels")), DOMAIN_WEIGHTS)
     shares = [
         F.coalesce(F.try_element_at("posterior", F.lit(domain)), F.lit(0.0)).alias(f"p_{domain}")
         for domain in DOMAIN_WEIGHTS
     ]
-    return rated.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+    return mix.table().select("doc_id", "n_tokens", *shares, "rate", "copies")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
