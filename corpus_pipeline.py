@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from basketlift.llm.bpe import decode_tokens, encode_texts
 from basketlift.llm.columns import WORD, text_or_empty
 from basketlift.llm.lines import remove_copied_lines
-from basketlift.llm.mixing import mixing_rates, resample
+from basketlift.llm.mixing import fit_mix
 from basketlift.llm.quality import apply_quality_rules
 from basketlift.llm.queries import DOMAIN_WEIGHTS, corpus_classifier, corpus_vocabulary
 from basketlift.llm.simhash import drop_near_duplicates
 from basketlift.llm.tables import read_table
-from basketlift.sources.scratch import materialize_in_loop
+from basketlift.sources.scratch import materialize_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents so that each domain has its weight of the tokens."""
     classifier = corpus_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return resample(mixing_rates(_packed(docs), classifier, DOMAIN_WEIGHTS)).select("row.*")
+    return fit_mix(docs, classifier, DOMAIN_WEIGHTS).resample(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_in_loop(stage(spark, docs, sf_dir))
+        docs = materialize_table(stage(spark, docs, sf_dir))
     return docs
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Id and text, with the whole row set aside where no operator's output can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
-
-
 def _rewrite(docs: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that `clean` returns, with its `clean_text` as their text."""
+    """The rows that `clean` returns, with its `clean_text` as their text.
+
+    Each row is set aside whole, where no output of the operator can replace one of its columns.
+    """
+    cleaned = clean(docs.select("doc_id", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("clean_text"))
     row = row.withField("n_chars", F.length("clean_text").cast("long"))
-    return clean(_packed(docs)).select(row.alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
