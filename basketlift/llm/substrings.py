@@ -150,10 +150,9 @@ def _splitters(texts: DataFrame, candidates: DataFrame, window: int, bucket_rows
         .mapInArrow(lambda batches: _cut_segments(batches, window, []), _SEGMENTS)
         .selectExpr("substring(segment, before + 1) AS suffix", "ticket")
     )
-    spacing = max(1, sample.count() // buckets)
-    numbered = sample.orderBy("suffix", "ticket").withColumn("number", F.monotonically_increasing_id())
-    picked = numbered.where(F.col("number") % spacing == spacing - 1)
-    return sorted((bytes(row.suffix), row.ticket) for row in picked.collect())
+    parts = sample.repartitionByRange(buckets, "suffix", "ticket").withColumn("part", F.spark_partition_id())
+    firsts = parts.groupBy("part").agg(F.min(F.struct("suffix", "ticket"))).collect()
+    return sorted((bytes(suffix), ticket) for _, (suffix, ticket) in firsts)[1:]
 
 
 def _cut_segments(
