@@ -62,6 +62,3 @@ def materialize_table(rows: DataFrame, *partition_by: str) -> DataFrame:
         rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
         _MATERIALIZED.add(rows)
     return rows
-
-
-materialize_in_loop = materialize_table
