@@ -27,14 +27,18 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)"
 class Generator:
     """A pattern whose leftmost non-overlapping matches are candidates of one kind.
 
-    It is tried only on texts that contain one of `needs`. Matches that pass `proof` are base spans,
-    which are redacted whatever the model says.
+    It is tried only on texts that contain one of `needs`. With a `proof`, the matches that pass it
+    are base spans, which are redacted whatever the model says, and the others are dropped.
     """
 
     kind: str
     pattern: str
     needs: tuple[str, ...] = tuple("0123456789")
-    proof: Callable[[Column], Column] = lambda value: F.lit(False)
+    proof: Callable[[Column], Column] | None = None
+
+
+def _always(value: Column) -> Column:
+    return F.lit(True)
 
 
 def _is_ip(value: Column) -> Column:
@@ -54,7 +58,7 @@ GENERATORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         needs=("@",),
-        proof=lambda value: F.lit(True),
+        proof=_always,
     ),
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", proof=_is_ip),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", proof=_is_card),
@@ -104,7 +108,8 @@ def candidates(text: Column) -> Column:
             fields = F.struct(
                 F.lit(generator.kind).alias("kind"),
                 values.alias("values"),
-                F.transform(values, generator.proof).alias("proofs"),
+                F.lit(generator.proof is not None).alias("base"),
+                F.transform(values, generator.proof or _always).alias("passed"),
                 F.split(text, generator.pattern).alias("gaps"),
             )
             return F.when(F.size(values) > 0, fields)
@@ -132,10 +137,10 @@ def _located(found: Column) -> Column:
                 value.alias("value"),
                 F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-                found["proofs"][index].alias("base"),
+                found["base"].alias("base"),
             )
 
-        return F.transform(values, span)
+        return F.filter(F.transform(values, span), lambda _, index: found["passed"][index])
 
     advances = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
     return let(running(advances, operator.add), spans)

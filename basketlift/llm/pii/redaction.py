@@ -27,7 +27,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     and an empty table gives an empty result.
     """
     text, found = text_or_empty(text_column), unused_name("candidates", docs)
-    described = F.transform(candidates(text), lambda each: each.withField("f", features(each)))
+    described = F.transform(candidates(text), lambda c: c.withField("f", F.when(~c["base"], features(c))))
     scored = F.expr(
         f"transform({found}, c -> struct(c.kind AS kind, c.start AS start, c.end AS end, c.base AS base,"
         f" if(c.base, 1D, transform(array(c.f), f -> {model.probability_sql})[0]) AS probability))"
