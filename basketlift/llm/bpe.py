@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty
-from basketlift.llm.tables import limit_arrow_batches
+from basketlift.llm.tables import limit_arrow_batches, with_fields
 
 # The pre-token pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,23 +50,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text_column: str = "text"
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    *,
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    decode: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add `token_ids`: each match of `pattern` encoded on its own, with no special tokens.
 
-    The lowest-ranked pair merges first, and the leftmost of equals. A null or empty text has no ids.
-    Every row is encoded alone and without a shuffle, so rows may repeat and the table may be empty.
+    The lowest-ranked pair merges first, and the leftmost of equals. The ids are a list or, if `packed`,
+    little-endian 32-bit integers end to end. With `decode`, the same Python worker also turns them into
+    `decoded` again, which `decode_tokens` would need a second one for.
+
+    A null or empty text has no ids. Every row is encoded alone and without a shuffle, so rows may repeat
+    and the table may be empty.
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     limit_arrow_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    fields = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded": "binary"} if decode else {})
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Encoder(vocabulary.value, pattern).encode, batches)
+        encoder, decoder = Encoder(vocabulary.value, pattern), Decoder(vocabulary.value)
+        for ids in map(encoder.encode, batches):
+            columns = [_pack(ids) if packed else ids] + ([decoder.decode(ids)] if decode else [])
+            yield pa.StructArray.from_arrays(columns, list(fields))
 
-    return docs.withColumn("token_ids", encode(text_or_empty(text_column)))
+    return with_fields(docs, encode(text_or_empty(text_column)))
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
@@ -75,20 +89,32 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
     It is null if the list is null or holds a null or an id that the vocabulary lacks.
     """
     limit_arrow_batches(rows.sparkSession)
-    vocabulary = rows.sparkSession.sparkContext.broadcast(
-        (pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary()))
-    )
+    vocabulary = rows.sparkSession.sparkContext.broadcast(dict(ranks))
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        ids, tokens = vocabulary.value
-        offsets = np.cumsum(np.r_[0, lists.value_lengths().fill_null(0)])
-        spelled = tokens.take(pc.index_in(lists.flatten(), ids))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(Decoder(vocabulary.value).decode, batches)
 
     return rows.withColumn("decoded", decode(ids_column))
 
 
+def _pack(lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
+class Decoder:
+    """Decodes batches of id lists."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ids, self._tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list."""
+        offsets = np.cumsum(np.r_[0, lists.value_lengths().fill_null(0)])
+        spelled = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
+
 class RankQueue:
     """Positions in one heap per merge rank, under a tree of 64-bit words that marks the filled ones."""
 

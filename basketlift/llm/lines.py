@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty
-from basketlift.llm.tables import attach, document_key, limit_arrow_batches
+from basketlift.llm.tables import attach, document_key, limit_arrow_batches, with_fields
 from basketlift.operators.salting import lookup_join, unused_name
 from basketlift.sources.scratch import materialize
 
@@ -63,11 +63,11 @@ def remove_copied_lines(
     marked = attach(docs, key, by_document, edit, F.col(id_column))
     # Texts without a copied line stay in the JVM.
     edited = marked.withColumn(edit, delete(F.when(F.col(edit).isNotNull(), text), edit))
-    outcome = {
-        "clean_text": F.coalesce(F.col(edit)["text"], text),
-        "n_removed_lines": F.coalesce(F.col(edit)["removed"], F.lit(0)),
-    }
-    return edited.withColumns(outcome).drop(edit)
+    outcome = F.struct(
+        F.coalesce(F.col(edit)["text"], text).alias("clean_text"),
+        F.coalesce(F.col(edit)["removed"], F.lit(0)).alias("n_removed_lines"),
+    )
+    return with_fields(edited, outcome).drop(edit)
 
 
 def _lines_seen_earlier(sequences: DataFrame) -> DataFrame:

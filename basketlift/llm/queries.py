@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.llm.bpe import decode_tokens, encode_texts, read_ranks
+from basketlift.llm.bpe import encode_texts, read_ranks
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.domains import TRAINING_ROWS, DomainClassifier, fit_domain_classifier
 from basketlift.llm.lines import remove_copied_lines
@@ -103,18 +101,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = corpus_vocabulary(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "token_ids")
-    return decode_tokens(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, corpus_vocabulary(tokenizer_dir), packed=True, decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

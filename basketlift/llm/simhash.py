@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketlift.llm.arrays import ranges
 from basketlift.llm.columns import text_or_empty
-from basketlift.llm.tables import document_key, limit_arrow_batches
+from basketlift.llm.tables import attach, document_key, limit_arrow_batches
 from basketlift.operators.components import connected_components
 from basketlift.operators.salting import across_all_partitions, lookup_join, unused_name
 from basketlift.sources.scratch import materialize
@@ -72,10 +72,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`: that with the smallest id, nulls last."""
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
-    key = unused_name("key", docs)
-    firsts = members.where("key = first.key").select(F.col("key").alias(key))
-    distinct = docs.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(firsts.distinct(), key, "left_semi").drop(key)
+    exceptions = materialize(
+        members.groupBy("key", F.expr("key = first.key AS is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first")
+        .drop("count")
+    )
+    is_first = unused_name("is_first", docs)
+    marked = attach(docs, document_key(id_column, text_column), exceptions, is_first, F.col(id_column))
+    kept = marked.where(F.col(is_first).isNull())
+    if not exceptions.where("is_first").isEmpty():
+        kept = kept.union(marked.where(F.col(is_first)).dropDuplicates([id_column, text_column]))
+    return kept.drop(is_first)
 
 
 def _members(

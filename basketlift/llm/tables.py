@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.operators.salting import lookup_join, unused_name
 
-ARROW_BATCH_BYTES = 4 * 2**20
+ARROW_BATCH_BYTES = 2 * 2**20
 
 _LARGEST_ID = 2**63 - 1
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,7 +38,11 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     folder, columns, left = write_corpus(tmp_path, rows), docs.dtypes, {}
 
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, folder))
+        result = stage(spark, docs, folder)
+        # A function that is evaluated twice would also double the workers that each executor keeps.
+        functions = re.findall(r"EvalPython \[(\w+)", result._jdf.queryExecution().optimizedPlan().toString())
+        assert len(functions) == len(set(functions))
+        docs = materialize(result)
         left[name] = sorted(row.doc_id or 0 for row in docs.collect())
         assert docs.dtypes == columns
 
