@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.llm.bpe import decode_tokens, encode_texts
+from basketlift.llm.bpe import encode_texts
 from basketlift.llm.columns import WORD, text_or_empty
 from basketlift.llm.lines import remove_copied_lines
 from basketlift.llm.mixing import fit_mix
@@ -47,8 +47,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids and their number, and whether they decode to its text again."""
-    ranks = corpus_vocabulary()
-    tokens = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    tokens = encode_texts(docs.select("doc_id", "lang", "source", "text"), corpus_vocabulary(), decode=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     round_trip = (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trip")
     return tokens.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trip)
