@@ -32,6 +32,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Without checksum files, the many tiny writes take about half the file operations.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
