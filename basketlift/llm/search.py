@@ -8,6 +8,7 @@ Cut two vectors into segments of n components. Their squared distance is at leas
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 _LONG = np.iinfo(np.int64)
 # Bounds are widened by this share of the squared norms, far more than rounding can take from them.
 _ROUNDING = 1e-9
-_SEEDS_PER_RESULT = 8
+_SEEDS_PER_RESULT = 32
+_QUERY_GROUP = 32
 
 
 def top_k(
@@ -106,19 +108,30 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, metric: str, skip
     levels = segment_statistics(matrix)
     squares = (levels[0] ** 2).sum(axis=1)
     score_type = matrix.dtype
-    if score_type.kind == "i" and 8 * squares.max() > _LONG.max:
-        matrix = matrix.astype(object)
+    if score_type.kind == "i":
+        # The fastest type in which every partial sum is still an exact integer.
+        largest = 8 * squares.max()
+        matrix = matrix.astype(np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object)
 
     def exact(query: int, rows: np.ndarray) -> np.ndarray:
         if metric == INNER_PRODUCT:
-            scores = matrix[rows] @ matrix[query]
+            scores = matrix.take(rows, axis=0) @ matrix[query]
         else:
             scores = -((matrix[rows] - matrix[query]) ** 2).sum(axis=1)
-        return scores.clip(_LONG.min, _LONG.max).astype(score_type) if matrix.dtype == object else scores
+        return (scores.clip(_LONG.min, _LONG.max) if matrix.dtype == object else scores).astype(score_type)
 
-    def ceiling(query: int, rows: np.ndarray, level: np.ndarray) -> np.ndarray:
+    @lru_cache(len(levels))
+    def group_products(level: int, first_query: int) -> np.ndarray:
+        return levels[level][first_query : first_query + _QUERY_GROUP] @ levels[level].T
+
+    def ceiling(query: int, rows: np.ndarray, level: int) -> np.ndarray:
+        # Until most rows are pruned, one matrix product for several queries costs less than picking rows.
+        if 16 * len(rows) > len(matrix):
+            products = group_products(level, query - query % _QUERY_GROUP)[query % _QUERY_GROUP][rows]
+        else:
+            products = levels[level][rows] @ levels[level][query]
         norms = squares[query] + squares[rows]
-        least_distance = norms * (1 - _ROUNDING) - 2 * (level[rows] @ level[query])
+        least_distance = norms * (1 - _ROUNDING) - 2 * products
         most = (norms - least_distance) / 2 if metric == INNER_PRODUCT else -least_distance
         return most.clip(min=_LONG.min) if matrix.dtype == object else most
 
@@ -127,7 +140,7 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, metric: str, skip
     for query in range(len(queries)):
         alive = offered[ids[offered] != ids[query]] if skip_own_id else offered
         threshold, seeds = -np.inf, _SEEDS_PER_RESULT * k
-        for level in levels:
+        for level in range(len(levels)):
             if len(alive) <= seeds:
                 break
             bounds = ceiling(query, alive, level)
@@ -136,6 +149,7 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, metric: str, skip
             threshold = max(threshold, np.sort(exact(query, promising))[-k])
             alive = alive[bounds >= threshold]
         survivors = exact(query, alive)
+        alive, survivors = alive[survivors >= threshold], survivors[survivors >= threshold]
         best = np.lexsort((~ids[alive], survivors))[-k:]
         asked += [query] * len(best)
         found += alive[best].tolist()
