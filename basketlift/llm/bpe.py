@@ -1,15 +1,9 @@
-"""Byte-level BPE encoding and decoding, with merges driven by a bitmap queue of ranks.
-
-A merge costs a few word operations however long its pre-token is, so a megabyte without white space
-takes about as long per byte as a short word.
-"""
+"""Byte-level BPE encoding and decoding, with merges driven by a bitmap queue of ranks (see `merges`)."""
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty
+from basketlift.llm.merges import PartList, merge_table
 from basketlift.llm.tables import limit_arrow_batches, with_fields
 
 # The pre-token pattern that the 50k byte-level vocabularies were trained with.
@@ -37,10 +32,8 @@ _RECENT_RANGES = """
 """
 _RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES) + "]"
 
-_NONE = -1
-_PIECES_PER_MERGE = 8192
-_MEMO_ENTRIES = 500_000
-_MEMO_BYTES = 32
+# Each rank costs one step per batch, so batches are gathered until they hold this much text.
+_BATCH_BYTES = 6 * 2**20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,13 +63,13 @@ def encode_texts(
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     limit_arrow_batches(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    vocabulary, merges = map(docs.sparkSession.sparkContext.broadcast, (dict(ranks), merge_table(ranks)))
     fields = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded": "binary"} if decode else {})
 
     @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = Encoder(vocabulary.value, pattern), Decoder(vocabulary.value)
-        for ids in map(encoder.encode, batches):
+        encoder, decoder = Encoder(vocabulary.value, pattern, merges.value), Decoder(vocabulary.value)
+        for ids in map(encoder.encode, _gathered(batches)):
             columns = [_pack(ids) if packed else ids] + ([decoder.decode(ids)] if decode else [])
             yield pa.StructArray.from_arrays(columns, list(fields))
 
@@ -98,6 +91,17 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
     return rows.withColumn("decoded", decode(ids_column))
 
 
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _BATCH_BYTES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def _pack(lists: pa.ListArray) -> pa.Array:
     return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
 
@@ -115,77 +119,23 @@ class Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
 
 
-class RankQueue:
-    """Positions in one heap per merge rank, under a tree of 64-bit words that marks the filled ones."""
-
-    def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._lowest = 0
-        self._levels = []
-        while ranks > 1:
-            ranks = (ranks + 63) // 64
-            self._levels.append([0] * ranks)
-
-    def fill(self, rank: int, positions: list[int]) -> None:
-        """Queue ascending positions under a rank that has none."""
-        self._buckets[rank] = positions
-        self._lowest = min(self._lowest, rank)
-        for words in self._levels:
-            words[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
-
-    def push(self, rank: int, position: int) -> None:
-        """Queue a position under a rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self.fill(rank, [position])
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take the lowest rank and its leftmost position until none is left; more may come meanwhile."""
-        while self._buckets:
-            rank = self._lowest = self._first_set()
-            bucket = self._buckets[rank]
-            while bucket and rank == self._lowest:
-                yield rank, heappop(bucket)
-            if not bucket:
-                self._clear(rank)
-
-    def _first_set(self) -> int:
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        return rank
-
-    def _clear(self, rank: int) -> None:
-        del self._buckets[rank]
-        for words in self._levels:
-            words[rank >> 6] ^= 1 << (rank & 63)
-            rank >>= 6
-            if words[rank]:
-                break
-
-
 class Encoder:
-    """Encodes batches of texts. A pre-token is merged on first sight, and remembered within a bound."""
+    """Encodes batches of texts. Each distinct pre-token of a batch is merged once."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._queue = RankQueue(max(ranks.values()) + 1)
-        singles = [bytes([value]) for value in range(256)]
-        self._byte_ranks = np.array([ranks[single] for single in singles], np.int32)
-        self._pair_ranks = np.array([[ranks.get(a + b, _NONE) for b in singles] for a in singles], np.int32)
-        self._memo: dict[bytes, bytes] = {}
+    def __init__(
+        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, merges: np.ndarray | None = None
+    ):
+        self._ids, self._tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self._merges = merge_table(ranks) if merges is None else merges
+        self._pattern = regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
         split = [pa.array(found, pa.binary()) for found in map(self._split, texts.to_pylist(), has_recent)]
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets, values = np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.int32)
-        ids = pa.ListArray.from_arrays(offsets, values).take(pieces.indices)
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
 
     def _split(self, text: str, has_recent: bool) -> list[str]:
@@ -194,55 +144,11 @@ class Encoder:
         masked = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
         return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of distinct pre-tokens, as 32-bit integers."""
-        packed = list(map(self._memo.get, pieces))
-        unseen = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._memo) > _MEMO_ENTRIES:
-            self._memo.clear()
-        for first in range(0, len(unseen), _PIECES_PER_MERGE):
-            places = unseen[first : first + _PIECES_PER_MERGE]
-            some = [pieces[at] for at in places]
-            for at, piece, ids in zip(places, some, self._merge(some)):
-                packed[at] = np.int32(self._ranks[piece]).tobytes() if piece in self._ranks else ids
-                if len(piece) <= _MEMO_BYTES:
-                    self._memo[piece] = packed[at]
-        return packed
-
-    def _merge(self, pieces: list[bytes]) -> list[bytes]:
-        """Merge pre-tokens side by side in one linked list of parts, which are named by their first byte.
-
-        A queued position is stale, and skipped, once the pair that starts there no longer has the rank
-        it was queued under.
-        """
-        data, edges = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
-        octets, is_edge = np.frombuffer(data, np.uint8), np.bincount(edges).astype(bool)
-        initial = np.where(is_edge[1:], _NONE, self._pair_ranks[octets, np.roll(octets, -1)])
-        order = np.argsort(initial, kind="stable")
-        queued, starts = np.unique(initial[order], return_index=True)
-        for rank, positions in zip(queued.tolist(), np.split(order, starts[1:])):
-            if rank != _NONE:
-                self._queue.fill(rank, positions.tolist())
-
-        ids, links = self._byte_ranks[octets], np.arange(len(data) + 1, dtype=np.int32)
-        token, pair_rank, following, preceding = map(memoryview, (ids, initial, links + 1, links - 1))
-        opens_piece, rank_of, push = is_edge.tobytes(), self._ranks.get, self._queue.push
-        for rank, start in self._queue.drain():
-            if pair_rank[start] != rank:
-                continue
-            absorbed = following[start]
-            following[start] = end = following[absorbed]
-            preceding[end], token[start] = start, rank
-            token[absorbed] = pair_rank[absorbed] = pair_rank[start] = _NONE
-            if not opens_piece[end] and (rank := rank_of(data[start : following[end]], _NONE)) != _NONE:
-                pair_rank[start] = rank
-                push(rank, start)
-            if not opens_piece[start]:
-                before = preceding[start]
-                pair_rank[before] = rank = rank_of(data[before:end], _NONE)
-                if rank != _NONE:
-                    push(rank, before)
-
-        parts = np.flatnonzero(ids != _NONE)
-        packed, cuts = ids[parts].tobytes(), (4 * np.searchsorted(parts, edges)).tolist()
-        return [packed[start:end] for start, end in pairwise(cuts)]
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A pre-token that is a token stays whole, even if no merges lead to it."""
+        whole = self._ids.take(pc.index_in(pieces, self._tokens))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0].as_py()
+        byte_ids = self._byte_ids[np.frombuffer(joined, np.uint8)]
+        merged = PartList(byte_ids, pc.binary_length(pieces).to_numpy(), self._merges).merge_all()
+        alone = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), whole)
+        return pc.if_else(whole.is_null(), merged, alone)

@@ -6,13 +6,15 @@ import random
 import struct
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketlift.llm.bpe import SPLIT_PATTERN, Encoder, RankQueue, decode_tokens, encode_texts
+from basketlift.llm.bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts
+from basketlift.llm.merges import RankQueue
 from basketlift.llm.queries import token_round_trip
 from tests.llm.support import DOCS, assert_clutter_is_kept, cluttered, numbered, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
@@ -27,16 +29,17 @@ def library_encoder(ranks):
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.none() | st.tuples(st.sampled_from(RANKS_AT_WORD_EDGES), st.integers(0, 9))))
-def test_the_queue_gives_the_lowest_rank_and_its_leftmost_position(actions):
-    queue, waiting = RankQueue(300_000), []
-    taken = queue.drain()
+def test_the_queue_gives_the_lowest_rank_and_its_positions_from_the_left(actions):
+    queue, waiting = RankQueue(300_000), {}
     for action in actions:
         if action:
-            queue.push(*action)
-            waiting.append(action)
+            rank, position = action
+            queue.push(rank, np.array([position]))
+            waiting.setdefault(rank, []).append(position)
         elif waiting:
-            waiting.sort()
-            assert next(taken) == waiting.pop(0)
+            lowest, (rank, positions) = min(waiting), queue.pop()
+            assert (rank, positions.tolist()) == (lowest, sorted(waiting.pop(lowest)))
+        assert bool(queue) == bool(waiting)
 
 
 def test_merges_follow_any_order_of_ranks():
@@ -51,6 +54,20 @@ def test_merges_follow_any_order_of_ranks():
         assert encoded.to_pylist() == list(map(library_encoder(ranks).encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("tokens", ["aa aaaa aaa ab", "aaa aab aa ab", "aba bab abab ab ba"])
+def test_a_bucket_longer_than_one_step_merges_from_the_left(tokens):
+    ranks = BYTES | {token: 256 + rank for rank, token in enumerate(tokens.encode().split())}
+    texts = ["a" * 9001, "ab" * 4500, "".join(random.Random(0).choices("aab", k=20_000))]
+
+    encoded = Encoder(ranks).encode(pa.array(texts))
+
+    assert encoded.to_pylist() == list(map(library_encoder(ranks).encode_ordinary, texts))
+
+
+def test_a_batch_without_any_pre_token_has_no_ids():
+    assert Encoder(BYTES).encode(pa.array(["", ""])).to_pylist() == [[], []]
+
+
 def test_odd_texts_encode_like_the_library_and_decode_again(ranks):
     rng = random.Random(0)
     pieces = [*"aZé9٣ß中😀'.", "'s", "'LL", *" \t\n\r\x0b\x1c\x85\u00a0\u2028\u200b\0", "  ", "\u0301"]
@@ -69,6 +86,14 @@ def test_odd_texts_encode_like_the_library_and_decode_again(ranks):
     assert_clutter_is_kept(result)
 
 
+def test_rows_keep_their_ids_when_batches_are_gathered():
+    texts = [f"{number} " * 100_000 for number in range(40)]
+
+    result = encode_texts(frame(numbered(texts), DOCS).coalesce(1), BYTES, packed=True, decode=True)
+
+    assert result.where("decoded = binary(text)").count() == len(texts)
+
+
 def test_unknown_ids_decode_to_null():
     lists = [[104, 105], [], [195], None, [104, None], [104, 256], [-1]]
 
