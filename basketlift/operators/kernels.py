@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Few enough for a step's distances to stay in the processor's cache.
 _QUERIES_PER_STEP = 16
+_LEAF_POINTS = 1024
+_UNREACHABLE = 2**63 - 1
 
 
 def nearest_in_tile(tile: pa.Table, weights: Sequence[Fraction], k: int) -> pa.Table:
@@ -88,31 +90,25 @@ def pair_in_tile(tile: pa.Table, dimensions: int) -> pa.Table:
     squared `horizon`; one that would have to look further stays undecided, as do those that want it.
     """
     tile = tile.sort_by([("is_left", "descending"), ("id", "ascending")])
-    axes = _points(tile, dimensions).T.copy()
-    horizon = tile["horizon"].to_numpy()
+    points, horizon = _points(tile, dimensions), tile["horizon"].to_numpy()
     lefts = pc.sum(tile["is_left"]).as_py()
-    sides = [np.arange(lefts), np.arange(lefts, len(tile))]
-    side_axes = [axes[:, side] for side in sides]
-    taken = [np.zeros(len(side), bool) for side in sides]
+    free = [_FreePoints(points, side) for side in np.split(np.arange(len(tile)), [lefts])]
     settled = np.zeros(len(tile), bool)
-    unreachable = np.iinfo(np.int64).max
     pairs = []
     for first in range(lefts):
-        chain = [] if settled[first] or lefts == len(tile) else [first]
+        chain = [] if settled[first] else [first]
         while chain:
             point = chain[-1]
-            other = int(point < lefts)
-            squares = sum((axis - at) ** 2 for axis, at in zip(side_axes[other], axes[:, point]))
-            squares[taken[other]] = unreachable
-            best = squares.argmin()
-            partner = sides[other][best]
-            if squares[best] >= horizon[point] or settled[partner]:
+            square, partner = free[point < lefts].nearest(points[point])
+            if square >= horizon[point] or settled[partner]:
                 settled[chain] = True
                 chain = []
             elif len(chain) > 1 and partner == chain[-2]:
-                left, right = sorted((chain.pop(), chain.pop()))
-                taken[0][left] = taken[1][right - lefts] = settled[left] = settled[right] = True
-                pairs.append((left, right, squares[best]))
+                couple = sorted((chain.pop(), chain.pop()))
+                for side, row in zip(free, couple):
+                    side.remove(row)
+                    settled[row] = True
+                pairs.append((*couple, square))
             else:
                 chain.append(partner)
     left, right, square = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
@@ -120,6 +116,53 @@ def pair_in_tile(tile: pa.Table, dimensions: int) -> pa.Table:
     return paired.append_column("square", pa.array(square))
 
 
+class _FreePoints:
+    """The unpaired rows of one side, in leaves whose bounding boxes spare a search most of them."""
+
+    def __init__(self, points: np.ndarray, rows: np.ndarray):
+        def halves(leaf: np.ndarray) -> list[np.ndarray]:
+            widest = np.ptp(points[leaf], axis=0).argmax()
+            return np.array_split(leaf[np.argsort(points[leaf, widest], kind="stable")], 2)
+
+        leaves = [rows]
+        while len(leaves[0]) > _LEAF_POINTS:
+            leaves = [half for leaf in leaves for half in halves(leaf)]
+        self._rows = [np.sort(leaf) for leaf in leaves]
+        self._axes = [points[leaf].T.copy() for leaf in self._rows]
+        self._low, self._high = np.zeros((2, points.shape[1], len(leaves)), np.int64)
+        self._is_empty = np.zeros(len(leaves), bool)
+        self._leaf_of = np.zeros(len(points), int)
+        for leaf, members in enumerate(leaves):
+            self._leaf_of[members] = leaf
+            self._fit_box(leaf)
+
+    def nearest(self, point: np.ndarray) -> tuple[int, int]:
+        """The squared distance and the number of the nearest row, the lowest of equals."""
+        point = point[:, None]
+        gaps = np.minimum(np.maximum(point, self._low), self._high) - point
+        bounds = np.where(self._is_empty, _UNREACHABLE, (gaps * gaps).sum(axis=0))
+        best = (_UNREACHABLE, -1)
+        while bounds[leaf := bounds.argmin()] <= min(best[0], _UNREACHABLE - 1):
+            squares = ((self._axes[leaf] - point) ** 2).sum(axis=0)
+            at = squares.argmin()
+            best = min(best, (squares.item(at), self._rows[leaf].item(at)))
+            bounds[leaf] = _UNREACHABLE
+        return best
+
+    def remove(self, row: int) -> None:
+        """Take a row out of all later searches."""
+        leaf = self._leaf_of[row]
+        stays = self._rows[leaf] != row
+        self._rows[leaf], self._axes[leaf] = self._rows[leaf][stays], self._axes[leaf].compress(stays, axis=1)
+        self._fit_box(leaf)
+
+    def _fit_box(self, leaf: int) -> None:
+        if (axes := self._axes[leaf]).size:
+            self._low[:, leaf], self._high[:, leaf] = axes.min(axis=1), axes.max(axis=1)
+        else:
+            self._is_empty[leaf] = True
+
+
 def link_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node at the lowest-ranked node it can reach through the edges of its batch."""
     for batch in batches:

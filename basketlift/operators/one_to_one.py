@@ -4,10 +4,15 @@ The result is that of going through all possible pairs by distance, left id and
 keeping those whose two points are still free. Possible pairs are never listed. Instead each pass
 hands out tiles of bounded size, tells every point how far it can see without missing a rival in
 another tile, and removes the pairs that are certain. A block that fits one tile ends in one pass.
+
+Where the two sides lie apart, each pair depends on those before it, so tiles cannot share the work.
+The rows that face each other then form a frontier tile that grows with the square root of the block,
+up to a fixed bound, and so do the passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -28,6 +33,8 @@ TILE_ROWS = 32768
 
 _NO_HORIZON = 2**63 - 1
 _WORTHWHILE_PROGRESS = 0.1
+# A frontier holds at most this many tiles' worth of rows.
+_FRONTIER_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -45,16 +52,17 @@ class OneToOneJoin:
     def __call__(self, rows: DataFrame) -> DataFrame:
         """The block, the left `id`, its `partner` and their `square` distance."""
         waiting = rows.select(*self.block, "is_left", "id", "point")
-        found, before, by_region = [], None, True
+        found, before, frontier_rows = [], None, None
         while True:
             sizes = materialize(
                 waiting.groupBy(*self.block)
                 .agg(F.count("*").alias("size"), F.count_if("is_left").alias("lefts"))
                 .where("lefts BETWEEN 1 AND size - 1")
             )
-            large = sizes.where(F.col("size") > self.tile_rows)
-            remaining = large.agg(F.expr("sum(least(lefts, size - lefts))")).first()[0]
-            small = self._among(waiting, sizes.where(F.col("size") <= self.tile_rows))
+            fits = F.col("size") <= (frontier_rows or self.tile_rows)
+            large = sizes.where(~fits)
+            remaining, largest = large.selectExpr("sum(least(lefts, size - lefts))", "max(size)").first()
+            small = self._among(waiting, sizes.where(fits))
             whole = {"tile": F.lit(WHOLE_BLOCK), "horizon": F.lit(_NO_HORIZON)}
             found.append(self._pair(small.withColumns(whole)))
             if remaining is None:
@@ -66,9 +74,13 @@ class OneToOneJoin:
                 pairs = self._coincident_pairs(waiting)
             else:
                 # Regions stop paying once each is left with one side only.
-                by_region &= before is None or remaining <= before * (1 - _WORTHWHILE_PROGRESS)
+                if not frontier_rows and before and remaining > before * (1 - _WORTHWHILE_PROGRESS):
+                    frontier_rows = self._frontier_rows(largest)
                 heads = self._queue_heads(waiting)
-                pairs = self._regional_pairs(heads) if by_region else self._frontier_pairs(heads)
+                if frontier_rows:
+                    pairs = self._frontier_pairs(heads, frontier_rows)
+                else:
+                    pairs = self._regional_pairs(heads)
                 before = remaining
             found.append(materialize(pairs))
             used = found[-1].select(*self.block, F.explode(F.array("id", "partner")).alias("id"))
@@ -115,7 +127,10 @@ class OneToOneJoin:
         boxed = tiled.join(bounding_boxes(tiled, keys, self.dimensions), keys)
         return self._pair(boxed.withColumn("horizon", F.least("horizon", outside * outside)))
 
-    def _frontier_pairs(self, rows: DataFrame) -> DataFrame:
+    def _frontier_rows(self, block_rows: int) -> int:
+        return min(math.isqrt(block_rows * self.tile_rows), _FRONTIER_TILES * self.tile_rows)
+
+    def _frontier_pairs(self, rows: DataFrame, most_rows: int) -> DataFrame:
         """Where the two sides face each other: mutual favourites, and a tile of the nearest rows."""
         block = list(self.block)
         favourites = self._favourites(rows)
@@ -125,7 +140,7 @@ class OneToOneJoin:
         # No row left out of the tile has a partner nearer than the cutoff.
         cutoffs = (
             running_by_value(favourites, block, "square", n=F.lit(1))
-            .where(f"n_before + n > {self.tile_rows}")
+            .where(f"n_before + n > {most_rows}")
             .groupBy(*block)
             .agg(F.min("square").alias("cutoff"))
         )

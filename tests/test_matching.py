@@ -9,15 +9,17 @@ from fractions import Fraction
 
 import pytest
 
+from basketlift.operators import kernels
 from basketlift.operators.grid import CELL_ROWS, GridJoin
 from basketlift.operators.nearest import TILE_ROWS, NearestJoin
 from basketlift.operators.one_to_one import OneToOneJoin
 from basketlift.operators.tiles import cut_into_tiles
 from basketlift.plans.pairings import approx_match_controls, match_without_replacement
 from basketlift.statements import statement
-from tests.support import assert_rows, frame, rows_of, run_sql, stated
+from tests.support import arrow_table, assert_rows, frame, rows_of, run_sql, stated
 
 POINTS = "block string, id string, point array<bigint>, scale array<bigint>"
+SIDES = "block string, is_left boolean, id string, point array<bigint>"
 WEIGHTS = [Fraction(2, 5), Fraction(1, 5), Fraction(1, 5)]
 SCALE = [60, 30, 7]
 
@@ -111,6 +113,24 @@ def closest_first(possible_pairs: list[tuple]) -> list[tuple]:
     return kept
 
 
+def all_pairs(rows: list[tuple]) -> list[tuple]:
+    return [
+        (block, (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2, left, right)
+        for block, is_left, left, p in rows
+        for where, other_is_left, right, q in rows
+        if block == where and is_left and not other_is_left
+    ]
+
+
+def facing_squares(size: int, width: int, gap: int) -> list[tuple]:
+    """Half of the rows on each side, scattered over two squares with a gap between them."""
+    rng = random.Random(size)
+    return [
+        ("x", n % 2 == 0, str(n), [n % 2 * (width + gap) + rng.randrange(width), rng.randrange(width)])
+        for n in range(size)
+    ]
+
+
 @pytest.mark.parametrize("tile_rows", [1000, 48])
 def test_one_to_one_equals_going_through_all_pairs(tile_rows):
     rng = random.Random(3)
@@ -131,16 +151,36 @@ def test_one_to_one_equals_going_through_all_pairs(tile_rows):
         for n, point in enumerate(both[side])
     ]
 
-    table = frame(rows, "block string, is_left boolean, id string, point array<bigint>")
-    result = OneToOneJoin(["block"], 2, tile_rows)(table)
+    result = OneToOneJoin(["block"], 2, tile_rows)(frame(rows, SIDES))
 
-    possible = [
-        (block, (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2, left, right)
-        for block, is_left, left, p in rows
-        for where, other_is_left, right, q in rows
-        if block == where and is_left and not other_is_left
-    ]
-    assert_rows(result, closest_first(possible))
+    assert_rows(result, closest_first(all_pairs(rows)))
+
+
+@pytest.mark.parametrize("gap", [-30, 0, 50])
+def test_a_tile_of_many_leaves_is_paired_exactly(monkeypatch, gap):
+    monkeypatch.setattr(kernels, "_LEAF_POINTS", 8)
+    rows = facing_squares(500, width=30, gap=gap)
+    tile = arrow_table([(*row, 2**63 - 1) for row in rows], f"{SIDES}, horizon long")
+
+    paired = kernels.pair_in_tile(tile, 2)
+
+    assert_rows(paired.select(["block", "id", "partner", "square"]), closest_first(all_pairs(rows)))
+
+
+def test_the_passes_over_a_separated_block_follow_the_root_of_its_size(monkeypatch):
+    passes, frontier_pairs = [], OneToOneJoin._frontier_pairs
+
+    def recorded(*arguments):
+        passes.append(arguments)
+        return frontier_pairs(*arguments)
+
+    monkeypatch.setattr(OneToOneJoin, "_frontier_pairs", recorded)
+    rows, tile_rows = facing_squares(800, width=1000, gap=1000), 64
+
+    result = OneToOneJoin(["block"], 2, tile_rows)(frame(rows, SIDES))
+
+    assert_rows(result, closest_first(all_pairs(rows)))
+    assert 0 < len(passes) <= 2 * math.sqrt(len(rows) / tile_rows)
 
 
 def test_customers_without_replacement(spark, data_dir):
