@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -123,20 +124,34 @@ def _word_findings(words: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice; sorting makes twins neighbours."""
+    """How many words lie in a three-word window that occurs twice; sorting makes twins neighbours.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    All windows are sorted as numbers, a hash above their start. Only those that share a hash are then
+    spelled out and sorted as text, so a collision costs time and changes nothing.
+    """
 
-    def covered(ordered: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(ordered) - 1)
-        twins = F.filter(places, lambda place: ordered[place]["phrase"] == ordered[place - 1]["phrase"])
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-        def both_windows(place: Column) -> Column:
-            return F.array(*[ordered[place - back]["start"] + step for back in (0, 1) for step in range(3)])
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = F.array_distinct(_with_twin(hashed, lambda entry: F.shiftright(entry, 32)))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda entry: entry["phrase"])["start"]
+    covered = F.flatten(F.transform(repeated, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, both_windows))))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries, some of them twice, that share their `key` with another. It must lead their order."""
+
+    def neighbours(ordered: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(ordered) - 1)
+        twins = F.filter(places, lambda place: key(ordered[place]) == key(ordered[place - 1]))
+        both = F.transform(twins, lambda place: F.array(ordered[place - 1], ordered[place]))
+        return F.when(F.size(ordered) > 1, F.flatten(both)).otherwise(F.array())
+
+    return let(F.sort_array(entries), neighbours)
