@@ -17,10 +17,6 @@ RECOMMENDED = {
     # Intermediate results are dropped from the checkpoint folder once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Keep the counts behind burst alerts on disk and out of the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A run generates more classes than the default cache holds, and would keep recompiling them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression dominates plan building.
