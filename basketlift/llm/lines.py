@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -37,7 +37,8 @@ def remove_copied_lines(
     and counts as copied everywhere but in its first document.
 
     A run of copied lines is deleted, with the blank lines inside it, if it has `min_block_chars`
-    characters, so short lines that agree by chance stay. Repeats within a document stay too.
+    characters, so short lines that agree by chance stay. An exact copy, whose whole sequence of lines
+    an earlier document has, goes whatever its length. Repeats within a line's first document stay.
 
     A null text gives an empty one. Null ids come last, and a hash of the text orders equal ids. Rows
     with equal id and text are one document and get the same result. The table may be empty.
@@ -51,12 +52,18 @@ def remove_copied_lines(
     shared = materialize(_lines_seen_earlier(sequences))
     is_rare = F.col("occurrences") <= rare_limit
     copied = _aligned(shared.where(is_rare), sequences).union(shared.where(~is_rare).select("doc", "at"))
-    by_document = copied.groupBy("doc").agg(F.collect_set("at"))
+    certain = _exact_copies(sequences)
+    marks = copied.withColumn("is_certain", F.lit(False)).union(certain.withColumn("is_certain", F.lit(True)))
+    certain_places = F.collect_set(F.when(F.col("is_certain"), F.col("at"))).alias("certain")
+    by_document = marks.groupBy("doc").agg(F.struct(F.collect_set("at").alias("copied"), certain_places))
 
     @F.arrow_udf("text string, removed long")
     def delete(texts: pa.Array, places: pa.Array) -> pa.Array:
         edits = zip(texts.to_pylist(), places.to_pylist())
-        results = [at and _without_blocks(whole, set(at), min_block_chars) for whole, at in edits]
+        results = [
+            at and _without_blocks(whole, set(at["copied"]), set(at["certain"]), min_block_chars)
+            for whole, at in edits
+        ]
         return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.int64()}))
 
     edit = unused_name("edit", docs)
@@ -70,6 +77,18 @@ def remove_copied_lines(
     return with_fields(edited, outcome).drop(edit)
 
 
+def _exact_copies(sequences: DataFrame) -> DataFrame:
+    """All lines `at` of each `doc` whose whole sequence of lines an earlier document has."""
+    wholes = sequences.selectExpr("doc", "xxhash64(lines) AS whole", "size(lines) AS size").where("size > 0")
+    originals = (
+        wholes.groupBy("whole")
+        .agg(F.count("*").alias("holders"), F.min("doc").alias("source"))
+        .where("holders > 1")
+    )
+    copies = lookup_join(wholes, originals, ["whole"], "inner", spread_by=["doc"]).where("doc != source")
+    return copies.selectExpr("doc", "explode(sequence(0, size - 1)) AS at")
+
+
 def _lines_seen_earlier(sequences: DataFrame) -> DataFrame:
     """Line `at` of `doc` first occurs in document `source`, from `source_from` to `source_to` there."""
     lines = sequences.select("doc", F.posexplode("lines").alias("at", "line"))
@@ -161,14 +180,17 @@ def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def _without_blocks(text: str, copied: set[int], min_block_chars: int) -> tuple[str, int]:
-    """The text without its long runs of copied lines, which are numbered leaving out blank ones."""
+def _without_blocks(text: str, copied: set[int], certain: set[int], min_block_chars: int) -> tuple[str, int]:
+    """The text without long runs of `copied` lines and all runs of `certain` ones; blanks have no number."""
     lines = text.split("\n")
     chars = [len(line.strip(_BLANKS)) for line in lines]
     filled = [number for number, size in enumerate(chars) if size]
-    deleted = set()
-    for is_copied, run in groupby(enumerate(filled), lambda entry: entry[0] in copied):
-        block = [number for _, number in run]
-        if is_copied and sum(chars[number] for number in block) >= min_block_chars:
-            deleted.update(range(block[0], block[-1] + 1))
+
+    def in_runs(places: set[int], least_chars: int) -> Iterator[int]:
+        for is_marked, run in groupby(enumerate(filled), lambda entry: entry[0] in places):
+            block = [number for _, number in run]
+            if is_marked and sum(chars[number] for number in block) >= least_chars:
+                yield from range(block[0], block[-1] + 1)
+
+    deleted = {*in_runs(copied, min_block_chars), *in_runs(certain, 0)}
     return "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)

@@ -88,6 +88,16 @@ def test_frequent_lines_and_long_documents_are_no_exception():
     assert_rows(result.select("doc_id", "clean_text"), numbered(left))
 
 
+def test_every_exact_copy_ends_blank():
+    originals = ["H A X Y", "H B C H", "Y D X", "short"]
+
+    result = remove_copied_lines(frame(numbered(map(page, originals * 2)), DOCS))
+
+    cleaned = dict(rows_of(result.select("doc_id", "clean_text")))
+    assert [cleaned[name] for name in range(4, 8)] == [""] * 4
+    assert (cleaned[0], cleaned[3]) == (page("H A X Y"), "short")
+
+
 def test_an_empty_table_stays_empty():
     assert remove_copied_lines(frame([], DOCS)).isEmpty()
 
