@@ -24,6 +24,7 @@ def remove_copied_lines(
     *,
     rare_limit: int = 1000,
     min_block_chars: int = 40,
+    boilerplate_docs: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -37,8 +38,9 @@ def remove_copied_lines(
     and counts as copied everywhere but in its first document.
 
     A run of copied lines is deleted, with the blank lines inside it, if it has `min_block_chars`
-    characters, so short lines that agree by chance stay. An exact copy, whose whole sequence of lines
-    an earlier document has, goes whatever its length. Repeats within a line's first document stay.
+    characters, so short lines that agree by chance stay. Two things are no chance and go whatever their
+    length: a copied line that `boilerplate_docs` or more documents hold, and an exact copy, whose whole
+    sequence of lines an earlier document has. Repeats within a line's first document stay.
 
     A null text gives an empty one. Null ids come last, and a hash of the text orders equal ids. Rows
     with equal id and text are one document and get the same result. The table may be empty.
@@ -52,7 +54,8 @@ def remove_copied_lines(
     shared = materialize(_lines_seen_earlier(sequences))
     is_rare = F.col("occurrences") <= rare_limit
     copied = _aligned(shared.where(is_rare), sequences).union(shared.where(~is_rare).select("doc", "at"))
-    certain = _exact_copies(sequences)
+    boilerplate = shared.where(F.col("holders") >= boilerplate_docs).select("doc", "at")
+    certain = _exact_copies(sequences).union(boilerplate)
     marks = copied.withColumn("is_certain", F.lit(False)).union(certain.withColumn("is_certain", F.lit(True)))
     certain_places = F.collect_set(F.when(F.col("is_certain"), F.col("at"))).alias("certain")
     by_document = marks.groupBy("doc").agg(F.struct(F.collect_set("at").alias("copied"), certain_places))
@@ -90,18 +93,31 @@ def _exact_copies(sequences: DataFrame) -> DataFrame:
 
 
 def _lines_seen_earlier(sequences: DataFrame) -> DataFrame:
-    """Line `at` of `doc` first occurs in document `source`, from `source_from` to `source_to` there."""
-    lines = sequences.select("doc", F.posexplode("lines").alias("at", "line"))
+    """Line `at` of `doc` first occurs in document `source`, from `source_from` to `source_to` there.
+
+    In all, the line has `occurrences` in `holders` documents.
+    """
+    # Sorting a document's own lines finds its repeats, which spares the shuffle of a distinct count.
+    ordered = "sort_array(transform(lines, (line, at) -> named_struct('line', line, 'at', at))) AS ordered"
+    entry = "named_struct('at', it.at, 'line', it.line, 'is_repeat', it.line <=> get(ordered, n - 1).line)"
+    entries = f"inline(transform(ordered, (it, n) -> {entry}))"
+    lines = sequences.selectExpr("doc", ordered).selectExpr("doc", entries)
     index = (
         lines.groupBy("line")
         .agg(
             F.count("*").alias("occurrences"),
+            F.count_if(~F.col("is_repeat")).alias("holders"),
             F.min(F.struct("doc", "at")).alias("first"),
             F.min(F.struct("doc", (-F.col("at")).alias("back"))).alias("last"),
         )
         .where("occurrences > 1")
         .selectExpr(
-            "line", "occurrences", "first.doc AS source", "first.at AS source_from", "-last.back AS source_to"
+            "line",
+            "occurrences",
+            "holders",
+            "first.doc AS source",
+            "first.at AS source_from",
+            "-last.back AS source_to",
         )
     )
     return lookup_join(lines, index, ["line"], "inner", spread_by=["doc"]).where("doc != source").drop("line")

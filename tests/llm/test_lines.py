@@ -98,6 +98,16 @@ def test_every_exact_copy_ends_blank():
     assert (cleaned[0], cleaned[3]) == (page("H A X Y"), "short")
 
 
+def test_short_lines_go_once_many_documents_hold_them():
+    footers = [f"Own{n} subscribe" for n in range(5)]
+    chance = [f"yes Other{n} yes" for n in range(4)]
+
+    result = remove_copied_lines(frame(numbered(map(page, footers + chance)), DOCS))
+
+    left = [footers[0], *[f"Own{n}" for n in range(1, 5)], *chance]
+    assert_rows(result.select("doc_id", "clean_text"), numbered(map(page, left)))
+
+
 def test_an_empty_table_stays_empty():
     assert remove_copied_lines(frame([], DOCS)).isEmpty()
 
