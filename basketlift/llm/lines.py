@@ -33,9 +33,10 @@ def remove_copied_lines(
     Lines are compared by a 64-bit hash, without their outer white space, and a smaller id is earlier.
     A line that occurs at most `rare_limit` times pairs each document that has it with the first that
     does, so pairs grow with the lines and not with the square of a group. Patience diff aligns each
-    pair, and the aligned lines of the later document count as copied; of blocks that swapped places,
-    only the longer sequence aligns. A more frequent line says nothing about which documents overlap,
-    and counts as copied everywhere but in its first document.
+    pair, blocks that moved or are repeated are aligned after it, and the aligned lines of the later
+    document count as copied. A more frequent line says nothing about which documents overlap, and is
+    marked without pairing. Either way a line counts as copied everywhere but in its first document,
+    so `rare_limit` decides the work and never the result.
 
     A run of copied lines is deleted, with the blank lines inside it, if it has `min_block_chars`
     characters, so short lines that agree by chance stay. Two things are no chance and go whatever their
@@ -142,13 +143,24 @@ def _aligned(shared: DataFrame, sequences: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def align(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        matches = map(patience_diff, earlier.to_pylist(), later.to_pylist())
+        matches = map(align_blocks, earlier.to_pylist(), later.to_pylist())
         return pa.array([[at for _, at in found] for found in matches], pa.list_(pa.int32()))
 
     offsets = pairs.select("doc", "doc_from", F.explode(align("source_lines", "doc_lines")).alias("offset"))
     return offsets.selectExpr("doc", "doc_from + offset AS at")
 
 
+def align_blocks(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
+    """An index pair for every item of `right` that `left` has, in the order of `right`.
+
+    Patience diff keeps to one order and uses each item once. What it leaves over has moved or is
+    repeated, and is aligned with its first place in `left`.
+    """
+    in_order = {j: i for i, j in patience_diff(left, right)}
+    first = {item: i for i, item in reversed(list(enumerate(left)))}
+    return [(in_order.get(j, first[item]), j) for j, item in enumerate(right) if item in first]
+
+
 def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """The index pairs that patience diff aligns, in order.
 

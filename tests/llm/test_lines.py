@@ -60,7 +60,7 @@ def test_copied_blocks_go_from_the_later_document():
         (4, "G } H H", "G } H H"),
         (5, "F I A J G", "I J"),
         (6, "K L M", "K L M"),
-        (7, "M K L", "M"),
+        (7, "M K L", ""),
         (8, "N D", "N"),
         (8, "N D", "N"),
         (None, "N O", "O"),
@@ -108,6 +108,22 @@ def test_short_lines_go_once_many_documents_hold_them():
     assert_rows(result.select("doc_id", "clean_text"), numbered(map(page, left)))
 
 
+@pytest.mark.parametrize("rare_limit", [1, 10**9])
+def test_moved_and_repeated_blocks_go_whatever_counts_as_rare(rare_limit):
+    cases = [
+        ("H A B C", "H A B C"),
+        ("H D H", "D"),
+        ("C E A B", "E"),
+        ("F R R G", "F R R G"),
+        ("G I R J R K R F", "I J K"),
+    ]
+    docs = frame(numbered(page(text) for text, _ in cases), DOCS)
+
+    result = remove_copied_lines(docs, rare_limit=rare_limit)
+
+    assert_rows(result.select("doc_id", "clean_text"), numbered(page(left) for _, left in cases))
+
+
 def test_an_empty_table_stays_empty():
     assert remove_copied_lines(frame([], DOCS)).isEmpty()
 
