@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty
@@ -20,6 +20,7 @@ from basketlift.llm.tool_arguments import (
     references,
     violations,
 )
+from basketlift.operators.running import running
 from basketlift.operators.salting import lookup_join
 from basketlift.sources.scratch import materialize
 
@@ -101,28 +102,28 @@ def _placed(messages: DataFrame, part_turns: int, turn_rows: int) -> DataFrame:
 def _links(messages: DataFrame) -> DataFrame:
     """For each result `uid` that answers a call: its `caller`, `call_index` and `call_home`.
 
-    Ids are meant to be unique in a conversation, but logs reuse them. Within a record the n-th result
-    with an id answers the n-th call with it; across records the first one left over answers the first
-    call left open. Either way a hot id joins one to one.
+    Ids are meant to be unique in a conversation, but logs reuse them. Over the whole conversation the
+    n-th result with an id answers the n-th call with it. They are counted in slices of the logged order,
+    so a hot id is never gathered and joins one to one.
     """
 
-    def numbered(side: DataFrame, name: str) -> DataFrame:
-        link, entry = _digest("conv_id", "call_id"), F.struct("turn", "uid", "index", "home")
-        named = side.where("call_id IS NOT NULL").select(link.alias("link"), "home", entry.alias(name))
-        in_order = Window.partitionBy("link", "home").orderBy(name)
-        return named.distinct().withColumn("nth", F.row_number().over(in_order))
+    def entries(side: DataFrame, is_call: bool) -> DataFrame:
+        entry = F.struct("home.part", F.isnull("turn").alias("is_last"), "turn", "uid", "index", "home")
+        link = _digest("conv_id", "call_id").alias("link")
+        named = side.where("call_id IS NOT NULL")
+        return named.select(link, F.lit(is_call).alias("is_call"), entry.alias("entry"))
 
     origin = ["conv_id", "home", "turn", "uid"]
-    calls = numbered(messages.select(*origin, F.posexplode("calls.id").alias("index", "call_id")), "call")
-    results = numbered(messages.select(*origin, F.lit(0).alias("index"), "call_id"), "result")
-    near = materialize(calls.join(results.hint("shuffle_hash"), ["link", "home", "nth"], "full"))
-    is_paired = F.col("call").isNotNull() & F.col("result").isNotNull()
-    far = near.where(~is_paired).groupBy("link").agg(F.min("call"), F.min("result"))
-    return (
-        near.select("link", "call", "result")
-        .union(far)
-        .where(is_paired)
-        .selectExpr("result.uid", "call.uid AS caller", "call.index AS call_index", "call.home AS call_home")
+    calls = entries(messages.select(*origin, F.posexplode("calls.id").alias("index", "call_id")), True)
+    results = entries(messages.select(*origin, F.lit(0).alias("index"), "call_id"), False)
+    ordered = calls.union(results).distinct().repartitionByRange("link", "is_call", "entry")
+    sliced = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "n": F.lit(1)}))
+    counted = running(sliced, ["link", "is_call"], ["entry"], F.col("slice"), sums=["n"])
+    numbered = materialize(counted.selectExpr("link", "n_before AS nth", "is_call", "entry"))
+    asked = numbered.where("is_call").selectExpr("link", "nth", "entry AS call")
+    answered = numbered.where("NOT is_call").selectExpr("link", "nth", "entry AS result")
+    return asked.join(answered.hint("shuffle_hash"), ["link", "nth"]).selectExpr(
+        "result.uid", "call.uid AS caller", "call.index AS call_index", "call.home AS call_home"
     )
 
 

@@ -146,6 +146,28 @@ def test_endless_conversations_come_in_bounded_records():
     assert max(piece.n_messages for piece in pieces) <= 25
 
 
+def test_a_reused_id_pairs_in_order_over_the_whole_conversation():
+    # Made-up turns in which every call has the same id.
+    def exchanges(turns, delay):
+        asked = [calls(turn, f"ask {turn}", a='{"q": "x"}') for turn in turns]
+        return asked + [answers(turn + delay, "a", f"answer {turn}") for turn in turns]
+
+    late, straddling = range(0, 40, 4), (9, 11, 13)
+    crowded = [calls(0, f"ask {n}", a='{"q": "x"}') for n in range(30)]
+    crowded += [answers(1, "a", f"answer {n}") for n in range(30)]
+    conversations = {1: exchanges(late, 1000), 2: exchanges(straddling, 1), 3: crowded}
+
+    records = formatted(conversations, part_turns=10, turn_rows=4)
+
+    assert sum(len(record.problems) for record in records) == 0
+    texts = {name: [] for name in conversations}
+    for record in records:
+        texts[record.conv_id] += [message["content"] for message in json.loads(record.json)["messages"]]
+    for name, turns in ((1, late), (2, straddling)):
+        assert texts[name] == [text for turn in turns for text in (f"ask {turn}", f"answer {turn}")]
+    assert sorted(texts[3][1::2]) == sorted(f"answer {n}" for n in range(30))
+
+
 def test_an_empty_table_stays_empty():
     assert format_conversations(frame([], TURNS), {}).isEmpty()
 
