@@ -81,7 +81,7 @@ def fit_mix(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
     seed: int = 0,
@@ -91,9 +91,11 @@ def fit_mix(
     """Fit a rate to every document, so that the expected tokens per domain follow `weights`.
 
     The mix aims at `total_tokens`, by default as many as there are. The weight of a domain that the
-    classifier lacks goes to the others. Rates lie from 0 to `max_rate`. The fit ends when every domain
-    is within `tolerance` of the total from its target or, for targets out of reach, when the totals
-    stop moving or after `max_steps`.
+    classifier lacks goes to the others. Rates are nonnegative and have no upper bound unless `max_rate`
+    sets one, so a scarce domain is repeated as often as its weight takes.
+
+    The fit ends when every domain is within `tolerance` of the total from its target or, for targets out
+    of reach, when the totals stop moving or after `max_steps`.
 
     A null text has no tokens, and so no effect on the fit. Rows with equal id and text each count, and
     get the same result; ids may be null. With no tokens or no weighted domain, every rate is 1. The

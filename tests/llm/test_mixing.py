@@ -56,6 +56,17 @@ def test_expected_tokens_meet_the_targets_with_shared_membership(classifier):
     assert mixed.dtypes == docs.dtypes
 
 
+def test_a_domain_with_a_hundredth_of_the_tokens_reaches_its_weight(classifier):
+    docs = frame(numbered(text_of(n, "web" if n % 100 else "law") for n in range(500)), DOCS)
+
+    found = fit_mix(docs, classifier, {"web": 0.8, "law": 0.2}).table().collect()
+
+    supply = sum(row.n_tokens for row in found)
+    assert sum(row.n_tokens * row.posterior["law"] for row in found) < 0.015 * supply
+    shares = [expected_tokens(found, domain) / supply for domain in ("web", "law")]
+    assert shares == pytest.approx([0.8, 0.2], abs=1e-3)
+
+
 def test_targets_out_of_reach_end_at_the_bounded_least_squares_optimum(classifier):
     docs = frame(numbered([*CORPUS, f"{CORPUS[0]} " * 400]), DOCS)
 
