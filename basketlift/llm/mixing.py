@@ -33,18 +33,23 @@ class Rates:
 
     def of(self, posterior: Column) -> Column:
         """The rate of a document with this posterior."""
+        return self.replayed(posterior)["rate"]
+
+    def replayed(self, posterior: Column) -> Column:
+        """A struct of the `rate`, and the `move` that the last gradient gave it within the bounds."""
         start, max_rate, steps = float(self.start), self.max_rate, self.steps
 
-        @F.arrow_udf("double")
+        @F.arrow_udf("rate double, move double")
         def replay(posteriors: pa.Array) -> pa.Array:
-            shares = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
+            shares = posteriors.flatten().to_numpy().reshape(len(posteriors), -1).T.copy()
             rate = earlier = start
             for momentum, gradient in steps:
                 ahead = rate + momentum * (rate - earlier)
-                rate, earlier = np.clip(ahead - (shares * gradient).sum(axis=1), 0, max_rate), rate
-            return pa.array(rate)
+                rate, earlier = np.clip(ahead - sum(map(np.multiply, shares, gradient)), 0, max_rate), rate
+            return pa.StructArray.from_arrays([rate, rate - ahead], ["rate", "move"])
 
-        return replay(posterior) if steps else F.lit(start)
+        unmoved = F.struct(F.lit(start).alias("rate"), F.lit(0.0).alias("move"))
+        return replay(posterior) if steps else unmoved
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,7 @@ def fit_mix(
     total_tokens: float | None = None,
     max_rate: float = np.inf,
     tolerance: float = 1e-3,
-    max_steps: int = 100,
+    max_steps: int = 1000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -95,7 +100,8 @@ def fit_mix(
     sets one, so a scarce domain is repeated as often as its weight takes.
 
     The fit ends when every domain is within `tolerance` of the total from its target or, for targets out
-    of reach, when the totals stop moving or after `max_steps`.
+    of reach, at the optimum: when the projected gradient is within `tolerance` of zero, relative to the
+    gap. `max_steps` guards against an endless fit. A mix that ends off target is logged as a warning.
 
     A null text has no tokens, and so no effect on the fit. Rows with equal id and text each count, and
     get the same result; ids may be null. With no tokens or no weighted domain, every rate is 1. The
@@ -119,14 +125,16 @@ def _fit_rates(
     tolerance: float,
     max_steps: int,
 ) -> Rates:
-    def expected_tokens(rates: Rates) -> np.ndarray:
-        mass = rates.of(F.col("posterior")) * F.col("n_tokens")
-        weighed = scored.select("posterior", mass.alias("mass"))
-        sums = [F.sum(F.col("mass") * F.col("posterior")[domain]) for domain in range(len(shares))]
-        return np.array([total or 0.0 for total in weighed.agg(*sums).first()])
+    def measured(rates: Rates) -> tuple[np.ndarray, float]:
+        """The expected tokens per domain, and the squared norm of the last projected gradient."""
+        rated = scored.select("n_tokens", "posterior", rates.replayed(F.col("posterior")).alias("last"))
+        sums = [f"sum(last.rate * n_tokens * posterior[{domain}])" for domain in range(len(shares))]
+        found = rated.selectExpr(*sums, "sum(last.move * last.move * n_tokens)").first()
+        *tokens, slope = (total or 0.0 for total in found)
+        return np.array(tokens), slope
 
     unchanged = Rates(1.0, 1.0)
-    if not shares.any() or not (supply := expected_tokens(unchanged)).any():
+    if not shares.any() or not (supply := measured(unchanged)[0]).any():
         return unchanged
     budget = supply.sum() if total_tokens is None else total_tokens
     targets = budget * shares / shares.sum()
@@ -140,11 +148,13 @@ def _fit_rates(
         momentum = streak / (streak + 3)
         gradient = (totals + momentum * (totals - earlier) - targets) / scale
         rates = replace(rates, steps=(*rates.steps, (momentum, gradient)))
-        totals, earlier = expected_tokens(rates), totals
-        # Steps this small chase a target out of reach, by telling documents apart on noise in the posteriors.
-        if np.abs(totals - earlier).max() < tolerance * budget / 4:
-            break
+        (totals, slope), earlier = measured(rates), totals
         loss, earlier_loss = (((found - targets) ** 2 / scale).sum() for found in (totals, earlier))
+        if slope <= tolerance**2 * loss:
+            break
         streak = streak + 1 if loss < earlier_loss else 0
-    log.info("after %d steps, expected tokens are %s for targets %s", len(rates.steps), totals, targets)
+    gap = np.abs(totals - targets).max()
+    level = logging.WARNING if gap > tolerance * budget else logging.INFO
+    report = "after %d steps, expected tokens are %s for targets %s, a gap of %.0f"
+    log.log(level, report, len(rates.steps), totals, targets, gap)
     return rates

@@ -108,3 +108,5 @@ def test_sample_languages_are_recognised_unseen_and_brought_to_their_weights(spa
     shares = (mix.groupby("lang").tokens.sum() / mix.tokens.sum()).to_dict()
     assert shares == pytest.approx({language: DOMAIN_WEIGHTS[language] for language in languages}, abs=0.02)
     assert (mix.rate[mix.p_low_quality < 0.1] > 0).all()
+    reached = {domain: mix.tokens @ mix[f"p_{domain}"] / mix.n_tokens.sum() for domain in DOMAIN_WEIGHTS}
+    assert reached == pytest.approx(DOMAIN_WEIGHTS, abs=1e-3)
