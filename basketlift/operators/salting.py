@@ -7,16 +7,21 @@ out of a many-to-many join, and it never splits a group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import is_materialized, materialize
+from basketlift.sources.tally import Tally, total_bytes
 
 BROADCAST_BYTES = 32 * 2**20
 LOOKUP_PIECE_ROWS = 100_000
 FAN_OUT_PIECE_ROWS = 512
 
+_COUNTED_PER_PIECE = 1000
+_SIZES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def unused_name(stem: str, *tables: DataFrame) -> str:
     """A name for a working column that none of the tables has."""
@@ -27,17 +32,24 @@ def unused_name(stem: str, *tables: DataFrame) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame, most_bytes: int | None = None) -> DataFrame:
-    """Materialize a join side, and have it broadcast if its size as JSON allows; else it is shuffled.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize a join side, and have it broadcast if its measured size allows; else it is shuffled.
 
     A broadcast spares the other side its shuffle, and with it any hot partition.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if _json_bytes(rows) <= (most_bytes or BROADCAST_BYTES) else rows
+    rows, size = _measured(rows)
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
-def _json_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows materialized, and their bytes, which are counted on the way and only once."""
+    if not is_materialized(rows):
+        tally = Tally(rows, size=total_bytes(rows))
+        rows = materialize(tally.rows)
+        _SIZES[rows] = tally["size"]
+    elif rows not in _SIZES:
+        _SIZES[rows] = rows.select(total_bytes(rows)).first()[0]
+    return rows, _SIZES[rows]
 
 
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
@@ -46,18 +58,12 @@ def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+def sized(table: DataFrame) -> tuple[DataFrame, bool]:
     """A join side, materialized if it had to be measured, and whether it may be broadcast."""
     if _is_broadcast_by_spark(table):
         return table, True
-    table = materialize(table)
-    return table, _json_bytes(table) <= BROADCAST_BYTES
-
-
-def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not `wanted` ahead of a later join, if that takes no shuffle."""
-    wanted, is_small = _sized(wanted)
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small else rows
+    table, size = _measured(table)
+    return table, size <= BROADCAST_BYTES
 
 
 def lookup_join(
@@ -65,26 +71,37 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with few rows per key, however skewed `rows` are.
 
-    A table that measures small is broadcast, and few `rows` need no care. Otherwise the rows of each hot
-    key are dealt into pieces by the hash of `spread_by`, which should vary within a key, and the table's
-    rows are copied to each.
+    A table that measures small is broadcast, and few `rows` need no care. Otherwise see `salted_join`.
     """
     keys = list(keys)
     if not _is_broadcast_by_spark(table) and _is_broadcast_by_spark(rows):
         return rows.join(table, keys, how)
-    table, is_small = _sized(table)
+    table, is_small = sized(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, spread_by=spread_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """A shuffled `lookup_join`, with the rows of each hot key dealt into pieces. `rows` is read twice.
+
+    The hash of `spread_by`, which should vary within a key, picks a row's piece, and the table's rows are
+    copied to each. Hot keys are told from a share of the rows, which decides the plan and never the result.
+    """
+    keys, ticket = list(keys), F.xxhash64(*spread_by)
     pieces, piece = (unused_name(stem, rows, table) for stem in ("pieces", "piece"))
-    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LOOKUP_PIECE_ROWS).alias(pieces))
+    stride = max(1, LOOKUP_PIECE_ROWS // _COUNTED_PER_PIECE)
+    drawn = rows.where(F.pmod(F.xxhash64(ticket), F.lit(stride)) == 0)
+    counted = drawn.groupBy(*keys).agg(F.ceil(F.count("*") * stride / LOOKUP_PIECE_ROWS).alias(pieces))
     hot = broadcast_if_small(counted.where(F.col(pieces) > 1))
-    ticket, count = F.xxhash64(*spread_by), F.coalesce(pieces, F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    dealt = F.when(keyless, ticket).otherwise(F.pmod(ticket, count))
-    every = F.explode(F.sequence(F.lit(0), count - 1))
+    dealt = F.when(keyless, ticket).otherwise(F.pmod(ticket, F.coalesce(pieces, F.lit(1))))
     cut = rows.join(hot, keys, "left").withColumn(piece, dealt).drop(pieces)
-    copied = table.join(hot, keys, "left").withColumn(piece, every).drop(pieces)
+    hot_pieces = hot.select(*keys, F.explode(F.sequence(F.lit(0), F.col(pieces) - 1)).alias(piece))
+    copied = table.join(hot_pieces, keys, "left").fillna({piece: 0})
     return cut.join(copied, [*keys, piece], how).drop(piece)
 
 
@@ -98,12 +115,9 @@ def cut_into_pieces(
     `rows` is read twice.
     """
     keys = list(keys)
-    large = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-        .where("_pieces > 1")
-    )
-    if large.isEmpty():
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    large, size = _measured(counted.where("_pieces > 1"))
+    if not size:
         return rows.withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
     # The ticket separates even identical rows. It is stored, so a retried task reads the same one.
     rows = materialize(rows.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id())))

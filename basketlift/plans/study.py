@@ -23,7 +23,7 @@ from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import DAY, WEEK, utc_week
 from basketlift.operators.bands import Band
-from basketlift.operators.salting import thin_out
+from basketlift.operators.reduction import thin_out
 from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tables import Sources
@@ -319,11 +319,13 @@ class SearchAdStudy(Study):
 
     @step
     def clicker_lines(self) -> DataFrame:
-        """`lines`, cut down as far as is cheap to customers who clicked and weeks that clicks reach."""
-        whole_weeks = Band(-WEEK, self.lead_days * DAY + WEEK)
-        clickers = self.resolved_clicks.select("crn").distinct()
-        cards = self.holders.join(clickers, "crn", "left_semi").select("lylty_card_nbr")
-        return thin_out(in_reach_of(self.lines, at_click_time(self.resolved_clicks), whole_weeks), cards)
+        """The `lines` of customers who clicked, in the weeks that clicks reach."""
+        sales = self.sources["article_sales"].where(self.weeks.spans_time("start_txn_time"))
+        if self.weeks == ALL_WEEKS:
+            whole_weeks = Band(-WEEK, self.lead_days * DAY + WEEK)
+            sales = in_reach_of(sales, at_click_time(self.resolved_clicks), whole_weeks)
+        cards = self.holders.join(self.resolved_clicks.select("crn").distinct(), "crn", "left_semi")
+        return purchase_lines(sales, self.sources["article_master"], self.settings.divisions, cards)
 
     @step
     def clicker_baskets(self) -> DataFrame:

@@ -41,6 +41,11 @@ def temporary_path(spark: SparkSession, label: str) -> str:
     return location
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether these very rows came from `materialize` or `materialize_table`."""
+    return rows in _MATERIALIZED
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut its lineage, for a result that is read more than once."""
     if rows not in _MATERIALIZED:

@@ -12,22 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import mondays_between, utc_date, utc_week
+from basketlift.operators.reduction import thin_out
 from basketlift.operators.salting import lookup_join
 from basketlift.sources.schemas import ACTIVE_CARD, ONLINE_CHECKOUT, UNKNOWN, VOIDED
 
 BASKET = ("lylty_card_nbr", "start_txn_time")
 
 
-def purchase_lines(sales: DataFrame, articles: DataFrame, divisions: Sequence[int]) -> DataFrame:
-    """The unvoided, timed lines of listed products, with the `spend` paid after rewards."""
+def purchase_lines(
+    sales: DataFrame, articles: DataFrame, divisions: Sequence[int], cards: DataFrame | None = None
+) -> DataFrame:
+    """The unvoided, timed lines of listed products, with the `spend` paid after rewards.
+
+    Given a table of `cards`, the lines of all others are dropped at the scan, ahead of any shuffle.
+    """
     in_banner = F.col("division_nbr").isin(*divisions)
-    unvoided = sales.where(in_banner).where(f"void_flag != '{VOIDED}' AND start_txn_time IS NOT NULL")
     listed = articles.where(in_banner).select("prod_nbr", "division_nbr").distinct()
+    unvoided = (
+        sales.where(in_banner)
+        .where(f"void_flag != '{VOIDED}' AND start_txn_time IS NOT NULL")
+        .selectExpr(
+            *BASKET,
+            *listed.columns,
+            f"if(checkout_nbr = {ONLINE_CHECKOUT}, 'online', 'instore') AS checkout_type",
+            "tot_amt_incld_gst - tot_reward_incld_gst AS spend",
+        )
+    )
+    if cards is not None:
+        unvoided = thin_out(unvoided, cards.select("lylty_card_nbr"))
     return lookup_join(unvoided, listed, listed.columns, "left_semi", spread_by=BASKET).selectExpr(
-        *BASKET,
-        "substring_index(prod_nbr, '-', 1) AS article_nbr",
-        f"if(checkout_nbr = {ONLINE_CHECKOUT}, 'online', 'instore') AS checkout_type",
-        "tot_amt_incld_gst - tot_reward_incld_gst AS spend",
+        *BASKET, "substring_index(prod_nbr, '-', 1) AS article_nbr", "checkout_type", "spend"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import MINUTE, shifted, slot_start, utc_date, week_of
-from basketlift.operators.salting import thin_out
+from basketlift.operators.reduction import thin_out
 from basketlift.sources.schemas import SOURCE_SCHEMAS, UNKNOWN
 from basketlift.sources.scratch import materialize
 from basketlift.stages.clicks import (

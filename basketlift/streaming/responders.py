@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import shifted, utc_week
-from basketlift.operators.salting import thin_out
+from basketlift.operators.reduction import thin_out
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import RESPONDER_CLASSES, at_click_time, classify_responders, in_reach_of
 from basketlift.stages.clicks import flag_product_clicks, resolve_clicks

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import MINUTE, mondays_between, shifted, utc_date, utc_week
-from basketlift.operators.salting import thin_out
+from basketlift.operators.reduction import thin_out
 from basketlift.operators.spans import join_spans, label_periods
 from basketlift.sources.scratch import materialize
 from basketlift.streaming.clicks import CLEAN_CLICKS, accepted_clicks
