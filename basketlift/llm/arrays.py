@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# For each byte, whether it is ASCII white space.
+IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`range(start, start + size)` for every start and size, end to end."""
