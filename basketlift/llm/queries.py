@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.llm.bpe import encode_texts, read_ranks
-from basketlift.llm.columns import text_or_empty
+from basketlift.llm.columns import text_or_empty, words_of
 from basketlift.llm.domains import TRAINING_ROWS, DomainClassifier, fit_domain_classifier
+from basketlift.llm.infilling import fill_in_middle, restored_text
 from basketlift.llm.lines import remove_copied_lines
 from basketlift.llm.mixing import fit_mix
+from basketlift.llm.negatives import mine_hard_negatives
+from basketlift.llm.passages import remove_repeated_passages
 from basketlift.llm.pii.candidates import BASE_KINDS, KINDS
 from basketlift.llm.pii.examples import made_up_examples
 from basketlift.llm.pii.model import fit_span_model
@@ -131,6 +134,43 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 20-word windows seen earlier, and a digest of those left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs, window=20).withColumn("kept", words_of(F.col("clean_text")))
+    return cut.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of it and of the text restored."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth vector, by the labels as they are stored."""
+    return embedding_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, five positives, each with ten negatives at 30% to 90% of its score."""
+    anchors = embeddings.where("vec_id % 100 = 0")
+    return mine_hard_negatives(anchors, embeddings, positives=5, negatives=10, band=(0.3, 0.9), steps=256)
+
+
 def corpus_classifier(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> DomainClassifier:
     """A classifier of the `DOMAIN_WEIGHTS` domains, from at most `most_rows` of the quality labels.
 
