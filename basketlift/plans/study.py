@@ -23,7 +23,6 @@ from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import DAY, WEEK, utc_week
 from basketlift.operators.bands import Band
-from basketlift.operators.reduction import thin_out
 from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tables import Sources
