@@ -18,51 +18,74 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
-    """Segment `i` has `size[i]` windows from word `start[i]` of text `text[i]` on, all with `anchor[i]`."""
+    """Segment `i` has `size[i]` windows from word `start[i]` of text `text[i]` on, all with `anchor[i]`.
+
+    Its `variant` is a hash of all its words, and `is_crowded` says that the anchor has many variants.
+    """
 
     text: np.ndarray
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
-
-
-class HashedTexts:
-    """The words of a batch of texts as 64-bit hashes, end to end."""
-
-    def __init__(self, texts: Sequence[bytes]) -> None:
-        hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-        self.sizes = np.fromiter(map(len, hashed), int)
-        self.starts = self.sizes.cumsum() - self.sizes
-        self.words = np.concatenate([np.empty(0, np.uint64), *hashed])
-
-    def segments(self, window: int) -> Segments:
-        """The segments into which the windows of `window` words fall; a shorter text has none."""
-        phrase_words = -(-2 * window // 5)
-        choices = window - phrase_words + 1
-        # The low bits of a hash make way for its position in the window, so that ties go to the left.
-        low_bits = np.uint64(2 ** choices.bit_length() - 1)
-        phrases = self._phrases(phrase_words) & ~low_bits
-        least = phrases[: max(len(self.words) - window + 1, 0)].copy()
-        for shift in range(1, choices):
-            np.minimum(least, phrases[shift : shift + len(least)] | np.uint64(shift), out=least)
-
-        windows = ranges(self.starts, np.maximum(self.sizes - window + 1, 0))
-        anchored_at = windows + (least[windows] & low_bits).astype(int)
-        heads = np.flatnonzero(np.diff(anchored_at, prepend=-1))
-        firsts = windows[heads]
-        text = np.searchsorted(self.starts, firsts, "right") - 1
-        anchors = (least[firsts] & ~low_bits).view(np.int64)
-        return Segments(text, firsts - self.starts[text], np.diff(heads, append=len(windows)), anchors)
-
-    def window_hashes(self, segments: Segments, window: int) -> np.ndarray:
-        """A hash of each whole window of the segments, end to end."""
-        windows = ranges(self.starts[segments.text] + segments.start, segments.size)
-        return self._phrases(window)[windows].view(np.int64)
-
-    def _phrases(self, words: int) -> np.ndarray:
-        hashes = self.words[: max(len(self.words) - words + 1, 0)].copy()
-        for shift in range(1, words):
-            hashes ^= hashes >> np.uint64(29)
-            hashes *= _MIXER
-            hashes += self.words[shift : shift + len(hashes)]
-        return hashes
+    variant: np.ndarray
+    is_crowded: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Segments:
+        return Segments(*[column[rows] for column in self])
+
+
+def find_segments(texts: Sequence[bytes], window: int, phrase_words: int) -> Segments:
+    """The segments into which the windows of some texts fall, in order; a shorter text has none."""
+    hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
+    lengths, words = np.fromiter(map(len, hashed), int), np.concatenate([np.empty(0, np.uint64), *hashed])
+    starts, choices = lengths.cumsum() - lengths, window - phrase_words + 1
+    # The low bits of a hash make way for its position in the window, so that ties go to the left.
+    low_bits = np.uint64(2 ** (choices - 1).bit_length() - 1)
+    phrases, wholes = _phrase_hashes(words, phrase_words) & ~low_bits, _phrase_hashes(words, window)
+    least = phrases[: len(wholes)].copy()
+    for shift in range(1, choices):
+        np.minimum(least, phrases[shift : shift + len(least)] | np.uint64(shift), out=least)
+
+    windows = ranges(starts, np.maximum(lengths - window + 1, 0))
+    heads = np.flatnonzero(np.diff(windows + (least[windows] & low_bits).astype(int), prepend=-1))
+    firsts, sizes = windows[heads], np.diff(heads, append=len(windows))
+    text = np.searchsorted(starts, firsts, "right") - 1
+    # The first and the last window overlap, so between them they hold the whole segment.
+    variants = _mixed(_mixed(wholes[firsts], wholes[firsts + sizes - 1]), sizes.astype(np.uint64))
+    anchors = least[firsts] & ~low_bits
+    return Segments(text, firsts - starts[text], sizes, anchors, variants, np.zeros(len(heads), bool))
+
+
+def without_hot_anchors(segments: Segments, few_variants: int, salt: int) -> Segments:
+    """The segments of one batch, in order of place, renamed so that few of them keep any one anchor.
+
+    Where a variant comes thrice, its first occurrence stands for all. The others need only meet that one,
+    and do so under an anchor made from the batch's `salt`. Where an anchor has over `few_variants`, all are
+    marked as crowded; one keeps the anchor, to pass that on, and the others go by their variant.
+    """
+    found = segments.take(np.lexsort((segments.variant, segments.anchor)))
+    opens_anchor = _opens_run(found.anchor)
+    opens_variant = opens_anchor | _opens_run(found.variant)
+    anchor_run, variant_run = opens_anchor.cumsum(), opens_variant.cumsum()
+    is_crowded = np.bincount(anchor_run, opens_variant)[anchor_run] > few_variants
+    is_frequent = np.bincount(variant_run)[variant_run] > 2
+
+    anchors = np.where(is_crowded & ~opens_anchor, found.variant, found.anchor)
+    public = found._replace(anchor=anchors, is_crowded=is_crowded).take(opens_variant | ~is_frequent)
+    private = found._replace(anchor=_mixed(found.variant, np.uint64(salt))).take(is_frequent)
+    return Segments(*map(np.concatenate, zip(public, private)))
+
+
+def _phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    hashes = words[: max(len(words) - size + 1, 0)]
+    for shift in range(1, size):
+        hashes = _mixed(hashes, words[shift : shift + len(hashes)])
+    return hashes
+
+
+def _mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(29))) * _MIXER + more
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]

@@ -3,48 +3,51 @@
 Streaming every text through every shard would cost the square of the corpus, so anchors (see
 `minimizers`) say first where a match is possible. The automata alone say where there is one.
 
-1. The stretches whose anchors occur twice are cut out of the corpus as *passages*.
-2. The first occurrences in them make up the reference, which is dealt into shards of bounded size.
-3. A task builds each shard's automaton over words. The busiest automata are broadcast, as many as the
-   size limit allows, and the others are sent to just the tasks that need them.
-4. Passages stream through the shards that hold their anchors earlier. The matching statistics give the
-   maximal spans of a window or more, which are removed.
+1. Segments with equal anchors meet. The first occurrence of each variant among them is a *reference*.
+2. References are dealt into shards of bounded size, and every later segment is sent to *visit* the shards
+   that hold its anchor earlier. Neighbouring segments travel together, as one excerpt.
+3. Tasks build each shard's automaton over words. The busiest automata are broadcast, as many as the size
+   limit allows; the others are built right where their visitors are shuffled to.
+4. The visitors stream through the automata. Their matching statistics give the maximal spans of a window
+   or more, which are removed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlift.llm.arrays import IS_SPACE
 from basketlift.llm.automata import ReferenceShard
 from basketlift.llm.columns import text_or_empty
-from basketlift.llm.minimizers import HashedTexts
+from basketlift.llm.minimizers import find_segments, without_hot_anchors
 from basketlift.llm.tables import attach, document_key, limit_arrow_batches, with_fields
 from basketlift.operators import salting
-from basketlift.operators.reduction import thin_out
 from basketlift.operators.salting import across_all_partitions, lookup_join, unused_name
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tally import Tally
 
 SHARD_WORDS = 2**17
-# An anchor with more different segments than this is replaced by the hashes of whole windows.
+# A segment visits each earlier variant of its anchor if there are this few; else each window goes alone.
 FEW_VARIANTS = 8
-# Long passages are dealt out in blocks of this many words, and a busy shard's stream in tasks of this many.
+# Long texts are dealt out in blocks of this many words, and a busy shard's visitors in tasks of this many.
 BLOCK_WORDS = 2**12
-TASK_WORDS = 2**19
+TASK_WORDS = 2**20
 
+_PHRASE_SHARE = 0.4
+_LEAST_BYTES_PER_WORD = 24
 _DOCUMENT = ("doc", "version")
-_PASSAGE = (*_DOCUMENT, "offset")
-_SEGMENTS = "doc long, version long, offset int, start int, size int, anchor long"
+_PLACE = (*_DOCUMENT, "start")
+_SEGMENTS = "doc long, version long, start long, size long, anchor long, variant long, is_crowded boolean"
 _SPANS = "doc long, version long, start long, end long"
 
 
@@ -73,12 +76,13 @@ def remove_repeated_passages(
         raise ValueError("window and shard_words must be at least 1")
     limit_arrow_batches(docs.sparkSession)
     key, text = document_key(id_column, text_column), text_or_empty(text_column)
-    corpus = docs.select(key["id"], key["hash"], F.lit(0), text.cast("binary")).toDF(*_PASSAGE, "text")
+    has_twins = not docs.groupBy(key["id"]).count().where("count > 1").isEmpty()
+    # Unique ids need no hash beside them, which would take a fifth of each shuffled row.
+    key = key if has_twins else F.struct(key["id"].alias("id"), F.lit(0).cast("long").alias("hash"))
+    corpus = docs.select(key["id"], key["hash"], text.cast("binary")).toDF(*_DOCUMENT, "text")
+    corpus = materialize_table(corpus.dropDuplicates(_DOCUMENT)) if has_twins else corpus
 
-    passages = materialize_table(_cut(corpus, _shared_stretches(corpus, window)))
-    references, visits = _deal_into_shards(_anchored(passages, window), shard_words)
-    automata = _build_automata(_cut(passages, references))
-    spans = _runs(_stream(passages, visits, automata, window), _DOCUMENT)
+    spans = _runs(_stream(*_excerpts_by_shard(corpus, _routes(corpus, window), shard_words), window))
     by_document = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
     findings = by_document.toDF("id", "hash", "spans").select(F.struct("id", "hash"), "spans")
 
@@ -100,163 +104,169 @@ def remove_repeated_passages(
     return with_fields(marked, outcome).drop(name)
 
 
-def _shared_stretches(corpus: DataFrame, window: int) -> DataFrame:
-    """The maximal stretches made of segments whose anchor occurs more than once."""
-    segments = materialize_table(corpus.mapInArrow(partial(_find_segments, window=window), _SEGMENTS))
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return _runs(thin_out(segments, shared).selectExpr("*", f"start + size + {window - 1} AS end"), _PASSAGE)
+def _routes(corpus: DataFrame, window: int) -> DataFrame:
+    """Each segment that `is_reference`, or has `holders` to visit: the blocks that hold its references."""
+    whole_texts = corpus.withColumn("start", F.lit(0))
+    by_phrase = _meet(whole_texts, window, math.ceil(_PHRASE_SHARE * window))
+    by_window = _meet(_cut(corpus, _runs(by_phrase.where("is_unsettled"))), window, window)
+    return by_phrase.union(by_window)
 
 
-def _anchored(passages: DataFrame, window: int) -> DataFrame:
-    """Stretches `start` to `end` that hold all windows of the passages, with few `variant`s per `anchor`."""
-    find = partial(_find_segments, window=window, with_windows=True)
-    segments = materialize_table(passages.mapInArrow(find, f"{_SEGMENTS}, windows array<long>"))
-    crowded = (
-        segments.groupBy("anchor")
-        .agg((F.count_distinct(F.xxhash64("windows")) > FEW_VARIANTS).alias("is_crowded"))
-        .where("is_crowded")
-    )
-    stretch = "named_struct('anchor', {}, 'variant', {}, 'start', {}, 'end', {})"
-    whole = stretch.format("anchor", "xxhash64(windows)", "start", f"start + size + {window - 1}")
-    single = stretch.format("it", "it", "start + n", f"start + n + {window}")
-    stretches = f"inline(if(is_crowded, transform(windows, (it, n) -> {single}), array({whole})))"
-    flagged = lookup_join(segments, crowded, ["anchor"], "left", spread_by=[*_DOCUMENT, "start"])
-    return materialize_table(flagged.selectExpr(*_PASSAGE, stretches))
-
-
-def _deal_into_shards(stretches: DataFrame, shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """The runs that make up each reference `shard`, and those that must visit it.
+def _meet(excerpts: DataFrame, window: int, phrase_words: int) -> DataFrame:
+    """Route the segments of some excerpts in one shuffle.
 
-    A window occurs first in the first stretch of some variant of its anchor, so only those are references.
+    A repeated variant needs only its first occurrence. That one may share windows with any earlier variant
+    of its anchor, and `is_unsettled` if there are too many of them to visit.
     """
-    place = "struct(doc, version, start)"
-    firsts = materialize_table(
-        stretches.groupBy("anchor", "variant")
-        .agg(F.expr(f"min(struct({place} AS place, end, offset)) AS first"), F.expr(f"max({place}) AS last"))
-        .withColumn("last", F.max("last").over(Window.partitionBy("anchor")))
-        .where("first.place < last")
-        .selectExpr("anchor", "first.place.*", "first.end", "first.offset")
+    # Sorting gives a task that is run again the same batches, and so sends each row the same way.
+    segments = excerpts.sortWithinPartitions(*_PLACE).mapInArrow(
+        partial(_segments_of, window=window, phrase_words=phrase_words), _SEGMENTS
     )
-    block = F.expr(f"start div {BLOCK_WORDS}")
-    runs = _runs(firsts.withColumn("block", block), [*_PASSAGE, "block"])
-    tally = Tally(runs, words=F.expr("sum(end - start)"))
-    references = materialize(tally.rows)
-    shards = math.ceil((tally["words"] or 1) / shard_words)
-    shard = F.pmod(F.xxhash64(*_DOCUMENT, block), F.lit(shards)).alias("shard")
-
-    holders = firsts.select("anchor", F.expr(f"{place} AS held_at"), shard)
-    visits = (
-        lookup_join(stretches.drop("variant"), holders, ["anchor"], "inner", spread_by=[*_DOCUMENT, "start"])
-        .where(f"held_at < {place}")
-        .withColumn("block", block)
+    anchor, variant = "PARTITION BY anchor", "PARTITION BY anchor, variant"
+    place, one_of_few = "struct(doc, version, start)", "if(is_first AND NOT is_crowded, first, NULL)"
+    met = (
+        segments.selectExpr("*", f"count(*) OVER ({anchor}) AS company")
+        .where("company > 1 OR is_crowded")
+        .selectExpr(
+            "*",
+            f"min({place}) OVER ({variant}) AS first",
+            f"count(*) OVER ({variant}) > 1 AS is_repeated",
+        )
+        .withColumn("is_first", F.expr(f"first = {place}"))
+        .withColumn("variants", F.expr(f"sum(int(is_first)) OVER ({anchor})"))
+        .withColumn("is_crowded", F.expr(f"max(is_crowded) OVER ({anchor}) OR variants > {FEW_VARIANTS}"))
+        .withColumn("firsts", F.expr(f"collect_list({one_of_few}) OVER ({anchor})"))
     )
-    return (
-        references.select(*_PASSAGE, "start", "end", shard),
-        materialize(_runs(visits, [*_PASSAGE, "block", "shard"]).drop("block")),
+    holders = F.expr("if(is_first, filter(firsts, other -> other < first), array(first))")
+    routed = met.select(
+        *_PLACE,
+        F.expr(f"start + size + {window - 1} AS end"),
+        F.expr("is_first AND (is_repeated OR exists(firsts, other -> other > first)) AS is_reference"),
+        F.transform(holders, lambda holder: _block(*[holder[name] for name in _PLACE])).alias("holders"),
+        F.expr("is_first AND is_crowded AS is_unsettled"),
+    )
+    return materialize_table(routed)
+
+
+def _excerpts_by_shard(corpus: DataFrame, routes: DataFrame, shard_words: int) -> tuple[DataFrame, list[int]]:
+    """The references and visitors of each `shard` and `task`, and the few busiest shards, in order."""
+    own_block = _block(*map(F.col, _PLACE))
+    roles = F.array_prepend("holders", F.when(F.col("is_reference"), own_block))
+    stretches = (
+        routes.repartition(*_DOCUMENT)
+        .select(*_PLACE, "end", own_block.alias("block"), F.posexplode(roles).alias("n", "holder"))
+        .where("holder IS NOT NULL")
+        .withColumn("is_reference", F.col("n") == 0)
     )
+    runs = _runs(stretches, "block", "holder", "is_reference")
+    tally = Tally(runs, words=F.expr("sum(if(is_reference, end - start, 0))"))
+    runs = materialize(tally.rows)
+    shards = math.ceil((tally["words"] or 1) / shard_words)
+    runs = _runs(runs.withColumn("shard", F.pmod("holder", F.lit(shards))), "block", "shard", "is_reference")
 
+    demand = materialize(runs.groupBy("shard").agg(F.expr("sum(if(is_reference, 0, end - start)) AS words")))
+    most = salting.BROADCAST_BYTES // (_LEAST_BYTES_PER_WORD * shard_words)
+    busiest = [row.shard for row in demand.orderBy(F.desc("words"), "shard").take(most)]
+    busy = demand.selectExpr("shard", f"ceil(words / {TASK_WORDS}) AS tasks").where("tasks > 1")
+    task = "explode(if(is_reference, sequence(0, tasks - 1), array(pmod(xxhash64(block), tasks)))) AS task"
+    dealt = lookup_join(runs, busy, ["shard"], "left", spread_by=_PLACE).fillna({"tasks": 1})
+    excerpts = _cut(corpus, dealt.selectExpr(*_PLACE, "end", "is_reference", "shard", task))
+    return materialize_table(excerpts), busiest
 
-def _build_automata(excerpts: DataFrame) -> DataFrame:
-    def build(shard: pa.Table) -> pa.Table:
-        packed = ReferenceShard.of(shard["text"].to_pylist(), _places(shard)).to_bytes()
-        return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
-    by_shard = across_all_partitions(excerpts, "shard").groupBy("shard")
-    return materialize(by_shard.applyInArrow(build, "shard long, automaton binary"))
+def _stream(excerpts: DataFrame, busiest: list[int], window: int) -> DataFrame:
+    """The spans of the visitors that their shard holds at an earlier place."""
+    packed = _automata_to_broadcast(excerpts.where("is_reference AND task = 0"), busiest)
+    automata = excerpts.sparkSession.sparkContext.broadcast(packed)
+    is_broadcast = F.col("shard").isin(list(packed))
 
+    def match(shard: ReferenceShard, visitors: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(list(shard.repeats(*_unpacked(visitors), window).T), [*_PLACE, "end"])
 
-def _stream(passages: DataFrame, visits: DataFrame, automata: DataFrame, window: int) -> DataFrame:
-    """The spans of the visiting runs that their shard holds at an earlier place."""
-    demand = materialize(visits.groupBy("shard").agg(F.expr("sum(end - start) AS words")))
-    tasks = demand.select("shard", F.ceil(F.col("words") / TASK_WORDS).alias("task"))
-    dealt = lookup_join(visits, tasks, ["shard"], "inner", spread_by=[*_DOCUMENT, "start"])
-    dealt = dealt.withColumn("task", F.pmod(F.xxhash64(*_DOCUMENT, "start"), "task"))
-    excerpts = materialize_table(_cut(passages, dealt))
+    def match_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["shard"].unique():
+                shard = ReferenceShard.from_bytes(automata.value[number.as_py()])
+                yield match(shard, batch.filter(pc.equal(batch["shard"], number)))
 
-    is_broadcast = F.col("shard").isin(_busiest_shards(demand, automata))
-    broadcast = passages.sparkSession.sparkContext.broadcast(dict(automata.where(is_broadcast).collect()))
+    def build_and_match(task: pa.Table) -> pa.Table:
+        shard = ReferenceShard.of(*_unpacked(task.filter(task["is_reference"])))
+        return pa.table(match(shard, task.filter(pc.invert(task["is_reference"]))))
 
-    def match(packed: bytes, texts: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-        spans = ReferenceShard.from_bytes(packed).repeats(texts["text"].to_pylist(), _places(texts), window)
-        return pa.record_batch(list(spans.T), [*_DOCUMENT, "start", "end"])
+    in_place = excerpts.where(is_broadcast & ~F.col("is_reference")).mapInArrow(match_in_place, _SPANS)
+    shuffled = across_all_partitions(excerpts.where(~is_broadcast), "shard", "task").groupBy("shard", "task")
+    return in_place.union(shuffled.applyInArrow(build_and_match, _SPANS))
 
-    def match_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch["shard"].unique():
-                yield match(broadcast.value[shard.as_py()], batch.filter(pc.equal(batch["shard"], shard)))
 
-    def match_with_copy(texts: pa.Table, copy: pa.Table) -> pa.Table:
-        return pa.table(match(copy["automaton"][0].as_py(), texts))
+def _automata_to_broadcast(references: DataFrame, shards: list[int]) -> dict[int, bytes]:
+    """The automata of the first of some shards, as many as measure small enough together."""
 
-    copies = automata.join(tasks, "shard").withColumn("task", F.expr("explode(sequence(0, task - 1))"))
-    sent, copied = (
-        across_all_partitions(side.where(~is_broadcast), "shard", "task").groupBy("shard", "task")
-        for side in (excerpts, copies)
-    )
-    in_place = excerpts.where(is_broadcast).mapInArrow(match_in_place, _SPANS)
-    return in_place.union(sent.cogroup(copied).applyInArrow(match_with_copy, _SPANS))
+    def build(shard: pa.Table) -> pa.Table:
+        packed = ReferenceShard.of(*_unpacked(shard)).to_bytes()
+        return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
+
+    chosen = across_all_partitions(references.where(F.col("shard").isin(shards)), "shard").groupBy("shard")
+    automata = materialize(chosen.applyInArrow(build, "shard long, automaton binary"))
+    sizes = dict(automata.select("shard", F.octet_length("automaton")).collect())
+    totals = accumulate(sizes[shard] for shard in shards)
+    fitting = [shard for shard, total in zip(shards, totals) if total <= salting.BROADCAST_BYTES]
+    return dict(automata.where(F.col("shard").isin(fitting)).collect())
 
 
-def _busiest_shards(demand: DataFrame, automata: DataFrame) -> list[int]:
-    """The most visited shards, as many as can be broadcast together. No automaton is under 512 bytes."""
-    sizes = automata.select("shard", F.octet_length("automaton").alias("size")).join(demand, "shard")
-    ranked = sizes.orderBy(F.desc("words"), "shard").take(salting.BROADCAST_BYTES // 512)
-    totals = accumulate(row.size for row in ranked)
-    return [row.shard for row, total in zip(ranked, totals) if total <= salting.BROADCAST_BYTES]
+def _block(doc: Column, version: Column, start: Column) -> Column:
+    return F.xxhash64(doc, version, F.floor(start / BLOCK_WORDS))
 
 
-def _runs(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The maximal runs of each key's stretches that touch or overlap. A key lies within one document."""
-    ordered = Window.partitionBy(*keys).orderBy("start", "end")
+def _runs(stretches: DataFrame, *keys: str) -> DataFrame:
+    """The maximal runs of stretches that touch or overlap, within each document and value of `keys`."""
+    ordered = Window.partitionBy(*_DOCUMENT, *keys).orderBy("start", "end")
     reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("opens", F.when(reach.isNull() | (reach < F.col("start")), F.col("start")))
         .withColumn("opens", F.max("opens").over(ordered))
-        .groupBy(*keys, F.col("opens").alias("start"))
+        .groupBy(*_DOCUMENT, *keys, F.col("opens").alias("start"))
         .agg(F.max("end").alias("end"))
     )
 
 
-def _cut(passages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words `start` to `end` of each run as a passage of its own, with the run's further columns."""
+def _cut(corpus: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the `text` of each run of words from `start` to `end`."""
 
     @F.arrow_udf("array<binary>")
-    def excerpts(texts: pa.Array, offsets: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        found = map(_excerpts, *[column.to_pylist() for column in (texts, offsets, starts, ends)])
+    def excerpts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        found = map(_excerpts, *[column.to_pylist() for column in (texts, starts, ends)])
         return pa.array(found, pa.list_(pa.binary()))
 
-    carried = runs.drop(*_PASSAGE, "start", "end").columns
-    wanted = runs.groupBy(*_PASSAGE).agg(F.collect_list(F.struct("start", "end", *carried)).alias("run"))
+    run = F.struct(runs.drop(*_DOCUMENT).columns)
+    wanted = runs.groupBy(*_DOCUMENT).agg(F.collect_list(run).alias("run"))
     return (
-        lookup_join(passages, wanted, _PASSAGE, "inner", spread_by=_PASSAGE)
-        .withColumn("text", excerpts("text", "offset", "run.start", "run.end"))
+        lookup_join(corpus, wanted, _DOCUMENT, "inner", spread_by=_DOCUMENT)
+        .withColumn("text", excerpts("text", "run.start", "run.end"))
         .select(*_DOCUMENT, F.inline_outer(F.arrays_zip("run", "text")))
-        .selectExpr(*_DOCUMENT, "run.start AS offset", "text", *[f"run.{name}" for name in carried])
+        .select(*_DOCUMENT, "run.*", "text")
     )
 
 
-def _find_segments(
-    batches: Iterator[pa.RecordBatch], window: int, with_windows: bool = False
+def _segments_of(
+    batches: Iterator[pa.RecordBatch], window: int, phrase_words: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashed = HashedTexts(batch["text"].to_pylist())
-        found = hashed.segments(window)
-        columns = {name: batch[name].take(found.text) for name in _PASSAGE}
-        starts = columns["offset"].to_numpy() + found.start.astype(np.int32)
-        columns |= {"start": starts, "size": found.size.astype(np.int32), "anchor": found.anchor}
-        if with_windows:
-            bounds = pa.array(np.r_[0, found.size.cumsum()], pa.int32())
-            columns["windows"] = pa.ListArray.from_arrays(bounds, hashed.window_hashes(found, window))
-        yield pa.record_batch(columns)
+        texts, places = _unpacked(batch)
+        salt = xxhash.xxh3_64_intdigest(places.tobytes())
+        found = without_hot_anchors(find_segments(texts, window, phrase_words), FEW_VARIANTS, salt)
+        doc, version, offset = places[found.text].T
+        hashes = {"anchor": found.anchor.view(np.int64), "variant": found.variant.view(np.int64)}
+        where = {"doc": doc, "version": version, "start": offset + found.start, "size": found.size}
+        yield pa.record_batch({**where, **hashes, "is_crowded": found.is_crowded})
 
 
-def _places(passages: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([passages[name].to_numpy() for name in _PASSAGE])
+def _unpacked(excerpts: pa.Table | pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
+    return excerpts["text"].to_pylist(), np.column_stack([excerpts[name].to_numpy() for name in _PLACE])
 
 
-def _excerpts(text: bytes, offset: int, starts: list[int], ends: list[int]) -> list[bytes]:
+def _excerpts(text: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
     words = text.split()
-    return [b" ".join(words[start - offset : end - offset]) for start, end in zip(starts, ends)]
+    return [b" ".join(words[start:end]) for start, end in zip(starts, ends)]
 
 
 def _without_words(text: bytes, spans: list[dict]) -> bytes:

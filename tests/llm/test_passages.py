@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from basketlift.llm import passages
 from basketlift.llm.automata import SuffixAutomaton
-from basketlift.llm.minimizers import HashedTexts
+from basketlift.llm.minimizers import find_segments, without_hot_anchors
 from basketlift.llm.passages import remove_repeated_passages
 from basketlift.llm.queries import repeated_passages
 from basketlift.operators import salting
@@ -69,16 +70,25 @@ def test_matching_statistics_give_the_longest_match_and_where_its_end_occurs_fir
 @settings(database=None, deadline=None)
 @given(st.lists(SYMBOLS, max_size=4), st.integers(1, 8))
 def test_every_window_is_in_one_segment_and_equal_ones_in_two_with_equal_anchors(texts, window):
-    segments = HashedTexts([" ".join(map(str, words)).encode() for words in texts]).segments(window)
+    segments = find_segments([" ".join(map(str, words)).encode() for words in texts], window, min(window, 3))
 
     anchors, places = {}, []
-    for text, start, size, anchor in zip(*segments):
+    for text, start, size, anchor, *_ in zip(*segments):
         windows = {tuple(texts[text][at : at + window]) for at in range(start, start + size)}
         assert len(windows) == size and {anchors.setdefault(each, anchor) for each in windows} == {anchor}
         places += [(text, at) for at in range(start, start + size)]
     assert places == [(n, at) for n, words in enumerate(texts) for at in range(len(words) - window + 1)]
 
 
+def test_a_batch_sends_few_rows_to_any_anchor_that_other_batches_know():
+    texts = [f"{prose(n, 20)} {prose('hot', 30)} {prose(-n, 20)}".encode() for n in range(300)]
+    segments = find_segments(texts, 20, 8)
+
+    sent = Counter(without_hot_anchors(segments, few_variants=8, salt=1).anchor)
+
+    assert max(Counter(segments.anchor).values()) == 300 and max(map(sent.get, segments.anchor)) <= 2 * 8
+
+
 def test_later_occurrences_go_and_the_rest_keeps_its_layout():
     cases = [
         (5, "a b c d", "a b c d", []),
