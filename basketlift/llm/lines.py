@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -12,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty
+from basketlift.llm.patience import common_blocks
 from basketlift.llm.tables import attach, document_key, limit_arrow_batches, with_fields
-from basketlift.operators.salting import lookup_join, unused_name
-from basketlift.sources.scratch import materialize
+from basketlift.operators.salting import salted_join, unused_name
+from basketlift.sources.scratch import materialize_table
 
 _BLANKS = " \t\v\f\r"
 
@@ -31,48 +30,40 @@ def remove_copied_lines(
     """Add `clean_text`, without the blocks of lines that an earlier document has, and `n_removed_lines`.
 
     Lines are compared by a 64-bit hash, without their outer white space, and a smaller id is earlier.
-    A line that occurs at most `rare_limit` times pairs each document that has it with the first that
-    does, so pairs grow with the lines and not with the square of a group. Patience diff aligns each
-    pair, blocks that moved or are repeated are aligned after it, and the aligned lines of the later
-    document count as copied. A more frequent line says nothing about which documents overlap, and is
-    marked without pairing. Either way a line counts as copied everywhere but in its first document,
-    so `rare_limit` decides the work and never the result.
-
-    A run of copied lines is deleted, with the blank lines inside it, if it has `min_block_chars`
-    characters, so short lines that agree by chance stay. Two things are no chance and go whatever their
-    length: a copied line that `boilerplate_docs` or more documents hold, and an exact copy, whose whole
-    sequence of lines an earlier document has. Repeats within a line's first document stay.
-
-    A null text gives an empty one. Null ids come last, and a hash of the text orders equal ids. Rows
-    with equal id and text are one document and get the same result. The table may be empty.
+    A rare line, which at most `rare_limit` documents hold, pairs each of them with the first, so pairs
+    grow with the lines and not with the square of a group; so does a whole sequence of lines. Patience diff
+    aligns each pair, and only blocks that it finds contiguous in both documents are deleted. A document
+    that still has shared lines after that is aligned in the same way with the first holders of its frequent
+    lines, so `rare_limit` decides the work and never the result.
+
+    An aligned block goes, with the blank lines inside it, if it has `min_block_chars` characters or is the
+    whole of both documents. Of a shorter one, which may agree by chance, only the lines go that
+    `boilerplate_docs` or more documents hold. Repeats within a line's first document stay.
+
+    A null text gives an empty one, and texts of any length are aligned whole. Null ids come last, and a
+    hash of the text orders equal ids. Rows with equal id and text are one document and get the same
+    result. The table may be empty.
     """
     limit_arrow_batches(docs.sparkSession)
     key, text = document_key(id_column, text_column), text_or_empty(text_column)
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    hashes = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
-    sequences = materialize(docs.select(key.alias("doc"), hashes.alias("lines")).dropDuplicates(["doc"]))
-
-    shared = materialize(_lines_seen_earlier(sequences))
-    is_rare = F.col("occurrences") <= rare_limit
-    copied = _aligned(shared.where(is_rare), sequences).union(shared.where(~is_rare).select("doc", "at"))
-    boilerplate = shared.where(F.col("holders") >= boilerplate_docs).select("doc", "at")
-    certain = _exact_copies(sequences).union(boilerplate)
-    marks = copied.withColumn("is_certain", F.lit(False)).union(certain.withColumn("is_certain", F.lit(True)))
-    certain_places = F.collect_set(F.when(F.col("is_certain"), F.col("at"))).alias("certain")
-    by_document = marks.groupBy("doc").agg(F.struct(F.collect_set("at").alias("copied"), certain_places))
+    shared = materialize_table(_shared_lines(docs.select(key.alias("key"), text.alias("text"))))
+    shared = shared.withColumn("is_boilerplate", F.col("holders") >= boilerplate_docs)
+    align = partial(_aligned_lines, shared, min_block_chars=min_block_chars)
+    ties, is_rare = shared.where("doc != source"), F.expr(f"holders <= {rare_limit} OR size(places) = 0")
+    by_rare = materialize_table(align(ties.where(is_rare)))
+    lines_left = shared.select("doc", F.size("places")).union(by_rare.select("doc", -F.size("copied")))
+    unfinished = lines_left.toDF("doc", "n").groupBy("doc").agg(F.sum("n").alias("n")).where("n > 0")
+    by_frequent = align(ties.where(~is_rare).join(unfinished, "doc", "left_semi"))
 
     @F.arrow_udf("text string, removed long")
     def delete(texts: pa.Array, places: pa.Array) -> pa.Array:
         edits = zip(texts.to_pylist(), places.to_pylist())
-        results = [
-            at and _without_blocks(whole, set(at["copied"]), set(at["certain"]), min_block_chars)
-            for whole, at in edits
-        ]
+        results = [copied and _without_lines(whole, set(copied)) for whole, copied in edits]
         return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.int64()}))
 
     edit = unused_name("edit", docs)
-    marked = attach(docs, key, by_document, edit, F.col(id_column))
-    # Texts without a copied line stay in the JVM.
+    marked = attach(docs, key, _per_document(by_rare.union(by_frequent), "doc.key"), edit, F.col(id_column))
+    # Texts without a copied block stay in the JVM.
     edited = marked.withColumn(edit, delete(F.when(F.col(edit).isNotNull(), text), edit))
     outcome = F.struct(
         F.coalesce(F.col(edit)["text"], text).alias("clean_text"),
@@ -81,144 +72,87 @@ def remove_copied_lines(
     return with_fields(edited, outcome).drop(edit)
 
 
-def _exact_copies(sequences: DataFrame) -> DataFrame:
-    """All lines `at` of each `doc` whose whole sequence of lines an earlier document has."""
-    wholes = sequences.selectExpr("doc", "xxhash64(lines) AS whole", "size(lines) AS size").where("size > 0")
-    originals = (
-        wholes.groupBy("whole")
-        .agg(F.count("*").alias("holders"), F.min("doc").alias("source"))
-        .where("holders > 1")
-    )
-    copies = lookup_join(wholes, originals, ["whole"], "inner", spread_by=["doc"]).where("doc != source")
-    return copies.selectExpr("doc", "explode(sequence(0, size - 1)) AS at")
-
-
-def _lines_seen_earlier(sequences: DataFrame) -> DataFrame:
-    """Line `at` of `doc` first occurs in document `source`, from `source_from` to `source_to` there.
+def _shared_lines(texts: DataFrame) -> DataFrame:
+    """The `places` in each `doc` of a `line` with `chars` that several `holders` have, first the `source`.
 
-    In all, the line has `occurrences` in `holders` documents.
+    Blank lines have no place. A document's whole sequence of lines counts as one more line, without places.
     """
-    # Sorting a document's own lines finds its repeats, which spares the shuffle of a distinct count.
-    ordered = "sort_array(transform(lines, (line, at) -> named_struct('line', line, 'at', at))) AS ordered"
-    entry = "named_struct('at', it.at, 'line', it.line, 'is_repeat', it.line <=> get(ordered, n - 1).line)"
-    entries = f"inline(transform(ordered, (it, n) -> {entry}))"
-    lines = sequences.selectExpr("doc", ordered).selectExpr("doc", entries)
-    index = (
-        lines.groupBy("line")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(~F.col("is_repeat")).alias("holders"),
-            F.min(F.struct("doc", "at")).alias("first"),
-            F.min(F.struct("doc", (-F.col("at")).alias("back"))).alias("last"),
-        )
-        .where("occurrences > 1")
-        .selectExpr(
-            "line",
-            "occurrences",
-            "holders",
-            "first.doc AS source",
-            "first.at AS source_from",
-            "-last.back AS source_to",
-        )
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    hashed = F.expr("transform(lines, it -> struct(xxhash64(it) AS line, length(it) AS chars)) AS lines")
+    sequences = texts.select("key", F.array_remove(trimmed, "").alias("lines")).select("key", hashed)
+    entries = "array_prepend(lines, struct(xxhash64(size(lines), lines) AS line, 0 AS chars))"
+    places = materialize_table(
+        sequences.dropDuplicates(["key"])
+        .selectExpr("struct(key, size(lines) AS size) AS doc", f"posexplode({entries}) AS (n, entry)")
+        .groupBy("doc", "entry.line", "entry.chars")
+        .agg(F.expr("collect_list(nullif(n, 0) - 1) AS places"))
     )
-    return lookup_join(lines, index, ["line"], "inner", spread_by=["doc"]).where("doc != source").drop("line")
+    index = places.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc").alias("source"))
+    return _join(places, index.where("holders > 1"), ["line"], spread_by="doc")
 
 
-def _aligned(shared: DataFrame, sequences: DataFrame) -> DataFrame:
-    """The lines `at` of each `doc` that align with one of its sources.
+def _aligned_lines(shared: DataFrame, ties: DataFrame, min_block_chars: int) -> DataFrame:
+    """Per `doc`, the places of the `copied` lines that its alignments with each tied `source` delete.
 
-    A pair is aligned over the stretch from the first to the last line that ties it together. Shared
-    lines outside of that have another source, so a long document is not compared whole with each.
+    A pair gets only the lines that both have. Those of its shorter document are looked up in the longer
+    one, so a digest of many sources, or a source of many quotes, is not sent to each of its pairs.
     """
-    pairs = shared.groupBy("doc", "source").agg(
-        F.min("at").alias("doc_from"),
-        F.max("at").alias("doc_to"),
-        F.min("source_from").alias("source_from"),
-        F.max("source_to").alias("source_to"),
+    by_size = "if(doc.size < source.size, array(doc, source), array(source, doc))"
+    pairs = ties.selectExpr(f"{by_size}[0] AS short", f"{by_size}[1] AS long").distinct()
+    held = shared.groupBy("doc").agg(F.expr("collect_list(struct(line, places))")).toDF("short", "lines")
+    asked = _join(pairs, held, ["short"], spread_by="long").selectExpr("short", "long", "inline(lines)")
+    answers = shared.selectExpr("doc AS long", "line", "places AS long_places", "chars", "is_boilerplate")
+    in_both = "if(short < long, array(places, long_places), array(long_places, places)) AS places"
+    common = (
+        _join(asked, answers, ["long", "line"], spread_by="short")
+        .groupBy(F.least("short", "long").alias("source"), F.greatest("short", "long").alias("doc"))
+        .agg(F.expr(f"collect_list(struct({in_both}, chars, is_boilerplate)) AS lines"))
     )
-    for side, other in (("doc", "source"), ("source", "doc")):
-        stretch = F.expr(f"slice(lines, {side}_from + 1, {side}_to - {side}_from + 1)")
-        pairs = lookup_join(pairs, sequences.toDF(side, "lines"), [side], "inner", spread_by=[other])
-        pairs = materialize(pairs.withColumn(f"{side}_lines", stretch).drop("lines"))
 
     @F.arrow_udf("array<int>")
-    def align(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        matches = map(align_blocks, earlier.to_pylist(), later.to_pylist())
-        return pa.array([[at for _, at in found] for found in matches], pa.list_(pa.int32()))
+    def align(lines: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = [_copied_places(*pair, min_block_chars) for pair in zip(lines.to_pylist(), sizes.to_pylist())]
+        return pa.array(found, pa.list_(pa.int32()))
 
-    offsets = pairs.select("doc", "doc_from", F.explode(align("source_lines", "doc_lines")).alias("offset"))
-    return offsets.selectExpr("doc", "doc_from + offset AS at")
+    sizes = F.array("source.size", "doc.size")
+    return _per_document(common.withColumn("copied", align("lines", sizes)), "doc")
 
 
-def align_blocks(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
-    """An index pair for every item of `right` that `left` has, in the order of `right`.
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Both sides grow with the corpus, so neither is ever broadcast."""
+    return salted_join(rows, table.hint("merge"), keys, "inner", spread_by=[spread_by])
 
-    Patience diff keeps to one order and uses each item once. What it leaves over has moved or is
-    repeated, and is aligned with its first place in `left`.
-    """
-    in_order = {j: i for i, j in patience_diff(left, right)}
-    first = {item: i for i, item in reversed(list(enumerate(left)))}
-    return [(in_order.get(j, first[item]), j) for j, item in enumerate(right) if item in first]
 
+def _per_document(findings: DataFrame, document: str) -> DataFrame:
+    places = findings.select(F.col(document).alias("doc"), F.explode_outer("copied").alias("at")).dropna()
+    return places.groupBy("doc").agg(F.collect_set("at").alias("copied"))
 
-def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
-    """The index pairs that patience diff aligns, in order.
 
-    Equal heads and tails match. In between, the longest ordered chain of items that are unique on
-    both sides matches, and each gap of that chain is aligned in the same way.
-    """
-    matches = []
-    gaps = [(0, len(left), 0, len(right))]
-    while gaps:
-        i, i_end, j, j_end = gaps.pop()
-        while i < i_end and j < j_end and left[i] == right[j]:
-            matches.append((i, j))
-            i, j = i + 1, j + 1
-        while i < i_end and j < j_end and left[i_end - 1] == right[j_end - 1]:
-            i_end, j_end = i_end - 1, j_end - 1
-            matches.append((i_end, j_end))
-        if i == i_end or j == j_end:
-            continue
-        ours, theirs = _unique_places(left, i, i_end), _unique_places(right, j, j_end)
-        chain = _longest_chain([(place, theirs[item]) for item, place in ours.items() if item in theirs])
-        if chain:
-            matches += chain
-            for next_i, next_j in [*chain, (i_end, j_end)]:
-                gaps.append((i, next_i, j, next_j))
-                i, j = next_i + 1, next_j + 1
-    return sorted(matches)
-
-
-def _unique_places(items: Sequence[int], start: int, end: int) -> dict[int, int]:
-    counts = Counter(items[start:end])
-    return {items[place]: place for place in range(start, end) if counts[items[place]] == 1}
-
-
-def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs that rises in the second number too, by patience sorting."""
-    tops, piles = [], []
-    for _, card in pairs:
-        pile = bisect_left(tops, card)
-        tops[pile : pile + 1] = [card]
-        piles.append(pile)
-    chain = []
-    for pair, pile in zip(reversed(pairs), reversed(piles)):
-        if pile == len(tops) - len(chain) - 1:
-            chain.append(pair)
-    return chain[::-1]
-
-
-def _without_blocks(text: str, copied: set[int], certain: set[int], min_block_chars: int) -> tuple[str, int]:
-    """The text without long runs of `copied` lines and all runs of `certain` ones; blanks have no number."""
-    lines = text.split("\n")
-    chars = [len(line.strip(_BLANKS)) for line in lines]
-    filled = [number for number, size in enumerate(chars) if size]
-
-    def in_runs(places: set[int], least_chars: int) -> Iterator[int]:
-        for is_marked, run in groupby(enumerate(filled), lambda entry: entry[0] in places):
-            block = [number for _, number in run]
-            if is_marked and sum(chars[number] for number in block) >= least_chars:
-                yield from range(block[0], block[-1] + 1)
+def _copied_places(lines: list[dict], sizes: list[int], min_block_chars: int) -> list[int]:
+    """The places to delete from the later of two documents, given their sizes and their common lines."""
+
+    def outline(side: int) -> dict[int, int]:
+        """The numbers of the common lines by place; one item that matches nothing stands for each gap."""
+        common = {at: number for number, line in enumerate(lines) for at in line["places"][side]}
+        gaps = {at + 1: -1 - side for at in (-1, *common) if at + 1 < sizes[side]}
+        return dict(sorted((gaps | common).items()))
+
+    earlier, later, copied = outline(0), outline(1), []
+    places = list(later)
+    for block in common_blocks(list(earlier.values()), list(later.values())):
+        found = {places[n]: lines[later[places[n]]] for n in block}
+        is_whole = len(block) == sizes[0] == sizes[1]
+        is_long = sum(line["chars"] for line in found.values()) >= min_block_chars
+        copied += [at for at, line in found.items() if is_whole or is_long or line["is_boilerplate"]]
+    return copied
 
-    deleted = {*in_runs(copied, min_block_chars), *in_runs(certain, 0)}
+
+def _without_lines(text: str, copied: set[int]) -> tuple[str, int]:
+    """The text without the lines at some places and the blank ones between them, and how many went."""
+    lines, deleted = text.split("\n"), set()
+    filled = [number for number, line in enumerate(lines) if line.strip(_BLANKS)]
+    for is_copied, run in groupby(enumerate(filled), lambda entry: entry[0] in copied):
+        if is_copied:
+            block = [number for _, number in run]
+            deleted.update(range(block[0], block[-1] + 1))
     return "\n".join(line for number, line in enumerate(lines) if number not in deleted), len(deleted)

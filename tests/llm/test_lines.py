@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketlift.llm.lines import patience_diff, remove_copied_lines
+from basketlift.llm import lines as line_dedup
+from basketlift.llm import patience
+from basketlift.llm.lines import remove_copied_lines
+from basketlift.llm.patience import common_blocks, patience_diff
 from basketlift.llm.queries import deduplicated_lines
 from tests.llm.support import DOCS, assert_clutter_is_kept, cluttered, numbered, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
@@ -18,6 +24,30 @@ def page(outline: str | None) -> str | None:
     return outline and "\n".join(lines)
 
 
+def filled_lines(text: str | None) -> list[str]:
+    return [line for line in (line.strip(" \t\v\f\r") for line in (text or "").split("\n")) if line]
+
+
+def kept_lines(docs: list[tuple]) -> dict[int, list[str]]:
+    """The lines left when each whole document is aligned with the first holder of each of its lines."""
+    texts, holders, kept = {name: filled_lines(text) for name, text in sorted(docs)}, defaultdict(list), {}
+    for name, lines in texts.items():
+        for line in {*lines, tuple(lines)}:
+            holders[line].append(name)
+    for name, lines in texts.items():
+        deleted = set()
+        for source in {holders[line][0] for line in (*lines, tuple(lines))} - {name}:
+            for block in common_blocks(texts[source], lines):
+                is_copy = texts[source] == lines or sum(len(lines[at]) for at in block) >= 40
+                deleted.update(at for at in block if is_copy or len(holders[lines[at]]) >= 5)
+        kept[name] = [line for at, line in enumerate(lines) if at not in deleted]
+    return kept
+
+
+def lines_of(result) -> dict[int, list[str]]:
+    return {name: filled_lines(text) for name, text in rows_of(result.select("doc_id", "clean_text"))}
+
+
 @pytest.mark.parametrize(
     ("left", "right", "aligned"),
     [
@@ -52,6 +82,57 @@ def test_distinct_items_align_in_their_longest_common_order(shuffled):
     assert len(patience_diff(list(range(9)), shuffled)) == max(longest)
 
 
+@pytest.mark.parametrize(
+    ("left", "right", "blocks"),
+    [("abcde", "deabc", "de abc"), ("axb", "ab", "a b"), ("ab", "abxab", "ab ab"), ("xaay", "zaaw", "aa")],
+)
+def test_blocks_are_contiguous_on_both_sides_wherever_they_moved(left, right, blocks):
+    assert [right[block.start : block.stop] for block in common_blocks(left, right)] == blocks.split()
+
+
+@settings(database=None, deadline=None)
+@given(st.text("abcdef"), st.text("abcdeg"))
+def test_blocks_occur_in_both_sequences_and_hold_every_common_item(left, right):
+    blocks = common_blocks(left, right)
+
+    assert all(right[block.start : block.stop] in left for block in blocks)
+    assert [at for block in blocks for at in block] == [at for at, item in enumerate(right) if item in left]
+
+
+@pytest.mark.parametrize("rare_limit", [2, 1000])
+def test_patchworks_of_short_lines_equal_the_alignment_of_whole_documents(rare_limit):
+    rng, stock = random.Random(1), [f"line number {n}" for n in range(400)]
+    starts = [[rng.randrange(400) for _ in range(rng.randrange(6))] for _ in range(120)]
+    texts = ["\n".join(line for at in own for line in stock[at : at + rng.randint(1, 6)]) for own in starts]
+    docs = numbered(texts + rng.choices(texts, k=10))
+
+    result = remove_copied_lines(frame(docs, DOCS), rare_limit=rare_limit)
+
+    assert lines_of(result) == kept_lines(docs)
+
+
+def test_nothing_is_deleted_unless_the_diff_aligns_it(monkeypatch):
+    monkeypatch.setattr(patience, "patience_diff", lambda left, right: [])
+
+    result = remove_copied_lines(frame(numbered([page("A B")] * 6), DOCS), rare_limit=2)
+
+    assert_rows(result.select("n_removed_lines"), [(0,)] * 6)
+
+
+def test_a_digest_of_many_sources_is_not_sent_to_each(monkeypatch):
+    quotes, moved, join = [page(f"Quote{n}") for n in range(300)], [], line_dedup._join
+
+    def counted_join(rows, *details, **options):
+        moved.append(rows.count())
+        return join(rows, *details, **options)
+
+    monkeypatch.setattr(line_dedup, "_join", counted_join)
+
+    result = remove_copied_lines(frame(numbered([*quotes, "\n".join(quotes * 2)]), DOCS))
+
+    assert lines_of(result)[300] == [] and max(moved) < 4 * 300
+
+
 def test_copied_blocks_go_from_the_later_document():
     cases = [
         (1, "A B _ } C A D", "A B _ } C A D"),
@@ -131,8 +212,10 @@ def test_an_empty_table_stays_empty():
 def test_sample_documents_keep_every_first_line_and_lose_nearly_all_repeats(spark, sample_dir):
     cleaned = dict(rows_of(deduplicated_lines(spark, sample_dir).select("doc_id", "clean_text")))
 
+    docs = stored_rows(sample_dir, "documents", "doc_id", "text")
+    assert {name: filled_lines(text) for name, text in cleaned.items()} == kept_lines(docs)
     seen, repeats, left = set(), 0, 0
-    for name, text in sorted(stored_rows(sample_dir, "documents", "doc_id", "text")):
+    for name, text in sorted(docs):
         before, after = (list(filter(None, version.split("\n"))) for version in (text, cleaned[name]))
         assert [line for line in after if line not in seen] == [line for line in before if line not in seen]
         repeats += sum(len(line) for line in before if line in seen)
