@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.llm.chat_order import CALL, MESSAGE, count_before, link_and_order
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.tables import limit_arrow_batches
 from basketlift.llm.tool_arguments import (
@@ -20,56 +19,74 @@ from basketlift.llm.tool_arguments import (
     references,
     violations,
 )
-from basketlift.operators.running import running
 from basketlift.operators.salting import lookup_join
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize_table
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
+PART_MESSAGES = 4096
 
 _ROLES = ("system", "user", "assistant", "tool")
+_SORTING_CHARS = 8
 
 
 def format_conversations(
-    turns: DataFrame, tools: Mapping[str, Schema], *, part_turns: int = 256, turn_rows: int = 16
+    turns: DataFrame, tools: Mapping[str, Schema], *, part_messages: int = PART_MESSAGES
 ) -> DataFrame:
-    """One record per conversation: `conv_id`, `part`, `piece`, `json`, counts, `problems` and `valid`.
+    """One record per conversation: `conv_id`, `part`, `json`, counts, `problems` and `valid`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls` (see `TOOL_CALLS`) and,
     on rows of role `tool`, `tool_call_id`; other columns are ignored. `tools` has a JSON Schema per tool.
 
     Results are hash-joined to calls on conversation and id, and follow their call however late or early
-    they were logged. Calls and results are ordered topologically, so a call that uses the result of
-    another in its record comes after it; otherwise the logged order holds. Arguments are checked against
-    their tool's schema. Faults are listed in `problems`, and nothing is dropped for them.
+    they were logged. The whole conversation is ordered topologically: a call that uses the result of a later
+    one waits for that result and gets a message of its own, and otherwise the logged order holds.
+    Arguments are checked against their tool's schema. Faults are listed in `problems`, and nothing is
+    dropped for them.
 
-    No conversation is gathered without bound: it continues in a new `part` every `part_turns` turn
-    numbers, and if over `turn_rows` rows share one number they go to `piece` 1 and up of that part.
+    A conversation with over `part_messages` messages is cut, once it is in order, into consecutive parts
+    numbered from 0. Their messages, joined, are the same for any size of part.
 
     Repeated rows count once, and rows that tie on the turn are ordered by role and content. A null text
-    is empty. A null turn comes last in part 0 and is a problem, as is a null or unknown role. Rows with
-    a null `conv_id` form one conversation. An empty table gives an empty result.
+    is empty, and a long one is kept whole. A null turn comes last and is a problem, as is a null or unknown
+    role. Rows with a null `conv_id` form one conversation. An empty table gives an empty result.
     """
     for schema in tools.values():
         check_schema(schema)
     limit_arrow_batches(turns.sparkSession)
-    messages = _placed(_messages(turns), part_turns, turn_rows)
-    linked = lookup_join(messages, _links(messages), ["uid"], "left", spread_by=["turn"])
-    content = F.struct("uid", "turn", "role", "text", "calls", "call_id", "caller", "call_index")
-    records = linked.groupBy("conv_id", F.coalesce("call_home", "home").alias("home")).agg(
-        F.collect_set(content).alias("messages")
-    )
+
+    @F.arrow_udf("array<string>")
+    def used_calls(arguments: pa.Array) -> pa.Array:
+        found = (text and sorted(set(references(parse_arguments(text)))) for text in arguments.to_pylist())
+        return pa.array([ids or [] for ids in found], pa.list_(pa.string()))
 
     @F.arrow_udf("json string, n_messages int, n_calls int, problems array<string>")
     def serialise(batch: pa.Array) -> pa.Array:
         counts = {"n_messages": pa.int32(), "n_calls": pa.int32()}
         fields = pa.struct({"json": pa.string(), **counts, "problems": pa.list_(pa.string())})
-        return pa.array([_serialise(messages, tools) for messages in batch.to_pylist()], fields)
+        return pa.array([_serialise(steps, tools) for steps in batch.to_pylist()], fields)
+
+    steps = _steps(turns)
+    outline = steps.select(_digest("conv_id"), "place", "call_id", used_calls("arguments"))
+    outline = materialize_table(outline.toDF("conversation", "place", "call_id", "use").distinct())
+    placings = _with_parts(outline, materialize_table(link_and_order(outline)), part_messages)
+
+    content = ["role", "text", "call_id", "name", "arguments", "has_calls", "is_paired", "problems"]
+    path = F.coalesce("path", F.array("place"))
+    step = F.struct("place.phase", "place.lacks_turn", (F.size(path) > 1).alias("has_waited"), *content)
+    ordered = F.sort_array(F.collect_set(F.struct(path, step.alias("step"))))["step"]
+    return (
+        lookup_join(steps, placings, ["place"], "left", spread_by=["conv_id"])
+        .groupBy("conv_id", F.expr("coalesce(part, 0L) AS part"))
+        .agg(ordered.alias("steps"))
+        .select("conv_id", "part", serialise("steps").alias("record"))
+        .select("conv_id", "part", "record.*")
+        .withColumn("valid", F.size("problems") == 0)
+    )
 
-    written = records.select("conv_id", "home", serialise("messages").alias("record"))
-    return written.select("conv_id", "home.*", "record.*").withColumn("valid", F.size("problems") == 0)
 
+def _steps(turns: DataFrame) -> DataFrame:
+    """A row for each logged message and each of its calls, with its `place`."""
 
-def _messages(turns: DataFrame) -> DataFrame:
     def optional(name: str, kind: str) -> Column:
         return F.col(name) if name in turns.columns else F.lit(None).cast(kind)
 
@@ -84,158 +101,96 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.coalesce(F.transform(optional("tool_calls", TOOL_CALLS), by_name), F.array()).alias("calls"),
         F.when(F.col("role") == "tool", optional("tool_call_id", "string").cast("string")).alias("call_id"),
     )
-    return messages.withColumn("uid", _digest(*messages.columns))
-
-
-def _placed(messages: DataFrame, part_turns: int, turn_rows: int) -> DataFrame:
-    """Add `home`, the part and piece of the conversation that a message belongs to."""
-    slotted = messages.withColumn("slot", _digest("conv_id", "turn"))
-    pieces = F.ceil(F.count("*") / turn_rows).alias("pieces")
-    crowded = slotted.groupBy("slot").agg(pieces).where("pieces > 1")
-    home = F.struct(
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
-        F.coalesce(F.pmod(F.xxhash64("uid"), "pieces") + 1, F.lit(0)).alias("piece"),
+    ranks = [F.when(F.col("role") == role, rank) for rank, role in enumerate(_ROLES)]
+    place = F.struct(
+        F.isnull("turn").alias("lacks_turn"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
+        F.coalesce(*ranks, F.lit(len(_ROLES))).alias("role"),
+        F.substring("text", 1, _SORTING_CHARS).alias("lead"),
+        "uid",
+        F.expr(f"if(n = 0, {MESSAGE}, {CALL}) AS phase"),
+        "n",
+    )
+    return (
+        messages.withColumn("uid", _digest(*messages.columns))
+        .selectExpr("*", "posexplode(array_prepend(calls, NULL)) AS (n, call)")
+        .withColumn("place", place)
+        .selectExpr(
+            "conv_id",
+            "place",
+            "role",
+            "if(n = 0, text, NULL) AS text",
+            "if(n = 0, call_id, call.id) AS call_id",
+            "call.name",
+            "call.arguments",
+            "size(calls) > 0 AS has_calls",
+        )
     )
-    return lookup_join(slotted, crowded, ["slot"], "left", spread_by=["uid"]).withColumn("home", home)
-
-
-def _links(messages: DataFrame) -> DataFrame:
-    """For each result `uid` that answers a call: its `caller`, `call_index` and `call_home`.
 
-    Ids are meant to be unique in a conversation, but logs reuse them. Over the whole conversation the
-    n-th result with an id answers the n-th call with it. They are counted in slices of the logged order,
-    so a hot id is never gathered and joins one to one.
-    """
 
-    def entries(side: DataFrame, is_call: bool) -> DataFrame:
-        entry = F.struct("home.part", F.isnull("turn").alias("is_last"), "turn", "uid", "index", "home")
-        link = _digest("conv_id", "call_id").alias("link")
-        named = side.where("call_id IS NOT NULL")
-        return named.select(link, F.lit(is_call).alias("is_call"), entry.alias("entry"))
-
-    origin = ["conv_id", "home", "turn", "uid"]
-    calls = entries(messages.select(*origin, F.posexplode("calls.id").alias("index", "call_id")), True)
-    results = entries(messages.select(*origin, F.lit(0).alias("index"), "call_id"), False)
-    ordered = calls.union(results).distinct().repartitionByRange("link", "is_call", "entry")
-    sliced = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "n": F.lit(1)}))
-    counted = running(sliced, ["link", "is_call"], ["entry"], F.col("slice"), sums=["n"])
-    numbered = materialize(counted.selectExpr("link", "n_before AS nth", "is_call", "entry"))
-    asked = numbered.where("is_call").selectExpr("link", "nth", "entry AS call")
-    answered = numbered.where("NOT is_call").selectExpr("link", "nth", "entry AS result")
-    return asked.join(answered.hint("shuffle_hash"), ["link", "nth"]).selectExpr(
-        "result.uid", "call.uid AS caller", "call.index AS call_index", "call.home AS call_home"
+def _with_parts(outline: DataFrame, linked: DataFrame, part_messages: int) -> DataFrame:
+    """The linked steps with their `part`, and all other steps that lie beyond a first part."""
+    large = outline.groupBy("conversation").count().where(F.col("count") > part_messages).drop("count")
+    if large.isEmpty():
+        return linked.withColumn("part", F.lit(0))
+    steps = (
+        lookup_join(outline, large, ["conversation"], "left_semi", spread_by=["place"])
+        .join(linked, "place", "left")
+        .selectExpr("conversation", "place", "coalesce(path, array(place)) AS path")
+        # A call that need not wait stays in its message.
+        .withColumn("n", F.expr(f"int(place.phase = {MESSAGE} OR size(path) > 1)"))
     )
+    counted = count_before(steps, ["conversation"], ["path"])
+    parts = counted.selectExpr("place", f"(n_before + n - 1) div {part_messages} AS part")
+    return linked.join(parts.where("part > 0"), "place", "full")
 
 
 def _digest(*columns: str) -> Column:
     return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), 1, 16)
 
 
-def _serialise(messages: list[dict], tools: Mapping[str, Schema]) -> tuple[str, int, int, list[str]]:
-    """The JSON of one record, its numbers of messages and calls, and its problems."""
-    answers = {(each["caller"], each["call_index"]): each for each in messages if each["caller"]}
-    problems = {"missing_turn" for message in messages if message["turn"] is None}
-    steps = []
-    for message in sorted((message for message in messages if not message["caller"]), key=_logged_order):
-        problems.update(_message_problems(message))
-        calls = [{**call, "parsed": parse_arguments(call["arguments"])} for call in message["calls"]]
-        results = [answers.get((message["uid"], index)) for index in range(len(calls))]
-        for call, result in zip(calls, results):
-            problems.update(_call_problems(call, result, tools))
-        if message["text"] or message["role"] != "assistant" or not calls:
-            steps.append(("message", message))
-        steps += [("call", call) for call in calls]
-        steps += [("result", {**result, "call": call}) for call, result in zip(calls, results) if result]
-
-    order, has_cycle = topological_order(_prerequisites(steps))
-    if has_cycle:
-        problems.add("dependency_cycle")
-    written = _written([steps[number] for number in order])
-    n_calls = sum(kind == "call" for kind, _ in steps)
-    return canonical_json({"messages": written}), len(written), n_calls, sorted(problems)
-
-
-def _logged_order(message: dict) -> tuple:
-    role = _ROLES.index(message["role"]) if message["role"] in _ROLES else len(_ROLES)
-    return message["turn"] is None, message["turn"], role, message["text"], message["uid"]
+def _serialise(steps: list[dict], tools: Mapping[str, Schema]) -> tuple[str, int, int, list[str]]:
+    """The JSON of some ordered steps, its numbers of messages and calls, and its problems."""
+    messages, problems, is_open = [], set(), False
+    for step in steps:
+        problems.update(step["problems"] or ())
+        if step["phase"] == MESSAGE:
+            problems.update(_message_problems(step))
+            is_open = step["role"] == "assistant" and bool(step["text"])
+            if step["text"] or step["role"] != "assistant" or not step["has_calls"]:
+                answered = {"tool_call_id": step["call_id"]} if step["role"] == "tool" else {}
+                messages.append({"role": step["role"], "content": step["text"], **answered})
+            continue
+        parsed = parse_arguments(step["arguments"])
+        problems.update(_call_problems(step, parsed, tools))
+        if step["has_waited"] or not is_open:
+            messages.append({"role": "assistant", "content": ""})
+            is_open = True
+        arguments = step["arguments"] if parsed is None else parsed
+        call = {"id": step["call_id"], "name": step["name"], "arguments": arguments}
+        messages[-1].setdefault("tool_calls", []).append(call)
+    n_calls = sum(step["phase"] == CALL for step in steps)
+    return canonical_json({"messages": messages}), len(messages), n_calls, sorted(problems)
 
 
 def _message_problems(message: dict) -> Iterator[str]:
+    if message["lacks_turn"]:
+        yield "missing_turn"
     if message["role"] not in _ROLES:
         yield "unknown_role"
-    if message["role"] == "tool":
+    if message["role"] == "tool" and not message["is_paired"]:
         yield f"result_without_call {message['call_id']}"
-    if message["calls"] and message["role"] != "assistant":
+    if message["has_calls"] and message["role"] != "assistant":
         yield "call_outside_assistant_turn"
 
 
-def _call_problems(call: dict, result: dict | None, tools: Mapping[str, Schema]) -> Iterator[str]:
-    if result is None:
-        yield f"call_without_result {call['id']}"
+def _call_problems(call: dict, arguments: dict | None, tools: Mapping[str, Schema]) -> Iterator[str]:
+    if not call["is_paired"]:
+        yield f"call_without_result {call['call_id']}"
     if call["name"] not in tools:
-        yield f"unknown_tool {call['id']}"
-    if call["parsed"] is None:
-        yield f"malformed_arguments {call['id']}"
+        yield f"unknown_tool {call['call_id']}"
+    if arguments is None:
+        yield f"malformed_arguments {call['call_id']}"
     else:
-        broken = violations(call["parsed"], tools.get(call["name"], True))
-        yield from (f"invalid_arguments {call['id']} {violation}" for violation in broken)
-
-
-def _prerequisites(steps: list[tuple[str, dict]]) -> list[set[int]]:
-    """What each step waits for: a result for its call, and a call for the results it uses.
-
-    A reused id means the latest result before the call, or else the first after it.
-    """
-    last_first = reversed(list(enumerate(steps)))
-    results = {body["call_id"]: number for number, (kind, body) in last_first if kind == "result"}
-    calls, needs = {}, []
-    for number, (kind, body) in enumerate(steps):
-        if kind == "call":
-            calls[id(body)] = number
-            needs.append({results[used] for used in references(body["parsed"]) if used in results})
-        elif kind == "result":
-            results[body["call_id"]] = number
-            needs.append({calls[id(body["call"])]})
-        else:
-            needs.append(set())
-    return needs
-
-
-def topological_order(prerequisites: list[set[int]]) -> tuple[list[int], bool]:
-    """The steps after their prerequisites, lowest number first, and whether a cycle had to be broken."""
-    waiting = {step: len(needs) for step, needs in enumerate(prerequisites) if needs}
-    followers = defaultdict(list)
-    for step, needs in enumerate(prerequisites):
-        for needed in needs:
-            followers[needed].append(step)
-    ready = [step for step, needs in enumerate(prerequisites) if not needs]
-    heapify(ready)
-    order, has_cycle = [], False
-    while ready or waiting:
-        has_cycle |= not ready
-        step = heappop(ready) if ready else min(waiting)
-        waiting.pop(step, None)
-        order.append(step)
-        for follower in followers[step]:
-            if follower in waiting:
-                waiting[follower] -= 1
-                if not waiting[follower]:
-                    heappush(ready, follower)
-    return order, has_cycle
-
-
-def _written(steps: list[tuple[str, dict]]) -> list[dict]:
-    """Ordered steps as messages; calls join the assistant message right before them, or start one."""
-    messages = []
-    for kind, body in steps:
-        if kind == "call":
-            if not messages or messages[-1]["role"] != "assistant":
-                messages.append({"role": "assistant", "content": ""})
-            arguments = body["arguments"] if body["parsed"] is None else body["parsed"]
-            call = {"id": body["id"], "name": body["name"], "arguments": arguments}
-            messages[-1].setdefault("tool_calls", []).append(call)
-        elif body["role"] == "tool":
-            messages.append({"role": "tool", "content": body["text"], "tool_call_id": body["call_id"]})
-        else:
-            messages.append({"role": body["role"], "content": body["text"]})
-    return messages
+        broken = violations(arguments, tools.get(call["name"], True))
+        yield from (f"invalid_arguments {call['call_id']} {violation}" for violation in broken)

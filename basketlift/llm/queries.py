@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.llm.bpe import encode_texts, read_ranks
+from basketlift.llm.chat import format_conversations
 from basketlift.llm.columns import text_or_empty, words_of
 from basketlift.llm.domains import TRAINING_ROWS, DomainClassifier, fit_domain_classifier
 from basketlift.llm.infilling import fill_in_middle, restored_text
@@ -24,6 +26,7 @@ from basketlift.llm.search import top_k
 from basketlift.llm.simhash import near_duplicate_groups
 from basketlift.llm.substrings import remove_repeated_substrings
 from basketlift.llm.tables import bounded_sample, read_table
+from basketlift.llm.tool_arguments import Schema
 from basketlift.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,6 +83,13 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.table().select("doc_id", "n_tokens", *shares, "rate", "copies")
 
 
+def conversation_records(
+    spark: SparkSession, data_dir: str, tools: Mapping[str, Schema] | None = None
+) -> DataFrame:
+    """Each stored conversation as canonical JSON, with any tool calls checked against `tools`."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tools or {})
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))

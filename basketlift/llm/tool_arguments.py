@@ -12,7 +12,6 @@ from typing import Any
 # An argument of the form {"$result": "<call id>"} stands for what that call returns.
 REFERENCE = "$result"
 
-_MAX_DEPTH = 64
 _TYPE_NAMES = {
     dict: {"object"},
     list: {"array"},
@@ -49,22 +48,23 @@ def canonical_json(value: Any) -> str:
 def parse_arguments(text: str | None) -> dict | None:
     """The arguments with whole numbers as integers; None unless they are one unambiguous JSON object.
 
-    Null or empty text means no arguments.
+    Null or empty text means no arguments. They may be nested as deeply as `json` can read and write them.
     """
     try:
         value = json.loads(text or "{}", parse_float=_number, object_pairs_hook=_object)
-        canonical_json(value).encode()
-        return value if isinstance(value, dict) and _depth(value) <= _MAX_DEPTH else None
+        canonical_json({"messages": [{"tool_calls": [{"arguments": value}]}]}).encode()
+        return value if isinstance(value, dict) else None
     except (ValueError, RecursionError):
         return None
 
 
 def references(value: Any) -> Iterator[str]:
     """The ids of the calls whose results a value uses."""
-    if _is_reference(value):
-        yield value[REFERENCE]
-    for child in _children(value):
-        yield from references(child)
+    pending = [value]
+    while pending:
+        if _is_reference(value := pending.pop()):
+            yield value[REFERENCE]
+        pending += _children(value)
 
 
 def check_schema(schema: Schema) -> None:
@@ -121,7 +121,3 @@ def _is_reference(value: Any) -> bool:
 
 def _children(value: Any) -> list:
     return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
-
-
-def _depth(value: Any) -> int:
-    return 1 + max(map(_depth, _children(value)), default=0)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
-from basketlift.llm.chat import TOOL_CALLS, format_conversations, topological_order
-from basketlift.llm.tables import read_table
+from basketlift.llm.chat import TOOL_CALLS, format_conversations
+from basketlift.llm.queries import conversation_records
 from basketlift.llm.tool_arguments import canonical_json, check_schema, parse_arguments, violations
 from tests.llm.support import cluttered, stored_rows
 from tests.support import frame
@@ -41,7 +42,7 @@ def answers(turn, call_id, text="ok"):
 def formatted(conversations: dict, **limits) -> list:
     rows = [(name, *turn) for name, turns in conversations.items() for turn in turns]
     records = format_conversations(cluttered(rows, TURNS, "json", "uid", "home"), {"find": FIND}, **limits)
-    return records.orderBy("conv_id", "part", "piece").collect()
+    return records.orderBy("conv_id", "part").collect()
 
 
 def outline(record) -> list[str]:
@@ -52,6 +53,46 @@ def outline(record) -> list[str]:
     ]
 
 
+def tangled_conversation(rng: random.Random) -> list[tuple]:
+    """Turns with wide gaps, whose calls use earlier and later results, and whose results come anywhere."""
+    turns, ids = [], [f"c{n}" for n in range(12)]
+    levels = {call_id: rng.randrange(3) for call_id in ids}
+
+    def arguments(call_id: str) -> str:
+        lower = [other for other in levels if levels[other] < levels[call_id]]
+        return json.dumps({"q": "x", "tags": [{"$result": other} for other in lower if rng.random() < 0.3]})
+
+    for turn in sorted(rng.sample(range(5000), 8)):
+        own = {ids[-1]: arguments(ids.pop()) for _ in range(min(len(ids), rng.choice([2, 3])))}
+        turns += [says(turn, text=f"at {turn}"), calls(turn, rng.choice(["", "Wait."]), **own)]
+        turns += [answers(rng.randrange(9000), call_id, call_id.upper()) for call_id in own]
+    return turns
+
+
+def plain_outline(turns: list[tuple]) -> list[str]:
+    """`outline` by one walk through the log, in which a step that cannot be written yet waits."""
+    written, done, waiting = [], set(), []
+
+    def write(name: str, joins: bool) -> None:
+        written.append("+".join(filter(None, [written.pop(), name])) if joins else name)
+        done.add(name)
+        for later, needs in waiting:
+            if needs == {name}:
+                write(later, joins=False)
+            needs.discard(name)
+
+    for _, _, text, made, _ in (turn for turn in turns if turn[1] != "tool"):
+        asked = [(name, {tag["$result"] for tag in json.loads(text)["tags"]}) for name, _, text in made or ()]
+        is_called = any(needs <= done for _, needs in asked)
+        written += [""] if is_called else [text] * bool(text or not asked)
+        for name, needs in asked + [(name.upper(), {name}) for name, _ in asked]:
+            if needs <= done:
+                write(name, joins=name.islower())
+            else:
+                waiting.append((name, needs - done))
+    return written
+
+
 @pytest.mark.parametrize(
     ("arguments", "broken"),
     [
@@ -86,9 +127,22 @@ def test_a_schema_that_cannot_be_enforced_is_refused():
         check_schema({"properties": {"a": {"oneOf": []}}})
 
 
-def test_topological_order_keeps_the_given_order_where_it_can():
-    assert topological_order([{2}, set(), {1}, set()]) == ([1, 2, 0, 3], False)
-    assert topological_order([{1}, {0}, set()]) == ([2, 0, 1], True)
+def test_deeply_nested_arguments_are_valid():
+    assert parse_arguments('{"a":' * 500 + "1" + "}" * 500)
+
+
+@pytest.mark.parametrize("part_messages", [1, 7, 4096])
+def test_joined_parts_equal_one_walk_for_any_size_numbering_and_repeats(part_messages):
+    rng = random.Random(part_messages)
+    logs = {name: tangled_conversation(rng) for name in range(20)}
+
+    records = formatted({name: logs[name] * (name + 1) for name in logs}, part_messages=part_messages)
+
+    assert all(record.valid and record.n_messages <= part_messages for record in records)
+    for name, turns in logs.items():
+        parts = [record for record in records if record.conv_id == name]
+        assert [record.part for record in parts] == list(range(len(parts)))
+        assert [entry for record in parts for entry in outline(record)] == plain_outline(turns)
 
 
 def test_results_follow_their_calls_and_calls_the_results_they_use():
@@ -98,9 +152,10 @@ def test_results_follow_their_calls_and_calls_the_results_they_use():
         2: [calls(1, b=uses_a, a=plain, c=plain), *map(answers, (0, 2, 3), "bca", "BCA")],
         3: [calls(0, a=plain), answers(1, "a", "one"), calls(2, a=uses_a), answers(3, "a", "two")] * 2,
         4: [calls(0, a=uses_b, b=uses_a), answers(1, "a", "A"), answers(2, "b", "B")],
+        5: [calls(0, a=uses_b), answers(1, "a")],
     }
 
-    late, dependent, reused, circular = formatted(conversations)
+    late, dependent, reused, circular, dangling = formatted(conversations)
 
     assert late.json == (
         '{"messages":[{"content":"hi","role":"user"},{"content":"Wait.","role":"assistant","tool_calls":'
@@ -111,6 +166,7 @@ def test_results_follow_their_calls_and_calls_the_results_they_use():
     assert outline(reused) == ["a", "one", "a", "two"]
     assert late.valid and dependent.valid and reused.valid and (reused.n_messages, reused.n_calls) == (4, 2)
     assert circular.problems == ["dependency_cycle"] and circular.n_calls == 2
+    assert dangling.problems == ["unknown_reference b"] and outline(dangling) == ["a", "ok"]
 
 
 def test_faults_are_named_and_nothing_is_dropped():
@@ -139,11 +195,11 @@ def test_endless_conversations_come_in_bounded_records():
     long = [says(n, text=f"{n}") for n in range(9)] + [calls(9, a='{"q": "x"}'), answers(10, "a"), says(11)]
     stuck = [says(0, text=f"{n}") for n in range(200)]
 
-    first, second, *pieces = formatted({1: long, 2: stuck}, part_turns=10, turn_rows=10)
+    first, second, *pieces = formatted({1: long, 2: stuck}, part_messages=11)
 
     assert (outline(first), outline(second)) == ([*"012345678", "a", "ok"], ["hi"])
     assert sorted(int(text) for piece in pieces for text in outline(piece)) == list(range(200))
-    assert max(piece.n_messages for piece in pieces) <= 25
+    assert max(piece.n_messages for piece in pieces) <= 11
 
 
 def test_a_reused_id_pairs_in_order_over_the_whole_conversation():
@@ -157,7 +213,7 @@ def test_a_reused_id_pairs_in_order_over_the_whole_conversation():
     crowded += [answers(1, "a", f"answer {n}") for n in range(30)]
     conversations = {1: exchanges(late, 1000), 2: exchanges(straddling, 1), 3: crowded}
 
-    records = formatted(conversations, part_turns=10, turn_rows=4)
+    records = formatted(conversations, part_messages=10)
 
     assert sum(len(record.problems) for record in records) == 0
     texts = {name: [] for name in conversations}
@@ -173,7 +229,7 @@ def test_an_empty_table_stays_empty():
 
 
 def test_sample_conversations_without_tool_columns_come_back_whole(spark, sample_dir):
-    records = format_conversations(read_table(spark, sample_dir, "conversations"), {}).orderBy("conv_id")
+    records = conversation_records(spark, sample_dir).orderBy("conv_id")
 
     written = [
         (record.conv_id, message["role"], message["content"])
