@@ -101,7 +101,8 @@ def fit_mix(
 
     The fit ends when every domain is within `tolerance` of the total from its target or, for targets out
     of reach, at the optimum: when the projected gradient is within `tolerance` of zero, relative to the
-    gap. `max_steps` guards against an endless fit. A mix that ends off target is logged as a warning.
+    gap. A mix that ends off target is logged as a warning, and one that has reached neither end after
+    `max_steps` raises an error.
 
     A null text has no tokens, and so no effect on the fit. Rows with equal id and text each count, and
     get the same result; ids may be null. With no tokens or no weighted domain, every rate is 1. The
@@ -112,6 +113,8 @@ def fit_mix(
     luck = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(2**32)) / 2**32
     carried = F.struct(F.col(id_column).alias("doc_id"), luck.alias("luck"))
     scored = materialize_table(classifier.classify(docs, carried, text_column))
+    if unknown := [name for name, weight in weights.items() if weight and name not in classifier.domains]:
+        log.warning("the classifier knows no %s, so their weight goes to the other domains", unknown)
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
     rates = _fit_rates(scored, shares, total_tokens, max_rate, tolerance, max_steps)
     return Mix(classifier, rates, scored, luck, text_column)
@@ -144,7 +147,9 @@ def _fit_rates(
     rates = Rates(min(budget / supply.sum(), max_rate), max_rate)
     totals = earlier = supply * rates.start
     streak = 0
-    while len(rates.steps) < max_steps and np.abs(totals - targets).max() > tolerance * budget:
+    while np.abs(totals - targets).max() > tolerance * budget:
+        if len(rates.steps) == max_steps:
+            raise ArithmeticError(f"the mix has not converged in {max_steps} steps: {totals} for {targets}")
         momentum = streak / (streak + 3)
         gradient = (totals + momentum * (totals - earlier) - targets) / scale
         rates = replace(rates, steps=(*rates.steps, (momentum, gradient)))

@@ -67,6 +67,13 @@ def test_a_domain_with_a_hundredth_of_the_tokens_reaches_its_weight(classifier):
     assert shares == pytest.approx([0.8, 0.2], abs=1e-3)
 
 
+def test_a_fit_that_runs_out_of_steps_fails_and_an_unknown_domain_is_named(classifier, caplog):
+    with pytest.raises(ArithmeticError, match="not converged in 1 steps"):
+        fit_mix(frame(numbered(CORPUS), DOCS), classifier, {"code": 1, "art": 1}, max_steps=1)
+
+    assert "knows no ['art']" in caplog.text
+
+
 def test_targets_out_of_reach_end_at_the_bounded_least_squares_optimum(classifier):
     docs = frame(numbered([*CORPUS, f"{CORPUS[0]} " * 400]), DOCS)
 
