@@ -13,11 +13,16 @@ from basketlift.functions.conditions import (
     path_of,
 )
 from basketlift.operators.containment import join_on_containment
+from basketlift.operators.patterns import is_valid_pattern, join_on_pattern
 from basketlift.operators.salting import fan_out_join
 
 # Where the 17-digit id that clicks carry sits in the feed's product_group_id.
 _ID_START, _ID_LENGTH = 7, 17
 
+_GROUP = ("group_id", "group_text")
+_BOTH_PATHS = "stack(2, 'category', pc, 'type', pt)"
+_PATH_JOINS = {"literal": join_on_containment, "pattern": join_on_pattern}
+
 
 def parse_groups(feed: DataFrame) -> DataFrame:
     """Each distinct group text with its category path `pc`, type path `pt` and `product_id`."""
@@ -46,19 +51,32 @@ def listing_paths(feed: DataFrame) -> DataFrame:
     )
 
 
-def expand_groups(groups: DataFrame, listings: DataFrame) -> DataFrame:
-    """The distinct (`group_id`, `group_text`, `product_id`) that the groups cover.
+def expand_groups(groups: DataFrame, listings: DataFrame, matching: str = "literal") -> DataFrame:
+    """The distinct (`group_id`, `group_text`, `product_id`) that the groups cover."""
+    return covered_products(groups, listings, matching).drop("status")
+
 
-    A group that names a product covers just that one. Any other covers the products whose category
-    or type path literally contains its own. Containment is settled once per distinct path, however
-    many groups and products share it.
+def covered_products(groups: DataFrame, listings: DataFrame, matching: str) -> DataFrame:
+    """`expand_groups` with each row's `status`.
+
+    A group that names a product covers just that one, which is `listed`. Any other covers the `matched`
+    products, in whose category or type path its own is found: as it is written or, if `matching` is
+    `pattern`, as a regular expression. That is settled once per distinct path, however many groups and
+    products share it.
     """
-    identity = ["group_id", "group_text"]
-    both_paths = "stack(2, 'category', pc, 'type', pt)"
-    patterns = groups.where("product_id = ''").selectExpr(*identity, f"{both_paths} AS (tree, pattern)")
-    texts = listings.selectExpr("product_id", f"{both_paths} AS (tree, text)")
-    contained = join_on_containment(texts, patterns, "tree")
-    group_paths = fan_out_join(contained, patterns, ["tree", "pattern"], "inner")
+    patterns = _sought_paths(groups)
+    texts = listings.selectExpr("product_id", f"{_BOTH_PATHS} AS (tree, text)")
+    found = _PATH_JOINS[matching](texts, patterns, "tree")
+    group_paths = fan_out_join(found, patterns, ["tree", "pattern"], "inner")
     by_path = fan_out_join(group_paths, texts, ["tree", "text"], "inner")
-    by_id = groups.where("product_id != ''").select(*identity, "product_id")
-    return by_id.union(by_path.select(*by_id.columns)).distinct()
+    by_id = groups.where("product_id != ''").selectExpr(*_GROUP, "product_id", "'listed' AS status")
+    return by_id.union(by_path.selectExpr(*_GROUP, "product_id", "'matched'")).distinct()
+
+
+def invalid_patterns(groups: DataFrame) -> DataFrame:
+    """Each group with the `tree` and `pattern` of a path that is no regular expression."""
+    return _sought_paths(groups).where(~is_valid_pattern("pattern"))
+
+
+def _sought_paths(groups: DataFrame) -> DataFrame:
+    return groups.where("product_id = ''").selectExpr(*_GROUP, f"{_BOTH_PATHS} AS (tree, pattern)")
