@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from importlib.resources import files
 from pathlib import Path
 
 ENVIRONMENTS = ("dev", "prod")
+GROUP_MATCHINGS = ("literal", "pattern")
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,9 @@ class MatchSettings:
     A group's weight is shared equally among its features; without weights each feature counts
     once. Customers are compared only within equal values of the `block_by` columns. A positive
     `slack` asks for the approximate search, which accepts a control that fraction further away than the
-    nearest. Without `export_columns`, those named like a customer, distance or offer are exported.
+    nearest. A `recall` under 1 asks for the hashed search, which suits long lists of features: that share of
+    the targets gets its nearest control, and none gets one that is more than `tolerance` further away.
+    Without `export_columns`, those named like a customer, distance or offer are exported.
     """
 
     feature_groups: Mapping[str, Sequence[str]]
@@ -29,6 +32,9 @@ class MatchSettings:
     slack: float = 0.0
     export_columns: Sequence[str] | None = None
     export_header: bool = True
+    recall: float = 1.0
+    tolerance: float = 0.1
+    seed: int = 0
 
     def __post_init__(self) -> None:
         if not self.features or len(set(self.features)) < len(self.features):
@@ -39,8 +45,10 @@ class MatchSettings:
             raise ValueError("weights must be positive; leave a group out to ignore it")
         if self.neighbours < 1 or self.slack < 0:
             raise ValueError("neighbours must be at least 1 and slack must not be negative")
-        if self.slack and self.neighbours > 1:
-            raise ValueError("the approximate search finds one neighbour")
+        if not 0 < self.recall <= 1 or self.tolerance < 0:
+            raise ValueError("recall must be a share above 0, and tolerance must not be negative")
+        if (self.slack > 0) + (self.recall < 1) + (self.neighbours > 1) > 1:
+            raise ValueError("an approximate search goes by slack or by recall, and finds one neighbour")
 
     @property
     def features(self) -> list[str]:
@@ -69,6 +77,17 @@ class Settings:
     uniform_features: bool
     matching: MatchSettings
     matching_profiles: Mapping[str, MatchSettings]
+    banners: Mapping[str, Mapping[str, object]]
+    group_matching: str
+    stored_spend: bool
+    buckets: int
+
+    def __post_init__(self) -> None:
+        _choose(dict.fromkeys(GROUP_MATCHINGS), self.group_matching, "group matching")
+
+    def for_banner(self, banner: str) -> Settings:
+        """The same settings with another banner's divisions, advertiser and table names."""
+        return replace(self, **_choose(self.banners, banner, "banner"))
 
 
 def load_settings(
@@ -95,6 +114,10 @@ def load_settings(
         uniform_features=config["uniform_features"],
         matching=_choose(profiles, matching, "matching profile"),
         matching_profiles=profiles,
+        banners=config["banners"],
+        group_matching=config["group_matching"],
+        stored_spend=config["stored_spend"],
+        buckets=config["buckets"],
         **_choose(config["banners"], banner, "banner"),
     )
 

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.running import running_by_value
 from basketlift.operators.salting import lookup_join
 from basketlift.sources.scratch import materialize_table
 
+FEW_FEATURES = 4
+
 
 def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Rank numeric features within each key; feature `i` ranks `point[i] / scale[i]`.
 
     Equal values share the average of their positions and null ranks 0. Both arrays hold integers
     (twice the position and twice the number of values), so that later comparisons can be exact.
-    Each feature's ranks are looked up on their own, so one with few values costs no shuffle and a
-    common value, such as no spend, is split. `rows` is read more than once.
+    Up to `FEW_FEATURES` are looked up one by one, so that one with few values costs no shuffle, and more
+    are looked up all at once. A common value, such as no spend, is split. `rows` is read more than once.
     """
     values = [F.col(name).cast("double").alias("_value") for name in features]
     cells = rows.select(*keys, F.posexplode(F.array(*values)).alias("_axis", "_value"))
@@ -34,6 +36,8 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
             F.expr("greatest(2 * tied_total, 1) AS _scale"),
         )
     )
+    if len(features) > FEW_FEATURES:
+        return _looked_up_at_once(rows, keys, F.array(*values), ranks)
     ranked, axes = rows, range(len(features))
     for axis in axes:
         of_axis = ranks.where(f"_axis = {axis}").drop("_axis").toDF("_key", f"_point{axis}", f"_scale{axis}")
@@ -43,6 +47,20 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     return ranked.select(*rows.columns, *arrays)
 
 
+def _looked_up_at_once(rows: DataFrame, keys: Sequence[str], values: Column, ranks: DataFrame) -> DataFrame:
+    # The number is stored, so a task that is run again reads the same one.
+    numbered = materialize_table(rows.withColumn("_row", F.monotonically_increasing_id()))
+    cells = numbered.select("_row", *keys, F.posexplode(values).alias("_axis", "_value"))
+    keyed = cells.select("_row", "_axis", F.struct(*keys, "_value").alias("_key"))
+    return (
+        lookup_join(keyed, ranks, ["_axis", "_key"], "inner", spread_by=["_row"])
+        .groupBy("_row")
+        .agg(F.expr("sort_array(collect_list(struct(_axis, _point, _scale))) AS _ranks"))
+        .join(numbered, "_row")
+        .select(*rows.columns, F.col("_ranks._point").alias("point"), F.col("_ranks._scale").alias("scale"))
+    )
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's `median` of the non-null values: the mean of the middle one or two."""
     counted = running_by_value(rows.dropna(subset=[value]), keys, value, tied=F.lit(1))

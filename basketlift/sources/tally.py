@@ -16,7 +16,7 @@ class Tally:
     that is run again would count twice.
     """
 
-    def __init__(self, rows: DataFrame, **totals: Column) -> None:
+    def __init__(self, rows: DataFrame, /, **totals: Column) -> None:
         self._observation = Observation()
         self.rows = rows.observe(self._observation, *[total.alias(name) for name, total in totals.items()])
 
