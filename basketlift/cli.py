@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Collection, Sequence
@@ -13,16 +12,19 @@ from pyspark.sql import SparkSession
 
 from basketlift.config import ENVIRONMENTS, load_settings
 from basketlift.models.scoring import score_weeks, train_models
-from basketlift.plans.digital import DIGITAL_STAGES, DigitalJob, DigitalShopperStudy, StoreVisitStudy
+from basketlift.plans.digital import DIGITAL_STAGES, DigitalJob
+from basketlift.plans.freshness import audit_stages
 from basketlift.plans.job import STAGES, LiftJob
-from basketlift.plans.offers import OfferStudy
-from basketlift.plans.restatement import restate
-from basketlift.plans.scope import Scope
+from basketlift.plans.restatement import STUDIES, restate_dataset
+from basketlift.plans.scope import Scope, store_report
+from basketlift.plans.spend_store import SpendStore
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.reports.diagnostics import diagnose
 from basketlift.session import start_session
+from basketlift.sources.catalog import check_name
 from basketlift.sources.dataset import Dataset
+from basketlift.sources.tables import Sources
 from basketlift.streaming.clicks import ClickBursts, ClickIngest, CustomerClicks
 from basketlift.streaming.responders import ResponderClasses
 from basketlift.streaming.sales import RunningLift, WeekChannelSpend
@@ -31,9 +33,6 @@ from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
 
-STUDIES = {
-    study.name: study for study in (SearchAdStudy, StoreVisitStudy, DigitalShopperStudy, OfferStudy)
-}
 STREAMS = {
     job.table: job
     for job in (
@@ -57,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.environment, banner=args.banner, matching=args.matching, config_dir=args.config_dir
         )
         args.weeks = Weeks.parse(*args.week) if getattr(args, "week", None) else ALL_WEEKS
+        if args.database is not None:
+            check_name(args.database, "database")
     except (ValueError, OSError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -66,22 +67,38 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _measure(spark: SparkSession, args: argparse.Namespace) -> None:
     study = STUDIES[args.study].open(spark, args.sources, args.weeks, args.settings)
-    job = LiftJob(study, Dataset.at(spark, args.dataset))
+    job = LiftJob(study, _dataset(spark, args))
     if args.match_csv:
         job.match(*args.match_csv)
+    elif args.only:
+        job.run_only(args.only)
     else:
-        job.run(skip=set(STAGES) - {args.only} if args.only else args.skip)
+        job.run(args.skip)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    study = STUDIES[args.study].open(spark, args.sources, args.weeks, args.settings)
+    findings = audit_stages(LiftJob(study, _dataset(spark, args)))
+    print(*findings.columns, sep="\t")
+    for finding in sorted(findings.collect(), key=lambda row: (row.ref_dt, list(STAGES).index(row.stage))):
+        print(*["" if value is None else value for value in finding], sep="\t")
+
+
+def _spend(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = SpendStore(_dataset(spark, args), args.settings)
+    store.update(Sources.open(spark, args.sources, args.settings), args.through)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = search_ad_job(spark, args.sources, ALL_WEEKS, args.dataset, args.settings)
-    log.info("restated %d weeks", len(restate(job, args.known_on)))
+    sources = Sources.open(spark, args.sources, args.settings)
+    if not restate_dataset(sources, _dataset(spark, args), args.settings, args.known_on):
+        log.info("every stored week is up to date")
 
 
 def _digital(spark: SparkSession, args: argparse.Namespace) -> None:
-    dataset = Dataset.at(spark, args.dataset)
+    dataset = _dataset(spark, args)
     job = DigitalJob.open(spark, args.sources, dataset, args.weeks, args.settings, args.sales_cap)
-    job.run(skip=set(DIGITAL_STAGES) - {args.only} if args.only else args.skip)
+    job.run(set(DIGITAL_STAGES) - {args.only} if args.only else args.skip, args.allow_stale)
 
 
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,16 +109,16 @@ def _diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    train_models(_scope(args).study(spark, args.sources), args.before, Dataset.at(spark, args.dataset))
+    train_models(_scope(args).study(spark, args.sources), args.before, _dataset(spark, args))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    score_weeks(_scope(args).study(spark, args.sources), Dataset.at(spark, args.dataset), args.since)
+    score_weeks(_scope(args).study(spark, args.sources), _dataset(spark, args), args.since)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     study = SearchAdStudy.open(spark, args.sources, settings=args.settings)
-    job = STREAMS[args.table](study, args.landing, Dataset.at(spark, args.dataset))
+    job = STREAMS[args.table](study, args.landing, _dataset(spark, args))
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -109,11 +126,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    dataset, name = Dataset.at(spark, args.dataset), args.report.__name__
-    stores_tables = "dataset" in inspect.signature(args.report).parameters
-    options = {"dataset": args.dataset} if stores_tables else {}
-    stored = dataset.replace(name, args.report(spark, args.sources, scope=_scope(args), **options))
-    log.info("stored %d rows in %s", stored.count(), dataset.path(name))
+    store_report(args.report, args.sources, _dataset(spark, args), _scope(args))
+
+
+def _dataset(spark: SparkSession, args: argparse.Namespace) -> Dataset:
+    dataset = Dataset.at(spark, args.dataset)
+    return dataset.named(args.database, args.settings.buckets) if args.database else dataset
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -125,7 +143,7 @@ def _report_function(name: str) -> Callable:
         function = pkgutil.resolve_name(f"{__package__}.{name}")
     except (ImportError, AttributeError):
         function = None
-    if not callable(function) or "scope" not in inspect.signature(function).parameters:
+    if not hasattr(function, "with_week"):
         raise argparse.ArgumentTypeError(f"{__package__} has no report {name}")
     return function
 
@@ -140,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         if sources:
             options.add_argument("--sources", required=True, help="folder of the source tables")
         options.add_argument("--dataset", required=True, help="folder of the output tables")
+        options.add_argument("--database", help="name under which a new dataset's tables are queried in SQL")
         options.add_argument("--environment", required=True, choices=ENVIRONMENTS)
         options.add_argument("--config-dir", help="folder with your own <environment>.json")
         options.add_argument("--banner", default="supermarket", help="a banner of the configuration")
@@ -155,11 +174,19 @@ def _parser() -> argparse.ArgumentParser:
 
     digital = command("digital", _digital, "split site and app lift, and add that of digital shoppers")
     digital.add_argument("--sales-cap", type=float, default=0.0, help="scale weeks with lower sales up to it")
+    digital.add_argument("--allow-stale", action="store_true", help="combine stored results as they are")
     _add_period(digital)
     _add_stages(digital, DIGITAL_STAGES)
 
-    late = command("restate", _restate, "redo stored weeks that late rows affect")
-    late.add_argument("--known-on", required=True, type=date.fromisoformat, help="last load date counted")
+    audit = command("audit", _audit, "list which stored stages and weeks can still be trusted")
+    audit.add_argument("--study", choices=STUDIES, default=SearchAdStudy.name)
+    _add_period(audit)
+
+    late = command("restate", _restate, "redo the weeks of every study and banner that late rows affect")
+    late.add_argument("--known-on", type=date.fromisoformat, help="also redo all that later loads reach")
+
+    spend = command("spend", _spend, "add newly loaded sales to the table of daily spend")
+    spend.add_argument("--through", required=True, type=date.fromisoformat, help="last complete load date")
 
     stream = command("stream", _stream, "keep a live table current")
     stream.add_argument("table", choices=STREAMS)

@@ -13,7 +13,7 @@ from basketlift.models.linear import fit_logistic
 from basketlift.operators.bands import Band, with_reached
 from basketlift.operators.ranks import areas_under_roc
 from basketlift.operators.running import state_at
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, at_purchase_time
@@ -83,6 +83,7 @@ def score_clicks(
     return scored.select(*clicks.columns, "is_test", "converted", "score")
 
 
+@whole_period
 def click_conversion_scores(
     spark: SparkSession,
     data_dir: str,
@@ -91,7 +92,7 @@ def click_conversion_scores(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Each resolved click with its predicted chance of a purchase, and whether one followed."""
-    study, output = scope.study(spark, data_dir), Dataset.at(spark, dataset)
+    study, output = scope.unstored().study(spark, data_dir), Dataset.at(spark, dataset)
     clickers = study.holders.join(study.resolved_clicks.select("crn").distinct(), "crn")
     baskets = customer_totals(study.lines, clickers, "start_txn_time")
     return score_clicks(study.resolved_clicks, baskets, study.band, test_from, output)

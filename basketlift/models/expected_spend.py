@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.segments import TIER_COLUMNS, segment_tiers
 from basketlift.models.linear import LinearModel, fit_least_squares
 from basketlift.operators.ranks import percentile_ranks
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.plans.study import Study
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.schemas import PLACEHOLDERS
@@ -51,6 +51,7 @@ def lift_over_expectation(cohorts: DataFrame, week_spend: DataFrame, dataset: Da
     )
 
 
+@whole_period
 def regression_adjusted_lift(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -103,6 +104,7 @@ def upcoming_customers(study: Study) -> DataFrame:
     return with_earlier_spend(known, study.spend_history)
 
 
+@whole_period
 def customer_uplift_scores(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:

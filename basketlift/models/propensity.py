@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.models.linear import LinearModel, fit_logistic
 from basketlift.operators.nearest import NearestJoin
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.matching import RANK_COLUMNS
 from basketlift.stages.spend import with_outcome
@@ -34,6 +34,7 @@ def score_propensity(ranks: DataFrame, dataset: Dataset) -> DataFrame:
     return ranks.select("ref_dt", "crn", "is_target", model.probability().alias("propensity"))
 
 
+@whole_period
 def response_propensity(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -60,11 +61,12 @@ def match_on_score(scores: DataFrame) -> DataFrame:
     )
 
 
+@whole_period
 def propensity_match(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each treated customer paired with the control whose learned propensity is closest."""
-    return match_on_score(response_propensity(spark, data_dir, dataset))
+    return match_on_score(response_propensity(spark, data_dir, dataset, scope))
 
 
 def weight_by_odds(scores: DataFrame, week_spend: DataFrame) -> DataFrame:
@@ -85,6 +87,7 @@ def weight_by_odds(scores: DataFrame, week_spend: DataFrame) -> DataFrame:
     )
 
 
+@whole_period
 def propensity_weighted_lift(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.segments import SEGMENT_TIERS
 from basketlift.models.linear import fit_least_squares
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
@@ -62,6 +62,7 @@ def predict_value_tiers(
     return scored.select(*CUSTOMER_WEEK, "is_test", "cvm_value", "predicted_value")
 
 
+@whole_period
 def impute_value_segments(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +71,6 @@ def impute_value_segments(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """A predicted value tier for every buyer and week, so unscored buyers need not be dropped."""
-    study = scope.study(spark, data_dir)
+    study = scope.unstored().study(spark, data_dir)
     panel = spend_panel(study.daily_spend())
     return predict_value_tiers(panel, study.segments, test_from, Dataset.at(spark, dataset))

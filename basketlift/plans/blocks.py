@@ -5,75 +5,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.functions.money import as_doubles
-from basketlift.plans.scope import EVERYTHING, Scope
-from basketlift.stages.catalog import expand_groups, parse_groups
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
+from basketlift.stages.catalog import covered_products, expand_groups, invalid_patterns, parse_groups
 from basketlift.stages.cohorts import held_out_weeks
 from basketlift.stages.spend import merge_cards, spend_by_week, spend_panel
 
 
+@whole_period
 def product_group_paths(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each ad product group's condition text as a category path, a type path and a product id."""
     return parse_groups(scope.study(spark, data_dir).sources["ad_product_group"])
 
 
+@whole_period
 def advertised_product_paths(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The advertised products' category and type paths, in the form that groups are compared with."""
     return scope.study(spark, data_dir).advertised_paths
 
 
+@whole_period
 def product_group_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every product that each ad product group covers, by id, category path or type path."""
     study = scope.study(spark, data_dir)
-    return expand_groups(study.group_paths, study.advertised_paths)
+    return expand_groups(study.group_paths, study.advertised_paths, study.settings.group_matching)
 
 
+@whole_period
+def pattern_group_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The products of each group with its paths read as regular expressions, and the groups with a bad one.
+
+    `status` is `listed`, `matched` or, in one row without a product, `invalid`.
+    """
+    study = scope.study(spark, data_dir)
+    invalid = invalid_patterns(study.group_paths).selectExpr("group_id", "group_text", "NULL", "'invalid'")
+    return covered_products(study.group_paths, study.advertised_paths, "pattern").union(invalid.distinct())
+
+
+@by_week(time="time_utc")
 def resolved_clicks(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each distinct ad click with the customers who had the device at that moment."""
     return scope.study(spark, data_dir).resolved_clicks
 
 
+@by_week(time="time_utc")
 def click_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The click detail table: each identified click with every product its ad group covers."""
     return scope.study(spark, data_dir).click_products
 
 
+@by_week(time="start_txn_time")
 def basket_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each customer's baskets, with their number of lines and the amount paid after rewards."""
     return as_doubles(scope.study(spark, data_dir).baskets)
 
 
+@by_week()
 def product_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """What customers spent around their product-ad clicks, by basket, article and channel."""
     return scope.study(spark, data_dir).product_spend
 
 
+@by_week()
 def week_channel_spend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every customer's net spend per week: online, offline and in total."""
     daily = scope.study(spark, data_dir).daily_spend()
     return as_doubles(spend_by_week(daily).drop("lines"))
 
 
+@by_week()
 def holdout_buyers(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per week, the customers who bought while in the marketing hold-out, with line counts."""
     study = scope.study(spark, data_dir)
     return held_out_weeks(merge_cards(study.daily_spend()), study.sources["control_group"])
 
 
+@by_week()
 def customer_week_segments(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One value segment per customer and week, with its value and share-of-wallet tiers."""
     return scope.study(spark, data_dir).segments
 
 
+@by_week()
 def trailing_spend_panel(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Earlier spend, activity and recency for every buying customer and week, under one rule."""
-    return spend_panel(scope.study(spark, data_dir).daily_spend())
+    # The last purchase may lie any time back.
+    return spend_panel(Scope(settings=scope.settings).study(spark, data_dir).daily_spend())
 
 
+@by_week()
 def match_features(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Both cohorts with aligned segments, and their features as joint weekly percentile ranks."""
     return scope.study(spark, data_dir).ranks
 
 
+@by_week()
 def customer_lift(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each treated customer's spend beyond their control's, beside what other campaigns claim."""
     return as_doubles(scope.study(spark, data_dir).lift)

@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.config import MatchSettings
 from basketlift.functions.money import as_doubles
+from basketlift.plans.builds import Build, Builds, Finding, require_fresh
+from basketlift.plans.spend_store import SpendStore
 from basketlift.plans.study import Study
 from basketlift.session import map_concurrently
 from basketlift.sources.csv_files import csv_columns, read_csv
 from basketlift.sources.dataset import Dataset, MissingTableError
 from basketlift.sources.scratch import materialize
-from basketlift.stages.matching import combine_cohorts, count_unknown_segments, export_columns
+from basketlift.stages.cohorts import window_features
+from basketlift.stages.matching import combine_cohorts, export_columns
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
 
 _SPEND_SOURCES = ("article_sales", "card_detail")
+# The tables with one row per customer and week, which a database buckets by customer.
+_BUCKETED = ("attribution", "target", "control", "match", "history")
 
 
 @dataclass(frozen=True)
 class Stage:
-    """The study property that a stage stores, the stages it reads and the sources it reads."""
+    """The study property that a stage stores, the stages and sources it reads, and its layer of inputs."""
 
     result: str
     needs: Sequence[str] = ()
     sources: Sequence[str] = ()
+    layer: int = 2
 
 
 STAGES = {
-    "attribution": Stage("treated"),
-    "target": Stage("targets", ["attribution"], [*_SPEND_SOURCES, "customer_value"]),
+    "attribution": Stage("treated", layer=0),
+    "target": Stage("targets", ["attribution"], [*_SPEND_SOURCES, "customer_value"], layer=1),
     "control": Stage(
         "controls",
         ["target"],
@@ -54,24 +62,58 @@ class LiftJob:
     """Stores a study in a dataset. Every stage replaces the study's weeks in its table and keeps others.
 
     `run` executes stages in order from stored tables. The `store_*` methods execute one stage and
-    compute whatever it needs that the study does not hold yet. All check their sources first.
+    compute whatever it needs that the study does not hold yet. All check their sources first, and record
+    for each week what it was built from.
     """
 
     study: Study
     dataset: Dataset
 
+    def __post_init__(self) -> None:
+        self.study.bucketed = self.dataset.database is not None
+        if self.study.settings.stored_spend and not self.study.stored_spend:
+            self.study.stored_spend = SpendStore(self.dataset, self.study.settings).read()
+
     def run(self, skip: Collection[str] = ()) -> dict[str, DataFrame]:
         """Run all stages but those in `skip`, and return the table of each one that ran.
 
-        Stage names, source columns and the tables of skipped stages are checked before anything is
-        written. A stage that fails ends the run, and leaves the earlier tables to resume from.
+        Skipping the last stages stops the run early. Any other skipped stage must be stored and fresh for
+        every week. That, stage names and source columns are checked before anything is written. A stage
+        that fails ends the run, and leaves the earlier tables to resume from.
         """
-        todo = stages_to_run(STAGES, skip)
-        for stage in dict.fromkeys(need for name in todo for need in STAGES[name].needs):
-            if stage in skip:
-                self._hand_over(stage, self.stored(stage))
+        todo, order = stages_to_run(STAGES, skip), list(STAGES)
+        self.reuse(*[stage for stage in order[: order.index(todo[-1]) if todo else 0] if stage in skip])
         return self.store(todo)
 
+    def run_only(self, stage: str) -> DataFrame:
+        """Run one stage from the stored tables that it reads, which must be fresh."""
+        self.reuse(*STAGES[stage].needs)
+        return self.store([stage])[stage]
+
+    def reuse(self, *stages: str) -> None:
+        """Take some stages from their tables; fails, naming stage and week, if one is missing or stale."""
+        if stages:
+            require_fresh(self.audit(*stages))
+        for stage in stages:
+            self._hand_over(stage, self.dataset.read(self.table(stage)).where(self.study.weeks.selects()))
+
+    def audit(self, *roles: str, weeks: Sequence[date] = ()) -> list[Finding]:
+        """The state of some tables in `weeks`: by default the study's, or every week with sales.
+
+        For a week that was never built, late rows are those loaded after all that these tables have seen.
+        """
+        inputs, built = self.study.inputs, {role: self.builds(role).finished for role in roles}
+        loads = (build.built_through for builds in built.values() for build in builds.values())
+        seen, findings = max(filter(None, loads), default=date.min), []
+        for role, builds in built.items():
+            stage = self._stage_of(role)
+            for week in weeks or self.study.weeks.mondays or sorted(inputs.sold_weeks):
+                rows = inputs.by_load_date(week, STAGES[stage].layer)
+                if week not in builds:
+                    rows = Counter({loaded: count for loaded, count in rows.items() if loaded > seen})
+                findings.append(Finding.of(week, role, builds.get(week), self._settings_of(stage), rows))
+        return findings
+
     def store(self, stages: Collection[str]) -> dict[str, DataFrame]:
         """Store some stages in order, computing those between them that the study does not hold."""
         self.check_sources(*stages)
@@ -79,7 +121,7 @@ class LiftJob:
             "attribution": lambda: self.store_treated(["spend_history"] if "target" in stages else []),
             "target": self.store_targets,
             "control": self.store_controls,
-            "match": lambda: self.match(self.study.targets, self.study.controls),
+            "match": self._match_own_cohorts,
             "history": self.store_history,
             "report": self.store_report,
             "publish": lambda: self.publish(self.study.report),
@@ -87,7 +129,8 @@ class LiftJob:
         tables = {}
         for stage in (stage for stage in STAGES if stage in stages):
             log.info("running stage %s", stage)
-            if stage == "target" and "control" in stages:
+            # In one table the cohorts would lose the buckets that each of them is joined by.
+            if stage == "target" and "control" in stages and not self.study.bucketed:
                 self.study.describe_cohorts_together()
             tables[stage] = actions[stage]()
         return tables
@@ -103,24 +146,29 @@ class LiftJob:
 
     def check_sources(self, *stages: str) -> None:
         """Fail unless the sources that these stages would read have their declared columns."""
-        self.study.sources.check(sorted({name for stage in stages for name in self._sources_of(stage)}))
+        names = {name for stage in stages for name in (*self._sources_of(stage), *self.study.feeds)}
+        self.study.sources.check(sorted(names))
 
     def table(self, role: str) -> str:
         """The name of a stage's or a working table, kept apart by banner and kind of study."""
         settings = self.study.settings
         return f"{settings.table_prefix}_{self.study.name}_{settings.tables.get(role, role)}"
 
+    def builds(self, role: str) -> Builds:
+        """The record of what a table's weeks were built from."""
+        return Builds.of(self.dataset, self.table(role))
+
     def covered(self, role: str) -> Weeks | None:
         """The weeks that runs have stored in a table, with rows or without; None if there are none."""
-        labels = self.dataset.marks(self.table(role), "COVERS")
-        if set(ALL_WEEKS.labels) <= set(labels):
-            return ALL_WEEKS
-        return Weeks.of(map(date.fromisoformat, labels)) if labels else None
+        finished = self.builds(role).finished
+        return Weeks.of(finished) if finished else None
 
     def covers(self, role: str) -> bool:
-        """Whether runs have stored all the study's weeks in a table."""
-        covered = self.covered(role)
-        return covered == ALL_WEEKS or bool(covered and set(self.study.weeks.labels) <= set(covered.labels))
+        """Whether runs have stored the study's weeks in a table or, for all weeks, one run has stored all."""
+        builds = self.builds(role)
+        if self.study.weeks == ALL_WEEKS:
+            return builds.has_all_weeks and builds.finished == builds.weeks
+        return set(self.study.weeks.mondays) <= set(builds.finished)
 
     def stored(self, role: str) -> DataFrame:
         """The study's weeks in a stage's table; fails if an earlier run did not leave them there."""
@@ -157,24 +205,18 @@ class LiftJob:
         return self._export("control", self._store("control", self.study.controls))
 
     def match(self, targets: DataFrame | str, controls: DataFrame | str, role: str = "match") -> DataFrame:
-        """Stage 4 for the given cohorts, each a table or the path of a CSV export."""
+        """Stage 4 for the caller's own cohorts, each a table or the path of a CSV export.
+
+        No source is read, so these pairs never count as stale for late rows.
+        """
         given = [self._cohort(cohort) for cohort in (targets, controls)]
         self.study.cohorts = combine_cohorts(*given, self._matching)
-        return self.store_pairs(role)
+        return self._store_pairs(role, from_feeds=False)
 
-    def store_pairs(self, role: str = "match") -> DataFrame:
+    def store_pairs(self) -> DataFrame:
         """Stage 4: store the pairs and export their configured columns."""
         self.check_sources("match")
-        if "cvm" in self.study.pool.columns:
-            unknown = count_unknown_segments(self.study.pool)
-            level = logging.WARNING if unknown else logging.INFO
-            log.log(level, "%d segment codes could not be encoded", unknown)
-        columns = export_columns(self.study.pairs, self._matching)
-        pairs = self.replace_weeks(role, self.study.pairs).where(self.study.weeks.selects())
-        self._hand_over("match", pairs)
-        self.dataset.export_csv(self.table(role), pairs.select(columns), header=self._matching.export_header)
-        log.info("stored %d pairs", pairs.count())
-        return pairs
+        return self._store_pairs("match")
 
     def store_history(self) -> DataFrame:
         """Stage 5: store what the pairs spent, and return the whole history table."""
@@ -190,16 +232,89 @@ class LiftJob:
 
     def publish(self, report: DataFrame, weeks: Weeks | None = None) -> DataFrame:
         """Stage 7: replace `weeks` (by default the study's) in the results table, and return it."""
-        weeks = weeks or self.study.weeks
-        return self.replace_weeks("publish", _stamped(report.where(weeks.selects())), weeks)
+        job = self.for_weeks(weeks) if weeks else self
+        return job.replace_weeks("publish", _stamped(report.where(job.study.weeks.selects())))
 
-    def replace_weeks(self, role: str, rows: DataFrame, weeks: Weeks | None = None) -> DataFrame:
-        """Replace `weeks` (by default the study's) in one of the job's tables, and return all of it."""
-        name, weeks = self.table(role), weeks or self.study.weeks
-        self.dataset.replace_weeks(name, rows, weeks.mondays or self._weeks_sold(name))
-        for label in weeks.labels:
-            self.dataset.mark(name, "COVERS", label)
-        return self.dataset.read(name, rows.schema)
+    def for_weeks(self, weeks: Weeks) -> LiftJob:
+        """The same job for other weeks, with nothing built yet."""
+        return LiftJob(replace(self.study, weeks=weeks), self.dataset)
+
+    def replace_weeks(self, role: str, rows: DataFrame, **options: object) -> DataFrame:
+        """Replace the study's weeks in one of the job's tables, and return all of it.
+
+        `options` are recorded with each week, for whoever builds it again.
+        """
+        self._write(role, rows, options=options)
+        return self.dataset.read(self.table(role), rows.schema)
+
+    def _write(self, role: str, rows: DataFrame, from_feeds: bool = True, options: dict | None = None) -> int:
+        """Replace the study's weeks, record their builds and return the number of rows.
+
+        A run over all weeks builds those that have sales or rows, and keeps older ones.
+        """
+        builds, stage, is_all = self.builds(role), self._stage_of(role), self.study.weeks == ALL_WEEKS
+        weeks = set(self.study.weeks.mondays or self._still_sold(builds.weeks if from_feeds else ()))
+        if rebuilt := weeks & set(builds.weeks):
+            builds.save({week: replace(builds.weeks[week], finished=False) for week in rebuilt})
+
+        bucket_by = "crn" if role in _BUCKETED else None
+        steps = [
+            lambda: self.dataset.replace_weeks(builds.table, rows, weeks, bucket_by=bucket_by),
+            lambda: self.study.inputs if from_feeds else None,
+        ]
+        written, inputs = map_concurrently(self.dataset.spark, call, steps)
+        if is_all:
+            weeks |= {*map(date.fromisoformat, written.partitions), *(inputs.sold_weeks if inputs else ())}
+
+        def build(week: date) -> Build:
+            if not inputs:
+                return Build(settings)
+            loads = inputs.by_load_date(week, STAGES[stage].layer)
+            return Build(settings, loads.total(), max(loads, default=None), options or {})
+
+        settings = self._settings_of(stage)
+        builds.save({week: build(week) for week in weeks}, is_all)
+        return written.rows
+
+    def _stage_of(self, role: str) -> str:
+        """The stage whose settings and inputs a table shares."""
+        return role if role in STAGES else "attribution" if role in self.study.working_tables else "report"
+
+    def _settings_of(self, stage: str) -> dict[str, object]:
+        """The settings that shape a stage, itself or through an earlier one, as plain JSON values."""
+        settings, matching = self.study.settings, self._matching
+        searches = ("neighbours", "slack", "recall", "tolerance", "seed")
+        own = {
+            "attribution": {
+                "divisions": sorted(settings.divisions),
+                **{name: getattr(settings, name) for name in self.study.treatment_settings},
+            },
+            "target": {
+                "uniform_features": settings.uniform_features,
+                "window_features": sorted(window_features(matching.features)),
+            },
+            "match": {
+                "weights": dict(zip(matching.features, map(str, matching.feature_weights))),
+                "block_by": list(matching.block_by),
+                **{name: getattr(matching, name) for name in searches},
+            },
+            "report": {"advertiser": settings.advertiser},
+        }
+        up_to_here = list(STAGES)[: list(STAGES).index(stage) + 1]
+        return {name: value for earlier in up_to_here for name, value in own.get(earlier, {}).items()}
+
+    def _match_own_cohorts(self) -> DataFrame:
+        self.study.cohorts = combine_cohorts(self.study.targets, self.study.controls, self._matching)
+        return self._store_pairs("match")
+
+    def _store_pairs(self, role: str, from_feeds: bool = True) -> DataFrame:
+        columns = export_columns(self.study.pairs, self._matching)
+        count = self._write(role, self.study.pairs, from_feeds)
+        pairs = self.dataset.read(self.table(role), self.study.pairs.schema).where(self.study.weeks.selects())
+        self._hand_over("match", pairs)
+        self.dataset.export_csv(self.table(role), pairs.select(columns), header=self._matching.export_header)
+        log.info("stored %d pairs", count)
+        return pairs
 
     @property
     def _matching(self) -> MatchSettings:
@@ -219,13 +334,10 @@ class LiftJob:
         self._hand_over(stage, table)
         return table
 
-    def _weeks_sold(self, name: str) -> list[date]:
-        """A table's weeks that the sales still span. A run over all weeks keeps older ones."""
-        stored = self.dataset.weeks(name)
-        if not stored:
-            return []
-        first, last = self.study.sales_period
-        return [week for week in stored if first and first <= week <= last]
+    def _still_sold(self, weeks: Collection[date]) -> list[date]:
+        """Those of some weeks that the sales still span."""
+        sold = weeks and self.study.inputs.sold_weeks
+        return [week for week in weeks if sold and min(sold) <= week <= max(sold)]
 
     def _hand_over(self, stage: str, table: DataFrame) -> None:
         setattr(self.study, STAGES[stage].result, table)

@@ -6,22 +6,25 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.plans.study import Study
 from basketlift.sources.scratch import materialize
 from basketlift.stages.matching import match_nearest, match_one_to_one, rank_pool
 
 
+@by_week()
 def weighted_match(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Nearest controls when recent spend and long-run traits carry their configured weights."""
     return _nearest(scope.study(spark, data_dir), "weighted")
 
 
+@by_week()
 def segment_blocked_match(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Nearest controls by spend within the target's segment, or in any if that has no control."""
     return _nearest(scope.study(spark, data_dir), "by_segment")
 
 
+@by_week()
 def nearest_three_controls(
     spark: SparkSession, data_dir: str, neighbours: int = 3, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -29,6 +32,7 @@ def nearest_three_controls(
     return _nearest(scope.study(spark, data_dir), "standard", neighbours=neighbours)
 
 
+@by_week()
 def approx_match_controls(
     spark: SparkSession, data_dir: str, slack: float = 0.1, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -40,6 +44,7 @@ def approx_match_controls(
     return _nearest(scope.study(spark, data_dir), "standard", slack=slack)
 
 
+@by_week()
 def match_without_replacement(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """One-to-one pairs within each segment, closest first, so that no control is used twice."""
     matching = scope.settings.matching_profiles["by_segment"]

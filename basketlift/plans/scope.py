@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.config import Settings, load_settings
+from basketlift.functions.timeline import utc_week
 from basketlift.plans.job import LiftJob
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.dataset import Dataset
@@ -19,7 +23,7 @@ class Scope:
     """Some weeks, one banner's settings and, in `stored_in`, the dataset of finished runs if any.
 
     With a dataset, its stage tables are read and not computed again, and all weeks means those that it
-    has pairs for. A report that looks across weeks sees only those of its scope.
+    has pairs for. A report is either `by_week` or of the `whole_period`.
     """
 
     weeks: Weeks = ALL_WEEKS
@@ -32,18 +36,81 @@ class Scope:
 
     def study(self, spark: SparkSession, data_dir: str) -> SearchAdStudy:
         """The search-ad study; fails if the dataset lacks the pairs of its weeks."""
-        study = SearchAdStudy.open(spark, data_dir, self.weeks, self.settings)
+        study = SearchAdStudy.open(spark, data_dir, self.narrowed(spark).weeks, self.settings)
         if self.stored_in is None:
             return study
         job = LiftJob(study, Dataset.at(spark, self.stored_in))
-        if self.weeks == ALL_WEEKS:
-            study.weeks = job.covered("match") or ALL_WEEKS
         study.pairs = job.stored("match")
         return job.restore()
 
+    def narrowed(self, spark: SparkSession) -> Scope:
+        """The scope with the weeks of its dataset in place of all weeks, unless a run has stored all."""
+        if self.stored_in is None or self.weeks != ALL_WEEKS:
+            return self
+        study = SearchAdStudy(self.sources(spark, self.stored_in), self.settings)
+        job = LiftJob(study, Dataset.at(spark, self.stored_in))
+        return self if job.covers("match") else replace(self, weeks=job.covered("match") or ALL_WEEKS)
+
+    def unstored(self) -> Scope:
+        """The scope without its dataset, for a report that uses no stage and must not be cut to its weeks."""
+        return replace(self, stored_in=None)
+
+    def widened(self, before: int = 0, after: int = 0) -> Scope:
+        """The scope with some more weeks to look back on or ahead to, all read from the sources."""
+        return Scope(self.weeks.widened(before, after), self.settings)
+
     def with_settings(self, **changes: object) -> Scope:
         """The scope under other rules, to which stored stages do not apply."""
         return Scope(self.weeks, replace(self.settings, **changes))
 
 
 EVERYTHING = Scope()
+
+Report = Callable[..., DataFrame]
+
+
+def by_week(time: str | None = None) -> Callable[[Report], Report]:
+    """Marks a report whose rows belong to the week in `ref_dt`, or to that of the timestamp `time`.
+
+    For some weeks, it returns just the rows that it has for them among all weeks. One that needs other
+    weeks' data for that reads them through a wider scope, and the rows of those weeks are dropped here.
+    """
+
+    def with_week(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ref_dt", utc_week(time)) if time else rows
+
+    def decorate(report: Report) -> Report:
+        @wraps(report)
+        def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            given = inspect.signature(report).bind(spark, *args, **kwargs).arguments
+            scope = given.get("scope", EVERYTHING).narrowed(spark)
+            rows = report(**{**given, "scope": scope})
+            return with_week(rows).where(scope.weeks.selects()).select(rows.columns)
+
+        scoped.with_week = with_week
+        return scoped
+
+    return decorate
+
+
+def whole_period(report: Report) -> Report:
+    """Marks a report that has no meaning for single weeks, and has it refuse them."""
+
+    @wraps(report)
+    def scoped(*args, **kwargs) -> DataFrame:
+        if inspect.signature(report).bind(*args, **kwargs).arguments.get("scope", EVERYTHING).weeks.mondays:
+            raise ValueError(f"{report.__name__} covers the whole period and takes no week")
+        return report(*args, **kwargs)
+
+    scoped.with_week = None
+    return scoped
+
+
+def store_report(report: Report, data_dir: str, dataset: Dataset, scope: Scope) -> DataFrame:
+    """Store a report in a table of its name, and return that. Weeks outside the scope stay as they are."""
+    options = {"dataset": dataset.root} if "dataset" in inspect.signature(report).parameters else {}
+    name, rows = report.__name__, report(dataset.spark, data_dir, scope=scope, **options)
+    if report.with_week is None:
+        return dataset.replace(name, rows)
+    dataset.replace_weeks(name, report.with_week(rows), scope.weeks.mondays or dataset.weeks(name))
+    return dataset.read(name)

@@ -1,6 +1,6 @@
 -- The lines that spend is made of, once per holder of the card.
 SELECT crn, lylty_card_nbr, start_txn_date, date_trunc('week', start_txn_date)::DATE AS txn_week,
-       prod_nbr, checkout_nbr, void_flag, tot_net_excld_gst AS net
+       prod_nbr, checkout_nbr, void_flag, tot_net_excld_gst AS net, load_date
 FROM sales
 JOIN banner USING (division_nbr)
 JOIN (SELECT DISTINCT lylty_card_nbr, crn FROM card_detail) USING (lylty_card_nbr)

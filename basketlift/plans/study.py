@@ -7,11 +7,11 @@ table for that step, which is how a weekly run resumes.
 
 from __future__ import annotations
 
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
 from functools import cached_property
 from threading import Lock
 from typing import ClassVar, Self
@@ -23,11 +23,22 @@ from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import DAY, WEEK, utc_week
 from basketlift.operators.bands import Band
+from basketlift.plans.spend_store import StoredSpend, loaded_after
 from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tables import Sources
+from basketlift.sources.tally import Tally
+from basketlift.stages.arrivals import (
+    BOUGHT,
+    CLICKED,
+    TRADED,
+    Reach,
+    WeeklyInputs,
+    click_arrivals,
+    sales_arrivals,
+)
 from basketlift.stages.attribution import at_click_time, classify_responders, in_reach_of
-from basketlift.stages.catalog import expand_groups, listing_paths, parse_groups
+from basketlift.stages.catalog import expand_groups, invalid_patterns, listing_paths, parse_groups
 from basketlift.stages.clicks import click_details, flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import (
     LONGEST_LOOKBACK_DAYS,
@@ -38,9 +49,10 @@ from basketlift.stages.cohorts import (
     week_segments,
     with_earlier_spend,
     with_segment,
+    with_window_features,
 )
 from basketlift.stages.lift import lift_per_customer, paired_spend, reported_rates, weekly_report
-from basketlift.stages.matching import match_nearest, rank_columns, rank_pool
+from basketlift.stages.matching import match_nearest, rank_columns, rank_pool, unknown_segments
 from basketlift.stages.purchases import (
     active_holders,
     click_weeks,
@@ -51,6 +63,8 @@ from basketlift.stages.purchases import (
 from basketlift.stages.spend import merge_cards, spend_by_day, spend_by_week
 from basketlift.weeks import ALL_WEEKS, Weeks
 
+log = logging.getLogger(__name__)
+
 
 class step(cached_property):
     """A cached property that threads can share: one builds it while the others wait.
@@ -75,17 +89,22 @@ class Study(ABC):
     A subclass says who is `treated`, how their lift is totalled in a `report`, which sources those
     two read, and which steps are stored, by table name, as `working_tables` for analysts to look into.
     `shared_steps` feed both those and `treated`, and are computed once when all are stored.
+
+    With `stored_spend`, only the sales loaded since are read for spend. `bucketed` says that stored stages
+    are bucketed by customer, and has them joined in a way that needs no shuffle.
     """
 
     sources: Sources
     settings: Settings
     weeks: Weeks = ALL_WEEKS
+    stored_spend: StoredSpend | None = None
+    bucketed: bool = False
     _shared: frozenset[str] = field(default=frozenset(), init=False, repr=False)
 
     name: ClassVar[str]
     treatment_sources: ClassVar[tuple[str, ...]]
+    treatment_settings: ClassVar[tuple[str, ...]] = ()
     report_sources: ClassVar[tuple[str, ...]] = ("campaign_sales",)
-    working_tables: ClassVar[Mapping[str, str]] = {}
     shared_steps: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
@@ -102,7 +121,7 @@ class Study(ABC):
 
     def sibling(self, kind: type[Study]) -> Study:
         """Another study of the same sources and weeks, sharing this one's pass over spend."""
-        other = kind(self.sources, self.settings, self.weeks)
+        other = kind(self.sources, self.settings, self.weeks, self.stored_spend)
         other.spend_history, other.week_spend = self.spend_history, self.week_spend
         return other
 
@@ -116,6 +135,20 @@ class Study(ABC):
     def report(self) -> DataFrame:
         """The figures to publish, by `ref_dt`."""
 
+    @property
+    def treatment_reach(self) -> list[Reach]:
+        """The clicks and sales that decide who is treated in a week."""
+        return [Reach(BOUGHT)]
+
+    @property
+    def working_tables(self) -> Mapping[str, str]:
+        return {}
+
+    @property
+    def feeds(self) -> list[str]:
+        """The sources that the study reads and whose rows may arrive late."""
+        return ["article_sales", *{"ad_click"}.intersection(self.treatment_sources)]
+
     def holds(self, name: str) -> bool:
         """Whether a step has been built or assigned."""
         return name in vars(self)
@@ -144,10 +177,17 @@ class Study(ABC):
         return math.ceil(self.settings.attribution_hours / 24)
 
     @step
-    def sales_period(self) -> tuple[date | None, date | None]:
-        """The first and the last week with any sale."""
-        ends = [utc_week(end("start_txn_time")) for end in (F.min, F.max)]
-        return tuple(self.sources["article_sales"].agg(*ends).first())
+    def inputs(self) -> WeeklyInputs:
+        """The rows of the `feeds` behind each week: its treatment, its look-back, and its own spend."""
+        bought = self.weeks.spans_time("start_txn_time")
+        traded = self.weeks.spans_date("start_txn_date", LONGEST_LOOKBACK_DAYS)
+        arrivals = sales_arrivals(self._unstored_sales.where(bought | traded))
+        if self.stored_spend:
+            arrivals = arrivals.union(self.stored_spend.arrivals)
+        if "ad_click" in self.feeds:
+            arrivals = arrivals.unionByName(click_arrivals(self.click_feed), allowMissingColumns=True)
+        layers = self.treatment_reach, [Reach(TRADED, -LONGEST_LOOKBACK_DAYS, -1)], [Reach(TRADED)]
+        return WeeklyInputs(arrivals, layers, self.weeks)
 
     @step
     def holders(self) -> DataFrame:
@@ -169,16 +209,21 @@ class Study(ABC):
     @step
     def spend_history(self) -> DataFrame:
         """Daily spend in the study's weeks and, in a partition of its own, the look-back before them."""
-        daily = merge_cards(self.daily_spend(LONGEST_LOOKBACK_DAYS))
-        return materialize_table(daily.withColumn("in_weeks", self.weeks.spans_date("day")), "in_weeks")
+        in_weeks = self.weeks.spans_date("ref_dt").alias("in_weeks")
+        tally = Tally(merge_cards(self._unstored_spend(LONGEST_LOOKBACK_DAYS)), rows=F.count("*"))
+        unstored = materialize_table(tally.rows.select("*", in_weeks), "in_weeks")
+        if not self.stored_spend:
+            return unstored
+        stored = self.stored_spend.days_before(self.weeks, LONGEST_LOOKBACK_DAYS).select("*", in_weeks)
+        # A union would hide the stored table's buckets.
+        return stored.union(unstored) if tally["rows"] else stored
 
     def daily_spend(self, lead_days: int = 0) -> DataFrame:
         """Daily spend from `lead_days` before the weeks, out of `spend_history` where it can be."""
         if self.holds("spend_history") and not lead_days:
             return self.spend_history.where("in_weeks")
-        in_reach = self.weeks.spans_date("start_txn_date", lead_days)
-        sales = self.sources["article_sales"].where(in_reach)
-        return spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
+        daily, stored = self._unstored_spend(lead_days), self.stored_spend
+        return daily.union(stored.days_before(self.weeks, lead_days)) if stored else daily
 
     @step
     def own_days(self) -> DataFrame:
@@ -230,7 +275,14 @@ class Study(ABC):
     @step
     def pool(self) -> DataFrame:
         """The cohorts as matching sees them: aligned, with exact feature ranks."""
-        return materialize(rank_pool(self.cohorts, self.settings.matching))
+        ranked = rank_pool(self.cohorts, self.settings.matching)
+        if "cvm" not in ranked.columns:
+            return materialize(ranked)
+        tally = Tally(ranked, unknown=unknown_segments())
+        pool, unknown = materialize(tally.rows), tally["unknown"]
+        level = logging.WARNING if unknown else logging.INFO
+        log.log(level, "%d segment codes could not be encoded", unknown)
+        return pool
 
     @step
     def ranks(self) -> DataFrame:
@@ -246,16 +298,28 @@ class Study(ABC):
     @step
     def history(self) -> DataFrame:
         """What both customers of each pair spent."""
-        return paired_spend(self.pairs, self.week_spend, self.treated)
+        return paired_spend(self.pairs, self.week_spend, self.treated, self.bucketed)
 
     @step
     def lift(self) -> DataFrame:
         """Each treated customer's spend beyond their control's."""
-        return lift_per_customer(self.history, self.campaigns)
+        return lift_per_customer(self.history, self.campaigns, self.bucketed)
 
     def _describe(self, members: DataFrame) -> DataFrame:
         wide_rule = "false" if self.settings.uniform_features else "is_target"
-        return with_earlier_spend(with_segment(members, self.segments), self.spend_history, wide_rule)
+        scored = with_segment(members, self.segments, self.bucketed)
+        described = with_earlier_spend(scored, self.spend_history, wide_rule)
+        week_spend = spend_by_week(self.spend_history)
+        return with_window_features(described, week_spend, self.settings.matching.features)
+
+    @property
+    def _unstored_sales(self) -> DataFrame:
+        loaded_through = self.stored_spend.loaded_through if self.stored_spend else None
+        return loaded_after(self.sources["article_sales"], loaded_through)
+
+    def _unstored_spend(self, lead_days: int) -> DataFrame:
+        sales = self._unstored_sales.where(self.weeks.spans_date("start_txn_date", lead_days))
+        return spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
 
 
 class SearchAdStudy(Study):
@@ -271,16 +335,21 @@ class SearchAdStudy(Study):
         "identity_map",
         "product_advertised",
     )
+    treatment_settings = ("attribution_hours", "group_matching")
     report_sources = ("campaign_sales", "advertiser_match_rate")
-    working_tables = {
-        "group_paths": "group_paths",
-        "advertised_paths": "advertised_paths",
-        "group_products": "group_products",
-        "click_products": "weekly_click_products",
-        "product_spend": "product_spend",
-    }
     shared_steps = ("clicker_lines",)
 
+    @property
+    def treatment_reach(self) -> list[Reach]:
+        return [Reach(CLICKED, -self.lead_days), Reach(BOUGHT)]
+
+    @property
+    def working_tables(self) -> Mapping[str, str]:
+        tables = ["group_paths", "advertised_paths", "group_products", "product_spend"]
+        if self.settings.group_matching == "pattern":
+            tables.append("invalid_patterns")
+        return {"click_products": "weekly_click_products", **{name: name for name in tables}}
+
     @step
     def group_paths(self) -> DataFrame:
         """The ad product groups with their parsed conditions."""
@@ -294,7 +363,13 @@ class SearchAdStudy(Study):
     @step
     def group_products(self) -> DataFrame:
         """The products that each text of a group covers."""
-        return materialize_table(expand_groups(self.group_paths, self.advertised_paths))
+        matching = self.settings.group_matching
+        return materialize_table(expand_groups(self.group_paths, self.advertised_paths, matching))
+
+    @step
+    def invalid_patterns(self) -> DataFrame:
+        """The groups' paths that match nothing because they are no regular expression."""
+        return invalid_patterns(self.group_paths)
 
     @step
     def group_articles(self) -> DataFrame:

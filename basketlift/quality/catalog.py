@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.conditions import LEVEL_KEYS, WILDCARD, condition_value
 from basketlift.operators.salting import fan_out_join
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.stages.catalog import distinct_listings, expand_groups
 
 
@@ -32,6 +32,7 @@ def expand_level_by_level(groups: DataFrame, feed: DataFrame) -> DataFrame:
     return matched.select("group_id", "group_text", "product_id")
 
 
+@whole_period
 def strict_group_products(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The products of each path-based group, flagged as strict hits, loose hits or both."""
     study = scope.study(spark, data_dir)

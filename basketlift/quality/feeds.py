@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 
 EVENT_TIMES = {"article_sales": "start_txn_time", "ad_click": "event_time"}
 KEY_KINDS = {
@@ -33,6 +33,7 @@ def arrival_curve(feed: DataFrame, event_time: str) -> DataFrame:
     return counts.withColumn("complete_share", arrived / F.sum("row_count").over(week))
 
 
+@by_week()
 def late_arrival_profile(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How late sales and clicks arrive, to decide when a week is complete enough to run."""
     sources = scope.sources(spark, data_dir)
@@ -63,6 +64,7 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
+@whole_period
 def approx_heavy_keys(
     spark: SparkSession, data_dir: str, share: float = 0.002, scope: Scope = EVERYTHING
 ) -> DataFrame:

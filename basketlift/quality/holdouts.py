@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.spans import label_periods
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 
 
 def holdout_periods(holdouts: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def holdout_periods(holdouts: DataFrame) -> DataFrame:
     )
 
 
+@whole_period
 def merge_holdout_spans(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Overlapping and adjacent hold-out spans merged into each customer's continuous periods."""
     return holdout_periods(scope.sources(spark, data_dir)["control_group"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.components import connected_components
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.schemas import PLACEHOLDERS, UNKNOWN
 from basketlift.sources.scratch import materialize
 
@@ -43,6 +43,7 @@ def find_households(identities: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+@whole_period
 def customer_households(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every customer's household, linked through shared devices and cards."""
     sources = scope.sources(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.running import state_at
 from basketlift.operators.spans import join_spans
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.sources.scratch import materialize
 from basketlift.stages.clicks import CLICK_KEY, click_fault, ownership_spans, usable_clicks
 
@@ -36,6 +36,7 @@ def resolution_funnel(feed: DataFrame, resolved: DataFrame, rates: DataFrame) ->
     )
 
 
+@by_week()
 def identity_resolution_rate(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The share of each week's clicks that resolves to a customer, beside the reported match rate."""
     study = scope.study(spark, data_dir)
@@ -77,6 +78,7 @@ def count_clicks_in(periods: DataFrame, feed: DataFrame) -> DataFrame:
     return counted.groupBy(*periods.columns).agg(F.expr("sum(sign * clicks) AS click_count"))
 
 
+@whole_period
 def identity_span_conflicts(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The periods in which one device belongs to two customers, and the clicks credited to both."""
     sources = scope.sources(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import week_of
 from basketlift.operators.salting import lookup_join
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.dataset import Dataset
 from basketlift.sources.schemas import PLACEHOLDERS, SOLD
 
@@ -36,6 +36,7 @@ def with_verdict(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
     return looked_up.select(*sales.columns, verdict)
 
 
+@whole_period
 def validate_sales_lines(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def audit_keys(master: DataFrame, sales: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
+@whole_period
 def source_key_audit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Card and product keys that are repeated, conflicting or missing, with the sales affected."""
     sources = scope.sources(spark, data_dir)

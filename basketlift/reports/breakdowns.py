@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.ranks import medians
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.sources.scratch import materialize
 from basketlift.stages.clicks import flag_product_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.journeys import with_last_click
+from basketlift.weeks import ALL_WEEKS
 
 
 def roll_up(lift: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -34,6 +36,7 @@ def roll_up(lift: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return as_doubles(totals.join(middle, "cell", "left").select("cell.*", "*").drop("cell"))
 
 
+@whole_period
 def lift_rollup(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Lift by week, responder class and value segment, with every subtotal."""
     study = scope.study(spark, data_dir)
@@ -56,9 +59,11 @@ def trend(report: DataFrame) -> DataFrame:
     )
 
 
+@by_week()
 def lift_trend(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly lift over time, and grossed up for the audience that could not be identified."""
-    return trend(scope.study(spark, data_dir).report)
+    # The running total takes every earlier week.
+    return trend(replace(scope, weeks=ALL_WEEKS).study(spark, data_dir).report)
 
 
 def credit_ad_segments(lift: DataFrame, led_baskets: DataFrame, group_ids: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ def credit_ad_segments(lift: DataFrame, led_baskets: DataFrame, group_ids: DataF
     )
 
 
+@by_week()
 def lift_by_ad_segment(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly lift credited to the product groups and keywords that brought each customer in."""
     study = scope.study(spark, data_dir)

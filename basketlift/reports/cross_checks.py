@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from basketlift.operators.kernels import rake_cells
 from basketlift.operators.salting import broadcast_if_small
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.sources.schemas import PLACEHOLDERS
 from basketlift.stages.cohorts import CUSTOMER_WEEK, marketing_holdouts
 from basketlift.stages.matching import pair_members, rank_quartile
 from basketlift.stages.spend import with_outcome
 
+WEEKS_BEFORE, WEEKS_AFTER = 8, 4
+
 
 def event_study(
-    pairs: DataFrame, week_spend: DataFrame, weeks_before: int = 8, weeks_after: int = 4
+    pairs: DataFrame, week_spend: DataFrame, weeks_before: int = WEEKS_BEFORE, weeks_after: int = WEEKS_AFTER
 ) -> DataFrame:
     """Both sides' mean spend in the weeks around each week's pairs, as far as the sales reach."""
     spend = week_spend.selectExpr("crn", "ref_dt AS observed", "bigint(total_spend * 100) AS cents")
@@ -54,10 +56,12 @@ def event_study(
     )
 
 
+@by_week()
 def lift_event_study(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Matched pairs before and after responding, which shows earlier gaps and whether lift lasts."""
     study = scope.study(spark, data_dir)
-    return event_study(study.pairs, study.week_spend)
+    around = scope.widened(WEEKS_BEFORE, WEEKS_AFTER).study(spark, data_dir) if scope.weeks.mondays else study
+    return event_study(study.pairs, around.week_spend)
 
 
 def compare_within_strata(outcomes: DataFrame, stratum: Sequence[str]) -> DataFrame:
@@ -77,6 +81,7 @@ def compare_within_strata(outcomes: DataFrame, stratum: Sequence[str]) -> DataFr
     )
 
 
+@by_week()
 def stratified_lift(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Lift without pairs: all targets against all controls of the same segment and spend quartile."""
     study = scope.study(spark, data_dir)
@@ -102,6 +107,7 @@ def rake(customers: DataFrame, groupings: Sequence[str], sweeps: int = 20) -> Da
     return controls.join(broadcast_if_small(weights), cell).select("ref_dt", "crn", "weight")
 
 
+@by_week()
 def raked_control_weights(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weights that give the controls the treated cohort's mix of segments and spend quartiles."""
     study = scope.study(spark, data_dir)
@@ -147,6 +153,7 @@ def reconcile(outcomes: DataFrame, lift: DataFrame, campaigns: DataFrame) -> Dat
     )
 
 
+@by_week()
 def holdout_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The lift of all marketing by the hold-out experiment, non-buyers included, against what is claimed."""
     study = scope.study(spark, data_dir)

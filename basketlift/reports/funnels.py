@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.plans.study import SearchAdStudy
 from basketlift.stages.cohorts import CUSTOMER_WEEK, memberships
 from basketlift.stages.purchases import click_weeks
@@ -29,6 +29,7 @@ def attrition(study: SearchAdStudy) -> DataFrame:
     )
 
 
+@by_week()
 def cohort_attrition(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How many responders are lost at each stage between attribution and the reported lift."""
     return attrition(scope.study(spark, data_dir))
@@ -47,6 +48,7 @@ def contamination(study: SearchAdStudy) -> DataFrame:
     return customers.where("buyers").groupBy("ref_dt").agg(*counts)
 
 
+@by_week()
 def holdout_contamination(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How many held-out buyers were reached by ads or campaigns, including those used as controls."""
     return contamination(scope.study(spark, data_dir))
@@ -74,6 +76,7 @@ def retention(responders: DataFrame, week_spend: DataFrame) -> DataFrame:
     return observed.drop("last_week").join(active, [*cohort, "weeks_since"], "left").fillna(0)
 
 
+@whole_period
 def responder_retention(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """After a customer's first ad response: how many keep buying, and how many respond again."""
     study = scope.study(spark, data_dir)

@@ -11,7 +11,7 @@ from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import HOUR, mondays_between, utc_date, utc_week
 from basketlift.operators.bands import Band, while_in_band
 from basketlift.operators.running import state_at
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, at_purchase_time, direct_purchases
 from basketlift.stages.journeys import led_purchases, with_last_click, with_next_basket
@@ -22,6 +22,7 @@ WINDOW_HOURS = (1, 24, 72, 192, 336)
 _SHARE = "decimal(34,18)"
 
 
+@by_week(time="start_txn_time")
 def last_click_baskets(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each basket that followed an ad click, attributed to the last such click."""
     study = scope.study(spark, data_dir)
@@ -53,6 +54,7 @@ def share_credit(led_baskets: DataFrame, clicks: DataFrame, band: Band) -> DataF
     return as_doubles(taken.groupBy("ref_dt", "segment").agg(*[F.sum(c).alias(c) for c in credits]))
 
 
+@by_week()
 def multi_touch_credit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Baskets and spend per week and ad segment, shared equally among all leading clicks."""
     study = scope.study(spark, data_dir)
@@ -76,9 +78,10 @@ def purchase_lags(clicks: DataFrame, baskets: DataFrame, band: Band) -> DataFram
     return lags.withColumn("cumulative_rate", rate).where("conversions > 0").drop("clicks")
 
 
+@whole_period
 def click_to_purchase_lag(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How long customers take to buy after product and generic clicks."""
-    study = scope.study(spark, data_dir)
+    study = scope.unstored().study(spark, data_dir)
     return purchase_lags(study.clicks, study.clicker_baskets, study.band)
 
 
@@ -129,6 +132,7 @@ def responders_by_window(
     )
 
 
+@by_week()
 def attribution_window_sensitivity(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import HOUR, slot_start
 from basketlift.operators.bands import Band
 from basketlift.operators.running import running
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, whole_period
 from basketlift.sources.schemas import PLATFORMS, UNKNOWN
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, in_reach_of
@@ -78,9 +78,10 @@ def removal_effects(steps: Counter[tuple[str, str]]) -> dict[str, float | None]:
     return {channel: 1 - conversion(channel) / conversion(None) for channel in channels}
 
 
+@whole_period
 def markov_channel_credit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Credit product ads, generic ads, site and app by how far conversion falls without each."""
-    study = scope.study(spark, data_dir)
+    study = scope.unstored().study(spark, data_dir)
     touches = materialize(channel_touches(study.clicks, study.sources["digital_session"]))
     lines = in_reach_of(study.lines, touches, study.band)
     baskets = customer_totals(lines, study.holders, "start_txn_time")

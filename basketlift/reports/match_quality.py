@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.segments import is_known_segment
 from basketlift.operators.histogram import histograms
 from basketlift.operators.running import running_by_value
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.matching import align_segments
@@ -37,6 +37,7 @@ def segment_mix(cohorts: DataFrame) -> DataFrame:
     )
 
 
+@by_week()
 def cohort_segment_mix(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each week's segment mix, showing unknown codes, dropped controls and unserved segments."""
     return segment_mix(scope.study(spark, data_dir).cohorts)
@@ -57,6 +58,7 @@ def population_histograms(cohorts: DataFrame, pairs: DataFrame, bins: int = 10)
     return counted.withColumnRenamed("count", "customers")
 
 
+@by_week()
 def feature_histograms(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The distribution of each numeric feature for targets, controls and matched pairs."""
     study = scope.study(spark, data_dir)
@@ -105,6 +107,7 @@ def balance(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+@by_week()
 def match_balance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Whether matching made the controls resemble the treated customers in earlier spend."""
     study = scope.study(spark, data_dir)
@@ -125,6 +128,7 @@ def reuse(pool: DataFrame, pairs: DataFrame) -> DataFrame:
     return weekly.where("pairs > 0")
 
 
+@by_week()
 def control_reuse(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How heavily each week's pairs lean on a few control customers."""
     study = scope.study(spark, data_dir)
@@ -150,6 +154,7 @@ def lift_within_calipers(
     )
 
 
+@by_week()
 def caliper_sensitivity(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How weekly lift changes when poorly matched pairs are left out."""
     study = scope.study(spark, data_dir)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, with_reached
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, direct_purchases
 from basketlift.stages.journeys import led_purchases, with_last_click
@@ -34,9 +36,10 @@ def group_conversion(
     )
 
 
+@by_week()
 def product_group_performance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Weekly clicks, customers and conversion of every clicked ad product group."""
-    study = scope.study(spark, data_dir)
+    study = scope.widened(after=math.ceil(scope.settings.attribution_hours / (7 * 24))).study(spark, data_dir)
     return group_conversion(study.clicks, study.clicker_articles, study.group_articles, study.band)
 
 
@@ -91,13 +94,15 @@ def best_sellers(buyers: DataFrame, lines: DataFrame, holders: DataFrame, top: i
     )
 
 
+@by_week()
 def top_direct_articles(
     spark: SparkSession, data_dir: str, top: int = 20, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each week's articles ranked by spend that directly followed their ads, with new buyers."""
     study = scope.study(spark, data_dir)
     buyers = direct_buyers(study.clicks, study.clicker_articles, study.group_articles, study.band)
-    return best_sellers(buyers, study.lines, study.holders, top)
+    lines = scope.widened(before=NEW_BUYER_WEEKS).study(spark, data_dir).lines
+    return best_sellers(buyers, lines, study.holders, top)
 
 
 def halo(
@@ -116,9 +121,10 @@ def halo(
     return ranked.select("group_id", "position", "article_nbr", "baskets", "halo_spend")
 
 
+@whole_period
 def halo_articles(spark: SparkSession, data_dir: str, top: int = 5, scope: Scope = EVERYTHING) -> DataFrame:
     """The other articles that customers buy after clicking each product group."""
-    study = scope.study(spark, data_dir)
+    study = scope.unstored().study(spark, data_dir)
     product_clicks = at_click_time(study.clicks.where("is_product"))
     articles = materialize(led_purchases(study.clicker_articles, product_clicks, study.band))
     baskets = articles.groupBy("crn", "start_txn_time").agg(F.sum("spend").alias("spend"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.money import as_doubles
 from basketlift.plans.digital import StoreVisitStudy
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.plans.study import SearchAdStudy, Study
 from basketlift.quality.households import find_households
 from basketlift.reports.uncertainty import standard_errors
@@ -30,6 +30,7 @@ def placebo(study: Study, seed: int = 0) -> DataFrame:
     return standard_errors(sham.lift).withColumn("false_alarm", F.expr("ci_low > 0 OR ci_high < 0"))
 
 
+@by_week()
 def placebo_lift(
     spark: SparkSession, data_dir: str, draws: int = 5, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def spillover(lift: DataFrame, clicked_weeks: DataFrame, households: DataFrame)
     )
 
 
+@by_week()
 def household_spillover(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Whether lift shrinks when the control was exposed to ads, themselves or through housemates."""
     study = scope.study(spark, data_dir)
@@ -96,6 +98,7 @@ def compare_lift(base: DataFrame, other: DataFrame, name: str) -> DataFrame:
     return as_doubles(weekly)
 
 
+@by_week()
 def feature_rule_sensitivity(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """What changes if targets' earlier spend is measured by the controls' rule, voids left out."""
     study = scope.study(spark, data_dir)
@@ -121,6 +124,7 @@ def overlap(ad_lift: DataFrame, visit_lift: DataFrame) -> DataFrame:
     )
 
 
+@by_week()
 def treatment_overlap(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """How much lift the combined figure counts twice, once for search ads and once for visits."""
     ads = scope.study(spark, data_dir)

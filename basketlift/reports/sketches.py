@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.clicks import usable_clicks
 from basketlift.stages.cohorts import CUSTOMER_WEEK
@@ -40,6 +40,7 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+@whole_period
 def approx_ad_reach(
     spark: SparkSession, data_dir: str, dataset: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -65,6 +66,7 @@ def spend_quantiles(
     )
 
 
+@by_week()
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Percentiles of weekly spend per value segment, to set bands and spot outliers."""
     study = scope.study(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.salting import across_all_partitions
-from basketlift.plans.scope import EVERYTHING, Scope
+from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.sources.scratch import materialize
 
 Z_95 = 1.96
@@ -52,6 +52,7 @@ def standard_errors(lift: DataFrame) -> DataFrame:
     )
 
 
+@by_week()
 def lift_standard_errors(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Error bars on each week's mean lift, allowing for controls that serve several pairs."""
     return standard_errors(scope.study(spark, data_dir).lift)
@@ -99,6 +100,7 @@ def bootstrap(lift: DataFrame, replicates: int = 1000, seed: int = 0) -> DataFra
     return resampled.select(*weekly.columns, "boot_se", "boot_low", "boot_high")
 
 
+@by_week()
 def bootstrap_lift_interval(
     spark: SparkSession, data_dir: str, seed: int = 0, scope: Scope = EVERYTHING
 ) -> DataFrame:

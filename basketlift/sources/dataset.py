@@ -4,48 +4,73 @@ from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlift.sources import files
+from basketlift.sources.catalog import Database, Layout, check_name
 from basketlift.sources.csv_files import csv_writer, read_csv
-from basketlift.sources.scratch import scratch_path
+from basketlift.sources.scratch import materialize_table, scratch_path
+from basketlift.sources.tally import Tally
 
 log = logging.getLogger(__name__)
 
+LOAD = "load_nbr"
+
 
 class MissingTableError(LookupError):
     """A job needs a stored table that is not there."""
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, and in which partitions; counted during the write."""
+
+    rows: int
+    partitions: frozenset[str]
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """Named tables below `root`.
+    """Named tables below `root`; with a `database`, they are tables of the session's catalog as well.
 
     The dataset records the tables that it creates, with their columns, in `<root>/_tables`. It refuses
-    to replace any other folder, so a mistaken root or table name cannot destroy someone else's data.
+    to replace any other folder, so a mistaken root or table name cannot destroy someone else's data. A
+    table takes one writer at a time.
     """
 
     spark: SparkSession
     root: str
+    database: Database | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Dataset:
-        """The dataset in `root`, or a new empty one in the shared folder if that is None."""
-        if root is not None and not root.strip():
+        """The dataset in `root` with its database if any, or a new one in the shared folder for None."""
+        if root is None:
+            return cls(spark, scratch_path(spark, "dataset"))
+        if not root.strip():
             raise ValueError("the dataset folder must not be empty text")
-        return cls(spark, root or scratch_path(spark, "dataset"))
+        if noted := files.read_text(spark, f"{root}/_tables/_database"):
+            return cls(spark, root, Database(spark, files.qualified(spark, root), *json.loads(noted)))
+        return cls(spark, root)
+
+    def named(self, database: str, buckets: int) -> Dataset:
+        """The dataset as a database. Its first table settles name and buckets for every later job."""
+        if self.database and self.database.name == database:
+            return self
+        if self.has_tables():
+            raise FileExistsError(f"{self.root} holds tables that are not those of database {database}")
+        location = files.qualified(self.spark, self.root)
+        return Dataset(self.spark, self.root, Database(self.spark, location, database, buckets))
 
     def path(self, name: str) -> str:
         """Where a table lies. Names are plain words, so no write can reach outside its folder."""
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-            raise ValueError(f"{name!r} is not a valid table name")
+        check_name(name, "table")
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
@@ -53,24 +78,22 @@ class Dataset:
         is_there = files.exists(self.spark, self.path(name))
         return is_there and bool(files.read_text(self.spark, self._record(name)))
 
-    def mark(self, name: str, kind: str, value: object) -> None:
-        """Add a value to a table's marks of one kind, as an empty hidden file."""
-        files.write_text(self.spark, f"{self._own(name)}/_{kind}_{value}")
-
-    def marks(self, name: str, kind: str) -> list[str]:
-        """The values of a table's marks of one kind."""
-        return self._suffixes(name, f"_{kind}_")
+    def has_tables(self, prefix: str = "") -> bool:
+        """Whether the dataset has created any table whose name starts in a certain way."""
+        return bool(files.names_matching(self.spark, self._record(f"{prefix}*"), most=1))
 
     def set_note(self, name: str, kind: str, text: str) -> None:
-        """Replace a table's one note of a kind, which is a small hidden file."""
-        files.write_text(self.spark, f"{self._own(name)}/_{kind}", text)
+        """Replace a table's one note of a kind, which is a small file beside its record."""
+        self._own(name)
+        files.write_text(self.spark, f"{self._record(name)}.{kind}", text)
 
     def note(self, name: str, kind: str) -> str | None:
-        """A table's note of a kind, if it has one."""
-        return files.read_text(self.spark, f"{self.path(name)}/_{kind}")
+        """A table's note of a kind, if it has one. That of a table whose folder is gone does not count."""
+        is_there = files.exists(self.spark, self.path(name))
+        return files.read_text(self.spark, f"{self._record(name)}.{kind}") if is_there else None
 
     def weeks(self, name: str) -> list[date]:
-        """The weeks ever written to a weekly table, including those emptied since."""
+        """The weeks that have a folder in a weekly table, which may have been emptied since."""
         return [date.fromisoformat(week) for week in self.week_folders(name)]
 
     def week_folders(self, name: str) -> dict[str, str]:
@@ -82,6 +105,10 @@ class Dataset:
         if not self.exists(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
         schema = schema or StructType.fromJson(json.loads(files.read_text(self.spark, self._record(name))))
+        if self.database and (layout := self.note(name, "layout")):
+            if not self.database.has(name):
+                self.database.declare(name, schema, Layout(**json.loads(layout)))
+            return self.database.read(name).select(*schema.names)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def read_weeks(self, name: str, schema: StructType, weeks: Iterable[date | str]) -> DataFrame:
@@ -95,8 +122,18 @@ class Dataset:
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table, and return it as read back. Its files lie in one partition folder."""
-        self._swap_in(name, rows.schema, rows.withColumn("table_part", F.lit("all")), "table_part", ["all"])
+        """Replace a whole table, log its row count and return it as read back."""
+        if self.database:
+            # Spark drops the old table first, so rows that cannot be computed must fail before that.
+            tally = Tally(materialize_table(rows), rows=F.count("*"))
+            self.set_note(name, "layout", json.dumps(asdict(Layout())))
+            self.database.replace(name, tally.rows)
+            self._declare(name, rows.schema)
+            count = tally["rows"]
+        else:
+            in_one_part = rows.withColumn("table_part", F.lit("all"))
+            count, _ = self._swap_in(name, rows.schema, in_one_part, Layout(["table_part"]), ["all"])
+        log.info("loaded %d rows into %s", count, name)
         return self.read(name, rows.schema)
 
     def replace_screened(self, name: str, rows: DataFrame, accepted: Column) -> DataFrame:
@@ -105,20 +142,38 @@ class Dataset:
         Returns the rows of both, with their `status`.
         """
         screened = rows.withColumn("status", F.when(accepted, "accepted").otherwise("quarantined"))
-        self._swap_in(name, screened.schema, screened, "status", ["accepted", "quarantined"])
+        self._swap_in(name, screened.schema, screened, Layout(["status"]), ["accepted", "quarantined"])
         return self.read(name, screened.schema)
 
     def replace_weeks(
-        self, name: str, rows: DataFrame, weeks: Iterable[date | str] = (), order_by: Sequence[str] = ()
-    ) -> None:
-        """Replace the weeks found in `rows`, empty those of `weeks` that have no row, and keep the rest."""
-        emptied = set(map(str, weeks))
-        arranged = rows if len(emptied) == 1 and not order_by else _by_week(rows, order_by)
-        self._swap_in(name, rows.schema, arranged, "ref_dt", emptied & set(self.week_folders(name)))
+        self,
+        name: str,
+        rows: DataFrame,
+        weeks: Iterable[date | str] = (),
+        order_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ) -> Written:
+        """Replace the weeks found in `rows`, empty those of `weeks` that have no row, and keep the rest.
+
+        In a database, each week is cut into buckets by the column `bucket_by`, which must have no hot value.
+        """
+        emptied, layout = set(map(str, weeks)), Layout(["ref_dt"], self.database and bucket_by)
+        is_arranged = len(emptied) == 1 and not order_by and not layout.bucket_by
+        arranged = rows if is_arranged else self._arranged(rows, layout, order_by)
+        return self._swap_in(name, rows.schema, arranged, layout, emptied & set(self.week_folders(name)))
+
+    def replace_load(self, name: str, rows: DataFrame, load: int, bucket_by: str | None = None) -> None:
+        """Replace all that one numbered `LOAD` has put in a table. Rows with a `ref_dt` are filed by week."""
+        weekly = ["ref_dt"] if "ref_dt" in rows.columns else []
+        layout = Layout([LOAD, *weekly], self.database and bucket_by)
+        schema = rows.withColumn(LOAD, F.lit(load)).schema
+        self._overwrite(name, schema, self._arranged(rows, layout) if weekly else rows, layout, {LOAD: load})
+        self._declare(name, schema)
 
     def append_to_weeks(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Add rows to a weekly table, creating it if need be."""
-        _by_week(rows, order_by).write.partitionBy("ref_dt").mode("append").parquet(self._own(name))
+        arranged = self._arranged(rows, Layout(), order_by)
+        arranged.write.partitionBy("ref_dt").mode("append").parquet(self._own(name))
         self._declare(name, rows.schema)
 
     def export_csv(
@@ -134,42 +189,63 @@ class Dataset:
 
         A malformed row fails the load and leaves the table as it was.
         """
-        table = self.replace(name, read_csv(self.spark, path, schema))
-        log.info("loaded %d rows into %s", table.count(), name)
-        return table
+        return self.replace(name, read_csv(self.spark, path, schema))
+
+    def _arranged(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> DataFrame:
+        if layout.bucket_by:
+            return rows.repartition(self.database.buckets, layout.bucket_by)
+        # Rebalancing gathers a small week in one file and splits a large one among many tasks.
+        return rows.hint("rebalance", "ref_dt").sortWithinPartitions("ref_dt", *order_by)
 
     def _swap_in(
-        self, name: str, schema: StructType, rows: DataFrame, column: str, emptied: Iterable[str]
-    ) -> None:
+        self, name: str, schema: StructType, rows: DataFrame, layout: Layout, emptied: Iterable[str]
+    ) -> Written:
         """Replace the partitions found in `rows`, and empty those of `emptied` that are not among them.
 
         Spark writes the new files aside and swaps them in when the job commits, so a failed job leaves
-        the earlier rows and a repeated one doubles nothing. New files have new names, which shows
-        the partitions that got no row.
+        the earlier rows and a repeated one doubles nothing.
         """
-        path = self._own(name)
-        folders = [f"{path}/{column}={value}" for value in emptied]
-        before = [files.names_matching(self.spark, f"{folder}/part-*", most=1) for folder in folders]
-        writer = rows.write.partitionBy(column).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-        for folder, earlier in zip(folders, before):
-            if files.names_matching(self.spark, f"{folder}/part-*", most=1) == earlier:
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+        (column,) = layout.partition_by
+        partitions = F.concat_ws(" ", F.collect_set(column).cast("array<string>"))
+        tally = Tally(rows, rows=F.count("*"), partitions=partitions)
+        self._overwrite(name, schema, tally.rows, layout, {})
+        written = Written(tally["rows"], frozenset(tally["partitions"].split()))
+        for value in set(emptied) - written.partitions:
+            self._overwrite(name, schema, rows.drop(column).limit(0), layout, {column: value})
         self._declare(name, schema)
+        return written
+
+    def _overwrite(
+        self, name: str, schema: StructType, rows: DataFrame, layout: Layout, fixed: Mapping[str, object]
+    ) -> None:
+        """Replace the partition with the `fixed` values, even by no row, or else those that `rows` have."""
+        folder = "/".join([self._own(name), *[f"{column}={value}" for column, value in fixed.items()]])
+        if not self.database:
+            writer = rows.write.partitionBy(*layout.partition_by[len(fixed) :]).mode("overwrite")
+            writer.option("partitionOverwriteMode", "static" if fixed else "dynamic").parquet(folder)
+            return
+        if not self.database.has(name) or not self._is_declared(name, schema):
+            self.set_note(name, "layout", json.dumps(asdict(layout)))
+            self.database.declare(name, schema, layout)
+        self.database.overwrite(name, rows, layout, fixed)
 
     def _own(self, name: str) -> str:
         """The path of a table that may be written: a new one, or one that this dataset created."""
         path = self.path(name)
         if not files.exists(self.spark, self._record(name)):
-            if files.exists(self.spark, path):
+            if files.exists(self.spark, path) or (self.database and self.database.has(name)):
                 raise FileExistsError(f"{path} was not written by this library and is left alone")
+            if self.database and not files.exists(self.spark, note := self._record("_database")):
+                files.write_text(self.spark, note, json.dumps([self.database.name, self.database.buckets]))
             files.write_text(self.spark, self._record(name))
         return path
 
+    def _is_declared(self, name: str, schema: StructType) -> bool:
+        return files.read_text(self.spark, self._record(name)) == schema.toNullable().json()
+
     def _declare(self, name: str, schema: StructType) -> None:
-        columns = schema.toNullable().json()
-        if files.read_text(self.spark, self._record(name)) != columns:
-            files.write_text(self.spark, self._record(name), columns)
+        if not self._is_declared(name, schema):
+            files.write_text(self.spark, self._record(name), schema.toNullable().json())
 
     def _record(self, name: str) -> str:
         return f"{self.root}/_tables/{name}"
@@ -183,8 +259,3 @@ def weeks_in(rows: DataFrame) -> list[date]:
     """The distinct `ref_dt` of some rows, which the calendar keeps few; fails outside years 1 to 9999."""
     weeks = rows.selectExpr("string(ref_dt)").dropna().distinct().collect()
     return sorted(date.fromisoformat(week) for (week,) in weeks)
-
-
-def _by_week(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    # Rebalancing gathers a small week in one file and splits a large one among many tasks.
-    return rows.hint("rebalance", "ref_dt").sortWithinPartitions("ref_dt", *order_by)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,12 @@ def locate(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
     file_system, path = locate(spark, location)
@@ -30,13 +38,22 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
-    """Write a small file."""
+    """Write a small file. One that exists gets its new content by a rename, so never half of it."""
     file_system, path = locate(spark, location)
-    stream = file_system.create(path)
+    is_new = not file_system.exists(path)
+    draft = path if is_new else path.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not is_new and not file_system.rename(draft, path):
+        # Cluster file systems replace a file only when they are told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, overwrite)
 
 
 def names_matching(spark: SparkSession, pattern: str, most: int | None = None) -> list[str]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.segments import segment_tiers
@@ -19,6 +22,16 @@ CUSTOMER_WEEK = ["ref_dt", "crn"]
 WIDE_LOOKBACK_DAYS = {"spend_8wk": 57, "spend_26wk": 183}
 LONGEST_LOOKBACK_DAYS = max(WIDE_LOOKBACK_DAYS.values())
 
+# What a configured feature can total over a customer's last weeks.
+WINDOW_MEASURES = {
+    "active_weeks": "count(week)",
+    "total_spend": "sum(total_spend)",
+    "online_spend": "sum(online_spend)",
+    "offline_spend": "sum(offline_spend)",
+}
+
+_IN_LOOKBACK = f"datediff(ref_dt, day) BETWEEN 1 AND {LONGEST_LOOKBACK_DAYS}"
+
 
 def week_segments(scores: DataFrame) -> DataFrame:
     """One segment `cvm` per (`ref_dt`, `crn`), the smallest code if several, with its tiers."""
@@ -72,9 +85,21 @@ def control_members(held_out: DataFrame, treated: DataFrame, campaigns: DataFram
     return untouched.selectExpr(*CUSTOMER_WEEK, "false AS is_target")
 
 
-def with_segment(members: DataFrame, segments: DataFrame) -> DataFrame:
+def join_weekly(rows: DataFrame, other: DataFrame, how: str = "inner", bucketed: bool = False) -> DataFrame:
+    """Join on (`ref_dt`, `crn`), without shuffling a side that is `bucketed` by `crn`.
+
+    Spark uses buckets only if they cover every key of a join, so the week is then compared apart from the
+    key. That sets each of a customer's weeks against each other one, which the calendar bounds.
+    """
+    if not bucketed:
+        return rows.join(other, CUSTOMER_WEEK, how)
+    renamed = other.withColumnsRenamed({"ref_dt": "_week", "crn": "_crn"})
+    return rows.join(renamed, F.expr("crn = _crn AND datediff(ref_dt, _week) = 0"), how).drop("_week", "_crn")
+
+
+def with_segment(members: DataFrame, segments: DataFrame, bucketed: bool = False) -> DataFrame:
     """Add the week's segment `cvm`. Customers without one drop out."""
-    return members.join(segments.select(*CUSTOMER_WEEK, "cvm"), CUSTOMER_WEEK)
+    return join_weekly(members, segments.select(*CUSTOMER_WEEK, "cvm"), bucketed=bucketed)
 
 
 def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "false") -> DataFrame:
@@ -82,15 +107,44 @@ def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "f
 
     Rows that satisfy the condition `wide_rule` count voided lines and use `WIDE_LOOKBACK_DAYS`.
     """
-    age = "datediff(ref_dt, day)"
-    earlier = f"crn = buyer AND {age} BETWEEN 1 AND {LONGEST_LOOKBACK_DAYS} AND (sold OR {wide_rule})"
-    features = []
-    for name, (days, weeks) in SPEND_FEATURES.items():
-        lookback = f"if({wide_rule}, {WIDE_LOOKBACK_DAYS[name]}, {days})"
-        total = f"coalesce(sum(net) FILTER (WHERE {age} <= {lookback}), 0)"
-        features.append(F.expr(f"double({total}) / {weeks} AS {name}"))
+    earlier = F.expr(f"crn = buyer AND {_IN_LOOKBACK} AND (sold OR {wide_rule})")
+    features = [_weekly_average(name, wide_rule).alias(name) for name in SPEND_FEATURES]
     days_spent = daily.selectExpr("crn AS buyer", "day", "sold", "net")
-    return members.join(days_spent, F.expr(earlier), "left").groupBy(*members.columns).agg(*features)
+    return members.join(days_spent, earlier, "left").groupBy(*members.columns).agg(*features)
+
+
+def features_by_both_rules(daily: DataFrame, mondays: Sequence[date]) -> DataFrame:
+    """The `SPEND_FEATURES` as a target and as a control, of everyone with a line in a week's look-back."""
+    features = [
+        _weekly_average(name, wide_rule).alias(name.replace("spend", cohort))
+        for cohort, wide_rule in (("target", "true"), ("control", "false"))
+        for name in SPEND_FEATURES
+    ]
+    weeks = F.explode(F.lit(list(map(str, mondays))).cast("array<date>"))
+    return daily.withColumn("ref_dt", weeks).where(_IN_LOOKBACK).groupBy(*CUSTOMER_WEEK).agg(*features)
+
+
+def window_features(features: Iterable[str]) -> dict[str, tuple[str, int]]:
+    """The features named like `online_spend_4wk`, each with its `WINDOW_MEASURES` entry and its weeks."""
+    named = (re.fullmatch(rf"({'|'.join(WINDOW_MEASURES)})_([0-9]+)wk", name) for name in features)
+    windows = {found[0]: (WINDOW_MEASURES[found[1]], int(found[2])) for found in named if found}
+    if too_long := [name for name, (_, weeks) in windows.items() if 7 * weeks > LONGEST_LOOKBACK_DAYS]:
+        raise ValueError(f"features look back {LONGEST_LOOKBACK_DAYS} days at most: {', '.join(too_long)}")
+    return windows
+
+
+def with_window_features(members: DataFrame, week_spend: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add those of the features that total the whole weeks before `ref_dt`, in one pass; 0 without any."""
+    windows, age = window_features(features), "datediff(ref_dt, week)"
+    if not windows:
+        return members
+    totals = [
+        F.expr(f"double(coalesce({measure} FILTER (WHERE {age} <= {7 * weeks}), 0)) AS {name}")
+        for name, (measure, weeks) in windows.items()
+    ]
+    earlier = F.expr(f"crn = buyer AND {age} BETWEEN 1 AND {7 * max(weeks for _, weeks in windows.values())}")
+    weeks_spent = week_spend.withColumnsRenamed({"crn": "buyer", "ref_dt": "week"})
+    return members.join(weeks_spent, earlier, "left").groupBy(*members.columns).agg(*totals)
 
 
 def memberships(**groups: DataFrame) -> DataFrame:
@@ -98,3 +152,10 @@ def memberships(**groups: DataFrame) -> DataFrame:
     tagged = [rows.select(*CUSTOMER_WEEK, F.lit(name).alias("tag")) for name, rows in groups.items()]
     flags = [F.max(F.col("tag") == name).alias(name) for name in groups]
     return reduce(DataFrame.union, tagged).groupBy(*CUSTOMER_WEEK).agg(*flags)
+
+
+def _weekly_average(name: str, wide_rule: str) -> Column:
+    days, weeks = SPEND_FEATURES[name]
+    lookback = f"if({wide_rule}, {WIDE_LOOKBACK_DAYS[name]}, {days})"
+    total = f"sum(net) FILTER (WHERE datediff(ref_dt, day) <= {lookback} AND (sold OR {wide_rule}))"
+    return F.expr(f"double(coalesce({total}, 0)) / {weeks}")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.money import as_doubles, exact
+from basketlift.operators.salting import lookup_join
 from basketlift.stages.attribution import RESPONDER_CLASSES
-from basketlift.stages.cohorts import CUSTOMER_WEEK
+from basketlift.stages.cohorts import CUSTOMER_WEEK, join_weekly
 
 # "btl" (below the line) stands for the other campaigns that claim part of a customer's lift.
 MEASURES = (
@@ -27,7 +28,9 @@ _CHANNELS = ("total_spend", "online_spend", "offline_spend")
 _SPEND_COLUMNS = [f"{side}_{channel}" for side in ("crn", "crn0") for channel in _CHANNELS]
 
 
-def paired_spend(pairs: DataFrame, week_spend: DataFrame, treated: DataFrame) -> DataFrame:
+def paired_spend(
+    pairs: DataFrame, week_spend: DataFrame, treated: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """Each pair with both customers' spend that week, and the other columns of `treated`.
 
     A customer who bought nothing has nulls, which keeps "no purchase" apart from "spent nothing".
@@ -38,16 +41,14 @@ def paired_spend(pairs: DataFrame, week_spend: DataFrame, treated: DataFrame) ->
         return week_spend.selectExpr("ref_dt", f"crn AS {customer}", *channels)
 
     labels = [name for name in treated.columns if name not in CUSTOMER_WEEK]
-    return (
-        pairs.select(*CUSTOMER_WEEK, "crn_0")
-        .join(spend_of("crn_0", "crn0"), ["ref_dt", "crn_0"], "left")
-        .join(spend_of("crn", "crn"), CUSTOMER_WEEK, "left")
-        .join(treated, CUSTOMER_WEEK, "left")
-        .select(*CUSTOMER_WEEK, "crn_0", *_SPEND_COLUMNS, *labels)
-    )
+    labelled = join_weekly(pairs.select(*CUSTOMER_WEEK, "crn_0"), treated, "left", bucketed)
+    own = join_weekly(labelled, spend_of("crn", "crn"), "left", bucketed)
+    # One control may serve a large share of a week's targets.
+    both = lookup_join(own, spend_of("crn_0", "crn0"), ["ref_dt", "crn_0"], "left", spread_by=["crn"])
+    return both.select(*CUSTOMER_WEEK, "crn_0", *_SPEND_COLUMNS, *labels)
 
 
-def lift_per_customer(history: DataFrame, campaigns: DataFrame) -> DataFrame:
+def lift_per_customer(history: DataFrame, campaigns: DataFrame, bucketed: bool = False) -> DataFrame:
     """The `MEASURES` of each treated customer with positive spend.
 
     Lift is split between the channels by the customer's own spend, and is unknown (null) if the
@@ -66,7 +67,7 @@ def lift_per_customer(history: DataFrame, campaigns: DataFrame) -> DataFrame:
         "try_divide(double(inc_sale) * onl_sales, tot_sale) AS inc_sale_online",
         "try_divide(double(inc_sale) * off_sales, tot_sale) AS inc_sale_offline",
     )
-    return split.join(campaigns, CUSTOMER_WEEK, "left")
+    return join_weekly(split, campaigns, "left", bucketed)
 
 
 def lift_totals(

@@ -13,6 +13,7 @@ from basketlift.functions.segments import TIER_COLUMNS, is_known_segment, segmen
 from basketlift.operators.grid import GridJoin
 from basketlift.operators.nearest import NearestJoin
 from basketlift.operators.one_to_one import OneToOneJoin
+from basketlift.operators.projections import ProjectionJoin
 from basketlift.operators.ranks import percentile_ranks
 from basketlift.operators.salting import lookup_join
 from basketlift.sources.scratch import materialize
@@ -58,9 +59,9 @@ def export_columns(pairs: DataFrame, settings: MatchSettings) -> list[str]:
     return list(settings.export_columns or named)
 
 
-def count_unknown_segments(cohorts: DataFrame) -> int:
-    """How many customers have a segment code without tiers; their tier ranks are 0."""
-    return cohorts.where(~is_known_segment()).count()
+def unknown_segments() -> Column:
+    """An aggregate: how many customers have a segment code without tiers. Their tier ranks are 0."""
+    return F.count_if(~is_known_segment())
 
 
 def align_segments(cohorts: DataFrame) -> DataFrame:
@@ -103,9 +104,9 @@ def match_nearest(pool: DataFrame, settings: MatchSettings) -> DataFrame:
     Controls may be reused. Distances are divided by the square root of the number of features,
     which puts unweighted ones between 0 and 1. With `block_by`, a target whose block has no
     control searches the whole week, and `used_fallback` says so. The target's block columns, any
-    that matching does not use and any that the export names are carried through.
+    that the export names and any that are neither matched on nor standard features are carried through.
     """
-    used = {*_matched_on(settings), *TIER_COLUMNS, *_WORKING_COLUMNS}
+    used = {*_matched_on(settings), *RANK_COLUMNS, *_WORKING_COLUMNS}
     wanted = {"ref_dt", "crn", *settings.block_by, *(settings.export_columns or ())}
     carried = [name for name in pool.columns if name in wanted or name not in used]
     pool = pool.withColumn("id", F.col("crn"))
@@ -174,6 +175,10 @@ def _search(
 ) -> DataFrame:
     if settings.slack:
         found = GridJoin(block, settings.feature_weights, settings.slack)(targets, controls)
+    elif settings.recall < 1:
+        tolerance = settings.tolerance * math.sqrt(len(settings.features))
+        search = ProjectionJoin(block, settings.feature_weights, settings.recall, tolerance, settings.seed)
+        found = search(targets, controls)
     else:
         found = NearestJoin(block, settings.feature_weights, settings.neighbours)(targets, controls)
     distance = F.col("distance") / math.sqrt(len(settings.features))

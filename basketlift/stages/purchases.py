@@ -64,11 +64,11 @@ def customer_totals(lines: DataFrame, holders: DataFrame, *by: str) -> DataFrame
     )
 
 
-def click_weeks(clicks: DataFrame, lead_days: int) -> DataFrame:
-    """The distinct (`ref_dt`, `crn`) with a click in the week or the `lead_days` before it."""
+def click_weeks(clicks: DataFrame, lead_days: int, *by: str) -> DataFrame:
+    """The distinct (`ref_dt`, `crn`, `*by`) with a click in the week or the `lead_days` before it."""
     day = utc_date("time_utc")
     weeks = F.explode(mondays_between(day, F.date_add(day, lead_days))).alias("ref_dt")
-    return clicks.select(weeks, "crn").distinct()
+    return clicks.select(weeks, "crn", *by).distinct()
 
 
 def clicker_spend(lines: DataFrame, holders: DataFrame, clicked_weeks: DataFrame) -> DataFrame:

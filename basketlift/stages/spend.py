@@ -43,17 +43,25 @@ def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
     )
 
 
-def articles_by_week(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
-    """The (`ref_dt`, `crn`, `article_nbr`) of the lines that count as spend, once per card."""
-    holders = cards.where(~F.col("crn").isin(*PLACEHOLDERS)).select("lylty_card_nbr", "crn").distinct()
-    per_card = (
+def real_holders(cards: DataFrame) -> DataFrame:
+    """The distinct (`lylty_card_nbr`, `crn`) of cards of any status whose holder is no placeholder."""
+    return cards.where(~F.col("crn").isin(*PLACEHOLDERS)).select("lylty_card_nbr", "crn").distinct()
+
+
+def counted_lines(sales: DataFrame, divisions: Sequence[int]) -> DataFrame:
+    """The card, `ref_dt`, `article_nbr` and `net` amount of each line that counts as spend."""
+    return (
         sales.where(F.col("division_nbr").isin(*divisions) & (F.col("void_flag") == SOLD))
         .where(~F.col("lylty_card_nbr").isin(*PLACEHOLDERS))
-        .withColumn("ref_dt", week_of("start_txn_date"))
-        .selectExpr("lylty_card_nbr", "ref_dt", "substring_index(prod_nbr, '-', 1) AS article_nbr")
-        .distinct()
+        .withColumns({"ref_dt": week_of("start_txn_date"), "net": F.col("tot_net_excld_gst")})
+        .selectExpr("lylty_card_nbr", "ref_dt", "substring_index(prod_nbr, '-', 1) AS article_nbr", "net")
     )
-    return per_card.join(holders, "lylty_card_nbr").select("ref_dt", "crn", "article_nbr")
+
+
+def articles_by_week(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
+    """The (`ref_dt`, `crn`, `article_nbr`) of the lines that count as spend, once per card."""
+    per_card = counted_lines(sales, divisions).drop("net").distinct()
+    return per_card.join(real_holders(cards), "lylty_card_nbr").select("ref_dt", "crn", "article_nbr")
 
 
 def merge_cards(daily: DataFrame) -> DataFrame:

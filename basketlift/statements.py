@@ -29,13 +29,13 @@ def statement_names() -> set[str]:
     return set(_texts())
 
 
-def statement(name: str) -> str:
+def statement(name: str, inherited: dict[str, str] | None = None) -> str:
     """One self-contained query over the source tables, with the files it builds on as CTEs."""
-    replaced, steps = _replacements(name), {}
+    replaced, steps = {**(inherited or {}), **_replacements(name)}, {}
 
     def add(step: str) -> None:
         if step != name and _replacements(step):
-            steps[step] = statement(step)
+            steps[step] = statement(step, replaced)
             return
         text = _texts()[replaced.get(step, step)]
         for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):

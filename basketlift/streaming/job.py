@@ -39,6 +39,10 @@ class StreamJob(ABC):
     feeds: ClassVar[tuple[str, ...]]
     lookups: ClassVar[tuple[str, ...]] = ()
 
+    def __post_init__(self) -> None:
+        # A stream's folders hold changes that must be merged on reading, so they get no SQL name.
+        self.dataset = Dataset(self.dataset.spark, self.dataset.root)
+
     @property
     @abstractmethod
     def ledgers(self) -> list[Ledger]:

@@ -30,6 +30,11 @@ class Weeks:
                 raise ValueError(f"{day} is not a Monday")
         return cls(ordered)
 
+    @classmethod
+    def between(cls, first: date, last: date) -> Weeks:
+        """All weeks from one Monday to another, both included."""
+        return cls.of(first + timedelta(days) for days in range(0, (last - first).days + 1, 7))
+
     @classmethod
     def parse(cls, start: str, end: str) -> Weeks:
         """One week, given as a YYYY-MM-DD Monday and its Sunday."""
@@ -42,10 +47,11 @@ class Weeks:
     def __contains__(self, monday: date) -> bool:
         return self.mondays is None or monday in self.mondays
 
-    @property
-    def labels(self) -> list[str]:
-        """The Mondays as text, or just 'all'."""
-        return ["all"] if self.mondays is None else [str(monday) for monday in self.mondays]
+    def widened(self, before: int = 0, after: int = 0) -> Weeks:
+        """From so many weeks before the first of these to so many after the last."""
+        if self.mondays is None:
+            return self
+        return self.between(self.mondays[0] - timedelta(7 * before), self.mondays[-1] + timedelta(7 * after))
 
     def selects(self, column: str = "ref_dt") -> Column:
         """Filter on a column of Mondays."""

@@ -97,3 +97,31 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for name in doubles:
         assert got[name].null_count == wanted[name].null_count, name
         np.testing.assert_allclose(got[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def file_versions(folder: str) -> dict[Path, int]:
+    """Every file below a folder with its time of writing, to tell that nothing was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def small_retailer(*extra_sales: tuple) -> dict[str, list[tuple]]:
+    """Made-up tables in which `ann` clicks and buys two weeks before `MONDAY`, and `bob` is held out.
+
+    Only `bob` buys in the week between, and nobody after it.
+    """
+    always = moment(days=-999), moment(days=999)
+    purchases = [("ann", -12, "30"), ("bob", -12, "20"), ("bob", -5, "5")]
+    return {
+        "article_sales": [sale(crn, moment(days=n), paid) for crn, n, paid in purchases] + list(extra_sales),
+        "ad_click": [("phone", moment(days=-13), "tea", day(-12))],
+        "identity_map": [("phone", "ann", *always)],
+        "card_detail": [(crn, crn, 1) for crn in ("ann", "bob")],
+        "article_master": [("1-EA", 1005, "1", "Tea")],
+        "ad_product_group": [("pgrid:tea", 'CATEGORY_LEVEL_1 = "T(ea|isane)"'), ("pgrid:x", 'BRAND = "x"')],
+        "product_advertised": [("1", "Tea", *[None] * 6)],
+        "customer_value": [(crn, day(n), "LOW") for crn in ("ann", "bob") for n in (-13, -6, 1)],
+        "control_group": [("bob", day(-99), day(99), 1)],
+        "campaign_sales": [("ann", day(-14), Decimal(1))],
+        "digital_session": [(1, "ann", moment(days=-13), "web", "browse")],
+        "advertiser_match_rate": [("Supermarket_Search", day(n), 0.5) for n in (-14, -7, 0)],
+    }

@@ -97,7 +97,7 @@ def test_combining_uses_the_channel_lift_as_published_and_leaves_it_alone(spark,
     with pytest.raises(MissingTableError):
         job.results()
 
-    run("digital", finished, *THIS_WEEK, "--skip", "store_visit", "shoppers", "split")
+    run("digital", finished, *THIS_WEEK, "--allow-stale", "--skip", "store_visit", "shoppers", "split")
     with_ads = combined_digital_lift(spark, NO_SOURCES, Weeks.of([MONDAY]), finished.root)
 
     assert split.sales_factor > 1 and len(job.results().columns) == 14
