@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlift.functions.money import as_doubles
 from basketlift.plans.scope import EVERYTHING, Scope, by_week, whole_period
 from basketlift.stages.catalog import covered_products, expand_groups, invalid_patterns, parse_groups
+from basketlift.stages.clicks import resolve_clicks
 from basketlift.stages.cohorts import held_out_weeks
 from basketlift.stages.spend import merge_cards, spend_by_week, spend_panel
 
@@ -44,7 +45,9 @@ def pattern_group_products(spark: SparkSession, data_dir: str, scope: Scope = EV
 @by_week(time="time_utc")
 def resolved_clicks(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each distinct ad click with the customers who had the device at that moment."""
-    return scope.study(spark, data_dir).resolved_clicks
+    study = scope.study(spark, data_dir)
+    study.sources.check(["ad_click", "identity_map"])
+    return resolve_clicks(study.click_feed, study.sources["identity_map"])
 
 
 @by_week(time="time_utc")

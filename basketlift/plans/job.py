@@ -117,8 +117,9 @@ class LiftJob:
     def store(self, stages: Collection[str]) -> dict[str, DataFrame]:
         """Store some stages in order, computing those between them that the study does not hold."""
         self.check_sources(*stages)
+        meanwhile = ["spend_history"] if "target" in stages else []
         actions = {
-            "attribution": lambda: self.store_treated(["spend_history"] if "target" in stages else []),
+            "attribution": lambda: self.store_treated(meanwhile),
             "target": self.store_targets,
             "control": self.store_controls,
             "match": self._match_own_cohorts,
@@ -191,18 +192,17 @@ class LiftJob:
                 return self.replace_weeks(role, rows)
             return self.dataset.replace(self.table(role), rows)
 
-        map_concurrently(self.dataset.spark, store, ["treated", *self.study.working_tables, *meanwhile])
+        roles = ["treated", *self.study.working_tables, *meanwhile, "inputs"]
+        map_concurrently(self.dataset.spark, store, roles)
         return self._store("attribution", self.study.treated)
 
     def store_targets(self) -> DataFrame:
         """Stage 2: store and export the target cohort."""
-        self.check_sources("target")
-        return self._export("target", self._store("target", self.study.targets))
+        return self._export("target", self._store("target", self._result("target")))
 
     def store_controls(self) -> DataFrame:
         """Stage 3: store and export the control cohort."""
-        self.check_sources("control")
-        return self._export("control", self._store("control", self.study.controls))
+        return self._export("control", self._store("control", self._result("control")))
 
     def match(self, targets: DataFrame | str, controls: DataFrame | str, role: str = "match") -> DataFrame:
         """Stage 4 for the caller's own cohorts, each a table or the path of a CSV export.
@@ -215,20 +215,18 @@ class LiftJob:
 
     def store_pairs(self) -> DataFrame:
         """Stage 4: store the pairs and export their configured columns."""
-        self.check_sources("match")
+        self._result("match")
         return self._store_pairs("match")
 
     def store_history(self) -> DataFrame:
         """Stage 5: store what the pairs spent, and return the whole history table."""
-        self.check_sources("history")
-        history = self.replace_weeks("history", _stamped(as_doubles(self.study.history)))
+        history = self.replace_weeks("history", _stamped(as_doubles(self._result("history"))))
         self._hand_over("history", history.where(self.study.weeks.selects()))
         return history
 
     def store_report(self) -> DataFrame:
         """Stage 6: store and export the report."""
-        self.check_sources("report")
-        return self._export("report", self._store("report", self.study.report))
+        return self._export("report", self._store("report", self._result("report")))
 
     def publish(self, report: DataFrame, weeks: Weeks | None = None) -> DataFrame:
         """Stage 7: replace `weeks` (by default the study's) in the results table, and return it."""
@@ -276,6 +274,11 @@ class LiftJob:
         builds.save({week: build(week) for week in weeks}, is_all)
         return written.rows
 
+    def _result(self, stage: str) -> DataFrame:
+        """What a stage stores, once its sources are checked. Its inputs are counted meanwhile."""
+        self.check_sources(stage)
+        return self.study.together(STAGES[stage].result, "inputs")[0]
+
     def _stage_of(self, role: str) -> str:
         """The stage whose settings and inputs a table shares."""
         return role if role in STAGES else "attribution" if role in self.study.working_tables else "report"

@@ -47,6 +47,7 @@ from basketlift.stages.cohorts import (
     held_out_weeks,
     target_members,
     week_segments,
+    window_features,
     with_earlier_spend,
     with_segment,
     with_window_features,
@@ -270,7 +271,7 @@ class Study(ABC):
         """`targets` and `controls` with `is_target`, built together in one pass over the spend."""
         held_out, treated = self.together("held_out", "treated")
         members = target_members(treated).union(control_members(held_out, treated, self.campaigns))
-        return materialize(self._describe(members))
+        return materialize_table(self._describe(members))
 
     @step
     def pool(self) -> DataFrame:
@@ -309,8 +310,9 @@ class Study(ABC):
         wide_rule = "false" if self.settings.uniform_features else "is_target"
         scored = with_segment(members, self.segments, self.bucketed)
         described = with_earlier_spend(scored, self.spend_history, wide_rule)
-        week_spend = spend_by_week(self.spend_history)
-        return with_window_features(described, week_spend, self.settings.matching.features)
+        if windows := window_features(self.settings.matching.features):
+            return with_window_features(described, spend_by_week(self.spend_history), windows)
+        return described
 
     @property
     def _unstored_sales(self) -> DataFrame:
@@ -353,7 +355,7 @@ class SearchAdStudy(Study):
     @step
     def group_paths(self) -> DataFrame:
         """The ad product groups with their parsed conditions."""
-        return materialize(parse_groups(self.sources["ad_product_group"]))
+        return materialize_table(parse_groups(self.sources["ad_product_group"]))
 
     @step
     def advertised_paths(self) -> DataFrame:
@@ -389,7 +391,7 @@ class SearchAdStudy(Study):
     @step
     def resolved_clicks(self) -> DataFrame:
         """The distinct clicks with their customers."""
-        return materialize(resolve_clicks(self.click_feed, self.sources["identity_map"]))
+        return materialize_table(resolve_clicks(self.click_feed, self.sources["identity_map"]))
 
     @step
     def clicker_lines(self) -> DataFrame:
@@ -414,7 +416,7 @@ class SearchAdStudy(Study):
     @step
     def clicks(self) -> DataFrame:
         """`resolved_clicks` with `is_product`."""
-        return materialize(flag_product_clicks(*self.together("resolved_clicks", "group_ids")))
+        return materialize_table(flag_product_clicks(*self.together("resolved_clicks", "group_ids")))
 
     @step
     def click_products(self) -> DataFrame:
@@ -443,7 +445,7 @@ class SearchAdStudy(Study):
     def treated(self) -> DataFrame:
         clicks, lines = self.together("clicks", "clicker_lines")
         responders = classify_responders(clicks, lines, self.holders, self.group_articles, self.band)
-        return materialize(responders.where(self.weeks.selects()))
+        return materialize_table(responders.where(self.weeks.selects()))
 
     @step
     def match_rates(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -133,11 +133,11 @@ def window_features(features: Iterable[str]) -> dict[str, tuple[str, int]]:
     return windows
 
 
-def with_window_features(members: DataFrame, week_spend: DataFrame, features: Iterable[str]) -> DataFrame:
-    """Add those of the features that total the whole weeks before `ref_dt`, in one pass; 0 without any."""
-    windows, age = window_features(features), "datediff(ref_dt, week)"
-    if not windows:
-        return members
+def with_window_features(
+    members: DataFrame, week_spend: DataFrame, windows: Mapping[str, tuple[str, int]]
+) -> DataFrame:
+    """Add some `window_features` over the whole weeks before `ref_dt`, in one pass; 0 without spend."""
+    age = "datediff(ref_dt, week)"
     totals = [
         F.expr(f"double(coalesce({measure} FILTER (WHERE {age} <= {7 * weeks}), 0)) AS {name}")
         for name, (measure, weeks) in windows.items()
