@@ -31,17 +31,18 @@ from basketlift.llm.automata import ReferenceShard
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.minimizers import find_segments, without_hot_anchors
 from basketlift.llm.tables import attach, document_key, limit_arrow_batches, with_fields
-from basketlift.operators import salting
 from basketlift.operators.salting import across_all_partitions, lookup_join, unused_name
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tally import Tally
 
-SHARD_WORDS = 2**17
+SHARD_WORDS = 2**15
+# Spark's driver and every Python worker hold a copy of the broadcast automata.
+BROADCAST_BYTES = 8 * 2**20
 # A segment visits each earlier variant of its anchor if there are this few; else each window goes alone.
 FEW_VARIANTS = 8
 # Long texts are dealt out in blocks of this many words, and a busy shard's visitors in tasks of this many.
 BLOCK_WORDS = 2**12
-TASK_WORDS = 2**20
+TASK_WORDS = 2**18
 
 _PHRASE_SHARE = 0.4
 _LEAST_BYTES_PER_WORD = 24
@@ -165,7 +166,7 @@ def _excerpts_by_shard(corpus: DataFrame, routes: DataFrame, shard_words: int) -
     runs = _runs(runs.withColumn("shard", F.pmod("holder", F.lit(shards))), "block", "shard", "is_reference")
 
     demand = materialize(runs.groupBy("shard").agg(F.expr("sum(if(is_reference, 0, end - start)) AS words")))
-    most = salting.BROADCAST_BYTES // (_LEAST_BYTES_PER_WORD * shard_words)
+    most = BROADCAST_BYTES // (_LEAST_BYTES_PER_WORD * shard_words)
     busiest = [row.shard for row in demand.orderBy(F.desc("words"), "shard").take(most)]
     busy = demand.selectExpr("shard", f"ceil(words / {TASK_WORDS}) AS tasks").where("tasks > 1")
     task = "explode(if(is_reference, sequence(0, tasks - 1), array(pmod(xxhash64(block), tasks)))) AS task"
@@ -209,7 +210,7 @@ def _automata_to_broadcast(references: DataFrame, shards: list[int]) -> dict[int
     automata = materialize(chosen.applyInArrow(build, "shard long, automaton binary"))
     sizes = dict(automata.select("shard", F.octet_length("automaton")).collect())
     totals = accumulate(sizes[shard] for shard in shards)
-    fitting = [shard for shard, total in zip(shards, totals) if total <= salting.BROADCAST_BYTES]
+    fitting = [shard for shard, total in zip(shards, totals) if total <= BROADCAST_BYTES]
     return dict(automata.where(F.col("shard").isin(fitting)).collect())
 
 

@@ -119,6 +119,7 @@ def test_later_occurrences_go_and_the_rest_keeps_its_layout():
 @pytest.mark.parametrize(("window", "broadcast_bytes"), [(1, 2**25), (7, 60_000), (20, 0)])
 def test_brute_force_is_met_however_many_automata_are_broadcast(monkeypatch, window, broadcast_bytes):
     monkeypatch.setattr(salting, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(passages, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(passages, "BLOCK_WORDS", 32)
     monkeypatch.setattr(passages, "TASK_WORDS", 1000)
 
