@@ -115,6 +115,10 @@ class Dataset:
         """Some weeks of a weekly table, without listing the others; empty if it has none of them."""
         wanted = set(map(str, weeks))
         folders = [folder for week, folder in self.week_folders(name).items() if week in wanted]
+        return self.read_folders(name, schema, folders)
+
+    def read_folders(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """Some partitions of a table by their folders, which may be none."""
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -170,10 +174,10 @@ class Dataset:
         self._overwrite(name, schema, self._arranged(rows, layout) if weekly else rows, layout, {LOAD: load})
         self._declare(name, schema)
 
-    def append_to_weeks(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Add rows to a weekly table, creating it if need be."""
-        arranged = self._arranged(rows, Layout(), order_by)
-        arranged.write.partitionBy("ref_dt").mode("append").parquet(self._own(name))
+    def replace_within_weeks(self, name: str, rows: DataFrame, column: str, order_by: Sequence[str]) -> None:
+        """Replace the partitions found in `rows`, of a table whose weeks are partitioned by `column`."""
+        writer = self._arranged(rows, Layout(), [column, *order_by]).write.partitionBy("ref_dt", column)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._own(name))
         self._declare(name, rows.schema)
 
     def export_csv(

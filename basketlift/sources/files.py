@@ -63,8 +63,7 @@ def names_matching(spark: SparkSession, pattern: str, most: int | None = None) -
     return [entries[index].getPath().getName() for index in range(len(entries))[:most]]
 
 
-def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
-    """How many files a folder holds, and their total size."""
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    """The total size of the files in a folder."""
     file_system, path = locate(spark, location)
-    summary = file_system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.getContentSummary(path).getLength()

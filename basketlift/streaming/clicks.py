@@ -125,7 +125,7 @@ class ClickBursts(StreamJob):
         counts.add(added, batch_id)
 
         length, window = self.minutes * MINUTE, ["user_id", "window_start"]
-        nearby = counts.around(added.select(shifted("minute", -length), shifted("minute", length)))
+        nearby = counts.around(added.select(shifted("minute", -length), shifted("minute", length)), batch_id)
         starts = F.explode(F.array(*[shifted("minute", -back * MINUTE) for back in range(self.minutes)]))
         bursts = (
             thin_out(nearby, added.select("user_id").distinct())

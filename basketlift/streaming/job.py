@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import ClassVar
 
@@ -20,6 +20,8 @@ from basketlift.sources.scratch import temporary_path
 from basketlift.sources.tables import Sources
 from basketlift.streaming.tables import Ledger
 
+COMPACT_EVERY = 64
+
 
 @dataclass
 class StreamJob(ABC):
@@ -33,6 +35,7 @@ class StreamJob(ABC):
     landing: str
     dataset: Dataset
     files_per_batch: int = 1000
+    _is_starting: bool = field(default=True, init=False, repr=False)
 
     table: ClassVar[str]
     schema: ClassVar[str]
@@ -67,6 +70,7 @@ class StreamJob(ABC):
         spark = self.dataset.spark
         landed = [name for name in self.feeds if names_matching(spark, f"{self._folder(name)}/[^_.]*", 1)]
         Sources(spark, self.landing, {name: name for name in landed}).check(landed)
+        self._is_starting = True
         writer = (
             self.stream()
             .writeStream.outputMode("update")
@@ -107,7 +111,11 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         for ledger in self.ledgers:
-            ledger.begin(batch_id)
+            if self._is_starting and ledger.last_batch() > batch_id:
+                raise ValueError(f"{ledger.name} holds batches that the stream's checkpoint does not know")
+            if batch_id % COMPACT_EVERY == 0:
+                ledger.compact(through=batch_id - 1)
+        self._is_starting = False
         self.apply(batch, batch_id)
 
     def _folder(self, name: str) -> str:

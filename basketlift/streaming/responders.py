@@ -52,9 +52,10 @@ class ResponderClasses(StreamJob):
         bought = purchase_lines(batch, study.sources["article_master"], study.settings.divisions)
         new_lines = materialize(bought.select(*BASKET, "article_nbr"))
 
-        reach = study.band.closes
-        leading = clicks.around(new_lines.select(shifted("start_txn_time", -reach), "start_txn_time"))
-        reached = lines.around(new_clicks.select("time_utc", shifted("time_utc", reach)))
+        reach, earlier = study.band.closes, batch_id - 1
+        before_purchases = new_lines.select(shifted("start_txn_time", -reach), "start_txn_time")
+        leading = clicks.around(before_purchases, earlier)
+        reached = lines.around(new_clicks.select("time_utc", shifted("time_utc", reach)), earlier)
         buyers = study.holders.join(new_lines.select("lylty_card_nbr").distinct(), "lylty_card_nbr", "semi")
         clickers = study.holders.join(new_clicks.select("crn").distinct(), "crn", "semi")
         found = self._classify(

@@ -62,9 +62,10 @@ class ClickSessions(StreamJob):
         fresh = clicks.add_new(batch, batch_id)
         devices = fresh.select("user_id").distinct()
 
-        near = sessions.around(fresh.select(shifted("event_time", -SILENCE), shifted("event_time", SILENCE)))
+        in_reach = fresh.select(shifted("event_time", -SILENCE), shifted("event_time", SILENCE))
+        near = sessions.around(in_reach, through=batch_id - 1)
         superseded = materialize(_meet(fresh, thin_out(near, devices), SILENCE).select(_SESSION).distinct())
-        stored = thin_out(clicks.around(superseded.select("session_start", "session_end")), devices)
+        stored = thin_out(clicks.around(superseded.select("session_start", "session_end"), batch_id), devices)
         members = materialize(_meet(stored, superseded, 0).select(fresh.columns).union(fresh).distinct())
 
         rebuilt = sessions_of(members).selectExpr("*", "1L AS weight")

@@ -1,8 +1,8 @@
 """Parquet tables that micro-batches add to exactly once.
 
 No row may be dropped for being late, so no watermark could ever free streaming state. The jobs keep
-their memory in these tables instead. A batch appends only what it brings and reads only the stretches
-of time that it touches, and rows with the same key are merged when they are read.
+their memory in these tables instead. A batch overwrites partitions of its own, so running it again doubles
+nothing. It reads only the stretches of time that it touches, and readers merge rows with the same key.
 """
 
 from __future__ import annotations
@@ -17,19 +17,17 @@ from pyspark.sql.types import StructType
 
 from basketlift.functions.timeline import mondays_between, utc_date, utc_week
 from basketlift.sources.dataset import Dataset
-from basketlift.sources.files import files_and_bytes
+from basketlift.sources.files import folder_bytes, names_matching
 from basketlift.sources.scratch import materialize
 
-COMPACT_EVERY = 64
-
-# A week is compacted once it has this many files more than its size calls for.
-_SPARE_FILES = 32
-_FILE_BYTES = 32 * 2**20
+# A week is compacted once it has this many partitions more than its size calls for.
+_SPARE_PARTITIONS = 32
+_PARTITION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table with the columns of `schema`, partitioned by week.
+    """A table with the columns of `schema`, partitioned by week and by a range of `batches`, such as 7-7.
 
     A row is filed under the week of its timestamp `time` or, without one, under its own `ref_dt`.
     `merges` has the aggregate of each column that is not part of the key, and merged rows count only if
@@ -43,44 +41,37 @@ class Ledger:
     merges: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     keep: str = "true"
 
-    def begin(self, batch_id: int) -> None:
-        """Prepare for a batch: take back what a failed attempt at it added, and now and then compact."""
-        self._finish_rewrite()
-        folders, weeks = self.dataset.week_folders(self.name), set()
-        latest = int(self.dataset.note(self.name, "BATCH") or batch_id)
-        if latest > batch_id:
-            raise ValueError(f"{self.name} holds batches that the stream's checkpoint does not know")
-        if folders and latest == batch_id:
-            attempted = self._stored(folders).where(F.col("batch_id") >= batch_id)
-            weeks.update(week for (week,) in attempted.selectExpr("string(ref_dt)").distinct().collect())
-        if batch_id % COMPACT_EVERY == 0:
-            weeks.update(week for week, folder in folders.items() if self._is_fragmented(folder))
-        if weeks:
-            earlier = self._merged(self._stored(weeks).where(F.col("batch_id") < batch_id))
-            self.dataset.replace(self._staging, self._filed(earlier, batch_id - 1))
-            self.dataset.set_note(self._staging, "PENDING", " ".join(weeks))
-            self._finish_rewrite()
-        self.dataset.set_note(self.name, "BATCH", str(batch_id))
-
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a batch's rows."""
-        self.dataset.append_to_weeks(self.name, self._filed(rows, batch_id), self._order)
+        """Store a batch's rows, in place of those from an earlier attempt at it."""
+        self._write(rows, f"{batch_id}-{batch_id}")
 
     def add_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append and return the distinct rows that no earlier batch stored. Rows hold no nulls."""
-        earlier = self.around(rows.select(self.time, self.time))
+        """Store and return the distinct rows that no earlier batch stored. Rows hold no nulls."""
+        earlier = self.around(rows.select(self.time, self.time), through=batch_id - 1)
         fresh = materialize(rows.select(self._columns).distinct().join(earlier, self._columns, "left_anti"))
         self.add(fresh, batch_id)
         return fresh
 
+    def compact(self, through: int) -> None:
+        """Merge the batches up to `through` of each fragmented week into a partition that stands for them."""
+        weeks = [week for week in self.dataset.week_folders(self.name) if self._is_fragmented(week, through)]
+        if weeks:
+            self._write(self._merged(self._stored(weeks, through)), f"0-{through}")
+
+    def last_batch(self) -> int:
+        """The highest batch that has stored a row, or -1."""
+        weeks = self.dataset.week_folders(self.name)
+        return max((last for week in weeks for _, last in self._ranges(week)), default=-1)
+
     def read(self) -> DataFrame:
         """The whole table as it stands."""
-        return self._merged(self._stored(self.dataset.week_folders(self.name)))
+        return self._merged(self._stored(self.dataset.week_folders(self.name), self.last_batch()))
 
-    def around(self, stretches: DataFrame) -> DataFrame:
-        """At least the rows that lie within some (first, last) timestamps; other weeks are not listed.
+    def around(self, stretches: DataFrame, through: int) -> DataFrame:
+        """At least the rows of the batches up to `through` that lie within some (first, last) timestamps.
 
-        Stretches that begin on the same day are joined into one, so the calendar bounds the filter.
+        Other weeks are not listed. Stretches that begin on the same day are joined into one, so the
+        calendar bounds the filter.
         """
         weeks = F.explode(mondays_between(utc_date("since"), utc_date("until")))
         by_day = (
@@ -90,7 +81,7 @@ class Ledger:
             .agg(F.unix_micros(F.min("since")).alias("since"), F.unix_micros(F.max("until")).alias("until"))
             .collect()
         )
-        rows = self._stored({day.week for day in by_day})
+        rows = self._stored({day.week for day in by_day}, through)
         if self.time and by_day:
             within = "{0} >= timestamp_micros({1}L) AND {0} <= timestamp_micros({2}L)"
             rows = rows.where(" OR ".join(within.format(self.time, day.since, day.until) for day in by_day))
@@ -100,21 +91,25 @@ class Ledger:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def _order(self) -> list[str]:
-        return [self.time or "ref_dt"]
+    def _write(self, rows: DataFrame, batches: str) -> None:
+        stamped = rows.select(*self._columns, F.lit(batches).alias("batches"))
+        filed = stamped.withColumn("ref_dt", utc_week(self.time)) if self.time else stamped
+        self.dataset.replace_within_weeks(self.name, filed, "batches", [self.time] if self.time else [])
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.name}_staging"
+    def _ranges(self, week: str) -> list[tuple[int, ...]]:
+        names = names_matching(self.dataset.spark, f"{self.dataset.path(self.name)}/ref_dt={week}/batches=*")
+        return [tuple(map(int, name.removeprefix("batches=").split("-"))) for name in names]
 
-    def _stored(self, weeks: Iterable[str]) -> DataFrame:
-        filing = "batch_id bigint, ref_dt date" if self.time else "batch_id bigint"
-        return self.dataset.read_weeks(self.name, StructType.fromDDL(f"{self.schema}, {filing}"), weeks)
+    def _folders(self, week: str, through: int) -> list[str]:
+        """A week's widest compacted partition, and the single batches after it."""
+        ranges = [(first, last) for first, last in self._ranges(week) if last <= through]
+        compacted = max((last for first, last in ranges if first == 0), default=-1)
+        live = [batches for batches in ranges if batches == (0, compacted) or batches[0] > compacted]
+        return [f"{self.dataset.path(self.name)}/ref_dt={week}/batches={a}-{b}" for a, b in live]
 
-    def _filed(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        return stamped.withColumn("ref_dt", utc_week(self.time)) if self.time else stamped
+    def _stored(self, weeks: Iterable[str], through: int) -> DataFrame:
+        folders = [folder for week in weeks for folder in self._folders(week, through)]
+        return self.dataset.read_folders(self.name, StructType.fromDDL(self.schema), folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self.merges:
@@ -122,13 +117,8 @@ class Ledger:
             rows = rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
         return rows.where(self.keep).select(*self._columns)
 
-    def _is_fragmented(self, folder: str) -> bool:
-        count, size = files_and_bytes(self.dataset.spark, folder)
-        return count > _SPARE_FILES + size // _FILE_BYTES
-
-    def _finish_rewrite(self) -> None:
-        """Put staged weeks in place. They stay pending until that is done, so a crash loses nothing."""
-        if weeks := self.dataset.note(self._staging, "PENDING"):
-            staged = self.dataset.read(self._staging)
-            self.dataset.replace_weeks(self.name, staged, weeks.split(), self._order)
-            self.dataset.set_note(self._staging, "PENDING", "")
+    def _is_fragmented(self, week: str, through: int) -> bool:
+        folders = self._folders(week, through)
+        sizes = (folder_bytes(self.dataset.spark, folder) for folder in folders)
+        spare = len(folders) - _SPARE_PARTITIONS
+        return spare > 0 and spare > sum(sizes) // _PARTITION_BYTES

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketlift.cli import main
 from basketlift.plans.study import SearchAdStudy
-from basketlift.sources.dataset import Dataset
 from basketlift.sources.tables import SchemaError
 from basketlift.streaming import tables
 from basketlift.streaming.clicks import ClickBursts, ClickIngest, CustomerClicks
@@ -154,26 +154,29 @@ def test_one_more_row_writes_a_few_and_leaves_a_large_store_alone(new_job, datas
 
 
 def test_compaction_keeps_the_totals_even_if_it_is_interrupted(dataset, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
-    monkeypatch.setattr(tables, "_SPARE_FILES", 1)
+    monkeypatch.setattr(tables, "_SPARE_PARTITIONS", 1)
     ledger = tables.Ledger(dataset, "totals", "ref_dt date, n bigint", merges={"n": F.sum})
-    for batch_id in range(3):
-        ledger.begin(batch_id)
+    for batch_id in (0, 1, 2, 2):
         ledger.add(frame([(MONDAY, 1)], ledger.schema), batch_id)
 
-    def empty_and_fail(self, name, rows, *details):
-        replace_weeks(self, name, rows.limit(0), *details)
-        raise RuntimeError("crash made up for the test")
+    failing = replace(ledger, keep="raise_error(concat('crash made up for the test ', n)) IS NULL")
+    with pytest.raises(Exception, match="made up for the test"):
+        failing.compact(through=2)
+    assert_rows(ledger.read(), [(MONDAY, 3)])
+    for _ in range(2):
+        ledger.compact(through=2)
+    ledger.add(frame([(MONDAY, 10)], ledger.schema), 3)
+
+    assert_rows(ledger.read(), [(MONDAY, 13)])
+    assert len(ledger.read().inputFiles()) == 2
 
-    replace_weeks = Dataset.replace_weeks
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Dataset, "replace_weeks", empty_and_fail)
-        ledger.begin(3)
-    ledger.begin(3)
 
-    assert_rows(dataset.read("totals").select("ref_dt", "n"), [(MONDAY, 3)])
-    with pytest.raises(ValueError, match="checkpoint does not know"):
-        ledger.begin(0)
+def test_a_table_that_is_ahead_of_the_checkpoint_stops_the_job(new_job):
+    job = new_job(WeekChannelSpend)
+    job.ledgers[0].add(frame([(MONDAY, "7", None, None, None, 1)], job.schema), batch_id=5)
+
+    with pytest.raises(StreamingQueryException, match="checkpoint does not know"):
+        send(job, article_sales=[sale("card", moment())])
 
 
 def test_a_feed_without_a_column_stops_the_job_before_it_writes(new_job, dataset):
