@@ -28,6 +28,7 @@ from basketlift.llm.substrings import remove_repeated_substrings
 from basketlift.llm.tables import bounded_sample, read_table
 from basketlift.llm.tool_arguments import Schema
 from basketlift.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from basketlift.llm.vectors import is_finite
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOW_QUALITY = "low_quality"
@@ -92,9 +93,9 @@ def conversation_records(
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     quantised = F.transform("embedding", lambda value: F.floor(256 * value.cast("double")))
-    vectors = read_table(spark, data_dir, "embeddings").where(is_finite).withColumn("embedding", quantised)
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = finite.withColumn("embedding", quantised)
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 

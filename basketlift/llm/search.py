@@ -8,6 +8,7 @@ Cut two vectors into segments of n components. Their squared distance is at leas
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from basketlift.operators.salting import across_all_partitions
+from basketlift.llm.vectors import BLOCK_BYTES, as_matrix, by_query_block, is_finite
+from basketlift.sources.scratch import materialize_table
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
@@ -34,8 +36,7 @@ def top_k(
     *,
     metric: str = INNER_PRODUCT,
     skip_own_id: bool = True,
-    query_block: int = 1024,
-    vector_block: int = 16_384,
+    block_bytes: int = BLOCK_BYTES,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -43,8 +44,8 @@ def top_k(
 
     The score is the inner product, or minus the squared Euclidean distance. Higher is better and ties
     go to the smaller id. Integer vectors give exact integer scores, held at the limits of 64 bits.
-    Blocks of about `query_block` queries meet blocks of about `vector_block` vectors, so neither side
-    is broadcast and a task's memory does not grow with the tables.
+    The vectors stay where they are. Queries pass over them in broadcast blocks of at most `block_bytes`,
+    and only each task's `k` best per query are shuffled.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter vectors
     are padded with zeros. A repeated query is answered once, each query of a repeated id on its own,
@@ -58,34 +59,24 @@ def top_k(
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_column).cast(f"array<{number}>")
         named = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
-        is_finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
-        return named.where(F.col("id").isNotNull() & is_finite).withColumn("hash", F.xxhash64("id", "vector"))
+        return named.where(F.col("id").isNotNull() & is_finite("vector"))
 
-    blocks = {
-        "row": max(1, math.ceil(queries.count() / query_block)),
-        "column": max(1, math.ceil(vectors.count() / vector_block)),
-    }
+    candidates = materialize_table(usable(vectors))
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.withColumn(own, F.pmod("hash", F.lit(blocks[own])).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return across_all_partitions(copied, *blocks).groupBy(*blocks)
+    def answer(block: pa.Table) -> DataFrame:
+        asked = candidates.sparkSession.sparkContext.broadcast(block)
 
-    # Identical rows would crowd one block, and no more than k of them can be returned.
-    counted = usable(vectors).groupBy("id", "vector", "hash").count()
-    candidates = counted.withColumn("count", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _search_tile(asked.value, pa.table(batch), k, metric, skip_own_id).to_batches()
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, metric, skip_own_id)
+        found = candidates.mapInArrow(search, f"query_id long, query long, vec_id long, score {number}")
+        best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
-    found = (
-        tiled(usable(queries).distinct(), "row", "column")
-        .cogroup(tiled(candidates, "column", "row"))
-        .applyInArrow(search, f"query_id long, query_hash long, vec_id long, score {number}")
-    )
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    schema = f"query_id long, rank int, vec_id long, score {number}"
+    return by_query_block(usable(queries).distinct(), answer, schema, block_bytes)
 
 
 def segment_statistics(matrix: np.ndarray) -> list[np.ndarray]:
@@ -103,7 +94,7 @@ def segment_statistics(matrix: np.ndarray) -> list[np.ndarray]:
 
 
 def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, metric: str, skip_own_id: bool) -> pa.Table:
-    matrix = _padded(pa.chunked_array(queries["vector"].chunks + vectors["vector"].chunks).combine_chunks())
+    matrix = as_matrix(pa.chunked_array(queries["vector"].chunks + vectors["vector"].chunks))
     ids = np.concatenate([queries["id"], vectors["id"]])
     levels = segment_statistics(matrix)
     squares = (levels[0] ** 2).sum(axis=1)
@@ -155,12 +146,5 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, metric: str, skip
         found += alive[best].tolist()
         scores += survivors[best].tolist()
     asked, found = np.array(asked, int), np.array(found, int)
-    columns = [ids[asked], queries["hash"].to_numpy()[asked], ids[found], np.array(scores, score_type)]
-    return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
-
-
-def _padded(vectors: pa.ListArray) -> np.ndarray:
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    columns = [ids[asked], asked, ids[found], np.array(scores, score_type)]
+    return pa.table(columns, ["query_id", "query", "vec_id", "score"])

@@ -55,8 +55,7 @@ def test_blocks_ties_and_odd_vectors(metric):
         cluttered(rows + unusable, INTEGERS, "score", "rank"),
         4,
         metric=metric,
-        query_block=20,
-        vector_block=250,
+        block_bytes=3500,
     )
 
     assert_rows(result, brute_force(queries, rows, 4, metric))
