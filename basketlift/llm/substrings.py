@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketlift.llm.columns import let, running, text_or_empty
 from basketlift.llm.suffixes import SortedBucket, find_segments, lead_bytes
 from basketlift.llm.tables import attach, limit_arrow_batches
-from basketlift.operators.salting import across_all_partitions, broadcast_if_small, unused_name
+from basketlift.operators.salting import broadcast_if_small, unused_name
 from basketlift.sources.scratch import materialize
 
 BUCKET_ROWS = 50_000
@@ -89,7 +89,8 @@ def _covered_stretches(texts: DataFrame, window: int, bucket_rows: int) -> DataF
         return _repeats_in_bucket(bucket, window, splitters.value[max(number - 1, 0) : number + 1])
 
     found = materialize(
-        across_all_partitions(segments.drop("ticket"), "bucket")
+        segments.drop("ticket")
+        .repartitionById(len(splitters.value) + 1, "bucket")
         .groupBy("bucket")
         .applyInArrow(sort, "digest binary, start int, end int, at_boundary binary")
     )
