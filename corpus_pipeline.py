@@ -2,7 +2,7 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works
 on all that the stage before it kept. All but the last return the columns they were given. Each stage
-accepts nulls, repeated rows and an empty table, as its operator describes.
+accepts nulls, repeated rows and an empty table, as its operator describes, and takes long texts whole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from basketlift.llm.simhash import drop_near_duplicates
 from basketlift.llm.tables import read_table
 from basketlift.sources.scratch import materialize_table
 
+LEAST_OWN_SHARE = 0.4
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that fail the quality rules, and the documents that the rules reject."""
@@ -29,8 +31,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the blocks copied from an earlier document, and the documents that this leaves blank."""
-    is_left = (F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)
+    """Remove the blocks copied from an earlier document, and the documents that this leaves a remnant of.
+
+    The few changed lines of a near copy would no longer resemble their original in the next stage.
+    """
+    is_enough = F.length("clean_text") >= LEAST_OWN_SHARE * F.length("text")
+    is_left = (F.col("n_removed_lines") == 0) | (F.col("clean_text").rlike(WORD) & is_enough)
     return _rewrite(docs, lambda texts: remove_copied_lines(texts).where(is_left))
 
 

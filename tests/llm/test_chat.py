@@ -70,7 +70,7 @@ def tangled_conversation(rng: random.Random) -> list[tuple]:
 
 
 def plain_outline(turns: list[tuple]) -> list[str]:
-    """`outline` by one walk through the log, in which a step that cannot be written yet waits."""
+    """`outline` by one walk through the log, in which steps wait for results, named in capitals."""
     written, done, waiting = [], set(), []
 
     def write(name: str, joins: bool) -> None:
@@ -82,7 +82,8 @@ def plain_outline(turns: list[tuple]) -> list[str]:
             needs.discard(name)
 
     for _, _, text, made, _ in (turn for turn in turns if turn[1] != "tool"):
-        asked = [(name, {tag["$result"] for tag in json.loads(text)["tags"]}) for name, _, text in made or ()]
+        tags = {name: json.loads(arguments)["tags"] for name, _, arguments in made or ()}
+        asked = [(name, {tag["$result"].upper() for tag in tags[name]}) for name in tags]
         is_called = any(needs <= done for _, needs in asked)
         written += [""] if is_called else [text] * bool(text or not asked)
         for name, needs in asked + [(name.upper(), {name}) for name, _ in asked]:

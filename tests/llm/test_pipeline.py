@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from basketlift.sources.scratch import materialize
 from tests.llm.support import cluttered, prose
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, assert_rows, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -31,6 +31,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         4: first.replace(" ", "  "),
         5: "too short.",
         6: None,
+        7: f"{first}\n{prose(7, 60)}",
+        8: "\n".join(prose(-n, 400) for n in range(1, 300)),
         None: prose(3, 300),
     }
     rows = [(name, text, name and "en", None, None) for name, text in texts.items()]
@@ -46,9 +48,19 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         left[name] = sorted(row.doc_id or 0 for row in docs.collect())
         assert docs.dtypes == columns
 
-    assert list(left.values()) == [[0, 1, 2, 3, 3, 4], [0, 1, 3, 3, 4], [0, 1, 3], [0, 1, 3]]
+    assert list(left.values()) == [[0, 1, 2, 3, 3, 4, 7, 8], [0, 1, 3, 3, 4, 8], [0, 1, 3, 8], [0, 1, 3, 8]]
     kept = {name: rest for name, *rest in rows_of(docs.select("doc_id", "text", "n_chars", "kept"))}
     assert (kept[1], kept[3]) == ([first, len(first), "mine"], [second, len(second), "mine"])
+    assert kept[8][0] == texts[8]
+
+
+def test_the_last_stage_encodes_null_repeated_and_very_long_texts(spark):
+    rows = [(None,) * 5, *[(1, "é", "fr", "web", 1)] * 2, (2, prose(2, 10**5), "en", "", 0)]
+
+    tokens = corpus_pipeline.tokenise(spark, cluttered(rows, DOCUMENTS, "token_ids", "decoded"), "/nowhere")
+
+    found = tokens.selectExpr("doc_id", "n_tokens > 0", "n_tokens >= 100000", "round_trip")
+    assert_rows(found, [(None, False, False, True), *[(1, True, False, True)] * 2, (2, True, True, True)])
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
