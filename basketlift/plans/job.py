@@ -19,7 +19,7 @@ from basketlift.plans.spend_store import SpendStore
 from basketlift.plans.study import Study
 from basketlift.session import map_concurrently
 from basketlift.sources.csv_files import csv_columns, read_csv
-from basketlift.sources.dataset import Dataset, MissingTableError
+from basketlift.sources.dataset import Dataset, MissingTableError, weeks_in
 from basketlift.sources.scratch import materialize
 from basketlift.stages.cohorts import window_features
 from basketlift.stages.matching import combine_cohorts, export_columns
@@ -251,7 +251,7 @@ class LiftJob:
         A run over all weeks builds those that have sales or rows, and keeps older ones.
         """
         builds, stage, is_all = self.builds(role), self._stage_of(role), self.study.weeks == ALL_WEEKS
-        weeks = set(self.study.weeks.mondays or self._still_sold(builds.weeks if from_feeds else ()))
+        weeks = set(self.study.weeks.mondays or self._still_spanned(builds.weeks, from_feeds))
         if rebuilt := weeks & set(builds.weeks):
             builds.save({week: replace(builds.weeks[week], finished=False) for week in rebuilt})
 
@@ -264,13 +264,14 @@ class LiftJob:
         if is_all:
             weeks |= {*map(date.fromisoformat, written.partitions), *(inputs.sold_weeks if inputs else ())}
 
+        settings = self._settings_of(stage)
+
         def build(week: date) -> Build:
             if not inputs:
                 return Build(settings)
             loads = inputs.by_load_date(week, STAGES[stage].layer)
             return Build(settings, loads.total(), max(loads, default=None), options or {})
 
-        settings = self._settings_of(stage)
         builds.save({week: build(week) for week in weeks}, is_all)
         return written.rows
 
@@ -337,10 +338,12 @@ class LiftJob:
         self._hand_over(stage, table)
         return table
 
-    def _still_sold(self, weeks: Collection[date]) -> list[date]:
-        """Those of some weeks that the sales still span."""
-        sold = weeks and self.study.inputs.sold_weeks
-        return [week for week in weeks if sold and min(sold) <= week <= max(sold)]
+    def _still_spanned(self, weeks: Collection[date], from_feeds: bool) -> list[date]:
+        """Those of some weeks that the sales, or else the caller's own cohorts, still span."""
+        if not weeks:
+            return []
+        present = self.study.inputs.sold_weeks if from_feeds else weeks_in(self.study.cohorts)
+        return [week for week in weeks if present and min(present) <= week <= max(present)]
 
     def _hand_over(self, stage: str, table: DataFrame) -> None:
         setattr(self.study, STAGES[stage].result, table)

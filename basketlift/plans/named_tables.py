@@ -13,6 +13,7 @@ from basketlift.sources.dataset import Dataset
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 # Comparing weeks by their difference leaves `crn` as the only key, so that the tables' buckets are used.
+# The results have one row per week, so the calendar bounds their broadcast.
 RESPONDER_TRAIL = """
 SELECT r.ref_dt, r.crn, r.responder_class, t.cvm, t.spend_26wk, m.crn_0, m.dist_0,
        c.cvm AS cvm_0, c.spend_26wk AS spend_26wk_0, h.crn_total_spend, h.crn0_total_spend,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, reach, reached
 from basketlift.operators.salting import fan_out_join, lookup_join
-from basketlift.sources.scratch import materialize_table
+from basketlift.sources.scratch import materialize
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
 
@@ -39,7 +39,7 @@ def classify_responders(
     exposure = reach(
         at_click_time(clicks), ["crn"], band, click=F.lit(True), product=F.col("is_product")
     )
-    led = materialize_table(
+    led = materialize(
         _meet(lines, exposure, holders, band, "article_nbr")
         .where(_any_reached("click"))
         .select("crn", "slot", "article_nbr", *_ENDS, _any_reached("product").alias("by_product"))
@@ -89,7 +89,7 @@ def direct_purchases(
     """
     clicker = ["crn", "slot"]
     product_clicks = at_click_time(clicks.where("is_product")).withColumnRenamed("segment", "group_id")
-    clicked = materialize_table(reach(product_clicks, ["crn", "group_id"], band, group=F.lit(True)))
+    clicked = materialize(reach(product_clicks, ["crn", "group_id"], band, group=F.lit(True)))
     busy = clicked.groupBy(*clicker).count().where(F.col("count") > FEW_GROUPS)
     slotted = purchases.withColumn("slot", band.slot(F.col(instants[0])))
     in_band, output = reached("group", *instants), [*purchases.columns, "group_id"]

@@ -143,8 +143,9 @@ def test_restating_reaches_the_combined_figures_and_keeps_the_sales_cap(spark, t
     complete = write_sources(tmp_path / "complete", small_retailer(late))
     with pytest.raises(MissingTableError, match="stage 'combine' is missing for 2025-01-06"):
         job.for_weeks(Weeks.of([QUIET])).run(skip=only_publish)
-    with pytest.raises(StaleStageError, match="stage 'report' is stale_data"):
-        DigitalJob.open(spark, complete, dataset, Weeks.of([BUSY])).run(skip=only_publish[:3])
+    for skip in (only_publish[:3], only_publish):
+        with pytest.raises(StaleStageError, match="stage 'report' is stale_data"):
+            DigitalJob.open(spark, complete, dataset, Weeks.of([BUSY])).run(skip)
     assert file_versions(dataset.root) == before
 
     restated = restate_dataset(Sources.open(spark, complete), dataset, load_settings())
