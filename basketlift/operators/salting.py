@@ -32,13 +32,13 @@ def unused_name(stem: str, *tables: DataFrame) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, most_bytes: int | None = None) -> DataFrame:
     """Materialize a join side, and have it broadcast if its measured size allows; else it is shuffled.
 
     A broadcast spares the other side its shuffle, and with it any hot partition.
     """
     rows, size = _measured(rows)
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size <= (most_bytes or BROADCAST_BYTES) else rows
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
