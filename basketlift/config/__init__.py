@@ -81,9 +81,12 @@ class Settings:
     group_matching: str
     stored_spend: bool
     buckets: int
+    tracked_sources: Sequence[str]
 
     def __post_init__(self) -> None:
         _choose(dict.fromkeys(GROUP_MATCHINGS), self.group_matching, "group matching")
+        for name in self.tracked_sources:
+            _choose(self.sources, name, "tracked source")
 
     def for_banner(self, banner: str) -> Settings:
         """The same settings with another banner's divisions, advertiser and table names."""
@@ -118,6 +121,7 @@ def load_settings(
         group_matching=config["group_matching"],
         stored_spend=config["stored_spend"],
         buckets=config["buckets"],
+        tracked_sources=config["tracked_sources"],
         **_choose(config["banners"], banner, "banner"),
     )
 

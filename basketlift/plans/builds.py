@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -24,7 +24,8 @@ class Build:
     """One stored week: the `settings` that shaped it, and how many clicks and sales went in, loaded when.
 
     `input_rows` is None for a week that was not made from the feeds. `options` are further arguments to
-    use when it is built again. A week is not `finished` while it is being written.
+    use when it is built again. A week is not `finished` while it is being written. `checksums` stand for
+    what it read of the tracked sources.
     """
 
     settings: Mapping[str, object]
@@ -32,6 +33,7 @@ class Build:
     built_through: date | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     finished: bool = True
+    checksums: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def digest(self) -> str:
@@ -45,6 +47,10 @@ class Build:
         later = sum(rows for loaded, rows in inputs.items() if loaded > (self.built_through or date.min))
         return max(later, inputs.total() - self.input_rows)
 
+    def changed_sources(self, checksums: Mapping[str, str]) -> list[str]:
+        """The sources that were tracked then and are now, and whose rows for this week differ."""
+        return [name for name, today in checksums.items() if self.checksums.get(name, today) != today]
+
 
 @dataclass
 class Builds:
@@ -90,18 +96,31 @@ class Finding(NamedTuple):
     status: str
     built_through: date | None
     late_rows: int
+    changed_sources: Sequence[str] = ()
 
     @classmethod
     def of(
-        cls, week: date, stage: str, build: Build | None, settings: Mapping, inputs: Counter | None = None
+        cls,
+        week: date,
+        stage: str,
+        build: Build | None,
+        settings: Mapping,
+        inputs: Counter | None = None,
+        checksums: Mapping[str, str] | None = None,
     ) -> Finding:
-        """Hold a build, if there is one, against today's settings and inputs."""
+        """Hold a build, if there is one, against today's settings, inputs and checksums."""
         inputs = inputs or Counter()
         if build is None:
             return cls(week, stage, MISSING, None, inputs.total())
-        late_rows = build.late_rows(inputs)
-        status = STALE_SETTINGS if build.settings != settings else STALE_DATA if late_rows else FRESH
-        return cls(week, stage, status, build.built_through, late_rows)
+        late_rows, changed = build.late_rows(inputs), build.changed_sources(checksums or {})
+        by_data = STALE_DATA if late_rows or changed else FRESH
+        status = STALE_SETTINGS if build.settings != settings else by_data
+        return cls(week, stage, status, build.built_through, late_rows, changed)
+
+    @property
+    def is_outdated(self) -> bool:
+        """Whether the week lacks data that there is now, whatever its settings."""
+        return self.status == MISSING or bool(self.late_rows or self.changed_sources)
 
 
 def require_fresh(findings: Iterable[Finding]) -> None:

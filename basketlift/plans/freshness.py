@@ -15,15 +15,18 @@ from basketlift.plans.restatement import as_known_on
 from basketlift.plans.weekly import search_ad_job
 from basketlift.weeks import Weeks
 
-_FINDINGS = "ref_dt date, stage string, status string, built_through date, late_rows bigint"
+_FINDINGS = (
+    "ref_dt date, stage string, status string, built_through date, late_rows bigint, changed array<string>"
+)
 
 
 def audit_stages(job: LiftJob) -> DataFrame:
     """Per stage and week of a job: its `status`, stored `row_count`, `built_through` and `late_rows`.
 
     A week is `missing` if it was never built, has `stale_settings` if settings that shape it have changed,
-    has `stale_data` if clicks or sales in its reach were loaded since, and is otherwise `fresh`. Other
-    sources have no load date, so changes to them do not show. Nothing is computed again or written.
+    has `stale_data` if clicks or sales in its reach were loaded since or there are `changed_sources`, and is
+    otherwise `fresh`. Changes show only in the sources that the settings track. Nothing is computed again
+    or written.
     """
     # One row per stage and week, so the calendar bounds it.
     findings = job.dataset.spark.createDataFrame(job.audit(*STAGES), _FINDINGS)
@@ -35,7 +38,8 @@ def audit_stages(job: LiftJob) -> DataFrame:
     rows = reduce(DataFrame.union, stored, findings.select("ref_dt", "stage").limit(0))
     row_count = F.when(F.col("status") != MISSING, F.coalesce("count", F.lit(0))).alias("row_count")
     counted = findings.join(rows.groupBy("ref_dt", "stage").count(), ["ref_dt", "stage"], "left")
-    return counted.select("ref_dt", "stage", "status", row_count, "built_through", "late_rows")
+    changed = F.array_join("changed", ",").alias("changed_sources")
+    return counted.select("ref_dt", "stage", "status", row_count, "built_through", "late_rows", changed)
 
 
 def stage_freshness_audit(
@@ -54,4 +58,4 @@ def stage_freshness_audit(
     weighted = replace(settings, matching=settings.matching_profiles["weighted"])
     trial = replace(early, weeks=Weeks.of([weighted_week]), settings=weighted)
     LiftJob(trial, job.dataset).run(skip=["attribution", "target", "control"])
-    return audit_stages(job)
+    return audit_stages(job).drop("changed_sources")

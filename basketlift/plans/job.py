@@ -16,7 +16,7 @@ from basketlift.config import MatchSettings
 from basketlift.functions.money import as_doubles
 from basketlift.plans.builds import Build, Builds, Finding, require_fresh
 from basketlift.plans.spend_store import SpendStore
-from basketlift.plans.study import Study
+from basketlift.plans.study import COHORT_SOURCES, SPEND_SOURCES, Study
 from basketlift.session import map_concurrently
 from basketlift.sources.csv_files import csv_columns, read_csv
 from basketlift.sources.dataset import Dataset, MissingTableError, weeks_in
@@ -27,7 +27,6 @@ from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
 
-_SPEND_SOURCES = ("article_sales", "card_detail")
 # The tables with one row per customer and week, which a database buckets by customer.
 _BUCKETED = ("attribution", "target", "control", "match", "history")
 
@@ -44,14 +43,10 @@ class Stage:
 
 STAGES = {
     "attribution": Stage("treated", layer=0),
-    "target": Stage("targets", ["attribution"], [*_SPEND_SOURCES, "customer_value"], layer=1),
-    "control": Stage(
-        "controls",
-        ["target"],
-        [*_SPEND_SOURCES, "customer_value", "control_group", "campaign_sales"],
-    ),
+    "target": Stage("targets", ["attribution"], [*SPEND_SOURCES, "customer_value"], layer=1),
+    "control": Stage("controls", ["target"], COHORT_SOURCES),
     "match": Stage("pairs", ["target", "control"]),
-    "history": Stage("history", ["attribution", "match"], _SPEND_SOURCES),
+    "history": Stage("history", ["attribution", "match"], SPEND_SOURCES),
     "report": Stage("report", ["history"]),
     "publish": Stage("report", ["report"]),
 }
@@ -111,7 +106,8 @@ class LiftJob:
                 rows = inputs.by_load_date(week, STAGES[stage].layer)
                 if week not in builds:
                     rows = Counter({loaded: count for loaded, count in rows.items() if loaded > seen})
-                findings.append(Finding.of(week, role, builds.get(week), self._settings_of(stage), rows))
+                today = self._settings_of(stage), rows, self._checksums_of(stage, week)
+                findings.append(Finding.of(week, role, builds.get(week), *today))
         return findings
 
     def store(self, stages: Collection[str]) -> dict[str, DataFrame]:
@@ -147,7 +143,8 @@ class LiftJob:
 
     def check_sources(self, *stages: str) -> None:
         """Fail unless the sources that these stages would read have their declared columns."""
-        names = {name for stage in stages for name in (*self._sources_of(stage), *self.study.feeds)}
+        recorded = [*self.study.feeds, *self.study.tracked]
+        names = {name for stage in stages for name in (*self._sources_of(stage), *recorded)}
         self.study.sources.check(sorted(names))
 
     def table(self, role: str) -> str:
@@ -259,8 +256,9 @@ class LiftJob:
         steps = [
             lambda: self.dataset.replace_weeks(builds.table, rows, weeks, bucket_by=bucket_by),
             lambda: self.study.inputs if from_feeds else None,
+            lambda: self.study.checksums if from_feeds else None,
         ]
-        written, inputs = map_concurrently(self.dataset.spark, call, steps)
+        written, inputs, _ = map_concurrently(self.dataset.spark, call, steps)
         if is_all:
             weeks |= {*map(date.fromisoformat, written.partitions), *(inputs.sold_weeks if inputs else ())}
 
@@ -269,8 +267,8 @@ class LiftJob:
         def build(week: date) -> Build:
             if not inputs:
                 return Build(settings)
-            loads = inputs.by_load_date(week, STAGES[stage].layer)
-            return Build(settings, loads.total(), max(loads, default=None), options or {})
+            loads, read = inputs.by_load_date(week, STAGES[stage].layer), self._checksums_of(stage, week)
+            return Build(settings, loads.total(), max(loads, default=None), options or {}, checksums=read)
 
         builds.save({week: build(week) for week in weeks}, is_all)
         return written.rows
@@ -304,8 +302,12 @@ class LiftJob:
             },
             "report": {"advertiser": settings.advertiser},
         }
-        up_to_here = list(STAGES)[: list(STAGES).index(stage) + 1]
-        return {name: value for earlier in up_to_here for name, value in own.get(earlier, {}).items()}
+        return {name: value for earlier in _up_to(stage) for name, value in own.get(earlier, {}).items()}
+
+    def _checksums_of(self, stage: str, week: date) -> dict[str, str]:
+        """The checksums of the tracked sources that a stage reads, itself or through an earlier one."""
+        read = {name for earlier in _up_to(stage) for name in self._own_sources(earlier)}
+        return self.study.checksums.of(week, read)
 
     def _match_own_cohorts(self) -> DataFrame:
         self.study.cohorts = combine_cohorts(self.study.targets, self.study.controls, self._matching)
@@ -328,11 +330,14 @@ class LiftJob:
         """What a stage reads, itself and through the earlier stages that it has to compute."""
         if self.study.holds(STAGES[stage].result) or (stage == "match" and self.study.holds("cohorts")):
             return
-        own = {"attribution": self.study.treatment_sources, "report": self.study.report_sources}
-        yield from own.get(stage, STAGES[stage].sources)
+        yield from self._own_sources(stage)
         for need in STAGES[stage].needs:
             yield from self._sources_of(need)
 
+    def _own_sources(self, stage: str) -> Sequence[str]:
+        by_study = {"attribution": self.study.treatment_sources, "report": self.study.report_sources}
+        return by_study.get(stage, STAGES[stage].sources)
+
     def _store(self, stage: str, rows: DataFrame) -> DataFrame:
         table = self.replace_weeks(stage, rows).where(self.study.weeks.selects())
         self._hand_over(stage, table)
@@ -369,5 +374,9 @@ def stages_to_run(stages: Collection[str], skip: Collection[str]) -> list[str]:
     return [stage for stage in stages if stage not in skip]
 
 
+def _up_to(stage: str) -> list[str]:
+    return list(STAGES)[: list(STAGES).index(stage) + 1]
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("last_updated", F.current_timestamp())

@@ -39,6 +39,7 @@ from basketlift.stages.arrivals import (
 )
 from basketlift.stages.attribution import at_click_time, classify_responders, in_reach_of
 from basketlift.stages.catalog import expand_groups, invalid_patterns, listing_paths, parse_groups
+from basketlift.stages.checksums import WeeklyChecksums
 from basketlift.stages.clicks import click_details, flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import (
     LONGEST_LOOKBACK_DAYS,
@@ -66,6 +67,9 @@ from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
 
+SPEND_SOURCES = ("article_sales", "card_detail")
+COHORT_SOURCES = (*SPEND_SOURCES, "customer_value", "control_group", "campaign_sales")
+
 
 class step(cached_property):
     """A cached property that threads can share: one builds it while the others wait.
@@ -150,6 +154,12 @@ class Study(ABC):
         """The sources that the study reads and whose rows may arrive late."""
         return ["article_sales", *{"ad_click"}.intersection(self.treatment_sources)]
 
+    @property
+    def tracked(self) -> list[str]:
+        """The sources that the study reads and that the settings want watched for corrections."""
+        read = {*self.treatment_sources, *COHORT_SOURCES, *self.report_sources}
+        return sorted(read.intersection(self.settings.tracked_sources))
+
     def holds(self, name: str) -> bool:
         """Whether a step has been built or assigned."""
         return name in vars(self)
@@ -190,6 +200,12 @@ class Study(ABC):
         layers = self.treatment_reach, [Reach(TRADED, -LONGEST_LOOKBACK_DAYS, -1)], [Reach(TRADED)]
         return WeeklyInputs(arrivals, layers, self.weeks)
 
+    @step
+    def checksums(self) -> WeeklyChecksums:
+        """What each week reads of the `tracked` sources."""
+        lead_days = self.lead_days if "attribution_hours" in self.treatment_settings else 0
+        return WeeklyChecksums({name: self.sources[name] for name in self.tracked}, lead_days)
+
     @step
     def holders(self) -> DataFrame:
         """Who holds each active card."""
