@@ -25,11 +25,16 @@ _NOTICE = (
     r"|enable javascript|subscribe to our|lorem ipsum"
     r"|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados"
 )
+# How a notice speaks: to its reader, of the page or work that it stands on, or with a year.
+_NOTICE_VOICE = (
+    r"(?iu)\b(?:we|our|your?|please|accept|agree|click|this (?:(?:web)?site|page|work|file|program|software)"
+    r"|copyright)\b|© ?\d{4}"
+)
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the line rules and of the verdict on a document."""
+    """The limits and patterns (in Java's dialect) of the line rules and of the verdict on a document."""
 
     notice_chars: int = 200
     menu_item_chars: int = 30
@@ -37,11 +42,15 @@ class QualityRules:
     max_lost_share: float = 1 / 3
     min_words: int = 50
     max_repeat_percent: int = 50
+    notice: str = _NOTICE
+    notice_voice: str = _NOTICE_VOICE
+    menu_item: str = _MENU_ITEM
 
     def failed_rule(self, line: Column) -> Column:
         """The name of the first rule that a line fails; null if it passes or is blank.
 
-        `boilerplate`: a legal or site notice of at most `notice_chars`.
+        `boilerplate`: at most `notice_chars` with a `notice` phrase and a second sign, since prose may
+        use the phrase too: it opens a sentence, or the line has the `notice_voice`.
         `navigation`: a lone menu item, or three or more that average under `menu_item_chars`.
         `punctuation`: no sentence ends in the line's second half, or more than two marks such as
         `#` and `!` make up over `max_noise_share` of it.
@@ -51,12 +60,15 @@ class QualityRules:
             count_of(_MENU_SEPARATOR, line) + 1,
             lambda items: (items >= 3) & (chars / items < self.menu_item_chars),
         )
+        # A line holds no line break, so one can mark where each phrase was.
+        opens_sentence = F.regexp_replace(line, self.notice, "\n").rlike(r"(?:^|[.!?|] )\W*\n")
+        is_notice = line.rlike(self.notice) & (opens_sentence | line.rlike(self.notice_voice))
         is_unfinished = ~F.right(line, (chars / 2).cast("int") + 1).rlike(_SENTENCE_END)
         is_noisy = count_of(_NOISE, line) > F.greatest(chars * self.max_noise_share, F.lit(2))
         return (
             F.when(~line.rlike(WORD), F.lit(None))
-            .when((chars <= self.notice_chars) & line.rlike(_NOTICE), "boilerplate")
-            .when(is_list | ((chars <= self.menu_item_chars) & line.rlike(_MENU_ITEM)), "navigation")
+            .when((chars <= self.notice_chars) & is_notice, "boilerplate")
+            .when(is_list | ((chars <= self.menu_item_chars) & line.rlike(self.menu_item)), "navigation")
             .when(is_unfinished | is_noisy, "punctuation")
         )
 

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from basketlift.llm.quality import apply_quality_rules
+from basketlift.llm.quality import QualityRules, apply_quality_rules
 from basketlift.llm.queries import quality_verdicts
 from tests.llm.support import DOCS, assert_clutter_is_kept, cluttered, numbered, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
@@ -45,6 +45,11 @@ def test_each_line_is_removed_for_the_rule_it_fails():
         "  Skip to content": "navigation",
         "": None,
         "Copyright 2020 Made Up Ltd. All rights reserved.": "boilerplate",
+        "Made Up Ltd. All rights reserved.": "boilerplate",
+        "Licensed under the Apache License, Version 2.0.": "boilerplate",
+        "We use cookies to improve this site.": "boilerplate",
+        "Most bakers use cookies to test a new oven.": None,
+        "The court found the privacy policy misleading.": None,
         "A heading without an end": "punctuation",
         "BUY!! NOW!! CHEAP!!": "punctuation",
         "win$$$ big### today***.": "punctuation",
@@ -61,6 +66,15 @@ def test_each_line_is_removed_for_the_rule_it_fails():
     assert row.kept
 
 
+def test_the_patterns_can_be_replaced():
+    rules = QualityRules(notice="(?i)diritti riservati", notice_voice="(?i)nostri", menu_item=r"^Avanti\.$")
+    text = "Tutti i nostri diritti riservati.\nAvanti.\nAll rights reserved.\nParla di diritti riservati."
+
+    (row,) = apply_quality_rules(frame([(1, text)], DOCS), rules).collect()
+
+    assert row.removed_lines == [(0, "boilerplate"), (1, "navigation")]
+
+
 def test_a_document_is_rejected_once_it_loses_over_a_third():
     good = prose(1, 100)
     texts = [good, *(f"{good}\n{'x' * (len(good) // 2 + more)}" for more in (-2, 2)), prose(1, 49)]
