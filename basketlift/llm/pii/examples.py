@@ -106,6 +106,11 @@ _VALUES = (
         ["Note: ", "name=", 'mode = "', "Subject: ", "said: "],
         ["~~~~~~~", "~~~~~~~~~~", "~~~~~_~~~~", "~~~~~~#"],
     ),
+    (
+        None,
+        ["sort key = ", "token = ", "password=", "secret: ", "api_key="],
+        ["~~~~~~~_~~", "~~~~_~~~~~_~~~", "~~~~~[#]", "~~~~.~~~~~~", "~~~_~~~~~()", "${~~~~~~}"],
+    ),
 )
 _PROSE = [" and then ", ". ", ", or ", " ", ".\n", " est le ", " und die ", " that the "]
 _VALUES_PER_TEXT = 2

@@ -40,6 +40,7 @@ _FORMATS = (
     r"^(?:A[KS]IA|gh[pousr]_|sk[-_]|xox[abp]-|AIza|eyJ)",
     r"(?i)@|[\[({]at[\])}]|dot[\])} ]",
     r"(?i)\.(?:png|jpe?g|gif|svg|webp)$",
+    r"^[A-Za-z_.]++(?:[\[(].*[\])])?\.?$|^\$\{",
 )
 _BEFORE = (r"""[=:] ?["']?$""", r"[\w+]$|\w[./-]$", r"[0-9)] $")
 _AFTER = (r"^\w|^[./-]\w", r"^ [0-9]")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.llm.pii.candidates import KINDS, candidates
 from basketlift.llm.pii.features import features
 from basketlift.llm.tables import bounded_sample
 from basketlift.models.linear import fit_logistic
+from basketlift.sources.files import read_text, write_text
 from basketlift.sources.scratch import materialize
 
 TRAINING_TEXTS = 6000
@@ -32,6 +34,17 @@ class SpanModel:
     probability_sql: str
     thresholds: Mapping[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to one small JSON file, on any file system that Spark reads."""
+        write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        """A saved model. Its SQL is run as it stands, so load only files that you trust."""
+        if (saved := read_text(spark, path)) is None:
+            raise FileNotFoundError(f"there is no span model at {path}")
+        return cls(**json.loads(saved))
+
 
 def fit_span_model(
     labelled: DataFrame, *, most_texts: int = TRAINING_TEXTS, trees: int = 12, depth: int = 6
