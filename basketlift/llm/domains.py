@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.columns import text_or_empty, words_of
-from basketlift.llm.tables import bounded_sample
+from basketlift.llm.tables import stratified_sample
 from basketlift.sources.scratch import materialize
 
 TRAINING_ROWS = 5000
@@ -30,14 +30,14 @@ class DomainClassifier:
     model: LogisticRegressionModel | None
 
     def classify(self, docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
-        """Per row, the value `carried`, `n_tokens` between white space and a `posterior` over `domains`."""
+        """Per row, the value `carried`, its `n_words` and a `posterior` over `domains`."""
         words = docs.select(carried.alias("carried"), words_of(text_or_empty(text_column)).alias("words"))
         if self.model is None:
             scored = words.withColumn("posterior", F.array_repeat(F.lit(1.0), len(self.domains)))
         else:
             scored = self.model.transform(_with_features(words))
             scored = scored.withColumn("posterior", vector_to_array(F.col("probability")))
-        return scored.select("carried", F.size("words").cast("long").alias("n_tokens"), "posterior")
+        return scored.select("carried", F.size("words").cast("long").alias("n_words"), "posterior")
 
 
 def fit_domain_classifier(
@@ -45,11 +45,11 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn `domain` from `text` on a sample of at most `most_rows` labelled rows.
 
-    Rows with a null text or another label than the given domains are ignored, and the classifier knows
-    only the domains that have an example in the sample.
+    Rows with a null text or another label than the given domains are ignored. Every domain that has a
+    labelled row is in the sample, and the classifier knows just those.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("domain").isin(*domains))
-    sample = materialize(bounded_sample(usable.select("text", "domain"), most_rows, "text"))
+    sample = materialize(stratified_sample(usable.select("text", "domain"), most_rows, "domain", "text"))
     known = sorted(row.domain for row in sample.select("domain").distinct().collect())
     if len(known) < 2:
         return DomainClassifier(tuple(known), None)

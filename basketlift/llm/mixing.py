@@ -18,10 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.domains import DomainClassifier
+from basketlift.llm.tables import attach
+from basketlift.operators.salting import across_all_partitions
 from basketlift.sources.scratch import materialize_table
+from basketlift.sources.tally import Tally
 
 log = logging.getLogger(__name__)
 
+# A document with more copies than this has them written by several tasks.
+COPIES_IN_PLACE = 64
+
 
 @dataclass(frozen=True)
 class Rates:
@@ -59,25 +65,38 @@ class Mix:
     classifier: DomainClassifier
     rates: Rates
     scored: DataFrame
-    luck: Column
-    text_column: str
+    key: Column
 
     def table(self) -> DataFrame:
         """Per fitted row: `doc_id`, `n_tokens`, `posterior` by domain, `rate` and the drawn `copies`."""
         domains = F.lit(list(self.classifier.domains)).cast("array<string>")
         by_domain = F.map_from_arrays(domains, "posterior").alias("posterior")
-        return self._drawn(self.scored).select("carried.doc_id", "n_tokens", by_domain, "rate", "copies")
+        return self._drawn().select("key.doc_id", "n_tokens", by_domain, "rate", "copies")
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """Each row as often as its `copies` say. Texts are classified again, which spares them a shuffle."""
-        carried = F.struct(F.struct("*").alias("row"), self.luck.alias("luck"))
-        drawn = self._drawn(self.classifier.classify(docs, carried, self.text_column))
-        repeated = drawn.select("carried.row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-        return repeated.select("row.*")
-
-    def _drawn(self, scored: DataFrame) -> DataFrame:
-        rated = scored.withColumn("rate", self.rates.of(F.col("posterior")))
-        return rated.withColumn("copies", F.floor(F.col("rate") + F.col("carried.luck")).cast("int"))
+        """Each row as often as its `copies` say; a row that the mix was not fitted on stays once."""
+        changed = self._drawn().groupBy("key").agg(F.max("copies").alias("copies")).where("copies <> 1")
+        tally = Tally(changed, most=F.max("copies"))
+        rows = docs.select(F.struct("*").alias("row"), self.key.alias("key"))
+        counted = attach(rows, F.col("key"), materialize_table(tally.rows), "copies", F.col("key"))
+        counted = counted.fillna({"copies": 1})
+        if (tally["most"] or 1) > COPIES_IN_PLACE:
+            is_few = F.col("copies") <= COPIES_IN_PLACE
+            counted = counted.where(is_few).unionByName(_dealt_out(counted.where(~is_few)))
+        return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+    def _drawn(self) -> DataFrame:
+        rated = self.scored.withColumn("rate", self.rates.of(F.col("posterior")))
+        luck = F.pmod("key.ticket", F.lit(2**32)) / 2**32
+        return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Each row's `copies` shared among the root of that many rows, which are spread over all tasks."""
+    pieces = rows.selectExpr("*", "int(ceil(sqrt(copies))) AS pieces")
+    pieces = pieces.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+    share = F.expr("int((copies + piece) div pieces)")
+    return across_all_partitions(pieces, "key", "piece").withColumn("copies", share).select(rows.columns)
 
 
 def fit_mix(
@@ -92,9 +111,11 @@ def fit_mix(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    n_tokens: Column | None = None,
 ) -> Mix:
     """Fit a rate to every document, so that the expected tokens per domain follow `weights`.
 
+    A document has `n_tokens`, such as a tokenizer's count; by default its words are its tokens.
     The mix aims at `total_tokens`, by default as many as there are. The weight of a domain that the
     classifier lacks goes to the others. Rates are nonnegative and have no upper bound unless `max_rate`
     sets one, so a scarce domain is repeated as often as its weight takes.
@@ -110,14 +131,17 @@ def fit_mix(
     """
     if min(weights.values(), default=0) < 0:
         raise ValueError("weights cannot be negative")
-    luck = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(2**32)) / 2**32
-    carried = F.struct(F.col(id_column).alias("doc_id"), luck.alias("luck"))
-    scored = materialize_table(classifier.classify(docs, carried, text_column))
+    ticket = F.xxhash64(F.lit(seed), id_column, text_column)
+    key = F.struct(F.col(id_column).alias("doc_id"), ticket.alias("ticket"))
+    given = F.lit(None) if n_tokens is None else F.coalesce(n_tokens, F.lit(0))
+    carried = F.struct(key.alias("key"), given.cast("long").alias("n_tokens"))
+    columns = "carried.key", "coalesce(carried.n_tokens, n_words) AS n_tokens", "posterior"
+    scored = materialize_table(classifier.classify(docs, carried, text_column).selectExpr(*columns))
     if unknown := [name for name, weight in weights.items() if weight and name not in classifier.domains]:
         log.warning("the classifier knows no %s, so their weight goes to the other domains", unknown)
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
     rates = _fit_rates(scored, shares, total_tokens, max_rate, tolerance, max_steps)
-    return Mix(classifier, rates, scored, luck, text_column)
+    return Mix(classifier, rates, scored, key)
 
 
 def _fit_rates(

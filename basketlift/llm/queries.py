@@ -19,16 +19,17 @@ from basketlift.llm.negatives import mine_hard_negatives
 from basketlift.llm.passages import remove_repeated_passages
 from basketlift.llm.pii.candidates import BASE_KINDS, KINDS
 from basketlift.llm.pii.examples import made_up_examples
-from basketlift.llm.pii.model import fit_span_model
+from basketlift.llm.pii.model import SpanModel, fit_span_model
 from basketlift.llm.pii.redaction import redact_personal_data
 from basketlift.llm.quality import apply_quality_rules
 from basketlift.llm.search import top_k
 from basketlift.llm.simhash import near_duplicate_groups
 from basketlift.llm.substrings import remove_repeated_substrings
-from basketlift.llm.tables import bounded_sample, read_table
+from basketlift.llm.tables import read_table, stratified_sample
 from basketlift.llm.tool_arguments import Schema
 from basketlift.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from basketlift.llm.vectors import is_finite
+from basketlift.sources.scratch import materialize_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOW_QUALITY = "low_quality"
@@ -43,9 +44,12 @@ URL_RULES = {
 }
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of its base spans, and all spans as `kind:start:end`."""
-    model = fit_span_model(made_up_examples(spark))
+def personal_data_spans(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document, the counts and a digest of its base spans, and all spans as `kind:start:end`.
+
+    The span model is the one saved at `model_path`, or else is fitted on generated examples.
+    """
+    model = SpanModel.load(spark, model_path) if model_path else fit_span_model(made_up_examples(spark))
     found = redact_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
 
     def listing(spans: Column) -> Column:
@@ -188,9 +192,11 @@ def corpus_classifier(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN
     A document labelled as good belongs to its language, and one labelled as bad to `LOW_QUALITY`.
     """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    sample = F.broadcast(bounded_sample(verdicts, most_rows, "doc_id"))
-    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
-    labelled = docs.select("doc_id", "text", "lang").join(sample, "doc_id").withColumn("domain", domain)
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
+    domains = docs.select("doc_id", "lang").join(verdicts, "doc_id").select("doc_id", domain)
+    known = materialize_table(domains.where(F.col("domain").isin(*DOMAIN_WEIGHTS)).distinct())
+    sample = F.broadcast(stratified_sample(known, most_rows, "domain", "doc_id"))
+    labelled = materialize_table(docs.select("doc_id", "text").join(sample, "doc_id"))
     return fit_domain_classifier(labelled, DOMAIN_WEIGHTS, most_rows)
 
 

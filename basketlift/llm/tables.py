@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.operators.salting import lookup_join, unused_name
@@ -56,6 +56,26 @@ def bounded_sample(rows: DataFrame, most_rows: int, *by: str) -> DataFrame:
     return drawn.orderBy(ticket).limit(most_rows)
 
 
+def stratified_sample(rows: DataFrame, most_rows: int, stratum: str, *by: str) -> DataFrame:
+    """A `bounded_sample` that leaves out none of the few non-null values of `stratum`, however rare.
+
+    A tenth of the sample is shared equally among them, and the rest by their numbers of rows.
+    """
+    sizes = dict(rows.groupBy(stratum).count().collect())
+    if (total := sum(sizes.values())) <= most_rows:
+        return rows
+    if most_rows < len(sizes):
+        raise ValueError(f"{most_rows} rows cannot stand for {len(sizes)} values of {stratum}")
+    least = max(most_rows // (10 * len(sizes)), 1)
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col(stratum)]
+    quota = least + F.floor(size / total * (most_rows - least * len(sizes)))
+    ticket, place = F.xxhash64(F.lit(most_rows), *by), unused_name("place", rows)
+    # A generous first draw keeps the rows that are ranked few, and all but surely more than the quota.
+    drawn = rows.where(F.pmod(ticket, size) < 2 * quota + 32)
+    ranked = drawn.withColumn(place, F.row_number().over(Window.partitionBy(stratum).orderBy(ticket)))
+    return ranked.where(F.col(place) <= quota).drop(place)
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Keep batches of long texts small in Python workers, unless the session has its own limit."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"

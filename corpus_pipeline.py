@@ -46,9 +46,14 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents so that each domain has its weight of the tokens."""
+    """Leave out and repeat documents so that each domain has its weight of the tokens.
+
+    They are counted as the last stage will deliver them, since languages differ in their tokens per word.
+    """
     classifier = corpus_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return fit_mix(docs, classifier, DOMAIN_WEIGHTS).resample(docs)
+    encoded = encode_texts(docs.select("doc_id", "text"), corpus_vocabulary(), packed=True)
+    n_tokens = F.expr("octet_length(token_ids) div 4")
+    return fit_mix(encoded, classifier, DOMAIN_WEIGHTS, n_tokens=n_tokens).resample(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.llm.domains import fit_domain_classifier
 from basketlift.llm.mixing import fit_mix
 from basketlift.llm.queries import DOMAIN_WEIGHTS, LOW_QUALITY, domain_mix
+from basketlift.llm.tables import stratified_sample
 from tests.llm.support import DOCS, cluttered, numbered, stored_rows
 from tests.support import assert_rows, frame
 
@@ -67,6 +68,38 @@ def test_a_domain_with_a_hundredth_of_the_tokens_reaches_its_weight(classifier):
     assert shares == pytest.approx([0.8, 0.2], abs=1e-3)
 
 
+def test_the_callers_token_counts_are_balanced_in_place_of_words(classifier):
+    docs = frame(numbered(text_of(n, "web" if n % 2 else "law") for n in range(200)), DOCS)
+    n_tokens = F.expr("CASE WHEN doc_id % 2 = 1 THEN 100 WHEN doc_id > 0 THEN 300 END")
+
+    found = fit_mix(docs, classifier, {"web": 1, "law": 1}, n_tokens=n_tokens).table().collect()
+
+    totals = [expected_tokens(found, domain) for domain in ("web", "law")]
+    assert totals == pytest.approx([(100 * 100 + 99 * 300) / 2] * 2, rel=0.01)
+
+
+def test_the_many_copies_of_one_document_are_written_by_many_tasks(classifier):
+    docs = frame([(None, text_of(0, "law")), *numbered(text_of(n, "web") for n in range(20))], DOCS)
+    mix = fit_mix(docs, classifier, {"web": 1, "law": 99}, total_tokens=500_000)
+
+    mixed = mix.resample(docs.union(frame([(-1, "not fitted")], DOCS)))
+
+    expected = [(row.doc_id,) for row in mix.table().collect() for _ in range(row.copies)]
+    assert_rows(mixed.select("doc_id"), [*expected, (-1,)])
+    largest = mixed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < expected.count((None,)) / 3
+
+
+def test_a_rare_domain_is_in_the_training_sample():
+    rows = [(text_of(n, "web"), "web") for n in range(3000)] + [(text_of(-1, "law"), "law")]
+    labelled = frame(rows, LABELLED)
+
+    sample = stratified_sample(labelled, 100, "domain", "text")
+
+    assert_rows(sample.groupBy("domain").count(), [("web", 94), ("law", 1)])
+    assert fit_domain_classifier(labelled, ["web", "law"], most_rows=100).domains == ("law", "web")
+
+
 def test_a_fit_that_runs_out_of_steps_fails_and_an_unknown_domain_is_named(classifier, caplog):
     with pytest.raises(ArithmeticError, match="not converged in 1 steps"):
         fit_mix(frame(numbered(CORPUS), DOCS), classifier, {"code": 1, "art": 1}, max_steps=1)

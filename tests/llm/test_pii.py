@@ -13,7 +13,7 @@ import pytest
 
 from basketlift.llm import queries
 from basketlift.llm.pii.examples import made_up_examples
-from basketlift.llm.pii.model import fit_span_model
+from basketlift.llm.pii.model import SpanModel, fit_span_model
 from basketlift.llm.pii.redaction import redact_personal_data
 from tests.llm.support import DOCS, assert_clutter_is_kept, cluttered, numbered, stored_rows
 from tests.support import assert_rows, frame, rows_of
@@ -85,6 +85,9 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(model):
         "See commit 9f8e7d6c5b4a39281a9f8e7d6c5b4a39281a0b1c for more.",
         "ISBN 978-3-16-148410-0 covers 1990-2015.",
         "Note: nothing here is private, at least for now.",
+        "primary key = customer_id",
+        "token = tokens[0]",
+        "password = settings.password",
     ]
 
     result = redact_personal_data(frame(numbered([*changed, *harmless, None]), DOCS), model)
@@ -120,11 +123,21 @@ def test_empty_tables(spark, model):
         fit_span_model(made_up_examples(spark, 0))
 
 
-def test_sample_documents(spark, sample_dir, model, monkeypatch):
-    monkeypatch.setattr(queries, "fit_span_model", lambda examples: model)
+def test_a_saved_model_comes_back_equal(spark, tmp_path, model):
+    path = str(tmp_path / "spans.json")
+    with pytest.raises(FileNotFoundError, match="no span model"):
+        SpanModel.load(spark, path)
+
+    model.save(spark, path)
+
+    assert SpanModel.load(spark, path) == model
+
+
+def test_sample_documents(spark, sample_dir, tmp_path, model):
+    model.save(spark, str(tmp_path / "spans.json"))
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
 
-    result = queries.personal_data_spans(spark, sample_dir)
+    result = queries.personal_data_spans(spark, sample_dir, str(tmp_path / "spans.json"))
 
     assert not re.search("Python|Exchange|UDF", result._jdf.queryExecution().executedPlan().toString())
     for name, *counts, digest, spans in rows_of(result):
