@@ -7,6 +7,8 @@ reach the shuffle of the exact join.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,25 @@ def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return materialize_table(reduced)
 
 
+def reduced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], then: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`then` of an inner join that does not shuffle the `rows` without a match. They must have no hot key.
+
+    If the table is too large to broadcast, the result is materialized, so `then` should drop what is bulky.
+    """
+    table, is_small = sized(table)
+    if is_small:
+        return then(rows.join(F.broadcast(table), list(keys)))
+
+    listed = unused_name("listed", table)
+    tally = Tally(table.withColumn(listed, F.lit(1)), keys=F.count("*"))
+    # As in `thin_out`, the scan needs a condition.
+    stored = materialize_table(tally.rows).where(F.col(listed) > 0).drop(listed)
+    with configured(rows.sparkSession, filter_settings(tally["keys"])):
+        return materialize_table(then(rows.join(stored.hint("merge"), list(keys))))
+
+
 def filter_settings(keys: int) -> dict[str, object]:
     """Settings under which Spark filters a join by this many keys; by itself it stops at 10 MB of them."""
     keys = max(keys, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators import reduction
-from basketlift.operators.reduction import filter_settings, thin_out
+from basketlift.operators.reduction import filter_settings, reduced_join, thin_out
 from basketlift.plans.study import SearchAdStudy
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tally import Tally, total_bytes
@@ -90,6 +90,18 @@ def test_reduction_is_an_exact_semi_join(request, monkeypatch, plan, wanted):
     assert_rows(result, [row for row in rows if row[0] is not None and row[0] in wanted])
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_a_reduced_join_shuffles_little_more_than_the_matched_rows(spark, shuffled_lines):
+    lines = materialize_table(spark.range(10_000).selectExpr("id", "timestamp_seconds(id) AS start_txn_time"))
+    notes = [(n, f"note {n}") for n in range(0, 10_000, 50)]
+    table = frame([*notes, notes[0], (None, "no key"), (-1, "no line")], "id long, _listed string")
+
+    joined = reduced_join(lines, table, ["id"], lambda rows: rows.where("hour(start_txn_time) >= 0"))
+
+    assert_rows(joined.select("id", "_listed"), [*notes, notes[0]])
+    assert len(notes) <= max(shuffled_lines) <= len(notes) + 300
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_the_filter_is_bounded_and_leaves_the_session_as_it_was(spark):
     before = {name: spark.conf.get(name) for name in filter_settings(1)}
