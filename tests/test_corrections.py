@@ -119,3 +119,21 @@ def test_a_corrected_week_cannot_be_skipped_until_it_is_restated(corrected):
 
     assert_rows(job.stored("publish").select("all_inc_sale", "all_net_inc_sale"), [(10, 6)])
     assert restate([job]) == [[]]
+    written = {str(file) for file, _ in file_versions(job.dataset.root).items() - before.items()}
+    redone = [stage for stage in STAGES if any(job.table(stage) in file for file in written)]
+    assert redone == ["control", "match", "history", "report", "publish"]
+
+
+def test_weeks_that_were_taken_to_different_stages_are_all_fresh_after_one_restatement(spark, tmp_path):
+    def job_of(weeks: list[date], folder: str, **tables: list[tuple]) -> LiftJob:
+        sources = write_sources(tmp_path / folder, small_retailer() | tables)
+        return search_ad_job(spark, sources, Weeks.of(weeks), str(tmp_path / "dataset"), TRACKING)
+
+    job_of([BUSY, QUIET], "first").store_targets()
+    job_of([BUSY], "first").run_only("control")
+    job = job_of([BUSY, QUIET], "corrected", customer_value=[("ann", day(-13), "HVMED")])
+
+    assert restate([job]) == [[BUSY, QUIET]]
+
+    assert_rows(job.stored("target").select("crn", "cvm"), [("ann", "HVMED")])
+    assert job.covered("control") == Weeks.of([BUSY]) and restate([job]) == [[]]
