@@ -31,6 +31,7 @@ from basketlift.llm.automata import ReferenceShard
 from basketlift.llm.columns import text_or_empty
 from basketlift.llm.minimizers import find_segments, without_hot_anchors
 from basketlift.llm.tables import attach, document_key, limit_arrow_batches, with_fields
+from basketlift.operators.reduction import reduced_join
 from basketlift.operators.salting import across_all_partitions, lookup_join, unused_name
 from basketlift.sources.scratch import materialize, materialize_table
 from basketlift.sources.tally import Tally
@@ -231,21 +232,23 @@ def _runs(stretches: DataFrame, *keys: str) -> DataFrame:
 
 
 def _cut(corpus: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the `text` of each run of words from `start` to `end`."""
+    """Add the `text` of each run of words from `start` to `end`. Texts without a run are not shuffled."""
 
     @F.arrow_udf("array<binary>")
     def excerpts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         found = map(_excerpts, *[column.to_pylist() for column in (texts, starts, ends)])
         return pa.array(found, pa.list_(pa.binary()))
 
+    def cut(texts: DataFrame) -> DataFrame:
+        return (
+            texts.withColumn("text", excerpts("text", "run.start", "run.end"))
+            .select(*_DOCUMENT, F.inline_outer(F.arrays_zip("run", "text")))
+            .select(*_DOCUMENT, "run.*", "text")
+        )
+
     run = F.struct(runs.drop(*_DOCUMENT).columns)
     wanted = runs.groupBy(*_DOCUMENT).agg(F.collect_list(run).alias("run"))
-    return (
-        lookup_join(corpus, wanted, _DOCUMENT, "inner", spread_by=_DOCUMENT)
-        .withColumn("text", excerpts("text", "run.start", "run.end"))
-        .select(*_DOCUMENT, F.inline_outer(F.arrays_zip("run", "text")))
-        .select(*_DOCUMENT, "run.*", "text")
-    )
+    return reduced_join(corpus, wanted, _DOCUMENT, cut)
 
 
 def _segments_of(

@@ -126,6 +126,11 @@ def test_brute_force_is_met_however_many_automata_are_broadcast(monkeypatch, win
     assert_exact(numbered(tangled_texts(window)), window, shard_words=500)
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_brute_force_is_met_when_texts_are_filtered_and_shuffled_to_their_runs():
+    assert_exact(numbered([*tangled_texts(3), *[prose(f"own {n}", 40) for n in range(100)], None]), 20)
+
+
 def test_very_long_texts_are_taken_whole():
     long = prose("long", 150_000)
 
