@@ -27,8 +27,8 @@ _NOTICE = (
 )
 # How a notice speaks: to its reader, of the page or work that it stands on, or with a year.
 _NOTICE_VOICE = (
-    r"(?iu)\b(?:we|our|your?|please|accept|agree|click|this (?:(?:web)?site|page|work|file|program|software)"
-    r"|copyright)\b|© ?\d{4}"
+    r"(?iu)\b(?:we|our|your?|please|accept|agree|click|copyright"
+    r"|this (?:(?:web)?site|page|work|file|program|software))\b|© ?\d{4}"
 )
 
 

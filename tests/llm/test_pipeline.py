@@ -68,13 +68,12 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
 
 
-# In the smaller sample, one long document more or less moves a share by several points.
-@pytest.mark.parametrize(("sample", "tolerance"), [("sf0.01", 0.07), ("sf0.1", 0.02)])
-def test_sample_documents_end_as_balanced_tokens(spark, sample, tolerance):
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_sample_documents_end_as_balanced_tokens(spark, sample):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], sample)
 
     tokens = corpus_pipeline.run(spark, folder).drop("token_ids").toPandas()
 
     assert tokens.round_trip.all() and len(tokens) > 400
     shares = tokens.groupby("lang").n_tokens.sum() / tokens.n_tokens.sum()
-    assert shares.to_dict() == pytest.approx({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, abs=tolerance)
+    assert shares.to_dict() == pytest.approx({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, abs=0.02)
