@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,8 +33,10 @@ _RECENT_RANGES = """
 """
 _RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES) + "]"
 
-# Each rank costs one step per batch, so batches are gathered until they hold this much text.
-_BATCH_BYTES = 6 * 2**20
+# A round of merges takes the pre-tokens of this much text; more would save steps and cost memory.
+_ROUND_BYTES = 2 * 2**20
+# Splitting and decoding need some twenty times their text in memory, and so take this much at a time.
+_SLICE_BYTES = 2**17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,9 +72,11 @@ def encode_texts(
     @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(vocabulary.value, pattern, merges.value), Decoder(vocabulary.value)
-        for ids in map(encoder.encode, _gathered(batches)):
+        for ids in encoder.encode_stream(batches):
             columns = [_pack(ids) if packed else ids] + ([decoder.decode(ids)] if decode else [])
             yield pa.StructArray.from_arrays(columns, list(fields))
+        # An executor keeps its idle workers, and Arrow would keep the peak memory of each.
+        pa.default_memory_pool().release_unused()
 
     return with_fields(docs, encode(text_or_empty(text_column)))
 
@@ -91,15 +96,12 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
     return rows.withColumn("decoded", decode(ids_column))
 
 
-def _gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= _BATCH_BYTES:
-            yield pa.concat_arrays(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_arrays(held)
+def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts, each whole, in slices of about `_SLICE_BYTES`."""
+    for texts in batches:
+        sizes = pc.binary_length(texts).to_numpy()
+        firsts = np.unique((sizes.cumsum() - sizes) // _SLICE_BYTES, return_index=True)[1]
+        yield from (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
 
 
 def _pack(lists: pa.ListArray) -> pa.Array:
@@ -120,7 +122,7 @@ class Decoder:
 
 
 class Encoder:
-    """Encodes batches of texts. Each distinct pre-token of a batch is merged once."""
+    """Encodes batches of texts in rounds. Each distinct pre-token of a round is merged once."""
 
     def __init__(
         self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, merges: np.ndarray | None = None
@@ -132,11 +134,34 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        return pa.chunked_array(self.encode_stream([texts]), pa.list_(pa.int32())).combine_chunks()
+
+    def encode_stream(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each text, in order and in small slices."""
+        held, size = [], 0
+        for texts in _slices(batches):
+            held.append(self._pre_tokens(texts))
+            if (size := size + texts.nbytes) >= _ROUND_BYTES:
+                yield from self._encode_round(held)
+                held, size = [], 0
+        if held:
+            yield from self._encode_round(held)
+
+    def _pre_tokens(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's pre-tokens, as numbers in a dictionary of the distinct ones."""
         has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
-        split = [pa.array(found, pa.binary()) for found in map(self._split, texts.to_pylist(), has_recent)]
-        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
+        split = pa.array(list(map(self._split, texts.to_pylist(), has_recent)), pa.list_(pa.binary()))
+        return pa.ListArray.from_arrays(split.offsets, split.values.dictionary_encode())
+
+    def _encode_round(self, slices: list[pa.ListArray]) -> Iterator[pa.ListArray]:
+        pieces = pa.concat_arrays([texts.values.dictionary for texts in slices]).dictionary_encode()
+        # Merging allocates through NumPy, which cannot reuse what Arrow has freed.
+        pa.default_memory_pool().release_unused()
+        encoded, first = self._encode_pieces(pieces.dictionary), 0
+        for texts in slices:
+            ids = encoded.take(pieces.indices[first:].take(texts.values.indices))
+            yield pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
+            first += len(texts.values.dictionary)
 
     def _split(self, text: str, has_recent: bool) -> list[str]:
         if not has_recent:

@@ -18,6 +18,7 @@ from basketlift.llm.arrays import ranges
 _NO_TOKEN = 2**31 - 1
 _LOW_HALF = 2**32 - 1
 _POSITIONS_PER_STEP = 4096
+_POSITIONS_QUEUED_AT_ONCE = 2**17
 
 
 class RankQueue:
@@ -79,11 +80,14 @@ class PartList:
         self._gaps = np.r_[0, np.cumsum(sizes + 1)]
         self._token = np.full(self._gaps[-1] + 1, _NO_TOKEN)
         self._token[ranges(self._gaps[:-1] + 1, sizes)] = byte_ids
-        self._pair_rank = self._rank_of(self._token, np.roll(self._token, -1))
+        length = len(self._token)
+        self._following, self._preceding = np.arange(1, length + 1), np.arange(-1, length - 1)
+        self._pair_rank = np.full(length, _NO_TOKEN, np.int32)
         self._queue = RankQueue(int(self._merged[:-1].max(initial=0)) + 1)
-        positions = np.arange(len(self._token))
-        self._enqueue(positions, self._pair_rank)
-        self._following, self._preceding = positions + 1, positions - 1
+        for first in range(0, length - 1, _POSITIONS_QUEUED_AT_ONCE):
+            starts = np.arange(first, min(first + _POSITIONS_QUEUED_AT_ONCE, length - 1))
+            self._pair_rank[starts] = ranks = self._rank_of(self._token[starts], self._token[starts + 1])
+            self._enqueue(starts, ranks)
 
     def merge_all(self) -> pa.ListArray:
         """Each pre-token's ids. The lowest-ranked pair merges first, and the leftmost of equals.

@@ -13,6 +13,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from basketlift.llm import bpe, merges
 from basketlift.llm.bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts
 from basketlift.llm.merges import RankQueue
 from basketlift.llm.queries import token_round_trip
@@ -68,6 +69,20 @@ def test_a_batch_without_any_pre_token_has_no_ids():
     assert Encoder(BYTES).encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize(("slice_bytes", "round_bytes"), [(1, 1), (50, 700), (700, 10**6)])
+def test_ids_do_not_depend_on_slices_and_rounds(monkeypatch, ranks, slice_bytes, round_bytes):
+    monkeypatch.setattr(bpe, "_SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(bpe, "_ROUND_BYTES", round_bytes)
+    monkeypatch.setattr(merges, "_POSITIONS_QUEUED_AT_ONCE", 7)
+    texts = ["", "", *[prose(seed, 1 + seed**2) for seed in range(20)], "", " ", ""]
+    batches = [pa.array(part, pa.string()) for part in (texts[:2], [], texts[2:15], texts[15:])]
+
+    slices = list(Encoder(ranks).encode_stream(batches))
+
+    assert len(slices) > len(batches)
+    assert pa.chunked_array(slices).to_pylist() == list(map(library_encoder(ranks).encode_ordinary, texts))
+
+
 def test_odd_texts_encode_like_the_library_and_decode_again(ranks):
     rng = random.Random(0)
     pieces = [*"aZé9٣ß中😀'.", "'s", "'LL", *" \t\n\r\x0b\x1c\x85\u00a0\u2028\u200b\0", "  ", "\u0301"]
