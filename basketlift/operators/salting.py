@@ -140,18 +140,22 @@ def fan_out_join(
 ) -> DataFrame:
     """An inner or left equi-join whose output is spread over all tasks, however many rows a key gives.
 
-    A small right side is broadcast to evenly dealt left rows. Otherwise both sides are counted, and if
-    a key would give more than `piece_rows` squared rows, they are cut into pieces that meet in a grid.
+    A right side that measures small is broadcast to evenly dealt left rows. Otherwise both sides are counted,
+    and if a key would give more than `piece_rows` squared rows, they are cut into pieces that meet in a grid.
     """
     keys, piece_rows = list(keys), piece_rows or FAN_OUT_PIECE_ROWS
     if _is_broadcast_by_spark(right):
-        return across_all_partitions(left).join(F.broadcast(right), keys, how)
+        # File sizes tell neither how well rows are compressed nor how many an explode makes of each.
+        # For the same reason, the hints below keep Spark from choosing a broadcast by itself.
+        right, size = _measured(right)
+        if size <= BROADCAST_BYTES:
+            return across_all_partitions(left).join(F.broadcast(right), keys, how)
     sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     output = F.expr("double(count_if(_is_left)) * greatest(count_if(NOT _is_left), 1) AS _output")
     if sides.groupBy(*keys).agg(output).where(F.col("_output") > piece_rows**2).isEmpty():
-        return across_all_partitions(left, *keys).join(right, keys, how)
+        return across_all_partitions(left, *keys).join(right.hint("merge"), keys, how)
     right, left = cut_into_pieces(right, left, keys, "_column", piece_rows)
     left, right = cut_into_pieces(left, right, [*keys, "_column"], "_row", piece_rows)
     cell = [*keys, "_row", "_column"]
-    joined = across_all_partitions(left, *cell).join(right, cell, how)
+    joined = across_all_partitions(left, *cell).join(right.hint("merge"), cell, how)
     return joined.drop("_row", "_column")

@@ -15,6 +15,7 @@ from basketlift.functions.conditions import (
 from basketlift.operators.containment import join_on_containment
 from basketlift.operators.patterns import is_valid_pattern, join_on_pattern
 from basketlift.operators.salting import fan_out_join
+from basketlift.sources.scratch import materialize_table
 
 # Where the 17-digit id that clicks carry sits in the feed's product_group_id.
 _ID_START, _ID_LENGTH = 7, 17
@@ -66,7 +67,7 @@ def covered_products(groups: DataFrame, listings: DataFrame, matching: str) -> D
     """
     patterns = _sought_paths(groups)
     texts = listings.selectExpr("product_id", f"{_BOTH_PATHS} AS (tree, text)")
-    found = _PATH_JOINS[matching](texts, patterns, "tree")
+    found = materialize_table(_PATH_JOINS[matching](texts, patterns, "tree"))
     group_paths = fan_out_join(found, patterns, ["tree", "pattern"], "inner")
     by_path = fan_out_join(group_paths, texts, ["tree", "text"], "inner")
     by_id = groups.where("product_id != ''").selectExpr(*_GROUP, "product_id", "'listed' AS status")

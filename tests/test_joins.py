@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import DAY, HOUR, SECOND
+from basketlift.operators import salting
 from basketlift.operators.bands import Band, with_reached
 from basketlift.operators.components import connected_components
 from basketlift.operators.containment import join_on_containment
@@ -133,3 +134,14 @@ def test_components_of_a_chain_a_hub_and_a_cycle_spread_over_batches():
 
     found = {frozenset(nodes) for _, nodes in rows_of(roots.groupBy("root").agg(F.collect_list("node")))}
     assert found == set(map(frozenset, [chain, ["hub", *spokes], ["", "é", "😀"], ["self"]]))
+
+
+@pytest.mark.parametrize(("copies", "is_broadcast"), [(2, True), (500, False)])
+def test_a_fan_out_measures_an_exploded_side_before_it_broadcasts(spark, monkeypatch, copies, is_broadcast):
+    monkeypatch.setattr(salting, "BROADCAST_BYTES", 1000)
+    exploded = spark.range(3).selectExpr("id", f"explode(sequence(0, {copies - 1})) AS copy")
+
+    joined = fan_out_join(spark.range(3), exploded, ["id"], "inner")
+
+    assert_rows(joined, [(key, copy) for key in range(3) for copy in range(copies)])
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
