@@ -3,6 +3,9 @@
 Candidates are cut into tiles of bounded size. Each query first searches the tile it falls in,
 which gives a radius, and then only those other tiles whose bounding box lies within that radius.
 Most queries need no second tile, so the work grows with the number of rows and not its square.
+
+With many axes, a grid has too many cells and its boxes rule out too little. Candidates are then
+dealt into tiles at random and each query searches all of them, which bounds a task but not the work.
 """
 
 from __future__ import annotations
@@ -16,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlift.operators.kernels import nearest_in_tile
-from basketlift.operators.salting import across_all_partitions, cut_into_pieces
-from basketlift.operators.tiles import Tiling, cut_into_tiles
+from basketlift.operators.salting import across_all_partitions, broadcast_if_small, cut_into_pieces
+from basketlift.operators.tiles import cut_into_tiles
 from basketlift.sources.scratch import materialize
 
 TILE_ROWS = 8192
+# Every further axis doubles the cells of a cut.
+MOST_GRID_AXES = 6
 
 _ROW = ("id", "point", "scale")
 _FOUND = "neighbour string, place int, distance double, kth_distance double, exact binary"
@@ -48,20 +53,27 @@ class NearestJoin:
         queries = queries.select(*self.block, *_ROW, F.lit(True).alias("is_query"))
         candidates = candidates.select(*self.block, *_ROW, F.lit(False).alias("is_query"))
         sizes = queries.union(candidates).groupBy(*self.block, "is_query").count()
-        if sizes.where(f"count > if(is_query, {_QUERY_TILES}, 1) * {self.tile_rows}").isEmpty():
-            found = self.search_groups(queries, candidates, self.block)
-        else:
-            found = self._search_tiles(queries, candidates)
-        return found.select(*self.block, "id", "place", "neighbour", "distance")
-
-    def _search_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        # Spark applies this limit before the shuffle, so a very common point costs nothing.
-        turn = F.row_number().over(Window.partitionBy(*self.block, "point").orderBy("id"))
-        useful = candidates.withColumn("turn", turn).where(F.col("turn") <= self.k).drop("turn")
+        crowded = sizes.where(f"count > if(is_query, {_QUERY_TILES}, 1) * {self.tile_rows}")
+        block, output = list(self.block), [*self.block, "id", "place", "neighbour", "distance"]
+        if crowded.isEmpty():
+            return self.search_groups(queries, candidates, block).select(*output)
+
+        crowded = broadcast_if_small(crowded.select(*block))
+        small = [rows.join(crowded, block, "left_anti") for rows in (queries, candidates)]
+        large = [rows.join(crowded, block, "left_semi") for rows in (queries, candidates)]
+        search = self._search_near_tiles if len(self.weights) <= MOST_GRID_AXES else self._search_all_tiles
+        return self.search_groups(*small, block).select(*output).union(search(*large).select(*output))
+
+    def _search_all_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        useful = materialize(self._useful(candidates))
+        points, routed = cut_into_pieces(useful, queries, self.block, "tile", self.tile_rows)
+        return self._closest(self._visit(routed, points))
+
+    def _search_near_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         tiling = cut_into_tiles(
-            self._located(useful), self.block, len(self.weights), self.tile_rows, self.k
+            self._located(self._useful(candidates)), self.block, len(self.weights), self.tile_rows, self.k
         )
-        home = self._visit(tiling.home_tiles(self._located(queries)), tiling)
+        home = self._visit(tiling.home_tiles(self._located(queries)), tiling.points)
         if not tiling.levels:
             return home
 
@@ -70,18 +82,26 @@ class NearestJoin:
         unsure = once.selectExpr(*queries.columns, "tile AS home", "kth_distance AS radius")
         margin = _FLOAT_MARGIN * float(max(self.weights))
         others = tiling.tiles_in_reach(self._located(unsure), margin).where("tile != home")
+        return self._closest(home.unionByName(self._visit(others, tiling.points)))
+
+    def _useful(self, candidates: DataFrame) -> DataFrame:
+        # Spark applies this limit before the shuffle, so a very common point costs nothing.
+        turn = F.row_number().over(Window.partitionBy(*self.block, "point").orderBy("id"))
+        return candidates.withColumn("turn", turn).where(F.col("turn") <= self.k).drop("turn")
+
+    def _closest(self, found: DataFrame) -> DataFrame:
+        """Merge each query's findings from several tiles."""
         closest_first = Window.partitionBy(*self.block, "id").orderBy("exact", "neighbour")
         return (
-            home.unionByName(self._visit(others, tiling))
-            .withColumn("place", F.row_number().over(closest_first))
+            found.withColumn("place", F.row_number().over(closest_first))
             .where(F.col("place") <= self.k)
             .withColumn("place", F.col("place") - 1)
         )
 
-    def _visit(self, routed: DataFrame, tiling: Tiling) -> DataFrame:
+    def _visit(self, routed: DataFrame, tiled: DataFrame) -> DataFrame:
         """Search each query's `tile`. A tile that many queries visit is copied to several tasks."""
         keys = [*self.block, "tile"]
-        queries, points = (rows.select(*keys, *_ROW, "is_query") for rows in (routed, tiling.points))
+        queries, points = (rows.select(*keys, *_ROW, "is_query") for rows in (routed, tiled))
         pieces = cut_into_pieces(materialize(queries), points, keys, "piece", _QUERY_TILES * self.tile_rows)
         return self.search_groups(*pieces, [*keys, "piece"])
 

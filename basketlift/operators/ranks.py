@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.running import running_by_value
-from basketlift.operators.salting import lookup_join
+from basketlift.operators.salting import lookup_join, measures_small, salted_join
 from basketlift.sources.scratch import materialize_table
 
 FEW_FEATURES = 4
@@ -42,18 +42,24 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     for axis in axes:
         of_axis = ranks.where(f"_axis = {axis}").drop("_axis").toDF("_key", f"_point{axis}", f"_scale{axis}")
         keyed = ranked.withColumn("_key", F.struct(*keys, values[axis]))
-        ranked = lookup_join(keyed, of_axis, ["_key"], "inner", spread_by=rows.columns)
+        ranked = _with_ranks(keyed, of_axis, ["_key"], spread_by=rows.columns)
     arrays = [F.array(*[f"_{name}{axis}" for axis in axes]).alias(name) for name in ("point", "scale")]
     return ranked.select(*rows.columns, *arrays)
 
 
+def _with_ranks(rows: DataFrame, ranks: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    # Ranks compress so well that files within Spark's broadcast limit can fill the driver's memory.
+    join = lookup_join if measures_small(ranks) else salted_join
+    return join(rows, ranks, on, "inner", spread_by=spread_by)
+
+
 def _looked_up_at_once(rows: DataFrame, keys: Sequence[str], values: Column, ranks: DataFrame) -> DataFrame:
     # The number is stored, so a task that is run again reads the same one.
     numbered = materialize_table(rows.withColumn("_row", F.monotonically_increasing_id()))
     cells = numbered.select("_row", *keys, F.posexplode(values).alias("_axis", "_value"))
     keyed = cells.select("_row", "_axis", F.struct(*keys, "_value").alias("_key"))
     return (
-        lookup_join(keyed, ranks, ["_axis", "_key"], "inner", spread_by=["_row"])
+        _with_ranks(keyed, ranks, ["_axis", "_key"], spread_by=["_row"])
         .groupBy("_row")
         .agg(F.expr("sort_array(collect_list(struct(_axis, _point, _scale))) AS _ranks"))
         .join(numbered, "_row")

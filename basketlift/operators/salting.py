@@ -20,6 +20,7 @@ LOOKUP_PIECE_ROWS = 100_000
 FAN_OUT_PIECE_ROWS = 512
 
 _COUNTED_PER_PIECE = 1000
+_MOST_COMPRESSION = 32
 _SIZES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -52,10 +53,20 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, _SIZES[rows]
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def measures_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast, by its size in memory and not by that of its files."""
+    if _estimated_bytes(table) * _MOST_COMPRESSION <= BROADCAST_BYTES:
+        return True
+    return table.select(total_bytes(table)).first()[0] <= BROADCAST_BYTES
+
+
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether the sizes of its files put a side within the session's own limit, with no need to measure."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sized(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -102,7 +113,8 @@ def salted_join(
     cut = rows.join(hot, keys, "left").withColumn(piece, dealt).drop(pieces)
     hot_pieces = hot.select(*keys, F.explode(F.sequence(F.lit(0), F.col(pieces) - 1)).alias(piece))
     copied = table.join(hot_pieces, keys, "left").fillna({piece: 0})
-    return cut.join(copied, [*keys, piece], how).drop(piece)
+    # Without the hint, Spark broadcasts a table with small files once it finds that no key is hot.
+    return cut.join(copied.hint("merge"), [*keys, piece], how).drop(piece)
 
 
 def cut_into_pieces(

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from basketlift.operators import projections
+from basketlift.operators import nearest, projections, salting
+from basketlift.operators.nearest import NearestJoin
 from basketlift.operators.projections import ProjectionJoin
+from basketlift.operators.ranks import percentile_ranks
 from basketlift.plans.weekly import wide_feature_match
 from basketlift.stages.cohorts import window_features
-from tests.support import assert_same, frame, stated
+from tests.support import assert_rows, assert_same, frame, stated
 
 POINTS = "week int, id string, point array<long>, scale array<long>"
 FEATURES, SCALE = 24, 1000
@@ -90,3 +93,33 @@ def test_sample_targets_get_nearly_nearest_controls_on_twenty_two_features(spark
             excess += list(chosen - apart.min(axis=1))
     assert list(pairs.columns) == ["crn_0", "dist_0"] and len(excess) == len(pairs)
     assert np.mean(np.array(excess) < 1e-9) >= 0.9 and max(excess) <= 0.1
+
+
+def test_ranks_in_small_files_are_shuffled_if_they_are_large_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(salting, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("basketlift.operators.ranks.salted_join", shuffled := Mock(wraps=salting.salted_join))
+    rows = spark.range(20).selectExpr("1 AS week", *[f"id AS {name}" for name in "abcde"])
+
+    ranked = percentile_ranks(rows, ["week"], list("abcde")).selectExpr("a", "point[4] / scale[4]")
+
+    assert_rows(ranked, [(n, (n + 1) / 20) for n in range(20)])
+    shuffled.assert_called_once()
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_piece#" in line]
+
+
+def test_the_exact_search_lays_no_grid_over_many_features(monkeypatch):
+    """Halving each of these axes once would give 2^24 cells."""
+    monkeypatch.setattr(nearest, "cut_into_tiles", None)
+    weeks = {1: (correlated(7, 300), correlated(8, 400)), 2: (correlated(9, 5), correlated(10, 20))}
+    queries, candidates = (table(weeks[1][side]).union(table(weeks[2][side], week=2)) for side in (0, 1))
+
+    found = NearestJoin(["week"], [Fraction(1)] * FEATURES, k=2, tile_rows=64)(queries, candidates)
+
+    expected = [
+        (week, str(query), place, name, distance / SCALE)
+        for week, sides in weeks.items()
+        for query, apart in enumerate(distances(*sides).tolist())
+        for place, (distance, name) in enumerate(sorted((d, str(n)) for n, d in enumerate(apart))[:2])
+    ]
+    assert_same(found, frame(expected, "week int, id string, place int, neighbour string, distance double"))
