@@ -145,3 +145,13 @@ def test_a_fan_out_measures_an_exploded_side_before_it_broadcasts(spark, monkeyp
 
     assert_rows(joined, [(key, copy) for key in range(3) for copy in range(copies)])
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+@pytest.mark.parametrize(("task_rows", "tasks"), [(1000, 21), (15_000, 2)])
+def test_the_tasks_of_a_fan_out_follow_the_size_of_its_output(spark, task_rows, tasks):
+    left, right = (spark.range(2000).selectExpr("id % 200 AS key", f"id AS {name}") for name in "ab")
+
+    joined = fan_out_join(left, right, ["key"], "left", task_rows=task_rows)
+
+    counts = joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert len(counts) == tasks and sum(counts) == 20_000 and max(counts) <= 2 * task_rows
