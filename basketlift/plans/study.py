@@ -42,10 +42,12 @@ from basketlift.stages.catalog import expand_groups, invalid_patterns, listing_p
 from basketlift.stages.checksums import WeeklyChecksums
 from basketlift.stages.clicks import click_details, flag_product_clicks, resolve_clicks
 from basketlift.stages.cohorts import (
+    CUSTOMER_WEEK,
     LONGEST_LOOKBACK_DAYS,
     campaign_weeks,
     control_members,
     held_out_weeks,
+    in_weeks_of,
     target_members,
     week_segments,
     window_features,
@@ -54,7 +56,7 @@ from basketlift.stages.cohorts import (
     with_window_features,
 )
 from basketlift.stages.lift import lift_per_customer, paired_spend, reported_rates, weekly_report
-from basketlift.stages.matching import match_nearest, rank_columns, rank_pool, unknown_segments
+from basketlift.stages.matching import match_nearest, pair_members, rank_columns, rank_pool, unknown_segments
 from basketlift.stages.purchases import (
     active_holders,
     click_weeks,
@@ -252,6 +254,11 @@ class Study(ABC):
         """Every customer's spend per week and channel."""
         return materialize_table(spend_by_week(self.daily_spend()))
 
+    def spend_of(self, customers: DataFrame) -> DataFrame:
+        """The `week_spend` of some (`ref_dt`, `crn`) alone, for which no other week is added up."""
+        weekly = self.week_spend if self.holds("week_spend") else spend_by_week(self.daily_spend())
+        return materialize_table(in_weeks_of(weekly, customers).join(customers, CUSTOMER_WEEK, "left_semi"))
+
     @step
     def segments(self) -> DataFrame:
         """Every scored customer's value segment per week."""
@@ -315,7 +322,7 @@ class Study(ABC):
     @step
     def history(self) -> DataFrame:
         """What both customers of each pair spent."""
-        return paired_spend(self.pairs, self.week_spend, self.treated, self.bucketed)
+        return paired_spend(self.pairs, self.spend_of(pair_members(self.pairs)), self.treated, self.bucketed)
 
     @step
     def lift(self) -> DataFrame:

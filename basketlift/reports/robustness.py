@@ -35,7 +35,10 @@ def placebo_lift(
     spark: SparkSession, data_dir: str, draws: int = 5, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per week, how often placebo draws find lift where nobody was treated; well over 5% means bias."""
-    trials = map_concurrently(spark, partial(placebo, scope.study(spark, data_dir)), range(draws))
+    study = scope.study(spark, data_dir)
+    # Every draw takes both its sides from the controls.
+    study.week_spend = study.spend_of(study.cohorts.where("NOT is_target"))
+    trials = map_concurrently(spark, partial(placebo, study), range(draws))
     return (
         reduce(DataFrame.union, trials)
         .groupBy("ref_dt")

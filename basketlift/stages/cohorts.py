@@ -97,6 +97,12 @@ def join_weekly(rows: DataFrame, other: DataFrame, how: str = "inner", bucketed:
     return rows.join(renamed, F.expr("crn = _crn AND datediff(ref_dt, _week) = 0"), how).drop("_week", "_crn")
 
 
+def in_weeks_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose `ref_dt` occurs in `other`. The rest go at the scan, ahead of any shuffle."""
+    # One row per week, so the calendar bounds the broadcast.
+    return rows.join(F.broadcast(other.select("ref_dt").distinct()), "ref_dt", "left_semi")
+
+
 def with_segment(members: DataFrame, segments: DataFrame, bucketed: bool = False) -> DataFrame:
     """Add the week's segment `cvm`. Customers without one drop out."""
     return join_weekly(members, segments.select(*CUSTOMER_WEEK, "cvm"), bucketed=bucketed)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
-from tests.support import assert_same, small_retailer, stated, write_sources
+from tests.support import assert_rows, assert_same, day, frame, small_retailer, stated, write_sources
 
 
 @pytest.fixture
@@ -22,3 +23,16 @@ def test_click_details_are_stored_without_a_shuffle_by_week(spark, retailer, dat
         stored = job.replace_weeks("click_products", job.study.weekly_click_products)
 
     assert_same(stored.drop("ref_dt"), stated(retailer, "click_products"))
+
+
+def test_the_history_adds_up_only_the_spend_of_its_pairs(spark, retailer):
+    study = SearchAdStudy.open(spark, retailer)
+    pairs = [(day(-14), "ann", "bob"), (day(-14), "no sales", "bob")]
+    study.pairs = frame(pairs, "ref_dt date, crn string, crn_0 string")
+    study.treated = study.pairs.drop("crn_0")
+
+    spent = study.history.select("crn", "crn_total_spend", "crn0_total_spend")
+
+    assert_rows(spent, [("ann", 30, 20), ("no sales", None, 20)])
+    assert not study.holds("week_spend")
+    assert_rows(study.spend_of(study.treated).select("ref_dt", "crn"), [(day(-14), "ann")])
