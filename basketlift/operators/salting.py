@@ -124,21 +124,21 @@ def cut_into_pieces(
 
     Both sides gain the column `piece`; joining or grouping on it as well as on `keys` brings
     every row together with all its partners exactly once. Small keys stay in piece 0.
-    `rows` is read twice.
+    `rows` is read up to three times, and only those of large keys are stored.
     """
     keys = list(keys)
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
     large, size = _measured(counted.where("_pieces > 1"))
     if not size:
         return rows.withColumn(piece, F.lit(0)), partners.withColumn(piece, F.lit(0))
-    # The ticket separates even identical rows. It is stored, so a retried task reads the same one.
-    rows = materialize(rows.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id())))
-    number = F.expr("pmod(_ticket, coalesce(_pieces, 1))")
-    cut = rows.join(broadcast_if_small(large), keys, "left").withColumn(piece, number)
+    large = broadcast_if_small(large)
+    # The ticket separates even identical rows. Its piece is stored, so a retried task reads the same one.
+    ticket = F.xxhash64(F.monotonically_increasing_id())
+    cut = materialize(rows.join(large, keys).withColumn(piece, F.pmod(ticket, "_pieces")).drop("_pieces"))
     # Chance can leave a piece empty, and a partner copied there would seem to have no match.
-    filled = cut.where("_pieces > 1").select(*keys, piece).distinct()
+    filled = cut.select(*keys, piece).distinct()
     copied = partners.join(broadcast_if_small(filled), keys, "left").fillna({piece: 0})
-    return cut.drop("_pieces", "_ticket"), copied
+    return rows.join(large, keys, "left_anti").withColumn(piece, F.lit(0)).unionByName(cut), copied
 
 
 def across_all_partitions(rows: DataFrame, *keys: Column | str) -> DataFrame:

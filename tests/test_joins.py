@@ -14,6 +14,7 @@ from basketlift.operators.components import connected_components
 from basketlift.operators.containment import join_on_containment
 from basketlift.operators.salting import broadcast_if_small, cut_into_pieces, fan_out_join
 from basketlift.operators.spans import FEW_SPANS, join_spans, label_periods
+from basketlift.sources.scratch import materialize
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -155,3 +156,19 @@ def test_the_tasks_of_a_fan_out_follow_the_size_of_its_output(spark, task_rows,
 
     counts = joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
     assert len(counts) == tasks and sum(counts) == 20_000 and max(counts) <= 2 * task_rows
+
+
+def test_one_hot_key_does_not_have_every_row_stored(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(salting, "materialize", recorded)
+    rows = spark.range(1000).selectExpr("if(id < 100, 0, nullif(id, 999)) AS key", "id")
+
+    cut, _ = cut_into_pieces(rows, rows.limit(1), ["key"], "piece", 20)
+
+    assert_rows(cut.drop("piece"), rows_of(rows))
+    assert max(table.count() for table in stored) == 100
