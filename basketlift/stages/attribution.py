@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, reach, reached
-from basketlift.operators.salting import fan_out_join, lookup_join
+from basketlift.operators.salting import fan_out_join
 from basketlift.sources.scratch import materialize
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
@@ -133,14 +133,14 @@ def _meet(
     """Each card's first and last purchase per slot, beside the exposure of the card's holders.
 
     Exposure is brought to the cards, so that only exposed customers' purchases travel further.
+    The catalog bounds even a store card's rows in a slot, so the join needs no search for hot keys.
     """
     bought = (
         at_purchase_time(lines)
         .groupBy("lylty_card_nbr", band.slot(F.col("at")).alias("slot"), *by)
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
     )
-    exposed = exposure.join(holders, "crn")
-    return lookup_join(bought, exposed, ["lylty_card_nbr", "slot"], "inner", spread_by=[*by, "first_at"])
+    return bought.join(exposure.join(holders, "crn"), ["lylty_card_nbr", "slot"])
 
 
 def _any_reached(kind: str) -> Column:

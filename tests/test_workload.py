@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import pytest
 
+from basketlift.operators.bands import Band
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
-from tests.support import assert_rows, assert_same, day, frame, small_retailer, stated, write_sources
+from basketlift.stages.attribution import classify_responders
+from tests.support import assert_rows, assert_same, day, frame, moment, small_retailer, stated, write_sources
+
+CLICKS = "crn string, time_utc timestamp, segment string, is_product boolean"
+LINES = "lylty_card_nbr string, start_txn_time timestamp, article_nbr string"
+HOLDERS = "lylty_card_nbr string, crn string"
+GROUP_ARTICLES = "group_id string, article_nbr string"
 
 
 @pytest.fixture
@@ -36,3 +43,21 @@ def test_the_history_adds_up_only_the_spend_of_its_pairs(spark, retailer):
     assert_rows(spent, [("ann", 30, 20), ("no sales", None, 20)])
     assert not study.holds("week_spend")
     assert_rows(study.spend_of(study.treated).select("ref_dt", "crn"), [(day(-14), "ann")])
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_responders_are_classed_in_one_pass_over_the_lines(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = frame([("card", moment(hours=1), str(n)) for n in range(50)], LINES).mapInArrow(counted, LINES)
+    clicks, holders = frame([("ann", moment(), "tea", True)], CLICKS), frame([("card", "ann")], HOLDERS)
+
+    found = classify_responders(clicks, lines, holders, frame([("tea", "1")], GROUP_ARTICLES), Band.hours(2))
+
+    assert_rows(found, [(day(0), "ann", "direct")])
+    assert read.value == 50
