@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from basketlift.operators import kernels
@@ -211,3 +212,21 @@ def test_approximate_controls_are_nearly_the_nearest(spark, data_dir):
     assert sorted(row[:2] for row in result) == sorted(best)
     assert all(best[row[:2]] - 1e-9 <= row[3] <= best[row[:2]] + 0.1 for row in result)
     assert sum(row[3] <= 1.1 * best[row[:2]] + 1e-9 for row in result) >= 0.95 * len(result)
+
+
+@pytest.mark.parametrize(("k", "batch_rows"), [(1, 3), (3, 7), (3, 10_000)])
+def test_tiles_are_searched_alike_however_batches_hold_or_cut_them(k, batch_rows):
+    rows = [(*row, True) for row in QUERIES] + [(*row, False) for row in CANDIDATES]
+    rows += [(None, "query", [0, 0, 0], [2, 1, 1], True), (None, "other scale", [1, 0, 0], [2, 1, 1], False)]
+    order = [(name, "ascending") for name in ("block", "is_query", "id")]
+    batches = arrow_table(rows, f"{POINTS}, is_query boolean").sort_by(order).to_batches(batch_rows)
+
+    found = pa.Table.from_batches(kernels.nearest_in_tiles(batches, ["block"], WEIGHTS, k))
+
+    expected = [
+        (*query[:2], place, name, math.sqrt(square))
+        for query in QUERIES
+        for place, (square, name) in enumerate(ranked_candidates(query)[:k])
+    ]
+    columns = ["block", "id", "place", "neighbour", "distance"]
+    assert_rows(found.select(columns), [*expected, (None, "query", 0, "other scale", 0.2)])
