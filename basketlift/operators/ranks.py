@@ -13,6 +13,8 @@ from basketlift.sources.scratch import materialize_table
 
 FEW_FEATURES = 4
 
+_LOOKUP = ("_value", "_key")
+
 
 def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Rank numeric features within each key; feature `i` ranks `point[i] / scale[i]`.
@@ -22,16 +24,15 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     Up to `FEW_FEATURES` are looked up one by one, so that one with few values costs no shuffle, and more
     are looked up all at once. A common value, such as no spend, is split. `rows` is read more than once.
     """
-    values = [F.col(name).cast("double").alias("_value") for name in features]
+    values = [F.col(name).cast("double") for name in features]
     cells = rows.select(*keys, F.posexplode(F.array(*values)).alias("_axis", "_value"))
     counted = running_by_value(
         cells, [*keys, "_axis"], "_value", tied=F.col("_value").isNotNull().cast("long")
     )
-    # A struct matches on null fields, where plain join keys would not.
     ranks = materialize_table(
-        counted.select(
+        _with_lookup(counted, keys, F.col("_value")).select(
             "_axis",
-            F.struct(*keys, "_value").alias("_key"),
+            *_LOOKUP,
             F.expr("if(tied = 0, 0, 2 * tied_before + tied + 1) AS _point"),
             F.expr("greatest(2 * tied_total, 1) AS _scale"),
         )
@@ -40,9 +41,10 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
         return _looked_up_at_once(rows, keys, F.array(*values), ranks)
     ranked, axes = rows, range(len(features))
     for axis in axes:
-        of_axis = ranks.where(f"_axis = {axis}").drop("_axis").toDF("_key", f"_point{axis}", f"_scale{axis}")
-        keyed = ranked.withColumn("_key", F.struct(*keys, values[axis]))
-        ranked = _with_ranks(keyed, of_axis, ["_key"], spread_by=rows.columns)
+        of_axis = ranks.where(f"_axis = {axis}").drop("_axis")
+        named = of_axis.toDF(*_LOOKUP, f"_point{axis}", f"_scale{axis}")
+        keyed = _with_lookup(ranked, keys, values[axis])
+        ranked = _with_ranks(keyed, named, _LOOKUP, spread_by=rows.columns)
     arrays = [F.array(*[f"_{name}{axis}" for axis in axes]).alias(name) for name in ("point", "scale")]
     return ranked.select(*rows.columns, *arrays)
 
@@ -53,13 +55,22 @@ def _with_ranks(rows: DataFrame, ranks: DataFrame, on: Sequence[str], spread_by:
     return join(rows, ranks, on, "inner", spread_by=spread_by)
 
 
+def _with_lookup(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Add the `_LOOKUP` columns, which are never null and so match where plain join keys would not.
+
+    The value leads and stays out of the struct, because Spark sorts quickly only by a plain first key.
+    """
+    key = F.struct(*keys, value.isNull().alias("_is_null"))
+    return rows.withColumn("_key", key).withColumn("_value", F.coalesce(value, F.lit(0.0)))
+
+
 def _looked_up_at_once(rows: DataFrame, keys: Sequence[str], values: Column, ranks: DataFrame) -> DataFrame:
     # The number is stored, so a task that is run again reads the same one.
     numbered = materialize_table(rows.withColumn("_row", F.monotonically_increasing_id()))
     cells = numbered.select("_row", *keys, F.posexplode(values).alias("_axis", "_value"))
-    keyed = cells.select("_row", "_axis", F.struct(*keys, "_value").alias("_key"))
+    keyed = _with_lookup(cells, keys, F.col("_value")).select("_row", "_axis", *_LOOKUP)
     return (
-        _with_ranks(keyed, ranks, ["_axis", "_key"], spread_by=["_row"])
+        _with_ranks(keyed, ranks, [*_LOOKUP, "_axis"], spread_by=["_row"])
         .groupBy("_row")
         .agg(F.expr("sort_array(collect_list(struct(_axis, _point, _scale))) AS _ranks"))
         .join(numbered, "_row")

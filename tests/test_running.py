@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 
 import pandas as pd
@@ -110,3 +111,13 @@ def test_histogram_edges_and_single_values():
         result.select("key", "bin", "count"),
         [(key, n + 1, count) for key in counts for n, count in enumerate(counts[key])],
     )
+
+
+def test_shuffled_ranks_are_sorted_by_the_plain_value_and_keep_null_apart_from_zero(nothing_broadcast):
+    values = [None, 0.0, -0.0, 1.0, float("nan")]
+    table = frame([(None, n, value) for n, value in enumerate(values)], "key string, n int, a double")
+
+    ranked = percentile_ranks(table, ["key"], ["a"]).selectExpr("n", "point[0] / scale[0]")
+
+    assert_rows(ranked, enumerate([0, 0.375, 0.375, 0.75, 1]))
+    assert re.search(r"SortMergeJoin \[[a-z(]*_value#", ranked._jdf.queryExecution().sparkPlan().toString())
