@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, reach, reached
 from basketlift.operators.salting import fan_out_join
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize, materialize_table
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
 
@@ -84,13 +84,13 @@ def direct_purchases(
     This closes a triangle of customer, group and article, and either order of joins can explode: a
     script clicks thousands of groups, and a staple lies in thousands of groups. Most customers'
     purchases are tried against the few groups they clicked. Those of busy clickers are tried against
-    the groups of the article, which the catalog bounds. `purchases` is read twice, and a group with
-    several texts may repeat a row.
+    those groups of the article that any of them clicked, which the catalog bounds. `purchases` is read
+    more than once, and a group with several texts may repeat a row.
     """
     clicker = ["crn", "slot"]
     product_clicks = at_click_time(clicks.where("is_product")).withColumnRenamed("segment", "group_id")
     clicked = materialize(reach(product_clicks, ["crn", "group_id"], band, group=F.lit(True)))
-    busy = clicked.groupBy(*clicker).count().where(F.col("count") > FEW_GROUPS)
+    busy = materialize_table(clicked.groupBy(*clicker).count().where(F.col("count") > FEW_GROUPS))
     slotted = purchases.withColumn("slot", band.slot(F.col(instants[0])))
     in_band, output = reached("group", *instants), [*purchases.columns, "group_id"]
     from_clicks = (
@@ -98,9 +98,13 @@ def direct_purchases(
         .where(in_band)
         .join(group_articles, ["group_id", "article_nbr"], "left_semi")
     )
+    if busy.isEmpty():
+        return from_clicks.select(*output)
+    busy_clicks = materialize_table(clicked.join(busy, clicker, "left_semi"))
+    busy_articles = group_articles.join(busy_clicks.select("group_id").distinct(), "group_id", "left_semi")
     from_articles = (
-        fan_out_join(slotted.join(busy, clicker, "left_semi"), group_articles, ["article_nbr"], "inner")
-        .join(clicked, [*clicker, "group_id"])
+        fan_out_join(slotted.join(busy, clicker, "left_semi"), busy_articles, ["article_nbr"], "inner")
+        .join(busy_clicks, [*clicker, "group_id"])
         .where(in_band)
     )
     return from_clicks.select(*output).union(from_articles.select(*output))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from basketlift.operators.bands import Band
+from basketlift.operators.salting import fan_out_join
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
-from basketlift.stages.attribution import classify_responders
+from basketlift.stages import attribution
+from basketlift.stages.attribution import FEW_GROUPS, classify_responders
 from tests.support import assert_rows, assert_same, day, frame, moment, small_retailer, stated, write_sources
 
 CLICKS = "crn string, time_utc timestamp, segment string, is_product boolean"
@@ -61,3 +65,15 @@ def test_responders_are_classed_in_one_pass_over_the_lines(spark):
 
     assert_rows(found, [(day(0), "ann", "direct")])
     assert read.value == 50
+
+
+def test_a_busy_clicker_is_tried_against_clicked_groups_only(monkeypatch):
+    monkeypatch.setattr(attribution, "fan_out_join", join := Mock(wraps=fan_out_join))
+    clicks = frame([("script", moment(), str(n), True) for n in range(FEW_GROUPS + 1)], CLICKS)
+    lines, holders = frame([("card", moment(hours=1), "tea")], LINES), frame([("card", "script")], HOLDERS)
+    groups = frame([("0", "tea"), ("never clicked", "tea")], GROUP_ARTICLES)
+
+    found = classify_responders(clicks, lines, holders, groups, Band.hours(2))
+
+    assert_rows(found, [(day(0), "script", "direct")])
+    assert_rows(join.call_args.args[1], [("0", "tea")])
