@@ -11,7 +11,7 @@ from basketlift.operators.reduction import thin_out
 from basketlift.operators.salting import fan_out_join, lookup_join
 from basketlift.plans.scope import EVERYTHING, Scope, by_week
 from basketlift.sources.scratch import materialize_table
-from basketlift.stages.cohorts import CUSTOMER_WEEK
+from basketlift.stages.cohorts import CUSTOMER_WEEK, in_weeks_of
 from basketlift.stages.purchases import click_weeks
 from basketlift.stages.spend import counted_lines, real_holders
 
@@ -71,7 +71,7 @@ def category_lift(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
     members = pairs.select(F.explode(F.array("crn", "crn_0")).alias("crn")).distinct()
     holders = real_holders(study.sources["card_detail"]).join(members, "crn", "left_semi")
     sales = study.sources["article_sales"].where(study.weeks.spans_date("start_txn_date"))
-    lines = counted_lines(sales, study.settings.divisions)
+    lines = in_weeks_of(counted_lines(sales, study.settings.divisions), pairs)
     categories = article_categories(study.sources["product_advertised"])
     spend = materialize_table(category_spend(lines, holders, categories))
     clicked = click_weeks(study.resolved_clicks, study.lead_days, "segment")

@@ -10,6 +10,7 @@ from basketlift.operators.bands import Band
 from basketlift.operators.salting import fan_out_join
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
+from basketlift.reports import categories
 from basketlift.sources.dataset import Dataset
 from basketlift.stages import attribution
 from basketlift.stages.attribution import FEW_GROUPS, classify_responders
@@ -77,3 +78,12 @@ def test_a_busy_clicker_is_tried_against_clicked_groups_only(monkeypatch):
 
     assert_rows(found, [(day(0), "script", "direct")])
     assert_rows(join.call_args.args[1], [("0", "tea")])
+
+
+def test_lines_of_weeks_without_pairs_are_not_added_up_by_category(spark, retailer, monkeypatch):
+    monkeypatch.setattr(categories, "category_spend", totals := Mock(wraps=categories.category_spend))
+
+    lift = categories.category_lift(spark, retailer)
+
+    assert_rows(lift, [(day(-14), "Tea", 30, 20, 10, 0)])
+    assert_rows(totals.call_args.args[0].select("ref_dt").distinct(), [(day(-14),)])
