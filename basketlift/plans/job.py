@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 
 # The tables with one row per customer and week, which a database buckets by customer.
 _BUCKETED = ("attribution", "target", "control", "match", "history")
-# The tables that are many times larger than their inputs, and are written by the tasks that join them.
-_BALANCED = ("click_products",)
+# The large detail tables, which come evenly spread and are written by the tasks that compute them.
+_BALANCED = ("click_products", "product_spend")
 
 
 @dataclass(frozen=True)

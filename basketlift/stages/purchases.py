@@ -75,5 +75,7 @@ def clicker_spend(lines: DataFrame, holders: DataFrame, clicked_weeks: DataFrame
     """Spend by basket, article and channel, for the customers and weeks in `clicked_weeks`."""
     detail = ["start_txn_time", "article_nbr", "checkout_type"]
     dated = lines.withColumn("ref_dt", utc_week("start_txn_time"))
-    totals = customer_totals(dated, holders.join(clicked_weeks, "crn"), "ref_dt", *detail)
-    return totals.select("ref_dt", "crn", *detail, "spend")
+    # Few lines repeat an article in their basket, so adding them up per card first would save nothing.
+    cards = holders.join(clicked_weeks, "crn")
+    owned = lookup_join(dated, cards, ["lylty_card_nbr", "ref_dt"], "inner", spread_by=detail)
+    return owned.groupBy("ref_dt", "crn", *detail).agg(F.sum("spend").alias("spend"))

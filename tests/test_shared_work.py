@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from basketlift.plans.digital import combined_digital_lift
+from basketlift.plans.weekly import search_ad_job
+from basketlift.sources.dataset import Dataset
 from basketlift.stages.cohorts import held_out_weeks
-from tests.support import assert_rows, assert_same, day, moment, sale, small_retailer, stated, write_sources
+from basketlift.stages.purchases import clicker_spend
+from tests.support import (
+    assert_rows,
+    assert_same,
+    day,
+    frame,
+    moment,
+    sale,
+    small_retailer,
+    stated,
+    write_sources,
+)
+from tests.test_reduction import operators_of
 
 
 @pytest.fixture
@@ -25,3 +41,36 @@ def test_both_digital_studies_share_one_search_of_the_scored_weeks(spark, retail
     assert_same(combined, stated(retailer, "combined_digital_lift"))
     search.assert_called_once()
     assert_rows(search.call_args.args[0].select("ref_dt").distinct(), [(day(-14),), (day(-7),)])
+
+
+def rows_through(rows: DataFrame, kind: str, column: str) -> list[int]:
+    """Run a plan, and count what each of its operators of one kind with a certain column puts out."""
+    rows.collect()
+    metric = "shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows"
+    return [
+        operator.metrics().apply(metric).value()
+        for operator in operators_of(rows._jdf.queryExecution().executedPlan())
+        if operator.nodeName() == kind and column in operator.schema().fieldNames()
+    ]
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_lines_are_shuffled_once_to_their_holders_and_once_to_be_added_up():
+    bought = [(card, moment(), "tea", "online", Decimal(2)) for card in ("red", "red", "blue", "other")]
+    columns = "lylty_card_nbr string, start_txn_time timestamp, article_nbr string, checkout_type string"
+    lines = frame(bought, f"{columns}, spend decimal(18,2)")
+    holders = frame([("red", "ann"), ("blue", "ann"), ("other", "bob")], "lylty_card_nbr string, crn string")
+
+    spend = clicker_spend(lines, holders, frame([(day(0), "ann")], "ref_dt date, crn string"))
+
+    assert len(rows_through(spend, "Exchange", "article_nbr")) == 2
+    assert_rows(spend, [(day(0), "ann", moment(), "tea", "online", 6)])
+
+
+def test_product_spend_is_stored_without_a_shuffle_by_week(spark, awkward_dir, dataset, monkeypatch):
+    monkeypatch.setattr(Dataset, "_arranged", None)
+    job = search_ad_job(spark, awkward_dir, dataset=dataset.root)
+
+    stored = job.replace_weeks("product_spend", job.study.product_spend)
+
+    assert_same(stored, stated(awkward_dir, "product_spend"))
