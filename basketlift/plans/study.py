@@ -49,6 +49,7 @@ from basketlift.stages.cohorts import (
     held_out_weeks,
     in_weeks_of,
     target_members,
+    week_scores,
     week_segments,
     window_features,
     with_earlier_spend,
@@ -262,8 +263,7 @@ class Study(ABC):
     @step
     def segments(self) -> DataFrame:
         """Every scored customer's value segment per week."""
-        scores = self.sources["customer_value"].where(self.weeks.spans_date("pw_end_date"))
-        return week_segments(scores)
+        return week_segments(self._scores)
 
     @step
     def campaigns(self) -> DataFrame:
@@ -279,7 +279,7 @@ class Study(ABC):
     @step
     def scored_held_out(self) -> DataFrame:
         """The (`ref_dt`, `crn`) of `held_out` in weeks with segments, outside which there is no control."""
-        days = in_weeks_of(self.own_days, self.segments)
+        days = in_weeks_of(self.own_days, self._codes)
         return materialize_table(held_out_weeks(days, self.sources["control_group"]).select(*CUSTOMER_WEEK))
 
     @step
@@ -338,12 +338,20 @@ class Study(ABC):
 
     def _describe(self, members: DataFrame) -> DataFrame:
         wide_rule = "false" if self.settings.uniform_features else "is_target"
-        scored = with_segment(members, self.segments, self.bucketed)
+        scored = with_segment(members, self._codes, self.bucketed)
         described = with_earlier_spend(scored, self.spend_history, wide_rule)
         if windows := window_features(self.settings.matching.features):
             return with_window_features(described, spend_by_week(self.spend_history), windows)
         return described
 
+    @property
+    def _scores(self) -> DataFrame:
+        return self.sources["customer_value"].where(self.weeks.spans_date("pw_end_date"))
+
+    @property
+    def _codes(self) -> DataFrame:
+        return self.segments if self.holds("segments") else week_scores(self._scores)
+
     @property
     def _unstored_sales(self) -> DataFrame:
         loaded_through = self.stored_spend.loaded_through if self.stored_spend else None

@@ -33,14 +33,16 @@ WINDOW_MEASURES = {
 _IN_LOOKBACK = f"datediff(ref_dt, day) BETWEEN 1 AND {LONGEST_LOOKBACK_DAYS}"
 
 
+def week_scores(scores: DataFrame) -> DataFrame:
+    """The (`ref_dt`, `crn`) and segment code `cvm` of each dated score; a customer week may have several."""
+    dated = scores.where("pw_end_date IS NOT NULL AND macro_segment_curr IS NOT NULL")
+    return dated.select(week_of("pw_end_date").alias("ref_dt"), "crn", F.expr("macro_segment_curr AS cvm"))
+
+
 def week_segments(scores: DataFrame) -> DataFrame:
     """One segment `cvm` per (`ref_dt`, `crn`), the smallest code if several, with its tiers."""
-    return (
-        scores.where("pw_end_date IS NOT NULL AND macro_segment_curr IS NOT NULL")
-        .groupBy(week_of("pw_end_date").alias("ref_dt"), "crn")
-        .agg(F.min("macro_segment_curr").alias("cvm"))
-        .withColumns(segment_tiers())
-    )
+    smallest = week_scores(scores).groupBy(*CUSTOMER_WEEK).agg(F.min("cvm").alias("cvm"))
+    return smallest.withColumns(segment_tiers())
 
 
 def campaign_weeks(campaigns: DataFrame) -> DataFrame:
@@ -103,9 +105,21 @@ def in_weeks_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(other.select("ref_dt").distinct()), "ref_dt", "left_semi")
 
 
-def with_segment(members: DataFrame, segments: DataFrame, bucketed: bool = False) -> DataFrame:
-    """Add the week's segment `cvm`. Customers without one drop out."""
-    return join_weekly(members, segments.select(*CUSTOMER_WEEK, "cvm"), bucketed=bucketed)
+def with_segment(members: DataFrame, scores: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Give distinct members their smallest `cvm` among the `week_scores`. Those without one drop out.
+
+    Spark sorts to find the smallest text, so that is left until all but the members' scores are gone.
+    """
+    scored = join_weekly(hashed(members, bucketed), scores.select(*CUSTOMER_WEEK, "cvm"), bucketed=bucketed)
+    return scored.groupBy(*members.columns).agg(F.min("cvm").alias("cvm"))
+
+
+def hashed(members: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Have a join look up each partition's members by hash, which spares the larger side its sort.
+
+    The calendar bounds a customer's rows, so they spread evenly. Buckets are too few to be held in memory.
+    """
+    return members if bucketed else members.hint("shuffle_hash")
 
 
 def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "false") -> DataFrame:

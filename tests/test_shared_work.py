@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from basketlift.plans.digital import combined_digital_lift
+from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.cohorts import held_out_weeks
@@ -74,3 +75,13 @@ def test_product_spend_is_stored_without_a_shuffle_by_week(spark, awkward_dir, d
     stored = job.replace_weeks("product_spend", job.study.product_spend)
 
     assert_same(stored, stated(awkward_dir, "product_spend"))
+
+
+def test_the_smallest_segment_code_is_sought_for_members_only(spark, tmp_path):
+    scores = [(crn, day(-13), code) for crn in ("ann", None, *"abcdef") for code in ("LOW", "HVMED", None)]
+    tables = {**small_retailer(), "customer_value": scores * 2}
+    study = SearchAdStudy.open(spark, write_sources(tmp_path, tables))
+    study.treated = frame([(day(-14), "ann"), (day(-14), "unscored")], "ref_dt date, crn string")
+
+    assert rows_through(study.targets, "SortAggregate", "cvm") == [1]
+    assert_rows(study.targets, [(day(-14), "ann", "HVMED", 0, 0)])
