@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 _BUCKETED = ("attribution", "target", "control", "match", "history")
 # The large detail tables, which come evenly spread and are written by the tasks that compute them.
 _BALANCED = ("click_products", "product_spend")
+# Every click on a group repeats its products, and Snappy cannot shrink such long repeats much.
+_CODECS = {"click_products": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -254,7 +256,11 @@ class LiftJob:
         if rebuilt := weeks & set(builds.weeks):
             builds.save({week: replace(builds.weeks[week], finished=False) for week in rebuilt})
 
-        layout = {"bucket_by": "crn" if role in _BUCKETED else None, "is_balanced": role in _BALANCED}
+        layout = {
+            "bucket_by": "crn" if role in _BUCKETED else None,
+            "is_balanced": role in _BALANCED,
+            "codec": _CODECS.get(role),
+        }
         steps = [
             lambda: self.dataset.replace_weeks(builds.table, rows, weeks, **layout),
             lambda: self.study.inputs if from_feeds else None,

@@ -19,6 +19,7 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
+    codec: str | None = None
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class Database:
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         # Only a lone partition column is replaced value by value. A leading one takes all below it along.
         mode = "dynamic" if len(layout.partition_by) == 1 else "static"
-        clauses = [f"USING parquet OPTIONS (partitionOverwriteMode '{mode}')"]
+        codec = f", compression {_literal(layout.codec)}" if layout.codec else ""
+        clauses = [f"USING parquet OPTIONS (partitionOverwriteMode '{mode}'{codec})"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(layout.partition_by)})")
         if column := layout.bucket_by:

@@ -157,13 +157,15 @@ class Dataset:
         order_by: Sequence[str] = (),
         bucket_by: str | None = None,
         is_balanced: bool = False,
+        codec: str | None = None,
     ) -> Written:
         """Replace the weeks found in `rows`, empty those of `weeks` that have no row, and keep the rest.
 
         In a database, each week is cut into buckets by the column `bucket_by`, which must have no hot value.
         `is_balanced` says that `rows` come in partitions of a good size, and has them written unshuffled.
+        A `codec` compresses the files in place of the session's.
         """
-        emptied, layout = set(map(str, weeks)), Layout(["ref_dt"], self.database and bucket_by)
+        emptied, layout = set(map(str, weeks)), Layout(["ref_dt"], self.database and bucket_by, codec)
         is_arranged = (is_balanced or len(emptied) == 1) and not order_by and not layout.bucket_by
         arranged = rows if is_arranged else self._arranged(rows, layout, order_by)
         return self._swap_in(name, rows.schema, arranged, layout, emptied & set(self.week_folders(name)))
@@ -228,7 +230,8 @@ class Dataset:
         folder = "/".join([self._own(name), *[f"{column}={value}" for column, value in fixed.items()]])
         if not self.database:
             writer = rows.write.partitionBy(*layout.partition_by[len(fixed) :]).mode("overwrite")
-            writer.option("partitionOverwriteMode", "static" if fixed else "dynamic").parquet(folder)
+            writer = writer.option("partitionOverwriteMode", "static" if fixed else "dynamic")
+            writer.parquet(folder, compression=layout.codec)
             return
         if not self.database.has(name) or not self._is_declared(name, schema):
             self.set_note(name, "layout", json.dumps(asdict(layout)))

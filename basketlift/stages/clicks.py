@@ -72,8 +72,8 @@ def click_details(
         .selectExpr("article_nbr AS product_id", "article_name")
         .distinct()
     )
-    covered = group_products.join(names, "product_id", "left").withColumn("segment", F.col("group_id"))
-    sides = map(materialize_table, (owned, covered))
+    covered = lookup_join(group_products, names, ["product_id"], "left", spread_by=["group_id"])
+    sides = map(materialize_table, (owned, covered.withColumn("segment", F.col("group_id"))))
     return fan_out_join(*sides, ["segment"], "left", task_rows=DETAILS_PER_TASK).select(
         "crn",
         "user_id",

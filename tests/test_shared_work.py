@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -85,3 +87,16 @@ def test_the_smallest_segment_code_is_sought_for_members_only(spark, tmp_path):
 
     assert rows_through(study.targets, "SortAggregate", "cvm") == [1]
     assert_rows(study.targets, [(day(-14), "ann", "HVMED", 0, 0)])
+
+
+@pytest.mark.parametrize("is_named", [False, True])
+def test_click_details_are_stored_with_a_codec_for_long_repeats(spark, retailer, dataset, is_named):
+    if is_named:
+        dataset.named("details", buckets=2).replace("first", spark.range(1))
+    job = search_ad_job(spark, retailer, dataset=dataset.root)
+
+    stored = job.replace_weeks("click_products", job.study.weekly_click_products)
+
+    assert_same(stored.drop("ref_dt"), stated(retailer, "click_products"))
+    files = Path(dataset.path(job.table("click_products"))).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
