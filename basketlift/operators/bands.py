@@ -1,4 +1,4 @@
-"""Time-band joins ("a purchase within eight days of a click") that never pair rows up.
+"""Time-band joins ("a purchase within eight days of a click") that never pair up a busy key's rows.
 
 A key with many events and many probes would give their product in an ordinary join. Questions
 of existence are answered from two numbers per key and time slot, and counts from one timeline.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import HOUR, SECOND, WEEK, slot_start
+from basketlift.sources.scratch import materialize_table
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,22 @@ class Band:
         """The first instant of the slot that holds `instant`."""
         return slot_start(instant, self.slot_width)
 
+    def after(self, event: str) -> Column:
+        """Whether the instant `at` lies in the band of the instant `event`."""
+        return (F.col("at") >= F.col(event) + self.opens) & (F.col("at") < F.col(event) + self.closes)
+
+
+def in_slots(events: DataFrame, band: Band) -> DataFrame:
+    """Each event once for every `slot` that the band of its instant `at` touches."""
+    first, last = (band.slot(F.col("at") + offset) for offset in (band.opens, band.closes - 1))
+    return events.withColumn("slot", F.explode(F.sequence(first, last, F.lit(band.slot_width))))
+
+
+def busy_slots(events: DataFrame, keys: Sequence[str], band: Band, most: int) -> DataFrame:
+    """Each key and `slot` that over `most` events reach. In all others, pairing rows up is bounded."""
+    counted = in_slots(events, band).groupBy(*keys, "slot").count()
+    return materialize_table(counted.where(F.col("count") > most).drop("count"))
+
 
 def reach(events: DataFrame, keys: Sequence[str], band: Band, **kinds: Column) -> DataFrame:
     """Summarise which instants each key's events reach, as one row per key and `slot`.
@@ -59,13 +76,12 @@ def reach(events: DataFrame, keys: Sequence[str], band: Band, **kinds: Column) -
     Each of `kinds` names a subset of the events; test it with `reached`.
     """
     opens, closes = F.col("at") + band.opens, F.col("at") + band.closes
-    slots = F.sequence(band.slot(opens), band.slot(closes - 1), F.lit(band.slot_width))
     covers_head = opens < F.col("slot")
     edges = []
     for name, is_kind in kinds.items():
         edges.append(F.max(F.when(is_kind & covers_head, closes)).alias(f"{name}_until"))
         edges.append(F.min(F.when(is_kind & ~covers_head, opens)).alias(f"{name}_from"))
-    return events.withColumn("slot", F.explode(slots)).groupBy(*keys, "slot").agg(*edges)
+    return in_slots(events, band).groupBy(*keys, "slot").agg(*edges)
 
 
 def reached(kind: str, first: str = "at", last: str | None = None) -> Column:

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.operators.bands import Band, while_in_band, with_reached
+from basketlift.operators.bands import Band, busy_slots, in_slots, while_in_band, with_reached
 from basketlift.operators.running import state_at
 from basketlift.sources.scratch import materialize
 from basketlift.stages.attribution import at_click_time, at_purchase_time
 
+FEW_CLICKS = 64
+
 
 def led_purchases(purchases: DataFrame, touches: DataFrame, band: Band) -> DataFrame:
     """The baskets or lines, with their instant `at`, that lie in the band of a touch's `at`."""
@@ -23,9 +25,43 @@ def led_purchases(purchases: DataFrame, touches: DataFrame, band: Band) -> DataF
 def with_last_click(baskets: DataFrame, clicks: DataFrame, band: Band) -> DataFrame:
     """The baskets that clicks lead to, with the number of `leading_clicks` and the latest of them.
 
-    Among clicks at the same time the smallest `segment` wins.
+    Baskets are distinct, and among clicks at the same time the smallest `segment` wins. A basket is
+    compared with each click that reaches its slot if those are few; only the others need a timeline.
     """
-    timed = at_click_time(clicks)
+    timed, clicker = at_click_time(clicks), ["crn", "slot"]
+    busy = busy_slots(timed, ["crn"], band, FEW_CLICKS)
+    few = in_slots(timed, band).join(busy, clicker, "left_anti")
+    slotted = at_purchase_time(baskets).withColumn("slot", band.slot(F.col("at")))
+    if busy.isEmpty():
+        return _last_click_by_pairs(slotted, few, band)
+    slotted = materialize(slotted)
+    crowded = slotted.join(busy, clicker, "left_semi").drop("slot")
+    rest = _last_click_on_timeline(crowded, materialize(timed.join(busy, "crn", "left_semi")), band)
+    return _last_click_by_pairs(slotted, few, band).union(rest)
+
+
+def _last_click_by_pairs(baskets: DataFrame, clicks: DataFrame, band: Band) -> DataFrame:
+    reaching = clicks.selectExpr("crn", "slot", "at AS clicked_at", "segment")
+    return (
+        baskets.join(reaching.hint("shuffle_hash"), ["crn", "slot"])
+        .where(band.after("clicked_at"))
+        .groupBy(*baskets.columns)
+        .agg(
+            F.count("*").alias("leading_clicks"),
+            F.expr("min(struct(at - clicked_at AS wait, segment)) AS latest"),
+        )
+        .selectExpr(
+            "crn",
+            "start_txn_time",
+            "timestamp_micros(at - latest.wait) AS click_time",
+            "latest.segment",
+            "leading_clicks",
+            "spend",
+        )
+    )
+
+
+def _last_click_on_timeline(baskets: DataFrame, timed: DataFrame, band: Band) -> DataFrame:
     moments = timed.groupBy("crn", "at").agg(
         F.count("*").alias("clicks"), F.struct("at", F.min("segment").alias("segment")).alias("latest")
     )

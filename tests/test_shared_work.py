@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,11 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from basketlift.operators.bands import Band
+from basketlift.operators.running import state_at
 from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.cohorts import held_out_weeks
+from basketlift.stages.journeys import with_last_click
 from basketlift.stages.purchases import clicker_spend
 from tests.support import (
     assert_rows,
@@ -100,3 +104,25 @@ def test_click_details_are_stored_with_a_codec_for_long_repeats(spark, retailer,
     assert_same(stored.drop("ref_dt"), stated(retailer, "click_products"))
     files = Path(dataset.path(job.table("click_products"))).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_only_busy_clickers_need_a_timeline_for_their_last_click(monkeypatch):
+    monkeypatch.setattr("basketlift.stages.journeys.state_at", timeline := Mock(wraps=state_at))
+    clicks = [(crn, moment(), segment) for crn in ("ann", "script") for segment in "ba"]
+    clicks += [("ann", moment(days=2), "c"), *[("script", moment(days=7, minutes=n), "d") for n in range(99)]]
+    times = [moment(seconds=0.9), moment(seconds=1), moment(days=8, microseconds=-1), moment(days=8)]
+    baskets = [(crn, when, 1) for crn in ("ann", "script", "bob") for when in (*times, moment(days=20))]
+
+    result = with_last_click(
+        frame(baskets, "crn string, start_txn_time timestamp, spend int"),
+        frame(clicks, "crn string, time_utc timestamp, segment string"),
+        Band.hours(192),
+    )
+
+    expected = []
+    for crn, when, spend in baskets:
+        waits = [(when - clicked, segment) for who, clicked, segment in clicks if who == crn]
+        if leading := sorted(wait for wait in waits if timedelta(seconds=1) <= wait[0] < timedelta(days=8)):
+            expected.append((crn, when, when - leading[0][0], leading[0][1], len(leading), spend))
+    assert_rows(result, expected)
+    assert_rows(timeline.call_args.args[1].select("crn").distinct(), [("script",)])
