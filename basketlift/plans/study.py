@@ -13,6 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import attrgetter
 from threading import Lock
 from typing import ClassVar, Self
 
@@ -390,6 +391,13 @@ class SearchAdStudy(Study):
             tables.append("invalid_patterns")
         return {"click_products": "weekly_click_products", **{name: name for name in tables}}
 
+    def take_clicks_from(self, other: SearchAdStudy) -> None:
+        """Use another study's catalog and clicks if they are this one's too, as for most banners."""
+        rules = attrgetter("sources", "weeks", "lead_days", "settings.group_matching")
+        if other is not self and rules(other) == rules(self):
+            for name in ("clicks", "resolved_clicks", "group_products"):
+                setattr(self, name, getattr(other, name))
+
     @step
     def group_paths(self) -> DataFrame:
         """The ad product groups with their parsed conditions."""

@@ -77,9 +77,14 @@ def stored_run_diagnostics(
 ) -> DataFrame:
     """Store each banner's cohorts and pairs, then profile them week by week from those tables."""
     root = Dataset.at(spark, dataset).root
+    jobs = {
+        banner: search_ad_job(spark, data_dir, dataset=root, settings=load_settings(banner=banner))
+        for banner in banners
+    }
 
     def of_banner(banner: str) -> DataFrame:
-        job = search_ad_job(spark, data_dir, dataset=root, settings=load_settings(banner=banner))
+        job = jobs[banner]
+        job.study.take_clicks_from(jobs[banners[0]].study)
         job.store(PROFILED_STAGES)
         return diagnose(job)["feature_profile"].select(F.lit(banner).alias("banner"), "*")
 

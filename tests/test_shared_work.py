@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from basketlift.config import load_settings
 from basketlift.operators.bands import Band
 from basketlift.operators.running import state_at
 from basketlift.plans.digital import combined_digital_lift
@@ -126,3 +128,16 @@ def test_only_busy_clickers_need_a_timeline_for_their_last_click(monkeypatch):
             expected.append((crn, when, when - leading[0][0], leading[0][1], len(leading), spend))
     assert_rows(result, expected)
     assert_rows(timeline.call_args.args[1].select("crn").distinct(), [("script",)])
+
+
+def test_banners_share_their_clicks_only_under_the_same_rules(spark, retailer):
+    first, variety = SearchAdStudy.open(spark, retailer), load_settings(banner="variety")
+    alike = SearchAdStudy.open(spark, retailer, settings=variety)
+    unlike = SearchAdStudy.open(spark, retailer, settings=replace(variety, group_matching="pattern"))
+
+    for study in (alike, unlike):
+        study.take_clicks_from(first)
+
+    assert alike.clicks is first.clicks and alike.group_products is first.group_products
+    assert_rows(alike.clicks.select("crn", "is_product"), [("ann", False)])
+    assert not unlike.holds("clicks") and not unlike.holds("group_products")
