@@ -67,7 +67,8 @@ class ResponderClasses(StreamJob):
 
     def _classify(self, clicks: DataFrame, lines: DataFrame) -> DataFrame:
         study, timed = self.study, at_click_time(clicks)
-        lines = in_reach_of(lines, timed, study.band)
+        cards = study.holders.join(clicks.select("crn").distinct(), "crn", "semi").select("lylty_card_nbr")
+        lines = materialize(thin_out(in_reach_of(lines, timed, study.band), cards))
         baskets = lines.drop("article_nbr").distinct().join(study.holders, "lylty_card_nbr")
         firsts = (
             led_purchases(baskets, timed, study.band)

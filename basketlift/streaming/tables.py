@@ -70,12 +70,14 @@ class Ledger:
     def around(self, stretches: DataFrame, through: int) -> DataFrame:
         """At least the rows of the batches up to `through` that lie within some (first, last) timestamps.
 
-        Other weeks are not listed. Stretches that begin on the same day are joined into one, so the
-        calendar bounds the filter.
+        Other weeks are not listed. Stretches that begin on the same day or overlap are joined into one,
+        so the calendar bounds the filter.
         """
         weeks = F.explode(mondays_between(utc_date("since"), utc_date("until")))
         by_day = (
             stretches.toDF("since", "until")
+            .groupBy(utc_date("since"), utc_date("until"))
+            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
             .withColumn("week", weeks)
             .groupBy(F.col("week").cast("string").alias("week"), F.unix_date(utc_date("since")))
             .agg(F.unix_micros(F.min("since")).alias("since"), F.unix_micros(F.max("until")).alias("until"))
@@ -84,7 +86,8 @@ class Ledger:
         rows = self._stored({day.week for day in by_day}, through)
         if self.time and by_day:
             within = "{0} >= timestamp_micros({1}L) AND {0} <= timestamp_micros({2}L)"
-            rows = rows.where(" OR ".join(within.format(self.time, day.since, day.until) for day in by_day))
+            periods = _joined((day.since, day.until) for day in by_day)
+            rows = rows.where(" OR ".join(within.format(self.time, *period) for period in periods))
         return self._merged(rows)
 
     @cached_property
@@ -122,3 +125,13 @@ class Ledger:
         sizes = (folder_bytes(self.dataset.spark, folder) for folder in folders)
         spare = len(folders) - _SPARE_PARTITIONS
         return spare > 0 and spare > sum(sizes) // _PARTITION_BYTES
+
+
+def _joined(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
+    periods = []
+    for since, until in sorted(stretches):
+        if periods and since <= periods[-1][1]:
+            periods[-1][1] = max(periods[-1][1], until)
+        else:
+            periods.append([since, until])
+    return periods

@@ -19,9 +19,12 @@ from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
+from basketlift.stages.attribution import classify_responders
 from basketlift.stages.cohorts import held_out_weeks
 from basketlift.stages.journeys import with_last_click
 from basketlift.stages.purchases import clicker_spend
+from basketlift.streaming.responders import ResponderClasses
+from basketlift.streaming.tables import Ledger
 from tests.support import (
     assert_rows,
     assert_same,
@@ -141,3 +144,24 @@ def test_banners_share_their_clicks_only_under_the_same_rules(spark, retailer):
     assert alike.clicks is first.clicks and alike.group_products is first.group_products
     assert_rows(alike.clicks.select("crn", "is_product"), [("ann", False)])
     assert not unlike.holds("clicks") and not unlike.holds("group_products")
+
+
+def test_a_stream_classes_only_the_lines_of_clickers(spark, retailer, monkeypatch):
+    classify = Mock(wraps=classify_responders)
+    monkeypatch.setattr("basketlift.streaming.responders.classify_responders", classify)
+
+    result = ResponderClasses.replay(spark, retailer, deliveries=1)
+
+    assert_rows(result, [(day(-14), "ann", "generic", moment(days=-12))])
+    assert_rows(classify.call_args.args[1].select("lylty_card_nbr"), [("ann",)])
+
+
+def test_overlapping_stretches_are_fetched_as_one(dataset):
+    ledger = Ledger(dataset, "visits", "seen timestamp", "seen")
+    ledger.add(frame([(moment(days=n),) for n in range(30)], ledger.schema), 0)
+    stretches = [(moment(days=n), moment(days=n + length)) for n, length in ((1, 9), (2, 1), (9, 3), (20, 0))]
+
+    fetched = ledger.around(frame(stretches, "first timestamp, last timestamp"), through=0)
+
+    assert_rows(fetched, [(moment(days=n),) for n in (*range(1, 13), 20)])
+    assert fetched._jdf.queryExecution().analyzed().toString().count(">=") == 2
