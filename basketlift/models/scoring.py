@@ -22,9 +22,10 @@ SCORES = "customer_scores"
 def train_models(study: Study, before: date, dataset: Dataset) -> None:
     """Fit the propensity and the expected-spend model to the weeks before a day, and store both."""
     is_past = F.col("ref_dt") < before
-    ranks, outcomes = study.ranks, with_outcome(study.cohorts, study.week_spend)
+    ranks, controls = study.ranks, study.cohorts.where(is_past).where("NOT is_target")
+    outcomes = with_outcome(controls, study.spend_of(controls))
     propensity.train_propensity(ranks.where(is_past), dataset)
-    expected_spend.train_expected_spend(outcomes.where(is_past), dataset)
+    expected_spend.train_expected_spend(outcomes, dataset)
 
 
 def score_weeks(study: Study, dataset: Dataset, since: date = date.min) -> DataFrame:

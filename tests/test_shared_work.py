@@ -13,6 +13,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from basketlift.config import load_settings
+from basketlift.models.expected_spend import BASELINE_MODEL
+from basketlift.models.linear import LinearModel
+from basketlift.models.scoring import train_models
 from basketlift.operators.bands import Band
 from basketlift.operators.running import state_at
 from basketlift.plans.digital import combined_digital_lift
@@ -165,3 +168,12 @@ def test_overlapping_stretches_are_fetched_as_one(dataset):
 
     assert_rows(fetched, [(moment(days=n),) for n in (*range(1, 13), 20)])
     assert fetched._jdf.queryExecution().analyzed().toString().count(">=") == 2
+
+
+def test_training_adds_up_only_the_spend_that_it_learns_from(spark, retailer, dataset):
+    study = SearchAdStudy.open(spark, retailer)
+
+    train_models(study, day(-7), dataset)
+
+    assert LinearModel.load(dataset, BASELINE_MODEL).intercept == 20
+    assert not study.holds("week_spend")
