@@ -12,6 +12,18 @@ def exact(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("decimal(28,2)")
 
 
+def split_by_size(name: str) -> dict[str, Column]:
+    """An amount in either `<name>_small` or `<name>_large`, the other being null.
+
+    Spark adds up decimals of at most eight digits as plain integers, much faster than wider ones.
+    """
+    is_small = F.abs(name) < 10**6
+    return {
+        f"{name}_small": F.when(is_small, F.col(name).cast("decimal(8,2)")),
+        f"{name}_large": F.when(~is_small, F.col(name)),
+    }
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

@@ -47,6 +47,7 @@ from basketlift.stages.cohorts import (
     LONGEST_LOOKBACK_DAYS,
     campaign_weeks,
     control_members,
+    hashed,
     held_out_weeks,
     in_weeks_of,
     target_members,
@@ -340,7 +341,7 @@ class Study(ABC):
     def _describe(self, members: DataFrame) -> DataFrame:
         wide_rule = "false" if self.settings.uniform_features else "is_target"
         scored = with_segment(members, self._codes, self.bucketed)
-        described = with_earlier_spend(scored, self.spend_history, wide_rule)
+        described = with_earlier_spend(hashed(scored, self.bucketed), self.spend_history, wide_rule)
         if windows := window_features(self.settings.matching.features):
             return with_window_features(described, spend_by_week(self.spend_history), windows)
         return described

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.functions.money import split_by_size
 from basketlift.functions.segments import segment_tiers
 from basketlift.functions.timeline import week_of
 from basketlift.sources.schemas import MARKETING_HOLDOUT
@@ -129,7 +130,7 @@ def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "f
     """
     earlier = F.expr(f"crn = buyer AND {_IN_LOOKBACK} AND (sold OR {wide_rule})")
     features = [_weekly_average(name, wide_rule).alias(name) for name in SPEND_FEATURES]
-    days_spent = daily.selectExpr("crn AS buyer", "day", "sold", "net")
+    days_spent = daily.selectExpr("crn AS buyer", "day", "sold", "net").withColumns(split_by_size("net"))
     return members.join(days_spent, earlier, "left").groupBy(*members.columns).agg(*features)
 
 
@@ -141,7 +142,8 @@ def features_by_both_rules(daily: DataFrame, mondays: Sequence[date]) -> DataFra
         for name in SPEND_FEATURES
     ]
     weeks = F.explode(F.lit(list(map(str, mondays))).cast("array<date>"))
-    return daily.withColumn("ref_dt", weeks).where(_IN_LOOKBACK).groupBy(*CUSTOMER_WEEK).agg(*features)
+    earlier = daily.withColumns(split_by_size("net")).withColumn("ref_dt", weeks).where(_IN_LOOKBACK)
+    return earlier.groupBy(*CUSTOMER_WEEK).agg(*features)
 
 
 def window_features(features: Iterable[str]) -> dict[str, tuple[str, int]]:
@@ -177,5 +179,9 @@ def memberships(**groups: DataFrame) -> DataFrame:
 def _weekly_average(name: str, wide_rule: str) -> Column:
     days, weeks = SPEND_FEATURES[name]
     lookback = f"if({wide_rule}, {WIDE_LOOKBACK_DAYS[name]}, {days})"
-    total = f"sum(net) FILTER (WHERE datediff(ref_dt, day) <= {lookback} AND (sold OR {wide_rule}))"
-    return F.expr(f"double(coalesce({total}, 0)) / {weeks}")
+    counts = f"datediff(ref_dt, day) <= {lookback} AND (sold OR {wide_rule})"
+    parts = [
+        f"coalesce(sum({part}) FILTER (WHERE {part} IS NOT NULL AND {counts}), 0)"
+        for part in ("net_small", "net_large")
+    ]
+    return F.expr(f"double({' + '.join(parts)}) / {weeks}")

@@ -23,7 +23,7 @@ from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.attribution import classify_responders
-from basketlift.stages.cohorts import held_out_weeks
+from basketlift.stages.cohorts import held_out_weeks, with_earlier_spend
 from basketlift.stages.journeys import with_last_click
 from basketlift.stages.purchases import clicker_spend
 from basketlift.streaming.responders import ResponderClasses
@@ -177,3 +177,14 @@ def test_training_adds_up_only_the_spend_that_it_learns_from(spark, retailer, da
 
     assert LinearModel.load(dataset, BASELINE_MODEL).intercept == 20
     assert not study.holds("week_spend")
+
+
+def test_ordinary_amounts_are_added_as_integers_and_huge_ones_stay_exact():
+    amounts = ["0.01", "999999.99", "999999.99", "1000000", "-1000000.01", f"{10**25}.07", f"{-10**25}"]
+    days = [("ann", day(-1), True, amount) for amount in (*map(Decimal, amounts), None)]
+    daily = frame(days, "crn string, day date, sold boolean, net decimal(28,2)")
+
+    described = with_earlier_spend(frame([(day(0), "ann")], "ref_dt date, crn string"), daily)
+
+    assert_rows(described, [(day(0), "ann", 2000000.05 / 8, 2000000.05 / 26)])
+    assert "sum(UnscaledValue(" in described._jdf.queryExecution().optimizedPlan().toString()
