@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
-from basketlift.operators.bands import Band, reach, reached
-from basketlift.operators.salting import fan_out_join
+from basketlift.operators.bands import Band, busy_slots, in_slots, reach, reached
+from basketlift.operators.salting import fan_out_join, lookup_join
 from basketlift.sources.scratch import materialize, materialize_table
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
@@ -40,11 +40,11 @@ def classify_responders(
         at_click_time(clicks), ["crn"], band, click=F.lit(True), product=F.col("is_product")
     )
     led = materialize(
-        _meet(lines, exposure, holders, band, "article_nbr")
-        .where(_any_reached("click"))
-        .select("crn", "slot", "article_nbr", *_ENDS, _any_reached("product").alias("by_product"))
+        _meet(_slotted(at_purchase_time(lines), band), exposure, holders)
+        .where(reached("click"))
+        .select("crn", "slot", "article_nbr", "at", reached("product").alias("by_product"))
     )
-    covered = direct_purchases(led.where("by_product"), clicks, group_articles, band, _ENDS)
+    covered = direct_purchases(led.where("by_product"), clicks, group_articles, band)
     direct, indirect, generic = RESPONDER_CLASSES
     responder_class = (
         F.when(F.count("group_id") > 0, direct).when(F.max("by_product"), indirect).otherwise(generic)
@@ -64,8 +64,13 @@ def find_store_visitors(
     timed = sessions.withColumn("at", F.unix_micros("start_time"))
     exposure = reach(timed, ["crn"], band, session=F.lit(True), **kinds)
     in_store = in_reach_of(lines, timed, band).where("checkout_type = 'instore'")
+    visits = (
+        _slotted(at_purchase_time(in_store), band)
+        .groupBy("lylty_card_nbr", "slot")
+        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    )
     return (
-        _meet(in_store, exposure, holders, band)
+        _meet(visits, exposure, holders)
         .where(_any_reached("session"))
         .groupBy(_week_of_slot(), "crn")
         .agg(*[F.max(_any_reached(name)).alias(f"by_{name}") for name in TOUCHPOINTS])
@@ -73,39 +78,40 @@ def find_store_visitors(
 
 
 def direct_purchases(
-    purchases: DataFrame,
-    clicks: DataFrame,
-    group_articles: DataFrame,
-    band: Band,
-    instants: Sequence[str] = ("at",),
+    purchases: DataFrame, clicks: DataFrame, group_articles: DataFrame, band: Band
 ) -> DataFrame:
     """Each purchase of an `article_nbr` with every clicked `group_id` that covers and leads to it.
 
     This closes a triangle of customer, group and article, and either order of joins can explode: a
     script clicks thousands of groups, and a staple lies in thousands of groups. Most customers'
-    purchases are tried against the few groups they clicked. Those of busy clickers are tried against
-    those groups of the article that any of them clicked, which the catalog bounds. `purchases` is read
-    more than once, and a group with several texts may repeat a row.
+    purchases are tried against their few clicks, where a 64-bit mask of the group's articles rules out most
+    pairs ahead of the exact join. Those of busy clickers are tried against those groups of the article that
+    any of them clicked, which the catalog bounds. All inputs are read more than once, and a group with
+    several clicks or texts may repeat a row.
     """
-    clicker = ["crn", "slot"]
-    product_clicks = at_click_time(clicks.where("is_product")).withColumnRenamed("segment", "group_id")
-    clicked = materialize(reach(product_clicks, ["crn", "group_id"], band, group=F.lit(True)))
-    busy = materialize_table(clicked.groupBy(*clicker).count().where(F.col("count") > FEW_GROUPS))
-    slotted = purchases.withColumn("slot", band.slot(F.col(instants[0])))
-    in_band, output = reached("group", *instants), [*purchases.columns, "group_id"]
+    clicker, output = ["crn", "slot"], [*purchases.columns, "group_id"]
+    product_clicks = at_click_time(clicks.where("is_product")).selectExpr("crn", "segment AS group_id", "at")
+    busy = busy_slots(product_clicks, ["crn"], band, FEW_GROUPS)
+    article_bit = F.expr("shiftleft(1L, pmod(hash(article_nbr), 64))")
+    masks = group_articles.groupBy("group_id").agg(F.bit_or(article_bit).alias("mask"))
+    masked = lookup_join(product_clicks, masks, ["group_id"], "inner", spread_by=["crn", "at"])
+    few = in_slots(masked, band).withColumnRenamed("at", "clicked_at").join(busy, clicker, "left_anti")
+    slotted = _slotted(purchases, band)
     from_clicks = (
-        slotted.join(clicked.join(busy, clicker, "left_anti"), clicker)
-        .where(in_band)
-        .join(group_articles, ["group_id", "article_nbr"], "left_semi")
+        slotted.join(few.hint("shuffle_hash"), clicker)
+        .where(band.after("clicked_at") & (article_bit.bitwiseAND(F.col("mask")) != 0))
+        .join(group_articles.hint("shuffle_hash"), ["group_id", "article_nbr"], "left_semi")
     )
     if busy.isEmpty():
         return from_clicks.select(*output)
+    clicked = reach(product_clicks.join(busy, "crn", "semi"), ["crn", "group_id"], band, group=F.lit(True))
     busy_clicks = materialize_table(clicked.join(busy, clicker, "left_semi"))
-    busy_articles = group_articles.join(busy_clicks.select("group_id").distinct(), "group_id", "left_semi")
+    busy_groups = busy_clicks.select("group_id").distinct()
+    busy_articles = materialize_table(group_articles.join(busy_groups, "group_id", "left_semi"))
     from_articles = (
         fan_out_join(slotted.join(busy, clicker, "left_semi"), busy_articles, ["article_nbr"], "inner")
         .join(busy_clicks, [*clicker, "group_id"])
-        .where(in_band)
+        .where(reached("group"))
     )
     return from_clicks.select(*output).union(from_articles.select(*output))
 
@@ -131,20 +137,17 @@ def at_purchase_time(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("at", F.unix_micros("start_txn_time"))
 
 
-def _meet(
-    lines: DataFrame, exposure: DataFrame, holders: DataFrame, band: Band, *by: str
-) -> DataFrame:
-    """Each card's first and last purchase per slot, beside the exposure of the card's holders.
+def _slotted(purchases: DataFrame, band: Band) -> DataFrame:
+    return purchases.withColumn("slot", band.slot(F.col("at")))
+
 
-    Exposure is brought to the cards, so that only exposed customers' purchases travel further.
-    The catalog bounds even a store card's rows in a slot, so the join needs no search for hot keys.
+def _meet(purchases: DataFrame, exposure: DataFrame, holders: DataFrame) -> DataFrame:
+    """A card's purchases beside the exposure of its holders in their slot.
+
+    Exposure is brought to the cards, so that only exposed customers' purchases travel further. It has one
+    row per holder and slot and is looked up by hash, so even a store card's lines stream past it unsorted.
     """
-    bought = (
-        at_purchase_time(lines)
-        .groupBy("lylty_card_nbr", band.slot(F.col("at")).alias("slot"), *by)
-        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-    )
-    return bought.join(exposure.join(holders, "crn"), ["lylty_card_nbr", "slot"])
+    return purchases.join(exposure.join(holders, "crn").hint("shuffle_hash"), ["lylty_card_nbr", "slot"])
 
 
 def _any_reached(kind: str) -> Column:

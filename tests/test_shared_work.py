@@ -11,6 +11,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlift.config import load_settings
 from basketlift.models.expected_spend import BASELINE_MODEL
@@ -22,7 +23,7 @@ from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
 from basketlift.sources.dataset import Dataset
-from basketlift.stages.attribution import classify_responders
+from basketlift.stages.attribution import classify_responders, direct_purchases
 from basketlift.stages.cohorts import held_out_weeks, with_earlier_spend
 from basketlift.stages.journeys import with_last_click
 from basketlift.stages.purchases import clicker_spend
@@ -188,3 +189,20 @@ def test_ordinary_amounts_are_added_as_integers_and_huge_ones_stay_exact():
 
     assert_rows(described, [(day(0), "ann", 2000000.05 / 8, 2000000.05 / 26)])
     assert "sum(UnscaledValue(" in described._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_few_pairs_of_click_and_purchase_travel_to_the_catalog():
+    clicks = [("ann", moment(), f"group {n}", True) for n in range(20)]
+    bought = [("ann", str(n), moment(hours=1)) for n in range(200)]
+    lines = frame(bought, "crn string, article_nbr string, start_txn_time timestamp")
+
+    direct = direct_purchases(
+        lines.withColumn("at", F.unix_micros("start_txn_time")),
+        frame(clicks, "crn string, time_utc timestamp, segment string, is_product boolean"),
+        frame([(f"group {n}", str(n)) for n in range(30)], "group_id string, article_nbr string"),
+        Band.hours(2),
+    ).select("group_id", "article_nbr")
+
+    assert max(rows_through(direct, "Exchange", "group_id")) < 20 * 200 / 10
+    assert_rows(direct, [(f"group {n}", str(n)) for n in range(20)])
