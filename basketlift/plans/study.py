@@ -132,7 +132,9 @@ class Study(ABC):
     def sibling(self, kind: type[Study]) -> Study:
         """Another study of the same sources and weeks, sharing this one's pass over spend."""
         other = kind(self.sources, self.settings, self.weeks, self.stored_spend)
-        other.spend_history, other.week_spend = self.spend_history, self.week_spend
+        other.spend_history = self.spend_history
+        for name in filter(self.holds, ("week_spend", "scored_held_out")):
+            setattr(other, name, getattr(self, name))
         return other
 
     @property

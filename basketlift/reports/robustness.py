@@ -105,9 +105,10 @@ def compare_lift(base: DataFrame, other: DataFrame, name: str) -> DataFrame:
 def feature_rule_sensitivity(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """What changes if targets' earlier spend is measured by the controls' rule, voids left out."""
     study = scope.study(spark, data_dir)
+    treated, _ = study.together("treated", "scored_held_out")
     uniform = study.sibling(SearchAdStudy)
-    uniform.settings, uniform.treated = replace(study.settings, uniform_features=True), study.treated
-    return compare_lift(study.lift, uniform.lift, "uniform")
+    uniform.settings, uniform.treated = replace(study.settings, uniform_features=True), treated
+    return compare_lift(*map_concurrently(spark, attrgetter("lift"), [study, uniform]), "uniform")
 
 
 def overlap(ad_lift: DataFrame, visit_lift: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from basketlift.operators.running import state_at
 from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
+from basketlift.reports.robustness import feature_rule_sensitivity
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.attribution import classify_responders, direct_purchases
 from basketlift.stages.cohorts import held_out_weeks, with_earlier_spend
@@ -206,3 +207,11 @@ def test_few_pairs_of_click_and_purchase_travel_to_the_catalog():
 
     assert max(rows_through(direct, "Exchange", "group_id")) < 20 * 200 / 10
     assert_rows(direct, [(f"group {n}", str(n)) for n in range(20)])
+
+
+def test_both_feature_rules_share_their_candidates_and_total_no_other_spend(spark, retailer, monkeypatch):
+    monkeypatch.setattr("basketlift.plans.study.held_out_weeks", search := Mock(wraps=held_out_weeks))
+    monkeypatch.setattr("basketlift.plans.study.Study.week_spend", property(Mock(side_effect=AssertionError)))
+
+    assert_rows(feature_rule_sensitivity(spark, retailer), [(day(-14), 1, 0, 10, 10)])
+    search.assert_called_once()
