@@ -67,7 +67,7 @@ from basketlift.stages.purchases import (
     customer_totals,
     purchase_lines,
 )
-from basketlift.stages.spend import merge_cards, spend_by_day, spend_by_week
+from basketlift.stages.spend import bounded_spend_by_day, spend_by_day, spend_by_week
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
@@ -234,10 +234,14 @@ class Study(ABC):
     def spend_history(self) -> DataFrame:
         """Daily spend in the study's weeks and, in a partition of its own, the look-back before them."""
         in_weeks = self.weeks.spans_date("ref_dt").alias("in_weeks")
-        tally = Tally(merge_cards(self._unstored_spend(LONGEST_LOOKBACK_DAYS)), rows=F.count("*"))
-        unstored = materialize_table(tally.rows.select("*", in_weeks), "in_weeks")
+        sales = self._unstored_sales.where(self.weeks.spans_date("start_txn_date", LONGEST_LOOKBACK_DAYS))
+        days = bounded_spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
+        # All weeks have no look-back, and a partitioned write would sort the rows for nothing.
+        partition_by = [] if self.weeks == ALL_WEEKS else ["in_weeks"]
         if not self.stored_spend:
-            return unstored
+            return materialize_table(days.select("*", in_weeks), *partition_by)
+        tally = Tally(days, rows=F.count("*"))
+        unstored = materialize_table(tally.rows.select("*", in_weeks), *partition_by)
         stored = self.stored_spend.days_before(self.weeks, LONGEST_LOOKBACK_DAYS).select("*", in_weeks)
         # A union would hide the stored table's buckets.
         return stored.union(unstored) if tally["rows"] else stored

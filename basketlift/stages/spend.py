@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.money import exact
 from basketlift.functions.timeline import week_of
+from basketlift.operators.salting import broadcast_if_small
 from basketlift.sources.schemas import ONLINE_CHECKOUT, PLACEHOLDERS, SOLD, UNASSIGNED, UNKNOWN
 
 # Each spend feature with the days it looks back and the weeks it is averaged over.
 SPEND_FEATURES = {"spend_8wk": (57, 8), "spend_26wk": (182, 26)}
 
+FEW_CARDS = 16
+
 
 def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
     """`lines` and `net` sales per card of a `crn`, trading `day` (with its `ref_dt`) and kind of line.
@@ -70,6 +73,20 @@ def merge_cards(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*daily.drop("lines", "net").columns).agg(*totals)
 
 
+def bounded_spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
+    """`spend_by_day` with at most `FEW_CARDS` rows per customer, day and kind of line.
+
+    Only the days of customers with more cards than that are shuffled again to be merged.
+    """
+    cards = cards.where(F.col("crn") != UNKNOWN).select("lylty_card_nbr", "crn")
+    crowded = broadcast_if_small(cards.groupBy("crn").count().where(F.col("count") > FEW_CARDS))
+    if crowded.isEmpty():
+        return spend_by_day(sales, cards, divisions)
+    parts = cards.join(crowded, "crn", "anti"), broadcast_if_small(cards.join(crowded, "crn", "semi"))
+    few, many = (spend_by_day(sales, part, divisions) for part in parts)
+    return few.unionByName(merge_cards(many))
+
+
 def counted_days(daily: DataFrame) -> DataFrame:
     """The part of `spend_by_day` that counts as a customer's spend."""
     return daily.where("sold AND assigned")

@@ -28,6 +28,7 @@ from basketlift.stages.attribution import classify_responders, direct_purchases
 from basketlift.stages.cohorts import held_out_weeks, with_earlier_spend
 from basketlift.stages.journeys import with_last_click
 from basketlift.stages.purchases import clicker_spend
+from basketlift.stages.spend import merge_cards
 from basketlift.streaming.responders import ResponderClasses
 from basketlift.streaming.tables import Ledger
 from tests.support import (
@@ -215,3 +216,16 @@ def test_both_feature_rules_share_their_candidates_and_total_no_other_spend(spar
 
     assert_rows(feature_rule_sensitivity(spark, retailer), [(day(-14), 1, 0, 10, 10)])
     search.assert_called_once()
+
+
+def test_only_the_days_of_customers_with_many_cards_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketlift.stages.spend.merge_cards", merge := Mock(wraps=merge_cards))
+    cards = [("0 of ann", "ann", 1), ("shared", "ann", 1), ("shared", "club", 1), ("shared", None, 1)]
+    cards += [(f"{n} of club", "club", 1) for n in range(40)]
+    sales = [sale(card, moment()) for card in {card for card, _, _ in cards}]
+    tables = {"article_sales": sales, "card_detail": cards * 2}
+
+    days = SearchAdStudy.open(spark, write_sources(tmp_path, tables)).spend_history
+
+    assert_rows(days.select("crn", "lines", "net"), [("ann", 1, 10), ("ann", 1, 10), ("club", 41, 410)])
+    assert_rows(merge.call_args.args[0].select("crn").distinct(), [("club",)])
