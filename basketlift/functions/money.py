@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+_MILLION = 10**6
+_UNDER_A_MILLION = "decimal(8,2)"
+
 
 def exact(column: Column | str) -> Column:
     """An amount in whole cents, narrow enough to be added and subtracted without losing any."""
@@ -17,11 +20,19 @@ def split_by_size(name: str) -> dict[str, Column]:
 
     Spark adds up decimals of at most eight digits as plain integers, much faster than wider ones.
     """
-    is_small = F.abs(name) < 10**6
-    return {
-        f"{name}_small": F.when(is_small, F.col(name).cast("decimal(8,2)")),
-        f"{name}_large": F.when(~is_small, F.col(name)),
-    }
+    small = F.col(name).try_cast(_UNDER_A_MILLION)
+    return {f"{name}_small": small, f"{name}_large": F.when(small.isNull(), F.col(name))}
+
+
+def exact_sum(name: str) -> Column:
+    """An aggregate: the `exact` total of amounts of up to 18 digits, null without any.
+
+    Whole millions and the rest are added up apart, so that both sums are of plain integers.
+    """
+    small = F.col(name).try_cast(_UNDER_A_MILLION)
+    rest = F.sum(F.coalesce(small, (F.col(name) % _MILLION).cast(_UNDER_A_MILLION)))
+    millions = F.sum(F.when(small.isNull(), F.expr(f"{name} div {_MILLION}")))
+    return F.coalesce(exact(millions.cast("decimal(19,0)") * _MILLION + rest), exact(rest))
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     tally = Tally(wanted.groupBy(key).agg(F.count(key).alias(listed)), keys=F.count("*"))
     # Spark builds its filter only from a scan that has a condition. This one drops the null key.
     keys = materialize_table(tally.rows).where(F.col(listed) > 0).drop(listed)
-    reduced = salted_join(rows, keys.hint("merge"), [key], "left_semi", spread_by=rows.columns)
+    reduced = salted_join(
+        rows, keys.hint("merge"), [key], "left_semi", spread_by=rows.columns, strategy="shuffle_hash"
+    )
     with configured(rows.sparkSession, filter_settings(tally["keys"])):
         return materialize_table(reduced)
 

@@ -69,6 +69,11 @@ def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def by_hash(table: DataFrame) -> DataFrame:
+    """Have a join look up a side with few rows per key by hash, which spares both sides their sort."""
+    return table if _is_broadcast_by_spark(table) else table.hint("shuffle_hash")
+
+
 def sized(table: DataFrame) -> tuple[DataFrame, bool]:
     """A join side, materialized if it had to be measured, and whether it may be broadcast."""
     if _is_broadcast_by_spark(table):
@@ -78,7 +83,13 @@ def sized(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[Column | str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[Column | str],
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with few rows per key, however skewed `rows` are.
 
@@ -90,16 +101,23 @@ def lookup_join(
     table, is_small = sized(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, spread_by=spread_by)
+    return salted_join(rows, table, keys, how, spread_by=spread_by, strategy=strategy)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[Column | str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[Column | str],
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffled `lookup_join`, with the rows of each hot key dealt into pieces. `rows` is read twice.
 
     The hash of `spread_by`, which should vary within a key, picks a row's piece, and the table's rows are
     copied to each. Hot keys are told from a share of the rows, which decides the plan and never the result.
+    `strategy` is Spark's join hint: `shuffle_hash` suits a narrow table, and leaves the rows unsorted.
     """
     keys, ticket = list(keys), F.xxhash64(*spread_by)
     pieces, piece = (unused_name(stem, rows, table) for stem in ("pieces", "piece"))
@@ -114,7 +132,7 @@ def salted_join(
     hot_pieces = hot.select(*keys, F.explode(F.sequence(F.lit(0), F.col(pieces) - 1)).alias(piece))
     copied = table.join(hot_pieces, keys, "left").fillna({piece: 0})
     # Without the hint, Spark broadcasts a table with small files once it finds that no key is hot.
-    return cut.join(copied.hint("merge"), [*keys, piece], how).drop(piece)
+    return cut.join(copied.hint(strategy), [*keys, piece], how).drop(piece)
 
 
 def cut_into_pieces(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import slot_start
-from basketlift.operators.salting import broadcast_if_small, fan_out_join
+from basketlift.operators.salting import broadcast_if_small, by_hash, fan_out_join
 
 FEW_SPANS = 64
 FEW_POINTS = 50_000
@@ -33,7 +33,7 @@ def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Data
     output = [*points.columns, *label]
 
     def scan(some_points: DataFrame, some_spans: DataFrame) -> DataFrame:
-        joined = some_points.join(some_spans, keys)
+        joined = some_points.join(by_hash(some_spans), keys)
         return joined.where("at BETWEEN opens AND closes").select(*output)
 
     sized = spans.withColumn("_width", F.expr(_SLOT_WIDTH))

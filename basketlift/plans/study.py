@@ -24,6 +24,7 @@ from basketlift.config import Settings, load_settings
 from basketlift.functions.money import as_doubles
 from basketlift.functions.timeline import DAY, WEEK, utc_week
 from basketlift.operators.bands import Band
+from basketlift.operators.salting import by_hash
 from basketlift.plans.spend_store import StoredSpend, loaded_after
 from basketlift.session import map_concurrently
 from basketlift.sources.scratch import materialize, materialize_table
@@ -67,7 +68,7 @@ from basketlift.stages.purchases import (
     customer_totals,
     purchase_lines,
 )
-from basketlift.stages.spend import bounded_spend_by_day, spend_by_day, spend_by_week
+from basketlift.stages.spend import bounded_spend_by_day, materialize_days, spend_by_day, spend_by_week
 from basketlift.weeks import ALL_WEEKS, Weeks
 
 log = logging.getLogger(__name__)
@@ -239,9 +240,9 @@ class Study(ABC):
         # All weeks have no look-back, and a partitioned write would sort the rows for nothing.
         partition_by = [] if self.weeks == ALL_WEEKS else ["in_weeks"]
         if not self.stored_spend:
-            return materialize_table(days.select("*", in_weeks), *partition_by)
+            return materialize_days(days.select("*", in_weeks), *partition_by)
         tally = Tally(days, rows=F.count("*"))
-        unstored = materialize_table(tally.rows.select("*", in_weeks), *partition_by)
+        unstored = materialize_days(tally.rows.select("*", in_weeks), *partition_by)
         stored = self.stored_spend.days_before(self.weeks, LONGEST_LOOKBACK_DAYS).select("*", in_weeks)
         # A union would hide the stored table's buckets.
         return stored.union(unstored) if tally["rows"] else stored
@@ -316,9 +317,9 @@ class Study(ABC):
         """The cohorts as matching sees them: aligned, with exact feature ranks."""
         ranked = rank_pool(self.cohorts, self.settings.matching)
         if "cvm" not in ranked.columns:
-            return materialize(ranked)
+            return materialize_table(ranked)
         tally = Tally(ranked, unknown=unknown_segments())
-        pool, unknown = materialize(tally.rows), tally["unknown"]
+        pool, unknown = materialize_table(tally.rows), tally["unknown"]
         level = logging.WARNING if unknown else logging.INFO
         log.log(level, "%d segment codes could not be encoded", unknown)
         return pool
@@ -416,10 +417,15 @@ class SearchAdStudy(Study):
         return listing_paths(self.sources["product_advertised"])
 
     @step
-    def group_products(self) -> DataFrame:
-        """The products that each text of a group covers."""
+    def group_matches(self) -> DataFrame:
+        """The products that each text of a group covers, once for every path that matches."""
         matching = self.settings.group_matching
-        return materialize_table(expand_groups(self.group_paths, self.advertised_paths, matching))
+        return expand_groups(self.group_paths, self.advertised_paths, matching, distinct=False)
+
+    @step
+    def group_products(self) -> DataFrame:
+        """The distinct `group_matches`."""
+        return materialize_table(self.group_matches.distinct())
 
     @step
     def invalid_patterns(self) -> DataFrame:
@@ -428,13 +434,19 @@ class SearchAdStudy(Study):
 
     @step
     def group_articles(self) -> DataFrame:
-        """`group_products` under the names that purchases use."""
-        return self.group_products.selectExpr("group_id", "product_id AS article_nbr")
+        """What the groups cover, under the names that purchases use and without their texts.
+
+        Rows may repeat. They compress so well that a join needs a hint, or Spark may broadcast too many.
+        """
+        names = "group_id", "product_id AS article_nbr"
+        if self.holds("group_products"):
+            return self.group_products.selectExpr(*names)
+        return materialize_table(self.group_matches.selectExpr(*names))
 
     @step
     def group_ids(self) -> DataFrame:
         """The groups that cover anything."""
-        return self.group_products.select("group_id").distinct()
+        return self.group_articles.select("group_id").distinct()
 
     @step
     def click_feed(self) -> DataFrame:
@@ -446,6 +458,12 @@ class SearchAdStudy(Study):
         """The distinct clicks with their customers."""
         return materialize_table(resolve_clicks(self.click_feed, self.sources["identity_map"]))
 
+    @step
+    def clicker_cards(self) -> DataFrame:
+        """The `holders` who clicked."""
+        clickers = self.resolved_clicks.select("crn").distinct()
+        return materialize_table(self.holders.join(by_hash(clickers), "crn", "left_semi"))
+
     @step
     def clicker_lines(self) -> DataFrame:
         """The `lines` of customers who clicked, in the weeks that clicks reach."""
@@ -453,8 +471,8 @@ class SearchAdStudy(Study):
         if self.weeks == ALL_WEEKS:
             whole_weeks = Band(-WEEK, self.lead_days * DAY + WEEK)
             sales = in_reach_of(sales, at_click_time(self.resolved_clicks), whole_weeks)
-        cards = self.holders.join(self.resolved_clicks.select("crn").distinct(), "crn", "left_semi")
-        return purchase_lines(sales, self.sources["article_master"], self.settings.divisions, cards)
+        articles = self.sources["article_master"]
+        return purchase_lines(sales, articles, self.settings.divisions, self.clicker_cards)
 
     @step
     def clicker_baskets(self) -> DataFrame:
@@ -497,7 +515,7 @@ class SearchAdStudy(Study):
     @step
     def treated(self) -> DataFrame:
         clicks, lines = self.together("clicks", "clicker_lines")
-        responders = classify_responders(clicks, lines, self.holders, self.group_articles, self.band)
+        responders = classify_responders(clicks, lines, self.clicker_cards, self.group_articles, self.band)
         return materialize_table(responders.where(self.weeks.selects()))
 
     @step

@@ -38,7 +38,8 @@ def category_spend(lines: DataFrame, holders: DataFrame, categories: DataFrame)
 
 def clicked_categories(clicked: DataFrame, group_articles: DataFrame, categories: DataFrame) -> DataFrame:
     """The distinct (`ref_dt`, `crn`, `category`) in which a clicked `segment` covers an article."""
-    covered = lookup_join(group_articles, categories, ["article_nbr"], "inner", spread_by=["group_id"])
+    articles = group_articles.hint("merge")
+    covered = lookup_join(articles, categories, ["article_nbr"], "inner", spread_by=["group_id"])
     by_group = materialize_table(covered.selectExpr("group_id AS segment", "category").distinct())
     return fan_out_join(clicked, by_group, ["segment"], "inner").drop("segment").distinct()
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from basketlift.functions.segments import is_known_segment
 from basketlift.operators.histogram import histograms
 from basketlift.operators.running import running_by_value
+from basketlift.operators.salting import by_hash
 from basketlift.plans.scope import EVERYTHING, Scope, by_week
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize_table
 from basketlift.stages.cohorts import CUSTOMER_WEEK
 from basketlift.stages.matching import align_segments
 from basketlift.stages.spend import SPEND_FEATURES
@@ -73,11 +74,10 @@ def control_uses(pairs: DataFrame) -> DataFrame:
 def balance(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Standardised mean differences before and after matching, and the Kolmogorov-Smirnov gap."""
     keys = ["ref_dt", "feature"]
-    values = materialize(
-        cohorts.join(control_uses(pairs), CUSTOMER_WEEK, "left")
-        .fillna({"uses": 0})
-        .unpivot(["ref_dt", "is_target", "uses"], list(SPEND_FEATURES), "feature", "value")
-    )
+    roles = ["ref_dt", "is_target", "uses"]
+    members = cohorts.join(by_hash(control_uses(pairs)), CUSTOMER_WEEK, "left").fillna({"uses": 0})
+    stored = materialize_table(members.select(*roles, *SPEND_FEATURES))
+    values = stored.unpivot(roles, list(SPEND_FEATURES), "feature", "value")
 
     def variance(side: str) -> Column:
         # Merging partial means leaves a constant feature a trace of variance; that must be 0.
@@ -90,7 +90,9 @@ def balance(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(value * uses), sum(uses)) AS matched_mean"),
         F.sqrt((variance("is_target") + variance("NOT is_target")) / 2).alias("spread"),
     )
-    shares = running_by_value(values, keys, "value", t=F.expr("int(is_target)"), m=F.col("uses"))
+    # An unused control moves neither share.
+    compared = values.where("is_target OR uses > 0")
+    shares = running_by_value(compared, keys, "value", t=F.expr("int(is_target)"), m=F.col("uses"))
     gaps = (
         shares.where("m_total > 0")
         .groupBy(*keys)

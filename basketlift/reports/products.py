@@ -114,7 +114,7 @@ def halo(
         .join(basket_articles, ["crn", "start_txn_time"])
         .groupBy("group_id", "article_nbr")
         .agg(F.expr("count(*) AS baskets"), F.expr("coalesce(sum(spend), 0) AS halo_spend"))
-        .join(group_articles, ["group_id", "article_nbr"], "left_anti")
+        .join(group_articles.hint("merge"), ["group_id", "article_nbr"], "left_anti")
     )
     order = F.desc("baskets"), F.desc("halo_spend"), F.asc("article_nbr")
     ranked = as_doubles(_leading(articles, "group_id", top, *order))

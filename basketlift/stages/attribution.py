@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import utc_week
 from basketlift.operators.bands import Band, busy_slots, in_slots, reach, reached
-from basketlift.operators.salting import fan_out_join, lookup_join
+from basketlift.operators.salting import by_hash, fan_out_join, lookup_join
 from basketlift.sources.scratch import materialize, materialize_table
 
 RESPONDER_CLASSES = ("direct", "indirect", "generic")
@@ -107,7 +107,7 @@ def direct_purchases(
     clicked = reach(product_clicks.join(busy, "crn", "semi"), ["crn", "group_id"], band, group=F.lit(True))
     busy_clicks = materialize_table(clicked.join(busy, clicker, "left_semi"))
     busy_groups = busy_clicks.select("group_id").distinct()
-    busy_articles = materialize_table(group_articles.join(busy_groups, "group_id", "left_semi"))
+    busy_articles = materialize_table(group_articles.join(busy_groups, "group_id", "left_semi").distinct())
     from_articles = (
         fan_out_join(slotted.join(busy, clicker, "left_semi"), busy_articles, ["article_nbr"], "inner")
         .join(busy_clicks, [*clicker, "group_id"])
@@ -147,7 +147,8 @@ def _meet(purchases: DataFrame, exposure: DataFrame, holders: DataFrame) -> Data
     Exposure is brought to the cards, so that only exposed customers' purchases travel further. It has one
     row per holder and slot and is looked up by hash, so even a store card's lines stream past it unsorted.
     """
-    return purchases.join(exposure.join(holders, "crn").hint("shuffle_hash"), ["lylty_card_nbr", "slot"])
+    exposed_cards = exposure.join(by_hash(holders), "crn")
+    return purchases.join(exposed_cards.hint("shuffle_hash"), ["lylty_card_nbr", "slot"])
 
 
 def _any_reached(kind: str) -> Column:

@@ -52,12 +52,20 @@ def listing_paths(feed: DataFrame) -> DataFrame:
     )
 
 
-def expand_groups(groups: DataFrame, listings: DataFrame, matching: str = "literal") -> DataFrame:
-    """The distinct (`group_id`, `group_text`, `product_id`) that the groups cover."""
-    return covered_products(groups, listings, matching).drop("status")
+def expand_groups(
+    groups: DataFrame, listings: DataFrame, matching: str = "literal", *, distinct: bool = True
+) -> DataFrame:
+    """The (`group_id`, `group_text`, `product_id`) that the groups cover.
+
+    Without `distinct`, a product comes once for each of its paths that match, which spares the expanded
+    rows a shuffle.
+    """
+    return covered_products(groups, listings, matching, distinct=distinct).drop("status")
 
 
-def covered_products(groups: DataFrame, listings: DataFrame, matching: str) -> DataFrame:
+def covered_products(
+    groups: DataFrame, listings: DataFrame, matching: str, *, distinct: bool = True
+) -> DataFrame:
     """`expand_groups` with each row's `status`.
 
     A group that names a product covers just that one, which is `listed`. Any other covers the `matched`
@@ -66,12 +74,13 @@ def covered_products(groups: DataFrame, listings: DataFrame, matching: str) -> D
     products share it.
     """
     patterns = _sought_paths(groups)
-    texts = listings.selectExpr("product_id", f"{_BOTH_PATHS} AS (tree, text)")
+    texts = materialize_table(listings.selectExpr("product_id", f"{_BOTH_PATHS} AS (tree, text)").distinct())
     found = materialize_table(_PATH_JOINS[matching](texts, patterns, "tree"))
     group_paths = fan_out_join(found, patterns, ["tree", "pattern"], "inner")
     by_path = fan_out_join(group_paths, texts, ["tree", "text"], "inner")
     by_id = groups.where("product_id != ''").selectExpr(*_GROUP, "product_id", "'listed' AS status")
-    return by_id.union(by_path.selectExpr(*_GROUP, "product_id", "'matched'")).distinct()
+    covered = by_id.union(by_path.selectExpr(*_GROUP, "product_id", "'matched'"))
+    return covered.distinct() if distinct else covered
 
 
 def invalid_patterns(groups: DataFrame) -> DataFrame:

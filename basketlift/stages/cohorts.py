@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.money import split_by_size
 from basketlift.functions.segments import segment_tiers
 from basketlift.functions.timeline import week_of
+from basketlift.operators.salting import by_hash
 from basketlift.sources.schemas import MARKETING_HOLDOUT
 from basketlift.stages.spend import SPEND_FEATURES
 
@@ -84,7 +85,7 @@ def target_members(treated: DataFrame) -> DataFrame:
 def control_members(held_out: DataFrame, treated: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Held-out buyers whom neither the treatment nor another campaign reached that week."""
     touched = treated.select(*CUSTOMER_WEEK).union(campaigns.select(*CUSTOMER_WEEK))
-    untouched = held_out.join(touched, CUSTOMER_WEEK, "left_anti")
+    untouched = held_out.join(by_hash(touched), CUSTOMER_WEEK, "left_anti")
     return untouched.selectExpr(*CUSTOMER_WEEK, "false AS is_target")
 
 

@@ -40,7 +40,10 @@ def purchase_lines(
     )
     if cards is not None:
         unvoided = thin_out(unvoided, cards.select("lylty_card_nbr"))
-    return lookup_join(unvoided, listed, listed.columns, "left_semi", spread_by=BASKET).selectExpr(
+    lines = lookup_join(
+        unvoided, listed, listed.columns, "left_semi", spread_by=BASKET, strategy="shuffle_hash"
+    )
+    return lines.selectExpr(
         *BASKET, "substring_index(prod_nbr, '-', 1) AS article_nbr", "checkout_type", "spend"
     )
 

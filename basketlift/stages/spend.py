@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlift.functions.money import exact
+from basketlift.functions.money import exact, exact_sum, split_by_size
 from basketlift.functions.timeline import week_of
-from basketlift.operators.salting import broadcast_if_small
+from basketlift.operators.salting import broadcast_if_small, by_hash
 from basketlift.sources.schemas import ONLINE_CHECKOUT, PLACEHOLDERS, SOLD, UNASSIGNED, UNKNOWN
+from basketlift.sources.scratch import materialize_table
 
 # Each spend feature with the days it looks back and the weeks it is averaged over.
 SPEND_FEATURES = {"spend_8wk": (57, 8), "spend_26wk": (182, 26)}
@@ -28,8 +29,15 @@ def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
     The kind is three flags: `sold` (not voided), `online` (null for an unknown checkout) and
     `assigned` (neither the card nor its holder is the '-1' placeholder).
     """
-    holders = cards.where(F.col("crn") != UNKNOWN).select("lylty_card_nbr", "crn").distinct()
-    per_card = (
+    return _given_to(_known_holders(cards), _card_days(sales, divisions))
+
+
+def _known_holders(cards: DataFrame) -> DataFrame:
+    return cards.where(F.col("crn") != UNKNOWN).select("lylty_card_nbr", "crn").distinct()
+
+
+def _card_days(sales: DataFrame, divisions: Sequence[int]) -> DataFrame:
+    return (
         sales.where(F.col("division_nbr").isin(*divisions))
         .where(f"lylty_card_nbr != '{UNKNOWN}' AND start_txn_date IS NOT NULL")
         .groupBy(
@@ -38,8 +46,11 @@ def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -
             F.expr(f"void_flag <=> '{SOLD}' AS sold"),
             F.expr(f"checkout_nbr = {ONLINE_CHECKOUT} AS online"),
         )
-        .agg(F.count("*").alias("lines"), F.sum("tot_net_excld_gst").alias("net"))
+        .agg(F.count("*").alias("lines"), exact_sum("tot_net_excld_gst").alias("net"))
     )
+
+
+def _given_to(holders: DataFrame, per_card: DataFrame) -> DataFrame:
     assigned = F.expr(f"lylty_card_nbr != '{UNASSIGNED}' AND crn != '{UNASSIGNED}' AS assigned")
     return per_card.join(holders, "lylty_card_nbr").select(
         "crn", week_of("day").alias("ref_dt"), "day", "sold", "online", assigned, "lines", "net"
@@ -82,9 +93,17 @@ def bounded_spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence
     crowded = broadcast_if_small(cards.groupBy("crn").count().where(F.col("count") > FEW_CARDS))
     if crowded.isEmpty():
         return spend_by_day(sales, cards, divisions)
-    parts = cards.join(crowded, "crn", "anti"), broadcast_if_small(cards.join(crowded, "crn", "semi"))
-    few, many = (spend_by_day(sales, part, divisions) for part in parts)
-    return few.unionByName(merge_cards(many))
+    few, many = (_known_holders(cards.join(crowded, "crn", how)) for how in ("anti", "semi"))
+    # Both joins read one shuffle of the finished days. Broadcasting `many` would have them added up twice.
+    per_card = _card_days(sales, divisions)
+    return _given_to(few, per_card).unionByName(merge_cards(_given_to(by_hash(many), per_card)))
+
+
+def materialize_days(daily: DataFrame, *partition_by: str) -> DataFrame:
+    """`materialize_table` for `spend_by_day`, storing no `ref_dt` and ordinary amounts as integers."""
+    narrow = daily.withColumns(split_by_size("net")).drop("ref_dt", "net")
+    restored = {"ref_dt": week_of("day"), "net": F.coalesce(exact("net_small"), "net_large")}
+    return materialize_table(narrow, *partition_by).withColumns(restored).select(daily.columns)
 
 
 def counted_days(daily: DataFrame) -> DataFrame:

@@ -18,17 +18,19 @@ from basketlift.models.expected_spend import BASELINE_MODEL
 from basketlift.models.linear import LinearModel
 from basketlift.models.scoring import train_models
 from basketlift.operators.bands import Band
-from basketlift.operators.running import state_at
+from basketlift.operators.running import running_by_value, state_at
 from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
+from basketlift.reports.match_quality import balance
 from basketlift.reports.robustness import feature_rule_sensitivity
 from basketlift.sources.dataset import Dataset
 from basketlift.stages.attribution import classify_responders, direct_purchases
-from basketlift.stages.cohorts import held_out_weeks, with_earlier_spend
+from basketlift.stages.clicks import resolve_clicks
+from basketlift.stages.cohorts import control_members, held_out_weeks, with_earlier_spend
 from basketlift.stages.journeys import with_last_click
-from basketlift.stages.purchases import clicker_spend
-from basketlift.stages.spend import merge_cards
+from basketlift.stages.purchases import clicker_spend, purchase_lines
+from basketlift.stages.spend import bounded_spend_by_day, merge_cards
 from basketlift.streaming.responders import ResponderClasses
 from basketlift.streaming.tables import Ledger
 from tests.support import (
@@ -229,3 +231,81 @@ def test_only_the_days_of_customers_with_many_cards_are_merged(spark, tmp_path,
 
     assert_rows(days.select("crn", "lines", "net"), [("ann", 1, 10), ("ann", 1, 10), ("club", 41, 410)])
     assert_rows(merge.call_args.args[0].select("crn").distinct(), [("club",)])
+
+
+def test_responders_are_classed_without_expanding_the_texts_of_groups(spark, tmp_path):
+    text = 'CATEGORY_LEVEL_1 = "Tea" / PRODUCT_TYPE_LEVEL_1 = "drinks"'
+    listings = [("1", "Tea", level, None, None, "drinks", None, None) for level in ("Green", "Loose")]
+    tables = {**small_retailer(), "ad_product_group": [("pgrid:tea", text)], "product_advertised": listings}
+    study = SearchAdStudy.open(spark, write_sources(tmp_path, tables))
+
+    assert_rows(study.treated, [(day(-14), "ann", "direct")])
+    assert not any("group_text" in pq.read_schema(file).names for file in study.group_articles.inputFiles())
+    assert_rows(study.group_products, [("tea", text, "1")])
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_a_customer_with_many_cards_does_not_have_all_days_added_up_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketlift.operators.salting.BROADCAST_BYTES", 2**20)
+    cards = [("ann", "ann", 1), *[(f"{n} of club", "club", 1) for n in range(40)]]
+    tables = {"article_sales": [sale(card, moment()) for card, _, _ in cards], "card_detail": cards}
+    sources = SearchAdStudy.open(spark, write_sources(tmp_path, tables)).sources
+
+    days = bounded_spend_by_day(sources["article_sales"], sources["card_detail"], [1005])
+
+    # Once before their shuffle and once after it.
+    assert rows_through(days, "HashAggregate", "lylty_card_nbr").count(len(cards)) == 2
+    assert_rows(days.select("crn", "net"), [("ann", 10), ("club", 400)])
+
+
+def test_daily_spend_is_stored_as_integers_and_stays_exact_at_any_size(spark, tmp_path):
+    most = "9999999999999999.99"
+    paid = {
+        "small": ["0.01", "-0.03", None],
+        "carry": ["999999.99", "0.01"],
+        "mixed": ["1000000", "-2000000.01", "999999.99"],
+        "huge": [most] * 20,
+        "refunded": [f"-{most}", "-0.01"],
+        "unpriced": [None],
+    }
+    sales = [sale(card, moment(days=2), amount) for card, amounts in paid.items() for amount in amounts]
+    tables = {"article_sales": sales, "card_detail": [(card, card, 1) for card in paid]}
+
+    days = SearchAdStudy.open(spark, write_sources(tmp_path, tables)).spend_history
+
+    totals = {card: sum(map(Decimal, filter(None, amounts))) or None for card, amounts in paid.items()}
+    assert_rows(days.select("ref_dt", "crn", "net"), [(day(0), *total) for total in totals.items()])
+    assert dict(days.dtypes)["net"] == "decimal(28,2)"
+    assert "decimal(8,2)" in dict(spark.read.parquet(*days.inputFiles()).dtypes).values()
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_large_tables_are_not_sorted_to_meet_a_few_rows_per_key():
+    tables = {name: frame(rows, name) for name, rows in small_retailer().items()}
+    weeks = frame([(day(0), crn) for crn in ("ann", "bob", None)], "ref_dt date, crn string")
+    ann = weeks.where("crn = 'ann'")
+
+    clicks = resolve_clicks(tables["ad_click"], tables["identity_map"])
+    lines = purchase_lines(tables["article_sales"], tables["article_master"], [1005])
+    controls = control_members(weeks, ann, ann)
+
+    assert_rows(clicks.select("crn"), [("ann",)])
+    assert_rows(lines.select("lylty_card_nbr", "spend"), [("ann", 30), ("bob", 20), ("bob", 5)])
+    assert_rows(controls.select("crn"), [("bob",), (None,)])
+    for rows in (clicks, lines, controls):
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_unused_controls_count_in_the_balance_but_are_not_ranked_for_it(monkeypatch):
+    ranking = Mock(wraps=running_by_value)
+    monkeypatch.setattr("basketlift.reports.match_quality.running_by_value", ranking)
+    spend = {"ann": 1.0, "amy": 5.0, "used": 2.0, "unused": 6.0}
+    members = [(day(0), crn, crn in ("ann", "amy"), value, value) for crn, value in spend.items()]
+    columns = "ref_dt date, crn string, is_target boolean, spend_8wk double, spend_26wk double"
+    pairs = frame([(day(0), crn, "used") for crn in ("ann", "amy")], "ref_dt date, crn string, crn_0 string")
+
+    result = balance(frame(members, columns), pairs)
+
+    figures = 3, 4, 2, -1 / 8**0.5, 1 / 8**0.5, 0.5
+    assert_rows(result, [(day(0), feature, *figures) for feature in ("spend_8wk", "spend_26wk")])
+    assert_rows(ranking.call_args.args[0].select("value").distinct(), [(1,), (2,), (5,)])
