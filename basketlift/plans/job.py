@@ -127,11 +127,11 @@ class LiftJob:
             "report": self.store_report,
             "publish": lambda: self.publish(self.study.report),
         }
-        tables = {}
+        # In one table the cohorts would lose their buckets, which spare stored spend its shuffle.
+        needs_buckets, tables = self.study.bucketed and self.study.stored_spend, {}
         for stage in (stage for stage in STAGES if stage in stages):
             log.info("running stage %s", stage)
-            # In one table the cohorts would lose the buckets that each of them is joined by.
-            if stage == "target" and "control" in stages and not self.study.bucketed:
+            if stage == "target" and "control" in stages and not needs_buckets:
                 self.study.describe_cohorts_together()
             tables[stage] = actions[stage]()
         return tables
@@ -238,6 +238,16 @@ class LiftJob:
         """The same job for other weeks, with nothing built yet."""
         return LiftJob(replace(self.study, weeks=weeks), self.dataset)
 
+    def continued_for(self, weeks: Weeks) -> LiftJob:
+        """`for_weeks` within one run: if this job covers them, what it has counted and added up is reused."""
+        job = self.for_weeks(weeks)
+        if weeks.mondays and all(week in self.study.weeks for week in weeks.mondays):
+            for name in filter(self.study.holds, ("inputs", "checksums")):
+                setattr(job.study, name, getattr(self.study, name))
+            if self.study.holds("pair_spend"):
+                job.study.pair_spend = self.study.pair_spend.where(weeks.selects())
+        return job
+
     def replace_weeks(self, role: str, rows: DataFrame, **options: object) -> DataFrame:
         """Replace the study's weeks in one of the job's tables, and return all of it.
 

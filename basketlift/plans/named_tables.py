@@ -49,8 +49,12 @@ def named_tables_run(
     study = SearchAdStudy.open(spark, data_dir, weeks)
     output = Dataset.at(spark, dataset).named(database or f"lift_{uuid.uuid4().hex}", study.settings.buckets)
     job = LiftJob(study, output)
+    job.check_sources(*STAGES)
+    # Built first, the catalog's tables serve attribution too, which would otherwise expand the groups again.
+    study.share("advertised_paths")
+    study.together("group_products", "resolved_clicks", "spend_history")
     report = job.run()["report"]
     if rewrite in job.builds("match").finished:
-        job.for_weeks(Weeks.of([rewrite])).run(skip=["attribution", "target", "control", "match"])
-    job.publish(report.limit(0), Weeks.of([withdraw]))
+        job.continued_for(Weeks.of([rewrite])).run(skip=["attribution", "target", "control", "match"])
+    job.continued_for(Weeks.of([withdraw])).publish(report.limit(0))
     return responder_trail(job)

@@ -295,7 +295,7 @@ class Study(ABC):
     def targets(self) -> DataFrame:
         """The treated customers with their segment and earlier spend."""
         treated, _ = self.together("treated", "spend_history")
-        return self._describe(target_members(treated)).drop("is_target")
+        return self._describe(target_members(treated), self.bucketed).drop("is_target")
 
     @step
     def controls(self) -> DataFrame:
@@ -303,7 +303,7 @@ class Study(ABC):
         touched = "targets" if self.holds("targets") else "treated"
         held_out, treated = self.together("scored_held_out", touched)
         members = control_members(held_out, treated, self.campaigns)
-        return self._describe(members).drop("is_target")
+        return self._describe(members, self.bucketed).drop("is_target")
 
     @step
     def cohorts(self) -> DataFrame:
@@ -335,20 +335,25 @@ class Study(ABC):
         """Each target with its nearest control."""
         return materialize(match_nearest(self.pool, self.settings.matching))
 
+    @step
+    def pair_spend(self) -> DataFrame:
+        """The `week_spend` of the customers on either side of the `pairs`."""
+        return self.spend_of(pair_members(self.pairs))
+
     @step
     def history(self) -> DataFrame:
         """What both customers of each pair spent."""
-        return paired_spend(self.pairs, self.spend_of(pair_members(self.pairs)), self.treated, self.bucketed)
+        return paired_spend(self.pairs, self.pair_spend, self.treated, self.bucketed)
 
     @step
     def lift(self) -> DataFrame:
         """Each treated customer's spend beyond their control's."""
         return lift_per_customer(self.history, self.campaigns, self.bucketed)
 
-    def _describe(self, members: DataFrame) -> DataFrame:
+    def _describe(self, members: DataFrame, bucketed: bool = False) -> DataFrame:
         wide_rule = "false" if self.settings.uniform_features else "is_target"
-        scored = with_segment(members, self._codes, self.bucketed)
-        described = with_earlier_spend(hashed(scored, self.bucketed), self.spend_history, wide_rule)
+        scored = with_segment(members, self._codes, bucketed)
+        described = with_earlier_spend(hashed(scored, bucketed), self.spend_history, wide_rule)
         if windows := window_features(self.settings.matching.features):
             return with_window_features(described, spend_by_week(self.spend_history), windows)
         return described
