stored_run_diagnostics: build all banners in the same passes

Symptom: Each banner read the sales three times and repeated the attribution and the cohort joins. Its profile also read and counted the stored tables twice.
Evidence: the profiler's event log on the small input shows 6 scans of the sales, 166 scans in all, 6,650,337 rows read, 284 stages and 61.8 MB shuffled.
Fix: Sales lines carry their banner as a key through attribution, daily spend and the cohorts, and the banners share one count of loaded rows. Both halves of a profile now read one shuffle. Banners that overlap or follow other rules are still built apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2722 -> 2022 s, shuffle 7.11 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 236 -> 302 MB; at 6 GB of input CPU 8566 -> 7443 s, shuffle 50.42 -> 37.15 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 26.09 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2794 -> 2335 s, shuffle 8.10 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,7 +17,7 @@ from operator import attrgetter
 from threading import Lock
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.config import Settings, load_settings
@@ -80,12 +80,15 @@ COHORT_SOURCES = (*SPEND_SOURCES, "customer_value", "control_group", "campaign_s
 class step(cached_property):
     """A cached property that threads can share: one builds it while the others wait.
 
-    A step that the study has been told to `share` is materialized as well.
+    A step that the study has been told to `share` is materialized as well. One that it takes from another
+    study is built there, when either first asks for it.
     """
 
     def __get__(self, study, owner=None):
         if study is None:
             return self
+        if self.attrname in study._lenders:
+            return getattr(study._lenders[self.attrname], self.attrname)
         with vars(study).setdefault(f"_{self.attrname}_lock", Lock()):
             result = super().__get__(study, owner)
             if self.attrname in study._shared:
@@ -103,6 +106,9 @@ class Study(ABC):
 
     With `stored_spend`, only the sales loaded since are read for spend. `bucketed` says that stored stages
     are bucketed by customer, and has them joined in a way that needs no shuffle.
+
+    `labels` name groups of divisions whose sales are measured apart in the same passes. They are carried as
+    far as the `cohorts` of search ads; see `plans.banners`.
     """
 
     sources: Sources
@@ -110,7 +116,9 @@ class Study(ABC):
     weeks: Weeks = ALL_WEEKS
     stored_spend: StoredSpend | None = None
     bucketed: bool = False
+    labels: Mapping[str, Column] = field(default_factory=dict, compare=False)
     _shared: frozenset[str] = field(default=frozenset(), init=False, repr=False)
+    _lenders: Mapping[str, Study] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     name: ClassVar[str]
     treatment_sources: ClassVar[tuple[str, ...]]
@@ -236,7 +244,9 @@ class Study(ABC):
         """Daily spend in the study's weeks and, in a partition of its own, the look-back before them."""
         in_weeks = self.weeks.spans_date("ref_dt").alias("in_weeks")
         sales = self._unstored_sales.where(self.weeks.spans_date("start_txn_date", LONGEST_LOOKBACK_DAYS))
-        days = bounded_spend_by_day(sales, self.sources["card_detail"], self.settings.divisions)
+        days = bounded_spend_by_day(
+            sales, self.sources["card_detail"], self.settings.divisions, **self.labels
+        )
         # All weeks have no look-back, and a partitioned write would sort the rows for nothing.
         partition_by = [] if self.weeks == ALL_WEEKS else ["in_weeks"]
         if not self.stored_spend:
@@ -289,7 +299,8 @@ class Study(ABC):
     def scored_held_out(self) -> DataFrame:
         """The (`ref_dt`, `crn`) of `held_out` in weeks with segments, outside which there is no control."""
         days = in_weeks_of(self.own_days, self._codes)
-        return materialize_table(held_out_weeks(days, self.sources["control_group"]).select(*CUSTOMER_WEEK))
+        held_out = held_out_weeks(days, self.sources["control_group"], *self.labels)
+        return materialize_table(held_out.select(*CUSTOMER_WEEK, *self.labels))
 
     @step
     def targets(self) -> DataFrame:
@@ -305,12 +316,16 @@ class Study(ABC):
         members = control_members(held_out, treated, self.campaigns)
         return self._describe(members, self.bucketed).drop("is_target")
 
+    @step
+    def members(self) -> DataFrame:
+        """The treated customers and the untouched held-out buyers, told apart by `is_target`."""
+        held_out, treated = self.together("scored_held_out", "treated")
+        return target_members(treated).union(control_members(held_out, treated, self.campaigns))
+
     @step
     def cohorts(self) -> DataFrame:
         """`targets` and `controls` with `is_target`, built together in one pass over the spend."""
-        held_out, treated = self.together("scored_held_out", "treated")
-        members = target_members(treated).union(control_members(held_out, treated, self.campaigns))
-        return materialize_table(self._describe(members))
+        return materialize_table(self._describe(self.members))
 
     @step
     def pool(self) -> DataFrame:
@@ -353,7 +368,7 @@ class Study(ABC):
     def _describe(self, members: DataFrame, bucketed: bool = False) -> DataFrame:
         wide_rule = "false" if self.settings.uniform_features else "is_target"
         scored = with_segment(members, self._codes, bucketed)
-        described = with_earlier_spend(hashed(scored, bucketed), self.spend_history, wide_rule)
+        described = with_earlier_spend(hashed(scored, bucketed), self.spend_history, wide_rule, *self.labels)
         if windows := window_features(self.settings.matching.features):
             return with_window_features(described, spend_by_week(self.spend_history), windows)
         return described
@@ -405,11 +420,13 @@ class SearchAdStudy(Study):
         return {"click_products": "weekly_click_products", **{name: name for name in tables}}
 
     def take_clicks_from(self, other: SearchAdStudy) -> None:
-        """Use another study's catalog and clicks if they are this one's too, as for most banners."""
+        """Use another study's catalog, clicks and `inputs` where they are the same, as for most banners."""
         rules = attrgetter("sources", "weeks", "lead_days", "settings.group_matching")
         if other is not self and rules(other) == rules(self):
-            for name in ("clicks", "resolved_clicks", "group_products"):
-                setattr(self, name, getattr(other, name))
+            names = ["clicks", "resolved_clicks", "group_products", "group_articles"]
+            # Stored spend brings counts of its own, which belong to one banner.
+            counts = [] if self.stored_spend or other.stored_spend else ["inputs"]
+            self._lenders = dict.fromkeys(names + counts, other)
 
     @step
     def group_paths(self) -> DataFrame:
@@ -477,7 +494,7 @@ class SearchAdStudy(Study):
             whole_weeks = Band(-WEEK, self.lead_days * DAY + WEEK)
             sales = in_reach_of(sales, at_click_time(self.resolved_clicks), whole_weeks)
         articles = self.sources["article_master"]
-        return purchase_lines(sales, articles, self.settings.divisions, self.clicker_cards)
+        return purchase_lines(sales, articles, self.settings.divisions, self.clicker_cards, **self.labels)
 
     @step
     def clicker_baskets(self) -> DataFrame:
@@ -520,7 +537,9 @@ class SearchAdStudy(Study):
     @step
     def treated(self) -> DataFrame:
         clicks, lines = self.together("clicks", "clicker_lines")
-        responders = classify_responders(clicks, lines, self.clicker_cards, self.group_articles, self.band)
+        responders = classify_responders(
+            clicks, lines, self.clicker_cards, self.group_articles, self.band, *self.labels
+        )
         return materialize_table(responders.where(self.weeks.selects()))
 
     @step

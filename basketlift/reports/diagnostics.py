@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.config import load_settings
 from basketlift.operators.running import running_by_value
+from basketlift.plans.banners import build_cohorts_together
 from basketlift.plans.job import LiftJob
 from basketlift.plans.weekly import search_ad_job
 from basketlift.reports.match_quality import POPULATION_KEY, balance, population_histograms, population_values
@@ -53,10 +54,12 @@ def diagnose(job: LiftJob) -> dict[str, DataFrame]:
     targets, controls, pairs = map(job.stored, PROFILED_STAGES)
     weeks, matching = job.study.weeks, job.study.settings.matching
     cohorts = combine_cohorts(targets, controls, matching)
-    *all_cohorts, all_pairs = (job.dataset.read(job.table(stage)) for stage in PROFILED_STAGES)
+    # Other weeks go at the scan, so that both readers of the profile's counts have the same plan below them.
+    recent = weeks.spans_date("ref_dt", 7)
+    *all_cohorts, all_pairs = (job.dataset.read(job.table(stage)).where(recent) for stage in PROFILED_STAGES)
     values = population_values(combine_cohorts(*all_cohorts, matching), all_pairs)
     findings = {
-        "feature_profile": profile(values.where(weeks.spans_date("ref_dt", 7))).where(weeks.selects()),
+        "feature_profile": profile(values).where(weeks.selects()),
         "feature_histograms": population_histograms(cohorts, pairs),
         "match_balance": balance(cohorts, pairs),
     }
@@ -81,6 +84,7 @@ def stored_run_diagnostics(
         banner: search_ad_job(spark, data_dir, dataset=root, settings=load_settings(banner=banner))
         for banner in banners
     }
+    build_cohorts_together([job.study for job in jobs.values()])
 
     def of_banner(banner: str) -> DataFrame:
         job = jobs[banner]

@@ -46,9 +46,11 @@ def cohort_segment_mix(spark: SparkSession, data_dir: str, scope: Scope = EVERYT
 
 def population_values(cohorts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each `value` of both cohorts' spend features and of the pairs' distance, by `POPULATION_KEY`."""
+    # With `unpivot`, Spark does not see that both sides of a later self-join can read one shuffle.
+    features = ", ".join(f"'{name}', double({name})" for name in SPEND_FEATURES)
     return (
         cohorts.withColumn("population", F.expr("if(is_target, 'target', 'control')"))
-        .unpivot(["ref_dt", "population"], list(SPEND_FEATURES), "feature", "value")
+        .selectExpr("ref_dt", "population", f"stack({len(SPEND_FEATURES)}, {features}) AS (feature, value)")
         .union(pairs.selectExpr("ref_dt", "'matched'", "'dist_0'", "dist_0 AS value"))
     )
 

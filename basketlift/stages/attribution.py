@@ -29,12 +29,13 @@ _ENDS = ("first_at", "last_at")
 
 
 def classify_responders(
-    clicks: DataFrame, lines: DataFrame, holders: DataFrame, group_articles: DataFrame, band: Band
+    clicks: DataFrame, lines: DataFrame, holders: DataFrame, group_articles: DataFrame, band: Band, *by: str
 ) -> DataFrame:
     """The `responder_class` of each (`ref_dt`, `crn`) with a purchase in the band of a click.
 
     A customer is *direct* if they bought an article of a product group they had clicked, *indirect*
     if they bought something else after such a click, and *generic* if only other clicks led there.
+    Lines that differ in the columns `by` are classed apart.
     """
     exposure = reach(
         at_click_time(clicks), ["crn"], band, click=F.lit(True), product=F.col("is_product")
@@ -42,7 +43,7 @@ def classify_responders(
     led = materialize(
         _meet(_slotted(at_purchase_time(lines), band), exposure, holders)
         .where(reached("click"))
-        .select("crn", "slot", "article_nbr", "at", reached("product").alias("by_product"))
+        .select("crn", "slot", "article_nbr", "at", reached("product").alias("by_product"), *by)
     )
     covered = direct_purchases(led.where("by_product"), clicks, group_articles, band)
     direct, indirect, generic = RESPONDER_CLASSES
@@ -51,7 +52,7 @@ def classify_responders(
     )
     return (
         led.unionByName(covered, allowMissingColumns=True)
-        .groupBy(_week_of_slot(), "crn")
+        .groupBy(_week_of_slot(), "crn", *by)
         .agg(responder_class.alias("responder_class"))
     )
 

@@ -66,13 +66,13 @@ def marketing_holdouts(holdouts: DataFrame) -> DataFrame:
     )
 
 
-def held_out_weeks(daily: DataFrame, holdouts: DataFrame) -> DataFrame:
-    """Each (`ref_dt`, `crn`) who bought while held out of marketing, with their line counts."""
+def held_out_weeks(daily: DataFrame, holdouts: DataFrame, *by: str) -> DataFrame:
+    """Each (`ref_dt`, `crn`, `*by`) who bought while held out of marketing, with their line counts."""
     inside = F.expr("crn = held_crn AND day BETWEEN control_start_date AND control_end_date")
     return (
         daily.where("sold")
         .join(marketing_holdouts(holdouts), inside, "left_semi")
-        .groupBy(*CUSTOMER_WEEK)
+        .groupBy(*CUSTOMER_WEEK, *by)
         .agg(F.expr("sum(lines) AS lines"), F.expr("sum(if(online, lines, 0)) AS online_lines"))
     )
 
@@ -124,14 +124,18 @@ def hashed(members: DataFrame, bucketed: bool = False) -> DataFrame:
     return members if bucketed else members.hint("shuffle_hash")
 
 
-def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "false") -> DataFrame:
+def with_earlier_spend(members: DataFrame, daily: DataFrame, wide_rule: str = "false", *by: str) -> DataFrame:
     """Add the `SPEND_FEATURES`: average weekly spend before `ref_dt`, 0 without any.
 
     Rows that satisfy the condition `wide_rule` count voided lines and use `WIDE_LOOKBACK_DAYS`.
+    A member's days are those of their `crn` that also agree with them in the columns `by`.
     """
-    earlier = F.expr(f"crn = buyer AND {_IN_LOOKBACK} AND (sold OR {wide_rule})")
+    keys = {"crn": "buyer", **{name: f"buyer_{name}" for name in by}}
+    is_own = " AND ".join(f"{name} = {other}" for name, other in keys.items())
+    earlier = F.expr(f"{is_own} AND {_IN_LOOKBACK} AND (sold OR {wide_rule})")
     features = [_weekly_average(name, wide_rule).alias(name) for name in SPEND_FEATURES]
-    days_spent = daily.selectExpr("crn AS buyer", "day", "sold", "net").withColumns(split_by_size("net"))
+    days = daily.select(*keys, "day", "sold", "net").withColumnsRenamed(keys)
+    days_spent = days.withColumns(split_by_size("net"))
     return members.join(days_spent, earlier, "left").groupBy(*members.columns).agg(*features)
 
 

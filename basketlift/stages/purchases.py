@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.timeline import mondays_between, utc_date, utc_week
@@ -20,11 +20,16 @@ BASKET = ("lylty_card_nbr", "start_txn_time")
 
 
 def purchase_lines(
-    sales: DataFrame, articles: DataFrame, divisions: Sequence[int], cards: DataFrame | None = None
+    sales: DataFrame,
+    articles: DataFrame,
+    divisions: Sequence[int],
+    cards: DataFrame | None = None,
+    **labels: Column,
 ) -> DataFrame:
     """The unvoided, timed lines of listed products, with the `spend` paid after rewards.
 
     Given a table of `cards`, the lines of all others are dropped at the scan, ahead of any shuffle.
+    `labels` are further columns, computed from a line's `division_nbr`.
     """
     in_banner = F.col("division_nbr").isin(*divisions)
     listed = articles.where(in_banner).select("prod_nbr", "division_nbr").distinct()
@@ -43,8 +48,8 @@ def purchase_lines(
     lines = lookup_join(
         unvoided, listed, listed.columns, "left_semi", spread_by=BASKET, strategy="shuffle_hash"
     )
-    return lines.selectExpr(
-        *BASKET, "substring_index(prod_nbr, '-', 1) AS article_nbr", "checkout_type", "spend"
+    return lines.withColumns(labels).selectExpr(
+        *BASKET, "substring_index(prod_nbr, '-', 1) AS article_nbr", "checkout_type", "spend", *labels
     )
 
 

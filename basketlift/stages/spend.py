@@ -23,20 +23,20 @@ SPEND_FEATURES = {"spend_8wk": (57, 8), "spend_26wk": (182, 26)}
 FEW_CARDS = 16
 
 
-def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
+def spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int], **labels: Column) -> DataFrame:
     """`lines` and `net` sales per card of a `crn`, trading `day` (with its `ref_dt`) and kind of line.
 
     The kind is three flags: `sold` (not voided), `online` (null for an unknown checkout) and
-    `assigned` (neither the card nor its holder is the '-1' placeholder).
+    `assigned` (neither the card nor its holder is the '-1' placeholder). `labels` tell further kinds apart.
     """
-    return _given_to(_known_holders(cards), _card_days(sales, divisions))
+    return _given_to(_known_holders(cards), _card_days(sales, divisions, **labels), *labels)
 
 
 def _known_holders(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("crn") != UNKNOWN).select("lylty_card_nbr", "crn").distinct()
 
 
-def _card_days(sales: DataFrame, divisions: Sequence[int]) -> DataFrame:
+def _card_days(sales: DataFrame, divisions: Sequence[int], **labels: Column) -> DataFrame:
     return (
         sales.where(F.col("division_nbr").isin(*divisions))
         .where(f"lylty_card_nbr != '{UNKNOWN}' AND start_txn_date IS NOT NULL")
@@ -45,15 +45,16 @@ def _card_days(sales: DataFrame, divisions: Sequence[int]) -> DataFrame:
             F.expr("start_txn_date AS day"),
             F.expr(f"void_flag <=> '{SOLD}' AS sold"),
             F.expr(f"checkout_nbr = {ONLINE_CHECKOUT} AS online"),
+            *[label.alias(name) for name, label in labels.items()],
         )
         .agg(F.count("*").alias("lines"), exact_sum("tot_net_excld_gst").alias("net"))
     )
 
 
-def _given_to(holders: DataFrame, per_card: DataFrame) -> DataFrame:
+def _given_to(holders: DataFrame, per_card: DataFrame, *labels: str) -> DataFrame:
     assigned = F.expr(f"lylty_card_nbr != '{UNASSIGNED}' AND crn != '{UNASSIGNED}' AS assigned")
     return per_card.join(holders, "lylty_card_nbr").select(
-        "crn", week_of("day").alias("ref_dt"), "day", "sold", "online", assigned, "lines", "net"
+        "crn", week_of("day").alias("ref_dt"), "day", "sold", "online", assigned, *labels, "lines", "net"
     )
 
 
@@ -84,7 +85,9 @@ def merge_cards(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*daily.drop("lines", "net").columns).agg(*totals)
 
 
-def bounded_spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence[int]) -> DataFrame:
+def bounded_spend_by_day(
+    sales: DataFrame, cards: DataFrame, divisions: Sequence[int], **labels: Column
+) -> DataFrame:
     """`spend_by_day` with at most `FEW_CARDS` rows per customer, day and kind of line.
 
     Only the days of customers with more cards than that are shuffled again to be merged.
@@ -92,11 +95,12 @@ def bounded_spend_by_day(sales: DataFrame, cards: DataFrame, divisions: Sequence
     cards = cards.where(F.col("crn") != UNKNOWN).select("lylty_card_nbr", "crn")
     crowded = broadcast_if_small(cards.groupBy("crn").count().where(F.col("count") > FEW_CARDS))
     if crowded.isEmpty():
-        return spend_by_day(sales, cards, divisions)
+        return spend_by_day(sales, cards, divisions, **labels)
     few, many = (_known_holders(cards.join(crowded, "crn", how)) for how in ("anti", "semi"))
     # Both joins read one shuffle of the finished days. Broadcasting `many` would have them added up twice.
-    per_card = _card_days(sales, divisions)
-    return _given_to(few, per_card).unionByName(merge_cards(_given_to(by_hash(many), per_card)))
+    per_card = _card_days(sales, divisions, **labels)
+    merged = merge_cards(_given_to(by_hash(many), per_card, *labels))
+    return _given_to(few, per_card, *labels).unionByName(merged)
 
 
 def materialize_days(daily: DataFrame, *partition_by: str) -> DataFrame:

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketlift.config import load_settings
 from basketlift.plans import study as steps
+from basketlift.plans.banners import build_cohorts_together
 from basketlift.plans.named_tables import named_tables_run
+from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
+from basketlift.reports.diagnostics import profile, stored_run_diagnostics
+from basketlift.reports.match_quality import population_values
+from basketlift.sources.scratch import materialize_table
+from basketlift.sources.tables import Sources
+from basketlift.stages import spend
 from basketlift.weeks import Weeks
-from tests.support import assert_rows, assert_same, day, small_retailer, stated, write_sources
+from tests.support import assert_rows, assert_same, day, frame, small_retailer, stated, write_sources
 
 
 @pytest.fixture
@@ -49,3 +59,54 @@ def test_a_job_hands_nothing_on_to_weeks_that_it_does_not_cover(spark, tmp_path,
     assert own.inputs is job.study.inputs
     assert_rows(own.pair_spend.select("crn", "total_spend"), [("ann", 30), ("bob", 20)])
     assert not wider.holds("inputs") and not wider.holds("pair_spend")
+
+
+def test_banners_share_each_pass_over_the_sales(spark, awkward_dir, calls):
+    counts = calls("sales_arrivals", "purchase_lines", "bounded_spend_by_day", "with_earlier_spend")
+
+    found = stored_run_diagnostics(spark, awkward_dir)
+
+    assert_same(found, stated(awkward_dir, "stored_run_diagnostics"))
+    assert_rows(found.select("banner").distinct(), [("supermarket",), ("variety",)])
+    assert counts() == [1, 1, 1, 1]
+
+
+def test_labelled_spend_stays_apart_when_a_customers_cards_are_merged(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spend, "FEW_CARDS", 1)
+    sources = Sources.open(spark, awkward_dir)
+    tables = sources["article_sales"], sources["card_detail"]
+
+    both = spend.bounded_spend_by_day(*tables, [1005, 1060], shop=F.col("division_nbr"))
+
+    for division in (1005, 1060):
+        alone = spend.bounded_spend_by_day(*tables, [division])
+        assert_same(both.where(both.shop == division).drop("shop"), alone)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"divisions": [1030, 1060]},
+        {"attribution_hours": 24},
+        {"uniform_features": True},
+        {"matching": load_settings(matching="wide").matching},
+    ],
+)
+def test_banners_that_overlap_or_follow_other_rules_build_their_own_cohorts(spark, change):
+    settings = load_settings(), replace(load_settings(banner="variety"), **change)
+    studies = [SearchAdStudy.open(spark, "/nowhere", settings=each) for each in settings]
+
+    build_cohorts_together(studies)
+
+    assert not any(study.holds("cohorts") for study in studies)
+
+
+def test_a_profile_reads_cohorts_and_pairs_once():
+    members = [(day(0), True, 1.0, None), (day(0), True, 1.0, None), (day(7), False, 2.0, 3.0)]
+    cohorts = frame(members, "ref_dt date, is_target boolean, spend_8wk double, spend_26wk double")
+    pairs = frame([(day(0), 0.5)], "ref_dt date, dist_0 double")
+
+    found = profile(population_values(*map(materialize_table, (cohorts, pairs))))
+
+    assert sorted(row.row_count for row in found.collect()) == [1, 1, 1, 2]
+    assert found._jdf.queryExecution().executedPlan().executedPlan().toString().count("FileScan") == 2
