@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.config import load_settings
 from basketlift.plans import study as steps
 from basketlift.plans.banners import build_cohorts_together
+from basketlift.plans.digital import combined_digital_lift
 from basketlift.plans.named_tables import named_tables_run
 from basketlift.plans.study import SearchAdStudy
 from basketlift.plans.weekly import search_ad_job
@@ -110,3 +111,23 @@ def test_a_profile_reads_cohorts_and_pairs_once():
 
     assert sorted(row.row_count for row in found.collect()) == [1, 1, 1, 2]
     assert found._jdf.queryExecution().executedPlan().executedPlan().toString().count("FileScan") == 2
+
+
+def test_ads_and_store_visits_share_one_pass_over_earlier_spend_and_segments(spark, awkward_dir, calls):
+    counts = calls("with_segment", "with_earlier_spend")
+
+    combined = combined_digital_lift(spark, awkward_dir)
+
+    assert_same(combined, stated(awkward_dir, "combined_digital_lift"))
+    assert not combined.where("base_inc_sales != 0 AND web_app_inc_sales_sum != 0").isEmpty()
+    assert counts() == [1, 1]
+
+
+def test_stored_cohorts_are_combined_as_they_are_once_clicks_and_scores_are_gone(spark, tmp_path, dataset):
+    sources = write_sources(tmp_path / "sources", small_retailer())
+    search_ad_job(spark, sources, dataset=dataset.root).store(["attribution", "target", "control"])
+    unscored = write_sources(tmp_path / "later", small_retailer() | {"ad_click": [], "customer_value": []})
+
+    combined = combined_digital_lift(spark, unscored, dataset=dataset.root)
+
+    assert_rows(combined, [(day(-14), 30, 10, 0, 0, 0, 10)])
